@@ -74,15 +74,18 @@ def cluster_styles(tables: Tables, styles: int = 5, min_wins: int = 10, seed: in
             "style_id", "method", "total / count AS mean"
         )
     )
-    lengths = means.groupBy("style_id").agg(F.expr("sum(mean * mean) AS squared_length"))
-    # A method that an athlete never used adds its squared mean, which the length already holds.
-    offsets = (
+    # Each method that an athlete never used adds its squared mean: all squares less the used ones.
+    # They are summed as decimals, so that this difference is exact.
+    squares = "sum(CAST(mean * mean AS decimal(26, 24)))"
+    all_squares = means.groupBy("style_id").agg(F.expr(f"{squares} AS all_squares"))
+    compared = (
         skew_join(styled, means, ["style_id", "method"])
         .groupBy("athlete_id", "finish_wins", "style_id")
-        .agg(F.expr("sum(share * (share - 2 * mean)) AS offset"))
+        .agg(F.expr("sum(pow(share - mean, 2)) AS gaps"), F.expr(f"{squares} AS used_squares"))
     )
-    return skew_join(offsets, lengths, "style_id").selectExpr(
-        "athlete_id", "finish_wins", "style_id", "sqrt(greatest(squared_length + offset, 0)) AS distance"
+    distance = "sqrt(gaps + (all_squares - used_squares)) AS distance"
+    return skew_join(compared, all_squares, "style_id").selectExpr(
+        "athlete_id", "finish_wins", "style_id", distance
     )
 
 

@@ -96,8 +96,9 @@ WHERE changed_fields IS DISTINCT FROM ''"""
 
 def representatives(athletes: str) -> str:
     return f"""(
-        SELECT *, if(url <> '', 'url', 'name') AS key_kind, if(url <> '', url, name) AS key_value
-        FROM {athletes} WHERE id IS NOT NULL AND name IS NOT NULL
+        FROM (SELECT *, if(url <> '', 'url', 'name') AS key_kind,
+                     if(url <> '', url, name) AS key_value
+              FROM {athletes} WHERE id IS NOT NULL AND name IS NOT NULL)
         QUALIFY row_number() OVER (
             PARTITION BY key_kind, key_value ORDER BY id DESC, name, nickname NULLS LAST) = 1)"""
 

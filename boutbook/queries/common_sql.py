@@ -74,7 +74,7 @@ def accepted(snapshot: str) -> str:
             QUALIFY count(*) OVER (PARTITION BY id) = 1),
         ok_match AS (SELECT id, {VALUES} FROM {SOUND_MATCHES} WHERE snapshot = '{snapshot}'),
         ok_performance AS (
-            SELECT DISTINCT NULL AS performance_id, athlete_id,
+            SELECT DISTINCT NULL AS id, athlete_id,
                    {integer("s.match_id")} AS match_id, result
             FROM snap_performance s
             WHERE snapshot = '{snapshot}'

@@ -28,7 +28,7 @@ def cast_snapshot(name: str) -> str:
 def screened_snapshot(name: str) -> str:
     """A snapshot's rows after a load with quarantine."""
     tables = stacked("ok_athlete", "ok_match", "ok_performance")
-    return f"WITH {accepted(name)} SELECT * EXCLUDE (performance_id) FROM ({tables})"
+    return f"WITH {accepted(name)} SELECT * EXCLUDE (id) FROM ({tables})"
 
 
 EXPORT_TABLES_CSV = stacked("db_athlete", "db_match", LIVE_PERFORMANCES)

@@ -86,6 +86,16 @@ FINISH_WINS_PER_ATHLETE = f"""
 SELECT name, id, count(*) AS total_submissions
 FROM {history()} WHERE result = 'W' AND {FINISH} GROUP BY name, id"""
 
+_FINISH_WHEN_TIDIED = FINISH.lower().replace("method", "lower(trim(method, ' '))")
+
+METHOD_CATALOG = f"""
+WITH tally AS (SELECT method, count(*) AS match_count FROM db_match GROUP BY method)
+SELECT *, CASE WHEN method IS NULL THEN 'missing' WHEN {FINISH} THEN 'finish'
+               WHEN method LIKE 'Pts:%' THEN 'score' WHEN method LIKE 'EBI%' THEN 'overtime'
+               ELSE 'other' END AS kind,
+       kind = 'finish' AND (trim(method, ' ') = '' OR NOT {_FINISH_WHEN_TIDIED}) AS suspect
+FROM tally"""
+
 MATCH_HISTORY_TABLE = f"""
 SELECT performance_id, id AS athlete_id, name, match_id, {VALUES}, result,
        coalesce(url <> '', false) AS has_page, coalesce(result = 'W', false) AS is_win,

@@ -67,7 +67,7 @@ def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
             for name, table in published.items()
             for path in table.paths
         )
-    named_table = rf"/({'|'.join(TABLE_NAMES)})(?:/[^/]*)?\.csv$"
+    named_table = rf"^.*/({'|'.join(TABLE_NAMES)})(?:/[^/]*)?\.csv$"
     return read_whole_files(spark, folder, "*.csv").select(
         "path",
         F.regexp_extract("path", named_table, 1).alias("table_name"),

@@ -1,7 +1,6 @@
 """Loading snapshots as the notices of their completion arrive."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,9 @@ from boutbook.tables import Tables
 
 log = logging.getLogger(__name__)
 
+REFUSED = "refused_notices"
+
+_NAME = "coalesce(snapshot, '')"
 _AGE = "array(unix_micros(finished_at), event_id)"
 
 
@@ -32,24 +34,30 @@ def _newer_than(age: list[int] | None) -> Column:
     return F.lit(True) if age is None else F.expr(f"{_AGE} > array({age[0]:d}L, {age[1]:d}L)")
 
 
-def apply_notices(source: SnapshotSource, live: TableStore, notices: DataFrame, batch_id: int) -> None:
-    """Publish the newest acceptable snapshot that a batch of notices names.
+def _with_reasons(notices: DataFrame, reasons: dict[str, str]) -> DataFrame:
+    by_name = F.map_from_arrays(F.lit(list(reasons)), F.lit(list(reasons.values())))
+    return notices.distinct().withColumn("reason", by_name[F.expr(_NAME)])
+
+
+def apply_notices(source: SnapshotSource, live: TableStore, notices: DataFrame) -> None:
+    """Publish the newest acceptable snapshot that some notices name.
 
     Notices are tried from the newest back, so no snapshot is loaded only to be replaced at once.
-    Those that were tried in vain are added to the table ``refused_notices``.
+    Those tried in vain are added to the table ``refused_notices``. The accepted one is noted with
+    the tables, so a notice that comes again, or is replayed after a restart, does nothing.
     """
     version = live.current()
-    if batch_id <= version.notes.get("notice_batch", -1):
-        return
-    notes = version.notes | {"notice_batch": batch_id}
+    notes = dict(version.notes)
+    if REFUSED in version.stored:
+        notices = notices.join(version.read(REFUSED), "event_id", "left_anti")
     candidates = (
         notices.where(_newer_than(notes.get("notice")))
-        .groupBy(F.expr("coalesce(snapshot, '')"))
+        .groupBy(F.expr(_NAME))
         .agg(F.expr(f"max({_AGE}) AS age"))
-        .orderBy(F.desc("age"))
     )
     changes, reasons = {}, {}
-    for name, age in candidates.toLocalIterator():
+    # One row per snapshot.
+    for name, age in sorted(candidates.collect(), key=lambda row: row.age, reverse=True):
         try:
             changes = _tables_for(source, name).by_name()
         except LoadRefused as refusal:
@@ -59,10 +67,8 @@ def apply_notices(source: SnapshotSource, live: TableStore, notices: DataFrame,
             notes |= {"source": name, "notice": age}
             break
     if reasons:
-        by_name = F.map_from_arrays(F.lit(list(reasons)), F.lit(list(reasons.values())))
-        refused = notices.where(_newer_than(notes.get("notice"))).distinct()
-        explained = refused.withColumn("reason", by_name[F.expr("coalesce(snapshot, '')")])
-        changes["refused_notices"] = version.extended("refused_notices", live.write("refused_notices", explained))
+        refused = _with_reasons(notices.where(_newer_than(notes.get("notice"))), reasons)
+        changes[REFUSED] = version.extended(REFUSED, live.write(REFUSED, refused))
     if changes:
         live.amend(version, changes, notes)
 
@@ -71,5 +77,8 @@ def follow_notices(
     notices: DataFrame, source: SnapshotSource, live: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the newest valid snapshot live, whatever the order in which notices arrive."""
-    on_batch = partial(apply_notices, source, live)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        apply_notices(source, live, batch)
+
     return start_stream(notices, on_batch, f"{live.root}/checkpoint", interval)
