@@ -23,18 +23,18 @@ def split_records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 1)
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of a record, still quoted."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-
-
-def unquote(field: Column) -> Column:
-    """A field's value: null if it is empty, but '' if it is an empty pair of quotes."""
+def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), unescaped).when(field != "", field)
 
 
+def split_fields(record: Column) -> Column:
+    """The values of a record: null for an empty field, but '' for an empty pair of quotes."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.transform(fields, _unquote)
+
+
 def quote(value: Column) -> Column:
     """A value in quotes; null becomes an empty field."""
     mark = F.lit('"')

@@ -1,8 +1,8 @@
-"""Cutting a page into table rows and cells: the one step that runs in Python, inside tasks.
+"""Cutting pages into table rows and cells: the one step that runs in Python, inside tasks.
 
 Spark's XML functions reject real-world HTML, and a general HTML parser spends most of its time on
-elements that hold no data. These patterns look only at the few tags that matter, run in linear
-time and accept any input.
+elements that hold no data. Here Arrow splits whole batches at the few tags that matter. Any input
+is accepted and takes linear time.
 """
 
 import re
@@ -10,14 +10,10 @@ from collections.abc import Callable, Iterator
 from html import unescape
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CELL_TYPE = pa.struct(
-    [
-        ("text", pa.string()),
-        ("span_text", pa.string()),
-        ("has_link", pa.bool_()),
-        ("href", pa.string()),
-    ]
+    {"text": pa.string(), "span_text": pa.string(), "has_link": pa.bool_(), "href": pa.string()}
 )
 
 # Picks the parts of a page whose rows are wanted; None stands for a part that is missing.
@@ -25,29 +21,33 @@ SectionFinder = Callable[[str], list[str | None]]
 
 
 def _pattern(source: str) -> re.Pattern[str]:
-    return re.compile(source, re.IGNORECASE | re.DOTALL | re.ASCII | re.VERBOSE)
+    return re.compile(source, re.IGNORECASE | re.DOTALL | re.ASCII)
 
 
-def _tags(name: str) -> re.Pattern[str]:
-    return _pattern(rf"< (/?) {name} (?=[\s/>]) ([^>]*+) >?")
+_TABLE, _TBODY, _SPAN = (
+    _pattern(rf"</?+{name}(?=[\s/>])([^>]*+)>?") for name in ("table", "tbody", "span")
+)
+_LINK = _pattern(r"<a(?=[\s/>])([^>]*+)")
+_ANY_TAG = _pattern(r"<[a-z/!?][^>]*+>?")
+_ATTRIBUTE = _pattern(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
+# Text that only looks like markup: comments, scripts, styles, and brackets in attribute values.
+_HIDDEN = r"<!--.*?(?:-->|$)|<script[\s/>].*?(?:</script\s*>|$)|<style[\s/>].*?(?:</style\s*>|$)"
+_BRACKET_IN_VALUE = r"""<[a-zA-Z][^<>]*=\s*(?:"[^"]*[<>]|'[^']*[<>])"""
+_HIDDEN_OR_TAG = _pattern(rf"""{_HIDDEN}|<([a-z](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)""")
 
-_TABLE, _TBODY, _TR, _SPAN = (_tags(name) for name in ("table", "tbody", "tr", "span"))
-_LINK = _pattern(r"<a (?=[\s/>]) ([^>]*+)")
-_CELL = _pattern(r"<td (?=[\s/>]) [^>]*+ >? ( [^<]*+ (?: < (?! /?t[dh][\s/>] ) [^<]*+ )*+ )")
-_ANY_TAG = _pattern(r"< [a-z/!?] [^>]*+ >?")
-_ATTRIBUTE = _pattern(r"""([^\s=/]++) (?: \s*+ = \s*+ (?: "([^"]*+)" | '([^']*+)' | (\S*+) ) )?""")
-_MISLEADING = _pattern(
-    r"""< (?: !-- .*? (?: --> | \Z )
-            | (script|style) (?=[\s/>]) .*? (?: </\1\s*> | \Z )
-            | (?P<tag> [a-z] [^<>=]*+ (?: = \s*+ (?: "[^"]*+" | '[^']*+' )? [^>=]*+ )++ ) )"""
-)
+
+def _escape_brackets(found: re.Match[str]) -> str:
+    tag = found[1]
+    return "<" + tag.replace("<", "&lt;").replace(">", "&gt;") if tag else found[0]
 
 
-def _defuse(found: re.Match[str]) -> str:
-    """Empty a comment or script, or escape the angle brackets in a tag's attribute values."""
-    tag = found["tag"]
-    return "<" + tag.replace("<", "&lt;").replace(">", "&gt;") if tag else "<!>"
+def _real_markup(pages: pa.Array) -> pa.Array:
+    """The pages, changed so that whatever looks like a tag is one."""
+    tricky = pc.match_substring_regex(pages, _BRACKET_IN_VALUE)
+    escaped = [_HIDDEN_OR_TAG.sub(_escape_brackets, page) for page in pages.filter(tricky).tolist()]
+    pages = pc.replace_with_mask(pages, tricky, pa.array(escaped, pages.type))
+    return pc.replace_substring_regex(pages, f"(?is){_HIDDEN}", "<!>")
 
 
 def _attribute(attributes: str, wanted: str) -> str | None:
@@ -61,17 +61,33 @@ def _elements(markup: str, tags: re.Pattern[str], css_class: str | None = None)
     """The content of each outermost element; one that is never closed runs to the end."""
     depth = start = 0
     for tag in tags.finditer(markup):
-        closing, attributes = tag.groups()
+        closing = tag[0].startswith("</")
         if depth:
             depth += -1 if closing else 1
             if not depth:
                 yield markup[start : tag.start()]
-        elif not closing and (css_class is None or _attribute(attributes, "class") == css_class):
+        elif not closing and (css_class is None or _attribute(tag[1], "class") == css_class):
             depth, start = 1, tag.end()
     if depth:
         yield markup[start:]
 
 
+def whole_page(page: str) -> list[str | None]:
+    """Every row of the page, whichever table it is in."""
+    return [page]
+
+
+def every_table(page: str) -> list[str | None]:
+    """Each table of the page."""
+    return list(_elements(page, _TABLE))
+
+
+def first_table_body(css_class: str, page: str) -> list[str | None]:
+    """The first ``tbody`` of the first table with exactly this class."""
+    table = next(_elements(page, _TABLE, css_class), None)
+    return [] if table is None else [next(_elements(table, _TBODY), None)]
+
+
 def _text(markup: str) -> str:
     return "".join(map(unescape, _ANY_TAG.split(markup)))
 
@@ -84,59 +100,37 @@ def _describe(cell: str) -> tuple[str, str | None, bool, str | None]:
     return _text(cell), span and _text(span), bool(link), link and _attribute(link[1], "href")
 
 
-def whole_page(page: str) -> list[str | None]:
-    """Every row of the page, whichever table it is in."""
-    return [page]
+def _for_each(lists: pa.ListArray, read: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(lists.offsets, read(lists.values), mask=lists.is_null())
 
 
-def every_table(page: str) -> list[str | None]:
-    """Each table of the page."""
-    return list(_elements(page, _TABLE))
+def _after_each(tag: str, markup: pa.Array) -> pa.ListArray:
+    return pc.list_slice(pc.split_pattern_regex(markup, rf"(?i)<{tag}(?:[\s/][^>]*)?>"), 1)
 
 
-def first_table_body(css_class: str, page: str) -> list[str | None]:
-    """The first ``tbody`` of the first table with exactly this class."""
-    table = next(_elements(page, _TABLE, css_class), None)
-    return [] if table is None else [next(_elements(table, _TBODY), None)]
+def _before(tag: str, markup: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(markup, rf"(?is)</?{tag}[\s/>].*", "")
+
+
+def _read_cells(cells: pa.Array) -> pa.Array:
+    # Most cells repeat (results, methods, years), so each different one is read only once.
+    coded = cells.dictionary_encode()
+    contents = _before("t[dh]", coded.dictionary).tolist()
+    return pa.array(map(_describe, contents), CELL_TYPE).take(coded.indices)
+
+
+def _read_rows(rows: pa.Array) -> pa.ListArray:
+    return _for_each(_after_each("td", _before("tr", rows)), _read_cells)
+
+
+def read_pages(pages: pa.Array, find: SectionFinder) -> pa.ListArray:
+    """For each page its sections, for each section its rows, and for each row its cells."""
+    found = map(find, _real_markup(pages.fill_null("")).tolist())
+    sections = pa.array(found, pa.list_(pa.string()))
+    return _for_each(sections, lambda markup: _for_each(_after_each("tr", markup), _read_rows))
 
 
-def _page_rows(html: str, find: SectionFinder) -> Iterator[tuple]:
-    sections = find(_MISLEADING.sub(_defuse, html))
-    if not sections:
-        yield None, None, None
-    for section_idx, section in enumerate(sections):
-        if section is None:
-            yield section_idx, 0, None
-            continue
-        parts = _TR.split(section)
-        rows = [row for closing, row in zip(parts[1::3], parts[3::3]) if not closing]
-        if not rows:
-            yield section_idx, None, None
-        for row_idx, row in enumerate(rows):
-            yield section_idx, row_idx, _CELL.findall(row)
-
-
-def split_pages(find: SectionFinder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the ``html`` column of each batch by ``table_idx``, ``row_idx`` and ``cells``."""
-    for batch in filter(len, batches):
-        pages, tables, rows, cells = zip(
-            *(
-                (page, *row)
-                for page, html in enumerate(batch["html"])
-                for row in _page_rows(html.as_py() or "", find)
-            )
-        )
-        raw = pa.array(cells, pa.list_(pa.string()))
-        # Most cells repeat (results, methods, years), so each different one is read only once.
-        coded = raw.values.dictionary_encode()
-        described = pa.array(map(_describe, coded.dictionary.to_pylist()), CELL_TYPE)
-        read = pa.ListArray.from_arrays(
-            raw.offsets, described.take(coded.indices), mask=raw.is_null()
-        )
-        yield (
-            batch.drop_columns("html")
-            .take(pa.array(pages))
-            .append_column("table_idx", pa.array(tables, pa.int32()))
-            .append_column("row_idx", pa.array(rows, pa.int32()))
-            .append_column("cells", read)
-        )
+def read_batches(find: SectionFinder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the ``html`` column of each batch by its ``sections``."""
+    for batch in batches:
+        yield batch.drop_columns("html").append_column("sections", read_pages(batch["html"], find))

@@ -1,14 +1,22 @@
 """Who is connected to whom through chains of bouts."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boutbook.graph.bouts import decided, from_both_sides
+from boutbook.graph.bouts import decided
 from boutbook.operators.levels import Progress, expand_levels
 from boutbook.operators.skew import skew_join
 from boutbook.sources.scratch import materialize, materialize_measured
 from boutbook.sources.store import TableStore
 
+# Bounds the edges that a task holds in memory: two million at the default batch size.
+_BATCHES_PER_CHUNK = 200
+
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace each value of a column that is an ``id`` in ``labels`` by its ``label``."""
@@ -34,29 +42,48 @@ def name_groups(members: DataFrame, kind: str) -> DataFrame:
     return skew_join(members, groups, "label").drop("label")
 
 
-def _distinct_pairs(pairs: DataFrame) -> tuple[DataFrame, int]:
-    ordered = pairs.selectExpr("least(a_id, b_id) AS a_id", "greatest(a_id, b_id) AS b_id")
-    stored, size = materialize_measured(ordered.where("a_id < b_id").distinct(), rows=F.count("*"))
-    return stored, size["rows"]
+def _local_groups(pairs: DataFrame, seed: str) -> DataFrame:
+    """Within each chunk of edges, ``label`` every ``id`` by the lowest-hashing vertex it reaches.
+
+    This is the map-side step of the contraction: however many edges a chunk holds, one row per
+    vertex leaves it. ``lot`` is the hash of the label.
+    """
+
+    def label_vertices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            a, b, a_lot, b_lot = map(np.asarray, pa.Table.from_batches(chunk).columns)
+            # Hashing a 64-bit id is one-to-one, so the lots can stand for the vertices.
+            lots, first, ends = np.unique([a_lot, b_lot], return_index=True, return_inverse=True)
+            ids, ends, root = np.r_[a, b][first], ends.reshape(2, -1), np.arange(len(lots))
+            while (ends := ends[:, ends[0] != ends[1]]).size:
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+                ends = root[ends]
+            yield pa.record_batch({"id": ids, "label": ids[root], "lot": lots[root]})
+
+    lots = (f"xxhash64('{seed}', {end}_id) AS {end}_lot" for end in "ab")
+    drawn = pairs.selectExpr("a_id", "b_id", *lots)
+    return drawn.mapInArrow(label_vertices, "id bigint, label bigint, lot bigint")
 
 
 def connected_components(athlete: DataFrame, bouts: DataFrame) -> DataFrame:
     """The component of every athlete; one without a bout is alone in theirs.
 
-    By randomised contraction (Bögeholz et al., 2020): each vertex merges into whichever of itself
-    and its neighbours hashes lowest. The graph shrinks by a constant factor per step, so even a
-    very long chain takes few.
+    By randomised contraction (Bögeholz et al., 2020): each vertex merges into the lowest-hashing
+    one that any partition connects it to. The graph shrinks by at least a constant factor per step,
+    so even a very long chain takes few.
     """
-    pairs, remaining = _distinct_pairs(bouts)
-    levels = [athlete.selectExpr("id", "id AS label")]
-    while remaining:
-        lot = f"xxhash64({{}}, 'step {len(levels)}')".format
-        lower = f"IF({lot('athlete_id')} < {lot('opponent_id')}, athlete_id, opponent_id)"
-        offers = from_both_sides(pairs).selectExpr("athlete_id AS id", f"{lower} AS label")
-        leaders = materialize(offers.groupBy("id").agg(F.expr(f"min_by(label, {lot('label')}) AS label")))
+    pairs, levels = bouts, [athlete.selectExpr("id", "id AS label")]
+    while True:
+        offers = materialize(_local_groups(pairs, f"step {len(levels)}"))
+        leaders = materialize(offers.groupBy("id").agg(F.min_by("label", "lot").alias("label")))
         levels.append(leaders)
-        pairs, remaining = _distinct_pairs(relabel(relabel(pairs, "a_id", leaders), "b_id", leaders))
-    return name_groups(compose(levels).withColumnRenamed("id", "athlete_id"), "component")
+        links = offers.selectExpr("id AS a_id", "label AS b_id")
+        merged = relabel(relabel(links, "a_id", leaders), "b_id", leaders)
+        pairs, left = materialize_measured(merged.where("a_id <> b_id").distinct(), pairs=F.count("*"))
+        if not left["pairs"]:
+            return name_groups(compose(levels).withColumnRenamed("id", "athlete_id"), "component")
 
 
 def win_chains(bouts: DataFrame, state: TableStore) -> DataFrame:

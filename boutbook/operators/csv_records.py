@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boutbook.functions.csv_text import BROKEN_RECORD, split_fields, split_records, unquote
+from boutbook.functions.csv_text import BROKEN_RECORD, split_fields, split_records
 from boutbook.functions.numbers import is_bad_id, is_bad_year, to_integer
 from boutbook.schemas import SNAPSHOT, column_types
 from boutbook.tables import Tables
@@ -23,33 +23,32 @@ def _is_sound_header(header: str) -> Column:
     return F.coalesce(F.array_intersect(header, allowed) == F.col(header), F.lit(False))
 
 
-def parse_records(files: DataFrame) -> DataFrame:
-    """One row per record of files given as ``path``, ``table_name`` and ``content``.
+def _once(value: Column) -> Column:
+    """Exploding a list of one keeps Spark from copying a costly expression into each later use."""
+    return F.explode(F.array(value))
 
-    A row has its ``record_no`` from 1, a text column for every snapshot column, and a ``reason`` if
-    it is faulty. A file with an unusable header gives the single record 0.
-    """
-    # Exploding a list of one fixes the header as a value, which is then worked out once per file.
-    header = F.transform(split_fields(F.get("records", 0)), unquote)
+
+def _records_with_headers(files: DataFrame) -> DataFrame:
     headed = (
         files.select("path", "table_name", split_records(F.col("content")).alias("records"))
-        .withColumn("header", F.explode(F.array(header)))
+        .withColumn("header", _once(split_fields(F.get("records", 0))))
         .withColumn("sound_header", _is_sound_header("header"))
     )
-    records = headed.selectExpr(
-        "path",
-        "table_name",
-        "header",
-        "sound_header",
-        "posexplode(IF(sound_header, records, array(''))) AS (record_no, record)",
+    return headed.selectExpr(
+        "* EXCEPT (records)", "posexplode(IF(sound_header, records, array(''))) AS (record_no, record)"
     ).where("record_no > 0 OR NOT sound_header")
+
+
+def parse_records(files: DataFrame) -> DataFrame:
+    """One row per record of files given as ``path``, ``table_name`` and ``content``.
+
+    A row has its ``record_no`` from 1, a text column for every snapshot column, and a ``reason`` if
+    it is faulty. A file with an unusable header gives the single record 0.
+    """
     # Files differ widely in size, so their records are shared out before the costlier work.
-    fields = records.hint("rebalance").withColumn("fields", split_fields(F.col("record")))
-    named = fields.withColumns(
-        {
-            column: unquote(F.expr(f"get(fields, int(array_position(header, '{column}')) - 1)"))
-            for column in _ALL_COLUMNS
-        }
+    records = _records_with_headers(files).hint("rebalance")
+    named = records.withColumn("fields", _once(split_fields(F.col("record")))).selectExpr(
+        "*", *(f"get(fields, int(array_position(header, '{c}')) - 1) AS {c}" for c in _ALL_COLUMNS)
     )
     bad_number = is_bad_id("id") | is_bad_id("match_id") | is_bad_id("athlete_id")
     missing = "table_name <> 'performance' AND id IS NULL OR table_name = 'athlete' AND name IS NULL"

@@ -22,10 +22,7 @@ cloudpickle.register_pickle_by_value(markup)
 # The cells of a record row, from left to right.
 RECORD_CELLS = ("match_id", "opponent", "result", "method", "competition", "weight", "stage", "year")
 
-_ROW_COLUMNS = (
-    "table_idx int, row_idx int, "
-    "cells array<struct<text string, span_text string, has_link boolean, href string>>"
-)
+_CELL = "struct<text string, span_text string, has_link boolean, href string>"
 
 
 @dataclass(frozen=True)
@@ -46,8 +43,14 @@ def table_rows(pages: DataFrame, find: markup.SectionFinder) -> DataFrame:
     No page vanishes. One without a section has a row with a null ``table_idx``, an empty section
     one with a null ``row_idx``, and a missing section a row 0 with null ``cells``.
     """
-    carried = pages.drop("html").schema.toDDL()
-    return pages.mapInArrow(partial(markup.split_pages, find), f"{carried}, {_ROW_COLUMNS}")
+    schema = f"{pages.drop('html').schema.toDDL()}, sections array<array<array<{_CELL}>>>"
+    carried = _page_columns(pages)
+    rows = "IF(table_idx IS NOT NULL AND section IS NULL, array(NULL), section)"
+    return (
+        pages.mapInArrow(partial(markup.read_batches, find), schema)
+        .selectExpr(*carried, "posexplode_outer(sections) AS (table_idx, section)")
+        .selectExpr(*carried, "table_idx", f"posexplode_outer({rows}) AS (row_idx, cells)")
+    )
 
 
 def numbered_roster_rows(roster_pages: DataFrame) -> DataFrame:

@@ -24,8 +24,9 @@ def skew_join(
     twins = {key: f"_joined_{key}" for key in (first, *others)}
     equalities = [f"{image.format(first)} = {image.format(twins[first])}"]
     equalities += [f"{key} = {twins[key]}" for key in others]
-    joined = rows.join(table.withColumnsRenamed(twins), F.expr(" AND ".join(equalities)), how)
-    return joined.drop(*twins.values())
+    for key, twin in twins.items():
+        table = table.withColumnRenamed(key, twin)
+    return rows.join(table, F.expr(" AND ".join(equalities)), how).drop(*twins.values())
 
 
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:

@@ -99,9 +99,9 @@ def test_elo_ratings_equal_a_plain_loop(spark, data_dir):
     assert {row[:2]: row[2:] for row in found} == expected
 
 
-def test_a_long_chain_is_one_component(spark):
+def test_a_long_chain_strewn_over_partitions_is_one_component(spark):
     tables = fought(spark, [(n, n + 1) for n in range(300)] + [(1000, 1001)])
-    found = reach.connected_components(tables.athlete, find_bouts(tables))
+    found = reach.connected_components(tables.athlete, find_bouts(tables).repartition(7))
     assert bag(found.drop("athlete_id")) == Counter({(0, 301): 301, (1000, 2): 2})
 
 

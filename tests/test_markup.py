@@ -14,18 +14,18 @@ from boutbook.functions import markup
 RECORD = partial(markup.first_table_body, "a b")
 
 
-def split(pages, find=markup.whole_page) -> list[dict]:
-    batch = pa.record_batch({"page": range(len(pages)), "html": pa.array(pages, pa.string())})
-    return [row for result in markup.split_pages(find, iter([batch])) for row in result.to_pylist()]
+def split(pages, find=markup.whole_page) -> list[list]:
+    return markup.read_pages(pa.array(pages, pa.string()), find).tolist()
 
 
 def texts(html, find=markup.whole_page) -> list[list[str]]:
-    found = split([html], find)
-    return [[cell["text"] for cell in row["cells"]] for row in found if row["cells"] is not None]
+    ((section,),) = split([html], find)
+    return [[cell["text"] for cell in row] for row in section]
 
 
 def cell(content: str) -> tuple:
-    return tuple(split([f"<tr><td>{content}</td></tr>"])[0]["cells"][0].values())
+    ((((found,),),),) = split([f"<tr><td>{content}</td></tr>"])
+    return tuple(found.values())
 
 
 @pytest.mark.parametrize(
@@ -74,14 +74,13 @@ def test_the_record_is_the_first_body_of_the_first_table_with_exactly_the_class(
 
 def test_pages_without_rows_say_what_they_lack():
     pages = [None, "", '<table class="a b"></table><tbody>', '<table class="a b"><tbody></tbody>']
-    found = [(row["table_idx"], row["row_idx"], row["cells"]) for row in split(pages, RECORD)]
-    assert sorted(found, key=str) == [(0, 0, None), (0, None, None), *[(None, None, None)] * 2]
+    assert split(pages, RECORD) == [[], [], [None], [[]]]
 
 
 @pytest.mark.parametrize("ending", ["<!--", "<script>", "<a href='", "<tr><td", "<", "<tr><td><span>"])
 def test_a_broken_page_does_not_reach_into_the_next(ending):
-    found = split([ending, "<tr><td>it's</td></tr><!-- --></script>"])
-    assert [row["cells"][0]["text"] for row in found if row["page"] == 1] == ["it's"]
+    page = "<tr><td>it's</td></tr><!-- --></script>"
+    assert split([ending, page])[1:] == split([page])
 
 
 @pytest.mark.parametrize("piece", ["<a ", "<td", "<!--", '<a b="', "<script>", "<table>", "<span>", "<"])
@@ -143,7 +142,7 @@ ROWS = element(["tr", "TR"], element(["td", "TD", "th"], INLINE))
 def test_well_formed_markup_reads_as_with_the_standard_parser(pages):
     parser = StandardCells()
     parser.feed("".join(pages))
-    assert [row["cells"] for row in split(pages) if row["cells"] is not None] == parser.rows
+    assert [row for (section,) in split(pages) for row in section] == parser.rows
 
 
 FRAGMENTS = ["<", ">", "</", "td", "tr", "table", "tbody", " class='a b'", '"', "=", "!--", "a", "é", "span"]
@@ -151,6 +150,6 @@ FRAGMENTS = ["<", ">", "</", "td", "tr", "table", "tbody", " class='a b'", '"',
 
 @settings(deadline=None, max_examples=300, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | ROWS).map("".join), min_size=1, max_size=3))
-def test_any_text_gives_at_least_one_row_per_page(pages):
+def test_any_text_is_read_alike_alone_and_in_a_batch(pages):
     for find in (markup.whole_page, markup.every_table, RECORD):
-        assert {row["page"] for row in split(pages, find)} == set(range(len(pages)))
+        assert split(pages, find) == [split([page], find)[0] for page in pages]
