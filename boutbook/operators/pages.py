@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boutbook.operators.skew import skew_join
+
 
 def current_pages(fetches: DataFrame, columns: tuple[str, ...] = ("html",)) -> DataFrame:
     """``url`` and the given columns of its latest readable fetch; null if none was readable.
@@ -22,7 +24,7 @@ def stored_urls(fetches: DataFrame) -> DataFrame:
 
 def mark_found(urls: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``found``: whether the row's url is among the stored ones."""
-    marked = urls.join(stored.selectExpr("url", "true AS found"), "url", "left")
+    marked = skew_join(urls, stored.selectExpr("url", "true AS found"), "url", "left")
     return marked.fillna({"found": False})
 
 

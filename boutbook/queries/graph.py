@@ -10,28 +10,28 @@ from boutbook.sources.catalog import live_tables
 from boutbook.sources.store import scratch_store
 
 
-def live_bouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _bouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_bouts(live_tables(spark, data_dir))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of every pair of athletes who have met."""
-    return rivals.pair_records(live_bouts(spark, data_dir))
+    return rivals.pair_records(_bouts(spark, data_dir))
 
 
 def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each athlete's opponents did against everybody else."""
-    return rivals.schedule_strength(live_bouts(spark, data_dir))
+    return rivals.schedule_strength(_bouts(spark, data_dir))
 
 
 def common_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two athletes who have met, compared by their results against shared opponents."""
-    return rivals.shared_opponents(live_bouts(spark, data_dir))
+    return rivals.shared_opponents(_bouts(spark, data_dir))
 
 
 def similar_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Athletes who faced largely the same opponents: close peers, or one person twice."""
-    return rivals.similar_schedules(live_bouts(spark, data_dir))
+    return rivals.similar_schedules(_bouts(spark, data_dir))
 
 
 def opponent_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,27 +42,27 @@ def opponent_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_chain_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest chain of wins from the most successful athlete to everyone it reaches."""
-    return reach.win_chains(live_bouts(spark, data_dir), scratch_store(spark, "chains"))
+    return reach.win_chains(_bouts(spark, data_dir), scratch_store(spark, "chains"))
 
 
 def athlete_circuits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of athletes who mostly compete among themselves."""
-    return find_circuits(live_bouts(spark, data_dir))
+    return find_circuits(_bouts(spark, data_dir))
 
 
 def win_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for each athlete, with prestige flowing from each loser to the winner."""
-    return rankings.prestige(live_bouts(spark, data_dir))
+    return rankings.prestige(_bouts(spark, data_dir))
 
 
 def paired_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one strength per athlete that best explains who beat whom."""
-    return rankings.strengths(live_bouts(spark, data_dir))
+    return rankings.strengths(_bouts(spark, data_dir))
 
 
 def yearly_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings season by season, in which beating the strong counts for more."""
-    return rankings.elo_by_year(live_bouts(spark, data_dir))
+    return rankings.elo_by_year(_bouts(spark, data_dir))
 
 
 def rebuild_tournament_brackets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Loading snapshots and CSV folders, exporting, and the database."""
 
+from itertools import zip_longest
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from boutbook.errors import LoadRefused
 from boutbook.operators.screening import row_balance
 from boutbook.plans.load import load_csv, load_snapshot, load_with_quarantine
-from boutbook.queries import audits, loads, loads_sql
+from boutbook.queries import audits, loads, loads_sql, steps
 from boutbook.reports.records import athlete_records
 from boutbook.sources.csv_tables import write_csv_tables
 from boutbook.sources.database import embedded_database
@@ -180,6 +181,16 @@ def test_csv_faults_are_those_found_by_hand(spark, request, folder):
     assert bag(audits.csv_bad_records(spark, data_dir)) == bag(expected)
 
 
+def test_csv_values_are_those_read_by_hand(spark, awkward_dir):
+    files = dict(sql_rows(awkward_dir, "SELECT path, content FROM csv_files"))
+    sound = steps.scan_csv(spark, awkward_dir).where("reason IS NULL").collect()
+    assert sound
+    for row in sound:
+        records = by_hand.csv_records(files[row.path])
+        values = dict(zip_longest(records[0], records[row.record_no]))
+        assert {column: row[column] for column in values} == values
+
+
 def test_written_csv_loads_and_reads_back_unchanged(spark, tmp_path, target):
     athletes = [(n, text, text, None) for n, text in enumerate([*TRICKY_TEXT, '""' * 50_000, "\0"])]
     tables = snapshot(spark, athletes, [("1", "2020", "", None)], [("1", 0, "W"), (None, None, None)])

@@ -13,6 +13,8 @@ from boutbook.queries import (
     pages_sql,
     reports,
     reports_sql,
+    steps,
+    steps_sql,
     streams,
     streams_sql,
 )
@@ -25,6 +27,7 @@ STATED = [
     *stated_queries(loads, loads_sql),
     *stated_queries(graph, graph_sql),
     *stated_queries(streams, streams_sql),
+    *stated_queries(steps, steps_sql),
 ]
 
 
