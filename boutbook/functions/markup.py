@@ -7,14 +7,13 @@ is accepted and takes linear time.
 
 import re
 from collections.abc import Callable, Iterator
+from functools import partial
 from html import unescape
 
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CELL_TYPE = pa.struct(
-    {"text": pa.string(), "span_text": pa.string(), "has_link": pa.bool_(), "href": pa.string()}
-)
+CELL_TYPE = "struct<text string, span_text string, has_link boolean, href string>"
 
 # Picks the parts of a page whose rows are wanted; None stands for a part that is missing.
 SectionFinder = Callable[[str], list[str | None]]
@@ -27,8 +26,7 @@ def _pattern(source: str) -> re.Pattern[str]:
 _TABLE, _TBODY, _SPAN = (
     _pattern(rf"</?+{name}(?=[\s/>])([^>]*+)>?") for name in ("table", "tbody", "span")
 )
-_LINK = _pattern(r"<a(?=[\s/>])([^>]*+)")
-_ANY_TAG = _pattern(r"<[a-z/!?][^>]*+>?")
+_ANY_TAG = _pattern(r"<[a-zA-Z/!?][^>]*>?")
 _ATTRIBUTE = _pattern(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
 # Text that only looks like markup: comments, scripts, styles, and brackets in attribute values.
@@ -37,6 +35,15 @@ _BRACKET_IN_VALUE = r"""<[a-zA-Z][^<>]*=\s*(?:"[^"]*[<>]|'[^']*[<>])"""
 _HIDDEN_OR_TAG = _pattern(rf"""{_HIDDEN}|<([a-z](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)""")
 
 
+def _except_where(
+    pattern: str, read: Callable[[str], str | None], markup: pa.Array, usual: pa.Array
+) -> pa.Array:
+    """``usual``, but ``read`` of the markup for the values in which the pattern occurs."""
+    unusual = pc.match_substring_regex(markup, pattern).fill_null(False)
+    redone = pa.array(map(read, markup.filter(unusual).tolist()), usual.type)
+    return pc.replace_with_mask(usual, unusual, redone)
+
+
 def _escape_brackets(found: re.Match[str]) -> str:
     tag = found[1]
     return "<" + tag.replace("<", "&lt;").replace(">", "&gt;") if tag else found[0]
@@ -44,10 +51,9 @@ def _escape_brackets(found: re.Match[str]) -> str:
 
 def _real_markup(pages: pa.Array) -> pa.Array:
     """The pages, changed so that whatever looks like a tag is one."""
-    tricky = pc.match_substring_regex(pages, _BRACKET_IN_VALUE)
-    escaped = [_HIDDEN_OR_TAG.sub(_escape_brackets, page) for page in pages.filter(tricky).tolist()]
-    pages = pc.replace_with_mask(pages, tricky, pa.array(escaped, pages.type))
-    return pc.replace_substring_regex(pages, f"(?is){_HIDDEN}", "<!>")
+    escape = partial(_HIDDEN_OR_TAG.sub, _escape_brackets)
+    escaped = _except_where(_BRACKET_IN_VALUE, escape, pages, pages)
+    return pc.replace_substring_regex(escaped, f"(?is){_HIDDEN}", "<!>")
 
 
 def _attribute(attributes: str, wanted: str) -> str | None:
@@ -88,16 +94,30 @@ def first_table_body(css_class: str, page: str) -> list[str | None]:
     return [] if table is None else [next(_elements(table, _TBODY), None)]
 
 
-def _text(markup: str) -> str:
-    return "".join(map(unescape, _ANY_TAG.split(markup)))
+def _first(pattern: str, markup: pa.Array) -> pa.Array:
+    return pc.struct_field(pc.extract_regex(markup, f"(?is){pattern}"), "found")
+
+
+def _texts(markup: pa.Array) -> pa.Array:
+    def decode(value: str) -> str:
+        return "".join(map(unescape, _ANY_TAG.split(value)))
+
+    stripped = pc.replace_substring_regex(markup, _ANY_TAG.pattern, "")
+    return _except_where("&", decode, markup, stripped)
+
+
+def _first_spans(cells: pa.Array) -> pa.Array:
+    simple = _first(r"<span(?:[\s/][^>]*)?>(?P<found>.*?)(?:</span[\s/>]|$)", cells)
+    maybe_nested = "(?is)<span.*<span"
+    return _except_where(maybe_nested, lambda c: next(_elements(c, _SPAN), None), cells, simple)
 
 
-def _describe(cell: str) -> tuple[str, str | None, bool, str | None]:
-    if "<" not in cell:
-        return unescape(cell), None, False, None
-    span = next(_elements(cell, _SPAN), None)
-    link = _LINK.search(cell)
-    return _text(cell), span and _text(span), bool(link), link and _attribute(link[1], "href")
+def _describe(cells: pa.Array) -> pa.StructArray:
+    links = _first(r"<a(?P<found>(?:[\s/][^>]*)?)>", cells)
+    nowhere = pa.nulls(len(cells), pa.string())
+    hrefs = _except_where("(?i)href", partial(_attribute, wanted="href"), links, nowhere)
+    parts = [_texts(cells), _texts(_first_spans(cells)), links.is_valid(), hrefs]
+    return pa.StructArray.from_arrays(parts, ["text", "span_text", "has_link", "href"])
 
 
 def _for_each(lists: pa.ListArray, read: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
@@ -115,8 +135,7 @@ def _before(tag: str, markup: pa.Array) -> pa.Array:
 def _read_cells(cells: pa.Array) -> pa.Array:
     # Most cells repeat (results, methods, years), so each different one is read only once.
     coded = cells.dictionary_encode()
-    contents = _before("t[dh]", coded.dictionary).tolist()
-    return pa.array(map(_describe, contents), CELL_TYPE).take(coded.indices)
+    return _describe(_before("t[dh]", coded.dictionary)).take(coded.indices)
 
 
 def _read_rows(rows: pa.Array) -> pa.ListArray:

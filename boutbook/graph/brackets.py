@@ -34,19 +34,21 @@ def _knockout_matches(tables: Tables) -> DataFrame:
     )
 
 
-def _next_matches(matches: DataFrame, athlete: DataFrame) -> DataFrame:
-    """For an athlete at one step of a tournament, their match at the next step they appear in.
-
-    The placeholder is a different person in every match, so no path leads through it.
-    """
+def _named(rows: DataFrame, athlete: DataFrame) -> DataFrame:
+    """Leave out the placeholder, who is a different person in every match."""
     placeholders = athlete.where(F.col("name") == PLACEHOLDER_NAME).selectExpr("id AS athlete_id")
+    return skew_join(rows, placeholders, "athlete_id", "left_anti")
+
+
+def _next_matches(matches: DataFrame, athlete: DataFrame) -> DataFrame:
+    """For an athlete at one step of a tournament, their match at the next step they appear in."""
     appearances = (
         from_both_sides(matches)
         .groupBy("athlete_id", *TOURNAMENT, "step")
         .agg(F.min("match_id").alias("match_id"))
     )
     onward = f"lead(match_id) OVER (PARTITION BY athlete_id, {', '.join(TOURNAMENT)} ORDER BY step)"
-    return skew_join(appearances, placeholders, "athlete_id", "left_anti").selectExpr(
+    return _named(appearances, athlete).selectExpr(
         "athlete_id", *TOURNAMENT, "step", f"{onward} AS onward"
     )
 
@@ -70,7 +72,9 @@ def rebuild_brackets(tables: Tables) -> DataFrame:
     Records have gaps, so a bracket may be in pieces or have several finals; none is dropped.
     """
     matches = materialize(_knockout_matches(tables))
-    onward = _next_matches(matches, tables.athlete).where("onward IS NOT NULL")
+    onward = _next_matches(matches, tables.athlete).where(
+        f"onward IS NOT NULL AND step <= {KNOCKOUT_STAGES.index('SF') + 1}"
+    )
     linked = matches
     for side, link in (("winner_id", "next_match_id"), ("loser_id", "consolation_id")):
         renamed = onward.withColumnsRenamed({"athlete_id": side, "onward": link})
@@ -89,6 +93,20 @@ def rebuild_brackets(tables: Tables) -> DataFrame:
         "next_match_id",
         "final_match_id",
         "champion_id",
-        f"IF(next_match_id IS NULL, {_place(WINNER_PLACES)}, NULL) AS winner_place",
+        f"{_place(WINNER_PLACES)} AS winner_place",
         f"IF(consolation_id IS NULL, {_place(LOSER_PLACES)}, NULL) AS loser_place",
     )
+
+
+def placings(brackets: DataFrame, athlete: DataFrame) -> DataFrame:
+    """Each named athlete's ``wins``, ``losses`` and best settled ``place`` in each tournament."""
+    sides = brackets.selectExpr(
+        *TOURNAMENT,
+        """stack(2, winner_id, true, winner_place,
+                    loser_id, false, loser_place) AS (athlete_id, won, place)""",
+    )
+    return _named(sides, athlete).groupBy(*TOURNAMENT, "athlete_id").agg(
+        F.expr("count_if(won) AS wins"),
+        F.expr("count_if(NOT won) AS losses"),
+        F.expr("min(place) AS place"),
+    )

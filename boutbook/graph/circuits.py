@@ -48,21 +48,28 @@ def _sweep(edges: Edges, members: DataFrame, edge_ends: int, seed: str) -> DataF
         "id",
         "degree",
         f"IF({stays}, present.label, best.label) AS label",
+        "best.label <> present.label AS restless",
         "present.weight AS inside",
         "CAST(degree AS decimal(18)) * CAST(present.volume AS decimal(18)) AS expected",
     )
 
 
-def _settle(graph: DataFrame, level: int, min_gain: float) -> tuple[DataFrame, float]:
-    """The best division that moves of single vertices reach, and the modularity that it gains.
+def _improves(before: float, after: float, min_gain: float) -> bool:
+    """Gains are relative, because on a dense graph modularity starts off very slowly."""
+    return after - before > min_gain * abs(after)
+
+
+def _settle(graph: DataFrame, level: int, min_gain: float) -> tuple[DataFrame, bool]:
+    """The best division that moves of single vertices reach, and whether it is an improvement.
 
     ``graph`` has each edge in both directions with its ``weight``, and a loop at every vertex.
     """
     degrees = graph.groupBy(F.expr("src AS id")).agg(F.sum("weight").alias("degree"))
-    members, size = materialize_measured(degrees.selectExpr("*", "id AS label"), ends=F.sum("degree"))
+    alone = degrees.selectExpr("*", "id AS label")
+    members, size = materialize_measured(alone, ends=F.sum("degree"))
     ends = size["ends"]
     if not ends:
-        return members, 0.0
+        return members, False
     tried: list[tuple[float, DataFrame]] = []
     with laid_out(skew_join(graph, members.selectExpr("id AS dst", "degree"), "dst")) as edges:
         for sweep in count():
@@ -70,32 +77,33 @@ def _settle(graph: DataFrame, level: int, min_gain: float) -> tuple[DataFrame, f
                 _sweep(edges, members, ends, f"level {level} sweep {sweep}"),
                 inside=F.sum("inside"),
                 expected=F.sum("expected").cast("string"),
+                restless=F.count_if("restless"),
             )
-            tried.append((sums["inside"] / ends - int(sums["expected"]) / ends**2, members))
-            if sweep >= MIN_SWEEPS and tried[-1][0] < tried[-2][0] + min_gain:
+            modularity = sums["inside"] / ends - int(sums["expected"]) / ends**2
+            stalled = sweep >= MIN_SWEEPS and not _improves(tried[-1][0], modularity, min_gain)
+            tried.append((modularity, members))
+            if stalled or not sums["restless"]:
                 break
             members = moved
     modularity, best = max(tried, key=lambda attempt: attempt[0])
-    return best.select("id", "degree", "label"), modularity - tried[0][0]
+    return best.select("id", "degree", "label"), _improves(tried[0][0], modularity, min_gain)
 
 
-def find_circuits(bouts: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def find_circuits(bouts: DataFrame, min_gain: float = 0.05) -> DataFrame:
     """Each athlete with a bout, their number of ``opponents`` and their circuit.
 
-    Sweeps and levels go on while they raise modularity by ``min_gain``. Chance comes from hashes and
-    the sums are exact, so the same bouts always give the same circuits.
+    Sweeps and levels go on while they raise modularity by the share ``min_gain``. Chance comes from
+    hashes and the sums are exact, so the same bouts always give the same circuits.
     """
-    if min_gain <= 0:
-        raise ValueError("min_gain must be positive")
     links = from_both_sides(bouts).selectExpr(
         "athlete_id AS src", "stack(2, opponent_id, 1L, athlete_id, 0L) AS (dst, weight)"
     )
     graph, levels = links.distinct(), []
     while True:
         graph = materialize(graph)
-        labels, gained = _settle(graph, len(levels), min_gain)
+        labels, improved = _settle(graph, len(levels), min_gain)
         levels.append(labels)
-        if gained < min_gain:
+        if not improved:
             break
         merged = relabel(relabel(graph, "src", labels), "dst", labels)
         graph = merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))

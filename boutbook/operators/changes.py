@@ -46,21 +46,24 @@ def merge_matches(stored: DataFrame, incoming: DataFrame, label: str) -> DataFra
 def match_versions(matches: DataFrame, snapshots: Sequence[str]) -> DataFrame:
     """Each run of consecutive snapshots in which a match held the same values.
 
-    ``valid_to`` is the first snapshot after the run. A match has at most one row per snapshot, so
-    the windows stay small.
+    ``matches`` holds the rows of just these snapshots, at most one per match in each, so the windows
+    stay small. ``valid_to`` is the first snapshot after the run.
     """
     names = F.lit(list(snapshots))
-    placed = _packed(matches.where(F.col("snapshot").isin(*snapshots)), "content", "snapshot").select(
-        "id", "content", F.array_position(names, F.col("snapshot")).cast("int").alias("step")
-    )
+    step = F.array_position(names, F.col("snapshot")).cast("int")
+    placed = _packed(matches.withColumn("step", step), "content", "snapshot", "step")
     in_time = Window.partitionBy("id").orderBy("step")
-    previous = F.lag(F.expr("struct(step + 1 AS step, content)")).over(in_time)
-    runs = (
-        placed.withColumn("starts_run", ~previous.eqNullSafe(F.struct("step", "content")))
-        .withColumn("version_no", F.count_if("starts_run").over(in_time).cast("int"))
-        .groupBy("id", *(F.col("content")[name].alias(name) for name in MATCH_FIELDS), "version_no")
-    )
-    return runs.agg(
-        F.try_element_at(names, F.min("step")).alias("valid_from"),
-        F.try_element_at(names, F.max("step") + 1).alias("valid_to"),
-    )
+    onwards = in_time.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    here = F.struct("step", "content")
+    edges = {
+        "opens": ~F.lag(F.expr("struct(step + 1 AS step, content)")).over(in_time).eqNullSafe(here),
+        "closes": ~F.lead(F.expr("struct(step - 1 AS step, content)")).over(in_time).eqNullSafe(here),
+    }
+    last_step = F.min(F.expr("IF(closes, step, NULL)")).over(onwards)
+    spans = {
+        "version_no": F.count_if("opens").over(in_time).cast("int"),
+        "valid_from": F.col("snapshot"),
+        "valid_to": F.try_element_at(names, last_step + 1),
+    }
+    runs = placed.withColumns(edges).withColumns(spans).where("opens")
+    return runs.select("id", "content.*", *spans)

@@ -22,8 +22,6 @@ cloudpickle.register_pickle_by_value(markup)
 # The cells of a record row, from left to right.
 RECORD_CELLS = ("match_id", "opponent", "result", "method", "competition", "weight", "stage", "year")
 
-_CELL = "struct<text string, span_text string, has_link boolean, href string>"
-
 
 @dataclass(frozen=True)
 class Site:
@@ -43,7 +41,8 @@ def table_rows(pages: DataFrame, find: markup.SectionFinder) -> DataFrame:
     No page vanishes. One without a section has a row with a null ``table_idx``, an empty section
     one with a null ``row_idx``, and a missing section a row 0 with null ``cells``.
     """
-    schema = f"{pages.drop('html').schema.toDDL()}, sections array<array<array<{_CELL}>>>"
+    sections = f"sections array<array<array<{markup.CELL_TYPE}>>>"
+    schema = f"{pages.drop('html').schema.toDDL()}, {sections}"
     carried = _page_columns(pages)
     rows = "IF(table_idx IS NOT NULL AND section IS NULL, array(NULL), section)"
     return (

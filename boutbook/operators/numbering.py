@@ -17,7 +17,8 @@ def number_fixed_rows(fixed: DataFrame, name: str, start: int = 1) -> DataFrame:
 
     Each partition counts on from the sizes of those before it. Only these sizes are collected.
     """
-    sizes = dict(fixed.groupBy(F.spark_partition_id()).count().collect())
+    several = fixed.rdd.getNumPartitions() > 1
+    sizes = dict(fixed.groupBy(F.spark_partition_id()).count().collect()) if several else {}
     earlier = (sizes.get(partition, 0) for partition in range(max(sizes, default=0)))
     starts = F.from_json(F.lit(str(list(accumulate(earlier, initial=start)))), "array<bigint>")
     return fixed.withColumn(name, F.get(starts, F.spark_partition_id()) + F.expr(ROW_IN_PARTITION))

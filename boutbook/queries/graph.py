@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boutbook.graph import rankings, reach, rivals
 from boutbook.graph.bouts import find_bouts
-from boutbook.graph.brackets import rebuild_brackets
+from boutbook.graph.brackets import placings, rebuild_brackets
 from boutbook.graph.circuits import find_circuits
 from boutbook.sources.catalog import live_tables
 from boutbook.sources.store import scratch_store
@@ -68,3 +68,9 @@ def yearly_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_tournament_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each knockout match with the match it led to, the champion and the places it settled."""
     return rebuild_brackets(live_tables(spark, data_dir))
+
+
+def tournament_placings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each athlete fared and where they placed in each tournament."""
+    live = live_tables(spark, data_dir)
+    return placings(rebuild_brackets(live), live.athlete)

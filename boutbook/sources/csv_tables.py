@@ -68,12 +68,8 @@ def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
             for path in table.paths
         )
     named_table = rf"^.*/({'|'.join(TABLE_NAMES)})(?:/[^/]*)?\.csv$"
-    return read_whole_files(spark, folder, "*.csv").select(
-        "path",
-        F.regexp_extract("path", named_table, 1).alias("table_name"),
-        # Spreadsheets start a file with a byte order mark.
-        F.ltrim("content", F.lit("\N{BYTE ORDER MARK}")).alias("content"),
-    )
+    files = read_whole_files(spark, folder, "*.csv")
+    return files.withColumn("table_name", F.regexp_extract("path", named_table, 1))
 
 
 def written_records(files: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Folders of files that are each read whole."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +11,12 @@ def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFram
     Spark lists empty files but never opens them, so they are added back from its listing.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    # The listing writes file:///a where the scan writes file:/a.
     filled = files.selectExpr(
-        "replace(_metadata.file_path, ':///', ':/') AS path",
-        "make_valid_utf8(string(content)) AS content",
+        "_metadata.file_path AS path", "make_valid_utf8(string(content)) AS content"
     )
-    paths = F.split(F.lit("\n".join(files.inputFiles()).replace(":///", ":/")), "\n")
-    listed = spark.range(1, numPartitions=1).select(F.explode(paths).alias("path"))
-    empty = listed.where("path <> ''").join(filled, "path", "left_anti")
+    # The listing writes file:///a where the scan writes file:/a.
+    paths = pa.array((path.replace(":///", ":/") for path in files.inputFiles()), pa.string())
+    empty = spark.createDataFrame(pa.table({"path": paths})).join(filled, "path", "left_anti")
     return filled.unionByName(empty.withColumn("content", F.lit("")))
 
 

@@ -1,11 +1,13 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from boutbook.concurrency import run_together
 from boutbook.errors import BoutbookError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -52,6 +54,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent frames side by side."""
+    actions = {str(place): partial(materialize, frame) for place, frame in enumerate(frames)}
+    return list(run_together(frames[0].sparkSession, actions).values())
+
+
 def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, with aggregates of the whole frame taken in the same pass."""
     observation = Observation()

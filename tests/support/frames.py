@@ -34,9 +34,7 @@ def local_session(folder: Path) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    spark = build_session("tests", settings)
-    spark._jvm.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
-    return spark
+    return build_session("tests", settings)
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:

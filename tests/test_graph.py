@@ -9,7 +9,7 @@ import pytest
 from boutbook.errors import NotConverged
 from boutbook.graph import edges, fixed_point, rankings, reach, rivals
 from boutbook.graph.bouts import find_bouts
-from boutbook.graph.brackets import rebuild_brackets
+from boutbook.graph.brackets import placings, rebuild_brackets
 from boutbook.graph.circuits import find_circuits
 from boutbook.queries import graph
 from boutbook.queries.graph_sql import BOUTS
@@ -157,7 +157,10 @@ def test_a_bracket_follows_winners_to_the_final(spark):
         + [(3, 99, "W"), (5, 99, "L")],
     )
     shown = ["match_id", "next_match_id", "champion_id", "winner_place", "loser_place"]
-    assert sorted(rows(rebuild_brackets(tables).select(*shown))) == [
+    brackets = rebuild_brackets(tables)
+    placed = placings(brackets, tables.athlete).where("year = 2020").select("athlete_id", "place")
+    assert dict(rows(placed)) == {3: 1, 1: 2, 4: 3, 2: 4, 5: 5, 6: 5, 8: None, 9: None}
+    assert sorted(rows(brackets.select(*shown))) == [
         (0, 2, 3, None, None),
         (1, None, None, None, None),
         (2, 3, 3, None, None),

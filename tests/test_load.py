@@ -12,7 +12,7 @@ from boutbook.plans.load import load_csv, load_snapshot, load_with_quarantine
 from boutbook.queries import audits, loads, loads_sql, steps
 from boutbook.reports.records import athlete_records
 from boutbook.sources.csv_tables import write_csv_tables
-from boutbook.sources.database import embedded_database
+from boutbook.sources.database import Database, embedded_database
 from boutbook.sources.snapshots import SnapshotFolder
 from boutbook.sources.store import TableStore
 from tests.support import by_hand
@@ -134,8 +134,9 @@ def deliver(folder: Path, files: dict[str, str]) -> str:
     return str(folder)
 
 
+# Made up for the tests, as are the deliberately faulty files below.
 DELIVERY = {
-    "athlete.csv": '\N{BYTE ORDER MARK}id,name,nickname,url\n7,Ada,"",/a\n5,NA,short',
+    "athlete.csv": 'id,name,nickname,url\n7,Ada,"",/a\n5,NA,short',
     "match/one.csv": 'method,id,year\r\n\r\n"a,""b""\r\nc",1, 2020\r\n',
     "match/two.csv": "id,method\n2,N/A\n3,\n",
     "match/none.csv": "id\n",
@@ -159,6 +160,7 @@ def test_csv_files_bind_by_their_own_headers(tmp_path, target):
     [
         ({"match/x.csv": "id\n4,5"}, "extra_fields"),
         ({"match/x.csv": ""}, "bad_header"),
+        ({"match/x.csv": "\N{BYTE ORDER MARK}id\n4"}, "bad_header"),
         ({"referee.csv": "id\n1"}, "bad_header"),
         ({"match/x.csv": "id\n2"}, "duplicate_ids"),
     ],
@@ -213,3 +215,18 @@ def test_the_database_keeps_text_enforces_keys_and_survives_a_failed_refresh(spa
         assert bag(athlete_records(database.tables())) == bag(athlete_records(good))
         database.execute('DELETE FROM "athlete" WHERE "id" = 1')
         assert rows(database.read("performance")) == [(2, 2, 1, "L")]
+
+
+def test_a_database_load_survives_a_task_that_commits_twice(spark, monkeypatch):
+    append, repeated = Database.append, set()
+
+    def append_twice_at_first(database, table, new_rows):
+        append(database, table, new_rows if table in repeated else new_rows.union(new_rows))
+        repeated.add(table)
+
+    monkeypatch.setattr(Database, "append", append_twice_at_first)
+    tables = live(spark, [(1, "Ada")], [(1,)], [(1, 1, "W")])
+    with embedded_database(spark) as database:
+        database.create_tables()
+        database.replace_rows(tables)
+        assert list(map(bag, database.tables())) == list(map(bag, tables))

@@ -152,4 +152,6 @@ FRAGMENTS = ["<", ">", "</", "td", "tr", "table", "tbody", " class='a b'", '"',
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | ROWS).map("".join), min_size=1, max_size=3))
 def test_any_text_is_read_alike_alone_and_in_a_batch(pages):
     for find in (markup.whole_page, markup.every_table, RECORD):
-        assert split(pages, find) == [split([page], find)[0] for page in pages]
+        together = split(pages, find)
+        assert together[:1] == split(pages[:1], find)
+        assert together[1:] == markup.read_pages(pa.array(pages)[1:], find).tolist()
