@@ -50,7 +50,10 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Replace the live tables with a folder of CSV files."""
-    load.load_csv(args.csv, TableStore(spark, args.live))
+    if args.tables.startswith("jdbc:"):
+        load.load_csv_into_database(args.csv, Database(spark, args.tables))
+    else:
+        load.load_csv(args.csv, TableStore(spark, args.tables))
 
 
 def _load_database(spark: SparkSession, args: Namespace) -> None:
@@ -73,10 +76,10 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write a report on the live tables."""
-    if args.source.startswith("jdbc:"):
-        tables = Database(spark, args.source).tables()
+    if args.tables.startswith("jdbc:"):
+        tables = Database(spark, args.tables).tables()
     else:
-        tables = TableStore(spark, args.source).current().tables()
+        tables = TableStore(spark, args.tables).current().tables()
     _REPORTS[args.report](tables, args).write.parquet(args.output)
 
 
@@ -88,7 +91,7 @@ _ARGUMENTS = {
     "live": {"help": "folder of the live tables"},
     "url": {"help": "JDBC URL of the database"},
     "report": {"choices": list(_REPORTS)},
-    "source": {"help": "folder of the live tables, or a JDBC URL"},
+    "tables": {"help": "folder of the live tables, or a JDBC URL"},
     "output": {"help": "new folder for the report, as Parquet"},
     "--base-url": {"default": Site.base_url, "help": "address that links are relative to"},
     "--cap": {"type": int, "help": "read the pages of only this many athletes"},
@@ -105,11 +108,11 @@ _JOBS = {
     "extract": (_extract, f"pages snapshots --name --run-date {_CRAWL}"),
     "extract-csv": (_extract_csv, f"pages csv {_CRAWL}"),
     "load": (_load, "snapshots snapshot live --quarantine"),
-    "load-csv": (_load_csv, "csv live"),
+    "load-csv": (_load_csv, "csv tables"),
     "load-database": (_load_database, "snapshots snapshot url"),
     "refresh": (_refresh, f"pages snapshots live output --name --run-date {_CRAWL}"),
     "migrate": (_migrate, "live --to --strict"),
-    "report": (_report, "report source output --method --strict"),
+    "report": (_report, "report tables output --method --strict"),
 }
 
 

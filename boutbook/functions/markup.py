@@ -149,7 +149,9 @@ def read_pages(pages: pa.Array, find: SectionFinder) -> pa.ListArray:
     return _for_each(sections, lambda markup: _for_each(_after_each("tr", markup), _read_rows))
 
 
-def read_batches(find: SectionFinder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def read_batches(
+    find: SectionFinder, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Replace the ``html`` column of each batch by its ``sections``."""
     for batch in batches:
         yield batch.drop_columns("html").append_column("sections", read_pages(batch["html"], find))

@@ -51,7 +51,7 @@ def decided(bouts: DataFrame) -> DataFrame:
 
 
 def from_both_sides(pairs: DataFrame) -> DataFrame:
-    """Each row twice: with ``a_id`` and ``b_id`` as ``athlete_id`` and ``opponent_id``, and swapped."""
+    """Each row twice, once for a and once for b as ``athlete_id`` facing ``opponent_id``."""
     return pairs.selectExpr("*", "stack(2, a_id, b_id, b_id, a_id) AS (athlete_id, opponent_id)")
 
 

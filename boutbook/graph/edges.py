@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from boutbook.sources.scratch import materialize, materialize_measured
 
-EDGES_PER_SHARD = 1_000_000
+EDGES_PER_SHARD = 250_000
 MIN_EDGES_PER_PARTITION = 100_000
 MAX_EDGES_PER_PARTITION = 4_000_000
 
@@ -51,26 +51,36 @@ class Edges:
         return self._join(self.with_source(sources), targets, "dst")
 
 
+def _salted(edges: DataFrame, hubs: DataFrame) -> DataFrame:
+    shard = F.expr("pmod(xxhash64(src, dst), shards)")
+    for end in ("src", "dst"):
+        edges = _with_shard_count(edges, hubs, end).withColumn(f"{end}_shard", shard).drop("shards")
+    return edges
+
+
+def _partition_count(edges: int, cores: int) -> int:
+    """One partition per core, unless that would make them very small or very large."""
+    fewest, most = edges // MAX_EDGES_PER_PARTITION, edges // MIN_EDGES_PER_PARTITION
+    return max(min(cores, most), fewest, 1)
+
+
 @contextmanager
 def laid_out(edges: DataFrame) -> Iterator[Edges]:
     """Cache edges for the length of a job. A lost partition is rebuilt from the frame given."""
-    ends = edges.selectExpr("explode(array(src, dst)) AS id")
     degrees, size = materialize_measured(
-        ends.groupBy("id").count(),
+        edges.selectExpr("explode(array(src, dst)) AS id").groupBy("id").count(),
         ends=F.expr("coalesce(sum(count), 0)"),
         highest=F.expr("coalesce(max(count), 0)"),
     )
     per_shard = max(EDGES_PER_SHARD, ceil(size["ends"] / MAX_HUBS))
     hubs, keys = None, ["src"]
     if size["highest"] > per_shard:
-        hubs = degrees.selectExpr("id", f"ceil(count / {per_shard}) AS shards").where("shards > 1")
-        hubs, keys = materialize(hubs), ["src", "src_shard"]
-        for end in ("src", "dst"):
-            shard = F.expr("pmod(xxhash64(src, dst), shards)")
-            edges = _with_shard_count(edges, hubs, end).withColumn(f"{end}_shard", shard).drop("shards")
-
-    count, cores = size["ends"] // 2, edges.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, count // MIN_EDGES_PER_PARTITION), count // MAX_EDGES_PER_PARTITION, 1)
+        sharded = degrees.selectExpr("id", f"ceil(count / {per_shard}) AS shards")
+        hubs = materialize(sharded.where("shards > 1"))
+        edges, keys = _salted(edges, hubs), ["src", "src_shard"]
+
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    partitions = _partition_count(size["ends"] // 2, cores)
     rows = edges.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
     try:
         # Plans can rely on the partitioning and size of a cache only once it is filled.

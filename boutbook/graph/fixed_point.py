@@ -30,34 +30,37 @@ def _mixing_weights(products: np.ndarray) -> list[float]:
     return (weights / weights.sum()).tolist()
 
 
+def _remember(improved: DataFrame, state: DataFrame) -> DataFrame:
+    """Put each vertex's new result, and the step that led to it, before the earlier ones."""
+    return improved.join(state, "id").selectExpr(
+        "id",
+        "error",
+        f"slice(array(value) || results, 1, {MEMORY}) AS results",
+        f"slice(array(value - guess) || steps, 1, {MEMORY}) AS steps",
+    )
+
+
 def solve(
     start: DataFrame, improve: Callable[[DataFrame], DataFrame], tolerance: float
 ) -> DataFrame:
-    """Repeat ``improve`` on (``id``, ``value``) until no ``error`` that it adds exceeds the tolerance.
+    """Repeat ``improve`` on ``id`` and ``value`` until each ``error`` that it adds is tolerable.
 
-    Each pass starts from a mix of the last few results (Anderson acceleration), which cuts the
-    passes over the edges severalfold. Those results stay in the vertex rows; only a handful of
-    sums leave the executors.
+    Each pass starts from a mix of the last few results (Anderson acceleration), which saves many
+    passes over the edges. Those results stay in the vertex rows; only a handful of sums leave the
+    executors.
     """
     sums = {f"product_{age}": F.expr(f"sum(steps[0] * get(steps, {age}))") for age in range(MEMORY)}
-    no_history = "CAST(array() AS array<double>)"
-    guess = start.selectExpr("id", "value AS guess", f"{no_history} AS results", f"{no_history} AS steps")
+    worst = F.expr("coalesce(max(error), 0)")
+    history = dict.fromkeys(("results", "steps"), F.array().cast("array<double>"))
+    state = start.withColumnRenamed("value", "guess").withColumns(history)
     products = np.empty((0, 0))
     for _ in range(MAX_PASSES):
-        improved = improve(guess.selectExpr("id", "guess AS value")).join(guess, "id")
-        state, measured = materialize_measured(
-            improved.selectExpr(
-                "id",
-                "error",
-                f"slice(array(value) || results, 1, {MEMORY}) AS results",
-                f"slice(array(value - guess) || steps, 1, {MEMORY}) AS steps",
-            ),
-            error=F.expr("coalesce(max(error), 0)"),
-            **sums,
-        )
+        improved = improve(state.selectExpr("id", "guess AS value"))
+        state, measured = materialize_measured(_remember(improved, state), error=worst, **sums)
         if measured["error"] <= tolerance:
             return state.selectExpr("id", "results[0] AS value")
         products = _extended(products, [measured[name] for name in sums])
-        mix = (f"{weight!r}D * results[{age}]" for age, weight in enumerate(_mixing_weights(products)))
-        guess = state.selectExpr("id", f"{' + '.join(mix)} AS guess", "results", "steps")
+        weights = enumerate(_mixing_weights(products))
+        mix = " + ".join(f"{weight!r}D * results[{age}]" for age, weight in weights)
+        state = state.selectExpr("id", f"{mix} AS guess", *history)
     raise NotConverged(f"the error is still {measured['error']:.3g} after {MAX_PASSES} passes")

@@ -76,19 +76,19 @@ def strengths(bouts: DataFrame, tolerance: float = 5e-3) -> DataFrame:
         F.expr(f"{chance('max(own)')} + sum(losses * {chance('own - rival')}) AS downward"),
     ]
     curvature = f"greatest(2 * {chance('own')} * {chance('-own')}, 1e-3)"
+    moved = [
+        "dst AS id",
+        f"own + {_STRENGTH_STRIDE}D * ln(upward / downward) AS value",
+        f"abs(upward - downward) / {curvature} AS error",
+    ]
+    pairs = met.selectExpr("opponent_id AS src", "athlete_id AS dst", "wins", "losses")
 
-    with laid_out(met.selectExpr("opponent_id AS src", "athlete_id AS dst", "wins", "losses")) as edges:
+    with laid_out(pairs) as edges:
 
         def improve(logs: DataFrame) -> DataFrame:
             for _ in range(_STRENGTH_STEPS_PER_PASS):
-                faced = edges.with_ends(
-                    logs.selectExpr("id", "value AS rival"), logs.selectExpr("id", "value AS own")
-                )
-                logs = faced.groupBy("dst").agg(*gathered).selectExpr(
-                    "dst AS id",
-                    f"own + {_STRENGTH_STRIDE}D * ln(upward / downward) AS value",
-                    f"abs(upward - downward) / {curvature} AS error",
-                )
+                ends = (logs.selectExpr("id", f"value AS {role}") for role in ("rival", "own"))
+                logs = edges.with_ends(*ends).groupBy("dst").agg(*gathered).selectExpr(*moved)
             return logs
 
         logs = solve(records.selectExpr("athlete_id AS id", "0D AS value"), improve, tolerance)

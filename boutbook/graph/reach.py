@@ -34,7 +34,7 @@ def compose(levels: list[DataFrame]) -> DataFrame:
 
 
 def name_groups(members: DataFrame, kind: str) -> DataFrame:
-    """Replace ``label`` by ``<kind>_id``, the group's smallest ``athlete_id``, and ``<kind>_size``."""
+    """Replace ``label`` by ``<kind>_id``, its smallest ``athlete_id``, and ``<kind>_size``."""
     members = materialize(members)
     groups = members.groupBy("label").agg(
         F.min("athlete_id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size")
@@ -80,8 +80,8 @@ def connected_components(athlete: DataFrame, bouts: DataFrame) -> DataFrame:
         leaders = materialize(offers.groupBy("id").agg(F.min_by("label", "lot").alias("label")))
         levels.append(leaders)
         links = offers.selectExpr("id AS a_id", "label AS b_id")
-        merged = relabel(relabel(links, "a_id", leaders), "b_id", leaders)
-        pairs, left = materialize_measured(merged.where("a_id <> b_id").distinct(), pairs=F.count("*"))
+        merged = relabel(relabel(links, "a_id", leaders), "b_id", leaders).where("a_id <> b_id")
+        pairs, left = materialize_measured(merged.distinct(), pairs=F.count("*"))
         if not left["pairs"]:
             return name_groups(compose(levels).withColumnRenamed("id", "athlete_id"), "component")
 
@@ -89,8 +89,8 @@ def connected_components(athlete: DataFrame, bouts: DataFrame) -> DataFrame:
 def win_chains(bouts: DataFrame, state: TableStore) -> DataFrame:
     """Everyone whom the athlete with the most wins beat, directly or through others.
 
-    ``hops`` is the length of the shortest chain, and ``via_id`` the smallest id that can be its last
-    link.
+    ``hops`` is the length of the shortest chain, and ``via_id`` the smallest id that can be its
+    last link.
     """
     wins = materialize(decided(bouts).groupBy("winner_id", "loser_id").count())
     source = (
@@ -110,4 +110,9 @@ def win_chains(bouts: DataFrame, state: TableStore) -> DataFrame:
             .join(progress.reached, "athlete_id", "left_anti")
         )
 
-    return expand_levels(state, source, beaten)
+    def prune(reached: DataFrame) -> None:
+        nonlocal wins
+        known = reached.selectExpr("athlete_id AS loser_id")
+        wins = materialize(skew_join(wins, known, "loser_id", "left_anti"))
+
+    return expand_levels(state, source, beaten, prune)

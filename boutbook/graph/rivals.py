@@ -27,7 +27,7 @@ def pair_records(bouts: DataFrame) -> DataFrame:
 
 
 def schedule_strength(bouts: DataFrame) -> DataFrame:
-    """How well each athlete's opponents did against everybody else, over all bouts and over wins."""
+    """How well each athlete's opponents did against everybody else, over bouts and over wins."""
     met = materialize(meetings(bouts))
     rivals = totals(met).selectExpr(
         "athlete_id AS opponent_id", "bouts AS rival_bouts", "wins AS rival_wins"
@@ -88,55 +88,59 @@ def shared_opponents(bouts: DataFrame) -> DataFrame:
     )
 
 
+def _enough(overlap: str, sizes: str, ratio: Fraction) -> str:
+    """Whether two sets whose sizes add up to ``sizes`` are similar if they have this overlap."""
+    return f"{overlap} * {ratio.numerator + ratio.denominator} >= ({sizes}) * {ratio.numerator}"
+
+
+def _candidate_pairs(faced: DataFrame, ratio: Fraction) -> DataFrame:
+    """The athletes ``small`` and ``large`` who could be similar, and their summed ``sizes``.
+
+    With opponents ordered from the least busy up, the first one that a similar pair shares must
+    leave enough others to reach the overlap that they need (Xiao et al., 2008). Busy opponents come
+    last, so they don't pair up everyone they met.
+    """
+    # An athlete's window holds one row per different degree, which is few even for a hub.
+    remaining = "sum(count) OVER (PARTITION BY athlete_id ORDER BY rival_degree DESC) AS remaining"
+    tier = ["athlete_id", "rival_degree"]
+    placed = skew_join(faced, faced.groupBy(*tier).count().selectExpr(*tier, remaining), tier)
+
+    def prefixes(role: str, least_sizes: str) -> DataFrame:
+        early = placed.where(_enough("remaining", least_sizes, ratio))
+        return early.select("opponent_id", "athlete_id", "degree", "remaining").toDF(
+            "opponent_id", role, f"{role}_size", f"{role}_left"
+        )
+
+    small, large = prefixes("small", "2 * degree"), prefixes("large", "degree + remaining")
+    return (
+        skew_join(large, small, "opponent_id")
+        .where("(small_size, small) < (large_size, large)")
+        .withColumn("sizes", F.expr("small_size + large_size"))
+        .where(_enough("least(small_left, large_left)", "sizes", ratio))
+        .select("small", "large", "sizes")
+        .distinct()
+    )
+
+
 def similar_schedules(
     bouts: DataFrame, min_similarity: float = 0.4, min_opponents: int = 5
 ) -> DataFrame:
-    """All pairs of athletes whose sets of opponents reach a Jaccard similarity.
-
-    This is an exact prefix-filter join (Xiao et al., 2008). With opponents ordered from the least
-    busy up, the first one that a similar pair shares must leave enough others to reach the overlap
-    that they need. Busy opponents come last, so they don't pair up everyone they met.
-    """
+    """All pairs of athletes whose sets of opponents reach a Jaccard similarity; none is missed."""
     ratio = Fraction(min_similarity).limit_denominator(10_000)
     if not 0 < ratio <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
-
-    def enough(overlap: str, sizes: str) -> str:
-        return f"{overlap} * {ratio.numerator + ratio.denominator} >= ({sizes}) * {ratio.numerator}"
-
     faced = materialize(
         _with_degrees(bouts)
         .where(f"degree >= {min_opponents:d}")
         .select("athlete_id", "opponent_id", "degree", "rival_degree")
     )
-    # An athlete's window holds one row per different degree, which is few even for a hub.
-    tiers = faced.groupBy("athlete_id", "rival_degree").count().selectExpr(
-        "athlete_id",
-        "rival_degree",
-        "sum(count) OVER (PARTITION BY athlete_id ORDER BY rival_degree DESC) AS remaining",
-    )
-    placed = skew_join(faced, tiers, ["athlete_id", "rival_degree"])
-
-    def prefixes(role: str, condition: str) -> DataFrame:
-        return placed.where(condition).selectExpr(
-            "opponent_id", f"athlete_id AS {role}", f"degree AS {role}_size", f"remaining AS {role}_left"
-        )
-
-    small = prefixes("small", enough("remaining", "2 * degree"))
-    large = prefixes("large", enough("remaining", "degree + remaining"))
-    pair = ["small", "large", "sizes"]
-    candidates = (
-        skew_join(large, small, "opponent_id")
-        .where("(small_size, small) < (large_size, large)")
-        .withColumn("sizes", F.expr("small_size + large_size"))
-        .where(enough("least(small_left, large_left)", "sizes"))
-        .select(*pair)
-        .distinct()
+    of_small, of_large = (
+        faced.selectExpr(f"athlete_id AS {role}", "opponent_id") for role in ("small", "large")
     )
-    tested = skew_join(candidates, faced.selectExpr("athlete_id AS small", "opponent_id"), "small")
-    of_large = faced.selectExpr("athlete_id AS large", "opponent_id")
-    overlaps = skew_join(tested, of_large, ["large", "opponent_id"], "left_semi").groupBy(*pair).count()
-    return overlaps.where(enough("count", "sizes")).selectExpr(
+    tested = skew_join(_candidate_pairs(faced, ratio), of_small, "small")
+    shared = skew_join(tested, of_large, ["large", "opponent_id"], "left_semi")
+    overlaps = shared.groupBy("small", "large", "sizes").count()
+    return overlaps.where(_enough("count", "sizes", ratio)).selectExpr(
         "least(small, large) AS a_id",
         "greatest(small, large) AS b_id",
         "count AS shared",

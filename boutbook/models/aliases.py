@@ -14,7 +14,8 @@ from boutbook.tables import Tables, union_all
 # names alone stay below SAME_PERSON, because namesakes are common.
 EVIDENCE = (
     "IF(distance = 0, 2, 1)",
-    "CASE WHEN year_gap <= 1 THEN 1 WHEN year_gap > 10 THEN -3 WHEN year_gap > 4 THEN -1 ELSE 0 END",
+    "IF(year_gap <= 1, 1, 0)",
+    "CASE WHEN year_gap > 10 THEN -3 WHEN year_gap > 4 THEN -1 ELSE 0 END",
     "CASE WHEN shared_weights > 0 THEN 1 WHEN both_weighed THEN -1 ELSE 0 END",
     "least(shared_opponents, 3)",
 )
@@ -23,6 +24,8 @@ WORTH_A_LOOK = 2
 CLEAR_LEAD = 2
 
 _PAIR = ["unlinked_id", "profile_id"]
+# Only a class with a number in it, unlike the open class, says what somebody weighs.
+_WEIGHT = "IF(weight RLIKE '[0-9]', upper(replace(weight, ' ')), NULL) AS weight_class"
 
 
 def _traits(tables: Tables, appearances: DataFrame, involved: DataFrame) -> DataFrame:
@@ -37,10 +40,11 @@ def _traits(tables: Tables, appearances: DataFrame, involved: DataFrame) -> Data
 
 def _shared_traits(pairs: DataFrame, traits: DataFrame) -> DataFrame:
     """How many traits each pair shares, and whether the two have fought each other."""
-    of_unlinked = skew_join(pairs, traits.withColumnRenamed("athlete_id", "unlinked_id"), "unlinked_id")
+    of_unlinked = traits.withColumnRenamed("athlete_id", "unlinked_id")
     of_profile = traits.selectExpr("athlete_id AS profile_id", "kind", "trait", "true AS shared")
+    tested = skew_join(pairs, of_unlinked, "unlinked_id")
     return (
-        skew_join(of_unlinked, of_profile, ["profile_id", "kind", "trait"], "left")
+        skew_join(tested, of_profile, ["profile_id", "kind", "trait"], "left")
         .groupBy(*_PAIR)
         .agg(
             F.expr("count_if(shared AND kind = 'weight') AS shared_weights"),
@@ -54,17 +58,16 @@ def alias_evidence(tables: Tables) -> DataFrame:
     """Each pair of ``name_candidates`` with what their careers have in common, and a ``score``."""
     pairs = materialize(name_candidates(tables.athlete).drop("candidates"))
     involved = pairs.select(F.explode(F.array(*_PAIR)).alias("athlete_id")).distinct()
-    # Only a class with a number in it, unlike the open class, says what somebody weighs.
-    weight_class = F.expr("IF(weight RLIKE '[0-9]', upper(replace(weight, ' ')), NULL) AS weight_class")
     appearances = materialize(
-        skew_join(with_match(tables, "year", weight_class), involved, "athlete_id", "left_semi")
+        skew_join(with_match(tables, "year", F.expr(_WEIGHT)), involved, "athlete_id", "left_semi")
         .select("athlete_id", "year", "weight_class")
         .distinct()
     )
     careers = appearances.groupBy("athlete_id").agg(
         F.expr("struct(min(year) AS debut, max(year) AS last, count(weight_class) > 0 AS weighed)")
     )
-    shared = _shared_traits(pairs.select(*_PAIR), materialize(_traits(tables, appearances, involved)))
+    traits = materialize(_traits(tables, appearances, involved))
+    shared = _shared_traits(pairs.select(*_PAIR), traits)
     compared = pairs.join(shared, _PAIR, "left").fillna(
         {"shared_weights": 0, "shared_opponents": 0, "have_met": False}
     )

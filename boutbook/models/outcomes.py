@@ -30,9 +30,8 @@ def _probability(log_odds: str) -> Column:
 
 def form_differences(bouts: DataFrame) -> DataFrame:
     """Each dated, decided bout with ``a_won`` and a's lead over b in ``FORM`` as its year began."""
-    dated = materialize(
-        decided(bouts).where("year IS NOT NULL").select("match_id", "year", "a_id", "b_id", "winner_id")
-    )
+    usable = decided(bouts).where("year IS NOT NULL")
+    dated = materialize(usable.select("match_id", "year", "a_id", "b_id", "winner_id"))
     earlier = "OVER (PARTITION BY athlete_id ORDER BY year)"
     form = (
         from_both_sides(dated)
@@ -41,7 +40,8 @@ def form_differences(bouts: DataFrame) -> DataFrame:
             F.expr("count_if(winner_id = athlete_id) AS won"),
             F.expr("count_if(winner_id <> athlete_id) AS lost"),
         )
-        .selectExpr("*", f"sum(won) {earlier} - won AS wins", f"sum(lost) {earlier} - lost AS losses")
+        .withColumn("wins", F.expr(f"sum(won) {earlier} - won"))
+        .withColumn("losses", F.expr(f"sum(lost) {earlier} - lost"))
     )
     for side in "ab":
         features = (f"{formula} AS {side}_{name}" for name, formula in FORM.items())
@@ -62,8 +62,9 @@ def predict_winners(bouts: DataFrame, first_year: int = FIRST_PREDICTED_YEAR) ->
     )
     weights = [0.0] * len(FORM)
     if counts["training"]:
-        training = examples.where(f"year < {first_year:d}").selectExpr("double(a_won) AS label", *FORM)
-        vectors = VectorAssembler(inputCols=list(FORM), outputCol="features").transform(training)
+        training = examples.where(f"year < {first_year:d}")
+        labelled = training.selectExpr("double(a_won) AS label", *FORM)
+        vectors = VectorAssembler(inputCols=list(FORM), outputCol="features").transform(labelled)
         learner = LogisticRegression(fitIntercept=False, regParam=1 / counts["training"])
         weights = learner.fit(vectors).coefficients
     # Six places hide the noise of summing in another order.
@@ -83,7 +84,8 @@ def predict_finishes(
     """
     # As JSON, null is a value like any other.
     values = (F.expr(f"to_json(array({name})) AS {name}") for name in CIRCUMSTANCES)
-    known = match.where("method IS NOT NULL").select("id", "year", is_finish().alias("finished"), *values)
+    finished = is_finish().alias("finished")
+    known = match.where("method IS NOT NULL").select("id", "year", finished, *values)
     counts, overall = materialize_measured(
         known.where(f"year < {first_year:d}")
         .unpivot("finished", list(CIRCUMSTANCES), "circumstance", "value")
@@ -97,9 +99,8 @@ def predict_finishes(
     shift = f"ln((yes + {prior_matches * rate}D) / (no + {prior_matches * (1 - rate)}D)) - {base}D"
     upcoming = known.where(f"year >= {first_year:d}")
     for name in CIRCUMSTANCES:
-        shifts = counts.where(f"circumstance = '{name}'")
-        upcoming = skew_join(
-            upcoming, shifts.selectExpr(f"value AS {name}", f"{shift} AS {name}_shift"), name, "left"
-        )
+        seen = counts.where(f"circumstance = '{name}'")
+        shifts = seen.selectExpr(f"value AS {name}", f"{shift} AS {name}_shift")
+        upcoming = skew_join(upcoming, shifts, name, "left")
     log_odds = " + ".join([f"{base}D", *(f"coalesce({name}_shift, 0)" for name in CIRCUMSTANCES)])
     return upcoming.select("id", "finished", _probability(log_odds).alias("p_finish"))

@@ -11,7 +11,7 @@ from boutbook.operators.skew import skew_join
 from boutbook.reports.records import profiled_athletes
 from boutbook.reports.submissions import finishes
 from boutbook.sources.scratch import materialize, materialize_measured
-from boutbook.tables import Tables, union_all
+from boutbook.tables import Tables
 
 # The commonest methods each get an axis of the clustering space, and all others share a few more.
 OWN_AXES = 96
@@ -44,9 +44,9 @@ def _assign_styles(shares: DataFrame, styles: int, seed: int) -> DataFrame:
         return shares.selectExpr("athlete_id", "0 AS style_id")
     own_axis = F.nullif(F.array_position(F.lit(common), F.col("method")), F.lit(0))
     axis = F.coalesce(own_axis, -F.pmod(F.xxhash64("method"), F.lit(SHARED_AXES)))
-    coordinates = F.expr(
-        f"transform(sequence({1 - SHARED_AXES}L, {len(common)}), axis -> coalesce(by_axis[axis], 0))"
-    )
+    axes = f"sequence({1 - SHARED_AXES}L, {len(common)})"
+    coordinates = F.expr(f"transform({axes}, axis -> coalesce(by_axis[axis], 0))")
+    # An athlete's list has at most one entry per axis.
     points = materialize(
         shares.groupBy("athlete_id", axis.alias("axis"))
         .agg(F.sum("share").alias("share"))
@@ -65,7 +65,7 @@ def cluster_styles(tables: Tables, styles: int = 5, min_wins: int = 10, seed: in
     """
     wins = materialize(repertoires(tables))
     seasoned = _repertoire_sizes(wins).where(f"finish_wins >= {min_wins:d}")
-    shares = skew_join(wins, seasoned, "athlete_id").withColumn("share", F.expr("wins / finish_wins"))
+    shares = skew_join(wins, seasoned, "athlete_id").selectExpr("*", "wins / finish_wins AS share")
     assigned = _assign_styles(shares, styles, seed)
     styled = skew_join(shares, assigned, "athlete_id")
     sums = styled.groupBy("style_id", "method").agg(F.sum("share").alias("total"))
@@ -98,39 +98,40 @@ def _signatures(wins: DataFrame, all_wins: int) -> DataFrame:
     )
 
 
+def _peer_groups(athletes: DataFrame) -> DataFrame:
+    """Each athlete twice: among those with their signature, and among everyone as a fallback."""
+    everyone = athletes.withColumns({"signature": F.lit(""), "fallback": F.lit(True)})
+    return athletes.withColumn("fallback", F.lit(False)).unionByName(everyone)
+
+
 def suggest_finishes(
     tables: Tables, before_year: int = FIRST_PREDICTED_YEAR, places: int = 3, min_wins: int = 5
 ) -> DataFrame:
-    """Finishes that an athlete hasn't won with, but that peers with the same signature win with most.
+    """For each athlete, the finishes that they lack and that their peers win with most.
 
-    The methods are ranked once per signature, and once over everyone as a fallback. An athlete looks
-    only as far down these lists as their own methods could push the answer, which loses nothing.
+    The methods are ranked once per peer group. An athlete looks only as far down a ranking as their
+    own methods could push the answer, which loses nothing.
     """
     past = tables._replace(match=tables.match.where(f"year < {before_year:d}"))
     wins, overall = materialize_measured(repertoires(past), wins=F.expr("coalesce(sum(wins), 1)"))
-    athletes = materialize(_signatures(wins, overall["wins"]))
-    memberships = union_all(
-        [
-            athletes.selectExpr("*", "false AS fallback"),
-            athletes.withColumn("signature", F.lit("")).selectExpr("*", "true AS fallback"),
-        ]
-    )
-    peers = ["signature", "fallback"]
-    favoured = skew_join(wins, memberships, "athlete_id").groupBy(*peers, "method")
+    members = _peer_groups(materialize(_signatures(wins, overall["wins"])))
+    group = ["signature", "fallback"]
+    favoured = skew_join(wins, members, "athlete_id").groupBy(*group, "method")
     ranked = number_in_order(
         favoured.agg(F.sum("wins").alias("wins")),
         ["fallback", "signature", F.desc("wins"), "method"],
-        "position",
+        "rank",
     )
-    spans = ranked.groupBy(*peers).agg(F.min("position").alias("top"), F.max("position").alias("end"))
-    wanted = skew_join(memberships.where(f"finish_wins >= {min_wins:d}"), spans, peers).selectExpr(
-        "athlete_id", f"explode(sequence(top, least(end, top + techniques + {places - 1}))) AS position"
+    spans = ranked.groupBy(*group).agg(F.min("rank").alias("top"), F.max("rank").alias("bottom"))
+    wanted = skew_join(members.where(f"finish_wins >= {min_wins:d}"), spans, group).selectExpr(
+        "athlete_id",
+        f"explode(sequence(top, least(bottom, top + techniques + {places - 1}))) AS rank",
     )
-    offers = skew_join(wanted, ranked.select("position", "method"), "position")
     new = (
-        offers.groupBy("athlete_id", "method")
-        .agg(F.min("position").alias("position"))
+        skew_join(wanted, ranked.select("rank", "method"), "rank")
+        .groupBy("athlete_id", "method")
+        .agg(F.min("rank").alias("rank"))
         .join(wins, ["athlete_id", "method"], "left_anti")
     )
-    place = F.row_number().over(Window.partitionBy("athlete_id").orderBy("position"))
+    place = F.row_number().over(Window.partitionBy("athlete_id").orderBy("rank"))
     return new.select("athlete_id", place.alias("place"), "method").where(f"place <= {places:d}")

@@ -62,20 +62,21 @@ def _split_variations(finishes: DataFrame) -> DataFrame:
         }
     ).withColumn("rest", _term("rest"))
     terms = parts.selectExpr("term AS rest", "true AS stands_alone").distinct()
+    learned = F.col("techniques") >= MIN_VARIED_TECHNIQUES
     variations = (
         skew_join(parts, terms, "rest", "left")
         .groupBy("lead")
         .agg(F.expr("count(DISTINCT IF(stands_alone, rest, NULL)) AS techniques"))
-        .where((F.col("techniques") >= MIN_VARIED_TECHNIQUES) | F.col("lead").isin(*KNOWN_VARIATIONS))
+        .where(learned | F.col("lead").isin(*KNOWN_VARIATIONS))
     )
     varied = "techniques IS NOT NULL AND rest <> ''"
-    without_lead = r"regexp_replace({}, r'^\S+ ', '')"
     return skew_join(parts, variations, "lead", "left").selectExpr(
         "method",
         "match_count",
         f"IF({varied}, lead, NULL) AS variation",
         f"IF({varied}, rest, term) AS term",
-        *(f"IF({varied}, {without_lead.format(text)}, {text}) AS {text}" for text in ("tidy", "folded")),
+        f"IF({varied}, substr(tidy, instr(tidy, ' ') + 1), tidy) AS tidy",
+        f"IF({varied}, substr(folded, instr(folded, ' ') + 1), folded) AS folded",
     )
 
 
@@ -96,7 +97,7 @@ def _correct_typos(finishes: DataFrame) -> DataFrame:
 
 
 def method_vocabulary(match: DataFrame) -> DataFrame:
-    """Every distinct ``method`` with its ``technique``, ``variation``, ``family`` and ``is_finish``.
+    """Each ``method`` with its ``technique``, ``variation``, ``family`` and ``is_finish``.
 
     A technique is named by its commonest spelling. Unlike the reports' exact rule, ``is_finish``
     sees through case and padding.

@@ -46,8 +46,8 @@ def merge_matches(stored: DataFrame, incoming: DataFrame, label: str) -> DataFra
 def match_versions(matches: DataFrame, snapshots: Sequence[str]) -> DataFrame:
     """Each run of consecutive snapshots in which a match held the same values.
 
-    ``matches`` holds the rows of just these snapshots, at most one per match in each, so the windows
-    stay small. ``valid_to`` is the first snapshot after the run.
+    ``matches`` holds the rows of just these snapshots, at most one per match in each, so the
+    windows stay small. ``valid_to`` is the first snapshot after the run.
     """
     names = F.lit(list(snapshots))
     step = F.array_position(names, F.col("snapshot")).cast("int")
@@ -55,10 +55,9 @@ def match_versions(matches: DataFrame, snapshots: Sequence[str]) -> DataFrame:
     in_time = Window.partitionBy("id").orderBy("step")
     onwards = in_time.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     here = F.struct("step", "content")
-    edges = {
-        "opens": ~F.lag(F.expr("struct(step + 1 AS step, content)")).over(in_time).eqNullSafe(here),
-        "closes": ~F.lead(F.expr("struct(step - 1 AS step, content)")).over(in_time).eqNullSafe(here),
-    }
+    if_continued = F.lag(F.expr("struct(step + 1 AS step, content)")).over(in_time)
+    if_continuing = F.lead(F.expr("struct(step - 1 AS step, content)")).over(in_time)
+    edges = {"opens": ~here.eqNullSafe(if_continued), "closes": ~here.eqNullSafe(if_continuing)}
     last_step = F.min(F.expr("IF(closes, step, NULL)")).over(onwards)
     spans = {
         "version_no": F.count_if("opens").over(in_time).cast("int"),

@@ -15,11 +15,12 @@ from boutbook.operators.levels import Progress, expand_levels
 from boutbook.operators.numbering import number_in_order
 from boutbook.operators.skew import skew_join
 from boutbook.schemas import MATCH_FIELDS
+from boutbook.sources.scratch import materialize
 from boutbook.sources.store import TableStore
 from boutbook.tables import Tables
 
-# Given a frame with a ``url`` column, returns sound match rows that cover at least those urls.
-RowSupplier = Callable[[DataFrame], DataFrame]
+# Gives sound match rows that cover at least the urls in a frame, or all rows for None.
+RowSupplier = Callable[[DataFrame | None], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -35,16 +36,19 @@ def reachable_urls(
     roster: DataFrame, rows: DataFrame, state: TableStore, max_rounds: int | None = None
 ) -> DataFrame:
     """Every ``url`` that links lead to from the roster, and the fewest links as ``crawl_round``."""
-    links = rows.where("opponent_url IS NOT NULL").select("url", "opponent_url")
+    links = rows.where("opponent_url IS NOT NULL").selectExpr("url AS page", "opponent_url AS url")
 
     def follow(progress: Progress) -> DataFrame:
-        linked = links.join(progress.frontier, "url", "left_semi")
-        targets = linked.selectExpr("opponent_url AS url").distinct()
-        unseen = targets.join(progress.reached, "url", "left_anti")
+        linked = links.join(progress.frontier.selectExpr("url AS page"), "page", "left_semi")
+        unseen = linked.select("url").distinct().join(progress.reached, "url", "left_anti")
         return unseen.withColumn("crawl_round", F.lit(progress.next_level))
 
+    def prune(reached: DataFrame) -> None:
+        nonlocal links
+        links = materialize(skew_join(links, reached, "url", "left_anti"))
+
     seeds = roster.selectExpr("url", "0 AS crawl_round").distinct()
-    return expand_levels(state, seeds, follow, max_rounds)
+    return expand_levels(state, seeds, follow, prune, max_rounds)
 
 
 def with_opponent_identity(rows: DataFrame) -> DataFrame:
@@ -66,7 +70,7 @@ def first_sightings(rows: DataFrame, readers: DataFrame) -> DataFrame:
 
 def unknown_identities(sighted: DataFrame, athletes: DataFrame) -> DataFrame:
     """The sighted identities that none of the athletes has."""
-    return sighted.join(athletes.withColumns(identity()), list(IDENTITY), "left_anti")
+    return skew_join(sighted, athletes.withColumns(identity()), IDENTITY, "left_anti")
 
 
 def readers_up_to(athletes: DataFrame, last_id: int | None = None) -> DataFrame:
@@ -97,9 +101,19 @@ def crawl_athletes(
     if cap is not None:
         last_reader = top_id + cap - listed if cap >= listed else nth_id(roster, cap)
 
+    open_rows: DataFrame | None = None
+
+    def rows_of(readers: DataFrame | None) -> DataFrame:
+        return rows_for(readers) if open_rows is None else open_rows
+
+    def prune(reached: DataFrame) -> None:
+        nonlocal open_rows
+        mentions = rows_of(None).select("url", "row_idx", "opponent_name", "opponent_url")
+        open_rows = materialize(unknown_identities(with_opponent_identity(mentions), reached))
+
     def meet(progress: Progress) -> DataFrame:
         readers = readers_up_to(progress.frontier, last_reader)
-        new = unknown_identities(first_sightings(rows_for(readers), readers), progress.reached)
+        new = unknown_identities(first_sightings(rows_of(readers), readers), progress.reached)
         next_id = top_id + 1 + progress.reached_rows - listed
         return number_in_order(new, ["reader_id", "row_idx"], "id", next_id).selectExpr(
             "id",
@@ -110,7 +124,7 @@ def crawl_athletes(
         )
 
     seeds = roster.selectExpr("id", "name", "nickname", "url", "0 AS found_round")
-    athletes = expand_levels(state, seeds, meet)
+    athletes = expand_levels(state, seeds, meet, prune if cap is None else None)
     return Crawl(athletes, readers_up_to(athletes, last_reader))
 
 
@@ -141,7 +155,7 @@ def own_performances(rows: DataFrame, readers: DataFrame) -> DataFrame:
 
 
 def mirrored_results(rows: DataFrame) -> DataFrame:
-    """The side of each unlinked opponent, by ``name``. Linked ones have a page to speak for them."""
+    """The side of each unlinked opponent, by ``name``. Linked ones have their own page."""
     unlinked = rows.where("opponent_url IS NULL").withColumn("result", opposite_result())
     return unlinked.selectExpr("match_id", "opponent_name AS name", "result").distinct()
 

@@ -34,9 +34,9 @@ def _records_with_headers(files: DataFrame) -> DataFrame:
         .withColumn("header", _once(split_fields(F.get("records", 0))))
         .withColumn("sound_header", _is_sound_header("header"))
     )
-    return headed.selectExpr(
-        "* EXCEPT (records)", "posexplode(IF(sound_header, records, array(''))) AS (record_no, record)"
-    ).where("record_no > 0 OR NOT sound_header")
+    records = "posexplode(IF(sound_header, records, array(''))) AS (record_no, record)"
+    numbered = headed.selectExpr("* EXCEPT (records)", records)
+    return numbered.where("record_no > 0 OR NOT sound_header")
 
 
 def parse_records(files: DataFrame) -> DataFrame:
@@ -51,7 +51,8 @@ def parse_records(files: DataFrame) -> DataFrame:
         "*", *(f"get(fields, int(array_position(header, '{c}')) - 1) AS {c}" for c in _ALL_COLUMNS)
     )
     bad_number = is_bad_id("id") | is_bad_id("match_id") | is_bad_id("athlete_id")
-    missing = "table_name <> 'performance' AND id IS NULL OR table_name = 'athlete' AND name IS NULL"
+    missing = """table_name <> 'performance' AND id IS NULL
+                 OR table_name = 'athlete' AND name IS NULL"""
     reason = (
         F.when(~F.col("sound_header"), "bad_header")
         .when(F.col("record") == BROKEN_RECORD, "bad_quoting")

@@ -20,7 +20,7 @@ from boutbook.operators.numbering import number_rows
 cloudpickle.register_pickle_by_value(markup)
 
 # The cells of a record row, from left to right.
-RECORD_CELLS = ("match_id", "opponent", "result", "method", "competition", "weight", "stage", "year")
+RECORD_CELLS = "match_id opponent result method competition weight stage year".split()
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def roster_entries(roster_pages: DataFrame, site: Site = Site(), strict: bool =
 
 
 def page_records(pages: DataFrame, site: Site = Site()) -> DataFrame:
-    """``match_rows`` plus ``has_table``, and a row with a null ``row_idx`` for a page without rows."""
+    """``match_rows`` plus ``has_table``, and a null ``row_idx`` for each page without rows."""
     opponent = f"cells[{RECORD_CELLS.index('opponent')}]"
     error = F.expr(
         f"""CASE WHEN row_idx IS NULL THEN NULL

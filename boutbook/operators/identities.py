@@ -68,7 +68,7 @@ def merge_athletes(live: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def duplicate_profiles(athlete: DataFrame) -> DataFrame:
-    """``removed_id`` and ``surviving_id`` for athletes who share a profile; the greatest id stays."""
+    """``removed_id`` and ``surviving_id`` for athletes with one profile; the greatest id stays."""
     profiles = athlete.where(has_profile()).select("url", "id")
     shared = (
         profiles.groupBy("url")

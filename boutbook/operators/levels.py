@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 from boutbook.errors import NotConverged
 from boutbook.sources.store import TableStore, Version
 
+# Most graphs are exhausted sooner. What is left after this many levels is a few long, thin tails.
+LEVELS_PER_PRUNING = 12
+
 
 @dataclass(frozen=True)
 class Progress:
-    """How far an expansion has come when level ``next_level`` is due."""
+    """How far an expansion has come when level ``next_level`` is due.
+
+    ``reached`` holds the rows that the links can still lead to, and ``reached_rows`` counts all.
+    """
 
     frontier: DataFrame
     reached: DataFrame
@@ -27,25 +33,35 @@ def _add_level(store: TableStore, version: Version, level: DataFrame) -> Version
     return store.publish({"reached": version.extended("reached", written)}, notes, version)
 
 
+def _levels_from(version: Version, first: int) -> DataFrame:
+    levels = version.stored["reached"]
+    return levels.with_paths(levels.paths[first:]).read(version.spark)
+
+
 def expand_levels(
     store: TableStore,
     seeds: DataFrame,
     newcomers: Callable[[Progress], DataFrame],
+    prune: Callable[[DataFrame], None] | None = None,
     max_level: int | None = None,
 ) -> DataFrame:
     """Start from the seeds, which are level 0, and add levels until one is empty.
 
-    Levels already in the store are not computed again. A level beyond ``max_level`` is an error,
-    never a reason to return a part of the result.
+    Levels already in the store are not computed again. Now and then ``prune`` is asked to drop the
+    links to rows that are reached, so that a long tail doesn't scan the whole graph at every step.
+    A level beyond ``max_level`` is an error, never a reason to return a part of the result.
     """
-    version = store.current()
+    version, unpruned = store.current(), 0
     if not version.exists:
         version = _add_level(store, version, seeds)
     while (sizes := version.notes["level_rows"])[-1]:
-        if max_level is not None and len(sizes) - 1 > max_level:
+        last = len(sizes) - 1
+        if max_level is not None and last > max_level:
             raise NotConverged(f"there are still new rows after level {max_level}")
-        reached = version.stored["reached"]
-        frontier = reached.with_paths(reached.paths[-1:]).read(store.spark)
-        progress = Progress(frontier, reached.read(store.spark), sum(sizes), len(sizes))
-        version = _add_level(store, version, newcomers(progress))
+        if prune and last - unpruned >= LEVELS_PER_PRUNING:
+            prune(_levels_from(version, unpruned))
+            unpruned = last
+        frontier, reached = _levels_from(version, last), _levels_from(version, unpruned)
+        level = newcomers(Progress(frontier, reached, sum(sizes), last + 1))
+        version = _add_level(store, version, level)
     return version.read("reached")

@@ -30,7 +30,7 @@ def fold_athletes(live: Tables, mapping: DataFrame) -> Tables:
         "coalesce(surviving_id, athlete_id) AS athlete_id",
         "match_id",
         "result",
-        # Without both references nothing shows that two rows are the same, so each is its own group.
+        # Without both references nothing shows that two rows are the same, so both stay.
         "IF(athlete_id IS NULL OR match_id IS NULL, id, NULL) AS kept_apart",
     )
     performance = (

@@ -28,7 +28,9 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     """
     (one,), (other,) = left.columns, right.columns
     pairs = _gap_keys(left.distinct(), one).join(_gap_keys(right.distinct(), other), "gap_key")
-    measured = pairs.select(one, other).distinct().withColumn("distance", F.levenshtein(one, other, 1))
+    distance = F.levenshtein(one, other, threshold=1)
+    # A pair that only shares a hash by accident exceeds the threshold, which gives -1.
+    measured = pairs.select(one, other).distinct().withColumn("distance", distance)
     return measured.where("distance >= 0")
 
 
@@ -37,9 +39,9 @@ def name_candidates(athlete: DataFrame) -> DataFrame:
 
     Names are compared folded, and each different spelling only once however many bear it.
     """
-    folded = materialize(
-        athlete.select("id", "name", has_profile().alias("linked"), fold_text("name").alias("folded"))
-    ).where(~F.col("folded").isin("", PLACEHOLDER_NAME.lower()))
+    keys = {"linked": has_profile(), "folded": fold_text("name")}
+    everyone = materialize(athlete.withColumns(keys).select("id", "name", *keys))
+    folded = everyone.where(~F.col("folded").isin("", PLACEHOLDER_NAME.lower()))
     unlinked = folded.where("NOT linked").selectExpr(
         "id AS unlinked_id", "name AS unlinked_name", "folded AS unlinked_text"
     )

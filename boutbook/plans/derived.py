@@ -58,8 +58,8 @@ def publish_match_versions(
     source: SnapshotSource, names: Sequence[str], store: TableStore
 ) -> DataFrame:
     """Store every version that each match went through in the named snapshots, oldest first."""
-    matches = union_all(source.read(name).match.withColumn("snapshot", F.lit(name)) for name in names)
-    versions = match_versions(accepted_matches(matches, ["snapshot"]), names)
+    matches = (source.read(name).match.withColumn("snapshot", F.lit(name)) for name in names)
+    versions = match_versions(accepted_matches(union_all(matches), ["snapshot"]), names)
     return _publish(store, "match_versions", versions)
 
 

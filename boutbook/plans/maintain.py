@@ -21,7 +21,7 @@ def apply_deletions(live: TableStore, requests: DataFrame) -> Version:
 
 
 def fold_duplicate_profiles(live: TableStore) -> Version:
-    """Publish the live tables with one athlete per profile; ``folded_ids`` records who became whom."""
+    """Publish the live tables with one athlete per profile; ``folded_ids`` maps the others."""
     version = live.current()
     mapping = live.write("folded_ids", duplicate_profiles(version.read("athlete")))
     repaired = fold_athletes(version.tables(), mapping.read(live.spark))
@@ -40,7 +40,9 @@ def merge_snapshot_athletes(source: SnapshotSource, name: str, live: TableStore)
     return live.amend(version, {"athlete": merged})
 
 
-def merge_snapshot_matches(source: SnapshotSource, names: Sequence[str], live: TableStore) -> Version:
+def merge_snapshot_matches(
+    source: SnapshotSource, names: Sequence[str], live: TableStore
+) -> Version:
     """Merge the matches of each snapshot that isn't merged yet into the live table, in order.
 
     Every merge is published before the next starts. Rows that cannot be merged are added to

@@ -18,7 +18,8 @@ CHECK_KEYS = f"""
 WITH keyed AS (
     SELECT snapshot, 'athlete' AS table_name, id FROM snap_athlete
     UNION ALL SELECT snapshot, 'match', id FROM {TYPED_MATCHES})
-SELECT snapshot, table_name, CASE WHEN id IS NULL THEN 'null_id' ELSE 'duplicate_id' END AS violation,
+SELECT snapshot, table_name,
+       CASE WHEN id IS NULL THEN 'null_id' ELSE 'duplicate_id' END AS violation,
        id, count(*) AS row_count
 FROM keyed GROUP BY snapshot, table_name, id HAVING id IS NULL OR count(*) > 1
 UNION ALL
@@ -117,7 +118,8 @@ placed AS (SELECT *, list_position(months, snapshot) AS step FROM {SOUND_MATCHES
 island AS (
     SELECT *, step - row_number() OVER (PARTITION BY id, {VALUES} ORDER BY step) AS run
     FROM placed WHERE step > 0)
-SELECT id, {VALUES}, (row_number() OVER (PARTITION BY id ORDER BY min(step)))::INTEGER AS version_no,
+SELECT id, {VALUES},
+       (row_number() OVER (PARTITION BY id ORDER BY min(step)))::INTEGER AS version_no,
        months[min(step)] AS valid_from, months[max(step) + 1] AS valid_to
 FROM island GROUP BY id, {VALUES}, run, months"""
 

@@ -84,7 +84,7 @@ def accepted(snapshot: str) -> str:
 
 # The markup below is read only as far as well-formed pages need: closed elements, numeric
 # character references and these named ones.
-_ENTITIES = "MAP {'amp': 38, 'lt': 60, 'gt': 62, 'quot': 34, 'apos': 39, 'nbsp': 160, 'eacute': 233}"
+_ENTITIES = {"amp": 38, "lt": 60, "gt": 62, "quot": 34, "apos": 39, "nbsp": 160, "eacute": 233}
 
 VISIBLE = r"regexp_replace(html, '(?is)<!--.*?-->|<script\b.*?</script>', '', 'g')"
 
@@ -98,7 +98,8 @@ def decoded(text: str) -> str:
         regexp_extract_all({text}, '&#?\w+;|[^&]+|&'),
         lambda piece: CASE WHEN piece NOT LIKE '&%;' THEN piece
                            WHEN piece LIKE '&#%' THEN chr(('0' || piece[3:-2])::INTEGER)
-                           ELSE coalesce(chr(({_ENTITIES})[piece[2:-2]]), piece) END), ''), {text})"""
+                           ELSE coalesce(chr((MAP {_ENTITIES})[piece[2:-2]]), piece)
+                      END), ''), {text})"""
 
 
 def text_of(markup: str) -> str:
@@ -110,7 +111,8 @@ def first_link(cell: str) -> str:
 
 
 def href_of(cell: str) -> str:
-    return decoded(rf"""regexp_extract_all({first_link(cell)}, '(?i)\shref=["'']([^"'']*)', 1)[1]""")
+    value = r"""(?i)\shref=["'']([^"'']*)"""
+    return decoded(f"regexp_extract_all({first_link(cell)}, '{value}', 1)[1]")
 
 
 CURRENT = """(
@@ -133,19 +135,18 @@ ROSTER = f"""(
     FROM judged)"""
 
 RECORD_TABLE = rf"""regexp_extract_all({VISIBLE},
-    '(?is)<table\b[^>]*\sclass=["'']table table-striped sort_table["''][^>]*>(.*?)</table>', 1)[1]"""
+    '(?is)<table\b[^>]*\sclass=["'']table table-striped sort_table["''][^>]*>(.*?)</table>',
+    1)[1]"""
 
 
 def page_rows(pages: str = CURRENT) -> str:
     """The rows of each page's record table, with the page's url, fetch id and time."""
-    texts = ", ".join(
-        f"{text_of(f'td[{place}]')} AS {name}"
-        for place, name in enumerate(("result", "method", "competition", "weight", "stage", "year"), 3)
-    )
+    plain = enumerate(("result", "method", "competition", "weight", "stage", "year"), 3)
+    texts = ", ".join(f"{text_of(f'td[{place}]')} AS {name}" for place, name in plain)
+    first_body = elements("found", "tbody") + "[1]"
     return f"""(
         WITH record AS (SELECT url, fetch_id, fetched_at, {RECORD_TABLE} AS found FROM {pages}),
-        body AS (SELECT * EXCLUDE (found),
-                        coalesce({elements(elements("found", "tbody") + "[1]", "tr")}, [NULL]) AS trs
+        body AS (SELECT * EXCLUDE (found), coalesce({elements(first_body, "tr")}, [NULL]) AS trs
                  FROM record WHERE found IS NOT NULL),
         tr AS (SELECT * EXCLUDE (trs), (generate_subscripts(trs, 1) - 1)::INTEGER AS row_idx,
                       {elements("unnest(trs)", "td")} AS tds FROM body),
@@ -158,6 +159,6 @@ def page_rows(pages: str = CURRENT) -> str:
             FROM tr),
         named AS (SELECT *, {text_of(elements("td[2]", "span") + "[1]")} AS shown FROM judged)
         SELECT url, fetch_id, fetched_at, row_idx, {text_of("td[1]")} AS match_id,
-               CASE WHEN lower(shown) IN ('n/a', 'na') THEN 'Unknown' ELSE shown END AS opponent_name,
+               if(lower(shown) IN ('n/a', 'na'), 'Unknown', shown) AS opponent_name,
                'https://example.org' || {href_of("td[2]")} AS opponent_url, {texts}, error
         FROM named)"""

@@ -16,7 +16,8 @@ bout AS ({BOUTS}),
 faced AS (
     SELECT a_id AS me, b_id AS rival, winner_id FROM bout
     UNION ALL SELECT b_id, a_id, winner_id FROM bout),
-met AS (SELECT me, rival, count(*) FILTER (WHERE winner_id = me) > 0 AS beat FROM faced GROUP BY ALL)"""
+met AS (
+    SELECT me, rival, count(*) FILTER (WHERE winner_id = me) > 0 AS beat FROM faced GROUP BY ALL)"""
 
 HEAD_TO_HEAD = f"""
 SELECT a_id, b_id, count(*) AS bouts, count(*) FILTER (WHERE winner_id = a_id) AS a_wins,
@@ -62,7 +63,8 @@ labelled(athlete_id, component_id) USING KEY (athlete_id) AS (
     UNION ALL
     SELECT rival, min(l.component_id)
     FROM labelled l JOIN met ON me = l.athlete_id
-    JOIN recurring.labelled known ON known.athlete_id = rival AND l.component_id < known.component_id
+    JOIN recurring.labelled known
+      ON known.athlete_id = rival AND l.component_id < known.component_id
     GROUP BY rival)
 SELECT *, count(*) OVER (PARTITION BY component_id) AS component_size FROM labelled"""
 

@@ -18,10 +18,11 @@ from boutbook.queries.common_sql import (
 def cast_snapshot(name: str) -> str:
     """A snapshot's rows after a strict load."""
     wanted = f"WHERE snapshot = '{name}'"
+    match_id = integer("match_id")
     return stacked(
         f"(SELECT * EXCLUDE (snapshot) FROM snap_athlete {wanted})",
         f"(SELECT id, {VALUES} FROM {TYPED_MATCHES} {wanted})",
-        f"(SELECT athlete_id, {integer('match_id')} AS match_id, result FROM snap_performance {wanted})",
+        f"(SELECT athlete_id, {match_id} AS match_id, result FROM snap_performance {wanted})",
     )
 
 

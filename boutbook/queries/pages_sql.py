@@ -49,7 +49,8 @@ SELECT url, CASE WHEN has_table IS NULL THEN 'no_page' WHEN NOT has_table THEN '
                  WHEN first_error = 'no_tbody' THEN 'no_tbody' WHEN good IS NULL THEN 'empty'
                  WHEN bad > 0 THEN 'row_errors' ELSE 'ok' END AS outcome,
        coalesce(good, 0) AS good_rows, coalesce(bad, 0) AS bad_rows, first_error
-FROM (SELECT DISTINCT url FROM athlete_pages) LEFT JOIN page USING (url) LEFT JOIN tally USING (url)"""
+FROM (SELECT DISTINCT url FROM athlete_pages)
+LEFT JOIN page USING (url) LEFT JOIN tally USING (url)"""
 
 DISTINCT_MATCHES = f"""
 WITH {SOUND_ROWS}
@@ -59,7 +60,8 @@ FROM sound GROUP BY match_id, {VALUES}"""
 
 ONE_SIDED_LISTINGS = f"""
 WITH {SOUND_ROWS},
-listing AS (SELECT DISTINCT url, match_id, opponent_url, result FROM sound WHERE opponent_url <> url)
+listing AS (
+    SELECT DISTINCT url, match_id, opponent_url, result FROM sound WHERE opponent_url <> url)
 SELECT l.*, CASE WHEN l.opponent_url NOT IN {_STORED} THEN 'no_page'
                  WHEN count(c.url) = 0 THEN 'not_listed' ELSE 'result_differs' END AS problem
 FROM listing l LEFT JOIN sound c ON c.url = l.opponent_url AND c.match_id = l.match_id

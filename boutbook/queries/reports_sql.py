@@ -149,7 +149,8 @@ total AS (
            coalesce(sum(wins), 0)::BIGINT AS wins, coalesce(sum(subs), 0)::BIGINT AS subs,
            coalesce(sum(total_matches), 0)::BIGINT AS total_matches
     FROM member LEFT JOIN record USING (url) GROUP BY team)
-SELECT *, {percent("wins", "total_matches")} AS win_percent, {percent("subs", "wins")} AS sub_percent
+SELECT *, {percent("wins", "total_matches")} AS win_percent,
+       {percent("subs", "wins")} AS sub_percent
 FROM total"""
 
 FINISH_RATE_CUBE = f"""
@@ -161,9 +162,11 @@ FROM db_match GROUP BY CUBE (year, competition, weight, stage) HAVING count(*) >
 SCORE_MARGINS = """
 WITH score AS (
     SELECT competition, year,
-           regexp_extract(method, '^Pts: *([0-9]{1,3}) *x *([0-9]{1,3})(?:[^0-9]|$)', ['a', 'b']) AS s
+           regexp_extract(method, '^Pts: *([0-9]{1,3}) *x *([0-9]{1,3})(?:[^0-9]|$)',
+                          ['a', 'b']) AS s
     FROM db_match WHERE method LIKE 'Pts:%'),
-measured AS (SELECT *, abs(try_cast(s.a AS INTEGER) - try_cast(s.b AS INTEGER)) AS margin FROM score)
+measured AS (
+    SELECT *, abs(try_cast(s.a AS INTEGER) - try_cast(s.b AS INTEGER)) AS margin FROM score)
 SELECT competition, year, count(margin) AS scored, count(*) - count(margin) AS unreadable,
        count(*) FILTER (WHERE margin = 0) AS level_scores, avg(margin) AS mean_margin,
        median(margin::DOUBLE) AS median_margin, max(margin) AS max_margin

@@ -24,7 +24,8 @@ def _roster(spark: SparkSession, data_dir: str) -> DataFrame:
 def _live_opponents(spark: SparkSession, data_dir: str, key_kind: str) -> DataFrame:
     routed = route_linked(spark, data_dir).where(f"key_kind = '{key_kind}'")
     known = skew_join(routed, pick_by_order(spark, data_dir), IDENTITY, "left")
-    return known.selectExpr("url", "row_idx", f"key_value AS opponent_{key_kind}", "id AS opponent_id")
+    names = {"key_value": f"opponent_{key_kind}", "id": "opponent_id"}
+    return known.drop("key_kind").withColumnsRenamed(names)
 
 
 def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:

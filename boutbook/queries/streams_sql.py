@@ -49,7 +49,8 @@ STREAM_MATCH_CONFIRMATION = f"""
 WITH {_ALL_ROWS},
 sighting AS (
     FROM sound QUALIFY row_idx = min(row_idx) OVER (PARTITION BY fetch_id, match_id, opponent_url))
-SELECT a.match_id, a.fetch_id AS a_fetch_id, b.fetch_id AS b_fetch_id, a.url AS a_url, b.url AS b_url,
+SELECT a.match_id, a.fetch_id AS a_fetch_id, b.fetch_id AS b_fetch_id,
+       a.url AS a_url, b.url AS b_url,
        greatest(a.fetched_at, b.fetched_at) AT TIME ZONE 'UTC' AS confirmed_at,
        [a.result, b.result] IN (['W', 'L'], ['L', 'W'], ['D', 'D']) AS consistent
 FROM sighting a

@@ -48,7 +48,8 @@ def stratified_sample(points: DataFrame, per_stratum: int = 200, seed: int = 0)
     """
     points = materialize(points.withColumn("stratum", F.expr(_band("win_percent", 10))))
     lottery = Window.partitionBy("stratum").orderBy(F.xxhash64("id", F.lit(seed)), "id")
-    drawn = points.withColumn("draw", F.row_number().over(lottery)).where(f"draw <= {per_stratum:d}")
+    ordered = points.withColumn("draw", F.row_number().over(lottery))
+    drawn = ordered.where(f"draw <= {per_stratum:d}")
     weights = points.groupBy("stratum").agg(
         F.expr(f"count(*) / least(count(*), {per_stratum:d}) AS sample_weight")
     )
@@ -91,7 +92,8 @@ def record_quantiles(tables: Tables, accuracy: int = 2000) -> DataFrame:
     )
     fractions = [pct / 100 for pct in PERCENTILES]
     sketched = values.groupBy("debut_year", "measure").agg(
-        F.count("*").alias("n"), F.percentile_approx("value", fractions, accuracy).alias("estimates")
+        F.count("*").alias("n"),
+        F.percentile_approx("value", fractions, accuracy).alias("estimates"),
     )
     by_pct = F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates"))
     return sketched.select("*", by_pct.alias("pct", "estimate")).select(

@@ -67,9 +67,9 @@ def attendance(tables: Tables) -> DataFrame:
             F.hll_sketch_agg("athlete_id", SKETCH_PRECISION).alias("sketch"),
         )
     )
+    grain = "CASE grouping_id() WHEN 0 THEN 'year' WHEN 1 THEN 'competition' ELSE 'all' END"
     totals = yearly.rollup("competition", "year").agg(
-        F.expr("CASE grouping_id() WHEN 0 THEN 'year' WHEN 1 THEN 'competition' ELSE 'all' END")
-        .alias("grain"),
+        F.expr(grain).alias("grain"),
         F.sum("performances").alias("performances"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("athletes"),
     )

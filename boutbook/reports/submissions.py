@@ -110,7 +110,8 @@ def finish_frequency(
     finish_rule: FinishRule = is_finish,
 ) -> DataFrame:
     """``common_finishes`` in name order, with their ``position`` in it."""
-    numbered = number_in_order(common_finishes(match, few_matches, finish_rule), ["method"], "position")
+    common = common_finishes(match, few_matches, finish_rule)
+    numbered = number_in_order(common, ["method"], "position")
     report = numbered.selectExpr("method", "num_occurrences", "int(position)")
     return require_rows(report, "the list of common finishes") if strict else report
 

@@ -14,7 +14,9 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "boutbook", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "boutbook", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session; the master and the sizing are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

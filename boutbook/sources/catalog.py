@@ -32,7 +32,7 @@ def live_tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def adopt_live_tables(store: TableStore, data_dir: str) -> Version:
-    """Publish the folder's live tables in a store. They stay where they are and are never changed."""
+    """Publish the folder's live tables in a store. They are neither copied nor ever changed."""
     return store.publish({name: input_table(data_dir, f"db_{name}") for name in TABLE_NAMES})
 
 

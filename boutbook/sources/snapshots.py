@@ -58,7 +58,9 @@ class SnapshotFolder:
             raise UnfinishedSnapshot(f"{self.root} has no finished snapshot {name!r}")
         return version.tables()
 
-    def write(self, name: str, tables: Tables, extras: Mapping[str, DataFrame] | None = None):
+    def write(
+        self, name: str, tables: Tables, extras: Mapping[str, DataFrame] | None = None
+    ) -> None:
         """Store a snapshot, replacing all of an earlier one with this name and nothing else."""
         self.store(name).publish({**tables.by_name(), **(extras or {})}, {"snapshot": name})
 

@@ -128,7 +128,8 @@ class TableStore:
         notes: Mapping[str, Any] | None = None,
     ) -> Version:
         """Publish ``version`` again with some tables and notes replaced and the others kept."""
-        return self.publish({**version.stored, **tables}, {**version.notes, **(notes or {})}, version)
+        all_notes = {**version.notes, **(notes or {})}
+        return self.publish({**version.stored, **tables}, all_notes, after=version)
 
 
 def scratch_store(spark: SparkSession, label: str) -> TableStore:

@@ -10,30 +10,12 @@ from boutbook.operators.extraction import Site, match_rows, page_records, roster
 from boutbook.operators.pages import current_pages
 from boutbook.operators.skew import spread
 from boutbook.schemas import MATCH_FIELDS
-from boutbook.sources.scratch import materialize, materialize_measured
+from boutbook.sources.scratch import materialize
 from boutbook.sources.store import TableStore, Version
 from boutbook.streaming.job import IncrementalJob
+from boutbook.streaming.ledger import DAY_MICROS, by_day, split_new
 from boutbook.tables import union_all
 
-_DAY_MICROS = 24 * 3600 * 1_000_000
-
-
-def split_new(
-    rows: DataFrame, key: list[str], stored: Version, ledger: str, margin_days: int = 0
-) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key isn't in a stored ledger yet, and the ledger's rows of nearby days.
-
-    Copies of a fetch have the same time, so only the days that a batch touches are read. Unlike
-    streaming deduplication, this holds no state in memory and needs no limit on lateness.
-    """
-    dated = rows.withColumn("day", F.expr(f"floor(unix_micros(fetched_at) / {_DAY_MICROS})"))
-    dated, days = materialize_measured(dated, first=F.min("day"), last=F.max("day"))
-    if ledger not in stored.stored or days["first"] is None:
-        return dated, dated.limit(0)
-    span = F.col("day").between(days["first"] - margin_days, days["last"] + margin_days)
-    nearby = stored.read(ledger).where(span)
-    return dated.join(nearby, key, "left_anti"), nearby
-
 
 class _PageJob(IncrementalJob):
     def __init__(self, store: TableStore, site: Site = Site()):
@@ -46,10 +28,16 @@ class _PageJob(IncrementalJob):
         return match_rows(spread(pages), self.site)
 
 
+def _newest_per_url(rows: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*rows.drop("url").columns), F.struct("fetched_at", "fetch_id"))
+    return rows.groupBy("url").agg(newest.alias("newest")).select("url", "newest.*")
+
+
 class PageRecords(_PageJob):
     """Each profile's matches, wins and losses as its newest page shows them."""
 
     result = "page_records"
+    merges = {result: _newest_per_url}
 
     def changes(self, batch: DataFrame, stored: Version) -> dict[str, DataFrame]:
         pages = current_pages(batch.where("html IS NOT NULL"), ("fetched_at", "fetch_id", "html"))
@@ -65,22 +53,26 @@ class PageRecords(_PageJob):
         )
         return {self.result: counts}
 
-    def merge(self, name: str, rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*rows.drop("url").columns), F.struct("fetched_at", "fetch_id"))
-        return rows.groupBy("url").agg(newest.alias("newest")).select("url", "newest.*")
-
     def table(self) -> DataFrame:
         return super().table().drop("fetched_at")
 
 
+def _latest_printings(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(
+        F.max("latest").alias("latest"), F.min("first_seen").alias("first_seen")
+    )
+
+
 class LatestMatches(_PageJob):
     """One row per match id, as it was last printed. Unusable rows go to ``quarantine``."""
 
     result = "match"
+    merges = {result: _latest_printings, "quarantine": lambda rows: rows.distinct()}
 
     def changes(self, batch: DataFrame, stored: Version) -> dict[str, DataFrame]:
-        rows = self.rows_of(batch).withColumnsRenamed({"match_id": "id", "error": "malformed"})
-        rows = materialize(cast_matches(rows).withColumn("reason", F.coalesce("malformed", "error")))
+        printed = self.rows_of(batch).withColumnsRenamed({"match_id": "id", "error": "malformed"})
+        judged = cast_matches(printed).withColumn("reason", F.coalesce("malformed", "error"))
+        rows = materialize(judged.drop("opponent_name", "opponent_url", "result"))
         printings = rows.where("reason IS NULL").selectExpr(
             "id",
             f"struct(fetched_at, fetch_id, row_idx, {', '.join(MATCH_FIELDS)}) AS latest",
@@ -89,19 +81,21 @@ class LatestMatches(_PageJob):
         unusable = rows.where("reason IS NOT NULL").select(
             "fetch_id", "url", "row_idx", "id_text", "year_text", "reason"
         )
-        changes = {self.result: printings, "quarantine": unusable}
-        return {name: self.merge(name, change) for name, change in changes.items()}
-
-    def merge(self, name: str, rows: DataFrame) -> DataFrame:
-        if name != self.result:
-            return rows.distinct()
-        return rows.groupBy("id").agg(
-            F.max("latest").alias("latest"), F.min("first_seen").alias("first_seen")
-        )
+        return {self.result: _latest_printings(printings), "quarantine": unusable.distinct()}
 
     def table(self) -> DataFrame:
         values = (f"latest.{field}" for field in MATCH_FIELDS)
-        return super().table().selectExpr("id", *values, "first_seen", "latest.fetched_at AS last_seen")
+        seen = ("first_seen", "latest.fetched_at AS last_seen")
+        return super().table().selectExpr("id", *values, *seen)
+
+
+def _url_states(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("url").agg(
+        F.expr("count_if(on_roster) > 0 AS on_roster"),
+        F.expr("min(first_linked_at) AS first_linked_at"),
+        F.expr("coalesce(sum(failed_fetches), 0) AS failed_fetches"),
+        F.expr("count_if(done) > 0 AS done"),
+    )
 
 
 class CrawlQueue(_PageJob):
@@ -111,6 +105,7 @@ class CrawlQueue(_PageJob):
     """
 
     result = "queue"
+    merges = {result: _url_states, "failures": by_day}
 
     def __init__(self, store: TableStore, roster_pages: DataFrame, site: Site = Site()):
         super().__init__(store, site)
@@ -139,27 +134,23 @@ class CrawlQueue(_PageJob):
             failures.selectExpr("url", "1L AS failed_fetches"),
             batch.selectExpr("url", "false AS on_roster", "html IS NOT NULL AS done"),
         ]
-        return {self.result: self.merge(self.result, union_all(news)), "failures": failures}
-
-    def merge(self, name: str, rows: DataFrame) -> DataFrame:
-        if name != self.result:
-            return rows
-        return rows.groupBy("url").agg(
-            F.expr("count_if(on_roster) > 0 AS on_roster"),
-            F.expr("min(first_linked_at) AS first_linked_at"),
-            F.expr("coalesce(sum(failed_fetches), 0) AS failed_fetches"),
-            F.expr("count_if(done) > 0 AS done"),
-        )
+        return {self.result: _url_states(union_all(news)), "failures": by_day(failures)}
 
     def table(self) -> DataFrame:
         waiting = "NOT done AND (on_roster OR first_linked_at IS NOT NULL)"
         return super().table().where(waiting).drop("done")
 
 
+def _hourly_sums(rows: DataFrame) -> DataFrame:
+    sums = (F.sum(figure).alias(figure) for figure in rows.drop("hour_start").columns)
+    return rows.groupBy("hour_start").agg(*sums)
+
+
 class FetchHealth(IncrementalJob):
     """Downloads, failures and volume per UTC hour, counting each fetch once."""
 
     result = "hourly"
+    merges = {result: _hourly_sums, "counted": by_day}
 
     def changes(self, batch: DataFrame, stored: Version) -> dict[str, DataFrame]:
         sized = batch.selectExpr("fetch_id", "fetched_at", "status", "octet_length(html) AS size")
@@ -171,13 +162,8 @@ class FetchHealth(IncrementalJob):
             F.expr("IF(status >= 400, 1, 0) AS http_errors"),
             F.expr("coalesce(size, 0) AS html_bytes"),
         )
-        return {self.result: self.merge(self.result, figures), "counted": new.select("fetch_id", "day")}
-
-    def merge(self, name: str, rows: DataFrame) -> DataFrame:
-        if name != self.result:
-            return rows
-        sums = (F.sum(figure).alias(figure) for figure in rows.drop("hour_start").columns)
-        return rows.groupBy("hour_start").agg(*sums)
+        counted = by_day(new.select("fetch_id", "day"))
+        return {self.result: _hourly_sums(figures), "counted": counted}
 
 
 def _confirmations(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -198,7 +184,7 @@ def _confirmations(first: DataFrame, second: DataFrame) -> DataFrame:
     )
     return (
         asked.join(answered, ["match_id", "a_url", "b_url", "day"])
-        .where(f"abs(unix_micros(a.fetched_at) - unix_micros(b.fetched_at)) <= {_DAY_MICROS}")
+        .where(f"abs(unix_micros(a.fetched_at) - unix_micros(b.fetched_at)) <= {DAY_MICROS}")
         .select(
             "match_id",
             F.expr("a.fetch_id AS a_fetch_id"),
@@ -215,6 +201,7 @@ class MatchConfirmations(_PageJob):
     """Each two fetches, at most a day apart, in which both athletes list a match between them."""
 
     result = "confirmations"
+    merges = {result: lambda rows: rows, "sightings": by_day}
 
     def changes(self, batch: DataFrame, stored: Version) -> dict[str, DataFrame]:
         key = ["fetch_id", "match_id", "opponent_url"]
@@ -226,4 +213,4 @@ class MatchConfirmations(_PageJob):
         )
         new, earlier = split_new(sightings, key, stored, "sightings", margin_days=1)
         pairs = [_confirmations(new, new.unionByName(earlier)), _confirmations(earlier, new)]
-        return {self.result: union_all(pairs), "sightings": new}
+        return {self.result: union_all(pairs), "sightings": by_day(new)}

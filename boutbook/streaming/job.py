@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +33,10 @@ class IncrementalJob(ABC):
     No job needs a watermark: however late a row is, it finds its place in the stored tables.
     """
 
-    result: str
+    # The name of the table that the job is there for.
+    result: ClassVar[str]
+    # For each table of the job, how to reduce its rows from several batches, in whatever order.
+    merges: ClassVar[Mapping[str, Callable[[DataFrame], DataFrame]]]
 
     def __init__(self, store: TableStore):
         self.store = store
@@ -41,11 +45,8 @@ class IncrementalJob(ABC):
     def changes(self, batch: DataFrame, stored: Version) -> dict[str, DataFrame]:
         """The rows that a batch contributes to each table, already merged among themselves."""
 
-    def merge(self, name: str, rows: DataFrame) -> DataFrame:
-        """Reduce rows of one table that come from several batches. Their order must not matter."""
-        return rows
-
     def commit(self, version: Version, batch_id: int, changes: Mapping[str, DataFrame]) -> None:
+        """Publish one batch's changes to all tables together."""
         commits, kept, parts = dict(version.notes.get("commits", {})), {}, {}
         for name, rows in changes.items():
             commits[name] = commits.get(name, 0) + 1
@@ -55,7 +56,7 @@ class IncrementalJob(ABC):
             kept[name], parts[name] = paths[:staying], rows
             if paths[staying:]:
                 recent = version.stored[name].with_paths(paths[staying:]).read(rows.sparkSession)
-                parts[name] = self.merge(name, rows.unionByName(recent))
+                parts[name] = self.merges[name](rows.unionByName(recent))
         written = self.store.write_all(parts)
         tables = {name: part.with_paths(kept[name] + part.paths) for name, part in written.items()}
         self.store.amend(version, tables, {"batch_id": batch_id, "commits": commits})
@@ -70,12 +71,13 @@ class IncrementalJob(ABC):
         return start_stream(stream, self.on_batch, f"{self.store.root}/checkpoint", interval)
 
     def read(self, name: str) -> DataFrame:
+        """One of the job's tables as of the last finished batch."""
         version = self.store.current()
         rows = version.read(name)
-        return self.merge(name, rows) if len(version.stored[name].paths) > 1 else rows
+        return self.merges[name](rows) if len(version.stored[name].paths) > 1 else rows
 
     def table(self) -> DataFrame:
-        """The result as of the last finished batch."""
+        """The result, without the columns and rows that only serve later merges."""
         return self.read(self.result)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -9,10 +9,16 @@ from boutbook.streaming.job import IncrementalJob
 from boutbook.tables import Tables
 
 
+def _summed_records(rows: DataFrame) -> DataFrame:
+    sums = (F.sum(count).alias(count) for count in COUNTS)
+    return with_rates(rows.groupBy("name", "id").agg(*sums))
+
+
 class RunningRecords(IncrementalJob):
-    """``athlete_records`` over a stream of performances, with athletes and matches standing still."""
+    """``athlete_records`` over a stream of performances; athletes and matches stand still."""
 
     result = "athlete_records"
+    merges = {result: _summed_records}
 
     def __init__(self, store: TableStore, athlete: DataFrame, match: DataFrame):
         super().__init__(store)
@@ -21,7 +27,3 @@ class RunningRecords(IncrementalJob):
 
     def changes(self, batch: DataFrame, stored: Version) -> dict[str, DataFrame]:
         return {self.result: athlete_records(Tables(self.athlete, self.match, batch))}
-
-    def merge(self, name: str, rows: DataFrame) -> DataFrame:
-        sums = (F.sum(count).alias(count) for count in COUNTS)
-        return with_rates(rows.groupBy("name", "id").agg(*sums))

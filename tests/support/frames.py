@@ -48,16 +48,18 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def _tables(spark: SparkSession, schemas: dict[str, str], *contents) -> Tables:
+    return Tables(*(frame(spark, *table) for table in zip(schemas.values(), contents)))
+
+
 def live(spark: SparkSession, athletes=(), matches=(), sides=()) -> Tables:
     """Live tables; ``sides`` are (athlete id, match id, result) and get their ids here."""
     performances = [(number, *side) for number, side in enumerate(sides, 1)]
-    contents = (athletes, matches, performances)
-    return Tables(*(frame(spark, schema, rows) for schema, rows in zip(LIVE.values(), contents)))
+    return _tables(spark, LIVE, athletes, matches, performances)
 
 
 def snapshot(spark: SparkSession, athletes=(), matches=(), performances=()) -> Tables:
-    contents = (athletes, matches, performances)
-    return Tables(*(frame(spark, schema, rows) for schema, rows in zip(SNAPSHOT.values(), contents)))
+    return _tables(spark, SNAPSHOT, athletes, matches, performances)
 
 
 def fought(spark: SparkSession, results: Sequence[tuple[int, int]]) -> Tables:

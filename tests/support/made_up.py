@@ -19,9 +19,11 @@ START = datetime(2025, 7, 1, tzinfo=UTC)
 
 TRICKY_TEXT = ["", " padded ", 'say "hi"', "a,b", "line\nbreak", "cr\r\nlf", "back\\slash", "\\N"]
 TRICKY_TEXT += ["N/A", "NULL", "Zoë", "ｚ", "🥋", "#1", "lone\rcr", '"', "x" * 5000]
-NAMES = ["Ana Reis", "Ána  Reis", "ana reis", "Ana Rei", "Ana Ruis", "Bo Lund", "Unknown", "", "李 明"]
+NAMES = ["Ana Reis", "Ána  Reis", "ana reis", "Ana Rei", "Ana Ruis", "Bo Lund"]
+NAMES += ["Unknown", "", "李 明"]
 METHODS = ["Armbar"] * 8 + ["Triangle"] * 4 + ["Points", "Pts: 4x2", "Pts: 0x0, Adv", "Pts: 1234x1"]
-METHODS += [None, "", "pts: 2x0", " Points ", "EBI/OT", "Pts:", "Pts: 10 x 2", "DQ", "ｚ", "🥋", "---"]
+METHODS += [None, "", "pts: 2x0", " Points ", "EBI/OT", "Pts:", "Pts: 10 x 2"]
+METHODS += ["DQ", "ｚ", "🥋", "---"]
 YEARS = [2018, 2019, 2019, 2021, 2022, 2023] * 5 + [None, 201, 2**31 - 1, -(2**31)]
 SNAPSHOTS = ["2025-03-01", "2025-04-01", "2025-05-01", "2025-05-03", "odd/näme*", ""]
 
@@ -41,7 +43,8 @@ def record_row(match_id, opponent: str, result="W", method="Armbar", year="2020"
 
 def record_page(*lines: str) -> str:
     head = "<thead><tr><th>No.</th></tr></thead>"
-    return f'<table class="table table-striped sort_table">{head}<tbody>{"".join(lines)}</tbody></table>'
+    body = f"<tbody>{''.join(lines)}</tbody>"
+    return f'<table class="table table-striped sort_table">{head}{body}</table>'
 
 
 def roster_row(href: str, first: str = "First", last: str = "Last", *more: str) -> str:
@@ -94,12 +97,14 @@ def _live_tables(rng: Random) -> dict[str, list[tuple]]:
 def _snapshot_tables(rng: Random) -> dict[str, list[tuple]]:
     pick = rng.choice
     ids = [*map(str, range(30)), "007", " 8\t", "+9", "-3", "TBD", "", " ", "4.0", "9" * 19, None]
-    years = ["2019"] * 12 + [" 2019 ", "2020", "", " ", None, "2018/19", "２０２０", "9" * 11, "\x002019"]
+    years = ["2019"] * 12 + [" 2019 ", "2020", "", " ", None]
+    years += ["2018/19", "２０２０", "9" * 11, "\x002019"]
     athletes, matches, performances = [], [], []
     for name in SNAPSHOTS:
         for _ in range(30):
             url = pick([None, "", "Bo Lund", f"{SITE}/?p={rng.randrange(20)}"])
-            athletes.append((name, pick([None, *range(45)]), pick([None, *NAMES]), pick([None, "", "Z"]), url))
+            athlete_id, shown = pick([None, *range(45)]), pick([None, *NAMES])
+            athletes.append((name, athlete_id, shown, pick([None, "", "Z"]), url))
         for _ in range(45):
             method = pick(["Armbar"] * 10 + [None, ""])
             matches.append((name, pick(ids), pick(years), "Cup", method, None, "ABS"))
@@ -113,6 +118,7 @@ def _snapshot_tables(rng: Random) -> dict[str, list[tuple]]:
 
 def _random_record(rng: Random) -> str:
     pick = rng.choice
+    methods = ["Armbar"] * 6 + ['<a href="/holds/1">Cl&eacute; &quot;x&quot;</a>', "two\r\nlines"]
 
     def line() -> str:
         href = pick([None, f"/?p={rng.randrange(34)}", f"/?p={rng.randrange(6)}", "/?p=1&tab=2"])
@@ -122,7 +128,7 @@ def _random_record(rng: Random) -> str:
             pick([*range(8), *range(8), "07", "TBD", "", "1,2"]),
             opponent,
             pick(["W", "<b>W</b>", "L", "L", "D", "", "w"]),
-            pick(["Armbar"] * 6 + ['<a href="/holds/1">Cl&eacute; &quot;x&quot;</a>', "two\r\nlines"]),
+            pick(methods),
             pick(["2020"] * 8 + ["", " 2020", "?"]),
         )
         return pick([row] * 10 + [row * 2, f"<!-- {row} -->", table_row("short"), "<tr></tr>"])
@@ -145,9 +151,10 @@ def _page_tables(rng: Random) -> dict[str, list[tuple]]:
         for number in range(200)
     ]
     faulty = [table_row("short"), table_row("no link", "b", "c"), table_row("<a>x</a>", "b", "c")]
+    teamless = roster_row("/?p=2", "A", "B", "C")
     roster = [
         (40, "/r", roster_page(roster_row("/?p=1", "Twice"), roster_row("/?p=77"), *faulty)),
-        (-3, "/r", roster_page(roster_row("/?p=1", "Pad  ", "Ded"), roster_row("/?p=2", "A", "B", "C"))),
+        (-3, "/r", roster_page(roster_row("/?p=1", "Pad  ", "Ded"), teamless)),
         (5, "/r", ""),
         (6, "/r", roster_page(roster_row("/?p=3", "Z&#246;e", "<em>L</em>", "&quot;Z&quot;", ""))),
     ]
@@ -162,12 +169,13 @@ def _csv_files(rng: Random) -> list[tuple]:
         "performance": ["match_id,athlete_id,result", "result"],
         "referee": ["id"],
     }
-    fields = ["1", "22", " 3", '"4"', "5", "6", "", '""', "N/A", '"a,""b""\r\n\nc"', "cr\rcr", " "] * 6
-    fields += ['mid"quote', '"open', '"closed"late']
+    fields = ["1", "22", " 3", '"4"', "5", "6", "", '""', "N/A", '"a,""b""\r\n\nc"', "cr\rcr", " "]
+    fields = fields * 6 + ['mid"quote', '"open', '"closed"late']
     files = []
     for number in range(60):
         table, end = pick(list(headers)), pick(["\n", "\r\n"])
-        records = [",".join(rng.choices(fields, k=rng.randrange(5))) for _ in range(rng.randrange(9))]
+        count = rng.randrange(9)
+        records = [",".join(rng.choices(fields, k=rng.randrange(5))) for _ in range(count)]
         content = end.join([pick(headers[table]), *records]) + pick(["", end])
         files.append((f"edited/{number}.csv", "edited", table, content))
     return [*files, ("edited/empty.csv", "edited", "match", "")]

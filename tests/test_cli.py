@@ -37,8 +37,11 @@ def test_every_route_from_pages_to_the_report_agrees(spark, tmp_path, capsys):
     with embedded_database(spark) as database:
         run(f"load-database ./snapshots 2025-07-08 {database.url}")
         run(f"report records {database.url} ./out/database")
+        database.execute('DELETE FROM "match"')
+        run(f"load-csv ./files {database.url}")
+        run(f"report records {database.url} ./out/csv-database")
     reported = rows(spark.read.parquet(f"{tmp_path}/out/*"))
-    assert reported == [("First Last", 1, 2, 0, 3, 66.67, 0.0)] * 4
+    assert reported == [("First Last", 1, 2, 0, 3, 66.67, 0.0)] * 5
 
 
 def test_a_job_that_declines_says_why(spark, tmp_path, capsys):

@@ -1,18 +1,16 @@
-"""Extraction and the crawl."""
+"""Extraction and the crawl. The people and pages written here are made up for the tests."""
 
-import csv
-import io
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from boutbook.errors import LoadRefused, MalformedRows, NotConverged, UnfinishedSnapshot
-from boutbook.operators import extraction
+from boutbook.operators import extraction, levels
 from boutbook.plans import extract
 from boutbook.plans.extract import SiteCrawl, StoredSite, extract_csv, extract_snapshot
 from boutbook.plans.refresh import refresh
-from boutbook.queries import pages
+from boutbook.queries import graph, graph_sql, pages, pages_sql
 from boutbook.queries.common_sql import accepted, records
 from boutbook.schemas import INPUT_TABLES
 from boutbook.sources.loose_files import read_html_files
@@ -28,13 +26,12 @@ from tests.support.made_up import (
     record_row,
     roster_page,
     roster_row,
-    table_row,
     write_folder,
 )
 
 
 def site_of(spark, roster_rows: list[str], profiles: dict[str, str]) -> StoredSite:
-    fetches = [(n, SITE + href, START, 200, html) for n, (href, html) in enumerate(profiles.items())]
+    fetches = [(n, SITE + href, START, 200, profiles[href]) for n, href in enumerate(profiles)]
     return StoredSite(
         frame(spark, INPUT_TABLES["roster_pages"], [(1, "/roster", roster_page(*roster_rows))]),
         frame(spark, INPUT_TABLES["athlete_pages"], fetches),
@@ -63,7 +60,8 @@ def test_unlinked_opponents_are_mirrored_and_linked_ones_are_not(spark, tmp_path
         record_row(13, opponent_cell("Ona Brel", "/missing"), "L"),
     )
     roster = [roster_row("/a", "Ada  ", "Vik"), roster_row("/b", "Bo", "Lund", "Owl", "Team")]
-    site = site_of(spark, roster, {"/a": "<!doctype html></html>", "/b": record, "/unreached": record})
+    profiles = {"/a": "<!doctype html></html>", "/b": record, "/unreached": record}
+    site = site_of(spark, roster, profiles)
     tables, quarantine = SiteCrawl(site, str(tmp_path)).extract(strict=True)
     assert sorted(rows(tables.athlete)) == [
         (1, "Ada  Vik", "", f"{SITE}/a"),
@@ -140,14 +138,14 @@ def test_a_second_csv_extract_replaces_the_first_and_every_file_has_its_header(s
     extract_csv(chain_site(spark, 2), output)
     version = extract_csv(site_of(spark, [roster_row("/new")], {}), output)
     written = {
-        name: [list(csv.reader(io.StringIO(file.read_text()))) for file in Path(path).glob("part-*")]
+        name: [file.read_text() for file in Path(path).glob("part-*")]
         for name, table in version.stored.items()
         for path in table.paths
     }
     assert written == {
-        "athlete": [[["id", "name", "nickname", "url"], ["1", "First Last", "", f"{SITE}/new"]]],
-        "match": [[["id", "year", "competition", "method", "stage", "weight"]]],
-        "performance": [[["match_id", "athlete_id", "result"]]],
+        "athlete": [f'id,name,nickname,url\n1,"First Last","","{SITE}/new"\n'],
+        "match": ["id,year,competition,method,stage,weight\n"],
+        "performance": ["match_id,athlete_id,result\n"],
     }
 
 
@@ -160,6 +158,17 @@ def test_a_crawl_fails_at_its_limit_and_later_resumes_from_its_stored_state(spar
     assert len(set(tmp_path.glob("urls/tables/*")) - finished) == 2
 
 
+def test_pruning_the_links_of_a_long_crawl_changes_nothing(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(levels, "LEVELS_PER_PRUNING", 1)
+    found = pages.resolve_opponents(spark, awkward_dir).drop("sightings")
+    assert bag(found) == bag(by_hand.crawl(awkward_dir).athletes)
+    for query, sql in (
+        (pages.crawl_closure, pages_sql.CRAWL_CLOSURE),
+        (graph.win_chain_distance, graph_sql.WIN_CHAIN_DISTANCE),
+    ):
+        assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+
+
 def test_a_stopped_extract_is_not_finished_and_a_rerun_completes_it(spark, tmp_path, monkeypatch):
     def lose_the_cluster(*arguments):
         raise ConnectionError
@@ -188,7 +197,8 @@ def test_the_monthly_report_covers_the_loadable_rows_of_the_crawl(spark, medium_
 
 def test_a_strict_refresh_refuses_a_conflict_and_a_restart_reuses_the_snapshot(spark, tmp_path):
     rival = opponent_cell("Rival")
-    record = record_page(record_row(1, rival), record_row(2, rival), record_row(2, rival, year="1999"))
+    disputed = (record_row(2, rival, year=year) for year in ("2020", "1999"))
+    record = record_page(record_row(1, rival), *disputed)
     site = site_of(spark, [roster_row("/a")], {"/a": record})
     snapshots, live = SnapshotFolder(spark, f"{tmp_path}/s"), TableStore(spark, f"{tmp_path}/live")
     with pytest.raises(LoadRefused, match="duplicate_ids=2"):

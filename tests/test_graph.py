@@ -177,7 +177,13 @@ def test_a_bracket_follows_winners_to_the_final(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [rankings.prestige, rankings.strengths, rankings.elo_by_year, find_circuits, rivals.similar_schedules],
+    [
+        rankings.prestige,
+        rankings.strengths,
+        rankings.elo_by_year,
+        find_circuits,
+        rivals.similar_schedules,
+    ],
 )
 def test_no_bouts_give_no_rows(spark, job):
     assert rows(job(find_bouts(live(spark, [(1, "Idle")])))) == []

@@ -174,9 +174,10 @@ def test_one_faulty_csv_record_refuses_the_folder(tmp_path, target, extra, fault
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_csv_faults_are_those_found_by_hand(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
+    files = sql_rows(data_dir, "SELECT path, table_name, content FROM csv_files")
     expected = [
         (path, *fault)
-        for path, table, content in sql_rows(data_dir, "SELECT path, table_name, content FROM csv_files")
+        for path, table, content in files
         for fault in by_hand.csv_faults(table, content)
     ]
     assert len({reason for *_, reason in expected}) >= 3
@@ -195,7 +196,8 @@ def test_csv_values_are_those_read_by_hand(spark, awkward_dir):
 
 def test_written_csv_loads_and_reads_back_unchanged(spark, tmp_path, target):
     athletes = [(n, text, text, None) for n, text in enumerate([*TRICKY_TEXT, '""' * 50_000, "\0"])]
-    tables = snapshot(spark, athletes, [("1", "2020", "", None)], [("1", 0, "W"), (None, None, None)])
+    performances = [("1", 0, "W"), (None, None, None)]
+    tables = snapshot(spark, athletes, [("1", "2020", "", None)], performances)
     written = write_csv_tables(TableStore(spark, f"{tmp_path}/csv"), tables.by_name())
     assert list(map(bag, written.tables())) == list(map(bag, tables))
     assert bag(load_csv(f"{tmp_path}/csv", target).read("athlete")) == bag(athletes)

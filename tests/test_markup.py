@@ -12,6 +12,8 @@ from hypothesis import strategies as st
 from boutbook.functions import markup
 
 RECORD = partial(markup.first_table_body, "a b")
+UNFINISHED = ["<", "<a ", "<a href='", '<a b="', "<!--", "<script>", "<table>", "<span>", "<td"]
+UNFINISHED += ["<tr><td", "<tr><td><span>"]
 
 
 def split(pages, find=markup.whole_page) -> list[list]:
@@ -77,13 +79,13 @@ def test_pages_without_rows_say_what_they_lack():
     assert split(pages, RECORD) == [[], [], [None], [[]]]
 
 
-@pytest.mark.parametrize("ending", ["<!--", "<script>", "<a href='", "<tr><td", "<", "<tr><td><span>"])
+@pytest.mark.parametrize("ending", UNFINISHED)
 def test_a_broken_page_does_not_reach_into_the_next(ending):
     page = "<tr><td>it's</td></tr><!-- --></script>"
     assert split([ending, page])[1:] == split([page])
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<td", "<!--", '<a b="', "<script>", "<table>", "<span>", "<"])
+@pytest.mark.parametrize("piece", UNFINISHED)
 def test_hostile_pages_take_linear_time(piece):
     started = time.perf_counter()
     split(["<table><tr><td>" + piece * 100_000], markup.every_table)
@@ -122,10 +124,11 @@ class StandardCells(HTMLParser):
                 self.cell["span_text"] += data
 
 
-ATTRIBUTES = st.sampled_from(["", " href='/a?b=1&amp;c'", ' HREF="x>y"', " id=1", ' t="<td>" u=\'"\''])
-LEAVES = st.sampled_from(
-    ["a", " ", "é", "&amp;", "&#246;", "1 < 2", ">", "'", "<br>", "<!-- <tr> -->", "<script><td></script>"]
+ATTRIBUTES = st.sampled_from(
+    ["", " href='/a?b=1&amp;c'", ' HREF="x>y"', " id=1", ' t="<td>" u=\'"\'']
 )
+HIDDEN = ["<!-- <tr> -->", "<script><td></script>"]
+LEAVES = st.sampled_from(["a", " ", "é", "&amp;", "&#246;", "1 < 2", ">", "'", "<br>", *HIDDEN])
 
 
 def element(names: list[str], children):
@@ -145,7 +148,8 @@ def test_well_formed_markup_reads_as_with_the_standard_parser(pages):
     assert [row for (section,) in split(pages) for row in section] == parser.rows
 
 
-FRAGMENTS = ["<", ">", "</", "td", "tr", "table", "tbody", " class='a b'", '"', "=", "!--", "a", "é", "span"]
+FRAGMENTS = ["<", ">", "</", "td", "tr", "table", "tbody", " class='a b'", '"', "="]
+FRAGMENTS += ["!--", "a", "é", "span"]
 
 
 @settings(deadline=None, max_examples=300, database=None)

@@ -18,7 +18,8 @@ from boutbook.sources.catalog import live_tables
 from tests.support.by_hand import edit_distance
 from tests.support.frames import bag, frame, live, rows, sql_rows
 
-FINISH_WINS = f"SELECT id, method, year FROM {history()} WHERE url <> '' AND result = 'W' AND {FINISH}"
+FINISH_WINS = f"""
+SELECT id, method, year FROM {history()} WHERE url <> '' AND result = 'W' AND {FINISH}"""
 
 
 def log_loss(happened: np.ndarray, chance) -> float:
@@ -80,7 +81,8 @@ def test_styles_are_tight_clusters_with_exact_distances(spark, request, folder):
     assert [row[:2] for row in found] == list(counts.sum(axis=1).items())
     profiles = counts.div(counts.sum(axis=1), axis=0).to_numpy()
     style, distance = (np.array([row[column] for row in found]) for column in (2, 3))
-    to_mean = {s: np.linalg.norm(profiles - profiles[style == s].mean(0), axis=1) for s in set(style)}
+    means = {s: profiles[style == s].mean(axis=0) for s in set(style)}
+    to_mean = {s: np.linalg.norm(profiles - mean, axis=1) for s, mean in means.items()}
     assert set(style) <= set(range(5))
     assert distance == pytest.approx([to_mean[s][n] for n, s in enumerate(style)], abs=1e-9)
     assert np.mean(distance <= np.min(list(to_mean.values()), axis=0) + 1e-9) >= 0.95
@@ -98,7 +100,7 @@ def test_suggestions_are_new_and_beat_popularity(spark, request, folder):
             later.add((athlete, method))
     users = Counter(method for methods in past.values() for method in methods)
     popular = sorted(users, key=lambda method: (-users[method], method))
-    untried = {a: [m for m in popular if m not in own] for a, own in past.items() if own.total() >= 5}
+    untried = {a: [m for m in popular if m not in past[a]] for a in past if past[a].total() >= 5}
     baseline = [(a, place, m) for a in untried for place, m in enumerate(untried[a][:3], 1)]
     found = rows(models.recommend_submissions(spark, data_dir))
     assert bag(row[:2] for row in found) == bag(row[:2] for row in baseline)
@@ -139,9 +141,10 @@ def test_name_candidates_equal_a_comparison_of_all_pairs(spark, request, folder)
 
 
 def test_aliases_need_more_than_a_name(spark):
+    # These people are made up for the test; ids above 10 have a profile.
     people = {"Zoë Tal": (1, 11), "Ira Moss": (2, 12), "Lev Orn": (3, 13), "Kim Aho": (4, 14, 15)}
     people["Uma Rix"] = (5, 16)
-    athletes = [(i, name, "", f"/{i}" if i > 10 else "") for name, ids in people.items() for i in ids]
+    athletes = [(i, name, "", f"/{i}" if i > 10 else "") for name in people for i in people[name]]
     played = [
         *[(athlete, 50, 2020, "70KG") for athlete in (1, 4, 14, 15)],
         (11, 50, 2021, "70 kg"),
@@ -155,7 +158,8 @@ def test_aliases_need_more_than_a_name(spark):
         [(n, year, "Cup", "", "F", weight) for n, (_, _, year, weight) in enumerate(played)],
         [(bout[side], n, "WL"[side]) for n, bout in enumerate(played) for side in (0, 1)],
     )
-    assert sorted(rows(aliases.resolve_aliases(tables).select("unlinked_id", "profile_id", "decision"))) == [
+    decisions = aliases.resolve_aliases(tables).select("unlinked_id", "profile_id", "decision")
+    assert sorted(rows(decisions)) == [
         (1, 11, "same"),
         (2, 12, "different"),
         (3, 13, "different"),

@@ -44,7 +44,7 @@ def test_the_finish_rule_can_be_replaced(spark):
 
 
 def test_only_athletes_with_a_page_and_a_match_are_reported(spark):
-    athletes = [ADA, (2, "Ada", "", "/other"), (3, "No page", "", ""), (4, "Null"), (5, "Idle", "", "/i")]
+    athletes = [ADA, (2, "Ada", "", "/b"), (3, "Empty", "", ""), (4, "Null"), (5, "Idle", "", "/i")]
     sides = [(1, 1, "W"), (1, 1, "D"), (2, 1, "w"), (3, 1, "W"), (4, 1, "W"), (5, 99, "W")]
     tables = live(spark, athletes, [(1, 2020, "Cup", "DQ")], sides)
     assert sorted(rows(records.athlete_records(tables))) == [
@@ -99,7 +99,8 @@ def test_the_earliest_of_equal_streaks_counts_and_a_null_result_ends_one(spark):
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
 def test_attendance_estimates_are_close(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    exact = {row[:4]: row[4] for row in sql_rows(data_dir, reports_sql.EXACT_ATHLETES_PER_COMPETITION)}
+    counted = sql_rows(data_dir, reports_sql.EXACT_ATHLETES_PER_COMPETITION)
+    exact = {row[:4]: row[4] for row in counted}
     estimated = rows(reports.approx_athletes_per_competition(spark, data_dir))
     assert bag(row[:4] for row in estimated) == bag(exact)
     assert all(abs(row[4] - exact[row[:4]]) <= max(0.05 * exact[row[:4]], 2) for row in estimated)
@@ -110,7 +111,8 @@ def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark, request,
     data_dir = request.getfixturevalue(folder)
     groups = {row[:2]: row[2] for row in sql_rows(data_dir, reports_sql.SORTED_MEASURES_BY_DEBUT)}
     estimates = rows(reports.approx_record_quantiles(spark, data_dir))
-    assert bag(row[:3] for row in estimates) == bag((*g, p) for g in groups for p in charts.PERCENTILES)
+    wanted = [(*group, pct) for group in groups for pct in charts.PERCENTILES]
+    assert bag(row[:3] for row in estimates) == bag(wanted)
     for debut, measure, pct, n, estimate in estimates:
         values = groups[debut, measure]
         ranks = range(bisect_left(values, estimate) + 1, bisect_right(values, estimate) + 1)
@@ -125,7 +127,8 @@ def test_the_sample_is_full_unbiased_and_repeatable(spark, large_dir):
     for stratum in range(10):
         members = [point for point in everyone if min(point[5] // 10, 9) == stratum]
         drawn = [point for point in sample if point[7] == stratum]
-        assert len({point[:7] for point in drawn} & set(members)) == len(drawn) == min(len(members), 200)
+        assert len({point[:7] for point in drawn} & set(members)) == len(drawn)
+        assert len(drawn) == min(len(members), 200)
         assert {point[8] for point in drawn} == {len(members) / len(drawn)}
         for column in (1, 4):
             low, high = np.percentile([point[column] for point in members], [30, 70])

@@ -65,9 +65,10 @@ def test_reusing_a_snapshot_name_replaces_only_that_snapshot(spark, tmp_path):
 
 
 def test_a_strict_upgrade_stops_before_a_conflict_and_a_restart_goes_on(spark, store):
+    ownerless = [(4, "/x", None), (5, "/x", 9), (6, "/y", 9)]
     given = {
         "athlete": [(1, "One"), (2, "Twice"), (3, "None")],
-        "url": [(1, "/1", 1), (2, "/2", 2), (3, "/2", 2), (4, "/x", None), (5, "/x", 9), (6, "/y", 9)],
+        "url": [(1, "/1", 1), (2, "/2", 2), (3, "/2", 2), *ownerless],
         "match": [(1, 2020, "Cup", "DQ")],
     }
     initial = {name: frame(spark, FIRST_SCHEMAS[name], content) for name, content in given.items()}
@@ -76,7 +77,7 @@ def test_a_strict_upgrade_stops_before_a_conflict_and_a_restart_goes_on(spark, s
     assert schema_version(store.current()) == 3
     version = migrate(store)
     assert version.number == 4 and "url" not in version.stored
-    assert sorted(rows(version.read("athlete").select("id", "url"))) == [(1, "/1"), (2, None), (3, None)]
+    assert dict(rows(version.read("athlete").select("id", "url"))) == {1: "/1", 2: None, 3: None}
     assert rows(version.read("match")) == [(1, 2020, "Cup", "DQ", None, None)]
     assert sorted(rows(version.read("url_conflicts"))) == [(2, "/2", 2), (3, "/2", 2)]
 
@@ -100,8 +101,9 @@ def test_a_downgrade_gives_every_athlete_a_url_row(spark, awkward_dir):
 
 
 def test_match_files_of_several_versions_read_as_one_table(spark, tmp_path):
-    frame(spark, "method string, id bigint", [("DQ", 1)]).write.parquet(f"{tmp_path}/schema_version=1")
-    frame(spark, "id bigint, weight string", [(2, "")]).write.parquet(f"{tmp_path}/schema_version=3")
+    folder = f"{tmp_path}/schema_version="
+    frame(spark, "method string, id bigint", [("DQ", 1)]).write.parquet(f"{folder}1")
+    frame(spark, "id bigint, weight string", [(2, "")]).write.parquet(f"{folder}3")
     assert sorted(rows(read_match_versions(spark, str(tmp_path)))) == [
         (1, None, None, "DQ", None, None, 1),
         (2, None, None, None, None, "", 3),

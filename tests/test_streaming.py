@@ -34,7 +34,12 @@ def arrive(inbox: Path, table: str, rows_in_file) -> None:
         (fetches.CrawlQueue, "athlete_pages", ["roster_pages"], streams_sql.STREAM_CRAWL_FRONTIER),
         (fetches.FetchHealth, "athlete_pages", [], streams_sql.STREAM_FETCH_HEALTH),
         (fetches.MatchConfirmations, "athlete_pages", [], streams_sql.STREAM_MATCH_CONFIRMATION),
-        (RunningRecords, "db_performance", ["db_athlete", "db_match"], streams_sql.STREAM_ATHLETE_RECORDS),
+        (
+            RunningRecords,
+            "db_performance",
+            ["db_athlete", "db_match"],
+            streams_sql.STREAM_ATHLETE_RECORDS,
+        ),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -74,18 +79,21 @@ def test_the_newest_acceptable_snapshot_ends_up_live(spark, medium_dir):
 
 
 def test_late_repeated_and_bad_notices_never_displace_the_live_snapshot(spark, tmp_path):
-    folder, live = SnapshotFolder(spark, f"{tmp_path}/snapshots"), TableStore(spark, f"{tmp_path}/live")
+    folder = SnapshotFolder(spark, f"{tmp_path}/snapshots")
+    live = TableStore(spark, f"{tmp_path}/live")
     for name, athlete_id in (("old", 1), ("new", 1), ("dangling", 2)):
         folder.write(name, snapshot(spark, [(1, name)], [("1",)], [("1", athlete_id, "W")]))
 
     def announce(*notices):
         dated = [(event_id, name, START + timedelta(days=day)) for event_id, name, day in notices]
         arrive(tmp_path, "snap_events", arrow_table(INPUT_TABLES["snap_events"], dated))
-        follow_notices(stream_table(spark, str(tmp_path), "snap_events"), folder, live).awaitTermination()
+        stream = stream_table(spark, str(tmp_path), "snap_events")
+        follow_notices(stream, folder, live).awaitTermination()
         return live.current()
 
-    first = announce((5, "new", 2), (6, "dangling", 3), (6, "dangling", 3))
-    second = announce((5, "new", 2), (4, "old", 2), (7, None, 4), (8, "absent", 4), (6, "dangling", 3))
+    good, bad = (5, "new", 2), (6, "dangling", 3)
+    first = announce(good, bad, bad)
+    second = announce(good, (4, "old", 2), (7, None, 4), (8, "absent", 4), bad)
     assert second.notes["source"] == "new" and second.stored["athlete"] == first.stored["athlete"]
     refused = sorted(rows(second.read("refused_notices").select("event_id", "reason")))
     assert [(event_id, reason.split(": ")[1]) for event_id, reason in refused] == [
