@@ -34,10 +34,9 @@ def has_profile(url: str = "url") -> Column:
 
 def identity(url: str = "url", name: str = "name") -> dict[str, Column]:
     """The ``IDENTITY`` columns: athletes are known by their url, or by name if they have none."""
-    linked = has_profile(url)
     return {
-        "key_kind": F.when(linked, "url").otherwise("name"),
-        "key_value": F.when(linked, F.col(url)).otherwise(F.col(name)),
+        "key_kind": F.expr(f"IF({url} <> '', 'url', 'name')"),
+        "key_value": F.expr(f"IF({url} <> '', {url}, {name})"),
     }
 
 

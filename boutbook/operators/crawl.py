@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from boutbook.functions.names import IDENTITY, has_profile, identity
 from boutbook.functions.results import opposite_result
 from boutbook.operators.levels import Progress, expand_levels
-from boutbook.operators.numbering import number_in_order
+from boutbook.operators.numbering import first_in_order, number_in_order
 from boutbook.operators.skew import skew_join
 from boutbook.schemas import MATCH_FIELDS
 from boutbook.sources.scratch import materialize
@@ -25,8 +25,7 @@ RowSupplier = Callable[[DataFrame | None], DataFrame]
 
 @dataclass(frozen=True)
 class Crawl:
-    """Everyone a crawl met (``id``, ``name``, ``nickname``, ``url``, ``found_round``), and the
-    ``reader_id`` and ``url`` of those whose page it asked for."""
+    """Everyone a crawl met, with ``found_round``, and the readers whose page it asked for."""
 
     athletes: DataFrame
     readers: DataFrame
@@ -60,47 +59,39 @@ def identity_index(athletes: DataFrame) -> DataFrame:
     return athletes.withColumns(identity()).groupBy(*IDENTITY).agg(F.max("id").alias("id"))
 
 
-def first_sightings(rows: DataFrame, readers: DataFrame) -> DataFrame:
-    """For each opponent identity, the ``reader_id``, ``row_idx`` and name of its first mention."""
-    first_readers = readers.groupBy("url").agg(F.min("reader_id").alias("reader_id"))
-    sightings = with_opponent_identity(rows.join(first_readers, "url"))
-    first = F.min(F.struct("reader_id", "row_idx", "opponent_name")).alias("first")
-    return sightings.groupBy(*IDENTITY).agg(first).select(*IDENTITY, "first.*")
-
-
 def unknown_identities(sighted: DataFrame, athletes: DataFrame) -> DataFrame:
     """The sighted identities that none of the athletes has."""
     return skew_join(sighted, athletes.withColumns(identity()), IDENTITY, "left_anti")
 
 
-def readers_up_to(athletes: DataFrame, last_id: int | None = None) -> DataFrame:
-    """The athletes whose page is asked for."""
-    readers = athletes.where(has_profile()).selectExpr("id AS reader_id", "url")
-    return readers if last_id is None else readers.where(F.col("reader_id") <= last_id)
+def as_readers(athletes: DataFrame) -> DataFrame:
+    """``reader_id`` and ``url`` of the athletes who have a page to ask for."""
+    return athletes.where(has_profile()).selectExpr("id AS reader_id", "url")
 
 
-def nth_id(athletes: DataFrame, position: int) -> int:
-    """The id at a position, counted from 1 in id order; -1 for position 0."""
-    ranked = number_in_order(athletes.select("id"), ["id"], "position")
-    within = ranked.where(F.col("position") <= position)
-    return within.selectExpr("coalesce(max(id), -1)").first()[0]
+def _first_sightings(rows: DataFrame, readers: DataFrame) -> DataFrame:
+    """The ``trail`` and ``name`` of each opponent's first mention on the readers' pages."""
+    sightings = with_opponent_identity(rows.join(readers.where(has_profile()), "url"))
+    first = F.expr("min(struct(trail, row_idx, opponent_name)) AS first")
+    return (
+        sightings.groupBy(*IDENTITY)
+        .agg(first)
+        .selectExpr(
+            *IDENTITY,
+            "array_append(first.trail, first.row_idx) AS trail",
+            "first.opponent_name AS name",
+        )
+    )
 
 
-def crawl_athletes(
-    roster: DataFrame, rows_for: RowSupplier, state: TableStore, cap: int | None = None
-) -> Crawl:
-    """Give everyone reachable from the roster one identity and a repeatable id.
+def _meet_everyone(
+    roster: DataFrame, rows_for: RowSupplier, state: TableStore, cap: int | None
+) -> DataFrame:
+    """The athletes of a crawl, each with the ``trail`` on which they were first seen.
 
-    Newcomers count on from the greatest roster id, in the order in which they are first seen. With
-    a cap, only the first ``cap`` athletes have their page read; their opponents are all kept.
+    A trail is a roster id followed by the row that was taken on each page since. Within a level,
+    trails sort in the order of sighting, so no level has to wait for the one before to be numbered.
     """
-    if cap is not None and cap < 0:
-        raise ValueError("the cap must not be negative")
-    listed, top_id = roster.selectExpr("count(*)", "coalesce(max(id), -1)").first()
-    last_reader = None
-    if cap is not None:
-        last_reader = top_id + cap - listed if cap >= listed else nth_id(roster, cap)
-
     open_rows: DataFrame | None = None
 
     def rows_of(readers: DataFrame | None) -> DataFrame:
@@ -112,20 +103,42 @@ def crawl_athletes(
         open_rows = materialize(unknown_identities(with_opponent_identity(mentions), reached))
 
     def meet(progress: Progress) -> DataFrame:
-        readers = readers_up_to(progress.frontier, last_reader)
-        new = unknown_identities(first_sightings(rows_of(readers), readers), progress.reached)
-        next_id = top_id + 1 + progress.reached_rows - listed
-        return number_in_order(new, ["reader_id", "row_idx"], "id", next_id).selectExpr(
-            "id",
-            "opponent_name AS name",
+        readers, sizes = progress.frontier, progress.level_rows
+        if cap is not None and sum(sizes) > cap:
+            readers = first_in_order(readers, ["trail"], cap - sum(sizes[:-1]))
+        if progress.next_level == 1:
+            # Only the roster can hold a url twice, and only its first reader sees anyone first.
+            readers = readers.groupBy("url").agg(F.min("trail").alias("trail"))
+        sighted = _first_sightings(rows_of(readers), readers)
+        return unknown_identities(sighted, progress.reached).selectExpr(
+            "trail",
+            "name",
             "'' AS nickname",
             "IF(key_kind = 'url', key_value, '') AS url",
             f"{progress.next_level} AS found_round",
         )
 
-    seeds = roster.selectExpr("id", "name", "nickname", "url", "0 AS found_round")
-    athletes = expand_levels(state, seeds, meet, prune if cap is None else None)
-    return Crawl(athletes, readers_up_to(athletes, last_reader))
+    seeds = roster.selectExpr("array(id) AS trail", "name", "nickname", "url", "0 AS found_round")
+    return expand_levels(state, seeds, meet, prune if cap is None else None)
+
+
+def crawl_athletes(
+    roster: DataFrame, rows_for: RowSupplier, state: TableStore, cap: int | None = None
+) -> Crawl:
+    """Give everyone reachable from the roster one identity and a repeatable id.
+
+    Newcomers count on from the greatest roster id, in the order in which they are first seen. With
+    a cap, only the first ``cap`` athletes have their page read; their opponents are all kept.
+    """
+    if cap is not None and cap < 0:
+        raise ValueError("the cap must not be negative")
+    unused_ids = roster.selectExpr("coalesce(max(id) - count(*), 0)").first()[0]
+    met = _meet_everyone(roster, rows_for, state, cap)
+    placed = number_in_order(met, ["found_round", "trail"], "place").withColumn(
+        "id", F.expr(f"IF(found_round = 0, trail[0], place + {unused_ids})")
+    )
+    reading = placed if cap is None else placed.where(f"place <= {cap:d}")
+    return Crawl(placed.select("id", "name", "nickname", "url", "found_round"), as_readers(reading))
 
 
 def count_sightings(crawl: Crawl, rows: DataFrame) -> DataFrame:

@@ -15,15 +15,15 @@ LEVELS_PER_PRUNING = 12
 
 @dataclass(frozen=True)
 class Progress:
-    """How far an expansion has come when level ``next_level`` is due.
-
-    ``reached`` holds the rows that the links can still lead to, and ``reached_rows`` counts all.
-    """
+    """The last level, the reached rows that links can still lead to, and each level's size."""
 
     frontier: DataFrame
     reached: DataFrame
-    reached_rows: int
-    next_level: int
+    level_rows: list[int]
+
+    @property
+    def next_level(self) -> int:
+        return len(self.level_rows)
 
 
 def _add_level(store: TableStore, version: Version, level: DataFrame) -> Version:
@@ -62,6 +62,5 @@ def expand_levels(
             prune(_levels_from(version, unpruned))
             unpruned = last
         frontier, reached = _levels_from(version, last), _levels_from(version, unpruned)
-        level = newcomers(Progress(frontier, reached, sum(sizes), last + 1))
-        version = _add_level(store, version, level)
+        version = _add_level(store, version, newcomers(Progress(frontier, reached, sizes)))
     return version.read("reached")

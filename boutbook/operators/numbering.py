@@ -34,3 +34,10 @@ def number_in_order(
 ) -> DataFrame:
     """Number rows by a distributed sort."""
     return number_rows(frame.orderBy(*order), name, start)
+
+
+def first_in_order(frame: DataFrame, order: Sequence[str | Column], count: int) -> DataFrame:
+    """The first rows of a sort. Unlike ``limit``, this doesn't gather them in one task."""
+    if count <= 0:
+        return frame.limit(0)
+    return number_in_order(frame, order, "_place").where(f"_place <= {count:d}").drop("_place")

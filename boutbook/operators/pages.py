@@ -29,8 +29,8 @@ def mark_found(urls: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def describe_corpus(corpus: DataFrame, fetches: DataFrame) -> DataFrame:
-    """For each current page, the fetch it came from, its digest and how often it was fetched."""
+    """For each url, how often it was fetched, and the fetch and digest of its page if any."""
     attempts = fetches.groupBy("url").agg(F.count_distinct("fetch_id").alias("fetches"))
-    return corpus.selectExpr(
-        "url", "fetch_id", "fetched_at", "status", "sha2(html, 256) AS html_sha256"
-    ).join(attempts, "url")
+    digest = F.sha2("html", 256).alias("html_sha256")
+    described = corpus.select("url", "fetch_id", "fetched_at", "status", digest)
+    return described.join(attempts, "url", "right")

@@ -31,7 +31,7 @@ def _publish(
 def publish_corpus(fetches: DataFrame, store: TableStore) -> DataFrame:
     """Compact the download log into ``pages``: each url with its current html and that fetch."""
     columns = ("html", "fetch_id", "fetched_at", "status")
-    return _publish(store, "pages", current_pages(fetches, columns))
+    return _publish(store, "pages", current_pages(fetches.where("html IS NOT NULL"), columns))
 
 
 def publish_html_files(folder: str, store: TableStore) -> DataFrame:

@@ -9,7 +9,7 @@ from boutbook.operators.changes import merge_matches
 from boutbook.operators.identities import duplicate_profiles, merge_athletes
 from boutbook.operators.repairs import delete_with_cascade, fold_athletes
 from boutbook.operators.screening import accepted_matches, rejected_matches
-from boutbook.sources.scratch import materialize
+from boutbook.sources.scratch import materialize_all
 from boutbook.sources.snapshots import SnapshotSource
 from boutbook.sources.store import TableStore, Version
 
@@ -49,12 +49,11 @@ def merge_snapshot_matches(
     ``match_quarantine``.
     """
     version = live.current()
-    for name in names:
-        merged = version.notes.get("merged_snapshots", [])
-        if name in merged:
-            continue
-        offered = source.read(name).match
-        accepted = materialize(accepted_matches(offered))
+    merged = version.notes.get("merged_snapshots", [])
+    pending = {name: source.read(name).match for name in names if name not in merged}
+    screened = materialize_all(*map(accepted_matches, pending.values()))
+    for (name, offered), accepted in zip(pending.items(), screened):
+        merged = [*merged, name]
         stored = version.read("match")
         if "changed_in" not in stored.columns:
             stored = stored.withColumn("changed_in", F.lit(None).cast("string"))
@@ -64,5 +63,5 @@ def merge_snapshot_matches(
         )
         quarantine = version.extended("match_quarantine", written["match_quarantine"])
         changes = written | {"match_quarantine": quarantine}
-        version = live.amend(version, changes, {"merged_snapshots": [*merged, name]})
+        version = live.amend(version, changes, {"merged_snapshots": merged})
     return version

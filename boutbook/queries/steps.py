@@ -7,6 +7,7 @@ from boutbook.functions.names import IDENTITY
 from boutbook.operators import crawl
 from boutbook.operators.csv_records import parse_records
 from boutbook.operators.extraction import numbered_roster_rows
+from boutbook.operators.numbering import first_in_order
 from boutbook.operators.pages import mark_found, stored_urls
 from boutbook.operators.skew import skew_join
 from boutbook.queries.loads import APRIL
@@ -53,19 +54,19 @@ def crawl_budget(spark: SparkSession, data_dir: str, cap: int | None = None) ->
     """The roster athletes whose page is read under a cap, by default half of the roster."""
     roster = _roster(spark, data_dir)
     cap = roster.count() // 2 if cap is None else cap
-    return crawl.readers_up_to(roster, crawl.nth_id(roster, cap))
+    return crawl.as_readers(first_in_order(roster, ["id"], cap))
 
 
 def join_frontier_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each roster athlete, whether there is a page to read."""
     stored = stored_urls(read_table(spark, data_dir, "athlete_pages"))
-    return mark_found(crawl.readers_up_to(_roster(spark, data_dir)), stored)
+    return mark_found(crawl.as_readers(_roster(spark, data_dir)), stored)
 
 
 def split_match_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches of all pages, and the performances that roster athletes' pages give, stacked."""
     rows = materialize(stored_site(spark, data_dir).rows())
-    performances = crawl.own_performances(rows, crawl.readers_up_to(_roster(spark, data_dir)))
+    performances = crawl.own_performances(rows, crawl.as_readers(_roster(spark, data_dir)))
     return stack({"match": crawl.printed_matches(rows), "performance": performances})
 
 

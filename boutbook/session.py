@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Pages run to hundreds of kilobytes, so the usual 4,096 rows at a time can exhaust a task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording a Python call site for every Column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -19,6 +19,8 @@ from boutbook.tables import TABLE_NAMES, union_all
 
 # Ids and years are written bare, even in a snapshot, where they are still text.
 BARE_COLUMNS = ("id", "match_id", "athlete_id", "year")
+# A file with quoted line breaks cannot be split for reading, so none may grow large.
+RECORDS_PER_FILE = 250_000
 
 
 def _read_options() -> dict[str, str]:
@@ -37,14 +39,13 @@ def _write_table(store: TableStore, name: str, table: DataFrame) -> StoredTable:
         (quote_if_needed if column in BARE_COLUMNS else quote)(F.expr(f"string({column})"))
         for column in table.columns
     )
-    # A file with quoted line breaks cannot be split, so the rows go to many of moderate size.
-    records = table.select(F.concat_ws(",", *fields).alias("record"))
-    # The null row makes sure that even an empty table has a file, and so a header.
-    padded = records.union(store.spark.sql("SELECT string(NULL)")).hint("rebalance")
-    header = F.when(F.expr(f"{ROW_IN_PARTITION} = 0"), ",".join(table.columns))
-    lines = padded.select(F.concat_ws("\n", header, "record").alias("line")).where("line <> ''")
+    records = table.select(F.concat_ws(",", *fields))
+    # Spark always writes a first file. The null row gives it a header even if it has no records.
+    padded = store.spark.sql("SELECT string(NULL) AS record").union(records)
+    starts_file = F.expr(f"{ROW_IN_PARTITION} % {RECORDS_PER_FILE} = 0")
+    lines = padded.select(F.concat_ws("\n", F.when(starts_file, ",".join(table.columns)), "record"))
     path = store.new_path(name)
-    lines.write.options(maxRecordsPerFile=0).text(path)
+    lines.write.options(maxRecordsPerFile=RECORDS_PER_FILE).text(path)
     return StoredTable([path], table.schema.toNullable().toDDL(), "csv", _read_options())
 
 

@@ -57,7 +57,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` several independent frames side by side."""
     actions = {str(place): partial(materialize, frame) for place, frame in enumerate(frames)}
-    return list(run_together(frames[0].sparkSession, actions).values())
+    return list(run_together(frames[0].sparkSession, actions).values()) if frames else []
 
 
 def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

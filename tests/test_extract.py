@@ -1,7 +1,6 @@
 """Extraction and the crawl. The people and pages written here are made up for the tests."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -13,6 +12,7 @@ from boutbook.plans.refresh import refresh
 from boutbook.queries import graph, graph_sql, pages, pages_sql
 from boutbook.queries.common_sql import accepted, records
 from boutbook.schemas import INPUT_TABLES
+from boutbook.sources.csv_tables import read_csv_files, written_records
 from boutbook.sources.loose_files import read_html_files
 from boutbook.sources.snapshots import SnapshotFolder
 from boutbook.sources.store import TableStore
@@ -133,20 +133,12 @@ def test_csv_records_have_the_exact_text(spark, awkward_dir):
     assert bag(pages.extract_site_csv(spark, awkward_dir)) == bag(expected)
 
 
-def test_a_second_csv_extract_replaces_the_first_and_every_file_has_its_header(spark, tmp_path):
+def test_a_second_csv_extract_replaces_the_first(spark, tmp_path):
     output = TableStore(spark, str(tmp_path))
     extract_csv(chain_site(spark, 2), output)
-    version = extract_csv(site_of(spark, [roster_row("/new")], {}), output)
-    written = {
-        name: [file.read_text() for file in Path(path).glob("part-*")]
-        for name, table in version.stored.items()
-        for path in table.paths
-    }
-    assert written == {
-        "athlete": [f'id,name,nickname,url\n1,"First Last","","{SITE}/new"\n'],
-        "match": ["id,year,competition,method,stage,weight\n"],
-        "performance": ["match_id,athlete_id,result\n"],
-    }
+    extract_csv(site_of(spark, [roster_row("/new")], {}), output)
+    written = written_records(read_csv_files(spark, output.root))
+    assert rows(written) == [("athlete", f'1,"First Last","","{SITE}/new"')]
 
 
 def test_a_crawl_fails_at_its_limit_and_later_resumes_from_its_stored_state(spark, tmp_path):

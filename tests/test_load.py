@@ -11,6 +11,7 @@ from boutbook.operators.screening import row_balance
 from boutbook.plans.load import load_csv, load_snapshot, load_with_quarantine
 from boutbook.queries import audits, loads, loads_sql, steps
 from boutbook.reports.records import athlete_records
+from boutbook.sources import csv_tables
 from boutbook.sources.csv_tables import write_csv_tables
 from boutbook.sources.database import Database, embedded_database
 from boutbook.sources.snapshots import SnapshotFolder
@@ -203,6 +204,16 @@ def test_written_csv_loads_and_reads_back_unchanged(spark, tmp_path, target):
     assert bag(load_csv(f"{tmp_path}/csv", target).read("athlete")) == bag(athletes)
 
 
+@pytest.mark.parametrize("count", [0, 40])
+def test_every_csv_file_is_short_and_has_its_header(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr(csv_tables, "RECORDS_PER_FILE", 7)
+    table = spark.range(100, numPartitions=4).where(f"id >= {100 - count}")
+    version = write_csv_tables(TableStore(spark, str(tmp_path)), {"numbers": table})
+    files = [file.read_text().splitlines() for file in tmp_path.glob("tables/*/part-*")]
+    assert files and all(lines[0] == "id" and len(lines) <= 8 for lines in files)
+    assert bag(version.read("numbers")) == bag(table)
+
+
 def test_the_database_keeps_text_enforces_keys_and_survives_a_failed_refresh(spark):
     athletes = [(n, text, None, text) for n, text in enumerate([*TRICKY_TEXT, "y" * 100_000])]
     good = live(spark, athletes, [(1, 2020, "Cup", "Armbar")], [(1, 1, "W"), (2, 1, "L")])
