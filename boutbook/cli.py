@@ -63,10 +63,10 @@ def _load_database(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Extract, load and write the athlete report."""
+    """Extract, load, and publish the athlete report beside the live tables."""
     places = (SnapshotFolder(spark, args.snapshots), TableStore(spark, args.live))
     options = (args.run_date or date.today(), args.name, args.cap, args.strict)
-    refresh.refresh(_site(spark, args), *places, *options).write.parquet(args.output)
+    refresh.refresh(_site(spark, args), *places, *options)
 
 
 def _migrate(spark: SparkSession, args: Namespace) -> None:
@@ -110,7 +110,7 @@ _JOBS = {
     "load": (_load, "snapshots snapshot live --quarantine"),
     "load-csv": (_load_csv, "csv tables"),
     "load-database": (_load_database, "snapshots snapshot url"),
-    "refresh": (_refresh, f"pages snapshots live output --name --run-date {_CRAWL}"),
+    "refresh": (_refresh, f"pages snapshots live --name --run-date {_CRAWL}"),
     "migrate": (_migrate, "live --to --strict"),
     "report": (_report, "report tables output --method --strict"),
 }

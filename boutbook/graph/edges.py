@@ -8,11 +8,11 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boutbook.sources.scratch import materialize, materialize_measured
+from boutbook.sources.scratch import materialize_measured
 
+MAX_BROADCAST_EDGES = 200_000
 EDGES_PER_SHARD = 250_000
-MIN_EDGES_PER_PARTITION = 100_000
-MAX_EDGES_PER_PARTITION = 4_000_000
+EDGES_PER_PARTITION = 4_000_000
 
 # Shards grow with the graph so that it never has more hubs than this, which bounds the broadcast.
 MAX_HUBS = 100_000
@@ -25,7 +25,7 @@ def _with_shard_count(rows: DataFrame, hubs: DataFrame, end: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Edges:
-    """Rows with ``src`` and ``dst``, partitioned by ``src`` so that a pass doesn't move them.
+    """Rows with ``src`` and ``dst``, placed so that joining on ``src`` doesn't shuffle them.
 
     The edges of a hub are salted into shards, and the hub's value is copied to each.
     """
@@ -58,29 +58,30 @@ def _salted(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     return edges
 
 
-def _partition_count(edges: int, cores: int) -> int:
-    """One partition per core, unless that would make them very small or very large."""
-    fewest, most = edges // MAX_EDGES_PER_PARTITION, edges // MIN_EDGES_PER_PARTITION
-    return max(min(cores, most), fewest, 1)
+def _find_hubs(edges: DataFrame, count: int) -> DataFrame | None:
+    per_shard = max(EDGES_PER_SHARD, ceil(2 * count / MAX_HUBS))
+    degrees = edges.selectExpr("explode(array(src, dst)) AS id").groupBy("id").count()
+    sharded = degrees.selectExpr("id", f"ceil(count / {per_shard}) AS shards").where("shards > 1")
+    hubs, found = materialize_measured(sharded, hubs=F.count("*"))
+    return hubs if found["hubs"] else None
 
 
 @contextmanager
 def laid_out(edges: DataFrame) -> Iterator[Edges]:
-    """Cache edges for the length of a job. A lost partition is rebuilt from the frame given."""
-    degrees, size = materialize_measured(
-        edges.selectExpr("explode(array(src, dst)) AS id").groupBy("id").count(),
-        ends=F.expr("coalesce(sum(count), 0)"),
-        highest=F.expr("coalesce(max(count), 0)"),
-    )
-    per_shard = max(EDGES_PER_SHARD, ceil(size["ends"] / MAX_HUBS))
-    hubs, keys = None, ["src"]
-    if size["highest"] > per_shard:
-        sharded = degrees.selectExpr("id", f"ceil(count / {per_shard}) AS shards")
-        hubs = materialize(sharded.where("shards > 1"))
-        edges, keys = _salted(edges, hubs), ["src", "src_shard"]
+    """Hold edges ready for the length of a job: broadcast if they are few, else cached.
+
+    They are stored first, so a cached partition that is lost can be rebuilt.
+    """
+    edges, size = materialize_measured(edges, rows=F.count("*"))
+    if size["rows"] <= MAX_BROADCAST_EDGES:
+        yield Edges(F.broadcast(edges), None)
+        return
 
+    hubs, keys = _find_hubs(edges, size["rows"]), ["src"]
+    if hubs is not None:
+        edges, keys = _salted(edges, hubs), ["src", "src_shard"]
     cores = edges.sparkSession.sparkContext.defaultParallelism
-    partitions = _partition_count(size["ends"] // 2, cores)
+    partitions = max(cores, size["rows"] // EDGES_PER_PARTITION)
     rows = edges.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
     try:
         # Plans can rely on the partitioning and size of a cache only once it is filled.

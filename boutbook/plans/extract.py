@@ -44,12 +44,19 @@ class StoredSite:
     def rows(self) -> DataFrame:
         return sound_rows(self.records())
 
+    def fingerprint(self) -> str:
+        """A text that changes with the layout, the roster or the set of fetches."""
+        roster = self.roster_pages.selectExpr("xxhash64(page_no, html) AS hashed")
+        log = self.fetches.selectExpr("xxhash64(fetch_id, fetched_at) AS hashed")
+        total = roster.union(log).selectExpr("sum(CAST(hashed AS decimal(28)))").first()[0]
+        return f"{self.layout} {total}"
+
 
 class SiteCrawl:
     """One crawl of a stored site, with its progress kept in a folder.
 
     The parsed pages are stored first, then each finished step of following links. A crawl that is
-    started again on the same folder goes on from there.
+    started again on the same folder goes on from there, unless the site has changed meanwhile.
     """
 
     def __init__(self, site: StoredSite, folder: str, cap: int | None = None):
@@ -58,22 +65,25 @@ class SiteCrawl:
         self._spark = site.fetches.sparkSession
         self._folder = folder if cap is None else f"{folder}/cap-{cap}"
 
-    def _store(self, name: str) -> TableStore:
-        return TableStore(self._spark, f"{self._folder}/{name}")
-
     @cached_property
     def _parsed(self) -> Version:
-        store, site = self._store("parsed"), self._site
-        if (version := store.current()).exists:
+        store, site = TableStore(self._spark, f"{self._folder}/parsed"), self._site
+        version = store.current()
+        if version.exists and version.notes["site"] == site.fingerprint():
             return version
 
         def write_roster() -> StoredTable:
             return store.write("roster", roster_entries(site.roster_pages, site.layout))
 
-        writes = {"roster": write_roster}
+        actions = {"site": site.fingerprint, "roster": write_roster}
         if self._cap is None or self._cap >= SMALL_CAP_SHARE * site.fetches.count():
-            writes["records"] = partial(store.write, "records", site.records())
-        return store.publish(run_together(self._spark, writes), after=version)
+            actions["records"] = partial(store.write, "records", site.records())
+        done = run_together(self._spark, actions)
+        notes = {"site": done.pop("site")}
+        return store.publish(done, notes, after=version)
+
+    def _store(self, name: str) -> TableStore:
+        return TableStore(self._spark, f"{self._folder}/{name}-{self._parsed.number}")
 
     @property
     def roster(self) -> DataFrame:

@@ -10,6 +10,8 @@ from boutbook.reports.records import athlete_records
 from boutbook.sources.snapshots import SnapshotFolder, snapshot_name
 from boutbook.sources.store import TableStore
 
+REPORT = "monthly_report"
+
 
 def refresh(
     site: StoredSite,
@@ -20,7 +22,7 @@ def refresh(
     cap: int | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Rebuild the live tables and return the athlete records that they now give.
+    """Rebuild the live tables and publish the athlete records beside them as ``REPORT``.
 
     A finished snapshot with the run's name is loaded as it is, so a restart doesn't crawl again.
     Faulty rows are quarantined; in strict mode a faulty snapshot is refused instead.
@@ -29,4 +31,5 @@ def refresh(
     if not snapshots.is_finished(name):
         extract_snapshot(site, snapshots, name, cap)
     load = load_snapshot if strict else load_with_quarantine
-    return athlete_records(load(snapshots, name, live).tables())
+    loaded = load(snapshots, name, live)
+    return live.amend(loaded, {REPORT: athlete_records(loaded.tables())}).read(REPORT)

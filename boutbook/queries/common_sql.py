@@ -1,5 +1,6 @@
 """Pieces of DuckDB SQL that several expected results share."""
 
+# A finish is any method but these scores, overtime results, decisions and placeholders.
 FINISH = """(method NOT LIKE 'Pts:%' AND method NOT LIKE 'EBI%' AND method NOT IN
     ('N/A', 'Points', 'DQ', 'Referee Decision', 'Adv', 'Pen', '---', 'Advantages'))"""
 

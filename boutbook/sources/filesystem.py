@@ -10,7 +10,13 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._fs = self._path(location).getFileSystem(self._settings)
+
+    def uri(self, location: str) -> str:
+        """Any location in full, so that it doesn't depend on a working directory."""
+        path = self._path(location)
+        return path.getFileSystem(self._settings).makeQualified(path).toString()
 
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those matching a glob."""

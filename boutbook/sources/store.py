@@ -77,13 +77,26 @@ class TableStore:
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
 
+    def _to_marker(self, table: StoredTable) -> dict[str, Any]:
+        """Paths inside the store are noted relative to it, so that it can be moved or copied."""
+        inside = f"{self.root}/"
+        paths = [
+            f"./{path.removeprefix(inside)}" if path.startswith(inside) else self._files.uri(path)
+            for path in table.paths
+        ]
+        return asdict(table.with_paths(paths))
+
+    def _from_marker(self, entry: dict[str, Any]) -> StoredTable:
+        paths = [self.root + path[1:] if path.startswith("./") else path for path in entry["paths"]]
+        return StoredTable(**entry).with_paths(paths)
+
     def current(self) -> Version:
         """The version in force; number 0, without tables, if nothing is published yet."""
         marker = self._files.last_match(f"{self.root}/versions/*.json")
         if marker is None:
             return Version(self.spark)
         content = json.loads(self._files.read_text(marker))
-        stored = {name: StoredTable(**table) for name, table in content["tables"].items()}
+        stored = {name: self._from_marker(table) for name, table in content["tables"].items()}
         return Version(self.spark, content["number"], stored, content["notes"])
 
     def new_path(self, name: str) -> str:
@@ -112,7 +125,7 @@ class TableStore:
         version = Version(self.spark, number, stored, dict(notes or {}))
         content = {
             "number": number,
-            "tables": {name: asdict(table) for name, table in stored.items()},
+            "tables": {name: self._to_marker(table) for name, table in stored.items()},
             "notes": version.notes,
         }
         try:

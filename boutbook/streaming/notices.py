@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 REFUSED = "refused_notices"
 
 _NAME = "coalesce(snapshot, '')"
-_AGE = "array(unix_micros(finished_at), event_id)"
+_RECENCY = "array(unix_micros(finished_at), event_id)"
 
 
 def _tables_for(source: SnapshotSource, name: str | None) -> Tables:
@@ -30,8 +30,10 @@ def _tables_for(source: SnapshotSource, name: str | None) -> Tables:
         raise LoadRefused(name, {"unfinished_snapshot": 1}) from error
 
 
-def _newer_than(age: list[int] | None) -> Column:
-    return F.lit(True) if age is None else F.expr(f"{_AGE} > array({age[0]:d}L, {age[1]:d}L)")
+def _newer_than(recency: list[int] | None) -> Column:
+    if recency is None:
+        return F.lit(True)
+    return F.expr(f"{_RECENCY} > array({recency[0]:d}L, {recency[1]:d}L)")
 
 
 def _with_reasons(notices: DataFrame, reasons: dict[str, str]) -> DataFrame:
@@ -39,6 +41,12 @@ def _with_reasons(notices: DataFrame, reasons: dict[str, str]) -> DataFrame:
     return notices.distinct().withColumn("reason", by_name[F.expr(_NAME)])
 
 
+def _newest_first(notices: DataFrame) -> list[Row]:
+    """The name and ``recency`` of each snapshot's latest notice: one row per snapshot."""
+    latest = notices.groupBy(F.expr(_NAME)).agg(F.expr(f"max({_RECENCY}) AS recency"))
+    return sorted(latest.collect(), key=lambda row: row.recency, reverse=True)
+
+
 def apply_notices(source: SnapshotSource, live: TableStore, notices: DataFrame) -> None:
     """Publish the newest acceptable snapshot that some notices name.
 
@@ -47,30 +55,22 @@ def apply_notices(source: SnapshotSource, live: TableStore, notices: DataFrame)
     the tables, so a notice that comes again, or is replayed after a restart, does nothing.
     """
     version = live.current()
-    notes = dict(version.notes)
+    tables, notes, reasons, refusals = version.stored, version.notes, {}, {}
     if REFUSED in version.stored:
+        refusals[REFUSED] = version.stored[REFUSED]
         notices = notices.join(version.read(REFUSED), "event_id", "left_anti")
-    candidates = (
-        notices.where(_newer_than(notes.get("notice")))
-        .groupBy(F.expr(_NAME))
-        .agg(F.expr(f"max({_AGE}) AS age"))
-    )
-    changes, reasons = {}, {}
-    # One row per snapshot.
-    for name, age in sorted(candidates.collect(), key=lambda row: row.age, reverse=True):
+    for name, recency in _newest_first(notices.where(_newer_than(notes.get("notice")))):
         try:
-            changes = _tables_for(source, name).by_name()
+            tables, notes = _tables_for(source, name).by_name(), {"source": name, "notice": recency}
+            break
         except LoadRefused as refusal:
             log.warning("%s", refusal)
             reasons[name] = str(refusal)
-        else:
-            notes |= {"source": name, "notice": age}
-            break
     if reasons:
         refused = _with_reasons(notices.where(_newer_than(notes.get("notice"))), reasons)
-        changes[REFUSED] = version.extended(REFUSED, live.write(REFUSED, refused))
-    if changes:
-        live.amend(version, changes, notes)
+        refusals[REFUSED] = version.extended(REFUSED, live.write(REFUSED, refused))
+    if reasons or notes != version.notes:
+        live.publish(tables | refusals, notes, after=version)
 
 
 def follow_notices(

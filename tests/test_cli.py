@@ -1,7 +1,9 @@
 """The jobs, driven as an operator would."""
 
 from boutbook.cli import main
+from boutbook.plans.refresh import REPORT
 from boutbook.sources.database import embedded_database
+from boutbook.sources.store import TableStore
 from tests.support.frames import rows
 from tests.support.made_up import (
     START,
@@ -33,7 +35,7 @@ def test_every_route_from_pages_to_the_report_agrees(spark, tmp_path, capsys):
     run(f"extract-csv {pages} ./files")
     run("load-csv ./files ./csv")
     run("report chart ./csv ./out/csv")
-    run(f"refresh {pages} ./snapshots ./monthly ./out/monthly --name 2025-07-08")
+    run(f"refresh {pages} ./snapshots ./monthly --name 2025-07-08")
     with embedded_database(spark) as database:
         run(f"load-database ./snapshots 2025-07-08 {database.url}")
         run(f"report records {database.url} ./out/database")
@@ -41,6 +43,7 @@ def test_every_route_from_pages_to_the_report_agrees(spark, tmp_path, capsys):
         run(f"load-csv ./files {database.url}")
         run(f"report records {database.url} ./out/csv-database")
     reported = rows(spark.read.parquet(f"{tmp_path}/out/*"))
+    reported += rows(TableStore(spark, f"{tmp_path}/monthly").current().read(REPORT))
     assert reported == [("First Last", 1, 2, 0, 3, 66.67, 0.0)] * 5
 
 

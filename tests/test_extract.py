@@ -144,10 +144,15 @@ def test_a_second_csv_extract_replaces_the_first(spark, tmp_path):
 def test_a_crawl_fails_at_its_limit_and_later_resumes_from_its_stored_state(spark, tmp_path):
     with pytest.raises(NotConverged):
         SiteCrawl(chain_site(spark, 5), str(tmp_path)).urls(max_rounds=2)
-    finished = set(tmp_path.glob("urls/tables/*"))
-    resumed = SiteCrawl(site_of(spark, [], {}), str(tmp_path)).urls(max_rounds=4)
+    finished = set(tmp_path.glob("*/tables/*"))
+    resumed = SiteCrawl(chain_site(spark, 5), str(tmp_path)).urls(max_rounds=4)
     assert sorted(rows(resumed)) == [(f"{SITE}/{n}", n) for n in range(5)]
-    assert len(set(tmp_path.glob("urls/tables/*")) - finished) == 2
+    assert len(set(tmp_path.glob("*/tables/*")) - finished) == 2
+
+
+def test_a_crawl_starts_over_if_the_site_has_changed(spark, tmp_path):
+    assert SiteCrawl(chain_site(spark, 1), str(tmp_path)).urls().count() == 1
+    assert SiteCrawl(chain_site(spark, 2), str(tmp_path)).urls().count() == 2
 
 
 def test_pruning_the_links_of_a_long_crawl_changes_nothing(spark, awkward_dir, monkeypatch):

@@ -19,6 +19,8 @@ from tests.support.frames import bag, fought, live, rows, sql_rows
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
 def data_dir(request, monkeypatch) -> str:
     if request.param == "awkward_dir":
+        # The few edges are treated like those of a large graph with hubs.
+        monkeypatch.setattr(edges, "MAX_BROADCAST_EDGES", 0)
         monkeypatch.setattr(edges, "EDGES_PER_SHARD", 12)
     return request.getfixturevalue(request.param)
 

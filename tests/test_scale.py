@@ -54,7 +54,8 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, capsys, key_typ
 
 def test_the_edges_of_a_hub_are_spread_over_partitions(spark, monkeypatch):
     monkeypatch.setattr(edges, "EDGES_PER_SHARD", 50)
-    monkeypatch.setattr(edges, "MAX_EDGES_PER_PARTITION", 500)
+    monkeypatch.setattr(edges, "EDGES_PER_PARTITION", 500)
+    monkeypatch.setattr(edges, "MAX_BROADCAST_EDGES", 0)
     star = spark.range(1, 4001).selectExpr("0L AS src", "id AS dst")
     with edges.laid_out(star) as laid:
         sent = laid.with_source(frame(spark, "id bigint, value int", [(0, 1)]))

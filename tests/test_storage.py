@@ -1,5 +1,6 @@
 """Publishing tables together, snapshots, migrations and changes between loads."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -42,6 +43,13 @@ def test_a_reader_keeps_its_version_and_a_stale_writer_is_turned_away(spark, sto
     assert store.current() == second
 
 
+def test_a_copied_store_reads_its_own_files(spark, tmp_path):
+    TableStore(spark, f"{tmp_path}/here").publish({"one": spark.range(1)})
+    shutil.copytree(tmp_path / "here", tmp_path / "there")
+    copied = TableStore(spark, f"{tmp_path}/there").current().read("one")
+    assert copied.count() == 1 and all("/there/" in file for file in copied.inputFiles())
+
+
 def test_reading_an_unpublished_table_says_so(store):
     with pytest.raises(BoutbookError, match="no table 'athlete'"):
         store.current().tables()
