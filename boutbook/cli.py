@@ -14,7 +14,7 @@ from boutbook.reports import charts, records, submissions
 from boutbook.session import build_session
 from boutbook.sources.catalog import read_table
 from boutbook.sources.database import Database
-from boutbook.sources.snapshots import SnapshotFolder
+from boutbook.sources.snapshots import PlainSnapshots, SnapshotFolder, SnapshotSource
 from boutbook.sources.store import TableStore
 
 _REPORTS = {
@@ -30,6 +30,10 @@ def _site(spark: SparkSession, args: Namespace) -> extract.StoredSite:
     return extract.StoredSite(*tables, Site(args.base_url))
 
 
+def _snapshots(spark: SparkSession, args: Namespace) -> SnapshotSource:
+    return (PlainSnapshots if args.plain else SnapshotFolder)(spark, args.snapshots)
+
+
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Crawl the stored pages into a Parquet snapshot and print its name."""
     site, snapshots = _site(spark, args), SnapshotFolder(spark, args.snapshots)
@@ -38,14 +42,17 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 
 def _extract_csv(spark: SparkSession, args: Namespace) -> None:
-    """Crawl the stored pages into CSV files."""
-    extract.extract_csv(_site(spark, args), TableStore(spark, args.csv), args.cap, args.strict)
+    """Crawl the stored pages into CSV files and print the folder of each table."""
+    output = TableStore(spark, args.csv)
+    version = extract.extract_csv(_site(spark, args), output, args.cap, args.strict)
+    for name, table in version.stored.items():
+        print(name, *table.paths)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace the live tables with a snapshot."""
     job = load.load_with_quarantine if args.quarantine else load.load_snapshot
-    job(SnapshotFolder(spark, args.snapshots), args.snapshot, TableStore(spark, args.live))
+    job(_snapshots(spark, args), args.snapshot, TableStore(spark, args.live))
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
@@ -58,8 +65,7 @@ def _load_csv(spark: SparkSession, args: Namespace) -> None:
 
 def _load_database(spark: SparkSession, args: Namespace) -> None:
     """Replace the tables of a database with the sound rows of a snapshot."""
-    snapshots = SnapshotFolder(spark, args.snapshots)
-    load.load_database(snapshots, args.snapshot, Database(spark, args.url))
+    load.load_database(_snapshots(spark, args), args.snapshot, Database(spark, args.url))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -97,6 +103,7 @@ _ARGUMENTS = {
     "--cap": {"type": int, "help": "read the pages of only this many athletes"},
     "--method": {"default": submissions.DEFAULT_METHOD, "help": "method of the specialists"},
     "--name": {"help": "name of the snapshot (default: the run date)"},
+    "--plain": {"action": "store_true", "help": "read <snapshot>/<table>.parquet, unversioned"},
     "--quarantine": {"action": "store_true", "help": "set faulty rows aside and load the rest"},
     "--run-date": {"type": date.fromisoformat, "help": "YYYY-MM-DD (default: today)"},
     "--strict": {"action": "store_true", "help": "fail on faulty rows or an empty report"},
@@ -107,9 +114,9 @@ _CRAWL = "--base-url --cap --strict"
 _JOBS = {
     "extract": (_extract, f"pages snapshots --name --run-date {_CRAWL}"),
     "extract-csv": (_extract_csv, f"pages csv {_CRAWL}"),
-    "load": (_load, "snapshots snapshot live --quarantine"),
+    "load": (_load, "snapshots snapshot live --plain --quarantine"),
     "load-csv": (_load_csv, "csv tables"),
-    "load-database": (_load_database, "snapshots snapshot url"),
+    "load-database": (_load_database, "snapshots snapshot url --plain"),
     "refresh": (_refresh, f"pages snapshots live --name --run-date {_CRAWL}"),
     "migrate": (_migrate, "live --to --strict"),
     "report": (_report, "report tables output --method --strict"),

@@ -1,4 +1,4 @@
-"""Cutting pages into table rows and cells: the one step that runs in Python, inside tasks.
+"""Cutting pages into table rows and cells. This runs in Python, inside tasks.
 
 Spark's XML functions reject real-world HTML, and a general HTML parser spends most of its time on
 elements that hold no data. Here Arrow splits whole batches at the few tags that matter. Any input
@@ -34,6 +34,13 @@ _HIDDEN = r"<!--.*?(?:-->|$)|<script[\s/>].*?(?:</script\s*>|$)|<style[\s/>].*?(
 _BRACKET_IN_VALUE = r"""<[a-zA-Z][^<>]*=\s*(?:"[^"]*[<>]|'[^']*[<>])"""
 _HIDDEN_OR_TAG = _pattern(rf"""{_HIDDEN}|<([a-z](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)""")
 
+# Python refuses to convert thousands of digits, and no character has such a number.
+_ENDLESS_REFERENCE = _pattern(r"&#[0-9]{600,}")
+
+
+def _decode(text: str) -> str:
+    return unescape(_ENDLESS_REFERENCE.sub("&#0", text)) if "&" in text else text
+
 
 def _except_where(
     pattern: str, read: Callable[[str], str | None], markup: pa.Array, usual: pa.Array
@@ -59,7 +66,7 @@ def _real_markup(pages: pa.Array) -> pa.Array:
 def _attribute(attributes: str, wanted: str) -> str | None:
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
-            return unescape("".join(spellings))
+            return _decode("".join(spellings))
     return None
 
 
@@ -98,12 +105,13 @@ def _first(pattern: str, markup: pa.Array) -> pa.Array:
     return pc.struct_field(pc.extract_regex(markup, f"(?is){pattern}"), "found")
 
 
-def _texts(markup: pa.Array) -> pa.Array:
-    def decode(value: str) -> str:
-        return "".join(map(unescape, _ANY_TAG.split(value)))
+def _text(markup: str) -> str:
+    return "".join(map(_decode, _ANY_TAG.split(markup)))
+
 
+def _texts(markup: pa.Array) -> pa.Array:
     stripped = pc.replace_substring_regex(markup, _ANY_TAG.pattern, "")
-    return _except_where("&", decode, markup, stripped)
+    return _except_where("&", _text, markup, stripped)
 
 
 def _first_spans(cells: pa.Array) -> pa.Array:

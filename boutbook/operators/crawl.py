@@ -30,6 +30,10 @@ class Crawl:
     athletes: DataFrame
     readers: DataFrame
 
+    def read(self, rows: DataFrame) -> DataFrame:
+        """The rows that stand on the readers' pages."""
+        return skew_join(rows, self.readers.select("url").distinct(), "url", "left_semi")
+
 
 def reachable_urls(
     roster: DataFrame, rows: DataFrame, state: TableStore, max_rounds: int | None = None
@@ -38,7 +42,7 @@ def reachable_urls(
     links = rows.where("opponent_url IS NOT NULL").selectExpr("url AS page", "opponent_url AS url")
 
     def follow(progress: Progress) -> DataFrame:
-        linked = links.join(progress.frontier.selectExpr("url AS page"), "page", "left_semi")
+        linked = skew_join(links, progress.frontier.selectExpr("url AS page"), "page", "left_semi")
         unseen = linked.select("url").distinct().join(progress.reached, "url", "left_anti")
         return unseen.withColumn("crawl_round", F.lit(progress.next_level))
 
@@ -71,7 +75,7 @@ def as_readers(athletes: DataFrame) -> DataFrame:
 
 def _first_sightings(rows: DataFrame, readers: DataFrame) -> DataFrame:
     """The ``trail`` and ``name`` of each opponent's first mention on the readers' pages."""
-    sightings = with_opponent_identity(rows.join(readers.where(has_profile()), "url"))
+    sightings = with_opponent_identity(skew_join(rows, readers.where(has_profile()), "url"))
     first = F.expr("min(struct(trail, row_idx, opponent_name)) AS first")
     return (
         sightings.groupBy(*IDENTITY)
@@ -145,7 +149,7 @@ def count_sightings(crawl: Crawl, rows: DataFrame) -> DataFrame:
     """The crawl's athletes with ``sightings``: how often a reader saw them as an opponent."""
     readings = crawl.readers.groupBy("url").agg(F.count("*").alias("readings"))
     seen = (
-        with_opponent_identity(rows.join(readings, "url"))
+        with_opponent_identity(skew_join(rows, readings, "url"))
         .groupBy(*IDENTITY)
         .agg(F.sum("readings").alias("sightings"))
         .join(identity_index(crawl.athletes), list(IDENTITY))
@@ -175,7 +179,7 @@ def mirrored_results(rows: DataFrame) -> DataFrame:
 
 def site_tables(crawl: Crawl, rows: DataFrame) -> Tables:
     """The three snapshot tables that a crawl yields."""
-    read = rows.join(crawl.readers.select("url").distinct(), "url", "left_semi")
+    read = crawl.read(rows)
     name_only = crawl.athletes.where(~has_profile()).selectExpr("name", "id AS athlete_id")
     mirrored = skew_join(mirrored_results(read), name_only, "name").drop("name")
     return Tables(

@@ -112,9 +112,8 @@ class SiteCrawl:
         """
         crawl = self.athletes()
         records = self.records(crawl.readers)
-        read = records.join(crawl.readers.select("url").distinct(), "url", "left_semi")
         roster = self._parsed.read("roster").withColumnRenamed("id", "row_idx")
-        seen = union_all(rows.select("url", "row_idx", "error") for rows in (roster, read))
+        seen = union_all([roster, crawl.read(records)]).select("url", "row_idx", "error")
         if strict:
             require_no_errors(seen)
         return site_tables(crawl, sound_rows(records)), malformed_rows(seen)

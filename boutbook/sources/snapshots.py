@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from boutbook.concurrency import run_together
 from boutbook.errors import UnfinishedSnapshot
 from boutbook.schemas import SNAPSHOT
+from boutbook.sources.filesystem import FileSystem
 from boutbook.sources.scratch import scratch_folder
 from boutbook.sources.store import StoredTable, TableStore
 from boutbook.tables import Tables, stack
@@ -39,6 +40,21 @@ class SnapshotArchive:
         return Tables(*(table.where(wanted).drop("snapshot") for table in self.tables))
 
 
+@dataclass(frozen=True)
+class PlainSnapshots:
+    """Snapshots that another tool wrote as ``<root>/<name>/<table>.parquet``, without a marker."""
+
+    spark: SparkSession
+    root: str
+
+    def read(self, name: str) -> Tables:
+        paths = {table: f"{self.root}/{name}/{table}.parquet" for table in SNAPSHOT}
+        if not all(map(FileSystem(self.spark, self.root).last_match, paths.values())):
+            raise UnfinishedSnapshot(f"{self.root} lacks a table of snapshot {name!r}")
+        stored = (StoredTable([path], SNAPSHOT[table]) for table, path in paths.items())
+        return Tables(*(table.read(self.spark) for table in stored))
+
+
 @dataclass(frozen=True)
 class SnapshotFolder:
     """Snapshots side by side, one subfolder per name. A snapshot is finished once published."""

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from boutbook.errors import LoadRefused
+from boutbook.errors import LoadRefused, UnfinishedSnapshot
 from boutbook.operators.screening import row_balance
 from boutbook.plans.load import load_csv, load_snapshot, load_with_quarantine
 from boutbook.queries import audits, loads, loads_sql, steps
@@ -14,7 +14,7 @@ from boutbook.reports.records import athlete_records
 from boutbook.sources import csv_tables
 from boutbook.sources.csv_tables import write_csv_tables
 from boutbook.sources.database import Database, embedded_database
-from boutbook.sources.snapshots import SnapshotFolder
+from boutbook.sources.snapshots import PlainSnapshots, SnapshotFolder
 from boutbook.sources.store import TableStore
 from tests.support import by_hand
 from tests.support.frames import assert_matches_sql, bag, live, rows, snapshot, sql_rows
@@ -54,6 +54,15 @@ def test_a_load_casts_and_numbers_and_can_be_repeated(spark, tmp_path, target):
         assert sorted(rows(tables.performance.select("id"))) == [(1,), (2,), (3,)]
 
 
+def test_plain_parquet_files_load_once_all_three_are_there(spark, tmp_path, target):
+    source = PlainSnapshots(spark, str(tmp_path))
+    for name, table in OneSnapshot(spark).tables.by_name().items():
+        with pytest.raises(UnfinishedSnapshot):
+            load_snapshot(source, "july", target)
+        table.write.parquet(f"{tmp_path}/july/{name}.parquet")
+    assert bag(load_snapshot(source, "july", target).read("athlete")) == bag(ATHLETES)
+
+
 @pytest.mark.parametrize(
     ("change", "faults"),
     [

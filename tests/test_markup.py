@@ -36,6 +36,7 @@ def cell(content: str) -> tuple:
         ("", ("", None, False, None)),
         (" a < b > c ", (" a < b > c ", None, False, None)),
         ("&amp;lt; &#x1F94B; &Omega; &copy &nope;", ("&lt; 🥋 Ω © &nope;", None, False, None)),
+        pytest.param(f"&#{'9' * 5000};", ("\N{REPLACEMENT CHARACTER}", None, False, None), id="9s"),
         ("&am<b>p;</b>", ("&amp;", None, False, None)),
         ("<span></span><span>late</span>", ("late", "", False, None)),
         ("<span><span>A</span> B</span> C", ("A B C", "A B", False, None)),

@@ -23,7 +23,9 @@ DELIVERIES = 3
 def arrive(inbox: Path, table: str, rows_in_file) -> None:
     folder = inbox / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows_in_file, folder / f"{len(list(folder.iterdir()))}.parquet")
+    # A running stream must never see half a file, so it gets its name only when complete.
+    pq.write_table(rows_in_file, inbox / "arriving")
+    (inbox / "arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize(
@@ -61,6 +63,20 @@ def test_restarts_and_a_replayed_batch_give_the_batch_answer(
     assert_matches_sql(job.table(), awkward_dir, sql)
 
 
+def test_a_running_stream_takes_files_as_they_come(spark, awkward_dir, tmp_path):
+    everything = pq.read_table(f"{awkward_dir}/athlete_pages.parquet")
+    arrive(tmp_path, "athlete_pages", everything[:50])
+    job = fetches.FetchHealth(TableStore(spark, f"{tmp_path}/store"))
+    running = job.start(stream_table(spark, str(tmp_path), "athlete_pages"), "100 milliseconds")
+    try:
+        running.processAllAvailable()
+        arrive(tmp_path, "athlete_pages", everything)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_sql(job.table(), awkward_dir, streams_sql.STREAM_FETCH_HEALTH)
+
+
 def test_unusable_rows_are_quarantined_once(spark, awkward_dir, tmp_path):
     job = fetches.LatestMatches(TableStore(spark, str(tmp_path)))
     for batch_id in range(2):
