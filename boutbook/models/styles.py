@@ -54,7 +54,8 @@ def _assign_styles(shares: DataFrame, styles: int, seed: int) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list(struct(axis, share))) AS by_axis"))
         .select("athlete_id", array_to_vector(coordinates).alias("features"))
     )
-    learner = KMeans(k=styles, seed=seed, maxIter=100, tol=1e-6, predictionCol="style_id")
+    # The default solver fails when there are fewer different profiles than styles.
+    learner = KMeans(k=styles, seed=seed, maxIter=100, solver="row", predictionCol="style_id")
     return materialize(learner.fit(points).transform(points).drop("features"))
 
 

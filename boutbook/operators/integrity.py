@@ -27,11 +27,13 @@ def _parent_keys(snapshot: Tables, scope: Sequence[str]) -> DataFrame:
 
 def _references(snapshot: Tables, scope: Sequence[str]) -> DataFrame:
     """Two rows per performance, with the ``id`` it refers to and how that was ``written``."""
-    return cast_performances(snapshot.performance).selectExpr(
-        *scope,
-        """stack(2, 'athlete', athlete_id, string(athlete_id), NULL,
-                    'match', match_id, match_id_text, error) AS (parent, id, written, error)""",
+    to_athletes = snapshot.performance.selectExpr(
+        *scope, "'athlete' AS parent", "athlete_id AS id", "string(athlete_id) AS written"
     )
+    to_matches = cast_performances(snapshot.performance).selectExpr(
+        *scope, "'match' AS parent", "match_id AS id", "match_id_text AS written", "error"
+    )
+    return union_all([to_athletes, to_matches])
 
 
 def key_violations(snapshot: Tables, scope: Sequence[str] = ()) -> DataFrame:

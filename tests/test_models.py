@@ -16,7 +16,7 @@ from boutbook.queries.common_sql import FINISH, history
 from boutbook.queries.graph_sql import BOUTS
 from boutbook.sources.catalog import live_tables
 from tests.support.by_hand import edit_distance
-from tests.support.frames import bag, frame, live, rows, sql_rows
+from tests.support.frames import bag, fought, frame, live, rows, sql_rows
 
 FINISH_WINS = f"""
 SELECT id, method, year FROM {history()} WHERE url <> '' AND result = 'W' AND {FINISH}"""
@@ -89,6 +89,11 @@ def test_styles_are_tight_clusters_with_exact_distances(spark, request, folder):
     assert (distance**2).sum() <= 0.7 * ((profiles - profiles.mean(0)) ** 2).sum()
 
 
+def test_there_may_be_fewer_athletes_than_styles(spark):
+    tables = fought(spark, [(1, 3), (2, 3)] * 10)
+    assert sorted(rows(styles.cluster_styles(tables))) == [(1, 10, 0, 0.0), (2, 10, 0, 0.0)]
+
+
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
 def test_suggestions_are_new_and_beat_popularity(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -61,6 +62,12 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert first != second and second.startswith(shared.rstrip("/"))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(BoutbookError, match=CHECKPOINT_SETTING):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "x")
+
+
 def test_reusing_a_snapshot_name_replaces_only_that_snapshot(spark, tmp_path):
     folder = SnapshotFolder(spark, str(tmp_path / "snapshots"))
     for name in ("a", "../a"):
