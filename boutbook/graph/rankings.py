@@ -1,19 +1,13 @@
-"""Three ways to tell how good athletes are from whom they beat."""
+"""Two all-time measures of how good athletes are, from whom they beat."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boutbook.graph.bouts import decided, from_both_sides, meetings, totals
+from boutbook.graph.bouts import decided, meetings, totals
 from boutbook.graph.edges import laid_out
 from boutbook.graph.fixed_point import solve
 from boutbook.operators.skew import skew_join
-from boutbook.sources.scratch import materialize, materialize_measured
-from boutbook.tables import union_all
-
-STARTING_RATING = 1500.0
-RATING_SCALE = 400
-POINTS_PER_BOUT = 32
-FULL_WEIGHT_BOUTS = 10
+from boutbook.sources.scratch import materialize
 
 _PRESTIGE_STEPS_PER_PASS = 6
 _STRENGTH_STEPS_PER_PASS = 2
@@ -95,50 +89,3 @@ def strengths(bouts: DataFrame, tolerance: float = 5e-3) -> DataFrame:
 
     fitted = logs.selectExpr("id AS athlete_id", "exp(value) AS strength")
     return records.select("athlete_id", "wins", "losses").join(fitted, "athlete_id")
-
-
-def _play_season(ratings: DataFrame, season: DataFrame) -> DataFrame:
-    """Everyone's rating after one year's meetings. The idle keep theirs, with a null ``year``."""
-    own = ratings.selectExpr("athlete_id", "rating_after AS own")
-    rivals = ratings.selectExpr("athlete_id AS opponent_id", "rating_after AS rival")
-    faced = skew_join(skew_join(season, own, "athlete_id", "left"), rivals, "opponent_id", "left")
-    before, against = (f"coalesce({rating}, {STARTING_RATING}D)" for rating in ("own", "rival"))
-    surprise = f"sum(score - bouts / (1 + pow(10, ({against} - {before}) / {RATING_SCALE})))"
-    weight = f"{POINTS_PER_BOUT} * least(1D, {FULL_WEIGHT_BOUTS} / sum(bouts))"
-    return (
-        union_all([faced, own])
-        .groupBy("athlete_id")
-        .agg(
-            F.expr("max(year) AS year"),
-            F.expr("sum(bouts) AS bouts"),
-            F.expr(f"max({before}) AS rating_before"),
-            F.expr(f"max({before}) + coalesce({weight} * {surprise}, 0) AS rating_after"),
-        )
-    )
-
-
-def elo_by_year(bouts: DataFrame) -> DataFrame:
-    """Each athlete's Elo rating before and after every year in which they won, lost or drew.
-
-    Matches have no dates, so all bouts of a year are judged by the ratings that it began with. A
-    year with very many bouts moves a rating no further than ``FULL_WEIGHT_BOUTS`` could.
-    """
-    rated = from_both_sides(bouts.where("year IS NOT NULL AND (drawn OR winner_id IS NOT NULL)"))
-    seasons, calendar = materialize_measured(
-        rated.groupBy("year", "athlete_id", "opponent_id")
-        .agg(
-            F.expr("count(*) AS bouts"),
-            F.expr("count_if(winner_id = athlete_id) + count_if(drawn) / 2 AS score"),
-        )
-        # Stored in this order, one year is read without touching the others.
-        .repartitionByRange("year", "athlete_id", "opponent_id"),
-        years=F.collect_set("year"),
-    )
-    ratings = bouts.sparkSession.range(0).selectExpr(
-        "id AS athlete_id", "0 AS year", "0L AS bouts", "0D AS rating_before", "0D AS rating_after"
-    )
-    history = [ratings]
-    for year in sorted(calendar["years"]):
-        ratings = materialize(_play_season(ratings, seasons.where(f"year = {year}")))
-        history.append(ratings)
-    return union_all(history).where("year IS NOT NULL")

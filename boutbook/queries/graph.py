@@ -6,6 +6,7 @@ from boutbook.graph import rankings, reach, rivals
 from boutbook.graph.bouts import find_bouts
 from boutbook.graph.brackets import placings, rebuild_brackets
 from boutbook.graph.circuits import find_circuits
+from boutbook.graph.elo import elo_by_year
 from boutbook.sources.catalog import live_tables
 from boutbook.sources.store import scratch_store
 
@@ -62,7 +63,7 @@ def paired_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings season by season, in which beating the strong counts for more."""
-    return rankings.elo_by_year(_bouts(spark, data_dir))
+    return elo_by_year(_bouts(spark, data_dir))
 
 
 def rebuild_tournament_brackets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from boutbook.graph import edges, fixed_point, rankings, reach, rivals
 from boutbook.graph.bouts import find_bouts
 from boutbook.graph.brackets import placings, rebuild_brackets
 from boutbook.graph.circuits import find_circuits
+from boutbook.graph.elo import elo_by_year
 from boutbook.queries import graph
 from boutbook.queries.graph_sql import BOUTS
 from tests.support.frames import bag, fought, live, rows, sql_rows
@@ -179,13 +180,7 @@ def test_a_bracket_follows_winners_to_the_final(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [
-        rankings.prestige,
-        rankings.strengths,
-        rankings.elo_by_year,
-        find_circuits,
-        rivals.similar_schedules,
-    ],
+    [rankings.prestige, rankings.strengths, elo_by_year, find_circuits, rivals.similar_schedules],
 )
 def test_no_bouts_give_no_rows(spark, job):
     assert rows(job(find_bouts(live(spark, [(1, "Idle")])))) == []
