@@ -72,9 +72,9 @@ def rebuild_brackets(tables: Tables) -> DataFrame:
     Records have gaps, so a bracket may be in pieces or have several finals; none is dropped.
     """
     matches = materialize(_knockout_matches(tables))
-    onward = _next_matches(matches, tables.athlete).where(
-        f"onward IS NOT NULL AND step <= {KNOCKOUT_STAGES.index('SF') + 1}"
-    )
+    # Nothing follows the match for third place.
+    last_step = KNOCKOUT_STAGES.index("SF") + 1
+    onward = _next_matches(matches, tables.athlete).dropna().where(f"step <= {last_step}")
     linked = matches
     for side, link in (("winner_id", "next_match_id"), ("loser_id", "consolation_id")):
         renamed = onward.withColumnsRenamed({"athlete_id": side, "onward": link})
@@ -105,7 +105,8 @@ def placings(brackets: DataFrame, athlete: DataFrame) -> DataFrame:
         """stack(2, winner_id, true, winner_place,
                     loser_id, false, loser_place) AS (athlete_id, won, place)""",
     )
-    return _named(sides, athlete).groupBy(*TOURNAMENT, "athlete_id").agg(
+    named = _named(sides, athlete)
+    return named.groupBy(*TOURNAMENT, "athlete_id").agg(
         F.expr("count_if(won) AS wins"),
         F.expr("count_if(NOT won) AS losses"),
         F.expr("min(place) AS place"),

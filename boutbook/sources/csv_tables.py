@@ -28,6 +28,8 @@ def _read_options() -> dict[str, str]:
         "header": "true",
         "multiLine": "true",
         "escape": '"',
+        # Left at its default, this makes Spark drop NUL characters.
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         # Spark reads an empty field, and any text equal to this option, as null.
         "nullValue": uuid4().hex,

@@ -1,12 +1,14 @@
 """Loading snapshots and CSV folders, exporting, and the database."""
 
-from itertools import zip_longest
+from itertools import product, zip_longest
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from boutbook.errors import LoadRefused, UnfinishedSnapshot
+from boutbook.functions.csv_text import BROKEN_RECORD, split_fields, split_records
 from boutbook.operators.screening import row_balance
 from boutbook.plans.load import load_csv, load_snapshot, load_with_quarantine
 from boutbook.queries import audits, loads, loads_sql, steps
@@ -17,7 +19,7 @@ from boutbook.sources.database import Database, embedded_database
 from boutbook.sources.snapshots import PlainSnapshots, SnapshotFolder
 from boutbook.sources.store import TableStore
 from tests.support import by_hand
-from tests.support.frames import assert_matches_sql, bag, live, rows, snapshot, sql_rows
+from tests.support.frames import assert_matches_sql, bag, frame, live, rows, snapshot, sql_rows
 from tests.support.made_up import TRICKY_TEXT
 
 ATHLETES = [(1, "Ada", "", "/a"), (2, "", None, None)]
@@ -204,8 +206,23 @@ def test_csv_values_are_those_read_by_hand(spark, awkward_dir):
         assert {column: row[column] for column in values} == values
 
 
+def all_texts(alphabet: str, longest: int) -> list[str]:
+    return ["".join(text) for size in range(longest + 1) for text in product(alphabet, repeat=size)]
+
+
+def test_every_short_file_splits_as_by_hand(spark):
+    files = frame(spark, "content string", [(text,) for text in all_texts('a,"\r\n', 6)])
+    records = F.transform(
+        split_records(F.col("content")),
+        lambda record: F.when(record != BROKEN_RECORD, split_fields(record)),
+    )
+    for content, found in rows(files.select("content", records)):
+        assert found == by_hand.csv_records(content), repr(content)
+
+
 def test_written_csv_loads_and_reads_back_unchanged(spark, tmp_path, target):
-    athletes = [(n, text, text, None) for n, text in enumerate([*TRICKY_TEXT, '""' * 50_000, "\0"])]
+    texts = [*TRICKY_TEXT, '""' * 50_000, *all_texts('a ,"\\\r\n\0', 4)]
+    athletes = [(n, text, None, text) for n, text in enumerate(texts)]
     performances = [("1", 0, "W"), (None, None, None)]
     tables = snapshot(spark, athletes, [("1", "2020", "", None)], performances)
     written = write_csv_tables(TableStore(spark, f"{tmp_path}/csv"), tables.by_name())
