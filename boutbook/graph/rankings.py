@@ -19,8 +19,8 @@ def prestige(bouts: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     """PageRank with an edge from loser to winner. The mean ``score`` is 1.
 
     What the unbeaten hold is shared out evenly, which only scales all scores, so it is done once at
-    the end. If a step moves no score by more than e times the base score, each is within a relative
-    e of its limit, and within 2e after scaling.
+    the end. If some steps move no score by more than e times what the same steps build up from
+    nothing, each score is within a relative e of its limit, and within 2e after scaling.
     """
     met = materialize(meetings(decided(bouts)))
     records = materialize(totals(met))
@@ -33,15 +33,17 @@ def prestige(bouts: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     base = 1 - damping
     gathered = [
         F.expr(f"{base}D + {damping}D * sum(share * value) AS value"),
-        F.expr("max(IF(src = dst, value, NULL)) AS before"),
+        F.expr(f"{base}D + {damping}D * sum(share * built_up) AS built_up"),
+        F.expr("max(IF(src = dst, before, NULL)) AS before"),
     ]
 
     with laid_out(flows.unionByName(loops)) as edges:
 
         def improve(scores: DataFrame) -> DataFrame:
+            scores = scores.selectExpr("id", "value", "0D AS built_up", "value AS before")
             for _ in range(_PRESTIGE_STEPS_PER_PASS):
                 scores = edges.with_source(scores).groupBy(F.expr("dst AS id")).agg(*gathered)
-            return scores.selectExpr("id", "value", f"2 * abs(value - before) / {base}D AS error")
+            return scores.selectExpr("id", "value", "2 * abs(value - before) / built_up AS error")
 
         scores = solve(records.selectExpr("athlete_id AS id", "1D AS value"), improve, tolerance)
 
