@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from boutbook.sources.scratch import materialize_measured
 
 MAX_BROADCAST_EDGES = 200_000
-EDGES_PER_SHARD = 250_000
+# Salting costs a shuffle per step, so it starts only where a hub would weigh on its partition.
+EDGES_PER_SHARD = 1_000_000
 EDGES_PER_PARTITION = 4_000_000
 
 # Shards grow with the graph so that it never has more hubs than this, which bounds the broadcast.
