@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boutbook.graph.bouts import from_both_sides
+from boutbook.graph.components import compose, relabel
 from boutbook.graph.edges import Edges, laid_out
-from boutbook.graph.reach import compose, name_groups, relabel
+from boutbook.graph.reach import name_groups
 from boutbook.operators.skew import skew_join
 from boutbook.sources.scratch import materialize, materialize_measured
 

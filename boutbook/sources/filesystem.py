@@ -40,3 +40,12 @@ class FileSystem:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(path)
+
+    def change_extension(self, folder: str, old: str, new: str) -> None:
+        """Rename the parts that a writer with a fixed extension has just put into a folder."""
+        for status in self._fs.listStatus(self._path(folder)):
+            part = status.getPath()
+            if (name := part.getName()).endswith(old):
+                renamed = self._path(part.getParent(), name.removesuffix(old) + new)
+                if not self._fs.rename(part, renamed):
+                    raise OSError(f"could not rename {part.toString()}")
