@@ -30,13 +30,17 @@ _GRAIN = 8
 def place(loads: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     """The shard of each row of ``loads``, given each shard's ``capacity`` on the same scale.
 
-    The first load, the bytes, is binding: only shards with room for it compete, and if there are
-    none, the one with the most room takes the group.
+    Each kind of load is measured against how much of it is still to be placed, or the kind that
+    runs out first would stop counting. The first, the bytes, is binding: only shards with room for it
+    compete, and if there are none, the one with the most room takes the group.
     """
     residual, shards = capacity.copy(), np.empty(len(loads), np.int32)
-    for group in np.argsort(-loads.sum(axis=1), kind="stable").tolist():
+    order = np.argsort(-loads.sum(axis=1), kind="stable")
+    to_come = np.cumsum(loads[order[::-1]], axis=0)[::-1]
+    demands = loads[order] / np.where(to_come > 0, to_come, 1) ** 2
+    for group, demand in zip(order.tolist(), demands):
         load, room = loads[group], residual[:, 0]
-        scores = np.where(room >= load[0], residual.clip(min=0) @ load, room - load[0])
+        scores = np.where(room >= load[0], residual.clip(min=0) @ demand, room - load[0])
         shards[group] = shard = scores.argmax()
         residual[shard] -= load
     return shards
