@@ -1,6 +1,6 @@
 """Language identification that weighs a text against what is known about where it came from.
 
-    P(language | all) ~ P(text | language) P(declared | language) P(suffix | language) P(language | host)
+    posterior ~ P(text | lang) P(declared language | lang) P(address suffix | lang) P(lang | host)
 
 The text's likelihood comes from byte trigrams. The host's prior is counted from the other documents
 of the corpus and smoothed down a hierarchy: a host with few documents leans on its domain, the
@@ -8,6 +8,7 @@ domain on its suffix, and the suffix on the whole corpus. A long text outweighs
 wrong declaration does no harm, while a text of two words is decided by its surroundings.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import log
@@ -95,8 +96,25 @@ class Fusion:
             raise ValueError("trusts must lie strictly between 0 and 1, and smoothing above 0")
 
 
+def _training_sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
+    """The distinct texts of each language with the lowest hashes.
+
+    Only about twice as many as are needed leave the scan, however large a language is.
+    """
+    labelled = labelled.select("lang", "text").where(f"lang NOT IN ('', '{UNDETERMINED}')")
+    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
+    rates = json.dumps({lang: 2 * texts_per_language / size for lang, size in sizes})
+    rate = F.from_json(F.lit(rates), "map<string, double>")[F.col("lang")]
+    lot = F.xxhash64("text") / 2.0**64 + 0.5
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(lot))
+    drawn = labelled.where(lot <= rate).where("text <> ''").distinct()
+    return drawn.withColumn("place", place).where(F.col("place") <= texts_per_language)
+
+
 def fit_text_model(labelled: DataFrame, texts_per_language: int = 1000) -> TextModel:
-    """Fit on at most ``texts_per_language`` distinct texts of each ``lang``, chosen by their hash.
+    """Fit on at most ``texts_per_language`` whole texts of each ``lang``, chosen by their hash.
 
     Rows without a text or a label are ignored. The model has a fixed size per language.
     """
@@ -110,26 +128,15 @@ def fit_text_model(labelled: DataFrame, texts_per_language: int = 1000) -> TextM
             languages = labels.dictionary.take(cells // _FEATURES)
             yield pa.record_batch({"lang": languages, "feature": cells % _FEATURES, "n": counts})
 
-    by_lot = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = (
-        labelled.select("lang", "text")
-        .where(f"text <> '' AND lang NOT IN ('', '{UNDETERMINED}')")
-        .withColumn("place", F.row_number().over(by_lot))
-        .where(F.col("place") <= texts_per_language)
-    )
-    partial = sample.select("lang", "text").distinct()
-    partial = partial.mapInArrow(count, "lang string, feature bigint, n bigint")
-    totals = store(partial.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
-    found = totals.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    languages, table = sorted(row.lang for row in found), totals.toArrow()
+    sample = _training_sample(labelled, texts_per_language)
+    partial = sample.mapInArrow(count, "lang string, feature bigint, n bigint")
+    table = partial.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
+    languages, rows = np.unique_inverse(table["lang"].to_pylist())
     counts = np.zeros((len(languages) + 1, _FEATURES))
-    rows = np.searchsorted(languages, table["lang"].to_pylist())
     counts[rows, np.asarray(table["feature"])] = np.asarray(table["n"])
     counts[-1] = 1
     shares = (1 - _NOISE) * counts / counts.sum(axis=1, keepdims=True) + _NOISE / _FEATURES
-    return TextModel([*languages, UNDETERMINED], np.log(shares).astype(np.float32))
+    return TextModel([*languages.tolist(), UNDETERMINED], np.log(shares).astype(np.float32))
 
 
 def _with_text_evidence(rows: DataFrame, model: TextModel) -> DataFrame:
@@ -213,15 +220,15 @@ def identify_languages(
 ) -> DataFrame:
     """The most probable language of each ``text``.
 
-    ``address`` names a column of URLs, hosts or other source names, and ``declared`` one of language
-    tags such as "de-AT". Every row gives one of its ``keys``, ``language``, ``confidence`` (the
-    posterior probability), ``text_language`` (by the text alone) and ``kept``: whether the language
-    is a known one, with at least ``min_confidence``.
+    ``address`` names a column of URLs, hosts or other source names, and ``declared`` one of
+    language tags such as "de-AT". Every row gives one of its ``keys``, ``language``, ``confidence``
+    (the posterior probability), ``text_language`` (by the text alone) and ``kept``: whether the
+    language is a known one, with at least ``min_confidence``.
 
     A null, empty or letterless text is ``UNDETERMINED`` with confidence 0, and a text of any length
     is read whole. A null or unknown address or tag is no evidence. Ties go to the language that
-    sorts first. Repeated rows each vote and each get a result, null keys included. Other columns are
-    ignored, and an empty table gives an empty result.
+    sorts first. Repeated rows each vote and each get a result, null keys included. Other columns
+    are ignored, and an empty table gives an empty result.
     """
 
     def optional(name: str | None) -> Column:
@@ -248,9 +255,10 @@ def identify_languages(
 
     pairs = [(suffix, lang) for lang, suffixes in SUFFIXES.items() for suffix in suffixes.split()]
     by_suffix = F.create_map(*(F.lit(part) for pair in pairs for part in pair))
+    claimed = F.nullif("declared", F.lit(UNDETERMINED))
     evidence = _added(
         F.col("evidence"),
-        _testimony(F.nullif("declared", F.lit(UNDETERMINED)), model.languages, fusion.declared_trust),
+        _testimony(claimed, model.languages, fusion.declared_trust),
         _testimony(F.try_element_at(by_suffix, "suffix"), model.languages, fusion.suffix_trust),
     )
     rows = rows.withColumn("text_language", likeliest("evidence")).withColumn("evidence", evidence)

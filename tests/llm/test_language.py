@@ -15,7 +15,9 @@ SCHEMA = "doc_id bigint, text string, url string, declared string"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    labelled = [("de", f"{GERMAN} {EITHER}"), ("fr", f"{FRENCH} {EITHER}"), (None, "x"), ("es", None)]
+    labelled = [
+        ("de", f"{GERMAN} {EITHER}"), ("fr", f"{FRENCH} {EITHER}"), (None, "x"), ("es", None)
+    ]
     return fit_text_model(frame(spark, "lang string, text string", labelled))
 
 
@@ -33,7 +35,7 @@ def test_held_out_documents_get_their_label(spark, medium_dir):
 
 
 def test_surroundings_decide_a_short_text_but_not_a_long_one(spark, model):
-    crowd = [(-1, GERMAN, "https://a.one.example/"), (-1, FRENCH, "http://u@B.two.example:80/x")] * 20
+    crowd = [(-1, GERMAN, "https://a.one.example/"), (-1, FRENCH, "http://u@B.two.example:80/x")]
     cases = [
         (EITHER, "https://a.one.example/new", None, "de"),
         (EITHER, "b.two.example", None, "fr"),
@@ -45,7 +47,7 @@ def test_surroundings_decide_a_short_text_but_not_a_long_one(spark, model):
         (EITHER, None, "de", "de"),
         (f"{GERMAN} " * 50_000, "https://b.two.example/", "fr", "de"),
     ]
-    found = identify(spark, model, crowd + [(n, *case[:3]) for n, case in enumerate(cases)])
+    found = identify(spark, model, crowd * 20 + [(n, *case[:3]) for n, case in enumerate(cases)])
     shown = sorted(rows(found.where("doc_id >= 0").select("doc_id", "language", "kept")))
     assert shown == [(n, case[3], True) for n, case in enumerate(cases)]
 
@@ -55,7 +57,9 @@ def test_the_posterior_is_that_of_the_smoothed_hierarchy_without_the_own_vote(sp
     docs += [(2, f"{GERMAN} " * 9, "b.one.example")] * 2 + [(3, f"{GERMAN} " * 9, "other.test")]
     prior, weight = [1 / 3, 1 / 3], Fusion().smoothing
     for votes in ([3, 3], [2, 3], [2, 3], [0, 3]):
-        prior = [(vote + weight * parent) / (sum(votes) + weight) for vote, parent in zip(votes, prior)]
+        prior = [
+            (vote + weight * parent) / (sum(votes) + weight) for vote, parent in zip(votes, prior)
+        ]
     found = identify(spark, model, docs).where("doc_id = 0").first()
     assert (found.language, found.confidence) == ("fr", pytest.approx(prior[1] / sum(prior)))
 
