@@ -4,10 +4,13 @@ A vector is represented by the order in which it ranks a fixed set of pivots, an
 inverted files of its first few. Near vectors rank the pivots alike. A query therefore visits the
 files of its own nearest pivots, ranks their entries by Spearman's footrule (how far the pivots have
 moved between the two orders), and computes the true inner product only for the best of them.
+
+How many files a query must visit depends on how clustered the vectors are, so that is measured: a
+sample of the queries is answered by brute force first.
 """
 
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,25 +26,28 @@ BLOCK_ROWS = 2048
 # So many queries are compared with a block at once.
 _STRIP = 128
 _REFINEMENTS = 4
+_MIN_PIVOTS, _MAX_PIVOTS = 256, 16_384
 # Entries whose estimate is within this share of the k-th best are too close to call by footrule.
 _NEAR_TIE = 0.03
+_FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
 class IndexShape:
-    """Of ``pivots`` in all, a vector remembers its nearest ``prefix`` and is posted under ``posts``.
+    """A vector remembers its nearest ``prefix`` pivots, and is posted under the first ``posts``.
 
-    The pivots are fitted on at most ``sample_size`` vectors, chosen by the hash of their id.
+    By default there are as many ``pivots`` as the square root of the number of vectors, from 256 to
+    16,384. They are fitted on ``sample_per_pivot`` vectors each, chosen by the hash of their id.
     """
 
-    pivots: int = 256
+    pivots: int | None = None
     prefix: int = 96
     posts: int = 4
-    sample_size: int = 8192
+    sample_per_pivot: int = 16
 
     def __post_init__(self):
-        if not (1 <= self.posts <= self.prefix <= 255 and 1 <= self.pivots <= 65_536):
-            raise ValueError("need 1 <= posts <= prefix <= 255, and at most 65,536 pivots")
+        if not (1 <= self.posts <= self.prefix <= 255 and 0 <= (self.pivots or 0) <= _MAX_PIVOTS):
+            raise ValueError(f"need 1 <= posts <= prefix <= 255, and at most {_MAX_PIVOTS} pivots")
 
 
 @dataclass(frozen=True)
@@ -68,6 +74,14 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _in_strips(batches: Batches, rows: int = 1024) -> Batches:
+    return (strip for batch in batches for strip in pa.table(batch).to_batches(rows))
+
+
+def _sample(vectors: DataFrame, size: int) -> pa.Table:
+    return vectors.orderBy(F.xxhash64("vec_id"), "embedding").limit(size).toArrow()
+
+
 def _fit_pivots(vectors: DataFrame, shape: IndexShape) -> np.ndarray:
     """Sampled directions, spread out by a few steps of spherical k-means."""
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
@@ -75,23 +89,30 @@ def _fit_pivots(vectors: DataFrame, shape: IndexShape) -> np.ndarray:
     if usual is None:
         return np.ones((1, 1))
     alike = vectors.where(F.size("embedding") == usual.length)
-    drawn = alike.orderBy(F.xxhash64("vec_id"), "embedding").limit(shape.sample_size).toArrow()
+    count = shape.pivots or min(max(isqrt(usual["count"]), _MIN_PIVOTS), _MAX_PIVOTS)
+    drawn = _sample(alike, count * shape.sample_per_pivot)
     sample = np.unique(_unit(_matrix(drawn["embedding"])), axis=0)
-    pivots = np.random.default_rng(0).permutation(sample)[: shape.pivots]
+    pivots = np.random.default_rng(0).permutation(sample)[:count]
     for _ in range(_REFINEMENTS):
         sums = np.zeros_like(pivots)
-        np.add.at(sums, (sample @ pivots.T).argmax(axis=1), sample)
+        for part in np.array_split(sample, ceil(len(sample) / 1024)):
+            np.add.at(sums, (part @ pivots.T).argmax(axis=1), part)
         pivots = _unit(np.where(sums.any(axis=1, keepdims=True), sums, pivots))
     return pivots
 
 
+def _orders(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """For each vector all pivots, the nearest first."""
+    return np.argsort(-_unit(vectors) @ pivots.T, kind="stable")
+
+
 def _permuted(vectors: DataFrame, pivots: np.ndarray, prefix: int, files: int) -> DataFrame:
     """Add the ``permutation`` of each vector's nearest pivots, and the nearest few as ``files``."""
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
 
     def permute(batches: Batches) -> Batches:
-        for batch in (part for whole in batches for part in pa.table(whole).to_batches(1024)):
-            order = np.argsort(-_unit(_matrix(batch["embedding"])) @ shared.value.T, kind="stable")
+        for batch in _in_strips(batches):
+            order = _orders(_matrix(batch["embedding"]), shared.value)
             rows = np.arange(len(batch) + 1)
             first, posted = order[:, :prefix].astype("<u2"), order[:, :files].astype(np.int32)
             yield batch.append_column(
@@ -172,24 +193,62 @@ def _blocks_per_file(rows: DataFrame, pivots: int, block_rows: int) -> Column:
     return F.from_json(F.lit(str(blocks)), "array<int>")[F.col("pivot")]
 
 
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """Each query's first k, with their ``rank``. An entry that is found twice has one rank."""
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.dense_rank().over(nearest_first)).where(F.col("rank") <= k)
+
+
+def probes_for_recall(
+    index: PermutationIndex, queries: DataFrame, k: int, target: float = 0.98, sample: int = 128
+) -> int:
+    """How many of its nearest files hold the ``target`` share of a query's true k neighbours.
+
+    That is measured on ``sample`` queries, each of which is compared with every entry.
+    """
+    comparable = _usable(queries).where(F.size("embedding") == index.pivots.shape[1])
+    if not (drawn := _sample(comparable, sample)):
+        return 1
+    ids, vectors = np.asarray(drawn["vec_id"]), _matrix(drawn["embedding"])
+    visit_numbers = 1 + np.argsort(_orders(vectors, index.pivots)).astype(np.int32)
+
+    def compare(batches: Batches) -> Batches:
+        for batch in _in_strips(batches):
+            batch = batch.sort_by("vec_id")
+            scores = vectors @ _matrix(batch["embedding"]).T
+            best = np.argsort(-scores, kind="stable")[:, : k + 1]
+            query, entry = np.repeat(np.arange(len(ids)), best.shape[1]), best.ravel()
+            files = arrays.from_lists(batch["files"])[1].reshape(len(batch), -1)
+            yield pa.record_batch(
+                {
+                    "query_id": ids[query],
+                    "vec_id": batch["vec_id"].take(entry),
+                    "score": scores[query, entry],
+                    "probes": visit_numbers[query[:, None], files[entry]].min(axis=1),
+                }
+            )
+
+    near = index.entries.mapInArrow(compare, f"{_FOUND}, probes int").where("vec_id <> query_id")
+    return ceil(_best(near, k).agg(F.coalesce(F.percentile("probes", target), F.lit(1))).first()[0])
+
+
 def search(
     index: PermutationIndex,
     queries: DataFrame,
     k: int = 20,
-    probes: int = 72,
+    probes: int | None = None,
     rerank_share: float = 0.1,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """The ``k`` entries found with the largest inner product for each query, its own id excepted.
 
-    A query visits ``probes`` files, and ``rerank_share`` of their entries are scored exactly. The
-    defaults reach a recall above 0.95 even on vectors without any cluster structure; clustered
-    vectors need far fewer probes, which ``recall`` helps to choose. Gives ``query_id``, ``rank``
-    (from 1, ties to the smaller id), ``vec_id`` and ``score``, in double precision.
+    A query visits ``probes`` files, by default as many as ``probes_for_recall`` says, and
+    ``rerank_share`` of their entries are scored exactly. Gives ``query_id``, ``rank`` (from 1, ties
+    to the smaller id), ``vec_id`` and ``score``, in double precision.
 
     Queries that ``build_index`` would leave out get no rows, nor do any if the index is empty.
     """
-    pivots = len(index.pivots)
+    pivots, probes = len(index.pivots), probes or probes_for_recall(index, queries, k)
     visits = _permuted(_usable(queries), index.pivots, index.prefix, probes)
     entry_blocks = _blocks_per_file(index.entries, pivots, block_rows)
     query_blocks = _blocks_per_file(visits, pivots, block_rows)
@@ -210,17 +269,14 @@ def search(
     found = (
         dealt(visits, "query_block", query_blocks, "entry_block", entry_blocks)
         .cogroup(dealt(index.entries, "entry_block", entry_blocks, "query_block", query_blocks))
-        .applyInArrow(best_in_block, "query_id bigint, vec_id bigint, score double")
+        .applyInArrow(best_in_block, _FOUND)
     )
-    # An entry found in several files has the same score each time, and so one dense rank.
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.dense_rank().over(nearest_first)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score").distinct()
+    return _best(found, k).select("query_id", "rank", "vec_id", "score").distinct()
 
 
 def exact_search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """``search`` by brute force, block against block: one file holds all, and all are scored."""
-    everything = build_index(vectors, IndexShape(pivots=1, prefix=1, posts=1, sample_size=1))
+    everything = build_index(vectors, IndexShape(pivots=1, prefix=1, posts=1))
     return search(everything, queries, k, probes=1, rerank_share=1.0)
 
 

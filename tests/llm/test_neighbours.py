@@ -3,14 +3,23 @@
 import numpy as np
 import pytest
 
-from boutbook.llm.neighbours import IndexShape, build_index, exact_search, footrule, recall, search
+from boutbook.llm.neighbours import (
+    IndexShape,
+    build_index,
+    exact_search,
+    footrule,
+    probes_for_recall,
+    recall,
+    search,
+)
 from boutbook.llm.stages import store
 from tests.llm.support import with_clashing_columns
 from tests.support.frames import rows
 
 
 def vectors_frame(spark, vectors: list[tuple]):
-    return with_clashing_columns(spark.createDataFrame(vectors, "vec_id long, embedding array<float>"))
+    given = spark.createDataFrame(vectors, "vec_id long, embedding array<float>")
+    return with_clashing_columns(given)
 
 
 def by_brute_force(matrix: np.ndarray, k: int) -> list[tuple[int, int, int]]:
@@ -32,8 +41,8 @@ def test_recall_is_high_without_clusters_and_among_near_copies(spark, lengths):
     matrix = matrix.astype(np.float32).astype(float)
     vectors = vectors_frame(spark, list(enumerate(matrix.tolist())))
     queries = vectors.where("vec_id % 20 = 0")
-    index = build_index(vectors, IndexShape(pivots=48, prefix=32, posts=3, sample_size=1000))
-    found = store(search(index, queries, probes=12, block_rows=300))
+    index = build_index(vectors, IndexShape(pivots=48, prefix=32, posts=3))
+    found = store(search(index, queries, block_rows=300))
     exact = store(exact_search(vectors, queries))
 
     assert index.entries.count() == len(matrix)
@@ -42,7 +51,14 @@ def test_recall_is_high_without_clusters_and_among_near_copies(spark, lengths):
     listed = sorted(rows(found))
     assert [row[:2] for row in listed] == [row[:2] for row in by_brute_force(matrix, 20)]
     assert listed == sorted(listed, key=lambda row: (row[0], -row[3], row[2]))
-    assert [row[3] for row in listed] == pytest.approx([matrix[q] @ matrix[v] for q, _, v, _ in listed])
+    assert all(score == pytest.approx(matrix[q] @ matrix[v]) for q, _, v, score in listed)
+
+
+def test_clustered_vectors_need_few_probes(spark):
+    rng = np.random.default_rng(3)
+    matrix = rng.normal(size=(61, 24))[np.arange(3000) % 61] + 0.2 * rng.normal(size=(3000, 24))
+    vectors = vectors_frame(spark, list(enumerate(matrix.tolist())))
+    assert probes_for_recall(build_index(vectors), vectors, k=20) <= 8
 
 
 def test_the_footrule_adds_up_how_far_each_pivot_moved():
@@ -54,8 +70,10 @@ def test_the_footrule_adds_up_how_far_each_pivot_moved():
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [-float("inf"), 1.0], [9.0]]
-    usable = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (2, [2.0, -1.0]), (1, [-1.0, 0.0])]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [np.nan, 1.0], [-np.inf, 1.0], [9.0]]
+    usable = [
+        (0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (2, [2.0, -1.0]), (1, [-1.0, 0.0])
+    ]
     odd = [(20 * n, vector) for n, vector in enumerate(unusable, 1)] + [(None, [5.0, 0.0])]
     vectors = vectors_frame(spark, usable + odd)
     found = search(build_index(vectors), vectors.where("vec_id % 20 = 0"))
