@@ -2,11 +2,12 @@
 
 Content has much text per tag, and menus have little. The ratio of each line is smoothed with a
 Gaussian kernel, so that a short line among long ones counts as content, and two-means clustering
-finds the page's own threshold. The lines above it say where the article is. Its edges are then moved
-to those of the element that holds them, so that no heading or short last paragraph is lost.
+finds the page's own threshold. The lines above it say where the article is. Its edges are then
+moved to those of the element that holds them, so that no heading or short last paragraph is lost.
 
 A ratio cannot tell a long comment or cookie notice from an article, so lines that the markup itself
-declares to be furniture enter with a ratio of zero.
+declares to be furniture enter with a ratio of zero, and those outside a declared article with a
+lower one.
 """
 
 from collections import Counter
@@ -27,6 +28,8 @@ _LINK_SHARE = 0.7
 _REGION_SHARE = 0.75
 # An <article> or <main> without the page's title is believed from this share of the text on.
 _LANDMARK_SHARE = 0.2
+# The ratios of the lines outside it count this much.
+_OUTSIDE_WEIGHT = 0.1
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -111,13 +114,13 @@ def _is_menu_entry(line: Line) -> bool:
     return line.link_chars >= _LINK_SHARE * len(line.text) and line.element.tag not in HEADINGS
 
 
-def _dense_lines(page: Page, eligible: set[Element], sigma: float) -> list[int]:
-    """The numbers of the eligible lines whose smoothed text-to-tag ratio is in the upper cluster."""
-    allowed = np.array([line.element in eligible for line in page.lines])
+def _dense_lines(page: Page, weights: dict[Element, float], sigma: float) -> list[int]:
+    """The numbers of the lines whose weighted, smoothed ratio is in the upper cluster."""
+    weight = np.array([weights.get(line.element, 0.0) for line in page.lines])
     ratios = [max(len(line.text) - line.link_chars, 0) / max(line.tags, 1) for line in page.lines]
     # Logarithms keep one very long paragraph from making a cluster of its own.
-    density = smooth(np.log1p(ratios * allowed), sigma)
-    allowed &= [not _is_menu_entry(line) for line in page.lines]
+    density = smooth(np.log1p(ratios * weight), sigma)
+    allowed = (weight > 0) & [not _is_menu_entry(line) for line in page.lines]
     dense = allowed & upper_cluster(density)
     return np.flatnonzero(dense if dense.any() else allowed).tolist()
 
@@ -135,13 +138,12 @@ def content_lines(page: Page, sigma: float = 1.0) -> list[str]:
     """The blocks of a page's article, in order."""
     lines = _without_furniture(page)
     landmark = _landmark(page, lines)
-    eligible = {line.element for line in lines}
-    if landmark:
-        eligible &= _inside(page, lambda element: element is landmark)
-    dense = _dense_lines(page, eligible, sigma) if eligible else []
-    if not dense:
+    declared = _inside(page, lambda element: landmark in (None, element))
+    eligible = {line.element: 1 if line.element in declared else _OUTSIDE_WEIGHT for line in lines}
+    if not (dense := _dense_lines(page, eligible, sigma) if eligible else []):
         return []
-    region = landmark or _container(page, [page.lines[number] for number in dense])
+    confirmed = landmark and any(page.lines[number].element in declared for number in dense)
+    region = landmark if confirmed else _container(page, [page.lines[number] for number in dense])
     in_region = _inside(page, lambda element: element is region)
     bounded = region.tag not in ("body", "html")
 
@@ -150,7 +152,8 @@ def content_lines(page: Page, sigma: float = 1.0) -> list[str]:
             return line.element in in_region
         return line.element not in eligible or line.element.tag in PROSE
 
-    first, last = (pick(n for n in dense if page.lines[n].element in in_region) for pick in (min, max))
+    core = [number for number in dense if page.lines[number].element in in_region]
+    first, last = core[0], core[-1]
     while first and (continues(before := page.lines[first - 1]) or before.element.tag == "h1"):
         first -= 1
     while last + 1 < len(page.lines) and continues(page.lines[last + 1]):
@@ -170,9 +173,10 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     ``text`` and ``declared_lang``. Character references are decoded, white space inside a block
     becomes one space, and blocks are joined by a line feed; ``<br>`` ends a block.
 
-    A null or empty page, or one without an article, has the empty text. Pages of any length or depth
-    are read whole, and broken markup is read as far as it makes sense. Null ids and urls are passed
-    on, and repeated rows repeat. Other columns are ignored, and an empty table gives an empty result.
+    A null or empty page, or one without an article, has the empty text. Pages of any length or
+    depth are read whole, and broken markup is read as far as it makes sense. Null ids and urls are
+    passed on, and repeated rows repeat. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     if sigma <= 0:
         raise ValueError("sigma must be positive")

@@ -22,7 +22,8 @@ _BLOCKS = (
 )
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _UNSEEN = _names(
-    "audio button canvas iframe noscript object script select style svg template textarea title video"
+    """audio button canvas iframe noscript object script select style svg template textarea title
+    video"""
 )
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": ("li",), "tr": ("td", "th", "tr")}
@@ -31,10 +32,10 @@ _ENDS |= {tag: pair for pair in (("dd", "dt"), ("td", "th")) for tag in pair}
 # Elements, roles, and words in classes and ids that mark a page's furniture.
 _FURNITURE_TAGS = _names("aside dialog footer form header menu nav")
 _FURNITURE_WORDS = _names(
-    """ad ads advert advertisement adverts alertdialog banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer gdpr header masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo related replies share sidebar
-    signup social sponsor sponsored subscribe toolbar widget"""
+    """ad ads advert advertisement adverts alertdialog banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog footer gdpr header
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
+    replies share sidebar signup social sponsor sponsored subscribe toolbar widget"""
 )
 _NEVER_FURNITURE = _names("body html main")
 # Class names like these describe an element instead of saying what it is.
@@ -74,7 +75,7 @@ def _marks(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
 
 
 class Page(HTMLParser):
-    """A page's visible ``lines``, its block ``elements`` in order, and its declared ``language``."""
+    """A page's visible ``lines``, its block ``elements``, and its declared ``language``."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
@@ -85,7 +86,7 @@ class Page(HTMLParser):
         self._open = [("", self.elements[0], 0, True)]
         self._depths = defaultdict(list)
         self._parts, self._link_chars, self._tags = [], 0, 0
-        self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("﻿")))
+        self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
         self.close()
         self._end_line()
 

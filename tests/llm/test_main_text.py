@@ -14,7 +14,8 @@ from boutbook.llm.queries import page_articles
 from tests.llm.support import stated_rows, with_clashing_columns
 from tests.support.frames import bag, frame, rows
 
-FIRST, SECOND = ("The tide came in early that day. " * 9).strip(), ("Nets were mended. " * 12).strip()
+FIRST = ("The tide came in early that day. " * 9).strip()
+SECOND = ("Nets were mended. " * 12).strip()
 BODY = f"<h1>Harbour</h1><p>{FIRST}</p><h2>Later</h2><ul><li>Rope<li>Tar</ul><p>{SECOND}<p>End."
 ARTICLE = ["Harbour", FIRST, "Later", "Rope", "Tar", SECOND, "End."]
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6)) + "</ul>"
@@ -28,6 +29,8 @@ LAYOUTS = {
         <div class="post has-comments">{BODY}</div><div class="comment-list">{CHATTER * 3}</div>""",
     "no hints": f"""<div><div>{LINKS}</div><div><b>Buy</b> <i>now</i></div><div>{BODY}</div>
         <div>{LINKS}</div><div><small>All rights reserved</small></div></div>""",
+    "short article": f"<div>{CHATTER}</div>{LINKS}<article>{BODY}</article>{LINKS}<p>Imprint",
+    "teaser as article": f"<article><h1>Also</h1></article>{LINKS}<div>{BODY}</div>{LINKS}",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td><a href=/>Home</a> 2025</table>",
     "flat": f"{LINKS}{BODY}{LINKS}<div><small>Imprint</small></div>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div></form>",
@@ -41,11 +44,12 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_whole_and_alone(layout):
-    assert content_lines(Page(f"<title>Tab</title><style>p{{}}</style>{LAYOUTS[layout]}")) == ARTICLE
+    page = Page(f"<title>Tab</title><style>p{{}}</style>{LAYOUTS[layout]}")
+    assert content_lines(page) == ARTICLE
 
 
 def test_references_are_decoded_and_white_space_is_collapsed():
-    html = "<article><p> A&amp;<b>B</b>\n\t&#233;&lt;p&gt; <a href=/>c</a><br>d<p>&amp;amp;</article>"
+    html = "<article><p> A&amp;<b>B</b>\n\t&#233;&lt;p&gt; <a href=/>c</a><br>d<p>&amp;amp;"
     assert content_lines(Page(html)) == ["A&B é<p> c", "d", "&amp;"]
 
 
@@ -55,7 +59,8 @@ def test_smoothing_lifts_a_short_line_between_long_ones_into_the_upper_cluster()
     assert np.flatnonzero(upper_cluster(smooth(ratios, 1.0))).tolist() == [4, 5, 6, 7, 8]
 
 
-PIECES = "<p> </p> <div> </div> <li> <a> </a> <h1> <td> <nav> <article> <main> <![x[ <!-- <script> < &#"
+PIECES = "<p> </p> <div> </div> <li> <a> </a> <h1> <td> <nav> <article> <main> <script>"
+PIECES += " <![x[ <!-- < &#"
 
 
 @settings(deadline=None, database=None, max_examples=500)
