@@ -100,7 +100,7 @@ def _corpus_counts(docs: DataFrame, tokens: DataFrame, widths: list[int]) -> Dat
 
 
 def _prefixes(tokens: DataFrame, counts: DataFrame) -> DataFrame:
-    """The rarest tokens of each window, of which a match must have one; unseen ones find nothing."""
+    """The rarest tokens of each window, one of which a match must have, if any text has them."""
     by_rarity = Window.partitionBy("window_id").orderBy("seen", "shingle", "offset")
     ranked = skew_join(tokens, counts, "shingle", "left")
     ranked = ranked.withColumn("place", F.row_number().over(by_rarity))
@@ -138,18 +138,16 @@ def _probes(docs: DataFrame, prefixes: DataFrame, widths: list[int], reach: int)
 
 
 def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Where windows occur: the document, its word ``start``, and the ``length`` and ``window_id``."""
+    """Where each ``window_id`` occurs: the document, and a ``start`` and ``length`` in words."""
     probes = probed.selectExpr("row_key", "text_hash", "n_words", "inline(probes)")
+    stretch = "slice(split(context, ' +'), greatest(start - context_start, 0) + 1, length)"
     in_place = "slice(stretch, i, width) = slice(words, i, width)"
     missing = f"size(filter(sequence(1, length - width + 1), i -> NOT {in_place}))"
     return (
         skew_join(probes, prefixes, "shingle")
         .withColumns({"start": F.expr("position - offset"), "length": F.size("words")})
         .where("length <= n_words AND start BETWEEN 0 AND n_words - length")
-        .where(
-            "exists(array(slice(split(context, ' +'), greatest(start - context_start, 0) + 1, length)), "
-            f"stretch -> {missing} <= spare)"
-        )
+        .where(f"exists(array({stretch}), stretch -> {missing} <= spare)")
         .select("row_key", "text_hash", "start", "length", "window_id")
     )
 
@@ -159,10 +157,10 @@ def benchmark_overlap(
 ) -> DataFrame:
     """What each document has of the ``benchmark`` (``item_id``, ``text``).
 
-    Words are runs of digits, letters and non-ASCII characters, with A to Z lower-cased. Every row of
-    ``docs`` gives one of ``doc_id``, ``text_hash``, ``n_words``, ``n_hit`` (words inside an occurrence
-    of a window), ``spans`` (those words' positions, from 0, end excluded), ``item_ids`` (ascending)
-    and ``contaminated``.
+    Words are runs of digits, letters and non-ASCII characters, with A to Z lower-cased. Every row
+    of ``docs`` gives one of ``doc_id``, ``text_hash``, ``n_words``, ``n_hit`` (words inside an
+    occurrence of a window), ``spans`` (those words' positions, from 0, end excluded), ``item_ids``
+    (ascending) and ``contaminated``.
 
     A null or empty text has no words, as a document or as an item, and a text of any length is read
     whole. Rows without an id, or that share one, are each judged by their own text. An item without
@@ -192,7 +190,7 @@ def benchmark_overlap(
     )
     starts = "filter(hit, (p, i) -> NOT get(hit, i - 1) <=> p - 1)"
     lasts = "filter(hit, (p, i) -> NOT get(hit, i + 1) <=> p + 1)"
-    spans = f"zip_with({starts}, {lasts}, (a, b) -> named_struct('start', a, 'end', b + 1)) AS spans"
+    spans = f"zip_with({starts}, {lasts}, (a, b) -> struct(a AS start, b + 1 AS end)) AS spans"
     hits = hits.selectExpr("row_key", "text_hash", "item_ids", "size(hit) AS n_hit", spans)
     return skew_join(probed.drop("probes"), hits, ["row_key", "text_hash"], "left").selectExpr(
         *DOCUMENT_KEY,

@@ -78,7 +78,7 @@ def _chunks_of(batch: pa.RecordBatch, chunking: Chunking) -> pa.RecordBatch:
 
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Every chunk with at least two lines that aren't blank: its span of bytes and its ``digest``."""
+    """Every chunk with at least two lines that aren't blank: its byte span and ``digest``."""
 
     def cut_into_chunks(batches: Batches) -> Batches:
         return (_chunks_of(batch, chunking) for batch in arrays.slices(batches))
@@ -104,7 +104,7 @@ def _with_content(batches: Batches) -> Batches:
 
 
 def repeated_chunks(docs: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The ``line_chunks`` whose bytes occur earlier, by id and then by place, with ``first_doc_id``.
+    """The ``line_chunks`` whose bytes occur earlier, by id and place, with ``first_doc_id``.
 
     Digests only nominate: the chunks that share one are read again and compared byte by byte.
     """

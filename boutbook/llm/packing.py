@@ -1,10 +1,10 @@
 """Packing documents into training sequences next to their lexical neighbours.
 
 Token ids are the terms, and BM25 weighs them by counts over the whole corpus. The inverted index is
-sharded by document: each goes to the shard of its most characteristic term, so related documents tend
-to meet. There a seed document queries the index, and its best unused neighbours fill its window. The
-one that overflows is cut, and its rest is the seed of the next window, so that only the last window
-of a shard has any padding.
+sharded by document: each goes to the shard of its most characteristic term, so related documents
+tend to meet. There a seed document queries the index, and its best unused neighbours fill its
+window. The one that overflows is cut, and its rest is the seed of the next window, so that only the
+last window of a shard has any padding.
 """
 
 from dataclasses import dataclass
@@ -29,7 +29,7 @@ _PART_OF_SHARD = 0.25
 
 @dataclass(frozen=True)
 class Retrieval:
-    """BM25's ``k1`` and ``b``, the seed's weightiest terms to search for, and a shard's mean size."""
+    """BM25's ``k1`` and ``b``, how many of a seed's terms are sought, and a shard's mean size."""
 
     k1: float = 1.2
     b: float = 0.75
@@ -154,10 +154,10 @@ def pack_documents(
     ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (in the sequence) and ``ids`` (as
     little-endian unsigned 32-bit integers). Every token is in exactly one piece.
 
-    A null or empty text is just the ``end_id``, and a text of any length is packed whole. Rows without
-    an id and repeated rows are packed like any other. Equal scores go to the smaller id, so the result
-    does not depend on the partitioning. Other columns are ignored, and an empty table gives an empty
-    result.
+    A null or empty text is just the ``end_id``, and a text of any length is packed whole. Rows
+    without an id and repeated rows are packed like any other. Equal scores go to the smaller id, so
+    the result does not depend on the partitioning. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     if window < 1:
         raise ValueError("the window must hold at least one token")

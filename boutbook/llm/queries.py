@@ -29,7 +29,8 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document (by ``doc_id``) and of every web page (by ``page_id``).
 
-    Pages bring a declared language and a URL. A document has only its source, which acts as its host.
+    Pages bring a declared language and a URL. A document has only its source, which acts as its
+    host.
     """
     docs = corpus_table(spark, data_dir, "documents")
     pages = extract_main_text(spread(corpus_table(spark, data_dir, "pages")))
@@ -80,7 +81,7 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to 13-word windows seen earlier, and a digest of the rest."""
+    """What each document loses to 13-word windows seen earlier, and a digest of the rest."""
     trimmed = remove_repeated_passages(corpus_table(spark, data_dir, "documents"))
     return trimmed.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
 
@@ -97,7 +98,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     listed = "array_join(sort_array(CAST(item_ids AS array<string>)), ',')"
     items = ["bigint(size(item_ids)) AS n_items", f"sha2({listed}, 256) AS items_sha256"]
-    return benchmark_overlap(*tables).selectExpr("doc_id", "n_words", "n_hit", *items, "contaminated")
+    overlap = benchmark_overlap(*tables)
+    return overlap.selectExpr("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -106,9 +108,9 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_documents(docs, tokenizer, END_OF_DOCUMENT).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    pieces = pack_documents(docs, tokenizer, END_OF_DOCUMENT)
+    piece = ["start", "length", "crc32(ids) AS ids_crc32"]
+    return pieces.selectExpr("doc_id", *piece, "doc_tokens", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Shards that are alike in bytes, tokens and rows at once, by vector bin packing.
 
-A group of equal texts is a vector of those three loads. Groups are taken from the heaviest down, and
-each goes to the shard whose residual capacity has the highest dot product with it, so that a group of
-many short rows seeks the shard that is short of rows (Panigrahy et al., 2011).
+A group of equal texts is a vector of those three loads. Groups are taken from the heaviest down,
+and each goes to the shard whose residual capacity has the highest dot product with it, so that a
+group of many short rows seeks the shard that is short of rows (Panigrahy et al., 2011).
 
 That rule is sequential, so the groups are dealt at random to lanes of bounded size, each of which
-fills its own share of every shard. Groups too heavy for a lane's share are placed first, in the same
-way among themselves, and the lighter ones then even out what they leave.
+fills its own share of every shard. Groups too heavy for a lane's share are placed first, in the
+same way among themselves, and the lighter ones then even out what they leave.
 """
 
 from math import ceil
@@ -31,8 +31,8 @@ def place(loads: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     """The shard of each row of ``loads``, given each shard's ``capacity`` on the same scale.
 
     Each kind of load is measured against how much of it is still to be placed, or the kind that
-    runs out first would stop counting. The first, the bytes, is binding: only shards with room for it
-    compete, and if there are none, the one with the most room takes the group.
+    runs out first would stop counting. The first, the bytes, is binding: only shards with room for
+    it compete, and if there are none, the one with the most room takes the group.
     """
     residual, shards = capacity.copy(), np.empty(len(loads), np.int32)
     order = np.argsort(-loads.sum(axis=1), kind="stable")
@@ -47,7 +47,7 @@ def place(loads: np.ndarray, capacity: np.ndarray) -> np.ndarray:
 
 
 def _pack_lanes(groups: DataFrame, lanes: int, totals: np.ndarray, room: np.ndarray) -> DataFrame:
-    """Add the ``shard`` of each group. A lane divides its own loads in proportion to the ``room``."""
+    """Add the ``shard`` of each group. A lane divides its loads in proportion to ``room``."""
     shares = room / room.sum(axis=0)
 
     def pack(key: tuple[pa.Scalar], lane: pa.Table) -> pa.Table:
@@ -93,10 +93,10 @@ def assign_shards(
     without it, words are counted. Slots follow a hash of the id, which shuffles each shard. Equal
     texts share a shard, unless together they have more bytes than a shard: those are placed singly.
 
-    A null text counts as empty, and null tokens as 0. One text larger than a shard overfills it. Rows
-    without an id and repeated rows each get a slot of their own. Ties are broken by hashes, so the
-    result does not depend on the partitioning. Other columns are ignored, and an empty table gives
-    an empty result.
+    A null text counts as empty, and null tokens as 0. One text larger than a shard overfills it.
+    Rows without an id and repeated rows each get a slot of their own. Ties are broken by hashes, so
+    the result does not depend on the partitioning. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

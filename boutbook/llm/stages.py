@@ -75,7 +75,7 @@ class Sieve:
         return places
 
     def condition(self, rows: DataFrame, key: Column) -> Column:
-        """The same test for a filter on ``rows``. A subquery keeps the bits out of the plan's text."""
+        """The same test as a filter on ``rows``. A subquery keeps the bits out of the plan."""
         table = pa.table({"words": to_lists(np.array([0, len(self.words)]), self.words)})
         words = rows.sparkSession.createDataFrame(table).scalar()
         word = F.get(words, key.bitwiseAND(len(self.words) - 1).cast("int"))

@@ -1,10 +1,10 @@
 """Removing passages that an earlier document already has, found from difference-cover anchors.
 
-A difference cover is a set of residues modulo a period in which every difference occurs. However two
-copies of a passage are shifted against each other, within one period they therefore reach a word
-at which both stand on a cover position. Only the short word sequences at cover positions, the
-anchors, are compared across the corpus. Each anchor that two documents share is then extended to the
-full windows around it, and only those windows are compared.
+A difference cover is a set of residues modulo a period in which every difference occurs. However
+two copies of a passage are shifted against each other, within one period they therefore reach a
+word at which both stand on a cover position. Only the short word sequences at cover positions, the
+anchors, are compared across the corpus. Each anchor that two documents share is then extended to
+the full windows around it, and only those windows are compared.
 
 Occurrences are never paired. Both comparisons ask just for the smallest id that holds a hash, and
 each task first settles what it can by itself, so a passage in a third of all documents leaves a
@@ -89,9 +89,9 @@ def _repeated(
 ) -> DataFrame:
     """Per document, the ``positions`` among those chosen whose ``width`` words are repeated.
 
-    When ``screening``, any other document counts and hashes are cut to 32 bits within a bucket, since
-    a false alarm only costs time. Otherwise only smaller ids count, and two windows are equal if they
-    agree in a 64-bit hash and in the bucket that a second, independent hash gives them.
+    When ``screening``, any other document counts and hashes are cut to 32 bits within a bucket,
+    since a false alarm only costs time. Otherwise only smaller ids count, and two windows are equal
+    if they agree in a 64-bit hash and in the bucket that a second, independent hash gives them.
     """
     occurrence = np.dtype([("hash", "<i4" if screening else "<i8"), ("place", _PLACE)])
     schema = "bucket int, settled boolean, records binary"
@@ -175,10 +175,10 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove each word inside ``window`` consecutive words that a smaller ``doc_id`` has too.
 
-    Words are separated by ASCII white space and compared as written. Windows are judged on the input,
-    and repeats within one id stay. Every row of ``docs`` gives one of ``doc_id``, ``n_words``,
-    ``n_removed``, ``removed`` (spans of word positions, from 0, end excluded) and ``text`` (the
-    words that stay, joined by one space).
+    Words are separated by ASCII white space and compared as written. Windows are judged on the
+    input, and repeats within one id stay. Every row of ``docs`` gives one of ``doc_id``,
+    ``n_words``, ``n_removed``, ``removed`` (spans of word positions, from 0, end excluded) and
+    ``text`` (the words that stay, joined by one space).
 
     A null or empty text has no words, and a text of any length is read whole. A row without an id
     loses nothing and causes no loss. Rows that share an id are each judged by their own text. Other

@@ -50,7 +50,7 @@ _BATCH_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class Layout:
-    """Sizes in an archive. A file holds at most ``records_per_file`` segments of ``segment_bytes``."""
+    """Sizes in an archive. A file holds at most ``records_per_file`` records or segments."""
 
     segment_bytes: int = 16_384
     chunk_bytes: int = 4096
@@ -110,13 +110,13 @@ def write_warc(
 ) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as ``*.warc.gz`` files into a new folder.
 
-    Of pages with equal payloads of at least ``revisit_min_bytes``, the one with the largest id (then
-    url) is the response, and the others are revisit records that refer to it.
+    Of pages with equal payloads of at least ``revisit_min_bytes``, the one with the largest id
+    (then url) is the response, and the others are revisit records that refer to it.
 
     A null html is an empty payload, a null url is ``about:blank``, and a null id is left out of its
-    record and counts as the smallest. Urls are percent-encoded where a header needs it. Pages of any
-    length are written whole, and a repeated row is written again under the same record id. Other
-    columns are ignored, and an empty table gives an archive without records.
+    record and counts as the smallest. Urls are percent-encoded where a header needs it. Pages of
+    any length are written whole, and a repeated row is written again under the same record id.
+    Other columns are ignored, and an empty table gives an archive without records.
     """
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
@@ -177,12 +177,16 @@ def _file_records(path: str, content: bytes) -> Iterator[dict]:
         yield {"file": path, "fault": str(fault), "payload": None}
 
 
+def _is_segment(record: dict) -> bool:
+    return bool(record.get("segment") or record.get("origin_id"))
+
+
 def _scan(batches: Batches, segments: bool) -> Batches:
     """Either the segments in some files, as they are, or the other records with their payloads."""
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             records = _file_records(path.as_py(), content.as_py())
-            chosen = (r for r in records if bool(r.get("segment") or r.get("origin_id")) == segments)
+            chosen = (record for record in records if _is_segment(record) == segments)
             yield from _in_batches(chosen if segments else map(_unframed, chosen))
 
 
@@ -231,16 +235,16 @@ def _reassembled(segments: DataFrame) -> DataFrame:
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all ``*.warc`` and ``*.warc.gz`` files under a folder, segments put together.
 
-    Gives ``file``, ``record_id``, ``record_type``, ``page_id``, ``url``, ``date``, ``content_type``,
-    ``refers_to``, ``declared_digest``, ``payload`` and ``fault``. The payload is the body of an HTTP
-    response, null for a revisit, and the block of any other record.
+    Gives ``file``, ``record_id``, ``record_type``, ``page_id``, ``url``, ``date``,
+    ``content_type``, ``refers_to``, ``declared_digest``, ``payload`` and ``fault``. The payload is
+    the body of an HTTP response, null for a revisit, and the block of any other record.
 
     Damage is reported, not raised: the row has no payload, and its ``fault`` says why. A file that
     breaks off gives the records before the break and one such row. Identical copies of a
     continuation count once. One file, and one whole record, must fit in a task's memory.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.option("pathGlobFilter", "*.{warc,warc.gz}").load(folder).select("path", "content")
+    options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
+    files = spark.read.load(folder, "binaryFile", **options).select("path", "content")
     single = files.mapInArrow(partial(_scan, segments=False), _RECORD_DDL)
     segments = store(files.mapInArrow(partial(_scan, segments=True), _RECORD_DDL))
     typed = {"page_id": F.col("page_id").try_cast("long"), "date": F.try_to_timestamp("date")}
@@ -250,8 +254,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
     """Give each revisit the ``columns`` of its response, and that response's ``original_page_id``.
 
-    A revisit whose response is absent gets the fault ``missing_original``. ``records`` is read three
-    times, so store it first, reduced to the columns that are needed.
+    A revisit whose response is absent gets the fault ``missing_original``. ``records`` is read
+    three times, so store it first, reduced to the columns that are needed.
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     responses = (

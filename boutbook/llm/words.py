@@ -76,7 +76,7 @@ class Words:
         return np.searchsorted(self.offsets, numbers, side="right") - 1
 
     def shingles(self, width: int, seed: int = 0) -> np.ndarray:
-        """The hash of the ``width`` words from each word on; meaningless where its text ends first."""
+        """The hash of the ``width`` words from each word on; meaningless past a text's end."""
         return sequence_hashes(self.hashes, width, seed).view(np.int64)
 
     def passages(self, firsts: np.ndarray, lasts: np.ndarray) -> list[str]:

@@ -27,7 +27,7 @@ def corpus(spark: SparkSession, docs: Iterable[Sequence], partitions: int = 3) -
     return with_clashing_columns(rows.repartition(partitions))
 
 
-def words_of(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+", lower: bool = False) -> list[str]:
+def words_of(text: str | None, pattern: str = r"[^ \t-\r]+", lower: bool = False) -> list[str]:
     content = (text or "").encode()
     return re.findall(pattern, (content.lower() if lower else content).decode())
 

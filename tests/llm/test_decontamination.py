@@ -54,7 +54,9 @@ def test_hits_equal_a_search_for_every_window(spark, window):
 
 def test_a_lower_containment_finds_an_item_with_a_changed_word(spark):
     item = prose(Random(2), 23)
-    once, twice = (["new" if at in places else w for at, w in enumerate(item)] for places in ({9}, {5, 15}))
+    once, twice = (
+        ["new" if at in places else w for at, w in enumerate(item)] for places in ({9}, {5, 15})
+    )
     docs = corpus(spark, [(1, " ".join(["x", *once, "y"])), (2, " ".join(twice))])
     rule = Containment(window_words=None, percent=80)
     found = benchmark_overlap(docs, items_frame(spark, [(8, " ".join(item))]), rule)

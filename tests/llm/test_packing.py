@@ -62,7 +62,9 @@ def test_every_token_is_packed_once_without_gaps_whatever_the_partitioning(spark
     texts = [" ".join(prose(rng, rng.randrange(40))) for _ in range(150)] + ["the " * 63] * 70
     docs = [*enumerate([*texts, *ODD_TEXTS, " ".join(prose(rng, 9000))]), (None, "no id")]
     one, other = (
-        pack_documents(corpus(spark, docs, n), tokenizer_file(), 2, window, Retrieval(shard_tokens=9000))
+        pack_documents(
+            corpus(spark, docs, n), tokenizer_file(), 2, window, Retrieval(shard_tokens=9000)
+        )
         for n in (1, 4)
     )
     pieces = rows(one)
@@ -81,7 +83,9 @@ def test_every_token_is_packed_once_without_gaps_whatever_the_partitioning(spark
 def test_windows_hold_documents_of_one_topic(spark):
     rng = Random(3)
     topics = ["ship sail harbour anchor", "bread flour oven yeast", "star planet orbit comet"]
-    docs = [(n, "the and of " + " ".join(rng.choices(topics[n % 3].split(), k=9))) for n in range(150)]
+    docs = [
+        (n, "the and of " + " ".join(rng.choices(topics[n % 3].split(), k=9))) for n in range(150)
+    ]
     pieces = pack_documents(corpus(spark, docs), tokenizer_file(), 2, window=64)
     mixes = defaultdict(set)
     for doc_id, sequence in rows(pieces.select("doc_id", "sequence_id")):

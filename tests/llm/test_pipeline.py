@@ -24,7 +24,9 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, tmp_pa
     rng = Random(1)
 
     def line(words: int = 12) -> str:
-        return " ".join("".join(rng.choices(["ta", "ri", "mo", "ne", "lu"], k=4)) for _ in range(words))
+        return " ".join(
+            "".join(rng.choices(["ta", "ri", "mo", "ne", "lu"], k=4)) for _ in range(words)
+        )
 
     lines, paragraph, item = "\n".join(line() for _ in range(30)), line(200), line(20)
     texts = {1: lines, 2: paragraph, 3: line(30_000), None: line()}
@@ -36,7 +38,8 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, tmp_pa
     for (_, stage), leaving in zip(corpus_pipeline.STAGES, [{10, 11, 12, 13}, {20}, {30}, {40}]):
         kept = store(stage(spark, docs, data_dir))
         assert kept.dtypes == docs.dtypes
-        assert {n for (n,) in rows(docs.select("doc_id").exceptAll(kept.select("doc_id")))} == leaving
+        gone = docs.select("doc_id").exceptAll(kept.select("doc_id"))
+        assert {n for (n,) in rows(gone)} == leaving
         docs = kept
     for n, text, n_chars in rows(docs.select("doc_id", "text", "n_chars")):
         assert (text == texts[n]) == (n != 21) and n_chars == len(text)

@@ -19,7 +19,9 @@ def test_documents_and_pages_get_their_stated_language(spark, small_dir):
     stated = """SELECT doc_id, NULL, lang FROM documents UNION ALL
                 SELECT NULL, page_id, regexp_extract(html, 'lang="(..)"', 1) FROM pages"""
     expected = bag(stated_rows(small_dir, stated)[1])
-    found = bag(queries.document_languages(spark, small_dir).select("doc_id", "page_id", "language"))
+    found = bag(
+        queries.document_languages(spark, small_dir).select("doc_id", "page_id", "language")
+    )
     assert found.total() == expected.total() and (found - expected).total() <= 2
 
 

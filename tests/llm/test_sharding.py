@@ -55,7 +55,9 @@ def test_copies_too_many_for_a_shard_are_spread_whatever_the_partitioning(spark)
 
 
 def test_odd_rows_each_get_a_slot_and_are_written_to_it(spark, tmp_path):
-    docs = [*enumerate(ODD_TEXTS), (None, "a"), (9, "b"), (9, "b"), (9, "c"), (10, "long " * 99_999)]
+    docs = [
+        *enumerate(ODD_TEXTS), (None, "a"), (9, "b"), (9, "b"), (9, "c"), (10, "long " * 99_999)
+    ]
     manifest = store(assign_shards(corpus(spark, docs), 3))
     assert bag(manifest.select("doc_id", "size", "tokens")) == bag(
         (doc_id, len((text or "").encode()) + 1, len(words_of(text))) for doc_id, text in docs
@@ -68,8 +70,12 @@ def test_odd_rows_each_get_a_slot_and_are_written_to_it(spark, tmp_path):
 
 
 def test_given_token_counts_are_used(spark):
-    docs = corpus(spark, [(1, "a"), (2, "b")]).withColumn("counted", F.expr("nullif(doc_id, 1) * 7"))
-    assert bag(assign_shards(docs, 2, "counted").select("doc_id", "tokens")) == bag([(1, 0), (2, 14)])
+    docs = corpus(spark, [(1, "a"), (2, "b")]).withColumn(
+        "counted", F.expr("nullif(doc_id, 1) * 7")
+    )
+    assert bag(assign_shards(docs, 2, "counted").select("doc_id", "tokens")) == bag(
+        [(1, 0), (2, 14)]
+    )
 
 
 def test_an_empty_table_gives_no_rows(spark):

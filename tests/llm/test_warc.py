@@ -1,4 +1,4 @@
-"""Archives: exact round trips, and records that are made up and deliberately damaged for the tests."""
+"""Archives: exact round trips, and records made up and deliberately damaged for the tests."""
 
 import gzip
 from datetime import UTC, datetime
@@ -24,8 +24,8 @@ def pages_frame(spark, pages: list[tuple]):
 
 def record(block: bytes, **fields: object) -> bytes:
     named = "".join(f"WARC-{name.replace('_', '-')}: {value}\r\n" for name, value in fields.items())
-    head = f"WARC/1.0\r\n{named}Content-Type: application/http\r\ncontent-length: {len(block)}\r\n\r\n"
-    return head.encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\n{named}Content-Type: application/http\r\ncontent-length: {len(block)}"
+    return b"\r\n\r\n".join([head.encode(), block, b""])
 
 
 def segments(name: str, total: int = len(MESSAGE)) -> list[bytes]:
@@ -44,7 +44,9 @@ def test_pages_come_back_exactly_and_large_copies_are_revisits(spark, tmp_path,
     lookalike = "0\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"
     texts = [*ODD_TEXTS, lookalike * 9, "🥋" * 70_000, *["s" * 999] * 2]
     pages = [(n, f"https://example.org/{n}", text) for n, text in enumerate(texts)]
-    pages += [pages[8], (50, None, "é" * 500), (-51, "a b\r\nX: y", "é" * 500), (None, "u", "é" * 500)]
+    pages += [
+        pages[8], (50, None, "é" * 500), (-51, "a b\r\nX: y", "é" * 500), (None, "u", "é" * 500)
+    ]
     folder, moment = f"{tmp_path}/archive", datetime(2025, 7, 8, tzinfo=UTC)
     write_warc(pages_frame(spark, pages).repartition(2), folder, moment, layout)
 

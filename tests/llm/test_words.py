@@ -26,7 +26,9 @@ READINGS = {
 @given(TEXTS)
 def test_words_are_those_of_the_pattern_and_equal_words_hash_alike(name, texts):
     reading, rule = READINGS[name]
-    words, expected = Words(pa.array(texts, pa.string()), reading), [words_of(t, **rule) for t in texts]
+    words, expected = Words(pa.array(texts, pa.string()), reading), [
+        words_of(t, **rule) for t in texts
+    ]
     numbers = np.arange(len(words.starts))
     found = words.passages(numbers, numbers)
     assert [found[a:b] for a, b in zip(words.offsets, words.offsets[1:])] == expected
