@@ -1,10 +1,12 @@
 """Styles: what the finishes that athletes win with say about them."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from boutbook.errors import NotConverged
 from boutbook.models.outcomes import FIRST_PREDICTED_YEAR
 from boutbook.operators.numbering import number_in_order
 from boutbook.operators.skew import skew_join
@@ -13,9 +15,7 @@ from boutbook.reports.submissions import finishes
 from boutbook.sources.scratch import materialize, materialize_measured
 from boutbook.tables import Tables
 
-# The commonest methods each get an axis of the clustering space, and all others share a few more.
-OWN_AXES = 96
-SHARED_AXES = 32
+MAX_ITERATIONS = 1000
 
 
 def repertoires(tables: Tables) -> DataFrame:
@@ -37,26 +37,26 @@ def _repertoire_sizes(wins: DataFrame) -> DataFrame:
 
 
 def _assign_styles(shares: DataFrame, styles: int, seed: int) -> DataFrame:
-    """The ``style_id`` of each ``athlete_id``, by k-means."""
-    weighty = shares.groupBy("method").agg(F.expr("sum(share * share) AS weight"))
-    common = [row.method for row in weighty.orderBy(F.desc("weight"), "method").take(OWN_AXES)]
-    if not common:
+    """The ``style_id`` of each ``athlete_id``, by k-means on sparse vectors over every method."""
+    axes = number_in_order(shares.select("method").distinct(), ["method"], "axis", start=0)
+    if not (dimensions := axes.count()):
         return shares.selectExpr("athlete_id", "0 AS style_id")
-    own_axis = F.nullif(F.array_position(F.lit(common), F.col("method")), F.lit(0))
-    axis = F.coalesce(own_axis, -F.pmod(F.xxhash64("method"), F.lit(SHARED_AXES)))
-    axes = f"sequence({1 - SHARED_AXES}L, {len(common)})"
-    coordinates = F.expr(f"transform({axes}, axis -> coalesce(by_axis[axis], 0))")
-    # An athlete's list has at most one entry per axis.
+    # Spark has no function that makes a sparse vector, but it reads one from its stored form.
+    stored_form = f"""to_json(named_struct('features', named_struct(
+        'type', 0, 'size', {dimensions}, 'indices', profile.axis, 'values', profile.share)))"""
+    vector = F.from_json(F.expr(stored_form), StructType().add("features", VectorUDT()))
     points = materialize(
-        shares.groupBy("athlete_id", axis.alias("axis"))
-        .agg(F.sum("share").alias("share"))
+        skew_join(shares, axes, "method")
         .groupBy("athlete_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(axis, share))) AS by_axis"))
-        .select("athlete_id", array_to_vector(coordinates).alias("features"))
+        .agg(F.expr("sort_array(collect_list(struct(axis, share))) AS profile"))
+        .select("athlete_id", vector["features"].alias("features"))
     )
     # The default solver fails when there are fewer different profiles than styles.
-    learner = KMeans(k=styles, seed=seed, maxIter=100, solver="row", predictionCol="style_id")
-    return materialize(learner.fit(points).transform(points).drop("features"))
+    learner = KMeans(k=styles, seed=seed, maxIter=MAX_ITERATIONS, solver="row")
+    model = learner.setPredictionCol("style_id").fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise NotConverged(f"the styles still move after {MAX_ITERATIONS} iterations")
+    return materialize(model.transform(points).drop("features"))
 
 
 def cluster_styles(tables: Tables, styles: int = 5, min_wins: int = 10, seed: int = 1) -> DataFrame:

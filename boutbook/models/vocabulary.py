@@ -21,6 +21,9 @@ OUTCOMES = (
     ("Penalties", "decision", r"^pen(?:alty|alties)?\b"),
     ("Referee decision", "decision", r"^(?:ref(?:eree)?\.? )?decision\b"),
     ("Overtime", "decision", r"^ebi\b"),
+    ("Draw", "decision", r"^(?:draw|tie)$"),
+    ("Forfeit", "stoppage", r"^(?:forfeit|walk ?over|w/?o|no[ -]show)\b"),
+    ("No contest", "stoppage", r"^(?:nc|no contest)$"),
     ("Disqualification", "stoppage", r"^(?:dq|disqualification)\b"),
     ("Injury", "stoppage", r"\binjury\b"),
 )
@@ -28,16 +31,22 @@ OUTCOMES = (
 # Families of finishes, with the words that tell them. The first that fits a technique counts.
 FAMILIES = (
     ("compression", r"slicer|crush"),
-    ("choke", r"choke|strangle|triangle|guillotine|necktie|smother|headlock|ezekiel|\brnc\b"),
+    ("choke", r"choke|strangle|triangle|guillotine|necktie|smother|headlock|ezekiel"),
     ("leg lock", r"\b(?:ankle|foot|heel|hip|knee|leg|toe)"),
     ("arm lock", r"\b(?:americana|arm|elbow|key ?lock|kimura|omoplata|shoulder|wrist)"),
     ("spine lock", r"crank|neck|spine|twister"),
 )
 OTHER_FAMILY = "other finish"
 
-# Words for how a technique was entered. Others are learned, once they lead this many techniques.
-KNOWN_VARIATIONS = ("flying", "inverted", "mounted", "reverse", "rolling", "standing")
-MIN_VARIED_TECHNIQUES = 4
+# Short forms of techniques, and what they stand for.
+ABBREVIATIONS = {"RNC": "rear naked choke", "IHH": "inside heel hook", "OHH": "outside heel hook"}
+
+# Words for how a technique was entered, or from which side or position.
+KNOWN_VARIATIONS = """
+    flying inside inverted jumping mounted outside reverse rolling standing straight
+""".split()
+# Others are learned, once their matches are spread as if evenly over this many techniques.
+MIN_VARIED_TECHNIQUES = 3
 
 # A term is a typing error only if it is this long and its neighbour this many times as common.
 MIN_TYPO_LENGTH = 6
@@ -52,6 +61,31 @@ def _first_match(text: str, rules: list[tuple[Column, str]]) -> Column:
     return F.coalesce(*(F.when(F.rlike(text, F.lit(pattern)), value) for value, pattern in rules))
 
 
+def _written_out(text: Column) -> Column:
+    for short, full in ABBREVIATIONS.items():
+        text = F.regexp_replace(text, rf"(?i)\b{short}\b", full)
+    return text
+
+
+def _variation_words(parts: DataFrame) -> DataFrame:
+    """The ``lead`` words that name a variation rather than begin a technique's own name.
+
+    A text speaks for its lead with as many matches as both it and its rest alone have. That support
+    must cover most of the lead's matches and be spread over several techniques, which a few stray
+    rows cannot bring about.
+    """
+    alone = parts.groupBy(F.expr("term AS rest")).agg(F.sum("match_count").alias("alone"))
+    led = parts.groupBy("lead", "rest").agg(F.sum("match_count").alias("led"))
+    support = "double(least(led, coalesce(alone, 0)))"
+    spread = f"pow(sum({support}), 2) >= {MIN_VARIED_TECHNIQUES} * sum(pow({support}, 2))"
+    return (
+        skew_join(led, alone, "rest", "left")
+        .groupBy("lead")
+        .agg(F.expr(f"2 * sum({support}) > sum(led) AND {spread} AS learned"))
+        .where(F.col("learned") | F.col("lead").isin(KNOWN_VARIATIONS))
+    )
+
+
 def _split_variations(finishes: DataFrame) -> DataFrame:
     """Add ``variation`` and the ``term`` of the technique that is left without it."""
     parts = finishes.withColumns(
@@ -61,16 +95,8 @@ def _split_variations(finishes: DataFrame) -> DataFrame:
             "rest": F.regexp_extract("folded", " (.*)", 1),
         }
     ).withColumn("rest", _term("rest"))
-    terms = parts.selectExpr("term AS rest", "true AS stands_alone").distinct()
-    learned = F.col("techniques") >= MIN_VARIED_TECHNIQUES
-    variations = (
-        skew_join(parts, terms, "rest", "left")
-        .groupBy("lead")
-        .agg(F.expr("count(DISTINCT IF(stands_alone, rest, NULL)) AS techniques"))
-        .where(learned | F.col("lead").isin(*KNOWN_VARIATIONS))
-    )
-    varied = "techniques IS NOT NULL AND rest <> ''"
-    return skew_join(parts, variations, "lead", "left").selectExpr(
+    varied = "learned IS NOT NULL AND rest <> ''"
+    return skew_join(parts, _variation_words(parts), "lead", "left").selectExpr(
         "method",
         "match_count",
         f"IF({varied}, lead, NULL) AS variation",
@@ -113,6 +139,7 @@ def method_vocabulary(match: DataFrame) -> DataFrame:
         match.groupBy("method")
         .agg(F.count("*").alias("match_count"))
         .withColumn("tidy", F.expr(r"trim(regexp_replace(coalesce(method, ''), r'(?U)\s+', ' '))"))
+        .withColumn("tidy", _written_out(F.col("tidy")))
         .withColumn("folded", fold_text("tidy"))
         .withColumn("outcome", outcome)
     )

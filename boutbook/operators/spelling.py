@@ -11,27 +11,42 @@ from boutbook.sources.scratch import materialize
 def _gap_keys(texts: DataFrame, column: str) -> DataFrame:
     """Hash each way to open one gap in a text: between two characters, or in place of one.
 
-    Two texts share a key exactly when at most one edit separates them.
+    Two texts share a key exactly when at most one edit separates them. A key combines the
+    characters before the gap, by their place from the start, with those after it, by their place
+    from the end. Both are running totals, so a text costs time and space in proportion to its
+    length.
     """
-    gaps = texts.selectExpr(column, f"explode(sequence(0, 2 * length({column}))) AS gap")
-    return gaps.selectExpr(
-        column,
-        f"""xxhash64(gap DIV 2, left({column}, int(gap DIV 2)),
-                     substr({column}, int((gap + 3) DIV 2))) AS gap_key""",
+    digest = f"{column}_digest"
+    # The empty match at the end stands for the gap after the last character.
+    characters = rf"posexplode(regexp_extract_all({column}, r'(?s).|\z', 0)) AS (place, letter)"
+    in_order = f"OVER (PARTITION BY {digest} ORDER BY place ROWS UNBOUNDED PRECEDING)"
+    whole = f"OVER (PARTITION BY {digest})"
+    hashed = texts.selectExpr(digest, characters).selectExpr(
+        "*",
+        "xxhash64(place, letter) AS from_start",
+        f"IF(letter = '', 0, xxhash64(place - max(place) {whole}, letter)) AS from_end",
     )
+    instead = f"bit_xor(from_start ^ from_end) {in_order} ^ bit_xor(from_end) {whole} ^ from_start"
+    keys = "explode(array_distinct(array(instead, instead ^ from_end))) AS gap_key"
+    return hashed.selectExpr("*", f"{instead} AS instead").selectExpr(digest, keys)
 
 
 def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     """All pairs of distinct values of two one-column frames with an edit ``distance`` of 0 or 1.
 
-    Only true pairs meet in the join, so the work follows the size of the result.
+    Only true pairs meet in the join, and only as digests, so the work follows the size of the
+    result.
     """
     (one,), (other,) = left.columns, right.columns
-    pairs = _gap_keys(left.distinct(), one).join(_gap_keys(right.distinct(), other), "gap_key")
-    distance = F.levenshtein(one, other, threshold=1)
+    left, right = (
+        texts.distinct().withColumn(f"{column}_digest", F.sha1(column))
+        for texts, column in ((left, one), (right, other))
+    )
+    pairs = _gap_keys(left, one).join(_gap_keys(right, other), "gap_key").drop("gap_key").distinct()
+    pairs = skew_join(skew_join(pairs, left, f"{one}_digest"), right, f"{other}_digest")
     # A pair that only shares a hash by accident exceeds the threshold, which gives -1.
-    measured = pairs.select(one, other).distinct().withColumn("distance", distance)
-    return measured.where("distance >= 0")
+    distance = F.levenshtein(one, other, threshold=1).alias("distance")
+    return pairs.select(one, other, distance).where("distance >= 0")
 
 
 def name_candidates(athlete: DataFrame) -> DataFrame:

@@ -89,6 +89,21 @@ def test_styles_are_tight_clusters_with_exact_distances(spark, request, folder):
     assert (distance**2).sum() <= 0.7 * ((profiles - profiles.mean(0)) ** 2).sum()
 
 
+def test_every_one_of_hundreds_of_methods_tells_styles_apart(spark):
+    # Both schools share 120 weighty methods, and differ only in 200 light ones each.
+    wins = [(a, f"Common {m}") for a in range(6) for m in range(120) for _ in range(2)]
+    wins += [(a, f"School {a % 2} {m}") for a in range(6) for m in range(200)]
+    tables = live(
+        spark,
+        [(a, "A", "", f"/{a}") for a in range(6)],
+        [(n, 2020, "Cup", method) for n, (_, method) in enumerate(wins)],
+        [(a, n, "W") for n, (a, _) in enumerate(wins)],
+    )
+    found = rows(styles.cluster_styles(tables, styles=2))
+    assert len({(a % 2, style) for a, _, style, _ in found}) == 2
+    assert [row[3] for row in found] == pytest.approx([0] * 6, abs=1e-9)
+
+
 def test_there_may_be_fewer_athletes_than_styles(spark):
     tables = fought(spark, [(1, 3), (2, 3)] * 10)
     assert sorted(rows(styles.cluster_styles(tables))) == [(1, 10, 0, 0.0), (2, 10, 0, 0.0)]
@@ -189,6 +204,12 @@ def test_spellings_typos_and_variations_map_to_one_technique(spark):
         "Sly toe hold": ("Toe hold", "sly", "leg lock"),
         "Sly twister": ("Twister", "sly", "spine lock"),
         "Rolling clé": ("Clé", "rolling", "other finish"),
+        "RNC": ("Rear naked choke", None, "choke"),
+        "Rear naked choke": ("Rear naked choke", None, "choke"),
+        "Heel hook": ("Heel hook", None, "leg lock"),
+        "Inside heel hook": ("Heel hook", "inside", "leg lock"),
+        "Draw": ("Draw", None, "decision"),
+        "Forfeit": ("Forfeit", None, "stoppage"),
         "pts: 4x2": ("Points", None, "decision"),
         "Pendulum choke": ("Pendulum choke", None, "choke"),
         "DQ": ("Disqualification", None, "stoppage"),
@@ -201,3 +222,14 @@ def test_spellings_typos_and_variations_map_to_one_technique(spark):
     assert bag(shown) == bag((method, *names) for method, names in expected.items())
     totals = vocabulary.technique_totals(mapped).where("technique = 'Armbar'")
     assert rows(totals) == [("arm lock", "Armbar", 25, 5, 2)]
+
+
+def test_stray_rows_cannot_turn_a_common_technique_into_a_variation(spark):
+    strays = [
+        f"{lead}{rest}" for rest in ("crush", "drag", "twist", "pin") for lead in ("", "Arm ")
+    ]
+    methods = frame(
+        spark, "method string", [(m,) for m in ["Arm triangle", "Triangle"] * 500 + strays]
+    )
+    mapped = vocabulary.method_vocabulary(methods).where("method = 'Arm triangle'")
+    assert rows(mapped.select("technique", "variation")) == [("Arm triangle", None)]
