@@ -15,12 +15,10 @@ def two_sided_matches(tables: Tables) -> DataFrame:
     the other lost), and ``drawn``. The match's id is ``match_id``.
     """
     sides = tables.performance.select("match_id", "athlete_id", "result").distinct()
-    known = tables.athlete.selectExpr("id AS athlete_id", "true AS known")
     paired = (
-        skew_join(sides, known, "athlete_id", "left")
-        .groupBy("match_id")
+        sides.groupBy("match_id")
         .agg(
-            F.expr("count(*) = 2 AND count(known) = 2 AS complete"),
+            F.expr("count(*) = 2 AS complete"),
             F.expr("min(athlete_id) AS a_id"),
             F.expr("max(athlete_id) AS b_id"),
             F.expr("max(IF(result = 'W', athlete_id, NULL)) AS won"),
@@ -37,7 +35,10 @@ def two_sided_matches(tables: Tables) -> DataFrame:
             "drawn",
         )
     )
-    return paired.join(tables.match.withColumnRenamed("id", "match_id"), "match_id")
+    bouts = paired.join(tables.match.withColumnRenamed("id", "match_id"), "match_id")
+    for side in ("a_id", "b_id"):
+        bouts = skew_join(bouts, tables.athlete.selectExpr(f"id AS {side}"), side)
+    return bouts
 
 
 def find_bouts(tables: Tables) -> DataFrame:

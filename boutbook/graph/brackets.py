@@ -23,15 +23,13 @@ def _place(places: dict[str, int]) -> str:
     return f"CASE stage {cases} END"
 
 
-def _knockout_matches(tables: Tables) -> DataFrame:
+def _decided_matches(tables: Tables) -> DataFrame:
+    """With the ``step`` of their stage, and ``apart``: why they can be in no bracket, if so."""
     step = F.array_position(F.lit(list(KNOCKOUT_STAGES)), F.col("stage"))
-    return (
-        decided(two_sided_matches(tables))
-        .dropna(subset=list(TOURNAMENT))
-        .withColumn("step", step)
-        .where("step > 0")
-        .drop("method", "drawn")
-    )
+    unknown = " OR ".join(f"{column} IS NULL" for column in TOURNAMENT)
+    apart = F.when(F.expr(unknown), "no_tournament").when(F.nvl(step, F.lit(0)) == 0, "no_knockout")
+    matches = decided(two_sided_matches(tables)).drop("method", "drawn")
+    return matches.withColumns({"step": step, "apart": apart})
 
 
 def _named(rows: DataFrame, athlete: DataFrame) -> DataFrame:
@@ -40,74 +38,118 @@ def _named(rows: DataFrame, athlete: DataFrame) -> DataFrame:
     return skew_join(rows, placeholders, "athlete_id", "left_anti")
 
 
-def _next_matches(matches: DataFrame, athlete: DataFrame) -> DataFrame:
-    """For an athlete at one step of a tournament, their match at the next step they appear in."""
+def _runs(matches: DataFrame, athlete: DataFrame) -> DataFrame:
+    """For an athlete at one step of a tournament, their ``run``: what follows, and any conflict.
+
+    A next match is named only if they have just one match at both steps.
+    """
     appearances = (
-        from_both_sides(matches)
-        .groupBy("athlete_id", *TOURNAMENT, "step")
-        .agg(F.min("match_id").alias("match_id"))
-    )
-    onward = f"lead(match_id) OVER (PARTITION BY athlete_id, {', '.join(TOURNAMENT)} ORDER BY step)"
-    return _named(appearances, athlete).selectExpr(
-        "athlete_id", *TOURNAMENT, "step", f"{onward} AS onward"
+        from_both_sides(matches.where("apart IS NULL"))
+        .groupBy("athlete_id", *TOURNAMENT, "step", "stage")
+        .agg(
+            F.expr("IF(count(*) = 1, min(match_id), NULL) AS match_id"),
+            F.expr("bool_or(athlete_id = loser_id) AS lost"),
+        )
     )
+    order = f"PARTITION BY athlete_id, {', '.join(TOURNAMENT)} ORDER BY step"
+    earlier = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    conflict = f"""CASE
+        WHEN match_id IS NULL THEN 'repeated_stage'
+        WHEN stage <> '3RD' AND bool_or(lost OR stage = '3RD') {earlier} THEN 'after_defeat'
+        WHEN stage = '3RD' AND bool_or(stage = 'SF' AND NOT lost) {earlier}
+            THEN 'finalist_for_third'
+    END"""
+    run = f"""struct(IF(match_id IS NULL, NULL, lead(match_id) OVER ({order})) AS next_id,
+                     lead(stage) OVER ({order}) AS next_stage, {conflict} AS conflict) AS run"""
+    return _named(appearances, athlete).selectExpr("athlete_id", *TOURNAMENT, "step", run)
 
 
 def _path_ends(linked: DataFrame) -> DataFrame:
-    """The last match that each ``match_id`` leads to, as ``end_id``, by doubling the jumps."""
-    ends = linked.selectExpr("match_id", "coalesce(next_match_id, match_id) AS end_id")
+    """The last match that each ``match_id`` leads to, as ``bracket_id``, by doubling the jumps.
+
+    A match for third place belongs with the first semifinal that feeds it.
+    """
+    semifinals = (
+        linked.where("stage = 'SF' AND loser.next_stage = '3RD' AND loser.next_id IS NOT NULL")
+        .groupBy(F.expr("loser.next_id AS third_id"))
+        .agg(F.min("match_id").alias("semifinal_id"))
+        .withColumnRenamed("third_id", "match_id")
+    )
+    ends = (
+        linked.where("apart IS NULL")
+        .join(semifinals, "match_id", "left")
+        .selectExpr("match_id", "coalesce(next_match_id, semifinal_id, match_id) AS bracket_id")
+    )
     for _ in range((len(KNOCKOUT_STAGES) - 2).bit_length()):
-        further = ends.selectExpr("match_id AS end_id", "end_id AS further_id")
-        jumped = skew_join(ends, further, "end_id").selectExpr("match_id", "further_id AS end_id")
-        ends = materialize(jumped)
+        further = ends.selectExpr("match_id AS bracket_id", "bracket_id AS further_id")
+        jumped = skew_join(ends, further, "bracket_id")
+        ends = materialize(jumped.selectExpr("match_id", "further_id AS bracket_id"))
     return ends
 
 
 def rebuild_brackets(tables: Tables) -> DataFrame:
-    """Every decided knockout match at its place in its tournament's bracket.
+    """Every decided match, at its place in a bracket of its tournament if it has one.
 
     A tournament is one competition, year and weight class. ``next_match_id`` is the winner's next
-    recorded match there. If those links reach a final, ``final_match_id`` and ``champion_id`` name
-    it and its winner. ``winner_place`` and ``loser_place`` are set where this match settled them.
-    Records have gaps, so a bracket may be in pieces or have several finals; none is dropped.
+    recorded match there. The matches that lead to the same last one form a bracket, named by it as
+    ``bracket_id``. Records have gaps and don't tell divisions apart, so a tournament may have
+    several brackets. If the last match is a final, its winner is the bracket's one ``champion_id``.
+
+    ``status`` is 'sound'; 'no_tournament' or 'no_knockout' for a match outside all brackets; or how
+    the records contradict each other: 'repeated_stage', 'after_defeat' or 'finalist_for_third'.
+    ``winner_place`` and ``loser_place`` are set where a sound match settled them, and only a sound
+    final makes a champion.
     """
-    matches = materialize(_knockout_matches(tables))
-    # Nothing follows the match for third place.
-    last_step = KNOCKOUT_STAGES.index("SF") + 1
-    onward = _next_matches(matches, tables.athlete).dropna().where(f"step <= {last_step}")
-    linked = matches
-    for side, link in (("winner_id", "next_match_id"), ("loser_id", "consolation_id")):
-        renamed = onward.withColumnsRenamed({"athlete_id": side, "onward": link})
-        linked = skew_join(linked, renamed, [side, *TOURNAMENT, "step"], "left")
-    linked = materialize(linked)
-    finals = linked.where("stage = 'F'").selectExpr(
-        "match_id AS end_id", "match_id AS final_match_id", "winner_id AS champion_id"
-    )
-    outcomes = skew_join(_path_ends(linked), finals, "end_id")
+    linked = matches = materialize(_decided_matches(tables))
+    runs = _runs(matches, tables.athlete)
+    for side in ("winner", "loser"):
+        renamed = runs.withColumnsRenamed({"athlete_id": f"{side}_id", "run": side})
+        linked = skew_join(linked, renamed, [f"{side}_id", *TOURNAMENT, "step"], "left")
+    judged = {
+        "next_match_id": "IF(stage = 'SF' AND winner.next_stage = '3RD' OR stage = '3RD', "
+        "NULL, winner.next_id)",
+        "status": "coalesce(apart, winner.conflict, loser.conflict, 'sound')",
+    }
+    linked = materialize(linked.withColumns({name: F.expr(rule) for name, rule in judged.items()}))
+    finals = linked.where("stage = 'F' AND status = 'sound'")
+    champions = finals.selectExpr("match_id AS bracket_id", "winner_id AS champion_id")
+    outcomes = skew_join(_path_ends(linked), champions, "bracket_id", "left")
     return linked.join(outcomes, "match_id", "left").selectExpr(
         *TOURNAMENT,
+        "bracket_id",
         "stage",
         "match_id",
         "winner_id",
         "loser_id",
         "next_match_id",
-        "final_match_id",
         "champion_id",
-        f"{_place(WINNER_PLACES)} AS winner_place",
-        f"IF(consolation_id IS NULL, {_place(LOSER_PLACES)}, NULL) AS loser_place",
+        f"IF(status = 'sound', {_place(WINNER_PLACES)}, NULL) AS winner_place",
+        f"IF(status = 'sound' AND loser.next_stage IS NULL, {_place(LOSER_PLACES)}, NULL) "
+        "AS loser_place",
+        "status",
     )
 
 
 def placings(brackets: DataFrame, athlete: DataFrame) -> DataFrame:
-    """Each named athlete's ``wins``, ``losses`` and best settled ``place`` in each tournament."""
+    """Each named athlete's ``wins``, ``losses`` and settled ``place`` in each bracket.
+
+    A tournament's matches outside its brackets count in a row without ``bracket_id``.
+    ``contradicted`` tells whether any of the row's matches is at odds with other records.
+    """
     sides = brackets.selectExpr(
         *TOURNAMENT,
+        "bracket_id",
+        "status",
         """stack(2, winner_id, true, winner_place,
                     loser_id, false, loser_place) AS (athlete_id, won, place)""",
     )
-    named = _named(sides, athlete)
-    return named.groupBy(*TOURNAMENT, "athlete_id").agg(
-        F.expr("count_if(won) AS wins"),
-        F.expr("count_if(NOT won) AS losses"),
-        F.expr("min(place) AS place"),
+    return (
+        _named(sides, athlete)
+        .groupBy(*TOURNAMENT, "bracket_id", "athlete_id")
+        .agg(
+            F.expr("count_if(won) AS wins"),
+            F.expr("count_if(NOT won) AS losses"),
+            F.expr("min(place) AS place"),
+            F.expr("bool_or(bracket_id IS NOT NULL AND status <> 'sound') AS contradicted"),
+        )
     )

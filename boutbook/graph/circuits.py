@@ -1,10 +1,11 @@
 """Circuits: communities of athletes who mostly compete among themselves.
 
 This is the Louvain method in its parallel form. All vertices at once move to the neighbouring
-community that raises modularity most; when that stops paying, each community becomes one vertex and
-the moves begin again.
+community that raises modularity most; when no sweep raises it any more, each community becomes one
+vertex and the moves begin again.
 """
 
+from fractions import Fraction
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -55,12 +56,7 @@ def _sweep(edges: Edges, members: DataFrame, edge_ends: int, seed: str) -> DataF
     )
 
 
-def _improves(before: float, after: float, min_gain: float) -> bool:
-    """Gains are relative, because on a dense graph modularity starts off very slowly."""
-    return after - before > min_gain * abs(after)
-
-
-def _settle(graph: DataFrame, level: int, min_gain: float) -> tuple[DataFrame, bool]:
+def _settle(graph: DataFrame, level: int) -> tuple[DataFrame, bool]:
     """The best division that moves of single vertices reach, and whether it is an improvement.
 
     ``graph`` has each edge in both directions with its ``weight``, and a loop at every vertex.
@@ -71,7 +67,7 @@ def _settle(graph: DataFrame, level: int, min_gain: float) -> tuple[DataFrame, b
     ends = size["ends"]
     if not ends:
         return members, False
-    tried: list[tuple[float, DataFrame]] = []
+    tried: list[tuple[Fraction, DataFrame]] = []
     with laid_out(skew_join(graph, members.selectExpr("id AS dst", "degree"), "dst")) as edges:
         for sweep in count():
             moved, sums = materialize_measured(
@@ -80,21 +76,21 @@ def _settle(graph: DataFrame, level: int, min_gain: float) -> tuple[DataFrame, b
                 expected=F.sum("expected").cast("string"),
                 restless=F.count_if("restless"),
             )
-            modularity = sums["inside"] / ends - int(sums["expected"]) / ends**2
-            stalled = sweep >= MIN_SWEEPS and not _improves(tried[-1][0], modularity, min_gain)
+            modularity = Fraction(sums["inside"] * ends - int(sums["expected"]), ends**2)
+            stalled = sweep >= MIN_SWEEPS and modularity <= tried[-1][0]
             tried.append((modularity, members))
             if stalled or not sums["restless"]:
                 break
             members = moved
     modularity, best = max(tried, key=lambda attempt: attempt[0])
-    return best.select("id", "degree", "label"), _improves(tried[0][0], modularity, min_gain)
+    return best.select("id", "degree", "label"), modularity > tried[0][0]
 
 
-def find_circuits(bouts: DataFrame, min_gain: float = 0.05) -> DataFrame:
+def find_circuits(bouts: DataFrame) -> DataFrame:
     """Each athlete with a bout, their number of ``opponents`` and their circuit.
 
-    Sweeps and levels go on while they raise modularity by the share ``min_gain``. Chance comes from
-    hashes and the sums are exact, so the same bouts always give the same circuits.
+    Sweeps and levels go on for as long as they raise modularity at all. Chance comes from hashes
+    and the sums are exact, so the same bouts always give the same circuits.
     """
     links = from_both_sides(bouts).selectExpr(
         "athlete_id AS src", "stack(2, opponent_id, 1L, athlete_id, 0L) AS (dst, weight)"
@@ -102,7 +98,7 @@ def find_circuits(bouts: DataFrame, min_gain: float = 0.05) -> DataFrame:
     graph, levels = links.distinct(), []
     while True:
         graph = materialize(graph)
-        labels, improved = _settle(graph, len(levels), min_gain)
+        labels, improved = _settle(graph, len(levels))
         levels.append(labels)
         if not improved:
             break

@@ -58,21 +58,26 @@ def _local_groups(pairs: DataFrame, seed: str) -> DataFrame:
 
 
 def component_labels(pairs: DataFrame) -> DataFrame:
-    """For each ``id`` in the edges ``(a_id, b_id)``, a ``label``: one vertex of its component.
+    """For each ``id`` in stored edges ``(a_id, b_id)``, a ``label``: one vertex of its component.
 
     By randomised contraction (Bögeholz et al., 2020): each vertex merges into the lowest-hashing
     one that any partition connects it to. The graph shrinks by at least a constant factor per step,
     so even a very long chain takes few.
     """
-    levels = []
-    while True:
-        offers = materialize(_local_groups(pairs, f"step {len(levels)}"))
-        leaders = materialize(offers.groupBy("id").agg(F.min_by("label", "lot").alias("label")))
-        levels.append(leaders)
+    levels, remaining = [], pairs.count()
+    while remaining or not levels:
+        # The fuller its chunks, the more of the graph a task contracts.
+        tasks = max(ceil(remaining / _EDGES_PER_TASK), 1)
+        offers = materialize(_local_groups(pairs.coalesce(tasks), f"step {len(levels)}"))
+        chosen = offers.groupBy("id").agg(
+            F.min_by("label", "lot").alias("label"), F.expr("min(lot) < max(lot) AS disputed")
+        )
+        chosen, found = materialize_measured(chosen.coalesce(tasks), open=F.count_if("disputed"))
+        levels.append(leaders := chosen.drop("disputed"))
+        if not found["open"]:
+            break
         links = offers.selectExpr("id AS a_id", "label AS b_id")
         merged = relabel(relabel(links, "a_id", leaders), "b_id", leaders).where("a_id <> b_id")
-        pairs, left = materialize_measured(merged.distinct(), pairs=F.count("*"))
-        if not left["pairs"]:
-            return compose(levels)
-        # The fuller the chunks, the more of the remaining graph each one contracts.
-        pairs = pairs.coalesce(ceil(left["pairs"] / _EDGES_PER_TASK))
+        pairs, left = materialize_measured(merged.distinct().coalesce(tasks), pairs=F.count("*"))
+        remaining = left["pairs"]
+    return compose(levels)

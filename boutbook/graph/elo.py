@@ -1,8 +1,8 @@
 """Elo ratings, season by season.
 
 Matches have no dates, so all bouts of a year are judged by the ratings that it began with. Each
-season's result names the athlete's next season, which picks it up from there. So the work of a year
-involves only those who competed in it.
+season's result is filed under the athlete's next season, which picks it up from there. So the work
+of a year involves only those who competed in it.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from boutbook.graph.bouts import from_both_sides
 from boutbook.operators.skew import skew_join
+from boutbook.sources.filesystem import FileSystem
 from boutbook.sources.scratch import materialize, materialize_measured, scratch_folder
 
 STARTING_RATING = 1500.0
@@ -62,11 +63,14 @@ def elo_by_year(bouts: DataFrame) -> DataFrame:
     spark = bouts.sparkSession
     met, calendar = materialize_measured(_season_meetings(bouts), seasons=F.collect_set("season"))
     folder, reader = scratch_folder(spark, "ratings"), spark.read.schema(_HISTORY)
-    history = reader.parquet()
+    files = FileSystem(spark, folder)
+
+    def stored(path: str) -> DataFrame:
+        return reader.parquet(*filter(files.exists, [path]))
+
     for season in sorted(calendar["seasons"], key=int):
-        entering = history.where(f"next_season = '{season}'")
-        _play(met.where(f"season = '{season}'"), entering).write.mode("append").parquet(folder)
-        history = reader.parquet(folder)
-    return history.selectExpr(
+        rated = _play(met.where(f"season = '{season}'"), stored(f"{folder}/next_season={season}"))
+        rated.write.mode("append").partitionBy("next_season").parquet(folder)
+    return stored(folder).selectExpr(
         "athlete_id", "int(season) AS year", "bouts", "rating_before", "rating_after"
     )

@@ -23,7 +23,8 @@ def name_groups(members: DataFrame, kind: str) -> DataFrame:
 def connected_components(athlete: DataFrame, bouts: DataFrame) -> DataFrame:
     """The component of every athlete; one without a bout is alone in theirs."""
     alone = athlete.selectExpr("id AS athlete_id", "id AS label")
-    return name_groups(relabel(alone, "label", component_labels(bouts)), "component")
+    labels = component_labels(materialize(bouts.select("a_id", "b_id")))
+    return name_groups(relabel(alone, "label", labels), "component")
 
 
 def win_chains(bouts: DataFrame, state: TableStore) -> DataFrame:

@@ -18,6 +18,14 @@ class FileSystem:
         path = self._path(location)
         return path.getFileSystem(self._settings).makeQualified(path).toString()
 
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def children(self, folder: str) -> list[str]:
+        """The names in a folder, which need not exist, in order."""
+        found = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(status.getPath().getName() for status in found)
+
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those matching a glob."""
         found = self._fs.globStatus(self._path(pattern))
@@ -41,11 +49,14 @@ class FileSystem:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(path)
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new path, at which there must be nothing yet."""
+        self._fs.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
     def change_extension(self, folder: str, old: str, new: str) -> None:
         """Rename the parts that a writer with a fixed extension has just put into a folder."""
-        for status in self._fs.listStatus(self._path(folder)):
-            part = status.getPath()
-            if (name := part.getName()).endswith(old):
-                renamed = self._path(part.getParent(), name.removesuffix(old) + new)
-                if not self._fs.rename(part, renamed):
-                    raise OSError(f"could not rename {part.toString()}")
+        for name in self.children(folder):
+            if name.endswith(old):
+                self.move(f"{folder}/{name}", f"{folder}/{name.removesuffix(old)}{new}")

@@ -8,12 +8,13 @@ import pytest
 
 from boutbook.errors import NotConverged
 from boutbook.graph import edges, fixed_point, rankings, reach, rivals
-from boutbook.graph.bouts import find_bouts
+from boutbook.graph.bouts import decided, find_bouts, two_sided_matches
 from boutbook.graph.brackets import placings, rebuild_brackets
 from boutbook.graph.circuits import find_circuits
 from boutbook.graph.elo import elo_by_year
 from boutbook.queries import graph
 from boutbook.queries.graph_sql import BOUTS
+from boutbook.sources.catalog import live_tables
 from tests.support.frames import bag, fought, live, rows, sql_rows
 
 
@@ -119,7 +120,7 @@ def test_circuits_have_high_modularity(spark, medium_dir):
     assert all(row[2:] == (min(members[row[2]]), len(members[row[2]])) for row in found)
     inside = sum(circuit[a] == circuit[b] for a, b in pairs) / len(pairs)
     chance = sum((sum(map(degrees.get, group)) / 2 / len(pairs)) ** 2 for group in members.values())
-    assert inside - chance >= 0.6
+    assert inside - chance >= 0.7
 
 
 def test_circuits_find_planted_groups_whatever_the_partitioning(spark):
@@ -161,8 +162,10 @@ def test_a_bracket_follows_winners_to_the_final(spark):
     )
     shown = ["match_id", "next_match_id", "champion_id", "winner_place", "loser_place"]
     brackets = rebuild_brackets(tables)
-    placed = placings(brackets, tables.athlete).where("year = 2020").select("athlete_id", "place")
-    assert dict(rows(placed)) == {3: 1, 1: 2, 4: 3, 2: 4, 5: 5, 6: 5, 8: None, 9: None}
+    placed = placings(brackets, tables.athlete).where("year = 2020")
+    assert rows(placed.where("athlete_id = 1").selectExpr("sum(wins)", "sum(losses)")) == [(6, 1)]
+    places = dict(rows(placed.where("bracket_id = 9").select("athlete_id", "place")))
+    assert places == {3: 1, 1: 2, 4: 3, 2: 4, 5: 5, 6: 5, 8: None, 9: None}
     assert sorted(rows(brackets.select(*shown))) == [
         (0, 2, 3, None, None),
         (1, None, None, None, None),
@@ -174,10 +177,25 @@ def test_a_bracket_follows_winners_to_the_final(spark):
         (7, 9, 3, None, None),
         (8, None, None, 3, 4),
         (9, None, 3, 1, 2),
+        (10, None, None, None, None),
         (99, None, None, None, 3),
     ]
 
 
+def test_brackets_keep_every_match_flag_contradictions_and_have_one_champion(spark, data_dir):
+    tables = live_tables(spark, data_dir)
+    brackets = rebuild_brackets(tables)
+    assert bag(brackets.select("match_id")) == bag(
+        decided(two_sided_matches(tables)).select("match_id")
+    )
+    assert max(bag(brackets.select("next_match_id").dropna()).values()) <= 2
+    statuses = {status for (status,) in rows(brackets.select("status"))}
+    assert statuses >= {"sound", "no_knockout", "no_tournament", "repeated_stage", "after_defeat"}
+    champions = placings(brackets, tables.athlete).where("place = 1")
+    assert set(bag(champions.select("bracket_id")).values()) == {1}
+    assert champions.where("losses > 0").isEmpty()
+
+
 @pytest.mark.parametrize(
     "job",
     [rankings.prestige, rankings.strengths, elo_by_year, find_circuits, rivals.similar_schedules],
