@@ -23,7 +23,7 @@ from boutbook.concurrency import run_together
 from boutbook.errors import BoutbookError, ConcurrentPublish
 from boutbook.sources.filesystem import FileSystem
 from boutbook.sources.scratch import scratch_folder
-from boutbook.tables import TABLE_NAMES, Tables
+from boutbook.tables import TABLE_NAMES, Tables, union_all
 
 
 @dataclass(frozen=True)
@@ -34,9 +34,14 @@ class StoredTable:
     schema: str
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    partitioned: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.load(self.paths, self.format, self.schema, **self.options)
+        # Spark discovers partitions under only one root at a time.
+        roots = self.paths if self.partitioned else [self.paths]
+        return union_all(
+            spark.read.load(root, self.format, self.schema, **self.options) for root in roots
+        )
 
     def with_paths(self, paths: list[str]) -> "StoredTable":
         return replace(self, paths=paths)
@@ -93,12 +98,32 @@ class TableStore:
     def current(self) -> Version:
         """The version in force; number 0, without tables, if nothing is published yet."""
         marker = self._files.last_match(f"{self.root}/versions/*.json")
-        if marker is None:
-            return Version(self.spark)
+        return Version(self.spark) if marker is None else self._version(marker)
+
+    def _version(self, marker: str) -> Version:
         content = json.loads(self._files.read_text(marker))
         stored = {name: self._from_marker(table) for name, table in content["tables"].items()}
         return Version(self.spark, content["number"], stored, content["notes"])
 
+    def unreferenced_paths(self, kept_versions: int = 1) -> list[str]:
+        """The table folders that none of the latest versions names, and finished crawls' progress.
+
+        Whoever keeps the store may remove these while no job is writing to it.
+        """
+        if kept_versions < 1:
+            raise ValueError("the version in force must be kept")
+        markers = [m for m in self._files.children(f"{self.root}/versions") if m.endswith(".json")]
+        kept = [self._version(f"{self.root}/versions/{m}") for m in markers[-kept_versions:]]
+        tables = (table for version in kept for table in version.stored.values())
+        used = {self.progress_folder(), *(path for table in tables for path in table.paths)}
+        folders = (f"{self.root}/{kind}" for kind in ("crawls", "tables"))
+        paths = (f"{folder}/{name}" for folder in folders for name in self._files.children(folder))
+        return [path for path in paths if path not in used]
+
+    def progress_folder(self) -> str:
+        """Where the crawl for the next version keeps its state until that is published."""
+        return f"{self.root}/crawls/{self.current().number + 1}"
+
     def new_path(self, name: str) -> str:
         return f"{self.root}/tables/{name}-{uuid4().hex}"
 
@@ -106,7 +131,8 @@ class TableStore:
         """Write a table that no reader sees until it is published."""
         path = self.new_path(name)
         frame.write.parquet(path, partitionBy=list(partition_by) or None)
-        return StoredTable([path], frame.schema.toNullable().toDDL())
+        schema = frame.schema.toNullable().toDDL()
+        return StoredTable([path], schema, partitioned=bool(partition_by))
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, StoredTable]:
         writes = {name: partial(self.write, name, frame) for name, frame in frames.items()}

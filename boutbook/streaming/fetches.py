@@ -8,16 +8,18 @@ from boutbook.functions.results import results_agree
 from boutbook.operators.casting import cast_matches
 from boutbook.operators.extraction import Site, match_rows, page_records, roster_entries
 from boutbook.operators.pages import current_pages
-from boutbook.operators.skew import spread
+from boutbook.operators.skew import skew_join, spread
 from boutbook.schemas import MATCH_FIELDS
 from boutbook.sources.scratch import materialize
 from boutbook.sources.store import TableStore, Version
 from boutbook.streaming.job import IncrementalJob
-from boutbook.streaming.ledger import DAY_MICROS, by_day, split_new
+from boutbook.streaming.ledger import DAY_MICROS, split_new
 from boutbook.tables import union_all
 
 
 class _PageJob(IncrementalJob):
+    source = "athlete_pages"
+
     def __init__(self, store: TableStore, site: Site = Site()):
         super().__init__(store)
         self.site = site
@@ -105,7 +107,8 @@ class CrawlQueue(_PageJob):
     """
 
     result = "queue"
-    merges = {result: _url_states, "failures": by_day}
+    merges = {result: _url_states}
+    ledgers = ("failures",)
 
     def __init__(self, store: TableStore, roster_pages: DataFrame, site: Site = Site()):
         super().__init__(store, site)
@@ -134,7 +137,7 @@ class CrawlQueue(_PageJob):
             failures.selectExpr("url", "1L AS failed_fetches"),
             batch.selectExpr("url", "false AS on_roster", "html IS NOT NULL AS done"),
         ]
-        return {self.result: _url_states(union_all(news)), "failures": by_day(failures)}
+        return {self.result: _url_states(union_all(news)), "failures": failures}
 
     def table(self) -> DataFrame:
         waiting = "NOT done AND (on_roster OR first_linked_at IS NOT NULL)"
@@ -149,8 +152,10 @@ def _hourly_sums(rows: DataFrame) -> DataFrame:
 class FetchHealth(IncrementalJob):
     """Downloads, failures and volume per UTC hour, counting each fetch once."""
 
+    source = "athlete_pages"
     result = "hourly"
-    merges = {result: _hourly_sums, "counted": by_day}
+    merges = {result: _hourly_sums}
+    ledgers = ("counted",)
 
     def changes(self, batch: DataFrame, stored: Version) -> dict[str, DataFrame]:
         sized = batch.selectExpr("fetch_id", "fetched_at", "status", "octet_length(html) AS size")
@@ -162,8 +167,7 @@ class FetchHealth(IncrementalJob):
             F.expr("IF(status >= 400, 1, 0) AS http_errors"),
             F.expr("coalesce(size, 0) AS html_bytes"),
         )
-        counted = by_day(new.select("fetch_id", "day"))
-        return {self.result: _hourly_sums(figures), "counted": counted}
+        return {self.result: _hourly_sums(figures), "counted": new.select("fetch_id", "day")}
 
 
 def _confirmations(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -183,7 +187,7 @@ def _confirmations(first: DataFrame, second: DataFrame) -> DataFrame:
         "struct(fetch_id, fetched_at, result) AS b",
     )
     return (
-        asked.join(answered, ["match_id", "a_url", "b_url", "day"])
+        skew_join(asked, answered, ["match_id", "a_url", "b_url", "day"])
         .where(f"abs(unix_micros(a.fetched_at) - unix_micros(b.fetched_at)) <= {DAY_MICROS}")
         .select(
             "match_id",
@@ -201,7 +205,8 @@ class MatchConfirmations(_PageJob):
     """Each two fetches, at most a day apart, in which both athletes list a match between them."""
 
     result = "confirmations"
-    merges = {result: lambda rows: rows, "sightings": by_day}
+    merges = {result: lambda rows: rows}
+    ledgers = ("sightings",)
 
     def changes(self, batch: DataFrame, stored: Version) -> dict[str, DataFrame]:
         key = ["fetch_id", "match_id", "opponent_url"]
@@ -213,4 +218,4 @@ class MatchConfirmations(_PageJob):
         )
         new, earlier = split_new(sightings, key, stored, "sightings", margin_days=1)
         pairs = [_confirmations(new, new.unionByName(earlier)), _confirmations(earlier, new)]
-        return {self.result: union_all(pairs), "sightings": by_day(new)}
+        return {self.result: union_all(pairs), "sightings": new}

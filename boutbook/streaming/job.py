@@ -2,12 +2,15 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from boutbook.sources.store import TableStore, Version
+from boutbook.concurrency import run_together
+from boutbook.schemas import INPUT_TABLES
+from boutbook.sources.store import StoredTable, TableStore, Version
 
 
 def start_stream(
@@ -33,10 +36,13 @@ class IncrementalJob(ABC):
     No job needs a watermark: however late a row is, it finds its place in the stored tables.
     """
 
-    # The name of the table that the job is there for.
+    # The input table whose rows arrive, and the name of the table that the job is there for.
+    source: ClassVar[str]
     result: ClassVar[str]
     # For each table of the job, how to reduce its rows from several batches, in whatever order.
     merges: ClassVar[Mapping[str, Callable[[DataFrame], DataFrame]]]
+    # The tables that only gain rows, and are stored divided by their column ``day``.
+    ledgers: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, store: TableStore):
         self.store = store
@@ -45,6 +51,14 @@ class IncrementalJob(ABC):
     def changes(self, batch: DataFrame, stored: Version) -> dict[str, DataFrame]:
         """The rows that a batch contributes to each table, already merged among themselves."""
 
+    def _merged(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows if name in self.ledgers else self.merges[name](rows)
+
+    def _write(self, name: str, rows: DataFrame) -> StoredTable:
+        if name in self.ledgers:
+            return self.store.write(name, rows.hint("rebalance", "day"), ["day"])
+        return self.store.write(name, rows)
+
     def commit(self, version: Version, batch_id: int, changes: Mapping[str, DataFrame]) -> None:
         """Publish one batch's changes to all tables together."""
         commits, kept, parts = dict(version.notes.get("commits", {})), {}, {}
@@ -56,8 +70,9 @@ class IncrementalJob(ABC):
             kept[name], parts[name] = paths[:staying], rows
             if paths[staying:]:
                 recent = version.stored[name].with_paths(paths[staying:]).read(rows.sparkSession)
-                parts[name] = self.merges[name](rows.unionByName(recent))
-        written = self.store.write_all(parts)
+                parts[name] = self._merged(name, rows.unionByName(recent))
+        writes = {name: partial(self._write, name, rows) for name, rows in parts.items()}
+        written = run_together(self.store.spark, writes)
         tables = {name: part.with_paths(kept[name] + part.paths) for name, part in written.items()}
         self.store.amend(version, tables, {"batch_id": batch_id, "commits": commits})
 
@@ -71,10 +86,13 @@ class IncrementalJob(ABC):
         return start_stream(stream, self.on_batch, f"{self.store.root}/checkpoint", interval)
 
     def read(self, name: str) -> DataFrame:
-        """One of the job's tables as of the last finished batch."""
+        """One of the job's tables as of the last finished batch; empty before the first."""
         version = self.store.current()
+        if name not in version.stored:
+            no_input = StoredTable([], INPUT_TABLES[self.source]).read(self.store.spark)
+            return self.changes(no_input, version)[name]
         rows = version.read(name)
-        return self.merges[name](rows) if len(version.stored[name].paths) > 1 else rows
+        return self._merged(name, rows) if len(version.stored[name].paths) > 1 else rows
 
     def table(self) -> DataFrame:
         """The result, without the columns and rows that only serve later merges."""

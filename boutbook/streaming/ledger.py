@@ -1,6 +1,6 @@
 """Recognising fetches that a stream has delivered before.
 
-A ledger is a stored table of earlier rows, ordered by day. Copies of a fetch have the same time, so
+A ledger is a stored table of earlier rows, divided by day. Copies of a fetch have the same time, so
 only the days that a batch touches are read. Unlike streaming deduplication, this holds no state in
 memory and needs no limit on lateness.
 """
@@ -16,19 +16,14 @@ from boutbook.sources.store import Version
 DAY_MICROS = 24 * 3600 * 1_000_000
 
 
-def by_day(ledger: DataFrame) -> DataFrame:
-    """Ledger rows in the order that lets Parquet skip other days."""
-    return ledger.sortWithinPartitions("day")
-
-
 def split_new(
     rows: DataFrame, key: Sequence[str], stored: Version, ledger: str, margin_days: int = 0
 ) -> tuple[DataFrame, DataFrame]:
     """The rows, with their ``day``, that the ledger lacks; and the ledger's rows of nearby days."""
     dated = rows.withColumn("day", F.expr(f"floor(unix_micros(fetched_at) / {DAY_MICROS})"))
-    dated, days = materialize_measured(dated, first=F.min("day"), last=F.max("day"))
-    if ledger not in stored.stored or days["first"] is None:
+    dated, found = materialize_measured(dated, days=F.collect_set("day"))
+    if ledger not in stored.stored or not found["days"]:
         return dated, dated.limit(0)
-    span = F.col("day").between(days["first"] - margin_days, days["last"] + margin_days)
-    nearby = stored.read(ledger).where(span)
+    days = {day + shift for day in found["days"] for shift in range(-margin_days, margin_days + 1)}
+    nearby = stored.read(ledger).where(f"day IN ({', '.join(map(str, sorted(days)))})")
     return dated.join(nearby, list(key), "left_anti"), nearby

@@ -17,6 +17,7 @@ def _summed_records(rows: DataFrame) -> DataFrame:
 class RunningRecords(IncrementalJob):
     """``athlete_records`` over a stream of performances; athletes and matches stand still."""
 
+    source = "db_performance"
     result = "athlete_records"
     merges = {result: _summed_records}
 

@@ -12,6 +12,7 @@ from boutbook.sources.catalog import read_table, stream_table
 from boutbook.sources.snapshots import SnapshotFolder
 from boutbook.sources.store import TableStore
 from boutbook.streaming import fetches
+from boutbook.streaming.ledger import split_new
 from boutbook.streaming.notices import follow_notices
 from boutbook.streaming.performances import RunningRecords
 from tests.support.frames import arrow_table, assert_matches_sql, bag, rows, snapshot
@@ -77,6 +78,27 @@ def test_a_running_stream_takes_files_as_they_come(spark, awkward_dir, tmp_path)
     assert_matches_sql(job.table(), awkward_dir, streams_sql.STREAM_FETCH_HEALTH)
 
 
+@pytest.mark.parametrize("job_type", [fetches.FetchHealth, fetches.LatestMatches])
+def test_a_stream_without_any_input_yet_has_an_empty_table(spark, tmp_path, job_type):
+    (tmp_path / "athlete_pages.parquet").mkdir()
+    job = job_type(TableStore(spark, f"{tmp_path}/store"))
+    assert rows(job.catch_up(stream_table(spark, str(tmp_path), "athlete_pages"))) == []
+
+
+def test_a_very_late_row_does_not_open_the_days_in_between(spark, tmp_path):
+    def fetched(*days: int):
+        log = [(day, "/a", START + timedelta(days=day)) for day in days]
+        return spark.createDataFrame(arrow_table(INPUT_TABLES["athlete_pages"], log))
+
+    job = fetches.FetchHealth(TableStore(spark, str(tmp_path)))
+    job.on_batch(fetched(0, 5, 9), 0)
+    # The middle day is corrupted on purpose, so that reading it would fail.
+    (middle,) = sorted(tmp_path.glob("tables/counted-*/day=*"))[1].glob("part-*")
+    middle.write_bytes(b"damaged")
+    new, nearby = split_new(fetched(0, 9, 10), ["fetch_id"], job.store.current(), "counted")
+    assert rows(new.select("fetch_id")) == [(10,)] and len(rows(nearby)) == 2
+
+
 def test_unusable_rows_are_quarantined_once(spark, awkward_dir, tmp_path):
     job = fetches.LatestMatches(TableStore(spark, str(tmp_path)))
     for batch_id in range(2):
