@@ -13,8 +13,9 @@ from boutbook.plans import extract, load, migrate, refresh
 from boutbook.reports import charts, records, submissions
 from boutbook.session import build_session
 from boutbook.sources.catalog import read_table
+from boutbook.sources.csv_tables import write_csv_tables
 from boutbook.sources.database import Database
-from boutbook.sources.snapshots import PlainSnapshots, SnapshotFolder, SnapshotSource
+from boutbook.sources.snapshots import PlainSnapshots, SnapshotFolder, snapshot_name
 from boutbook.sources.store import TableStore
 
 _REPORTS = {
@@ -30,23 +31,26 @@ def _site(spark: SparkSession, args: Namespace) -> extract.StoredSite:
     return extract.StoredSite(*tables, Site(args.base_url))
 
 
-def _snapshots(spark: SparkSession, args: Namespace) -> SnapshotSource:
+def _snapshots(spark: SparkSession, args: Namespace) -> PlainSnapshots | SnapshotFolder:
     return (PlainSnapshots if args.plain else SnapshotFolder)(spark, args.snapshots)
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Crawl the stored pages into a Parquet snapshot and print its name."""
-    site, snapshots = _site(spark, args), SnapshotFolder(spark, args.snapshots)
-    options = (args.name, args.cap, args.run_date, args.strict)
-    print(extract.extract_snapshot(site, snapshots, *options))
+    site, snapshots = _site(spark, args), _snapshots(spark, args)
+    name = snapshot_name(args.name, args.run_date)
+    if args.plain:
+        extract.extract_plain(site, snapshots, name, args.csv, args.cap, args.strict)
+    else:
+        extract.extract_snapshot(site, snapshots, name, args.cap, strict=args.strict)
+        if args.csv:
+            write_csv_tables(spark, args.csv, snapshots.read(name).by_name())
+    print(name)
 
 
 def _extract_csv(spark: SparkSession, args: Namespace) -> None:
-    """Crawl the stored pages into CSV files and print the folder of each table."""
-    output = TableStore(spark, args.csv)
-    version = extract.extract_csv(_site(spark, args), output, args.cap, args.strict)
-    for name, table in version.stored.items():
-        print(name, *table.paths)
+    """Crawl the stored pages into the folders <table>.csv."""
+    extract.extract_plain(_site(spark, args), csv_folder=args.csv, cap=args.cap, strict=args.strict)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -65,7 +69,10 @@ def _load_csv(spark: SparkSession, args: Namespace) -> None:
 
 def _load_database(spark: SparkSession, args: Namespace) -> None:
     """Replace the tables of a database with the sound rows of a snapshot."""
-    load.load_database(_snapshots(spark, args), args.snapshot, Database(spark, args.url))
+    source, database = _snapshots(spark, args), Database(spark, args.url)
+    rejects = TableStore(spark, args.rejects or f"{args.snapshots}/_rejects")
+    quarantine = load.load_database(source, args.snapshot, database, rejects)
+    print("rejected rows:", *quarantine.paths)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -101,10 +108,12 @@ _ARGUMENTS = {
     "output": {"help": "new folder for the report, as Parquet"},
     "--base-url": {"default": Site.base_url, "help": "address that links are relative to"},
     "--cap": {"type": int, "help": "read the pages of only this many athletes"},
+    "--csv": {"help": "also write the tables as CSV into this folder"},
     "--method": {"default": submissions.DEFAULT_METHOD, "help": "method of the specialists"},
     "--name": {"help": "name of the snapshot (default: the run date)"},
-    "--plain": {"action": "store_true", "help": "read <snapshot>/<table>.parquet, unversioned"},
+    "--plain": {"action": "store_true", "help": "use <snapshot>/<table>.parquet, unversioned"},
     "--quarantine": {"action": "store_true", "help": "set faulty rows aside and load the rest"},
+    "--rejects": {"help": "folder for the rejected rows (default: <snapshots>/_rejects)"},
     "--run-date": {"type": date.fromisoformat, "help": "YYYY-MM-DD (default: today)"},
     "--strict": {"action": "store_true", "help": "fail on faulty rows or an empty report"},
     "--to": {"type": int, "default": migrate.LATEST, "choices": range(migrate.LATEST + 1)},
@@ -112,11 +121,11 @@ _ARGUMENTS = {
 
 _CRAWL = "--base-url --cap --strict"
 _JOBS = {
-    "extract": (_extract, f"pages snapshots --name --run-date {_CRAWL}"),
+    "extract": (_extract, f"pages snapshots --name --run-date --plain --csv {_CRAWL}"),
     "extract-csv": (_extract_csv, f"pages csv {_CRAWL}"),
     "load": (_load, "snapshots snapshot live --plain --quarantine"),
     "load-csv": (_load_csv, "csv tables"),
-    "load-database": (_load_database, "snapshots snapshot url --plain"),
+    "load-database": (_load_database, "snapshots snapshot url --plain --rejects"),
     "refresh": (_refresh, f"pages snapshots live --name --run-date {_CRAWL}"),
     "migrate": (_migrate, "live --to --strict"),
     "report": (_report, "report tables output --method --strict"),

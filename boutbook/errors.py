@@ -32,10 +32,20 @@ class MigrationConflict(BoutbookError):
 
 
 class LoadRefused(BoutbookError):
-    """A load was turned down; ``faults`` maps each reason to how often it occurs."""
+    """A load was turned down.
 
-    def __init__(self, source: str, faults: Mapping[str, int]):
+    ``faults`` maps each reason to how often it occurs, and ``places`` to where it first does, if
+    known.
+    """
+
+    def __init__(
+        self, source: str, faults: Mapping[str, int], places: Mapping[str, str] | None = None
+    ):
         self.source = source
         self.faults = dict(faults)
-        reasons = ", ".join(f"{fault}={count}" for fault, count in self.faults.items())
+        self.places = dict(places or {})
+        reasons = ", ".join(
+            f"{fault}={count}" + (f" ({self.places[fault]})" if fault in self.places else "")
+            for fault, count in self.faults.items()
+        )
         super().__init__(f"refused to load {source!r}: {reasons}")

@@ -23,6 +23,11 @@ def split_records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 1)
 
 
+def is_record(text: Column) -> Column:
+    """Whether a text is one record with sound quoting."""
+    return text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     unescaped = F.replace(inner, F.lit('""'), F.lit('"'))

@@ -1,11 +1,15 @@
-"""How matches change from snapshot to snapshot. Inputs are typed, with one row per id."""
+"""How matches and their sides change between snapshots. Inputs are typed, one row per id."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boutbook.operators.numbering import number_rows
+from boutbook.operators.skew import skew_join
 from boutbook.schemas import MATCH_FIELDS
+from boutbook.sources.scratch import materialize
+from boutbook.tables import union_all
 
 
 def _packed(matches: DataFrame, name: str, *carried: str) -> DataFrame:
@@ -43,6 +47,27 @@ def merge_matches(stored: DataFrame, incoming: DataFrame, label: str) -> DataFra
     return merged.select("id", "kept.*", "changed_in")
 
 
+def merge_performances(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Give each delivered pair of athlete and match exactly its delivered results.
+
+    A result that the pair already has keeps its smallest id, and new ones count on from the
+    greatest stored id. Pairs that aren't delivered stay as they are.
+    """
+    pair = ["athlete_id", "match_id"]
+    side = F.struct("result").alias("side")
+    known = stored.groupBy(*pair, side).agg(F.min("id").alias("id"))
+    matched = skew_join(delivered.select(*pair, side).distinct(), known, [*pair, "side"], "left")
+    matched = materialize(matched.select("id", *pair, "side.result"))
+    greatest = stored.agg(F.max("id")).first()[0] or 0
+    return union_all(
+        [
+            skew_join(stored, matched.select(*pair).distinct(), pair, "left_anti"),
+            matched.where("id IS NOT NULL"),
+            number_rows(matched.where("id IS NULL"), "id", greatest + 1),
+        ]
+    )
+
+
 def match_versions(matches: DataFrame, snapshots: Sequence[str]) -> DataFrame:
     """Each run of consecutive snapshots in which a match held the same values.
 

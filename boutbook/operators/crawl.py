@@ -1,9 +1,11 @@
 """Following opponent links from the roster, and naming everyone met on the way.
 
-``roster`` is always the error-free roster entries, and ``rows`` the sound match rows.
+``roster`` is always the error-free roster entries, and ``rows`` the sound match rows. The crawl
+itself sees only their ``mentions``, a narrow table of links that is made once.
 """
 
 from collections.abc import Callable
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,16 +13,18 @@ from pyspark.sql import functions as F
 
 from boutbook.functions.names import IDENTITY, has_profile, identity
 from boutbook.functions.results import opposite_result
-from boutbook.operators.levels import Progress, expand_levels
+from boutbook.operators.levels import Links, Progress, expand_levels
 from boutbook.operators.numbering import first_in_order, number_in_order
 from boutbook.operators.skew import skew_join
 from boutbook.schemas import MATCH_FIELDS
-from boutbook.sources.scratch import materialize
 from boutbook.sources.store import TableStore
 from boutbook.tables import Tables
 
-# Gives sound match rows that cover at least the urls in a frame, or all rows for None.
-RowSupplier = Callable[[DataFrame | None], DataFrame]
+# Gives the mentions on the pages of one level's readers, and is told the number of that level.
+MentionSupplier = Callable[[DataFrame, int], DataFrame]
+
+# After this many levels, trails are replaced by their rank, which keeps them short.
+LEVELS_PER_TRAIL = 16
 
 
 @dataclass(frozen=True)
@@ -35,23 +39,31 @@ class Crawl:
         return skew_join(rows, self.readers.select("url").distinct(), "url", "left_semi")
 
 
+def first_mentions(rows: DataFrame) -> DataFrame:
+    """Each opponent once per ``page``: their identity, first ``row_idx`` and ``name``."""
+    first = F.min(F.struct("row_idx", F.col("opponent_name").alias("name"))).alias("first")
+    # A page's rows are bounded by its size, so one shuffle can both gather and lay them out.
+    by_page = with_opponent_identity(rows).withColumnRenamed("url", "page").repartition("page")
+    return by_page.groupBy("page", *IDENTITY).agg(first).select("page", *IDENTITY, "first.*")
+
+
 def reachable_urls(
-    roster: DataFrame, rows: DataFrame, state: TableStore, max_rounds: int | None = None
+    roster: DataFrame, mentions: DataFrame, state: TableStore, max_rounds: int | None = None
 ) -> DataFrame:
     """Every ``url`` that links lead to from the roster, and the fewest links as ``crawl_round``."""
-    links = rows.where("opponent_url IS NOT NULL").selectExpr("url AS page", "opponent_url AS url")
 
     def follow(progress: Progress) -> DataFrame:
-        linked = skew_join(links, progress.frontier.selectExpr("url AS page"), "page", "left_semi")
+        linked = links.leaving(progress.frontier.selectExpr("url AS page"), progress)
         unseen = linked.select("url").distinct().join(progress.reached, "url", "left_anti")
         return unseen.withColumn("crawl_round", F.lit(progress.next_level))
 
     def prune(reached: DataFrame) -> None:
-        nonlocal links
-        links = materialize(skew_join(links, reached, "url", "left_anti"))
+        links.keep(skew_join(links.stored, reached, "url", "left_anti"))
 
     seeds = roster.selectExpr("url", "0 AS crawl_round").distinct()
-    return expand_levels(state, seeds, follow, prune, max_rounds)
+    to_profiles = mentions.where("key_kind = 'url'").selectExpr("page", "key_value AS url")
+    with closing(Links(to_profiles, "page")) as links:
+        return expand_levels(state, seeds, follow, prune, max_rounds)
 
 
 def with_opponent_identity(rows: DataFrame) -> DataFrame:
@@ -65,7 +77,8 @@ def identity_index(athletes: DataFrame) -> DataFrame:
 
 def unknown_identities(sighted: DataFrame, athletes: DataFrame) -> DataFrame:
     """The sighted identities that none of the athletes has."""
-    return skew_join(sighted, athletes.withColumns(identity()), IDENTITY, "left_anti")
+    known = athletes.withColumns(identity()).select(*IDENTITY).distinct()
+    return skew_join(sighted, known, IDENTITY, "left_anti")
 
 
 def as_readers(athletes: DataFrame) -> DataFrame:
@@ -73,71 +86,49 @@ def as_readers(athletes: DataFrame) -> DataFrame:
     return athletes.where(has_profile()).selectExpr("id AS reader_id", "url")
 
 
-def _first_sightings(rows: DataFrame, readers: DataFrame) -> DataFrame:
-    """The ``trail`` and ``name`` of each opponent's first mention on the readers' pages."""
-    sightings = with_opponent_identity(skew_join(rows, readers.where(has_profile()), "url"))
-    first = F.expr("min(struct(trail, row_idx, opponent_name)) AS first")
-    return (
-        sightings.groupBy(*IDENTITY)
-        .agg(first)
-        .selectExpr(
-            *IDENTITY,
-            "array_append(first.trail, first.row_idx) AS trail",
-            "first.opponent_name AS name",
-        )
-    )
+def _pages_to_read(athletes: DataFrame, progress: Progress) -> DataFrame:
+    """The ``page`` and the ``trail`` of each of a level's athletes who has a page."""
+    pages = athletes.where(has_profile()).selectExpr("url AS page", "trail")
+    if progress.next_level > 1:
+        return pages
+    # Only the roster can hold a url twice, and only its first reader sees anyone first.
+    return pages.groupBy("page").agg(F.min("trail").alias("trail"))
 
 
-def _meet_everyone(
-    roster: DataFrame, rows_for: RowSupplier, state: TableStore, cap: int | None
-) -> DataFrame:
-    """The athletes of a crawl, each with the ``trail`` on which they were first seen.
+def _newcomers(sightings: DataFrame, progress: Progress) -> DataFrame:
+    """The next level of athletes, from the mentions that the last one read, with their trails.
 
     A trail is a roster id followed by the row that was taken on each page since. Within a level,
     trails sort in the order of sighting, so no level has to wait for the one before to be numbered.
     """
-    open_rows: DataFrame | None = None
+    first = sightings.groupBy(*IDENTITY).agg(F.expr("min(struct(trail, row_idx, name)) AS first"))
+    level = skew_join(first, _known_identities(progress.reached), IDENTITY, "left_anti").selectExpr(
+        "array_append(first.trail, first.row_idx) AS trail",
+        "first.name",
+        "'' AS nickname",
+        "IF(key_kind = 'url', key_value, '') AS url",
+        f"{progress.next_level} AS found_round",
+        "true AS first_holder",
+    )
+    if progress.next_level % LEVELS_PER_TRAIL:
+        return level
+    return level.orderBy("trail").withColumn("trail", F.array(F.monotonically_increasing_id()))
 
-    def rows_of(readers: DataFrame | None) -> DataFrame:
-        return rows_for(readers) if open_rows is None else open_rows
 
-    def prune(reached: DataFrame) -> None:
-        nonlocal open_rows
-        mentions = rows_of(None).select("url", "row_idx", "opponent_name", "opponent_url")
-        open_rows = materialize(unknown_identities(with_opponent_identity(mentions), reached))
+def _known_identities(reached: DataFrame) -> DataFrame:
+    return reached.where("first_holder").withColumns(identity()).select(*IDENTITY)
 
-    def meet(progress: Progress) -> DataFrame:
-        readers, sizes = progress.frontier, progress.level_rows
-        if cap is not None and sum(sizes) > cap:
-            readers = first_in_order(readers, ["trail"], cap - sum(sizes[:-1]))
-        if progress.next_level == 1:
-            # Only the roster can hold a url twice, and only its first reader sees anyone first.
-            readers = readers.groupBy("url").agg(F.min("trail").alias("trail"))
-        sighted = _first_sightings(rows_of(readers), readers)
-        return unknown_identities(sighted, progress.reached).selectExpr(
-            "trail",
-            "name",
-            "'' AS nickname",
-            "IF(key_kind = 'url', key_value, '') AS url",
-            f"{progress.next_level} AS found_round",
-        )
-
-    seeds = roster.selectExpr("array(id) AS trail", "name", "nickname", "url", "0 AS found_round")
-    return expand_levels(state, seeds, meet, prune if cap is None else None)
-
-
-def crawl_athletes(
-    roster: DataFrame, rows_for: RowSupplier, state: TableStore, cap: int | None = None
-) -> Crawl:
-    """Give everyone reachable from the roster one identity and a repeatable id.
 
-    Newcomers count on from the greatest roster id, in the order in which they are first seen. With
-    a cap, only the first ``cap`` athletes have their page read; their opponents are all kept.
-    """
-    if cap is not None and cap < 0:
-        raise ValueError("the cap must not be negative")
+def _seeds(roster: DataFrame) -> DataFrame:
+    """The roster as level 0. Of the athletes who share a url, one is its ``first_holder``."""
+    firsts = roster.groupBy("url").agg(F.min("id").alias("first_id"))
+    described = ["name", "nickname", "url", "0 AS found_round", "id = first_id AS first_holder"]
+    return skew_join(roster, firsts, "url").selectExpr("array(id) AS trail", *described)
+
+
+def _numbered(roster: DataFrame, met: DataFrame, cap: int | None = None) -> Crawl:
+    """Newcomers count on from the greatest roster id, in the order in which they are first seen."""
     unused_ids = roster.selectExpr("coalesce(max(id) - count(*), 0)").first()[0]
-    met = _meet_everyone(roster, rows_for, state, cap)
     placed = number_in_order(met, ["found_round", "trail"], "place").withColumn(
         "id", F.expr(f"IF(found_round = 0, trail[0], place + {unused_ids})")
     )
@@ -145,6 +136,40 @@ def crawl_athletes(
     return Crawl(placed.select("id", "name", "nickname", "url", "found_round"), as_readers(reading))
 
 
+def crawl_athletes(roster: DataFrame, mentions: DataFrame, state: TableStore) -> Crawl:
+    """Give everyone reachable from the roster one identity and a repeatable id."""
+
+    def meet(progress: Progress) -> DataFrame:
+        pages = _pages_to_read(progress.frontier, progress)
+        return _newcomers(links.leaving(pages, progress), progress)
+
+    def prune(reached: DataFrame) -> None:
+        links.keep(skew_join(links.stored, _known_identities(reached), IDENTITY, "left_anti"))
+
+    with closing(Links(mentions, "page")) as links:
+        return _numbered(roster, expand_levels(state, _seeds(roster), meet, prune))
+
+
+def crawl_within_cap(
+    roster: DataFrame, mentions_on: MentionSupplier, state: TableStore, cap: int
+) -> Crawl:
+    """Like ``crawl_athletes``, but only the first ``cap`` athletes have their page read.
+
+    Their opponents are all kept. No other page is asked of ``mentions_on``.
+    """
+    if cap < 0:
+        raise ValueError("the cap must not be negative")
+
+    def meet(progress: Progress) -> DataFrame:
+        readers, sizes = progress.frontier, progress.level_rows
+        if sum(sizes) > cap:
+            readers = first_in_order(readers, ["trail"], cap - sum(sizes[:-1]))
+        pages = _pages_to_read(readers, progress)
+        return _newcomers(mentions_on(pages, progress.next_level - 1).join(pages, "page"), progress)
+
+    return _numbered(roster, expand_levels(state, _seeds(roster), meet), cap)
+
+
 def count_sightings(crawl: Crawl, rows: DataFrame) -> DataFrame:
     """The crawl's athletes with ``sightings``: how often a reader saw them as an opponent."""
     readings = crawl.readers.groupBy("url").agg(F.count("*").alias("readings"))
@@ -171,6 +196,14 @@ def own_performances(rows: DataFrame, readers: DataFrame) -> DataFrame:
     )
 
 
+def page_performances(rows: DataFrame, readers: DataFrame) -> DataFrame:
+    """The side of each page's owner, by its ``url``; ``athlete_id`` is set if a reader has it."""
+    results = rows.select("url", "match_id", "result").distinct()
+    return skew_join(results, readers, "url", "left").selectExpr(
+        "match_id", "url", "reader_id AS athlete_id", "result"
+    )
+
+
 def mirrored_results(rows: DataFrame) -> DataFrame:
     """The side of each unlinked opponent, by ``name``. Linked ones have their own page."""
     unlinked = rows.where("opponent_url IS NULL").withColumn("result", opposite_result())

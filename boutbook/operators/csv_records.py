@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from boutbook.functions.csv_text import BROKEN_RECORD, split_fields, split_records
 from boutbook.functions.numbers import is_bad_id, is_bad_year, to_integer
+from boutbook.operators.skew import skew_join
 from boutbook.schemas import SNAPSHOT, column_types
 from boutbook.tables import Tables
 
@@ -28,25 +29,32 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _records_with_headers(files: DataFrame) -> DataFrame:
-    headed = (
-        files.select("path", "table_name", split_records(F.col("content")).alias("records"))
-        .withColumn("header", _once(split_fields(F.get("records", 0))))
-        .withColumn("sound_header", _is_sound_header("header"))
-    )
-    records = "posexplode(IF(sound_header, records, array(''))) AS (record_no, record)"
-    numbered = headed.selectExpr("* EXCEPT (records)", records)
-    return numbered.where("record_no > 0 OR NOT sound_header")
+def split_files(files: DataFrame) -> DataFrame:
+    """The records of files that are held in a table, as ``path``, ``table_name`` and ``content``.
 
+    They come in the form of ``read_csv_records``, which reads them from a folder.
+    """
+    listed = files.select("path", "table_name", split_records(F.col("content")).alias("records"))
+    headed = listed.withColumns({"header": F.get("records", 0), "readable": F.lit(True)})
+    records = "posexplode(IF(header IS NULL, array(''), records)) AS (record_no, record)"
+    # Files differ widely in size, so their records are shared out before the costlier work.
+    return headed.selectExpr("* EXCEPT (records)", records).hint("rebalance")
 
-def parse_records(files: DataFrame) -> DataFrame:
-    """One row per record of files given as ``path``, ``table_name`` and ``content``.
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Bind the fields of each record by the header of its file.
 
     A row has its ``record_no`` from 1, a text column for every snapshot column, and a ``reason`` if
-    it is faulty. A file with an unusable header gives the single record 0.
+    it is faulty. A file with an unusable header or encoding gives the single record 0.
     """
-    # Files differ widely in size, so their records are shared out before the costlier work.
-    records = _records_with_headers(files).hint("rebalance")
+    headers = (
+        records.where("record_no = 0")
+        .select("path", "table_name", _once(split_fields(F.col("header"))).alias("header"))
+        .select("path", "header", _is_sound_header("header").alias("sound_header"))
+    )
+    records = skew_join(records.drop("header"), headers, "path").where(
+        "(record_no > 0) = (sound_header AND readable)"
+    )
     named = records.withColumn("fields", _once(split_fields(F.col("record")))).selectExpr(
         "*", *(f"get(fields, int(array_position(header, '{c}')) - 1) AS {c}" for c in _ALL_COLUMNS)
     )
@@ -54,7 +62,8 @@ def parse_records(files: DataFrame) -> DataFrame:
     missing = """table_name <> 'performance' AND id IS NULL
                  OR table_name = 'athlete' AND name IS NULL"""
     reason = (
-        F.when(~F.col("sound_header"), "bad_header")
+        F.when(~F.col("readable"), "bad_encoding")
+        .when(~F.col("sound_header"), "bad_header")
         .when(F.col("record") == BROKEN_RECORD, "bad_quoting")
         .when(F.expr("size(fields) > size(header)"), "extra_fields")
         .when(bad_number | is_bad_year("year"), "bad_number")
@@ -69,6 +78,21 @@ def faulty_records(records: DataFrame) -> DataFrame:
     return records.where("reason IS NOT NULL").select("path", "record_no", "reason")
 
 
+def conflicting_records(records: DataFrame) -> DataFrame:
+    """In the same form, the sound records that repeat an id or refer to one that no record has."""
+    mentions = records.selectExpr(
+        "path",
+        "record_no",
+        """stack(3, table_name, id, true, 'athlete', athlete_id, false, 'match', match_id, false)
+           AS (parent, written, is_own)""",
+    )
+    mentions = mentions.where("written IS NOT NULL").withColumn("id", to_integer("written"))
+    holders = mentions.groupBy("id", "parent").agg(F.count_if("is_own").alias("holders"))
+    reason = """CASE WHEN holders = 0 THEN 'dangling_references'
+                     WHEN holders > 1 AND is_own THEN 'duplicate_ids' END AS reason"""
+    return faulty_records(skew_join(mentions, holders, ["id", "parent"]).selectExpr("*", reason))
+
+
 def records_as_snapshot(records: DataFrame) -> Tables:
     """The sound parsed records in the shape of a snapshot."""
 

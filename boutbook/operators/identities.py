@@ -67,6 +67,14 @@ def merge_athletes(live: DataFrame, incoming: DataFrame) -> DataFrame:
     return existing.unionByName(number_in_order(newcomers, order, "id", ids["greatest"] + 1))
 
 
+def with_live_ids(performance: DataFrame, crawled: DataFrame, live: DataFrame) -> DataFrame:
+    """Replace each ``athlete_id`` of a crawl by the live id that stands for the same identity."""
+    known = live.withColumns(identity()).groupBy(*IDENTITY).agg(F.max("id").alias("live_id"))
+    ids = skew_join(crawled.withColumns(identity()), known, IDENTITY)
+    moved = skew_join(performance, ids.selectExpr("id AS athlete_id", "live_id"), "athlete_id")
+    return moved.withColumn("athlete_id", F.col("live_id")).drop("live_id")
+
+
 def duplicate_profiles(athlete: DataFrame) -> DataFrame:
     """``removed_id`` and ``surviving_id`` for athletes with one profile; the greatest id stays."""
     profiles = athlete.where(has_profile()).select("url", "id")

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from boutbook.errors import NotConverged
+from boutbook.sources.scratch import materialize
 from boutbook.sources.store import TableStore, Version
 
 # Most graphs are exhausted sooner. What is left after this many levels is a few long, thin tails.
 LEVELS_PER_PRUNING = 12
+MAX_BROADCAST_FRONTIER = 200_000
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,41 @@ class Progress:
         return len(self.level_rows)
 
 
+class Links:
+    """A stored table of links that level after level is joined to, without shuffling it each time.
+
+    A frontier that is counted to be small is broadcast. For the first larger one, the links are
+    partitioned by their ``source`` column and cached, so that from then on only frontiers move. A
+    partition of the cache that is lost is rebuilt from the stored table.
+    """
+
+    def __init__(self, stored: DataFrame, source: str):
+        self.stored = stored
+        self._source = source
+        self._laid_out: DataFrame | None = None
+
+    def leaving(self, frontier: DataFrame, progress: Progress) -> DataFrame:
+        """The links from some rows of the last level, with those rows' columns."""
+        if progress.level_rows[-1] <= MAX_BROADCAST_FRONTIER:
+            return self.stored.join(F.broadcast(frontier), self._source)
+        if self._laid_out is None:
+            by_source = self.stored.repartition(self._source).sortWithinPartitions(self._source)
+            self._laid_out = by_source.persist()
+            # Plans can rely on the partitioning of a cache only once it is filled.
+            self._laid_out.count()
+        return self._laid_out.join(frontier, self._source)
+
+    def keep(self, remaining: DataFrame) -> None:
+        """Go on with only some of the links."""
+        self.stored = materialize(remaining)
+        self.close()
+
+    def close(self) -> None:
+        if self._laid_out is not None:
+            self._laid_out.unpersist()
+            self._laid_out = None
+
+
 def _add_level(store: TableStore, version: Version, level: DataFrame) -> Version:
     size = Observation()
     written = store.write("level", level.observe(size, F.count("*").alias("rows")))

@@ -1,9 +1,14 @@
-"""Changes to the live tables that keep the references between them whole."""
+"""Changes to stored tables that keep the references between them whole."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boutbook.functions.names import IDENTITY, identity
+from boutbook.functions.numbers import to_integer
 from boutbook.operators.skew import skew_join
+from boutbook.sources.scratch import materialize_all
 from boutbook.tables import Tables
 
 
@@ -22,6 +27,46 @@ def delete_with_cascade(live: Tables, requests: DataFrame) -> Tables:
     return Tables(**parents, performance=performance)
 
 
+@dataclass(frozen=True)
+class Erasure:
+    """Removal requests in terms that hold in every snapshot: identities and match ids."""
+
+    identities: DataFrame
+    match_ids: DataFrame
+
+    @classmethod
+    def requested(cls, requests: DataFrame, live_athlete: DataFrame) -> "Erasure":
+        wanted = requests.selectExpr("athlete_id AS id").distinct()
+        named = live_athlete.join(wanted, "id", "left_semi").withColumns(identity())
+        match_ids = requests.selectExpr("match_id AS number").dropna()
+        return cls(*materialize_all(named.select(*IDENTITY).distinct(), match_ids.distinct()))
+
+    def _athletes(self, athlete: DataFrame, how: str) -> DataFrame:
+        found = skew_join(athlete.withColumns(identity()), self.identities, IDENTITY, how)
+        return found.drop(*IDENTITY)
+
+    def _of_matches(self, rows: DataFrame, column: str, how: str) -> DataFrame:
+        numbered = rows.withColumn("number", to_integer(column))
+        return skew_join(numbered, self.match_ids, "number", how).drop("number")
+
+    def touches(self, snapshot: Tables) -> bool:
+        return not (
+            self._athletes(snapshot.athlete, "left_semi").isEmpty()
+            and self._of_matches(snapshot.match, "id", "left_semi").isEmpty()
+            and self._of_matches(snapshot.performance, "match_id", "left_semi").isEmpty()
+        )
+
+    def apply(self, snapshot: Tables) -> Tables:
+        """The snapshot without those athletes and matches and their performances."""
+        gone = self._athletes(snapshot.athlete, "left_semi").selectExpr("id AS athlete_id")
+        sides = skew_join(snapshot.performance, gone.distinct(), "athlete_id", "left_anti")
+        return Tables(
+            self._athletes(snapshot.athlete, "left_anti"),
+            self._of_matches(snapshot.match, "id", "left_anti"),
+            self._of_matches(sides, "match_id", "left_anti"),
+        )
+
+
 def fold_athletes(live: Tables, mapping: DataFrame) -> Tables:
     """Replace each ``removed_id`` by its ``surviving_id`` and keep one of equal performances."""
     moves = mapping.withColumnRenamed("removed_id", "athlete_id")

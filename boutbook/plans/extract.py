@@ -2,26 +2,29 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from boutbook.concurrency import run_together
-from boutbook.operators.crawl import Crawl, crawl_athletes, reachable_urls, site_tables
+from boutbook.operators.crawl import (
+    Crawl,
+    crawl_athletes,
+    crawl_within_cap,
+    first_mentions,
+    reachable_urls,
+    site_tables,
+)
 from boutbook.operators.extraction import Site, page_records, roster_entries, sound_rows
 from boutbook.operators.guards import require_no_errors
 from boutbook.operators.page_audits import malformed_rows
 from boutbook.operators.pages import current_pages
 from boutbook.operators.skew import skew_join
 from boutbook.sources.csv_tables import write_csv_tables
-from boutbook.sources.scratch import materialize
-from boutbook.sources.snapshots import SnapshotFolder, snapshot_name
+from boutbook.sources.snapshots import PlainSnapshots, SnapshotFolder, snapshot_name
 from boutbook.sources.store import StoredTable, TableStore, Version
 from boutbook.tables import Tables, union_all
 
-# A crawl capped below this share of the download log parses pages only as it reaches them.
-SMALL_CAP_SHARE = 0.1
-
 
 @dataclass(frozen=True)
 class StoredSite:
@@ -56,7 +59,8 @@ class SiteCrawl:
     """One crawl of a stored site, with its progress kept in a folder.
 
     The parsed pages are stored first, then each finished step of following links. A crawl that is
-    started again on the same folder goes on from there, unless the site has changed meanwhile.
+    started again on the same folder goes on from there, unless the site has changed meanwhile. With
+    a cap, each step parses and stores just the pages that it reads.
     """
 
     def __init__(self, site: StoredSite, folder: str, cap: int | None = None):
@@ -75,12 +79,17 @@ class SiteCrawl:
         def write_roster() -> StoredTable:
             return store.write("roster", roster_entries(site.roster_pages, site.layout))
 
-        actions = {"site": site.fingerprint, "roster": write_roster}
-        if self._cap is None or self._cap >= SMALL_CAP_SHARE * site.fetches.count():
-            actions["records"] = partial(store.write, "records", site.records())
+        def write_pages() -> dict[str, StoredTable]:
+            if self._cap is not None:
+                return {}
+            records = store.write("records", site.records())
+            mentions = first_mentions(sound_rows(records.read(self._spark)))
+            return {"records": records, "mentions": store.write("mentions", mentions)}
+
+        actions = {"site": site.fingerprint, "roster": write_roster, "pages": write_pages}
         done = run_together(self._spark, actions)
-        notes = {"site": done.pop("site")}
-        return store.publish(done, notes, after=version)
+        tables = {"roster": done["roster"], **done["pages"]}
+        return store.publish(tables, {"site": done["site"]}, after=version)
 
     def _store(self, name: str) -> TableStore:
         return TableStore(self._spark, f"{self._folder}/{name}-{self._parsed.number}")
@@ -89,21 +98,35 @@ class SiteCrawl:
     def roster(self) -> DataFrame:
         return self._parsed.read("roster").where("error IS NULL")
 
-    def records(self, urls: DataFrame | None = None) -> DataFrame:
-        """Stored ``page_records`` that cover the given urls, or all."""
-        if "records" in self._parsed.stored:
+    def _parse_level(self, pages: DataFrame, level: int) -> DataFrame:
+        """The mentions on the pages of one level of a capped crawl, whose records are kept."""
+        store, name = self._store("pages"), f"level-{level}"
+        version = store.current()
+        if name not in version.stored:
+            records = self._site.records(pages.selectExpr("page AS url"))
+            version = store.amend(version, {name: records})
+        return first_mentions(sound_rows(version.read(name)))
+
+    def records(self) -> DataFrame:
+        """The stored ``page_records``: of all pages, or with a cap of those read so far."""
+        if self._cap is None:
             return self._parsed.read("records")
-        return materialize(self._site.records(urls))
+        levels = self._store("pages").current()
+        return union_all([self._site.records().limit(0), *map(levels.read, levels.stored)])
 
-    def rows(self, urls: DataFrame | None = None) -> DataFrame:
-        return sound_rows(self.records(urls))
+    def rows(self) -> DataFrame:
+        return sound_rows(self.records())
 
     def urls(self, max_rounds: int | None = None) -> DataFrame:
-        """Every url that can be reached, whatever the cap, with its ``crawl_round``."""
-        return reachable_urls(self.roster, self.rows(), self._store("urls"), max_rounds)
+        """Every url that a crawl without a cap can reach, with its ``crawl_round``."""
+        mentions = self._parsed.read("mentions")
+        return reachable_urls(self.roster, mentions, self._store("urls"), max_rounds)
 
     def athletes(self) -> Crawl:
-        return crawl_athletes(self.roster, self.rows, self._store("athletes"), self._cap)
+        state = self._store("athletes")
+        if self._cap is None:
+            return crawl_athletes(self.roster, self._parsed.read("mentions"), state)
+        return crawl_within_cap(self.roster, self._parse_level, state, self._cap)
 
     def extract(self, strict: bool = False) -> tuple[Tables, DataFrame]:
         """The three tables, and the malformed rows of the roster and of the pages that were read.
@@ -111,7 +134,7 @@ class SiteCrawl:
         A roster row has no url of its own, and its position is the id it would have had.
         """
         crawl = self.athletes()
-        records = self.records(crawl.readers)
+        records = self.records()
         roster = self._parsed.read("roster").withColumnRenamed("id", "row_idx")
         seen = union_all([roster, crawl.read(records)]).select("url", "row_idx", "error")
         if strict:
@@ -119,11 +142,6 @@ class SiteCrawl:
         return site_tables(crawl, sound_rows(records)), malformed_rows(seen)
 
 
-def _crawl_for(site: StoredSite, output: TableStore, cap: int | None) -> SiteCrawl:
-    """The crawl behind the output's next version: resumed after a stop, new after a success."""
-    return SiteCrawl(site, f"{output.root}/crawls/{output.current().number + 1}", cap)
-
-
 def extract_snapshot(
     site: StoredSite,
     snapshots: SnapshotFolder,
@@ -134,14 +152,34 @@ def extract_snapshot(
 ) -> str:
     """Write the site's tables and a ``quarantine`` as a Parquet snapshot, and return its name."""
     name = snapshot_name(name, run_date)
-    tables, quarantine = _crawl_for(site, snapshots.store(name), cap).extract(strict)
+    crawl = SiteCrawl(site, snapshots.store(name).progress_folder(), cap)
+    tables, quarantine = crawl.extract(strict)
     snapshots.write(name, tables, {"quarantine": quarantine})
     return name
 
 
-def extract_csv(
-    site: StoredSite, output: TableStore, cap: int | None = None, strict: bool = False
-) -> Version:
-    """Write the site's tables as CSV, replacing those of an earlier run."""
-    tables, _ = _crawl_for(site, output, cap).extract(strict)
-    return write_csv_tables(output, tables.by_name())
+def extract_plain(
+    site: StoredSite,
+    snapshots: PlainSnapshots | None = None,
+    name: str | None = None,
+    csv_folder: str | None = None,
+    cap: int | None = None,
+    strict: bool = False,
+) -> None:
+    """Deliver one crawl at fixed paths: as a plain Parquet snapshot, as CSV, or as both.
+
+    Each destination also gets the malformed rows, as ``quarantine.parquet``. The crawl keeps its
+    progress under ``_progress`` in the first of them.
+    """
+    spark, name = site.fetches.sparkSession, snapshot_name(name)
+    home = snapshots.folder(name) if snapshots else csv_folder
+    if home is None:
+        raise ValueError("name a snapshot folder, a CSV folder or both")
+    runs = TableStore(spark, f"{home}/_progress")
+    tables, quarantine = SiteCrawl(site, runs.progress_folder(), cap).extract(strict)
+    if snapshots:
+        snapshots.write(name, tables, {"quarantine": quarantine})
+        tables = snapshots.read(name)
+    if csv_folder is not None:
+        write_csv_tables(spark, csv_folder, tables.by_name(), {"quarantine": quarantine})
+    runs.publish({})

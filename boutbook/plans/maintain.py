@@ -1,18 +1,23 @@
-"""Jobs that change the live tables between two full loads."""
+"""Jobs that change the live tables between two full loads, and the stored snapshots with them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boutbook.operators.changes import merge_matches
-from boutbook.operators.identities import duplicate_profiles, merge_athletes
-from boutbook.operators.repairs import delete_with_cascade, fold_athletes
-from boutbook.operators.screening import accepted_matches, rejected_matches
-from boutbook.sources.scratch import materialize_all
-from boutbook.sources.snapshots import SnapshotSource
+from boutbook.concurrency import run_together
+from boutbook.operators import screening
+from boutbook.operators.changes import merge_matches, merge_performances
+from boutbook.operators.identities import duplicate_profiles, merge_athletes, with_live_ids
+from boutbook.operators.repairs import Erasure, delete_with_cascade, fold_athletes
+from boutbook.schemas import LIVE, column_types
+from boutbook.sources.scratch import materialize, materialize_measured
+from boutbook.sources.snapshots import SnapshotFolder, SnapshotSource, read_existing
 from boutbook.sources.store import TableStore, Version
 
+_ATHLETE_COLUMNS = list(column_types(LIVE["athlete"]))
+
 
 def apply_deletions(live: TableStore, requests: DataFrame) -> Version:
     """Publish the live tables without the requested athletes and matches."""
@@ -20,6 +25,28 @@ def apply_deletions(live: TableStore, requests: DataFrame) -> Version:
     return live.amend(version, delete_with_cascade(version.tables(), requests).by_name())
 
 
+def erase_from_snapshots(
+    snapshots: SnapshotFolder, requests: DataFrame, athlete: DataFrame
+) -> list[str]:
+    """Publish each snapshot that the requests touch without those rows, and return their names.
+
+    ``athlete`` is the live table that the requests' ids refer to, so this comes before
+    ``apply_deletions``. The rows stay in the files of earlier versions, which each snapshot's
+    ``TableStore.unreferenced_paths`` lists.
+    """
+    erasure = Erasure.requested(requests, athlete)
+
+    def erase(name: str) -> bool:
+        store = snapshots.store(name)
+        version = store.current()
+        if touched := erasure.touches(version.tables()):
+            store.amend(version, erasure.apply(version.tables()).by_name())
+        return touched
+
+    done = run_together(snapshots.spark, {name: partial(erase, name) for name in snapshots.names()})
+    return [name for name, touched in done.items() if touched]
+
+
 def fold_duplicate_profiles(live: TableStore) -> Version:
     """Publish the live tables with one athlete per profile; ``folded_ids`` maps the others."""
     version = live.current()
@@ -34,34 +61,78 @@ def fold_duplicate_profiles(live: TableStore) -> Version:
 
 
 def merge_snapshot_athletes(source: SnapshotSource, name: str, live: TableStore) -> Version:
-    """Merge a snapshot's athletes into the live table, so that known athletes keep their ids."""
+    """Merge a snapshot's athletes into the live table, so that known athletes keep their ids.
+
+    Beside it, ``athlete_merge`` has each athlete's ``snapshot_id`` and ``outcome``.
+    """
     version = live.current()
-    merged = merge_athletes(version.read("athlete"), source.read(name).athlete)
-    return live.amend(version, {"athlete": merged})
+    merged = materialize(merge_athletes(version.read("athlete"), source.read(name).athlete))
+    athlete, audit = merged.select(*_ATHLETE_COLUMNS), merged.select("id", "snapshot_id", "outcome")
+    return live.amend(version, {"athlete": athlete, "athlete_merge": audit})
+
+
+def matches_with_changes(version: Version) -> DataFrame:
+    """The live matches, each with the snapshot that it was last ``changed_in`` by a merge."""
+    if "match_changes" not in version.stored:
+        return version.read("match").withColumn("changed_in", F.lit(None).cast("string"))
+    return version.read("match").join(version.read("match_changes"), "id", "left")
+
+
+def _screened(match: DataFrame) -> tuple[DataFrame, str]:
+    """A snapshot's mergeable matches, and a text that changes whenever they do."""
+    accepted = screening.accepted_matches(match)
+    hashed = F.xxhash64(F.to_json(F.struct(*accepted.columns))).cast("decimal(28)")
+    accepted, found = materialize_measured(accepted, total=F.sum(hashed).cast("string"))
+    return accepted, found["total"] or ""
 
 
 def merge_snapshot_matches(
     source: SnapshotSource, names: Sequence[str], live: TableStore
 ) -> Version:
-    """Merge the matches of each snapshot that isn't merged yet into the live table, in order.
+    """Merge the matches of snapshots into the live table, in order.
 
-    Every merge is published before the next starts. Rows that cannot be merged are added to
-    ``match_quarantine``.
+    Every merge is published before the next starts. The work begins with the first snapshot that
+    isn't merged yet or has changed since; those after it are merged again, so that the later still
+    win. Rows that cannot be merged are added to ``match_quarantine``.
     """
-    version = live.current()
-    merged = version.notes.get("merged_snapshots", [])
-    pending = {name: source.read(name).match for name in names if name not in merged}
-    screened = materialize_all(*map(accepted_matches, pending.values()))
-    for (name, offered), accepted in zip(pending.items(), screened):
-        merged = [*merged, name]
-        stored = version.read("match")
-        if "changed_in" not in stored.columns:
-            stored = stored.withColumn("changed_in", F.lit(None).cast("string"))
-        rejected = rejected_matches(offered, accepted).withColumn("snapshot", F.lit(name))
-        written = live.write_all(
-            {"match": merge_matches(stored, accepted, name), "match_quarantine": rejected}
-        )
-        quarantine = version.extended("match_quarantine", written["match_quarantine"])
-        changes = written | {"match_quarantine": quarantine}
-        version = live.amend(version, changes, {"merged_snapshots": merged})
+    version, begun = live.current(), False
+    offered = {name: source.read(name).match for name in names}
+    screenings = {name: partial(_screened, match) for name, match in offered.items()}
+    for name, (accepted, content) in run_together(live.spark, screenings).items():
+        known = version.notes.get("merged_contents", {})
+        is_new = known.get(name) != content
+        if not (begun := begun or is_new):
+            continue
+        merged = merge_matches(matches_with_changes(version), accepted, name)
+        changed = merged.where("changed_in IS NOT NULL").select("id", "changed_in")
+        tables = {"match": merged.drop("changed_in"), "match_changes": changed}
+        if is_new:
+            rejected = screening.rejected_matches(offered[name], accepted)
+            written = live.write("match_quarantine", rejected.withColumn("snapshot", F.lit(name)))
+            tables["match_quarantine"] = version.extended("match_quarantine", written)
+        version = live.amend(version, tables, {"merged_contents": known | {name: content}})
     return version
+
+
+def merge_snapshot(source: SnapshotSource, name: str, live: TableStore) -> Version:
+    """Merge the sound part of a snapshot into all three live tables, keeping the ids they have.
+
+    The other rows are published beside them as ``quarantine``, and so are performances that lack a
+    reference. Merging the same rows again changes nothing. A name without rows is refused.
+    """
+    snapshot, version = read_existing(source, name), live.current()
+    stored, accepted = version.tables(), screening.accepted_rows(snapshot)
+    athlete = merge_athletes(stored.athlete, accepted.athlete).select(*_ATHLETE_COLUMNS)
+    athlete = live.write("athlete", athlete)
+    complete = accepted.performance.dropna(subset=["athlete_id", "match_id"])
+    delivered = with_live_ids(complete, accepted.athlete, athlete.read(live.spark))
+    unchanged = stored.match.join(accepted.match, "id", "left_anti")
+    tables = {
+        "athlete": athlete,
+        "match": unchanged.unionByName(accepted.match),
+        "performance": merge_performances(stored.performance, delivered),
+        "quarantine": screening.rejected_rows(
+            snapshot, accepted.athlete, accepted.match, require_references=True
+        ),
+    }
+    return live.amend(version, tables)

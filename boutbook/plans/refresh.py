@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from boutbook.errors import LoadRefused
 from boutbook.plans.extract import StoredSite, extract_snapshot
 from boutbook.plans.load import load_snapshot, load_with_quarantine
 from boutbook.reports.records import athlete_records
@@ -13,6 +14,15 @@ from boutbook.sources.store import TableStore
 REPORT = "monthly_report"
 
 
+def _refuse_malformed(snapshots: SnapshotFolder, name: str) -> None:
+    """Refuse a snapshot whose crawl had to set rows of the pages aside."""
+    version = snapshots.store(name).current()
+    if "quarantine" in version.stored:
+        faults = dict(version.read("quarantine").groupBy("reason").count().collect())
+        if faults:
+            raise LoadRefused(name, faults)
+
+
 def refresh(
     site: StoredSite,
     snapshots: SnapshotFolder,
@@ -25,11 +35,14 @@ def refresh(
     """Rebuild the live tables and publish the athlete records beside them as ``REPORT``.
 
     A finished snapshot with the run's name is loaded as it is, so a restart doesn't crawl again.
-    Faulty rows are quarantined; in strict mode a faulty snapshot is refused instead.
+    Faulty rows are quarantined; in strict mode a faulty snapshot is refused instead, and so is one
+    from pages with malformed rows.
     """
     name = snapshot_name(name, run_date)
     if not snapshots.is_finished(name):
         extract_snapshot(site, snapshots, name, cap)
+    if strict:
+        _refuse_malformed(snapshots, name)
     load = load_snapshot if strict else load_with_quarantine
     loaded = load(snapshots, name, live)
     return live.amend(loaded, {REPORT: athlete_records(loaded.tables())}).read(REPORT)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from boutbook.operators import integrity
 from boutbook.operators.casting import cast_matches
 from boutbook.operators.changes import diff_matches
-from boutbook.operators.csv_records import faulty_records, parse_records
+from boutbook.operators.csv_records import faulty_records, parse_records, split_files
+from boutbook.operators.drift import value_drift
 from boutbook.operators.identities import crosswalk
 from boutbook.operators.screening import accepted_matches, accepted_rows
 from boutbook.plans.derived import publish_match_versions
@@ -40,6 +41,11 @@ def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.catalog_snapshots(snapshot_archive(spark, data_dir).tables, notices)
 
 
+def snapshot_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each snapshot's values depart from the live ones, field by field."""
+    return value_drift(snapshot_archive(spark, data_dir).tables, live_tables(spark, data_dir))
+
+
 def match_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields in which a snapshot contradicts itself about a match."""
     return integrity.conflicting_fields(read_table(spark, data_dir, "snap_match"), ["snapshot"])
@@ -53,7 +59,7 @@ def match_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the delivered CSV files that could not be loaded."""
-    return faulty_records(parse_records(read_table(spark, data_dir, "csv_files")))
+    return faulty_records(parse_records(split_files(read_table(spark, data_dir, "csv_files"))))
 
 
 def snapshot_match_diff(

@@ -133,3 +133,33 @@ SELECT url, coalesce(n.name, o.name) AS name, o.wins AS old_wins, n.wins AS new_
        o.win_percent AS old_win_percent, n.win_percent AS new_win_percent
 FROM o FULL JOIN n USING (url)
 WHERE [o.wins, o.subs, o.total_matches] IS DISTINCT FROM [n.wins, n.subs, n.total_matches]"""
+
+
+def _field_values(prefix: str, scope: str) -> str:
+    """How often each field of the matches and performances has each value."""
+    tables = {field: "match" for field in MATCH_FIELDS} | {"result": "performance"}
+    values = " UNION ALL ".join(
+        f"SELECT {scope} '{field}' AS field, {field}::VARCHAR AS value FROM {prefix}{table}"
+        for field, table in tables.items()
+    )
+    return f"""(
+        SELECT *, n / sum(n) OVER (PARTITION BY {scope} field) AS share
+        FROM (SELECT *, count(*) AS n FROM ({values}) GROUP BY ALL))"""
+
+
+SNAPSHOT_DRIFT_REPORT = f"""
+WITH offered AS {_field_values("snap_", "snapshot,")},
+stored AS (
+    FROM {_field_values("db_", "")}
+    JOIN (SELECT DISTINCT snapshot, field FROM offered) USING (field))
+SELECT coalesce(o.snapshot, s.snapshot) AS snapshot, coalesce(o.field, s.field) AS field,
+       sum(o.n)::BIGINT AS row_count, coalesce(sum(s.n), 0)::BIGINT AS live_rows,
+       sum(if(o.value <> '', 0, coalesce(o.n, 0)))::BIGINT AS missing_rows,
+       sum(if(s.n IS NULL, o.n, 0))::BIGINT AS unseen_rows,
+       first(o.value ORDER BY o.n DESC, o.value) FILTER (s.n IS NULL AND o.value IS NOT NULL)
+           AS top_unseen,
+       if(count(s.n) > 0, sum(abs(coalesce(o.share, 0) - coalesce(s.share, 0))) / 2, NULL)
+           AS distance
+FROM offered o FULL JOIN stored s
+    ON o.snapshot = s.snapshot AND o.field = s.field AND o.value IS NOT DISTINCT FROM s.value
+GROUP BY 1, 2"""

@@ -1,8 +1,8 @@
 """Queries that load, export or change stored tables. Most return those tables, stacked."""
 
 import logging
-from collections.abc import Sequence
-from contextlib import nullcontext
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from boutbook.errors import LoadRefused
 from boutbook.plans import load, maintain
 from boutbook.plans.migrate import FIRST_SCHEMAS, migrate
+from boutbook.schemas import LIVE
 from boutbook.sources.catalog import live_tables, read_table, snapshot_archive, trial_store
-from boutbook.sources.csv_tables import write_csv_tables
+from boutbook.sources.csv_tables import read_csv_tables, write_csv_tables
 from boutbook.sources.database import Database, embedded_database
-from boutbook.sources.scratch import materialize
-from boutbook.sources.snapshots import scratch_snapshots, snapshot_name
-from boutbook.sources.store import Version, scratch_store
+from boutbook.sources.scratch import materialize, scratch_folder
+from boutbook.sources.snapshots import SnapshotFolder, scratch_snapshots, snapshot_name
+from boutbook.sources.store import StoredTable, Version, scratch_store
 from boutbook.tables import stack, union_all
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,15 @@ log = logging.getLogger(__name__)
 MARCH, APRIL, MAY = FULL_CRAWLS = ("2025-03-01", "2025-04-01", "2025-05-01")
 
 
+@contextmanager
+def _refusal_logged() -> Iterator[None]:
+    """Report a refused load and go on, since it has changed nothing."""
+    try:
+        yield
+    except LoadRefused as refusal:
+        log.warning("%s", refusal)
+
+
 def stacked(version: Version) -> DataFrame:
     return stack(version.tables().by_name())
 
@@ -40,17 +50,18 @@ def load_parquet_snapshot(
     """Load snapshots over the live tables in turn; one that is refused changes nothing."""
     archive, live = snapshot_archive(spark, data_dir), trial_store(spark, data_dir)
     for name in names:
-        try:
+        with _refusal_logged():
             load.load_snapshot(archive, name, live)
-        except LoadRefused as refusal:
-            log.warning("%s", refusal)
     return stacked_with_source(live.current())
 
 
 def load_snapshot_with_quarantine(spark: SparkSession, data_dir: str, name: str = MAY) -> DataFrame:
     """Load the sound rows of a faulty snapshot and set the others aside."""
     live = scratch_store(spark, "live")
-    return stacked(load.load_with_quarantine(snapshot_archive(spark, data_dir), name, live))
+    live.publish({table: StoredTable([], schema) for table, schema in LIVE.items()})
+    with _refusal_logged():
+        load.load_with_quarantine(snapshot_archive(spark, data_dir), name, live)
+    return stacked(live.current())
 
 
 def load_sql_database(
@@ -62,15 +73,25 @@ def load_sql_database(
     """Load snapshots into a database in turn, an embedded one by default, and read it back."""
     archive = snapshot_archive(spark, data_dir)
     with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
+        database.create_tables()
         for name in names:
-            load.load_database(archive, name, database)
+            with _refusal_logged():
+                load.load_database(archive, name, database)
         return materialize(stack(database.tables().by_name()))
 
 
 def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the live tables as CSV, and read the files back."""
-    tables = live_tables(spark, data_dir).by_name()
-    return stacked(write_csv_tables(scratch_store(spark, "csv"), tables))
+    folder = scratch_folder(spark, "csv")
+    write_csv_tables(spark, folder, live_tables(spark, data_dir).by_name())
+    return stack(read_csv_tables(spark, folder, LIVE).by_name())
+
+
+def _stacked_snapshots(folder: SnapshotFolder) -> list[DataFrame]:
+    return [
+        stack(folder.read(name).by_name()).select(F.lit(name).alias("snapshot"), "*")
+        for name in folder.names()
+    ]
 
 
 def snapshot_overwrite(
@@ -81,13 +102,19 @@ def snapshot_overwrite(
 ) -> DataFrame:
     """Store all snapshots by name, store one again under a run date's name, and read them all."""
     archive, folder = snapshot_archive(spark, data_dir), scratch_snapshots(spark)
-    names = folder.unpack(archive)
-    reused = snapshot_name(run_date=run_date)
-    folder.write(reused, archive.read(rerun))
-    return union_all(
-        stack(folder.read(name).by_name()).select(F.lit(name).alias("snapshot"), "*")
-        for name in sorted({*names, reused})
-    )
+    folder.unpack(archive)
+    folder.write(snapshot_name(run_date=run_date), archive.read(rerun))
+    return union_all(_stacked_snapshots(folder))
+
+
+def erase_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All snapshots without the requested athletes and matches, so that no load restores them."""
+    archive, folder = snapshot_archive(spark, data_dir), scratch_snapshots(spark)
+    folder.unpack(archive)
+    requests = read_table(spark, data_dir, "delete_requests")
+    maintain.erase_from_snapshots(folder, requests, read_table(spark, data_dir, "db_athlete"))
+    no_rows = stack(archive.tables.by_name()).selectExpr("snapshot", "* EXCEPT (snapshot)").limit(0)
+    return union_all([no_rows, *_stacked_snapshots(folder)])
 
 
 def migrate_downgrade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +137,8 @@ def merge_duplicate_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_athletes_stable_ids(spark: SparkSession, data_dir: str, name: str = APRIL) -> DataFrame:
     """The athlete table after merging a snapshot into it without renumbering anyone."""
     archive, live = snapshot_archive(spark, data_dir), trial_store(spark, data_dir)
-    return maintain.merge_snapshot_athletes(archive, name, live).read("athlete")
+    version = maintain.merge_snapshot_athletes(archive, name, live)
+    return version.read("athlete").join(version.read("athlete_merge"), "id")
 
 
 def upsert_matches(
@@ -118,4 +146,12 @@ def upsert_matches(
 ) -> DataFrame:
     """The match table after merging snapshots into it by id."""
     archive, live = snapshot_archive(spark, data_dir), trial_store(spark, data_dir)
-    return maintain.merge_snapshot_matches(archive, names, live).read("match")
+    return maintain.matches_with_changes(maintain.merge_snapshot_matches(archive, names, live))
+
+
+def merge_snapshot_into_live(spark: SparkSession, data_dir: str, name: str = MAY) -> DataFrame:
+    """The live tables after merging a snapshot into all three; a refused one changes nothing."""
+    live = trial_store(spark, data_dir)
+    with _refusal_logged():
+        maintain.merge_snapshot(snapshot_archive(spark, data_dir), name, live)
+    return stacked(live.current())

@@ -63,9 +63,11 @@ side AS (
         OR performance_id = min(performance_id) OVER (PARTITION BY athlete_id, match_id, result))
 {stacked("athlete", "db_match", "side")}"""
 
-MERGE_ATHLETES_STABLE_IDS = f"""
+
+def _merged_athletes(offered: str) -> str:
+    return f"""
 WITH known AS (FROM {representatives("db_athlete")}),
-offered AS (FROM {representatives("(FROM snap_athlete WHERE snapshot = '2025-04-01')")}),
+offered AS (FROM {representatives(offered)}),
 paired AS (SELECT k.id AS live_id, o.* FROM offered o LEFT JOIN known k USING (key_kind, key_value))
 SELECT a.id, if(p.id IS NULL, a.name, p.name) AS name,
        if(p.id IS NULL, a.nickname, p.nickname) AS nickname, a.url, p.id AS snapshot_id,
@@ -79,6 +81,44 @@ SELECT (SELECT coalesce(max(id), 0) FROM db_athlete)
        name, nickname, coalesce(url, ''), id, 'inserted'
 FROM paired WHERE live_id IS NULL"""
 
+
+MERGE_ATHLETES_STABLE_IDS = _merged_athletes("(FROM snap_athlete WHERE snapshot = '2025-04-01')")
+
+_IDENTITY = "if(url <> '', 'url:' || url, 'name:' || name)"
+
+# New performances may get their ids in any order, so those are null here.
+LIVE_TABLES_AFTER_MERGE = f"""
+WITH {accepted("2025-05-01")},
+athlete AS (SELECT id, name, nickname, url FROM ({_merged_athletes("ok_athlete")})),
+bout AS (FROM db_match ANTI JOIN ok_match USING (id) UNION ALL FROM ok_match),
+delivered AS (
+    SELECT DISTINCT live.id AS athlete_id, match_id, result
+    FROM ok_performance p
+    JOIN (SELECT id, {_IDENTITY} AS who FROM ok_athlete) crawled ON crawled.id = p.athlete_id
+    JOIN (SELECT max(id) AS id, {_IDENTITY} AS who FROM athlete GROUP BY who) live USING (who)
+    WHERE match_id IS NOT NULL),
+side AS (
+    FROM {LIVE_PERFORMANCES} ANTI JOIN delivered USING (athlete_id, match_id)
+    UNION ALL
+    SELECT (SELECT min(id) FROM db_performance p
+            WHERE p.athlete_id = d.athlete_id AND p.match_id = d.match_id
+              AND p.result IS NOT DISTINCT FROM d.result), *
+    FROM delivered d)
+{stacked("athlete", "bout", "side")}"""
+
+ERASE_FROM_SNAPSHOTS = f"""
+WITH unwanted AS (
+    SELECT {_IDENTITY} AS who FROM db_athlete SEMI JOIN delete_requests ON id = athlete_id),
+gone AS (FROM snap_athlete SEMI JOIN unwanted ON who = {_IDENTITY}),
+asked AS (SELECT match_id AS number FROM delete_requests),
+athlete AS (FROM snap_athlete ANTI JOIN unwanted ON who = {_IDENTITY}),
+bout AS (FROM snap_match ANTI JOIN asked ON number = {integer("id")}),
+side AS (
+    FROM snap_performance p
+    ANTI JOIN gone ON gone.snapshot = p.snapshot AND gone.id = athlete_id
+    ANTI JOIN asked ON number = {integer("match_id")})
+SELECT snapshot, * EXCLUDE (snapshot) FROM ({stacked("athlete", "bout", "side")})"""
+
 UPSERT_MATCHES = f"""
 WITH offered AS (
     SELECT NULL AS snapshot, id, {VALUES} FROM db_match

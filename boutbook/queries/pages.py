@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from boutbook.operators import extraction, page_audits, pages
 from boutbook.operators.crawl import count_sightings
 from boutbook.plans import derived
-from boutbook.plans.extract import SiteCrawl, StoredSite, extract_csv, extract_snapshot
+from boutbook.plans.extract import SiteCrawl, StoredSite, extract_plain, extract_snapshot
 from boutbook.plans.refresh import refresh
 from boutbook.sources.catalog import read_table
-from boutbook.sources.csv_tables import read_csv_files, written_records
+from boutbook.sources.csv_files import read_csv_records
 from boutbook.sources.scratch import scratch_folder
 from boutbook.sources.snapshots import scratch_snapshots
 from boutbook.sources.store import scratch_store
@@ -112,9 +112,9 @@ def extract_capped_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_site_csv(spark: SparkSession, data_dir: str, cap: int | None = None) -> DataFrame:
     """Crawl the site into CSV files, and return the text of every record in them."""
-    output = scratch_store(spark, "csv")
-    extract_csv(stored_site(spark, data_dir), output, cap)
-    return written_records(read_csv_files(spark, output.root))
+    folder = scratch_folder(spark, "csv")
+    extract_plain(stored_site(spark, data_dir), csv_folder=folder, cap=cap)
+    return read_csv_records(spark, folder).where("record_no > 0").select("table_name", "record")
 
 
 def monthly_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boutbook.functions.methods import is_finish
 from boutbook.functions.names import IDENTITY
 from boutbook.operators import crawl
-from boutbook.operators.csv_records import parse_records
+from boutbook.operators.csv_records import parse_records, split_files
 from boutbook.operators.extraction import numbered_roster_rows
 from boutbook.operators.numbering import first_in_order
 from boutbook.operators.pages import mark_found, stored_urls
@@ -36,7 +36,7 @@ def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the delivered CSV files, with its values under their header names."""
-    return parse_records(read_table(spark, data_dir, "csv_files"))
+    return parse_records(split_files(read_table(spark, data_dir, "csv_files")))
 
 
 def scan_parquet_snapshot(spark: SparkSession, data_dir: str, name: str = APRIL) -> DataFrame:
@@ -64,9 +64,9 @@ def join_frontier_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_match_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches of all pages, and the performances that roster athletes' pages give, stacked."""
+    """The matches of all pages, and the performances of each page's owner, stacked."""
     rows = materialize(stored_site(spark, data_dir).rows())
-    performances = crawl.own_performances(rows, crawl.as_readers(_roster(spark, data_dir)))
+    performances = crawl.page_performances(rows, crawl.as_readers(_roster(spark, data_dir)))
     return stack({"match": crawl.printed_matches(rows), "performance": performances})
 
 

@@ -27,8 +27,8 @@ SPLIT_MATCH_PERFORMANCE = f"""
 WITH {SOUND_ROWS}
 SELECT DISTINCT 'match' AS table_name, match_id, {VALUES} FROM sound
 UNION ALL BY NAME
-SELECT DISTINCT 'performance' AS table_name, match_id, reader_id AS athlete_id, result
-FROM sound JOIN {_READERS} USING (url)"""
+SELECT DISTINCT 'performance' AS table_name, match_id, url, reader_id AS athlete_id, result
+FROM sound LEFT JOIN {_READERS} USING (url)"""
 
 MIRROR_PERFORMANCES = f"""
 WITH {SOUND_ROWS}

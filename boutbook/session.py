@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Pages run to hundreds of kilobytes, so the usual 4,096 rows at a time can exhaust a task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Iterative jobs come back to the same stages, and the usual 100 compiled ones are soon evicted.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes at run time, and looking for them slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every Column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,16 +10,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boutbook.concurrency import run_together
-from boutbook.functions.csv_text import quote, quote_if_needed, split_records
+from boutbook.functions.csv_text import quote, quote_if_needed
 from boutbook.operators.numbering import ROW_IN_PARTITION
-from boutbook.sources.loose_files import read_whole_files
-from boutbook.sources.store import StoredTable, TableStore, Version
-from boutbook.tables import TABLE_NAMES, union_all
+from boutbook.sources.filesystem import FileSystem
+from boutbook.sources.plain import deliver
+from boutbook.tables import Tables
 
 # Ids and years are written bare, even in a snapshot, where they are still text.
 BARE_COLUMNS = ("id", "match_id", "athlete_id", "year")
-# A file with quoted line breaks cannot be split for reading, so none may grow large.
+# Most readers cannot split a file with quoted line breaks, so none may grow large.
 RECORDS_PER_FILE = 250_000
 
 
@@ -36,46 +35,38 @@ def _read_options() -> dict[str, str]:
     }
 
 
-def _write_table(store: TableStore, name: str, table: DataFrame) -> StoredTable:
+def _write_table(table: DataFrame, path: str) -> None:
     fields = (
         (quote_if_needed if column in BARE_COLUMNS else quote)(F.expr(f"string({column})"))
         for column in table.columns
     )
     records = table.select(F.concat_ws(",", *fields))
     # Spark always writes a first file. The null row gives it a header even if it has no records.
-    padded = store.spark.sql("SELECT string(NULL) AS record").union(records)
+    padded = table.sparkSession.sql("SELECT string(NULL) AS record").union(records)
     starts_file = F.expr(f"{ROW_IN_PARTITION} % {RECORDS_PER_FILE} = 0")
     lines = padded.select(F.concat_ws("\n", F.when(starts_file, ",".join(table.columns)), "record"))
-    path = store.new_path(name)
-    lines.write.options(maxRecordsPerFile=RECORDS_PER_FILE).text(path)
-    return StoredTable([path], table.schema.toNullable().toDDL(), "csv", _read_options())
+    lines.write.options(maxRecordsPerFile=RECORDS_PER_FILE).text(path, compression="none")
+    FileSystem(table.sparkSession, path).change_extension(path, ".txt", ".csv")
 
 
-def write_csv_tables(store: TableStore, tables: Mapping[str, DataFrame]) -> Version:
-    """Publish one CSV folder per table, in place of whatever the store held."""
-    writes = {name: partial(_write_table, store, name, table) for name, table in tables.items()}
-    return store.publish(run_together(store.spark, writes))
+def write_csv_tables(
+    spark: SparkSession,
+    folder: str,
+    tables: Mapping[str, DataFrame],
+    extras: Mapping[str, DataFrame] | None = None,
+) -> None:
+    """Write each table as ``<folder>/<table>.csv/part-*.csv``, in place of what was there.
 
-
-def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path``, ``table_name`` and ``content`` of the CSV files in a folder.
-
-    The folder is one that ``write_csv_tables`` wrote, or holds ``<table>.csv`` or
-    ``<table>/*.csv``.
+    The ``extras`` go beside them as Parquet, so that a load of the folder doesn't take them in.
     """
-    published = TableStore(spark, folder).current().stored
-    if published:
-        return union_all(
-            read_whole_files(spark, path, "part-*").withColumn("table_name", F.lit(name))
-            for name, table in published.items()
-            for path in table.paths
-        )
-    named_table = rf"^.*/({'|'.join(TABLE_NAMES)})(?:/[^/]*)?\.csv$"
-    files = read_whole_files(spark, folder, "*.csv")
-    return files.withColumn("table_name", F.regexp_extract("path", named_table, 1))
+    writers = {f"{name}.csv": partial(_write_table, table) for name, table in tables.items()}
+    writers |= {f"{name}.parquet": table.write.parquet for name, table in (extras or {}).items()}
+    deliver(spark, folder, writers)
 
 
-def written_records(files: DataFrame) -> DataFrame:
-    """The text of every record of CSV files apart from their headers, with its ``table_name``."""
-    records = F.posexplode(split_records(F.col("content"))).alias("record_no", "record")
-    return files.select("table_name", records).where("record_no > 0").drop("record_no")
+def read_csv_tables(spark: SparkSession, folder: str, schemas: Mapping[str, str]) -> Tables:
+    """The three tables that ``write_csv_tables`` wrote, with the declared types."""
+    paths = {f"{folder}/{name}.csv": schema for name, schema in schemas.items()}
+    return Tables(
+        *(spark.read.load(path, "csv", schema, **_read_options()) for path, schema in paths.items())
+    )

@@ -1,22 +1,34 @@
 """Folders of files that are each read whole."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file behind a scan, from the listing that Spark made to plan it.
+
+    The scan itself never opens an empty file, and so cannot tell that there is one.
+    """
+    spark = scan.sparkSession
+    listing = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    paths = DataFrame(spark._jsparkSession.createDataset(listing, strings).toDF(), spark)
+    # The listing writes file:///a where the scan writes file:/a.
+    return paths.selectExpr("replace(value, ':///', ':/') AS path")
+
+
 def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``path`` and UTF-8 ``content`` of each file under a folder whose name matches a glob.
+    """``path`` and ``content`` of each file under a folder whose name matches a glob.
 
-    Spark lists empty files but never opens them, so they are added back from its listing.
+    A file that is not valid UTF-8 fails the read, by name; no character is ever substituted.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    refusal = "raise_error(concat('bad_encoding: ', path, ' is not valid UTF-8'))"
     filled = files.selectExpr(
-        "_metadata.file_path AS path", "make_valid_utf8(string(content)) AS content"
+        "_metadata.file_path AS path",
+        f"coalesce(try_validate_utf8(string(content)), {refusal}) AS content",
     )
-    # The listing writes file:///a where the scan writes file:/a.
-    paths = pa.array((path.replace(":///", ":/") for path in files.inputFiles()), pa.string())
-    empty = spark.createDataFrame(pa.table({"path": paths})).join(filled, "path", "left_anti")
+    empty = listed_paths(files).join(filled, "path", "left_anti")
     return filled.unionByName(empty.withColumn("content", F.lit("")))
 
 

@@ -5,15 +5,16 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from typing import Protocol
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutbook.concurrency import run_together
-from boutbook.errors import UnfinishedSnapshot
+from boutbook.errors import LoadRefused, UnfinishedSnapshot
 from boutbook.schemas import SNAPSHOT
 from boutbook.sources.filesystem import FileSystem
+from boutbook.sources.plain import deliver
 from boutbook.sources.scratch import scratch_folder
 from boutbook.sources.store import StoredTable, TableStore
 from boutbook.tables import Tables, stack
@@ -29,6 +30,14 @@ class SnapshotSource(Protocol):
         """The tables of one snapshot."""
 
 
+def read_existing(source: SnapshotSource, name: str) -> Tables:
+    """The tables of a snapshot. One without any rows is refused, as its name may be mistyped."""
+    snapshot = source.read(name)
+    if all(table.isEmpty() for table in snapshot):
+        raise LoadRefused(name, {"unknown_snapshot": 1})
+    return snapshot
+
+
 @dataclass(frozen=True)
 class SnapshotArchive:
     """Many snapshots in three tables that have a ``snapshot`` column."""
@@ -42,18 +51,31 @@ class SnapshotArchive:
 
 @dataclass(frozen=True)
 class PlainSnapshots:
-    """Snapshots that another tool wrote as ``<root>/<name>/<table>.parquet``, without a marker."""
+    """Snapshots as other tools write and expect them: ``<root>/<name>/<table>.parquet``."""
 
     spark: SparkSession
     root: str
 
+    def folder(self, name: str) -> str:
+        if name in ("", ".", "..") or "/" in name:
+            raise ValueError(f"{name!r} cannot be the name of a folder")
+        return f"{self.root}/{name}"
+
     def read(self, name: str) -> Tables:
-        paths = {table: f"{self.root}/{name}/{table}.parquet" for table in SNAPSHOT}
-        if not all(map(FileSystem(self.spark, self.root).last_match, paths.values())):
+        paths = {table: f"{self.folder(name)}/{table}.parquet" for table in SNAPSHOT}
+        if not all(map(FileSystem(self.spark, self.root).exists, paths.values())):
             raise UnfinishedSnapshot(f"{self.root} lacks a table of snapshot {name!r}")
         stored = (StoredTable([path], SNAPSHOT[table]) for table, path in paths.items())
         return Tables(*(table.read(self.spark) for table in stored))
 
+    def write(
+        self, name: str, tables: Tables, extras: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        """Store a snapshot in place of an earlier one with this name."""
+        frames = {**tables.by_name(), **(extras or {})}
+        writers = {f"{table}.parquet": frame.write.parquet for table, frame in frames.items()}
+        deliver(self.spark, self.folder(name), writers)
+
 
 @dataclass(frozen=True)
 class SnapshotFolder:
@@ -68,6 +90,12 @@ class SnapshotFolder:
     def is_finished(self, name: str) -> bool:
         return self.store(name).current().exists
 
+    def names(self) -> list[str]:
+        """The names of the finished snapshots."""
+        folders = FileSystem(self.spark, self.root).children(self.root)
+        names = (unquote(f.removeprefix("snapshot-")) for f in folders if f.startswith("snapshot-"))
+        return sorted(filter(self.is_finished, names))
+
     def read(self, name: str) -> Tables:
         version = self.store(name).current()
         if not version.exists:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -37,6 +38,17 @@ def local_session(folder: Path) -> SparkSession:
     return build_session("tests", settings)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]):
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     types = column_types(schema)
     declared = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in types.items()])

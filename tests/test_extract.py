@@ -2,19 +2,20 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from boutbook.errors import LoadRefused, MalformedRows, NotConverged, UnfinishedSnapshot
-from boutbook.operators import extraction, levels
+from boutbook.operators import crawl, extraction, levels
 from boutbook.plans import extract
-from boutbook.plans.extract import SiteCrawl, StoredSite, extract_csv, extract_snapshot
+from boutbook.plans.extract import SiteCrawl, StoredSite, extract_plain, extract_snapshot
 from boutbook.plans.refresh import refresh
 from boutbook.queries import graph, graph_sql, pages, pages_sql
 from boutbook.queries.common_sql import accepted, records
 from boutbook.schemas import INPUT_TABLES
-from boutbook.sources.csv_tables import read_csv_files, written_records
 from boutbook.sources.loose_files import read_html_files
-from boutbook.sources.snapshots import SnapshotFolder
+from boutbook.sources.snapshots import PlainSnapshots, SnapshotFolder
 from boutbook.sources.store import TableStore
 from tests.support import by_hand
 from tests.support.frames import assert_matches_sql, bag, frame, rows
@@ -133,12 +134,31 @@ def test_csv_records_have_the_exact_text(spark, awkward_dir):
     assert bag(pages.extract_site_csv(spark, awkward_dir)) == bag(expected)
 
 
-def test_a_second_csv_extract_replaces_the_first(spark, tmp_path):
-    output = TableStore(spark, str(tmp_path))
-    extract_csv(chain_site(spark, 2), output)
-    extract_csv(site_of(spark, [roster_row("/new")], {}), output)
-    written = written_records(read_csv_files(spark, output.root))
-    assert rows(written) == [("athlete", f'1,"First Last","","{SITE}/new"')]
+def test_a_second_plain_extract_replaces_the_first_at_the_same_paths(spark, tmp_path):
+    snapshots, folder = PlainSnapshots(spark, f"{tmp_path}/parquet"), f"{tmp_path}/csv"
+    extract_plain(chain_site(spark, 2), snapshots, "july", folder)
+    snapshots.write("june", snapshots.read("july"))
+    extract_plain(
+        site_of(spark, [roster_row("/new"), "<tr><td></tr>"], {}), snapshots, "july", folder
+    )
+
+    written = [
+        (file.parent.name, line)
+        for file in tmp_path.glob("csv/*.csv/*.csv")
+        for line in file.read_text().splitlines()[1:]
+    ]
+    assert written == [("athlete.csv", f'1,"First Last","","{SITE}/new"')]
+    assert pq.read_table(tmp_path / "parquet/july/athlete.parquet")["id"].to_pylist() == [1]
+    assert pq.read_table(f"{folder}/quarantine.parquet")["reason"].to_pylist() == ["short_row"]
+    assert snapshots.read("june").athlete.count() == 2
+    (superseded,) = tmp_path.glob("parquet/july/_earlier/*/athlete.parquet")
+    assert pq.read_table(superseded).num_rows == 2
+
+
+def test_a_capped_crawl_parses_only_the_pages_that_it_reads(spark, tmp_path):
+    capped = SiteCrawl(chain_site(spark, 5), str(tmp_path), cap=2)
+    assert capped.athletes().athletes.count() == 3
+    assert sorted(rows(capped.records().select("url"))) == [(f"{SITE}/0",), (f"{SITE}/1",)]
 
 
 def test_a_crawl_fails_at_its_limit_and_later_resumes_from_its_stored_state(spark, tmp_path):
@@ -157,6 +177,8 @@ def test_a_crawl_starts_over_if_the_site_has_changed(spark, tmp_path):
 
 def test_pruning_the_links_of_a_long_crawl_changes_nothing(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(levels, "LEVELS_PER_PRUNING", 1)
+    monkeypatch.setattr(levels, "MAX_BROADCAST_FRONTIER", 0)
+    monkeypatch.setattr(crawl, "LEVELS_PER_TRAIL", 1)
     found = pages.resolve_opponents(spark, awkward_dir).drop("sightings")
     assert bag(found) == bag(by_hand.crawl(awkward_dir).athletes)
     for query, sql in (
@@ -205,6 +227,24 @@ def test_a_strict_refresh_refuses_a_conflict_and_a_restart_reuses_the_snapshot(s
     assert rows(report) == [("First Last", 1, 1, 1, 1, 100.0, 100.0)]
 
 
+def test_a_strict_refresh_refuses_malformed_pages_and_keeps_the_live_tables(spark, tmp_path):
+    record = record_page(record_row(1, opponent_cell("Rival")), "<tr><td>short</td></tr>")
+    site = site_of(spark, [roster_row("/a")], {"/a": record})
+    snapshots, live = SnapshotFolder(spark, f"{tmp_path}/s"), TableStore(spark, f"{tmp_path}/live")
+    before = live.publish({"athlete": spark.range(3)})
+    # The second attempt finds the snapshot finished.
+    for _ in range(2):
+        with pytest.raises(LoadRefused, match="short_row=1"):
+            refresh(site, snapshots, live, date(2025, 7, 8), strict=True)
+    assert live.current() == before
+
+
+def test_a_saved_page_in_another_encoding_is_refused(spark, tmp_path):
+    (tmp_path / "1.html").write_bytes("João".encode("latin-1"))
+    with pytest.raises(SparkRuntimeException, match="bad_encoding: .*1.html"):
+        read_html_files(spark, str(tmp_path)).collect()
+
+
 def test_loose_files_are_read_whole_even_when_empty(spark, tmp_path):
     contents = {1: "", 2: " a\r\nb\n", 3: " a\r\nb\n", -4: "\N{BYTE ORDER MARK}Zoë"}
     folder = tmp_path / "saved pagés 100%"

@@ -9,17 +9,30 @@ from pyspark.sql import functions as F
 
 from boutbook.errors import LoadRefused, UnfinishedSnapshot
 from boutbook.functions.csv_text import BROKEN_RECORD, split_fields, split_records
+from boutbook.operators.csv_records import faulty_records, parse_records
 from boutbook.operators.screening import row_balance
-from boutbook.plans.load import load_csv, load_snapshot, load_with_quarantine
+from boutbook.plans.load import load_csv, load_database, load_snapshot, load_with_quarantine
 from boutbook.queries import audits, loads, loads_sql, steps
 from boutbook.reports.records import athlete_records
+from boutbook.schemas import SNAPSHOT
 from boutbook.sources import csv_tables
-from boutbook.sources.csv_tables import write_csv_tables
+from boutbook.sources.catalog import snapshot_archive, trial_store
+from boutbook.sources.csv_files import read_csv_records
+from boutbook.sources.csv_tables import read_csv_tables, write_csv_tables
 from boutbook.sources.database import Database, embedded_database
 from boutbook.sources.snapshots import PlainSnapshots, SnapshotFolder
 from boutbook.sources.store import TableStore
 from tests.support import by_hand
-from tests.support.frames import assert_matches_sql, bag, frame, live, rows, snapshot, sql_rows
+from tests.support.frames import (
+    assert_matches_sql,
+    bag,
+    configured,
+    frame,
+    live,
+    rows,
+    snapshot,
+    sql_rows,
+)
 from tests.support.made_up import TRICKY_TEXT
 
 ATHLETES = [(1, "Ada", "", "/a"), (2, "", None, None)]
@@ -172,17 +185,73 @@ def test_csv_files_bind_by_their_own_headers(tmp_path, target):
     [
         ({"match/x.csv": "id\n4,5"}, "extra_fields"),
         ({"match/x.csv": ""}, "bad_header"),
-        ({"match/x.csv": "\N{BYTE ORDER MARK}id\n4"}, "bad_header"),
+        ({"match/x.csv": "\N{BYTE ORDER MARK}" * 2 + "id\n4"}, "bad_header"),
+        ({"match/x.csv": 'id,method\n4,"open\n5,x'}, "bad_quoting"),
+        ({"performance/x.csv": "athlete_id\n99"}, "dangling_references"),
         ({"referee.csv": "id\n1"}, "bad_header"),
         ({"match/x.csv": "id\n2"}, "duplicate_ids"),
     ],
 )
 def test_one_faulty_csv_record_refuses_the_folder(tmp_path, target, extra, fault):
-    with pytest.raises(LoadRefused, match=fault):
+    with pytest.raises(LoadRefused, match=fault) as refusal:
         load_csv(deliver(tmp_path / "in", DELIVERY | extra), target)
+    assert ".csv, record" in refusal.value.places[fault]
     assert not target.current().exists
 
 
+def test_a_leading_byte_order_mark_is_accepted_and_another_encoding_is_refused(tmp_path, target):
+    mark = "\N{BYTE ORDER MARK}"
+    marked = {
+        name: mark + content.replace("Ada", f"{mark}João") for name, content in DELIVERY.items()
+    }
+    folder = deliver(tmp_path / "in", marked)
+    loaded = load_csv(folder, target)
+    assert bag(loaded.read("athlete").select("name")) == bag([(f"{mark}João",), ("NA",)])
+    with open(f"{folder}/athlete.csv", "ab") as file:
+        file.write("\n8,João".encode("latin-1"))
+    with pytest.raises(LoadRefused, match=r"bad_encoding=1 \(.*/athlete.csv"):
+        load_csv(folder, target)
+    assert target.current() == loaded
+
+
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    texts = [*TRICKY_TEXT, *all_texts('a,"\r\n', 3), "\n" * 3000]
+    records = ['{},"{}"'.format(n, text.replace('"', '""')) for n, text in enumerate(texts)]
+    folder = deliver(tmp_path, {"athlete.csv": "\r\n\n".join(["id,name", *records])})
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "331"}):
+        assert spark.read.text(folder).rdd.getNumPartitions() > 20
+        found = read_csv_records(spark, folder).where("record_no > 0")
+    assert sorted(rows(found.select("record_no", "record"))) == list(enumerate(records, 1))
+
+
+def test_files_read_in_splits_have_the_faults_found_by_hand(spark, awkward_dir, tmp_path):
+    given = sql_rows(awkward_dir, "SELECT table_name, content FROM csv_files")
+    given += [("athlete", f"id,name\n{text}") for text in all_texts('1,"\r\n', 3)]
+    files = {f"{table}/{n}.csv": content for n, (table, content) in enumerate(given)}
+    splits = {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.openCostInBytes": "0"}
+    with configured(spark, splits):
+        records = read_csv_records(spark, deliver(tmp_path, files))
+    assert bag(faulty_records(parse_records(records))) == bag(
+        (f"file:{tmp_path}/{name}", *fault)
+        for name, content in files.items()
+        for fault in by_hand.csv_faults(name.split("/")[0], content)
+    )
+
+
+def test_a_mistyped_snapshot_name_is_refused_by_the_lenient_loads(spark, awkward_dir):
+    archive, store = snapshot_archive(spark, awkward_dir), trial_store(spark, awkward_dir)
+    before = store.current()
+    with pytest.raises(LoadRefused, match="unknown_snapshot"):
+        load_with_quarantine(archive, "2025-5-01", store)
+    assert store.current() == before
+    with embedded_database(spark) as database:
+        rejected = load_database(OneSnapshot(spark, matches=[*MATCHES, ("TBD",)]), "may", database)
+        assert rows(rejected.read(spark).select("match_id", "reason")) == [("TBD", "bad_id")]
+        with pytest.raises(LoadRefused, match="unknown_snapshot"):
+            load_database(archive, "2025-5-01", database)
+        assert bag(database.read("athlete")) == bag(ATHLETES)
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_csv_faults_are_those_found_by_hand(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -225,8 +294,10 @@ def test_written_csv_loads_and_reads_back_unchanged(spark, tmp_path, target):
     athletes = [(n, text, None, text) for n, text in enumerate(texts)]
     performances = [("1", 0, "W"), (None, None, None)]
     tables = snapshot(spark, athletes, [("1", "2020", "", None)], performances)
-    written = write_csv_tables(TableStore(spark, f"{tmp_path}/csv"), tables.by_name())
-    assert list(map(bag, written.tables())) == list(map(bag, tables))
+    write_csv_tables(spark, f"{tmp_path}/csv", tables.by_name())
+    assert list(map(bag, read_csv_tables(spark, f"{tmp_path}/csv", SNAPSHOT))) == list(
+        map(bag, tables)
+    )
     assert bag(load_csv(f"{tmp_path}/csv", target).read("athlete")) == bag(athletes)
 
 
@@ -234,10 +305,10 @@ def test_written_csv_loads_and_reads_back_unchanged(spark, tmp_path, target):
 def test_every_csv_file_is_short_and_has_its_header(spark, tmp_path, monkeypatch, count):
     monkeypatch.setattr(csv_tables, "RECORDS_PER_FILE", 7)
     table = spark.range(100, numPartitions=4).where(f"id >= {100 - count}")
-    version = write_csv_tables(TableStore(spark, str(tmp_path)), {"numbers": table})
-    files = [file.read_text().splitlines() for file in tmp_path.glob("tables/*/part-*")]
+    write_csv_tables(spark, str(tmp_path), {"numbers": table})
+    files = [file.read_text().splitlines() for file in tmp_path.glob("numbers.csv/*.csv")]
     assert files and all(lines[0] == "id" and len(lines) <= 8 for lines in files)
-    assert bag(version.read("numbers")) == bag(table)
+    assert bag((int(line),) for lines in files for line in lines[1:]) == bag(table)
 
 
 def test_the_database_keeps_text_enforces_keys_and_survives_a_failed_refresh(spark):

@@ -1,15 +1,16 @@
 """The properties that matter on a cluster, as far as plans and small data can show them."""
 
-from contextlib import contextmanager
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from boutbook.graph import edges
+from boutbook.operators import levels, spelling
 from boutbook.operators.numbering import number_in_order, number_rows
 from boutbook.operators.skew import skew_join
-from boutbook.queries import audits, pages, pages_sql, reports, reports_sql
-from tests.support.frames import assert_matches_sql, bag, frame, rows
+from boutbook.queries import audits, graph, pages, pages_sql, reports, reports_sql
+from tests.support.frames import assert_matches_sql, bag, configured, frame, rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_PARTITIONS = NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -20,17 +21,6 @@ TINY_TASKS = NO_BROADCAST | {
 }
 
 
-@contextmanager
-def configured(spark, settings: dict[str, str]):
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 def plan_of(result, capsys) -> str:
     result.explain("formatted")
     return capsys.readouterr().out
@@ -105,3 +95,35 @@ def test_pages_are_thinned_before_the_shuffle_and_parsed_once(spark, small_dir,
 @pytest.mark.parametrize("query", [reports.weight_class_leaders, reports.chart_sample])
 def test_top_rows_are_cut_before_the_shuffle(spark, small_dir, capsys, query):
     assert plan_of(query(spark, small_dir), capsys).count(") WindowGroupLimit") == 2
+
+
+def shuffled_columns(plan: str) -> list[str]:
+    """The input columns of each exchange of a formatted plan, as text."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+
+
+def test_performances_are_paired_before_their_athletes_are_looked_up(spark, small_dir, capsys):
+    with configured(spark, NO_BROADCAST):
+        shuffles = shuffled_columns(plan_of(graph.head_to_head(spark, small_dir), capsys))
+    assert sum("result#" in columns for columns in shuffles) == 1
+
+
+def test_a_long_text_is_not_copied_into_its_gap_keys(spark, capsys):
+    text = "".join(map(str, range(8000)))
+    one, other = frame(spark, "one string", [(text,)]), frame(spark, "other string", [(text[1:],)])
+    with configured(spark, NO_BROADCAST):
+        close = spelling.within_one_edit(one, other)
+        keyed = [c for c in shuffled_columns(plan_of(close, capsys)) if "gap_key" in c]
+        assert keyed and not any("one#" in columns or "other#" in columns for columns in keyed)
+        assert rows(close) == [(text, text[1:], 1)]
+
+
+def test_only_the_frontier_is_shuffled_when_it_is_too_large_to_broadcast(spark, capsys):
+    links = levels.Links(spark.range(1000).selectExpr("id % 100 AS page", "id AS target"), "page")
+    frontier = spark.range(10).toDF("page")
+    with configured(spark, NO_BROADCAST):
+        followed = links.leaving(frontier, levels.Progress(frontier, frontier, [10**9]))
+        plan = plan_of(followed, capsys)
+        assert "InMemoryTableScan" in plan and plan.count("ENSURE_REQUIREMENTS") == 1
+        assert followed.count() == 100
+    links.close()

@@ -7,17 +7,19 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from boutbook.errors import BoutbookError, ConcurrentPublish, MigrationConflict
+from boutbook.errors import BoutbookError, ConcurrentPublish, LoadRefused, MigrationConflict
 from boutbook.plans import derived, maintain
 from boutbook.plans.migrate import FIRST_SCHEMAS, migrate, read_match_versions, schema_version
-from boutbook.queries import loads
+from boutbook.queries import loads, loads_sql
 from boutbook.reports.submissions import specialists
+from boutbook.schemas import LIVE, column_types
 from boutbook.sources.catalog import live_tables, read_table, snapshot_archive, trial_store
 from boutbook.sources.scratch import CHECKPOINT_SETTING, scratch_folder
 from boutbook.sources.snapshots import SnapshotFolder
 from boutbook.sources.store import TableStore
-from tests.support.frames import bag, frame, rows, snapshot
+from tests.support.frames import assert_matches_sql, bag, frame, rows, snapshot
 
 
 @pytest.fixture
@@ -130,7 +132,7 @@ def test_repairs_change_nothing_the_second_time(spark, awkward_dir):
     requests = read_table(spark, awkward_dir, "delete_requests")
 
     def contents(version):
-        return [bag(table.drop("snapshot_id", "outcome")) for table in version.tables()]
+        return [(table.columns, bag(table)) for table in version.tables()]
 
     for job in (
         lambda: maintain.apply_deletions(store, requests),
@@ -147,12 +149,66 @@ def test_merging_matches_goes_on_with_the_first_snapshot_not_merged(spark, awkwa
     maintain.merge_snapshot_matches(archive, [loads.MARCH, loads.MARCH], store)
     version = maintain.merge_snapshot_matches(archive, loads.FULL_CRAWLS, store)
     assert version.number == 1 + len(loads.FULL_CRAWLS)
-    assert bag(version.read("match")) == bag(loads.upsert_matches(spark, awkward_dir))
+    assert bag(maintain.matches_with_changes(version)) == bag(
+        loads.upsert_matches(spark, awkward_dir)
+    )
+    assert version.read("match").columns == list(column_types(LIVE["match"]))
     set_aside = version.read("match_quarantine").collect()
     assert {row.snapshot for row in set_aside} == set(loads.FULL_CRAWLS)
     assert {row.reason for row in set_aside} >= {"bad_id", "bad_year", "conflicting_id"}
 
 
+def test_a_snapshot_corrected_under_its_name_is_merged_again(spark, tmp_path, awkward_dir):
+    folder, store = SnapshotFolder(spark, str(tmp_path)), trial_store(spark, awkward_dir)
+    folder.write("july", snapshot(spark, matches=[("9001", "2003")]))
+    for year in ("2001", "2002"):
+        folder.write("june", snapshot(spark, [(1, "New")], [("9000", year), ("9001", year)]))
+        merged = maintain.merge_snapshot_matches(folder, ["june", "july"], store).read("match")
+        assert sorted(rows(merged.where("id IN (9000, 9001)").select("year"))) == [
+            (int(year),), (2003,)
+        ]
+    athletes = maintain.merge_snapshot_athletes(folder, "june", store).read("athlete")
+    assert athletes.columns == list(column_types(LIVE["athlete"]))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+def test_a_merged_snapshot_keeps_known_ids_and_numbers_the_rest_on(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    store, archive = trial_store(spark, data_dir), snapshot_archive(spark, data_dir)
+    greatest = max(rows(store.current().read("performance").select("id")))[0]
+    merged = loads.stacked(maintain.merge_snapshot(archive, loads.MAY, store))
+    new = sorted(rows(merged.select("performance_id").where(f"performance_id > {greatest}")))
+    assert new and new == [(greatest + n,) for n in range(1, len(new) + 1)]
+    known_ids = F.expr(f"IF(performance_id <= {greatest}, performance_id, NULL)")
+    shown = merged.withColumn("performance_id", known_ids)
+    assert_matches_sql(shown, data_dir, loads_sql.LIVE_TABLES_AFTER_MERGE)
+
+    again = maintain.merge_snapshot(archive, loads.MAY, store)
+    assert bag(loads.stacked(again)) == bag(merged)
+    assert ("null_reference",) in rows(again.read("quarantine").select("reason"))
+    with pytest.raises(LoadRefused, match="unknown_snapshot"):
+        maintain.merge_snapshot(archive, "absent", store)
+
+
+def test_erasing_replaces_only_the_affected_snapshots_and_only_once(spark, tmp_path):
+    folder = SnapshotFolder(spark, str(tmp_path))
+    for name, url in (("with", "/ada"), ("without", "/bo")):
+        folder.write(name, snapshot(spark, [(1, "Ada", "", url)], [("5",)], [("5", 1, "W")]))
+    athletes = frame(spark, LIVE["athlete"], [(9, "Ada", "", "/ada")])
+    requests = frame(spark, "athlete_id bigint, match_id bigint", [(9, None), (1, 6)])
+    assert maintain.erase_from_snapshots(folder, requests, athletes) == ["with"]
+    assert maintain.erase_from_snapshots(folder, requests, athletes) == []
+    assert [table.count() for table in folder.read("with")] == [0, 1, 0]
+
+
+def test_a_store_lists_the_folders_that_no_kept_version_needs(spark, store):
+    first = store.publish({"one": spark.range(1), "two": spark.range(2)})
+    store.amend(first, {"one": spark.range(3)})
+    abandoned = store.write("three", spark.range(1))
+    assert store.unreferenced_paths() == [*first.stored["one"].paths, *abandoned.paths]
+    assert store.unreferenced_paths(kept_versions=2) == abandoned.paths
+
+
 def test_stored_specialists_are_read_one_method_at_a_time(spark, medium_dir, store):
     tables = live_tables(spark, medium_dir)
     derived.publish_specialists(tables, store)
