@@ -3,25 +3,27 @@
 One hash function maps a document's shingles to numbers, and its sketch keeps the k smallest.
 
 1. Documents with the same set of shingles become one node.
-2. Each node is posted in the inverted lists of its rarest sketch values: as many as it takes for any
-   two sketches with enough in common to meet in some list.
-3. Nodes that meet are filtered by the similarity that their union's sketch estimates.
-4. The rest are verified on their full sets.
+2. Each node is posted in the inverted lists of its rarest sketch values: as many as it takes for
+   any two sketches with enough in common to meet in some list.
+3. Of the nodes that meet, bit outlines rule out those that cannot overlap enough.
+4. The others are filtered by the similarity that their union's sketch estimates, and what passes is
+   verified on the full sets.
 
 No list is expanded into all its pairs. First each node is tried against the most typical member of
-its lists, which ties a large group of copies together in linear work. Then only members that are
-still in different groups are compared, block by block, so that no link between groups is lost.
+a few of its lists, which ties a large group of copies together in linear work. Then only members
+that are still in different groups are compared, block by block, so that no link between groups is
+lost.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
-from itertools import accumulate
+from itertools import accumulate, compress
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boutbook.graph.components import component_labels, relabel
@@ -29,18 +31,23 @@ from boutbook.llm import arrays
 from boutbook.llm.arrays import Batches
 from boutbook.llm.stages import DOCUMENT_KEY, keyed_texts, sparse_join, store
 from boutbook.llm.words import LOWER_CASED, Words, sequence_hashes
-from boutbook.operators.numbering import number_in_order
 from boutbook.operators.skew import skew_join
 
-# Nodes are numbered in sketch order, so copies tend to share a tile of this many numbers. Pairs are
-# tested tile against tile: a set is sent once per tile, not once per pair.
+# Nodes with the same smallest shared value form tiles of about this many. Pairs are verified tile
+# against tile, so a text is sent once per tile and not once per pair.
 _TILE = 128
 # Long inverted lists are cut into blocks of about this many members.
-_BLOCK = 256
-# A sketch's outline has one bit per value in this many 64-bit words.
-_OUTLINE_WORDS = 4
+_BLOCK = 1024
+# A node is tried against the leaders of this many of its lists.
+_LEADERS = 4
+_PAIRS_AT_ONCE = 1 << 17
+# An outline has one bit for each class of values, set if there is an odd number of them. Two sets
+# differ in at least as many values as their outlines do in bits. These are its sizes in 64-bit
+# words.
+_SKETCH_WORDS, _SET_WORDS = 4, 8
 
-PairTest = Callable[[np.ndarray, list[np.ndarray]], np.ndarray]
+_NODE = ("node", *DOCUMENT_KEY)
+_VISIT = "tile long, visitors long, node long, doc_id long, text_hash int, partners array<long>"
 
 
 @dataclass(frozen=True)
@@ -77,41 +84,36 @@ class Similarity:
         differing = f"{size} * {100 - self.percent} DIV {self.percent}"
         return f"least({common}, greatest({self.least_overlap}, {self.sketch_size} - {differing}))"
 
-    def plausible_sql(self, a: str, b: str) -> str:
-        """Whether the sizes and outlines of two members of a list leave room for a link."""
-        words = range(_OUTLINE_WORDS)
-        differing = " + ".join(f"bit_count({a}.bits_{i} ^ {b}.bits_{i})" for i in words)
-        values = " + ".join(f"least({member}.size, {self.sketch_size})" for member in (a, b))
-        smaller, larger = (f"{pick}({a}.size, {b}.size)" for pick in ("least", "greatest"))
-        return (
-            f"100 * {smaller} >= {self.percent} * {larger} "
-            f"AND {values} - ({differing}) >= 2 * {self.overlap_sql(smaller)}"
-        )
-
-    def estimator(self) -> PairTest:
-        """Tests sketches by the share of their union's sketch that both hold."""
-        k, least_overlap, percent = self.sketch_size, self.least_overlap, self.percent
-
-        def may_be_linked(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-            filled = np.arange(len(own) + k) < np.array([[len(own) + len(o)] for o in others])
-            merged = np.full(filled.shape, np.iinfo(np.int64).max)
-            merged[:, : len(own)] = own
-            merged[:, len(own) :][filled[:, len(own) :]] = np.concatenate(others)
-            merged.sort()
-            twice = (merged[:, 1:] == merged[:, :-1]) & filled[:, 1:]
-            rank = 1 + np.cumsum(~twice & filled[:, 1:], axis=1)
-            shared, union = (twice & (rank <= k)).sum(axis=1), rank[:, -1]
-            return np.where(union < k, 100 * shared >= percent * union, shared >= least_overlap)
-
-        return may_be_linked
-
-    def are_linked(self, own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-        """Tests full, sorted sets."""
-        shared = np.array(
-            [np.count_nonzero(own.take(own.searchsorted(o), mode="clip") == o) for o in others]
-        )
-        union = len(own) + np.array([len(other) for other in others]) - shared
-        return 100 * shared >= self.percent * union
+    def leave_room(self, sizes: np.ndarray, outlines: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """The pairs of row numbers, one per column, whose sizes and outlines allow a link."""
+        pairs = pairs[:, 100 * sizes[pairs].min(axis=0) >= self.percent * sizes[pairs].max(axis=0)]
+        both = sizes[pairs]
+        differing = np.bitwise_count(outlines.take(pairs[0], 0) ^ outlines.take(pairs[1], 0))
+        in_sketch, in_set = np.add.reduceat(differing, [0, _SKETCH_WORDS], 1, np.int64).T
+        common = -(-both.sum(axis=0) * self.percent // (100 + self.percent))
+        spare = both.sum(axis=0) - 2 * common
+        overlap = np.minimum(common, np.maximum(self.least_overlap, self.sketch_size - spare))
+        retained = both.clip(max=self.sketch_size).sum(axis=0)
+        return pairs[:, (in_set <= spare) & (in_sketch <= retained - 2 * overlap)]
+
+    def estimate_passes(self, own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+        """For each other sketch, whether enough of the union's sketch lies in it and ``own``."""
+        k = self.sketch_size
+        filled = np.arange(len(own) + k) < np.array([[len(own) + len(other)] for other in others])
+        merged = np.full(filled.shape, np.iinfo(np.int64).max)
+        merged[:, : len(own)] = own
+        merged[:, len(own) :][filled[:, len(own) :]] = np.concatenate(others)
+        merged.sort()
+        twice = (merged[:, 1:] == merged[:, :-1]) & filled[:, 1:]
+        rank = 1 + np.cumsum(~twice & filled[:, 1:], axis=1)
+        shared, union = (twice & (rank <= k)).sum(axis=1), rank[:, -1]
+        # A union with fewer than k values is there in full, so its estimate is exact.
+        return 100 * shared >= np.where(union < k, self.percent * union, 100 * self.least_overlap)
+
+    def are_linked(self, one: np.ndarray, other: np.ndarray) -> bool:
+        """The exact test, on full, sorted sets."""
+        shared = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
+        return 100 * shared >= self.percent * (len(one) + len(other) - shared)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -124,188 +126,210 @@ def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield sequence_hashes(words.hashes[first:end], width)[:1].view(np.int64)
 
 
-def _as_lists(rows: list[np.ndarray]) -> pa.Array:
-    return pa.array(rows, pa.list_(pa.int64()))
+def _outlines(sets: list[np.ndarray], words: int) -> np.ndarray:
+    bits = 64 * words
+    classes = np.concatenate(sets) & (bits - 1)
+    classes += np.repeat(np.arange(len(sets)) * bits, list(map(len, sets)))
+    return np.packbits(np.bincount(classes, minlength=len(sets) * bits) & 1).reshape(len(sets), -1)
 
 
 def sketches(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Each document's ``n_shingles``, a 128-bit ``fingerprint`` of its set, and its ``sketch``."""
+    """Each document's ``n_shingles``, its ``sketch``, the ``outline`` of that and of its whole set,
+    and a 128-bit ``fingerprint`` of the set."""
 
     def sketch(batches: Batches) -> Batches:
         for batch in arrays.slices(batches):
             sets = list(_shingle_sets(batch["text"], similarity.shingle_words))
+            smallest = [values[: similarity.sketch_size] for values in sets]
+            outlines = np.hstack([_outlines(smallest, _SKETCH_WORDS), _outlines(sets, _SET_WORDS)])
             yield pa.record_batch(
                 {
                     **{name: batch[name] for name in DOCUMENT_KEY},
                     "n_shingles": [len(values) for values in sets],
+                    "sketch": pa.array(smallest, pa.list_(pa.int64())),
+                    "outline": list(map(bytes, outlines)),
                     "fingerprint": [blake2b(values, digest_size=16).hexdigest() for values in sets],
-                    "sketch": _as_lists([values[: similarity.sketch_size] for values in sets]),
                 }
             )
 
-    schema = "doc_id long, text_hash int, n_shingles long, fingerprint string, sketch array<long>"
-    return keyed_texts(docs).mapInArrow(sketch, schema)
+    described = "n_shingles long, sketch array<long>, outline binary, fingerprint string"
+    return keyed_texts(docs).mapInArrow(sketch, f"doc_id long, text_hash int, {described}")
 
 
-def _nodes(sketched: DataFrame) -> DataFrame:
-    """One numbered row per distinct set, with the first document that has it."""
-    first = F.min(F.struct(*DOCUMENT_KEY, "n_shingles", "sketch")).alias("first")
-    sets = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("fingerprint").agg(first)
-    order = [F.get("sketch", 0), F.get("sketch", 1), "fingerprint"]
-    return number_in_order(sets.select("fingerprint", "first.*"), order, "node", start=0)
+def _nodes(sketched: DataFrame, *columns: str) -> DataFrame:
+    """One row per distinct set: its ``fingerprint``, and some columns of its first document."""
+    first = F.min(F.struct("doc_id", "node", *columns)).alias("first")
+    linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    return linkable.groupBy("fingerprint").agg(first).select("fingerprint", "first.*")
 
 
-def _postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The inverted lists, as rows of ``value`` and ``member``.
+def _postings(sketched: DataFrame, similarity: Similarity) -> DataFrame:
+    """The inverted lists: each ``value`` of a ``node``, its ``place`` there, and the ``tile``.
 
     Two sketches that share t values share one among the rarest k - t + 1 of each, so only those are
-    posted. Values that no other sketch holds are the rarest of all, and need no list.
+    posted. The ``private`` values, which no other sketch holds, are the rarest and need no list.
     """
-    retained = nodes.select("node", F.explode("sketch").alias("value"))
+    retained = _nodes(sketched, "sketch").select("node", F.explode("sketch").alias("value"))
     shared = retained.groupBy("value").count().where("count > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "value"))).alias("by_rarity")
-    ranked = skew_join(retained, shared, "value").groupBy("node").agg(by_rarity)
-    outline = (
-        f"aggregate(filter(sketch, v -> pmod(shiftright(v, 6), {_OUTLINE_WORDS}) = {word}), 0L, "
-        f"(bits, v) -> bits | shiftleft(1L, int(v & 63))) AS bits_{word}"
-        for word in range(_OUTLINE_WORDS)
-    )
-    described = nodes.selectExpr("node", "n_shingles AS size", *outline)
-    posted = f"int(greatest(0, size(by_rarity) - {similarity.overlap_sql('size')} + 1))"
-    private = F.expr(f"least(size, {similarity.sketch_size}) - size(by_rarity) AS private")
-    return described.join(ranked, "node").select(
-        F.expr(f"explode(slice(by_rarity.value, 1, {posted})) AS value"),
-        F.struct(private, *described.columns).alias("member"),
+    smallest = F.min(F.struct("value", "count")).alias("smallest")
+    ranked = skew_join(retained, shared, "value").groupBy("node").agg(by_rarity, smallest)
+    posted = f"int(greatest(0, size(by_rarity) - {similarity.overlap_sql('n_shingles')} + 1))"
+    return ranked.join(sketched, "node").selectExpr(
+        f"posexplode(sort_array(slice(by_rarity.value, 1, {posted}))) AS (place, value)",
+        "node",
+        f"least(n_shingles, {similarity.sketch_size}) - size(by_rarity) AS private",
+        f"xxhash64(smallest.value, pmod(hash(node), ceil(smallest.count / {_TILE}))) AS tile",
     )
 
 
-def _against_leaders(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Candidates: each member and the one in its list with the fewest values of its own."""
-    leaders = postings.groupBy("value").agg(F.min("member").alias("leader"))
-    return (
-        skew_join(postings, leaders, "value")
-        .where(f"member.node <> leader.node AND {similarity.plausible_sql('member', 'leader')}")
-        .selectExpr("member.node", "array(leader.node) AS partners")
-        .distinct()
+def _in_mixed_lists(members: DataFrame, mixed: Column, detail: Column) -> DataFrame:
+    """The members of the lists that are ``mixed``, with one more aggregate of their list.
+
+    They also get their ``own_block`` and the list's ``all_blocks``, both as arrays.
+    """
+    blocks = F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks")
+    lists = members.groupBy("value").agg(mixed.alias("mixed"), detail, blocks).where("mixed")
+    return skew_join(members, lists, "value").selectExpr(
+        "*", "array(pmod(hash(tile), blocks)) AS own_block", "sequence(0, blocks - 1) AS all_blocks"
     )
 
 
-def _across_groups(postings: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
-    """Candidates: the members of a list that ``labels`` puts in different groups.
+def _against_leaders(postings: DataFrame) -> DataFrame:
+    """A seating in which a list's members meet its leader: the one with the fewest private values.
 
-    Those in a list's largest group don't search, they are only found.
+    In a seating, a member sits in the blocks ``seats`` of its list. If it is ``searching``, it
+    meets those there who are not and whose ``rank`` is lower.
     """
-    labelled = relabel(postings.withColumn("label", F.col("member.node")), "label", labels)
-    groups = labelled.groupBy("value", "label").count()
-    lists = groups.groupBy("value").agg(
-        F.expr("count(*) > 1 AS mixed"),
-        F.expr("max(struct(count, label)).label AS largest"),
-        F.expr(f"int(ceil(sum(count) / {_BLOCK})) AS blocks"),
+    leader = F.expr("min(struct(private, node)).node AS leader")
+    members = _in_mixed_lists(postings.where(f"place < {_LEADERS}"), F.count("*") > 1, leader)
+    return members.selectExpr(
+        "*",
+        "node <> leader AS searching",
+        "bigint(node <> leader) AS rank",
+        "IF(node = leader, all_blocks, own_block) AS seats",
     )
-    members = store(skew_join(labelled, lists.where("mixed").drop("mixed"), "value"))
-    block = F.expr(f"pmod(hash(member.node DIV {_TILE}), blocks) AS block")
-    listed = F.expr("collect_list(struct(label, member.*)) AS others")
-    blocks = members.groupBy("value", block).agg(listed)
-    searching = members.where("label <> largest")
-    searches = searching.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
-    untried = "(other.label = largest OR other.label < label)"
-    partners = f"filter(others, other -> {untried} AND {similarity.plausible_sql('member', 'other')})"
-    met = skew_join(searches, blocks, ["value", "block"])
-    return met.selectExpr("member.node", f"{partners}.node AS partners")
-
-
-def _by_tile(candidates: DataFrame) -> DataFrame:
-    """One row for each ``node`` and ``tile``, with the node's distinct ``partners`` in that tile."""
-    tiles = f"explode(array_distinct(transform(partners, p -> p DIV {_TILE}))) AS tile"
-    in_tile = f"filter(partners, p -> p DIV {_TILE} = tile)"
-    merged = F.expr(f"array_distinct(flatten(collect_set({in_tile}))) AS partners")
-    return candidates.selectExpr("node", "partners", tiles).groupBy("node", "tile").agg(merged)
-
-
-def _passing(candidates: DataFrame, values: DataFrame, test: PairTest, forest: bool) -> DataFrame:
-    """The candidates, by tile, whose ``values`` pass a test.
-
-    A task holds one tile's partners in memory while the nodes of one other tile stream past. For a
-    ``forest``, pairs that would close a cycle there are left out.
-    """
 
-    def compare(batches: Batches) -> Batches:
-        cell = None
+
+def _across_groups(postings: DataFrame, labels: DataFrame) -> DataFrame:
+    """A seating in which members with different labels meet. A list's largest group only waits."""
+    labelled = relabel(postings.withColumn("label", F.col("node")), "label", labels)
+    largest = F.mode("label", deterministic=True).alias("largest")
+    members = _in_mixed_lists(labelled, F.min("label") < F.max("label"), largest)
+    roles = "explode(IF(label = largest, array(false), array(false, true))) AS searching"
+    return members.selectExpr("*", roles).selectExpr(
+        "*",
+        "IF(label = largest, -1, label) AS rank",
+        "IF(searching, all_blocks, own_block) AS seats",
+    )
+
+
+def _as_visits(members: pa.RecordBatch, pairs: np.ndarray) -> Batches:
+    """Rows that bring each pair's nodes together. The first has the other in its ``partners``."""
+    tiles, nodes = np.asarray(members["tile"]), np.asarray(members["node"])
+    visitor, host = pairs[:, np.lexsort([tiles[pairs[1]], pairs[0]])]
+    visits = arrays.runs(visitor, tiles[host])
+    hosts = np.unique([host, tiles[visitor]], axis=1, return_index=True)[1]
+    for side, chosen, partners in (
+        (visitor, visits[:-1], arrays.to_lists(visits, nodes[host])),
+        (host, hosts, pa.nulls(len(hosts), pa.list_(pa.int64()))),
+    ):
+        cell = {"tile": tiles[host[chosen]], "visitors": tiles[visitor[chosen]]}
+        node = {name: members[name].take(side[chosen]) for name in _NODE}
+        yield pa.record_batch({**cell, **node, "partners": partners})
+
+
+def _candidates(seating: DataFrame, sketched: DataFrame, similarity: Similarity) -> DataFrame:
+    """The visits for all pairs that meet in a block and could be linked, each pair once."""
+
+    def meet(batches: Batches) -> Batches:
+        held = []
         for batch in batches:
-            offsets, flat = arrays.from_lists(batch["values"])
-            rows = batch.drop_columns("values")
-            passed = []
-            for row, own in zip(rows.to_pylist(), np.split(flat, offsets[1:-1])):
-                if cell != (row["tile"], row["visitors"]):
-                    cell, held, trees = (row["tile"], row["visitors"]), {}, np.arange(_TILE)
-                if row["partners"] is None:
-                    held[row["node"]] = own.copy()
-                    continue
-                partners = np.array(row["partners"])[test(own, [held[p] for p in row["partners"]])]
-                if forest and len(partners) > 1:
-                    reached, firsts = np.unique(trees[partners % _TILE], return_index=True)
-                    trees[np.isin(trees, reached)] = reached[0]
-                    partners = partners[firsts]
-                if len(partners):
-                    passed.append({**row, "partners": partners})
-            yield pa.RecordBatch.from_pylist(passed, rows.schema)
-
-    visits = candidates.selectExpr("tile", f"node DIV {_TILE} AS visitors", "node", "partners")
-    wanted = F.expr("array_distinct(flatten(collect_set(partners))) AS wanted")
-    hosts = visits.groupBy("tile", "visitors").agg(wanted)
-    hosts = hosts.selectExpr("tile", "visitors", "explode(wanted) AS node")
-    both = visits.unionByName(hosts, allowMissingColumns=True)
+            batch = pa.concat_batches([*held, batch])
+            searching, ranks = np.asarray(batch["searching"]), np.asarray(batch["rank"])
+            sizes = np.asarray(batch["n_shingles"])
+            outlines = arrays.from_binary(batch["outline"], np.uint64)[1].reshape(len(batch), -1)
+            blocks = arrays.runs(np.asarray(batch["value"]), np.asarray(batch["block"]))
+            waiting = np.add.reduceat(~searching, blocks[:-1], dtype=np.int64)
+            # The last block's searchers may go on in the next batch.
+            held = [batch.slice(blocks[-2], waiting[-1])]
+            block = arrays.owners(blocks)
+            counts = waiting[block] * searching
+            cuts = arrays.runs(arrays.offsets_of(counts)[:-1] // _PAIRS_AT_ONCE)
+            for rows in np.split(np.arange(len(batch)), cuts[1:-1]):
+                others = arrays.ranges(blocks[block[rows]], counts[rows])
+                pairs = np.stack([np.repeat(rows, counts[rows]), others])
+                untried = pairs[:, ranks[pairs[1]] < ranks[pairs[0]]]
+                if (likely := similarity.leave_room(sizes, outlines, untried)).size:
+                    yield from _as_visits(batch, likely)
+
+    described = sketched.select(*_NODE, "n_shingles", "outline")
+    seating = seating.select("value", "node", "tile", "searching", "rank", "seats")
     return (
-        skew_join(both, values, "node")
-        .repartition("tile", "visitors")
-        .sortWithinPartitions("tile", "visitors", F.col("partners").isNotNull(), "node")
-        .mapInArrow(compare, both.schema)
-        .drop("visitors")
+        skew_join(seating, described, "node")
+        .selectExpr("* EXCEPT (seats)", "explode(seats) AS block")
+        .repartition("value", "block")
+        .sortWithinPartitions("value", "block", "searching")
+        .mapInArrow(meet, _VISIT)
+        .groupBy("tile", "visitors", *_NODE, F.expr("partners IS NOT NULL AS visiting"))
+        .agg(F.expr("array_distinct(flatten(collect_set(partners))) AS partners"))
     )
 
 
-def _links(
-    candidates: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Enough confirmed links ``(a_id, b_id)`` among the candidates to connect what they all would."""
+def _links(candidates: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough confirmed links ``(a_id, b_id)`` among the candidates to connect what all would.
 
-    def full_sets(batches: Batches) -> Batches:
-        for batch in arrays.slices(batches):
-            sets = list(_shingle_sets(batch["text"], similarity.shingle_words))
-            yield pa.record_batch({"node": batch["node"], "values": _as_lists(sets)})
+    A task holds the sets of one tile while its visitors from one other tile stream past. A pair
+    that is already connected there is not tested.
+    """
+    k = similarity.sketch_size
 
-    sketched = nodes.selectExpr("node", "sketch AS values")
-    candidates = store(_by_tile(candidates))
-    likely = store(_passing(candidates, sketched, similarity.estimator(), forest=False))
-    partners = F.expr("explode(array_distinct(flatten(collect_set(partners)))) AS node")
-    hosts = likely.groupBy("tile", F.expr(f"node DIV {_TILE}")).agg(partners).select("node")
-    involved = hosts.union(likely.select("node")).distinct()
-    wanted = store(nodes.select("node", *DOCUMENT_KEY).join(involved, "node"))
-    texts = sparse_join(keyed_texts(docs), wanted).select("node", "text")
-    sets = texts.mapInArrow(full_sets, "node bigint, values array<bigint>")
-    linked = _passing(likely, sets, similarity.are_linked, forest=True)
-    return store(linked.selectExpr("node AS a_id", "explode(partners) AS b_id"))
+    def verify(batches: Batches) -> Batches:
+        cell = None
+        for batch in arrays.slices(batches):
+            links, sets = [], _shingle_sets(batch["text"], similarity.shingle_words)
+            for row, own in zip(batch.drop_columns("text").to_pylist(), sets):
+                if cell != (row["tile"], row["visitors"]):
+                    cell, hosts, trees = (row["tile"], row["visitors"]), {}, {}
+                if not row["visiting"]:
+                    hosts[row["node"]], trees[row["node"]] = own, {row["node"]}
+                    continue
+                partners, reached = row["partners"], set()
+                likely = similarity.estimate_passes(own[:k], [hosts[p][:k] for p in partners])
+                for partner in compress(partners, likely):
+                    if partner not in reached and similarity.are_linked(own, hosts[partner]):
+                        links.append((row["node"], partner))
+                        reached |= trees[partner]
+                trees.update(dict.fromkeys(reached, reached))
+            if links:
+                yield pa.record_batch(list(map(list, zip(*links))), names=["a_id", "b_id"])
+
+    visits = sparse_join(keyed_texts(docs), store(candidates))
+    cells = visits.drop(*DOCUMENT_KEY).repartition("tile", "visitors")
+    ordered = cells.sortWithinPartitions("tile", "visitors", "visiting")
+    return store(ordered.mapInArrow(verify, "a_id long, b_id long"))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The group of each document: everything that chains of links lead to.
 
-    Words are separated by ASCII white space, with A to Z lower-cased. A text with fewer words than a
-    shingle is one shingle. Every row of ``docs`` gives one of ``doc_id``, ``text_hash``,
-    ``n_shingles``, ``component_id`` (the group's smallest id) and ``kept`` (whether that is its own).
+    Words are separated by ASCII white space, with A to Z lower-cased. A text with fewer words than
+    a shingle is one shingle. Every row of ``docs`` gives one of ``doc_id``, ``text_hash``,
+    ``n_shingles``, ``component_id`` (the group's smallest id) and ``kept`` (whether that is its
+    own).
 
-    A null, empty or blank text is linked with nothing, and a text of any length is read whole. A row
-    without an id is linked with nothing either, and is kept. Rows that share an id are each judged
-    by their own text. Other columns are ignored, and an empty table gives an empty result.
+    A null, empty or blank text is linked with nothing, and a text of any length is read whole. A
+    row without an id is linked with nothing either, and is kept. Rows that share an id are each
+    judged by their own text. Other columns are ignored, and an empty table gives an empty result.
     """
-    sketched = store(sketches(docs, similarity))
-    nodes = _nodes(sketched)
-    postings = store(_postings(nodes, similarity))
-    stars = _links(_against_leaders(postings, similarity), nodes, docs, similarity)
-    remaining = _across_groups(postings, component_labels(stars), similarity)
-    labels = component_labels(stars.union(_links(remaining, nodes, docs, similarity)))
-
-    labelled = relabel(nodes.selectExpr("fingerprint", "doc_id", "node AS label"), "label", labels)
+    sketched = store(sketches(docs, similarity).withColumn("node", F.monotonically_increasing_id()))
+    postings = store(_postings(sketched, similarity))
+    stars = _links(_candidates(_against_leaders(postings), sketched, similarity), docs, similarity)
+    seating = _across_groups(postings, component_labels(stars))
+    others = _links(_candidates(seating, sketched, similarity), docs, similarity)
+    labels = component_labels(stars.union(others))
+
+    labelled = relabel(_nodes(sketched).withColumnRenamed("node", "label"), "label", labels)
     smallest = labelled.groupBy("label").agg(F.min("doc_id").alias("smallest"))
     groups = skew_join(labelled, smallest, "label").select("fingerprint", "smallest")
     component = "if(smallest < doc_id, smallest, doc_id) AS component_id"
