@@ -100,9 +100,11 @@ def _candidate_pairs(faced: DataFrame, ratio: Fraction) -> DataFrame:
     leave enough others to reach the overlap that they need (Xiao et al., 2008). Busy opponents come
     last, so they don't pair up everyone they met.
     """
-    # An athlete's window holds one row per different degree, which is few even for a hub.
-    remaining = "sum(count) OVER (PARTITION BY athlete_id ORDER BY rival_degree DESC) AS remaining"
-    tier = ["athlete_id", "rival_degree"]
+    # Equally busy opponents are ordered by lot. An athlete's window holds one row per degree and
+    # lot, which is few even for a hub.
+    faced = faced.withColumn("lot", F.expr("pmod(hash(opponent_id), 256)"))
+    remaining = "sum(count) OVER (PARTITION BY athlete_id ORDER BY -rival_degree, lot) AS remaining"
+    tier = ["athlete_id", "rival_degree", "lot"]
     placed = skew_join(faced, faced.groupBy(*tier).count().selectExpr(*tier, remaining), tier)
 
     def prefixes(role: str, least_sizes: str) -> DataFrame:

@@ -164,7 +164,7 @@ def test_a_bracket_follows_winners_to_the_final(spark):
     brackets = rebuild_brackets(tables)
     placed = placings(brackets, tables.athlete).where("year = 2020")
     assert rows(placed.where("athlete_id = 1").selectExpr("sum(wins)", "sum(losses)")) == [(6, 1)]
-    places = dict(rows(placed.where("bracket_id = 9").select("athlete_id", "place")))
+    places = dict(rows(placed.where("bracket_id IS NOT NULL").select("athlete_id", "place")))
     assert places == {3: 1, 1: 2, 4: 3, 2: 4, 5: 5, 6: 5, 8: None, 9: None}
     assert sorted(rows(brackets.select(*shown))) == [
         (0, 2, 3, None, None),
