@@ -175,7 +175,7 @@ def test_a_bracket_follows_winners_to_the_final(spark):
         (5, 6, 3, None, 5),
         (6, 9, 3, None, None),
         (7, 9, 3, None, None),
-        (8, None, None, 3, 4),
+        (8, None, 3, 3, 4),
         (9, None, 3, 1, 2),
         (10, None, None, None, None),
         (99, None, None, None, 3),
