@@ -27,7 +27,7 @@ _LINK_SHARE = 0.7
 # The article is the smallest container with this share of the dense text.
 _REGION_SHARE = 0.75
 # An <article> or <main> without the page's title is believed from this share of the text on.
-_LANDMARK_SHARE = 0.2
+_LANDMARK_SHARE = 0.5
 # The ratios of the lines outside it count this much.
 _OUTSIDE_WEIGHT = 0.1
 

@@ -112,7 +112,7 @@ class Page(HTMLParser):
             self.language = attributes.get("lang") or attributes.get("xml:lang") or self.language
         elif tag == "meta" and (attributes.get("http-equiv") or "").lower() == "content-language":
             self.language = self.language or attributes.get("content")
-        if tag in _VOID:
+        if tag in _VOID or (tag == "a" and "href" not in attributes):
             return
         _, block, depth, shown = self._open[-1]
         if tag in _BLOCKS:
@@ -124,14 +124,13 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
-        if not (depths := self._depths[tag]):
-            return
         if tag in _BLOCKS:
             self._end_line()
-        elif depths[-1] < self._open[-1][2] and tag not in _UNSEEN:
-            # An inline element that is closed too late doesn't end the block that began inside it.
+        if not (depths := self._depths[tag]):
             return
-        self._close_to(depths[-1])
+        # An inline element that is closed too late doesn't end the block that began inside it.
+        if tag in _BLOCKS or tag in _UNSEEN or depths[-1] > self._open[-1][2]:
+            self._close_to(depths[-1])
 
     def handle_data(self, data: str) -> None:
         if self._open[-1][3]:

@@ -31,6 +31,8 @@ LAYOUTS = {
         <div>{LINKS}</div><div><small>All rights reserved</small></div></div>""",
     "short article": f"<div>{CHATTER}</div>{LINKS}<article>{BODY}</article>{LINKS}<p>Imprint",
     "teaser as article": f"<article><h1>Also</h1></article>{LINKS}<div>{BODY}</div>{LINKS}",
+    "reply as article": f"<div>{BODY}</div>{LINKS}<article><p>{SECOND[:150]}</article>{LINKS}",
+    "open anchor": f'<a name="top">{LINKS}<div>{BODY}</div>',
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td><a href=/>Home</a> 2025</table>",
     "flat": f"{LINKS}{BODY}{LINKS}<div><small>Imprint</small></div>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div></form>",

@@ -11,10 +11,14 @@ from tests.llm.support import with_clashing_columns
 from tests.support.frames import arrow_table, rows
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+GIBBERISH = "qwxz jjkv " * 20
 
 
 def data_folder(folder, texts: dict, items: list[tuple]) -> str:
-    docs = [(n, text, "en", n and "src", text and len(text) or None) for n, text in texts.items()]
+    docs = [
+        (n, text, None if text == GIBBERISH else "en", n and "src", len(text) if text else None)
+        for n, text in texts.items()
+    ]
     pq.write_table(arrow_table(DOCUMENTS, docs + docs[:1]), folder / "documents.parquet")
     pq.write_table(arrow_table("item_id bigint, text string", items), folder / "benchmark.parquet")
     return str(folder)
@@ -30,7 +34,7 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, tmp_pa
 
     lines, paragraph, item = "\n".join(line() for _ in range(30)), line(200), line(20)
     texts = {1: lines, 2: paragraph, 3: line(30_000), None: line()}
-    texts |= {10: None, 11: "", 12: "12 34", 13: "qwxz jjkv " * 20, 20: lines}
+    texts |= {10: None, 11: "", 12: "12 34", 13: GIBBERISH, 20: lines}
     texts |= {21: f"{line(300)}\n{lines}", 30: f"{paragraph} {line(3)}", 40: f"{line()} {item}"}
     data_dir = data_folder(tmp_path, texts, [(1, item)])
     docs = with_clashing_columns(corpus_table(spark, data_dir, "documents"))
