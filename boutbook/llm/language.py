@@ -171,15 +171,19 @@ def _added(*vectors: Column) -> Column:
 
 
 def _with_posterior(rows: DataFrame, name: str, log_odds: Column) -> DataFrame:
-    total = "aggregate(odds, 0D, (total, x) -> total + x)"
-    return (
-        rows.withColumn("odds", log_odds)
-        .withColumn("scale", F.array_max("odds"))
-        .withColumn("odds", F.expr("transform(odds, x -> exp(x - scale))"))
-        .withColumn("scale", F.expr(total))
-        .withColumn(name, F.expr("transform(odds, x -> x / scale)"))
-        .drop("odds", "scale")
-    )
+    """Add the probabilities that have the given logarithms, up to a constant."""
+    steps = [
+        ("odds", log_odds),
+        ("scale", F.array_max("odds")),
+        ("odds", F.expr("transform(odds, x -> exp(x - scale))")),
+        ("scale", F.expr("aggregate(odds, 0D, (total, x) -> total + x)")),
+        (name, F.expr("transform(odds, x -> x / scale)")),
+    ]
+    for column, value in steps:
+        # Exploding a list of one keeps Spark from copying every step into each use in the next one,
+        # as it would when it pushes down a filter on the result.
+        rows = rows.withColumn(column, F.explode(F.array(value)))
+    return rows.drop("odds", "scale")
 
 
 def _votes_by_host(voters: DataFrame, languages: int) -> tuple[DataFrame, list[float]]:
