@@ -37,7 +37,7 @@ from boutbook.operators.skew import skew_join
 # against tile, so a text is sent once per tile and not once per pair.
 _TILE = 128
 # Long inverted lists are cut into blocks of about this many members.
-_BLOCK = 1024
+_BLOCK = 256
 # A node is tried against the leaders of this many of its lists.
 _LEADERS = 4
 _PAIRS_AT_ONCE = 1 << 17
@@ -173,7 +173,9 @@ def _postings(sketched: DataFrame, similarity: Similarity) -> DataFrame:
     shared = retained.groupBy("value").count().where("count > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "value"))).alias("by_rarity")
     smallest = F.min(F.struct("value", "count")).alias("smallest")
-    ranked = skew_join(retained, shared, "value").groupBy("node").agg(by_rarity, smallest)
+    # A node's at most k values lie scattered, so partial lists would only bloat the shuffle.
+    counted = skew_join(retained, shared, "value").repartition("node")
+    ranked = counted.groupBy("node").agg(by_rarity, smallest)
     posted = f"int(greatest(0, size(by_rarity) - {similarity.overlap_sql('n_shingles')} + 1))"
     return ranked.join(sketched, "node").selectExpr(
         f"posexplode(sort_array(slice(by_rarity.value, 1, {posted}))) AS (place, value)",

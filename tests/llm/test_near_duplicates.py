@@ -9,7 +9,7 @@ import pytest
 from boutbook.llm import near_duplicates
 from boutbook.llm.near_duplicates import Similarity, near_duplicate_groups
 from tests.llm.support import ODD_TEXTS, corpus, prose, words_of
-from tests.support.frames import bag, rows
+from tests.support.frames import bag, configured, rows
 
 
 def by_all_pairs(docs: list[tuple], width: int) -> list[tuple]:
@@ -61,7 +61,8 @@ def test_groups_equal_those_from_all_pairs(spark, monkeypatch, width):
         monkeypatch.setattr(near_duplicates, "_TILE", 8)
         monkeypatch.setattr(near_duplicates, "_BLOCK", 16)
     docs = hard_docs(width)
-    found = near_duplicate_groups(corpus(spark, docs), Similarity(shingle_words=width))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        found = near_duplicate_groups(corpus(spark, docs), Similarity(shingle_words=width))
     assert bag(found.drop("text_hash")) == bag(by_all_pairs(docs, width))
 
 
