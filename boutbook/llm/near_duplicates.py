@@ -168,6 +168,7 @@ def _postings(sketched: DataFrame, similarity: Similarity) -> DataFrame:
 
     Two sketches that share t values share one among the rarest k - t + 1 of each, so only those are
     posted. The ``private`` values, which no other sketch holds, are the rarest and need no list.
+    ``earlier`` has hashes of the two values that the node is posted under before this one.
     """
     retained = _nodes(sketched, "sketch").select("node", F.explode("sketch").alias("value"))
     shared = retained.groupBy("value").count().where("count > 1")
@@ -177,12 +178,16 @@ def _postings(sketched: DataFrame, similarity: Similarity) -> DataFrame:
     counted = skew_join(retained, shared, "value").repartition("node")
     ranked = counted.groupBy("node").agg(by_rarity, smallest)
     posted = f"int(greatest(0, size(by_rarity) - {similarity.overlap_sql('n_shingles')} + 1))"
-    return ranked.join(sketched, "node").selectExpr(
-        f"posexplode(sort_array(slice(by_rarity.value, 1, {posted}))) AS (place, value)",
+    nodes = ranked.join(sketched, "node").selectExpr(
+        f"sort_array(slice(by_rarity.value, 1, {posted})) AS posted",
         "node",
         f"least(n_shingles, {similarity.sketch_size}) - size(by_rarity) AS private",
         f"xxhash64(smallest.value, pmod(hash(node), ceil(smallest.count / {_TILE}))) AS tile",
     )
+    one, two = (f"bigint(hash(coalesce(get(posted, place - {back}), node)))" for back in (1, 2))
+    return nodes.selectExpr("*", "posexplode(posted) AS (place, value)").selectExpr(
+        "* EXCEPT (posted)", f"shiftleft({one}, 32) | ({two} & {2**32 - 1}) AS earlier"
+    )
 
 
 def _in_mixed_lists(members: DataFrame, mixed: Column, detail: Column) -> DataFrame:
@@ -203,7 +208,8 @@ def _against_leaders(postings: DataFrame) -> DataFrame:
     In a seating, a member sits in the blocks ``seats`` of its list. If it is ``searching``, it
     meets those there who are not and whose ``rank`` is lower.
     """
-    leader = F.expr("min(struct(private, node)).node AS leader")
+    # Each list draws its own lot among equals, so that one unlucky leader can't fail a whole group.
+    leader = F.expr("min(struct(private, xxhash64(node, value), node)).node AS leader")
     members = _in_mixed_lists(postings.where(f"place < {_LEADERS}"), F.count("*") > 1, leader)
     return members.selectExpr(
         "*",
@@ -226,6 +232,12 @@ def _across_groups(postings: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _first_meetings(earlier: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Leave out the pairs that are known to share an earlier list, where they meet as well."""
+    one, other = (earlier[side].view(np.int32).reshape(-1, 2) for side in pairs)
+    return pairs[:, (one[:, :, None] != other[:, None, :]).all(axis=(1, 2))]
+
+
 def _as_visits(members: pa.RecordBatch, pairs: np.ndarray) -> Batches:
     """Rows that bring each pair's nodes together. The first has the other in its ``partners``."""
     tiles, nodes = np.asarray(members["tile"]), np.asarray(members["node"])
@@ -249,7 +261,7 @@ def _candidates(seating: DataFrame, sketched: DataFrame, similarity: Similarity)
         for batch in batches:
             batch = pa.concat_batches([*held, batch])
             searching, ranks = np.asarray(batch["searching"]), np.asarray(batch["rank"])
-            sizes = np.asarray(batch["n_shingles"])
+            sizes, earlier = np.asarray(batch["n_shingles"]), np.asarray(batch["earlier"])
             outlines = arrays.from_binary(batch["outline"], np.uint64)[1].reshape(len(batch), -1)
             blocks = arrays.runs(np.asarray(batch["value"]), np.asarray(batch["block"]))
             waiting = np.add.reduceat(~searching, blocks[:-1], dtype=np.int64)
@@ -262,11 +274,12 @@ def _candidates(seating: DataFrame, sketched: DataFrame, similarity: Similarity)
                 others = arrays.ranges(blocks[block[rows]], counts[rows])
                 pairs = np.stack([np.repeat(rows, counts[rows]), others])
                 untried = pairs[:, ranks[pairs[1]] < ranks[pairs[0]]]
-                if (likely := similarity.leave_room(sizes, outlines, untried)).size:
+                likely = _first_meetings(earlier, similarity.leave_room(sizes, outlines, untried))
+                if likely.size:
                     yield from _as_visits(batch, likely)
 
     described = sketched.select(*_NODE, "n_shingles", "outline")
-    seating = seating.select("value", "node", "tile", "searching", "rank", "seats")
+    seating = seating.select("value", "node", "tile", "earlier", "searching", "rank", "seats")
     return (
         skew_join(seating, described, "node")
         .selectExpr("* EXCEPT (seats)", "explode(seats) AS block")
