@@ -1,6 +1,7 @@
 """Storing the steps of an operator, and bringing its decisions back to the documents."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,18 +16,22 @@ from boutbook.sources.scratch import materialize
 # The hash of the text tells apart rows that share an id.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Once a step is written, nothing needs the shuffles that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over outside the heap, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def store(frame: DataFrame) -> DataFrame:
-    """Write a step to the shared folder, and let Spark release the shuffles that led to it."""
+    """Write a step to the shared folder, under ``_STEP_SETTINGS``, and read it back."""
     settings = frame.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, True)
-    try:
+    with ExitStack() as afterwards:
+        for name, value in _STEP_SETTINGS.items():
+            afterwards.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         return materialize(frame)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def store_with_totals(frame: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, int]]:

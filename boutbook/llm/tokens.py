@@ -106,11 +106,12 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> TokenizedCorp
             # Spark already runs one task per core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["encoder"] = Encoder(state["definition"])
-        for batch in arrays.slices(batches, size=4 << 20):
+        for batch in arrays.slices(batches):
             offsets, ids = state["encoder"].encode(batch["text"])
             ended = np.insert(ids.astype(dtype), offsets[1:], end_id)
             ids = arrays.to_binary(offsets + np.arange(len(offsets)), ended)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            pa.default_memory_pool().release_unused()
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     rows, totals = store_with_totals(
