@@ -31,10 +31,10 @@ from boutbook.llm import arrays
 from boutbook.llm.arrays import Batches
 from boutbook.llm.stages import DOCUMENT_KEY, keyed_texts, sparse_join, store
 from boutbook.llm.words import LOWER_CASED, Words, sequence_hashes
-from boutbook.operators.skew import skew_join
+from boutbook.operators.skew import skew_join, with_group_size
 
-# Nodes with the same smallest shared value form tiles of about this many. Pairs are verified tile
-# against tile, so a text is sent once per tile and not once per pair.
+# Nodes with the same smallest shared value form tiles of about this many, and a tile receives as
+# many visitors at a turn. A text is thus sent once per tile or turn, and not once per pair.
 _TILE = 128
 # Long inverted lists are cut into blocks of about this many members.
 _BLOCK = 256
@@ -46,8 +46,8 @@ _PAIRS_AT_ONCE = 1 << 17
 # words.
 _SKETCH_WORDS, _SET_WORDS = 4, 8
 
-_NODE = ("node", *DOCUMENT_KEY)
-_VISIT = "tile long, visitors long, node long, doc_id long, text_hash int, partners array<long>"
+_TURN = ("tile", "turn")
+_ALL_PARTNERS = "array_distinct(flatten(collect_set(partners))) AS partners"
 
 
 @dataclass(frozen=True)
@@ -238,22 +238,21 @@ def _first_meetings(earlier: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     return pairs[:, (one[:, :, None] != other[:, None, :]).all(axis=(1, 2))]
 
 
-def _as_visits(members: pa.RecordBatch, pairs: np.ndarray) -> Batches:
-    """Rows that bring each pair's nodes together. The first has the other in its ``partners``."""
+def _as_visits(members: pa.RecordBatch, pairs: np.ndarray) -> pa.RecordBatch:
+    """The pairs as one row for each first ``node`` and each ``tile`` where it has ``partners``."""
     tiles, nodes = np.asarray(members["tile"]), np.asarray(members["node"])
     visitor, host = pairs[:, np.lexsort([tiles[pairs[1]], pairs[0]])]
     visits = arrays.runs(visitor, tiles[host])
-    hosts = np.unique([host, tiles[visitor]], axis=1, return_index=True)[1]
-    for side, chosen, partners in (
-        (visitor, visits[:-1], arrays.to_lists(visits, nodes[host])),
-        (host, hosts, pa.nulls(len(hosts), pa.list_(pa.int64()))),
-    ):
-        cell = {"tile": tiles[host[chosen]], "visitors": tiles[visitor[chosen]]}
-        node = {name: members[name].take(side[chosen]) for name in _NODE}
-        yield pa.record_batch({**cell, **node, "partners": partners})
+    return pa.record_batch(
+        {
+            "tile": tiles[host[visits[:-1]]],
+            "node": nodes[visitor[visits[:-1]]],
+            "partners": arrays.to_lists(visits, nodes[host]),
+        }
+    )
 
 
-def _candidates(seating: DataFrame, sketched: DataFrame, similarity: Similarity) -> DataFrame:
+def _visits(seating: DataFrame, sketched: DataFrame, similarity: Similarity) -> DataFrame:
     """The visits for all pairs that meet in a block and could be linked, each pair once."""
 
     def meet(batches: Batches) -> Batches:
@@ -276,36 +275,48 @@ def _candidates(seating: DataFrame, sketched: DataFrame, similarity: Similarity)
                 untried = pairs[:, ranks[pairs[1]] < ranks[pairs[0]]]
                 likely = _first_meetings(earlier, similarity.leave_room(sizes, outlines, untried))
                 if likely.size:
-                    yield from _as_visits(batch, likely)
+                    yield _as_visits(batch, likely)
 
-    described = sketched.select(*_NODE, "n_shingles", "outline")
+    described = sketched.select("node", "n_shingles", "outline")
     seating = seating.select("value", "node", "tile", "earlier", "searching", "rank", "seats")
     return (
         skew_join(seating, described, "node")
         .selectExpr("* EXCEPT (seats)", "explode(seats) AS block")
         .repartition("value", "block")
         .sortWithinPartitions("value", "block", "searching")
-        .mapInArrow(meet, _VISIT)
-        .groupBy("tile", "visitors", *_NODE, F.expr("partners IS NOT NULL AS visiting"))
-        .agg(F.expr("array_distinct(flatten(collect_set(partners))) AS partners"))
+        .mapInArrow(meet, "tile long, node long, partners array<long>")
+        .groupBy("tile", "node")
+        .agg(F.expr(_ALL_PARTNERS))
     )
 
 
-def _links(candidates: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough confirmed links ``(a_id, b_id)`` among the candidates to connect what all would.
+def _in_turns(visits: DataFrame) -> DataFrame:
+    """Deal each tile's stored visits to turns, and add a row for each node that a turn seeks."""
+    turn = f"pmod(xxhash64(node), ceil(visitors / {_TILE})) AS turn"
+    counted = with_group_size(visits, "tile", "visitors")
+    visitors = counted.selectExpr("tile", turn, "node", "true AS visiting", "partners")
+    sought = visitors.groupBy(*_TURN).agg(F.expr(_ALL_PARTNERS))
+    hosts = sought.selectExpr(*_TURN, "explode(partners) AS node", "false AS visiting")
+    return visitors.unionByName(hosts, allowMissingColumns=True)
+
+
+def _links(
+    seating: DataFrame, sketched: DataFrame, docs: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Enough confirmed links ``(a_id, b_id)`` among those who meet to connect what all would.
 
-    A task holds the sets of one tile while its visitors from one other tile stream past. A pair
-    that is already connected there is not tested.
+    A task holds the sets of one tile while the visitors of one turn stream past. A pair that is
+    already connected there is not tested.
     """
     k = similarity.sketch_size
 
     def verify(batches: Batches) -> Batches:
-        cell = None
+        turn = None
         for batch in arrays.slices(batches):
             links, sets = [], _shingle_sets(batch["text"], similarity.shingle_words)
             for row, own in zip(batch.drop_columns("text").to_pylist(), sets):
-                if cell != (row["tile"], row["visitors"]):
-                    cell, hosts, trees = (row["tile"], row["visitors"]), {}, {}
+                if turn != (row["tile"], row["turn"]):
+                    turn, hosts, trees = (row["tile"], row["turn"]), {}, {}
                 if not row["visiting"]:
                     hosts[row["node"]], trees[row["node"]] = own, {row["node"]}
                     continue
@@ -319,9 +330,10 @@ def _links(candidates: DataFrame, docs: DataFrame, similarity: Similarity) -> Da
             if links:
                 yield pa.record_batch(list(map(list, zip(*links))), names=["a_id", "b_id"])
 
-    visits = sparse_join(keyed_texts(docs), store(candidates))
-    cells = visits.drop(*DOCUMENT_KEY).repartition("tile", "visitors")
-    ordered = cells.sortWithinPartitions("tile", "visitors", "visiting")
+    turns = _in_turns(store(_visits(seating, sketched, similarity)))
+    wanted = store(skew_join(turns, sketched.select("node", *DOCUMENT_KEY), "node"))
+    texts = sparse_join(keyed_texts(docs), wanted).drop(*DOCUMENT_KEY)
+    ordered = texts.repartition(*_TURN).sortWithinPartitions(*_TURN, "visiting")
     return store(ordered.mapInArrow(verify, "a_id long, b_id long"))
 
 
@@ -339,9 +351,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     sketched = store(sketches(docs, similarity).withColumn("node", F.monotonically_increasing_id()))
     postings = store(_postings(sketched, similarity))
-    stars = _links(_candidates(_against_leaders(postings), sketched, similarity), docs, similarity)
-    seating = _across_groups(postings, component_labels(stars))
-    others = _links(_candidates(seating, sketched, similarity), docs, similarity)
+    stars = _links(_against_leaders(postings), sketched, docs, similarity)
+    others = _links(_across_groups(postings, component_labels(stars)), sketched, docs, similarity)
     labels = component_labels(stars.union(others))
 
     labelled = relabel(_nodes(sketched).withColumnRenamed("node", "label"), "label", labels)

@@ -66,6 +66,15 @@ def test_groups_equal_those_from_all_pairs(spark, monkeypatch, width):
     assert bag(found.drop("text_hash")) == bag(by_all_pairs(docs, width))
 
 
+def test_a_busy_tile_is_sent_once_per_turn_and_not_once_per_visitor(spark):
+    visit = ["7L AS tile", "id AS node", "sequence(0L, 99L) AS partners"]
+    turns = near_duplicates._in_turns(spark.range(1000, 2000).selectExpr(*visit))
+    sizes = rows(turns.groupBy("turn", "visiting").count().select("visiting", "count"))
+    received = [count for visiting, count in sizes if visiting]
+    assert [count for visiting, count in sizes if not visiting] == [100] * 8
+    assert sum(received) == 1000 and max(received) < 200
+
+
 def test_sketches_pass_pairs_at_the_threshold_and_stop_distant_ones():
     similarity, rng = Similarity(), np.random.default_rng(1)
     passes = []
