@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from boutbook.graph import edges
+from boutbook.graph import edges, elo
 from boutbook.operators import levels, spelling
 from boutbook.operators.numbering import number_in_order, number_rows
 from boutbook.operators.skew import skew_join
@@ -127,3 +127,16 @@ def test_only_the_frontier_is_shuffled_when_it_is_too_large_to_broadcast(spark,
         assert "InMemoryTableScan" in plan and plan.count("ENSURE_REQUIREMENTS") == 1
         assert followed.count() == 100
     links.close()
+
+
+def test_a_season_reads_only_the_ratings_that_lead_to_it(spark, monkeypatch):
+    play, read = elo._play, []
+
+    def watched(met, entering):
+        read.append({path.split("/")[-2] for path in entering.inputFiles()})
+        return play(met, entering)
+
+    monkeypatch.setattr(elo, "_play", watched)
+    bout = ["int(id) AS year", "1L AS a_id", "2L AS b_id", "1L AS winner_id", "false AS drawn"]
+    assert elo.elo_by_year(spark.range(2020, 2023).selectExpr(*bout)).count() == 6
+    assert read == [set(), {"next_season=2021"}, {"next_season=2022"}]
