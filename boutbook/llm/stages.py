@@ -122,3 +122,19 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ``DOCUMENT_KEY`` is not among the rejected ones."""
     rejected = store(rejected.select(*DOCUMENT_KEY).distinct())
     return revise(docs, lambda keyed: sparse_join(keyed, rejected, how="left_anti"))
+
+
+def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents that are ``kept``, given one verdict with its ``DOCUMENT_KEY`` for each row.
+
+    Of rows that are equal in id and text, any one stays. Rows without an id all stay.
+    """
+    tallies = verdicts.groupBy(*DOCUMENT_KEY, "kept").count()
+    noted = store(tallies.where("NOT kept OR count > 1").drop("count"))
+
+    def choose(keyed: DataFrame) -> DataFrame:
+        repeated = sparse_join(keyed, noted.where("kept").drop("kept"))
+        single = sparse_join(keyed, noted, how="left_anti")
+        return single.unionByName(repeated.dropDuplicates(DOCUMENT_KEY))
+
+    return revise(docs, choose)

@@ -6,9 +6,9 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from boutbook.llm.queries import corpus_table
-from boutbook.llm.stages import store
-from tests.llm.support import with_clashing_columns
-from tests.support.frames import arrow_table, rows
+from boutbook.llm.stages import kept_once, keyed_texts, store
+from tests.llm.support import corpus, with_clashing_columns
+from tests.support.frames import arrow_table, bag, rows
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 GIBBERISH = "qwxz jjkv " * 20
@@ -39,7 +39,8 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, tmp_pa
     data_dir = data_folder(tmp_path, texts, [(1, item)])
     docs = with_clashing_columns(corpus_table(spark, data_dir, "documents"))
 
-    for (_, stage), leaving in zip(corpus_pipeline.STAGES, [{10, 11, 12, 13}, {20}, {30}, {40}]):
+    # Document 1 is there twice, and loses one of its rows to near dedup.
+    for (_, stage), leaving in zip(corpus_pipeline.STAGES, [{10, 11, 12, 13}, {20}, {1, 30}, {40}]):
         kept = store(stage(spark, docs, data_dir))
         assert kept.dtypes == docs.dtypes
         gone = docs.select("doc_id").exceptAll(kept.select("doc_id"))
@@ -51,5 +52,13 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, tmp_pa
     assert {n for (n,) in rows(pieces.select("doc_id"))} == {1, 2, 3, 21, None}
 
 
+def test_a_repeated_row_is_kept_once_or_not_at_all(spark):
+    staying = [(1, "a"), (1, "b"), (3, None), (None, "a"), (None, "a")]
+    docs = corpus(spark, [*staying, (1, "a"), (2, "a"), (2, "a"), (3, None)])
+    kept = kept_once(docs, keyed_texts(docs).selectExpr("*", "NOT doc_id <=> 2 AS kept"))
+    assert kept.dtypes == docs.dtypes
+    assert bag(kept.select("doc_id", "text")) == bag(staying)
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, data_folder(tmp_path, {}, []))) == []
