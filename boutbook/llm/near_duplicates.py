@@ -23,7 +23,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boutbook.graph.components import component_labels, relabel
@@ -36,7 +36,7 @@ from boutbook.operators.skew import skew_join, with_group_size
 # Nodes with the same smallest shared value form tiles of about this many, and a tile receives as
 # many visitors at a turn. A text is thus sent once per tile or turn, and not once per pair.
 _TILE = 128
-# Long inverted lists are cut into blocks of about this many members.
+# Long inverted lists are compared in blocks of about this many members against as many.
 _BLOCK = 256
 # A node is tried against the leaders of this many of its lists.
 _LEADERS = 4
@@ -190,46 +190,43 @@ def _postings(sketched: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _in_mixed_lists(members: DataFrame, mixed: Column, detail: Column) -> DataFrame:
-    """The members of the lists that are ``mixed``, with one more aggregate of their list.
+def _seated(members: DataFrame) -> DataFrame:
+    """Add the ``seats`` of the members of lists that have so many ``waiters`` and ``searchers``.
 
-    They also get their ``own_block`` and the list's ``all_blocks``, both as arrays.
+    A list's blocks form a grid. A waiter sits in every block of one row, and a member that is
+    ``searching`` in every block of one column, where it meets the waiters of lower ``rank``. So no
+    block grows with its list.
     """
-    blocks = F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks")
-    lists = members.groupBy("value").agg(mixed.alias("mixed"), detail, blocks).where("mixed")
-    return skew_join(members, lists, "value").selectExpr(
-        "*", "array(pmod(hash(tile), blocks)) AS own_block", "sequence(0, blocks - 1) AS all_blocks"
-    )
+    rows, columns = (f"ceil({side} / {_BLOCK})" for side in ("waiters", "searchers"))
+    down = f"sequence(pmod(xxhash64(node), {columns}), {rows} * {columns} - 1, {columns})"
+    first = f"pmod(hash(tile), {rows}) * {columns}"
+    across = f"sequence({first}, {first} + {columns} - 1)"
+    return members.selectExpr("*", f"IF(searching, {down}, {across}) AS seats")
 
 
 def _against_leaders(postings: DataFrame) -> DataFrame:
-    """A seating in which a list's members meet its leader: the one with the fewest private values.
-
-    In a seating, a member sits in the blocks ``seats`` of its list. If it is ``searching``, it
-    meets those there who are not and whose ``rank`` is lower.
-    """
+    """A seating in which a list's members meet its leader, who has the fewest private values."""
     # Each list draws its own lot among equals, so that one unlucky leader can't fail a whole group.
     leader = F.expr("min(struct(private, xxhash64(node, value), node)).node AS leader")
-    members = _in_mixed_lists(postings.where(f"place < {_LEADERS}"), F.count("*") > 1, leader)
-    return members.selectExpr(
-        "*",
-        "node <> leader AS searching",
-        "bigint(node <> leader) AS rank",
-        "IF(node = leader, all_blocks, own_block) AS seats",
-    )
+    members = postings.where(f"place < {_LEADERS}")
+    lists = members.groupBy("value").agg(leader, F.expr("count(*) - 1 AS searchers"))
+    roles = ["node <> leader AS searching", "bigint(node <> leader) AS rank", "1 AS waiters"]
+    members = skew_join(members, lists.where("searchers > 0"), "value")
+    return _seated(members.selectExpr("*", *roles))
 
 
 def _across_groups(postings: DataFrame, labels: DataFrame) -> DataFrame:
     """A seating in which members with different labels meet. A list's largest group only waits."""
     labelled = relabel(postings.withColumn("label", F.col("node")), "label", labels)
-    largest = F.mode("label", deterministic=True).alias("largest")
-    members = _in_mixed_lists(labelled, F.min("label") < F.max("label"), largest)
-    roles = "explode(IF(label = largest, array(false), array(false, true))) AS searching"
-    return members.selectExpr("*", roles).selectExpr(
-        "*",
-        "IF(label = largest, -1, label) AS rank",
-        "IF(searching, all_blocks, own_block) AS seats",
+    groups = labelled.groupBy("value", "label").count()
+    lists = groups.groupBy("value").agg(
+        F.expr("max(struct(count, label)).label AS largest"),
+        F.expr("sum(count) AS waiters"),
+        F.expr("sum(count) - max(count) AS searchers"),
     )
+    roles = "explode(IF(label = largest, array(false), array(false, true))) AS searching"
+    members = skew_join(labelled, lists.where("searchers > 0"), "value")
+    return _seated(members.selectExpr("*", roles, "IF(label = largest, -1, label) AS rank"))
 
 
 def _first_meetings(earlier: np.ndarray, pairs: np.ndarray) -> np.ndarray:

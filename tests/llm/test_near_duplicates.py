@@ -1,6 +1,7 @@
 """Groups of near copies, against a comparison of all pairs."""
 
-from itertools import combinations
+from collections import defaultdict
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
@@ -66,6 +67,19 @@ def test_groups_equal_those_from_all_pairs(spark, monkeypatch, width):
     assert bag(found.drop("text_hash")) == bag(by_all_pairs(docs, width))
 
 
+def test_two_large_groups_meet_exactly_once_in_blocks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_BLOCK", 32)
+    postings = spark.range(500).selectExpr("0L AS value", "id AS node", "id AS tile")
+    labels = spark.range(500).selectExpr("id", "IF(id < 300, 0L, 300L) AS label")
+    seating = near_duplicates._across_groups(postings, labels)
+    blocks = defaultdict(lambda: ([], []))
+    for block, searching, node in rows(seating.selectExpr("explode(seats)", "searching", "node")):
+        blocks[block][searching].append(node)
+    met = [pair for sides in blocks.values() for pair in product(*sides) if pair[0] < 300]
+    assert bag(met) == bag(product(range(300), range(300, 500)))
+    assert max(len(side) for sides in blocks.values() for side in sides) <= 64
+
+
 def test_a_busy_tile_is_sent_once_per_turn_and_not_once_per_visitor(spark):
     visit = ["7L AS tile", "id AS node", "sequence(0L, 99L) AS partners"]
     turns = near_duplicates._in_turns(spark.range(1000, 2000).selectExpr(*visit))
