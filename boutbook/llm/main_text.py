@@ -72,21 +72,26 @@ def _inside(page: Page, is_root: Callable[[Element], object]) -> set[Element]:
 def _without_furniture(page: Page) -> list[Line]:
     """The lines outside marked elements, and the title in an article's own header.
 
-    A marked element that holds the page's ``main``, or its title and most of its text, is a wrapper
-    around everything and no furniture.
+    A marked element is a wrapper around everything, and no furniture, if it holds the page's
+    ``main``, or most of its text and its title. On a page without a title, a form or a sidebar
+    layout must hold every ``article`` instead.
     """
     chars = _chars_within(page, page.lines)
     titles = _chars_within(page, (line for line in page.lines if line.element.tag == "h1"))
     in_main = _inside(page, lambda element: element.tag == "main")
     mains = _chars_within(page, (line for line in page.lines if line.element in in_main))
     in_article = in_main | _inside(page, lambda element: element.tag == "article")
+    articles = _chars_within(page, (line for line in page.lines if line.element in in_article))
 
     def is_furniture(element: Element) -> bool:
         if not element.marks or (element in mains and element not in in_main):
             return False
         if element.marks == {"header"}:
             return element not in in_article
-        return not (element in titles and 2 * chars[element] > chars[page.elements[0]])
+        has_every_article = 0 < articles[element] == articles[page.elements[0]]
+        laid_out = not titles and has_every_article and element.marks <= {"form", "sidebar"}
+        wraps = (element in titles or laid_out) and 2 * chars[element] > chars[page.elements[0]]
+        return not wraps
 
     furniture = _inside(page, is_furniture)
     headers = _inside(page, lambda element: "header" in element.marks and element in in_article)

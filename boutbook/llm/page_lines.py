@@ -31,15 +31,25 @@ _ENDS |= {tag: pair for pair in (("dd", "dt"), ("td", "th")) for tag in pair}
 
 # Elements, roles, and words in classes and ids that mark a page's furniture.
 _FURNITURE_TAGS = _names("aside dialog footer form header menu nav")
-_FURNITURE_WORDS = _names(
-    """ad ads advert advertisement adverts alertdialog banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog footer gdpr header
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies share sidebar signup social sponsor sponsored subscribe toolbar widget"""
+_ADVERT_WORDS = _names("ad ads advert advertisement adverts promo sponsor sponsored")
+_FURNITURE_WORDS = _ADVERT_WORDS | _names(
+    """alertdialog banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
+    cookie cookies copyright dialog footer gdpr header masthead menu modal nav navbar navigation
+    newsletter notice pagination popup related replies share sidebar signup social subscribe toolbar
+    widget"""
+)
+# Headings with which a box announces that it is furniture, with or without a count.
+_FURNITURE_HEADING = re.compile(
+    r"[\W\d]*(?:(?:reader )?comments?|comentarios?|commentaires?|kommentare?|replies"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)|advertisement)[\W\d]*",
+    re.IGNORECASE,
 )
 _NEVER_FURNITURE = _names("body html main")
 # Class names like these describe an element instead of saying what it is.
-_DESCRIPTIVE = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+_DESCRIPTIVE = re.compile(
+    r"(?<!\S)(?:(?:category|has|layout|no|tag|with)[-_]\S*"
+    r"|(?:ads|comments)[-_](?:closed|disabled|enabled|open)\b)"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -47,11 +57,15 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class Element:
-    """A block element. ``marks`` are the signs that it is furniture rather than content."""
+    """A block element, which starts after ``lines_before`` lines of its page.
+
+    ``marks`` are the signs that it is furniture rather than content.
+    """
 
     tag: str
     parent: "Element | None"
     marks: frozenset[str] = frozenset()
+    lines_before: int = 0
 
 
 @dataclass
@@ -64,13 +78,24 @@ class Line:
     element: Element
 
 
+def _words_in(attributes: dict[str, str | None], *sources: str) -> list[str]:
+    names = " ".join(filter(None, map(attributes.get, sources)))
+    return [word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE.sub("", names))]
+
+
 def _marks(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
-    if tag in _NEVER_FURNITURE or not attributes:
+    """The signs of furniture on an element. A name with a hyphen is a page's own element."""
+    if tag in _NEVER_FURNITURE or not (attributes or "-" in tag):
         return _FURNITURE_TAGS & {tag}
-    # A heading's id is usually made from its own words.
-    sources = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-    names = _DESCRIPTIVE.sub("", " ".join(attributes.get(name) or "" for name in sources))
-    words = map(str.lower, _NAME_WORD.findall(names))
+    if tag not in _BLOCKS and "-" not in tag:
+        # Within a line, words like "comment" or "notice" usually style a part of the content.
+        return _ADVERT_WORDS.intersection(_words_in(attributes, "class", "rel"))
+    # A heading's id and label are usually made from its own words.
+    labels = () if tag in HEADINGS else ("id", "itemprop")
+    words = [*tag.split("-"), *_words_in(attributes, "class", "role", *labels)]
+    # A label is free text, such as a title, so it counts only if it says nothing else.
+    if labels and _FURNITURE_WORDS.issuperset(spoken := _words_in(attributes, "aria-label")):
+        words += spoken
     return _FURNITURE_WORDS.intersection(words) | (_FURNITURE_TAGS & {tag})
 
 
@@ -93,10 +118,22 @@ class Page(HTMLParser):
     def _end_line(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.lines.append(Line(text, self._link_chars, self._tags, self._open[-1][1]))
+                element = self._open[-1][1]
+                if self._heads_a_box(element) and _FURNITURE_HEADING.fullmatch(text):
+                    element.parent.marks |= {"announced"}
+                self.lines.append(Line(text, self._link_chars, self._tags, element))
                 self._tags = 0
             self._parts, self._link_chars = [], 0
 
+    def _heads_a_box(self, element: Element) -> bool:
+        """Whether the current line is a subheading, and the first line of its parent."""
+        return (
+            element.tag in HEADINGS
+            and element.tag != "h1"
+            and element.parent.tag not in _NEVER_FURNITURE
+            and element.parent.lines_before == len(self.lines)
+        )
+
     def _close_to(self, depth: int) -> None:
         while len(self._open) > depth:
             self._depths[self._open.pop()[0]].pop()
@@ -115,21 +152,27 @@ class Page(HTMLParser):
         if tag in _VOID or (tag == "a" and "href" not in attributes):
             return
         _, block, depth, shown = self._open[-1]
-        if tag in _BLOCKS:
-            block, depth = Element(tag, block, _marks(tag, attributes)), len(self._open)
-            self.elements.append(block)
+        marks = _marks(tag, attributes)
         hidden = "hidden" in attributes or _NOT_SHOWN.search(attributes.get("style") or "")
+        if tag in _BLOCKS or (marks and "-" in tag):
+            self._end_line()
+            block, depth = Element(tag, block, marks, len(self.lines)), len(self._open)
+            self.elements.append(block)
+        elif marks:
+            hidden = True
         self._depths[tag].append(len(self._open))
         self._open.append((tag, block, depth, shown and not hidden and tag not in _UNSEEN))
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
-        if tag in _BLOCKS:
+        depths = self._depths[tag]
+        is_block = tag in _BLOCKS or (depths and self._open[depths[-1]][2] == depths[-1])
+        if is_block:
             self._end_line()
-        if not (depths := self._depths[tag]):
+        if not depths:
             return
         # An inline element that is closed too late doesn't end the block that began inside it.
-        if tag in _BLOCKS or tag in _UNSEEN or depths[-1] > self._open[-1][2]:
+        if is_block or tag in _UNSEEN or depths[-1] > self._open[-1][2]:
             self._close_to(depths[-1])
 
     def handle_data(self, data: str) -> None:

@@ -36,6 +36,19 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td><a href=/>Home</a> 2025</table>",
     "flat": f"{LINKS}{BODY}{LINKS}<div><small>Imprint</small></div>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div></form>",
+    "announced comments": f"""<div><div>{BODY}</div><div><h3>3 Comments</h3>
+        <div><b>ann</b>{CHATTER}</div><div><b>bo</b>{CHATTER}</div></div></div>""",
+    "labelled comments": f"""<div><div>{BODY}</div><div itemprop="comment">{CHATTER}</div>
+        <section aria-label="Cookie notice">{CHATTER}</section></div>""",
+    "states as classes": f"""<div class="layout-sidebar">
+        <div class="post comments-open ads-enabled">{BODY}</div></div>
+        <div class="comments">{CHATTER * 3}</div>""",
+    "inline adverts": "<article>"
+    + BODY.replace("<h2>", '<ins class="ad-slot">Buy rope</ins><h2>').replace(
+        "End.", '<span class="comment">End.</span> <a rel="sponsored" href="/">Buy tar</a>'
+    ),
+    "custom elements": f"""<site-header>{CHATTER}</site-header><div>{BODY}</div>
+        <reader-thread class="comments">{CHATTER * 2}</reader-thread>""",
     "furniture inside": "<article>"
     + BODY.replace("<h1>Harbour</h1>", "<header><h1>Harbour</h1><div>By a clerk</div></header>")
     .replace("<h2>", f'<div class="ad">{CHATTER}</div><form><label>Mail<input></label></form><h2>')
@@ -50,6 +63,12 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert content_lines(page) == ARTICLE
 
 
+@pytest.mark.parametrize("wrapper", ["form", 'div class="content-sidebar-wrap"'])
+def test_an_untitled_article_survives_a_wrapper_that_looks_like_furniture(wrapper):
+    html = f"<{wrapper}><nav>{LINKS}</nav><article><p>{FIRST}<p>{SECOND}</article><aside>Tides"
+    assert content_lines(Page(html)) == [FIRST, SECOND]
+
+
 def test_references_are_decoded_and_white_space_is_collapsed():
     html = "<article><p> A&amp;<b>B</b>\n\t&#233;&lt;p&gt; <a href=/>c</a><br>d<p>&amp;amp;"
     assert content_lines(Page(html)) == ["A&B é<p> c", "d", "&amp;"]
