@@ -6,6 +6,10 @@ shingles at the same offsets. If t of n shingles are needed, one of any n - t +
 only that many, the rarest in the corpus, are joined to the documents. Length and position then rule
 out most matches, and the words of the rest are compared.
 
+Thousands of items may share a template that many documents quote. Occurrences are therefore never
+joined to items: each window carries a digest of its owners, and the items are listed once for all
+documents that met the same owners.
+
 The benchmark is never broadcast; only a ``Sieve`` of bounded size is, ahead of an ordinary join.
 """
 
@@ -74,6 +78,14 @@ def _item_windows(benchmark: DataFrame, rule: Containment) -> DataFrame:
     )
 
 
+def _with_owners(items: DataFrame) -> DataFrame:
+    """Each ``window_id`` and ``item_id`` once, and as ``owners`` a digest of the window's items."""
+    held = items.select("window_id", "item_id").distinct()
+    halves = ", ".join(f"hex(bit_xor(xxhash64({seed}, item_id)))" for seed in (1, 2))
+    digests = held.groupBy("window_id").agg(F.expr(f"concat_ws(':', {halves}) AS owners"))
+    return skew_join(held, digests, "window_id")
+
+
 def _sightings(
     words: Words, widths: list[int], sieve: Sieve
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -138,7 +150,7 @@ def _probes(docs: DataFrame, prefixes: DataFrame, widths: list[int], reach: int)
 
 
 def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Where each ``window_id`` occurs: the document, and a ``start`` and ``length`` in words."""
+    """Where windows occur: the document, a ``start`` and ``length`` in words, and ``owners``."""
     probes = probed.selectExpr("row_key", "text_hash", "n_words", "inline(probes)")
     stretch = "slice(split(context, ' +'), greatest(start - context_start, 0) + 1, length)"
     in_place = "slice(stretch, i, width) = slice(words, i, width)"
@@ -148,10 +160,36 @@ def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
         .withColumns({"start": F.expr("position - offset"), "length": F.size("words")})
         .where("length <= n_words AND start BETWEEN 0 AND n_words - length")
         .where(f"exists(array({stretch}), stretch -> {missing} <= spare)")
-        .select("row_key", "text_hash", "start", "length", "window_id")
+        .select("row_key", "text_hash", "start", "length", "owners")
+    )
+
+
+def _hits(occurrences: DataFrame) -> DataFrame:
+    """For each document with an occurrence: ``n_hit``, ``spans`` and all the ``owners`` it met."""
+    covered = "flatten(transform(found, w -> sequence(w.start, w.start + w.length - 1)))"
+    starts = "filter(hit, (p, i) -> NOT get(hit, i - 1) <=> p - 1)"
+    lasts = "filter(hit, (p, i) -> NOT get(hit, i + 1) <=> p + 1)"
+    spans = f"zip_with({starts}, {lasts}, (a, b) -> struct(a AS start, b + 1 AS end)) AS spans"
+    return (
+        occurrences.groupBy("row_key", "text_hash")
+        .agg(
+            F.collect_set(F.struct("start", "length")).alias("found"),
+            F.sort_array(F.collect_set("owners")).alias("owners"),
+        )
+        .withColumn("hit", F.expr(f"sort_array(array_distinct({covered}))"))
+        .selectExpr("row_key", "text_hash", "owners", "size(hit) AS n_hit", spans)
     )
 
 
+def _with_item_ids(hits: DataFrame, held: DataFrame) -> DataFrame:
+    """Replace the stored hits' ``owners`` by their ``item_ids``, listed once per combination."""
+    hits = hits.withColumn("combination", F.expr("sha2(array_join(owners, ','), 256)"))
+    met = hits.select("combination", F.explode("owners").alias("owners")).distinct()
+    named = skew_join(met, held.select("owners", "item_id").distinct(), "owners")
+    lists = named.groupBy("combination").agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))
+    return skew_join(hits.drop("owners"), lists, "combination").drop("combination")
+
+
 def benchmark_overlap(
     docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()
 ) -> DataFrame:
@@ -174,24 +212,12 @@ def benchmark_overlap(
     windows = items.drop("item_id").dropDuplicates(["window_id"]).withColumn("spare", spare)
     tokens = windows.selectExpr("window_id", "spare", "posexplode(shingles) AS (offset, shingle)")
     prefixes = _prefixes(tokens, _corpus_counts(docs, tokens, widths))
-    prefixes = store(prefixes.join(windows.drop("shingles"), "window_id"))
+    held = _with_owners(items)
+    owned = windows.drop("shingles").join(held.drop("item_id").distinct(), "window_id")
+    prefixes = store(prefixes.join(owned, "window_id"))
     probed = store(_probes(docs, prefixes, widths, reach=(longest or 1) - 1))
 
-    owners = items.select("window_id", "item_id").distinct()
-    covered = "flatten(transform(found, w -> sequence(w.start, w.start + w.length - 1)))"
-    hits = (
-        skew_join(_occurrences(probed, prefixes), owners, "window_id")
-        .groupBy("row_key", "text_hash")
-        .agg(
-            F.collect_set(F.struct("start", "length")).alias("found"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
-        .withColumn("hit", F.expr(f"sort_array(array_distinct({covered}))"))
-    )
-    starts = "filter(hit, (p, i) -> NOT get(hit, i - 1) <=> p - 1)"
-    lasts = "filter(hit, (p, i) -> NOT get(hit, i + 1) <=> p + 1)"
-    spans = f"zip_with({starts}, {lasts}, (a, b) -> struct(a AS start, b + 1 AS end)) AS spans"
-    hits = hits.selectExpr("row_key", "text_hash", "item_ids", "size(hit) AS n_hit", spans)
+    hits = _with_item_ids(store(_hits(_occurrences(probed, prefixes))), held)
     return skew_join(probed.drop("probes"), hits, ["row_key", "text_hash"], "left").selectExpr(
         *DOCUMENT_KEY,
         "n_words",

@@ -52,6 +52,15 @@ def test_hits_equal_a_search_for_every_window(spark, window):
     )
 
 
+def test_a_template_of_many_items_in_many_documents_is_listed_in_full(spark):
+    # Occurrences times items would be over a billion rows.
+    template = " ".join(f"t{n}" for n in range(109))
+    items = items_frame(spark, [(n, f"{template} q{n}") for n in range(1500)])
+    docs = corpus(spark, [(n, f"{template} " * 5 + f"q{n}") for n in range(1500)])
+    found = benchmark_overlap(docs, items).groupBy("n_hit", "item_ids").count()
+    assert rows(found) == [(5 * 109 + 1, list(range(1500)), 1500)]
+
+
 def test_a_lower_containment_finds_an_item_with_a_changed_word(spark):
     item = prose(Random(2), 23)
     once, twice = (
