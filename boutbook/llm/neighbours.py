@@ -5,10 +5,14 @@ inverted files of its first few. Near vectors rank the pivots alike. A query the
 files of its own nearest pivots, ranks their entries by Spearman's footrule (how far the pivots have
 moved between the two orders), and computes the true inner product only for the best of them.
 
+Entries are ordered as seen from their common centre. Subtracting it lowers all scores of a query
+alike, so the neighbours stay the same, while vectors that lie in a narrow cone spread out.
+
 How many files a query must visit depends on how clustered the vectors are, so that is measured: a
 sample of the queries is answered by brute force first.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil, isqrt
 
@@ -52,10 +56,15 @@ class IndexShape:
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The unit ``pivots``, and the stored ``entries``: each vector with its order and its files."""
+    """The stored ``entries``: each vector with its order and its files.
+
+    The ``pivots`` are unit directions from the ``centre``.
+    """
 
+    centre: np.ndarray
     pivots: np.ndarray
     prefix: int
+    posts: int
     entries: DataFrame
 
 
@@ -70,8 +79,10 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    """Each vector's direction; a zero vector stays zero."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    vectors = vectors / np.where(largest > 0, largest, 1)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1)
 
 
 def _in_strips(batches: Batches, rows: int = 1024) -> Batches:
@@ -82,23 +93,30 @@ def _sample(vectors: DataFrame, size: int) -> pa.Table:
     return vectors.orderBy(F.xxhash64("vec_id"), "embedding").limit(size).toArrow()
 
 
-def _fit_pivots(vectors: DataFrame, shape: IndexShape) -> np.ndarray:
-    """Sampled directions, spread out by a few steps of spherical k-means."""
+def _centre(points: np.ndarray) -> np.ndarray:
+    """The median of one point per orthant around the mean, so that near copies count as one."""
+    unlike = np.unique(points > points.mean(axis=0), axis=0, return_index=True)[1]
+    return np.median(points[unlike], axis=0)
+
+
+def _fit_pivots(vectors: DataFrame, shape: IndexShape) -> tuple[np.ndarray, np.ndarray]:
+    """A sample's centre, and directions from there, spread out by steps of spherical k-means."""
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
     usual = lengths.orderBy(F.desc("count"), "length").first()
     if usual is None:
-        return np.ones((1, 1))
+        return np.zeros(1), np.ones((1, 1))
     alike = vectors.where(F.size("embedding") == usual.length)
     count = shape.pivots or min(max(isqrt(usual["count"]), _MIN_PIVOTS), _MAX_PIVOTS)
     drawn = _sample(alike, count * shape.sample_per_pivot)
-    sample = np.unique(_unit(_matrix(drawn["embedding"])), axis=0)
+    centre = _centre(points := _matrix(drawn["embedding"]))
+    sample = np.unique(_unit(points - centre), axis=0)
     pivots = np.random.default_rng(0).permutation(sample)[:count]
     for _ in range(_REFINEMENTS):
         sums = np.zeros_like(pivots)
         for part in np.array_split(sample, ceil(len(sample) / 1024)):
             np.add.at(sums, (part @ pivots.T).argmax(axis=1), part)
         pivots = _unit(np.where(sums.any(axis=1, keepdims=True), sums, pivots))
-    return pivots
+    return centre, pivots
 
 
 def _orders(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -106,18 +124,28 @@ def _orders(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argsort(-_unit(vectors) @ pivots.T, kind="stable")
 
 
-def _permuted(vectors: DataFrame, pivots: np.ndarray, prefix: int, files: int) -> DataFrame:
-    """Add the ``permutation`` of each vector's nearest pivots, and the nearest few as ``files``."""
+def _permuted(
+    vectors: DataFrame,
+    origin: np.ndarray | float,
+    pivots: np.ndarray,
+    prefix: int,
+    file_counts: Callable[[np.ndarray], np.ndarray | int],
+) -> DataFrame:
+    """Add the ``permutation`` of the pivots nearest to each vector's direction from ``origin``.
+
+    The first few are its ``files``: as many as ``file_counts`` says, given the full orders.
+    """
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
 
     def permute(batches: Batches) -> Batches:
         for batch in _in_strips(batches):
-            order = _orders(_matrix(batch["embedding"]), shared.value)
-            rows = np.arange(len(batch) + 1)
-            first, posted = order[:, :prefix].astype("<u2"), order[:, :files].astype(np.int32)
-            yield batch.append_column(
-                "permutation", arrays.to_binary(rows * prefix, first.ravel())
-            ).append_column("files", arrays.to_lists(rows * posted.shape[1], posted.ravel()))
+            order = _orders(_matrix(batch["embedding"]) - origin, shared.value).astype(np.int32)
+            first = order[:, :prefix].astype("<u2").ravel()
+            permutation = arrays.to_binary(np.arange(len(batch) + 1) * prefix, first)
+            counts = np.broadcast_to(file_counts(order), len(batch))
+            posted = np.arange(order.shape[1]) < counts[:, None]
+            files = arrays.to_lists(arrays.offsets_of(posted.sum(axis=1)), order[posted])
+            yield batch.append_column("permutation", permutation).append_column("files", files)
 
     comparable = vectors.where(F.size("embedding") == pivots.shape[1])
     comparable = comparable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
@@ -133,9 +161,10 @@ def build_index(vectors: DataFrame, shape: IndexShape = IndexShape()) -> Permuta
     last counts. Other columns are ignored.
     """
     vectors = _usable(vectors)
-    pivots = _fit_pivots(vectors, shape)
+    centre, pivots = _fit_pivots(vectors, shape)
     prefix = min(shape.prefix, len(pivots))
-    return PermutationIndex(pivots, prefix, _permuted(vectors, pivots, prefix, shape.posts))
+    entries = _permuted(vectors, centre, pivots, prefix, lambda _: shape.posts)
+    return PermutationIndex(centre, pivots, prefix, shape.posts, entries)
 
 
 def footrule(queries: np.ndarray, nearness: np.ndarray) -> np.ndarray:
@@ -153,9 +182,9 @@ def footrule(queries: np.ndarray, nearness: np.ndarray) -> np.ndarray:
 
 
 def _search_block(
-    queries: pa.Table, entries: pa.Table, pivots: int, k: int, rerank_share: float
+    queries: pa.Table, entries: pa.Table, centre: np.ndarray, pivots: int, k: int, share: float
 ) -> Batches:
-    """The k best entries of one block for each query."""
+    """The k best entries of one block for each query, among the ``share`` best by footrule."""
 
     def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         orders = arrays.from_binary(rows["permutation"], "<u2")[1].reshape(len(rows), -1)
@@ -166,8 +195,9 @@ def _search_block(
     nearness = np.zeros((pivots, len(ids)), np.uint8)
     nearness[orders, np.arange(len(ids))[:, None]] = np.arange(prefix, 0, -1)
     unrelated = max(prefix * (prefix + 1) * (1 - (2 * prefix + 1) / (3 * pivots)), 1)
-    norms = np.linalg.norm(vectors / np.abs(vectors).max(), axis=1).astype(np.float32)
-    places = np.minimum([k, max(2 * k, ceil(rerank_share * len(ids)))], len(ids) - 1)
+    centred = vectors - centre
+    norms = np.linalg.norm(centred / (np.abs(centred).max() or 1), axis=1).astype(np.float32)
+    places = np.minimum([k, max(2 * k, ceil(share * len(ids)))], len(ids) - 1)
 
     for strip in queries.combine_chunks().to_batches(_STRIP):
         query_ids, query_vectors, query_orders = unpack(strip)
@@ -186,10 +216,15 @@ def _search_block(
         yield pa.record_batch(columns, names=["query_id", "vec_id", "score"])
 
 
-def _blocks_per_file(rows: DataFrame, pivots: int, block_rows: int) -> Column:
-    """How many blocks the rows of a ``pivot`` fill. One count per pivot is collected."""
+def _file_sizes(rows: DataFrame, pivots: int) -> np.ndarray:
+    """How many rows each pivot's file has. One count per pivot is collected."""
     sizes = dict(rows.select(F.explode("files")).groupBy("col").count().collect())
-    blocks = [ceil(sizes.get(pivot, 0) / block_rows) for pivot in range(pivots)]
+    return np.array([sizes.get(pivot, 0) for pivot in range(pivots)])
+
+
+def _blocks_per_file(sizes: np.ndarray, block_rows: int) -> Column:
+    """How many blocks the rows of a ``pivot`` fill."""
+    blocks = [ceil(size / block_rows) for size in sizes.tolist()]
     return F.from_json(F.lit(str(blocks)), "array<int>")[F.col("pivot")]
 
 
@@ -242,16 +277,25 @@ def search(
 ) -> DataFrame:
     """The ``k`` entries found with the largest inner product for each query, its own id excepted.
 
-    A query visits ``probes`` files, by default as many as ``probes_for_recall`` says, and
-    ``rerank_share`` of their entries are scored exactly. Gives ``query_id``, ``rank`` (from 1, ties
-    to the smaller id), ``vec_id`` and ``score``, in double precision.
+    A query visits ``probes`` files, by default as many as ``probes_for_recall`` says, and more if
+    those are nearly empty. ``rerank_share`` of their entries are scored exactly. Gives
+    ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id`` and ``score``, in double
+    precision.
 
-    Queries that ``build_index`` would leave out get no rows, nor do any if the index is empty.
+    A query gets ``k`` rows, or all other entries if there are fewer. Queries that ``build_index``
+    would leave out get none.
     """
     pivots, probes = len(index.pivots), probes or probes_for_recall(index, queries, k)
-    visits = _permuted(_usable(queries), index.pivots, index.prefix, probes)
-    entry_blocks = _blocks_per_file(index.entries, pivots, block_rows)
-    query_blocks = _blocks_per_file(visits, pivots, block_rows)
+    centre, sizes = index.centre, _file_sizes(index.entries, pivots)
+    # So many postings name at least k entries besides the query's own.
+    enough = (k + 1) * index.posts
+
+    def files_to_visit(orders: np.ndarray) -> np.ndarray:
+        return np.maximum(probes, 1 + (sizes[orders].cumsum(axis=1) < enough).sum(axis=1))
+
+    visits = _permuted(_usable(queries), 0.0, index.pivots, index.prefix, files_to_visit)
+    entry_blocks = _blocks_per_file(sizes, block_rows)
+    query_blocks = _blocks_per_file(_file_sizes(visits, pivots), block_rows)
 
     def dealt(rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column):
         """Put each row in one block of its own side, and copy it to every block of the other."""
@@ -264,7 +308,8 @@ def search(
         schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
         if not (len(visitors) and len(entries)):
             return schema.empty_table()
-        return pa.Table.from_batches(_search_block(visitors, entries, pivots, k, rerank_share))
+        best = _search_block(visitors, entries, centre, pivots, k, rerank_share)
+        return pa.Table.from_batches(best)
 
     found = (
         dealt(visits, "query_block", query_blocks, "entry_block", entry_blocks)

@@ -54,6 +54,32 @@ def test_recall_is_high_without_clusters_and_among_near_copies(spark, lengths):
     assert all(score == pytest.approx(matrix[q] @ matrix[v]) for q, _, v, score in listed)
 
 
+@pytest.mark.parametrize("lengths", ["equal", "varied"])
+def test_recall_is_high_among_vectors_in_a_narrow_cone(spark, lengths):
+    matrix = 3 + np.random.default_rng(4).normal(size=(6000, 64))
+    if lengths == "equal":
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix = matrix.astype(np.float32).astype(float)
+    vectors = store(vectors_frame(spark, list(enumerate(matrix.tolist()))))
+    found = search(build_index(vectors), vectors.where("vec_id % 20 = 0"))
+    exact = {(query, vector) for query, _, vector in by_brute_force(matrix, 20)}
+    assert len(exact.intersection(rows(found.select("query_id", "vec_id")))) >= 0.95 * len(exact)
+
+
+def test_a_query_among_nearly_empty_files_still_gets_all_its_neighbours(spark):
+    rng = np.random.default_rng(5)
+    matrix = np.vstack([rng.normal(size=(60, 32)), rng.normal(size=(2, 32)).repeat(200, axis=0)])
+    vectors = vectors_frame(spark, list(enumerate(matrix.tolist())))
+    found = search(build_index(vectors), vectors, probes=1)
+    assert sorted(rows(found.groupBy("query_id").count())) == [(n, 20) for n in range(len(matrix))]
+
+
+def test_copies_of_a_single_vector_find_those_with_the_smallest_ids(spark):
+    vectors = vectors_frame(spark, [(n, [1.0, 2.0]) for n in range(9)])
+    found = search(build_index(vectors), vectors.where("vec_id = 1"), k=2)
+    assert sorted(rows(found)) == [(1, 1, 0, 5.0), (1, 2, 2, 5.0)]
+
+
 def test_clustered_vectors_need_few_probes(spark):
     rng = np.random.default_rng(3)
     matrix = rng.normal(size=(61, 24))[np.arange(3000) % 61] + 0.2 * rng.normal(size=(3000, 24))
