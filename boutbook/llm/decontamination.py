@@ -212,7 +212,7 @@ def benchmark_overlap(
     windows = items.drop("item_id").dropDuplicates(["window_id"]).withColumn("spare", spare)
     tokens = windows.selectExpr("window_id", "spare", "posexplode(shingles) AS (offset, shingle)")
     prefixes = _prefixes(tokens, _corpus_counts(docs, tokens, widths))
-    held = _with_owners(items)
+    held = store(_with_owners(items))
     owned = windows.drop("shingles").join(held.drop("item_id").distinct(), "window_id")
     prefixes = store(prefixes.join(owned, "window_id"))
     probed = store(_probes(docs, prefixes, widths, reach=(longest or 1) - 1))
