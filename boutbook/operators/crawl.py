@@ -102,7 +102,8 @@ def _newcomers(sightings: DataFrame, progress: Progress) -> DataFrame:
     trails sort in the order of sighting, so no level has to wait for the one before to be numbered.
     """
     first = sightings.groupBy(*IDENTITY).agg(F.expr("min(struct(trail, row_idx, name)) AS first"))
-    level = skew_join(first, _known_identities(progress.reached), IDENTITY, "left_anti").selectExpr(
+    # Each identity is here once, so no key is hot and the join can keep the aggregate's partitions.
+    level = first.join(_known_identities(progress.reached), [*IDENTITY], "left_anti").selectExpr(
         "array_append(first.trail, first.row_idx) AS trail",
         "first.name",
         "'' AS nickname",
