@@ -89,7 +89,7 @@ def _marks(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
         return _FURNITURE_TAGS & {tag}
     if tag not in _BLOCKS and "-" not in tag:
         # Within a line, words like "comment" or "notice" usually style a part of the content.
-        return _ADVERT_WORDS.intersection(_words_in(attributes, "class", "rel"))
+        return _ADVERT_WORDS.intersection(_words_in(attributes, "class"))
     # A heading's id and label are usually made from its own words.
     labels = () if tag in HEADINGS else ("id", "itemprop")
     words = [*tag.split("-"), *_words_in(attributes, "class", "role", *labels)]

@@ -45,7 +45,7 @@ LAYOUTS = {
         <div class="comments">{CHATTER * 3}</div>""",
     "inline adverts": "<article>"
     + BODY.replace("<h2>", '<ins class="ad-slot">Buy rope</ins><h2>').replace(
-        "End.", '<span class="comment">End.</span> <a rel="sponsored" href="/">Buy tar</a>'
+        "End.", '<span class="comment">End.</span> <a class="sponsored" href="/">Buy tar</a>'
     ),
     "custom elements": f"""<site-header>{CHATTER}</site-header><div>{BODY}</div>
         <reader-thread class="comments">{CHATTER * 2}</reader-thread>""",
@@ -69,6 +69,11 @@ def test_an_untitled_article_survives_a_wrapper_that_looks_like_furniture(wrappe
     assert content_lines(Page(html)) == [FIRST, SECOND]
 
 
+def test_a_paid_link_inside_a_sentence_keeps_its_words():
+    html = '<article><p>We tried <a rel="sponsored" href="/">this rope</a> for a week.'
+    assert content_lines(Page(html)) == ["We tried this rope for a week."]
+
+
 def test_references_are_decoded_and_white_space_is_collapsed():
     html = "<article><p> A&amp;<b>B</b>\n\t&#233;&lt;p&gt; <a href=/>c</a><br>d<p>&amp;amp;"
     assert content_lines(Page(html)) == ["A&B é<p> c", "d", "&amp;"]
