@@ -1,30 +1,45 @@
 """Packing documents into training sequences next to their lexical neighbours.
 
-Token ids are the terms, and BM25 weighs them by counts over the whole corpus. The inverted index is
-sharded by document: each goes to the shard of its most characteristic term, so related documents
-tend to meet. There a seed document queries the index, and its best unused neighbours fill its
-window. The one that overflows is cut, and its rest is the seed of the next window, so that only the
-last window of a shard has any padding.
+Token ids are the terms, and BM25 weighs them by counts over the whole corpus. Every seed is scored
+against every document that is not placed yet, so the work grows with seeds times documents.
+
+While more than a shard is left, many seeds search at once. A document goes to the seed that it fits
+best, and each seed is followed by its documents, best first. The full windows of such a run are
+final, and what is over searches again in the next turn. The last shard is packed by one seed after
+the other: its best unused neighbours fill its window, the one that overflows is cut, and the rest
+of that is the next seed. Only the very last window has any padding.
 """
 
 from dataclasses import dataclass
+from functools import partial, reduce
 from math import ceil
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from boutbook.llm import arrays
 from boutbook.llm.arrays import Batches
+from boutbook.llm.stages import store, store_with_totals
 from boutbook.llm.tokens import TokenizedCorpus, tokenize
+from boutbook.operators.numbering import number_in_order
 
 _PIECE = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
 )
-# The documents of a frequent term are split into parts of at most this share of a shard.
-_PART_OF_SHARD = 0.25
+# A document's tokens from ``start`` on, and where they stand in a run of windows.
+_TEXT = ["doc_id", "start", "doc_tokens", "ids"]
+_PLACED = "doc_id bigint, start bigint, doc_tokens bigint, ids binary, run bigint, position bigint"
+# A run leaves less than a window over, so with this many seeds a turn places about half or more.
+_SEEDS_PER_WINDOW = 0.5
+# Seeds are sent out in blocks of about this many seeds, or shards of text, at most.
+_BLOCK_SEEDS, _BLOCK_SHARDS = 8192, 4
+_DOCUMENTS_AT_ONCE = 192
+# From this share of the seeds on, a term is cheaper as a row of a matrix than as a list.
+_COMMON_SHARE = 0.11
 
 
 @dataclass(frozen=True)
@@ -102,45 +117,167 @@ class ShardIndex:
         return order
 
 
-def _term_statistics(corpus: TokenizedCorpus) -> tuple[np.ndarray, np.ndarray]:
-    """For each id of the vocabulary, how many documents have it and how many tokens those have."""
+class SeedIndex:
+    """An inverted index of all terms of some seeds, which scores a document for each of them."""
+
+    def __init__(self, seeds: Postings, idf: np.ndarray):
+        owners, count = arrays.owners(seeds.offsets), len(seeds.lengths)
+        self.norms = np.sqrt(np.bincount(owners, idf[seeds.terms], count))
+        sizes = np.bincount(seeds.terms, minlength=len(idf))
+        common = sizes > max(_COMMON_SHARE * count, 1)
+        self.rows = np.where(common, np.cumsum(common) - 1, -1)
+        listed = ~common[seeds.terms]
+        self.matrix = np.zeros((common.sum(), count))
+        self.matrix[self.rows[seeds.terms[~listed]], owners[~listed]] = 1
+        self.list_sizes = sizes * ~common
+        holders = owners[listed][np.argsort(seeds.terms[listed], kind="stable")]
+        self.holders = holders.astype(np.min_scalar_type(count))
+
+    def best(self, docs: Postings, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each document, the seed that it fits best, and its BM25 score for that seed.
+
+        The fit is the score over the seed's norm, or the longest seed would win every document.
+        """
+        # Multiples of a power of two add up exactly, in whatever order a matrix product takes them.
+        weights, rows = np.ceil(weights.astype(float) * 2**28) / 2**28, self.rows[docs.terms]
+        common = rows >= 0
+        dense = np.zeros((len(docs.lengths), len(self.matrix)))
+        dense[arrays.owners(docs.offsets)[common], rows[common]] = weights[common]
+        scores = dense @ self.matrix
+        lists = arrays.to_lists(arrays.offsets_of(self.list_sizes), self.holders)
+        sizes = self.list_sizes[docs.terms]
+        for row, own in zip(scores, map(slice, docs.offsets, docs.offsets[1:])):
+            holders = lists.take(docs.terms[own]).values.to_numpy()
+            np.add.at(row, holders.astype(np.intp), np.repeat(weights[own], sizes[own]))
+        chosen = (scores / self.norms).argmax(axis=1)
+        return chosen, scores[np.arange(len(chosen)), chosen]
+
+
+@dataclass(frozen=True)
+class _Scoring:
+    """What a task needs to read token ids and weigh them; ``idf`` has one entry per id."""
+
+    dtype: str
+    idf: np.ndarray
+    mean_length: float
+    retrieval: Retrieval
+
+    def postings(self, ids: pa.Array) -> Postings:
+        return Postings(*arrays.from_binary(ids, self.dtype))
+
+    def weighted(self, ids: pa.Array) -> tuple[Postings, np.ndarray]:
+        postings = self.postings(ids)
+        return postings, postings.weights(self.idf, self.mean_length, self.retrieval)
+
+
+def _idf(corpus: TokenizedCorpus) -> np.ndarray:
+    """The inverse document frequency of each id of the vocabulary."""
     dtype, vocabulary = corpus.dtype, corpus.vocabulary
 
     def count(batches: Batches) -> Batches:
-        documents, tokens = np.zeros((2, vocabulary))
+        documents = np.zeros(vocabulary)
         for batch in arrays.slices(batches, "ids"):
             postings = Postings(*arrays.from_binary(batch["ids"], dtype))
             documents += np.bincount(postings.terms, minlength=vocabulary)
-            tokens += np.bincount(postings.terms, postings.spread(postings.lengths), vocabulary)
         terms = np.flatnonzero(documents)
-        yield pa.record_batch({"term": terms, "docs": documents[terms], "tokens": tokens[terms]})
-
-    partial = corpus.rows.select("ids").mapInArrow(count, "term bigint, docs double, tokens double")
-    terms, *sums = map(np.asarray, partial.groupBy("term").sum("docs", "tokens").toArrow().columns)
-    totals = np.zeros((2, vocabulary))
-    totals[:, terms] = sums
-    return totals[0], totals[1]
-
-
-def _pieces(shard: int, docs: pa.Table, dtype: str, window: int) -> pa.Table:
-    """Lay documents end to end, and cut wherever a document or a window ends."""
-    offsets, ids = arrays.from_binary(docs["ids"], dtype)
-    cuts = np.union1d(offsets, np.arange(0, len(ids), window))
-    starts = cuts[:-1]
-    owners = np.searchsorted(offsets, starts, side="right") - 1
-    return pa.table(
-        {
-            "doc_id": docs["doc_id"].take(owners),
-            "start": starts - offsets[owners],
-            "length": np.diff(cuts),
-            "doc_tokens": np.diff(offsets)[owners],
-            "sequence_id": (shard << 32) + starts // window,
-            "offset": starts % window,
-            "ids": arrays.to_binary(cuts, ids.astype("<u4")),
-        }
+        yield pa.record_batch({"term": terms, "docs": documents[terms]})
+
+    counted = corpus.rows.select("ids").mapInArrow(count, "term bigint, docs double")
+    terms, sums = map(np.asarray, counted.groupBy("term").sum("docs").toArrow().columns)
+    holders = np.zeros(vocabulary)
+    holders[terms] = sums
+    return np.log1p((corpus.documents - holders + 0.5) / (holders + 0.5)).astype(np.float32)
+
+
+def _draw_seeds(pool: DataFrame, share: float, first_run: int) -> DataFrame:
+    """About ``share`` of the different texts, and one at least, each with its ``run`` number."""
+    lot = F.pmod(F.xxhash64("digest", F.lit(first_run)), F.lit(1 << 40)) / (1 << 40)
+    drawn = pool.where(lot <= max(share, pool.agg(F.min(lot)).first()[0]))
+    texts = drawn.select("digest", "length", "ids").distinct()
+    return number_in_order(texts, ["digest", "ids"], "run", first_run)
+
+
+def _offers(block: Broadcast, batches: Batches) -> Batches:
+    scoring, index, runs = block.value
+    for batch in arrays.slices(batches, "ids"):
+        for start in range(0, len(batch), _DOCUMENTS_AT_ONCE):
+            some = batch.slice(start, _DOCUMENTS_AT_ONCE)
+            seeds, scores = index.best(*scoring.weighted(some["ids"]))
+            offer = {"fit": scores / index.norms[seeds], "run": runs[seeds], "score": scores}
+            yield pa.record_batch({"digest": some["digest"], **offer})
+
+
+def _search(pool: DataFrame, seeds: DataFrame, blocks: int, scoring: _Scoring) -> DataFrame:
+    """For each ``digest``, the ``run`` of the best of all seeds, and the ``score`` for it."""
+    own = F.lit(float("inf"))
+    best = seeds.select("digest", own.alias("fit"), "run", own.alias("score"))
+    for number in range(blocks):
+        some = seeds.where(F.col("run") % blocks == number).toArrow().sort_by("run")
+        index = SeedIndex(scoring.postings(some["ids"]), scoring.idf)
+        block = pool.sparkSession.sparkContext.broadcast((scoring, index, np.asarray(some["run"])))
+        offers = pool.select("digest", "ids").mapInArrow(
+            partial(_offers, block), "digest bigint, fit double, run bigint, score double"
+        )
+        winner = F.max(F.struct("fit", "run", "score")).alias("winner")
+        best = store(best.union(offers).groupBy("digest").agg(winner).select("digest", "winner.*"))
+        block.destroy()
+    return best
+
+
+def _lay_out(pool: DataFrame, best: DataFrame, shards: int, window: int) -> DataFrame:
+    """Add each row's ``run``, its ``position`` there, and how many tokens full windows ``keep``."""
+    # Equal texts stand side by side, but are counted in lots, so that no task gets all of them.
+    pool = pool.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+    lots = pool.groupBy("digest", "lot").agg(F.sum("length").alias("size")).join(best, "digest")
+    run = Window.partitionBy("run")
+    end = F.sum("size").over(run.orderBy(F.desc("score"), "digest", "lot"))
+    lots = store(lots.withColumns({"first": end - F.col("size"), "total": F.sum("size").over(run)}))
+    lot = Window.partitionBy("digest", "lot").orderBy(*_TEXT)
+    reached = F.sum("length").over(lot.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        pool.withColumn("reached", reached)
+        .join(lots, ["digest", "lot"])
+        .withColumn("position", F.expr("first + reached - length"))
+        .withColumn("keep", F.expr(f"greatest(total - total % {window} - position, 0)"))
     )
 
 
+def _pack_last_shard(pool: DataFrame, run: int, window: int, scoring: _Scoring) -> DataFrame:
+    def pack(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([(name, "ascending") for name in _TEXT])
+        postings, weights = scoring.weighted(shard["ids"])
+        index = ShardIndex(postings, weights, len(scoring.idf))
+        order = index.reading_order(window, scoring.retrieval.query_terms)
+        positions = arrays.offsets_of(postings.lengths[order])[:-1]
+        return shard.take(order).append_column("position", pa.array(positions))
+
+    shard = pool.select(*_TEXT, F.lit(run).cast("long").alias("run"))
+    return shard.groupBy("run").applyInArrow(pack, _PLACED)
+
+
+def _pieces(dtype: str, window: int, batches: Batches) -> Batches:
+    """Cut placed documents wherever a window ends."""
+    for batch in arrays.slices(batches, "ids"):
+        offsets, ids = arrays.from_binary(batch["ids"], dtype)
+        positions = np.asarray(batch["position"])
+        counts = (positions + np.diff(offsets) - 1) // window - positions // window + 1
+        owners = arrays.owners(arrays.offsets_of(counts))
+        places = np.maximum(arrays.ranges(positions // window, counts) * window, positions[owners])
+        skipped = places - positions[owners]
+        cuts = np.r_[offsets[owners] + skipped, len(ids)]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(owners),
+                "start": np.asarray(batch["start"])[owners] + skipped,
+                "length": np.diff(cuts),
+                "doc_tokens": batch["doc_tokens"].take(owners),
+                "sequence_id": (np.asarray(batch["run"])[owners] << 32) + places // window,
+                "offset": places % window,
+                "ids": arrays.to_binary(cuts, ids.astype("<u4")),
+            }
+        )
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
@@ -155,45 +292,31 @@ def pack_documents(
     little-endian unsigned 32-bit integers). Every token is in exactly one piece.
 
     A null or empty text is just the ``end_id``, and a text of any length is packed whole. Rows
-    without an id and repeated rows are packed like any other. Equal scores go to the smaller id, so
-    the result does not depend on the partitioning. Other columns are ignored, and an empty table
-    gives an empty result.
+    without an id and repeated rows are packed like any other. Hashes and ids draw seeds and break
+    ties, so the result does not depend on the partitioning. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     if window < 1:
         raise ValueError("the window must hold at least one token")
     corpus = tokenize(docs, tokenizer_file, end_id)
-    holders, reach = _term_statistics(corpus)
-    dtype, mean_length = corpus.dtype, corpus.tokens / max(corpus.documents, 1)
-    shards = max(ceil(corpus.tokens / retrieval.shard_tokens), 1)
-    # All three have one entry per id of the vocabulary.
-    statistics = docs.sparkSession.sparkContext.broadcast(
-        (
-            np.log1p((corpus.documents - holders + 0.5) / (holders + 0.5)).astype(np.float32),
-            holders > 1,
-            np.ceil(reach / (_PART_OF_SHARD * retrieval.shard_tokens)).astype(np.uint64),
-        )
-    )
-
-    def route(batches: Batches) -> Batches:
-        idf, shared, parts = statistics.value
-        for batch in arrays.slices(batches, "ids"):
-            postings = Postings(*arrays.from_binary(batch["ids"], dtype))
-            weights = postings.weights(idf * shared, mean_length, retrieval)
-            firsts = postings.offsets[:-1]
-            best = np.flatnonzero(weights == postings.spread(np.maximum.reduceat(weights, firsts)))
-            terms = postings.terms[best[np.searchsorted(best, firsts)]].astype(np.uint64)
-            lots = arrays.mix(np.asarray(batch["doc_id"].fill_null(0)))
-            lots += np.array([crc32(ids.as_buffer()) for ids in batch["ids"]], np.uint64)
-            shard = arrays.mix((terms << 32) + lots % parts[terms]) % shards
-            yield batch.append_column("shard", pa.array(shard.astype(np.int64)))
-
-    def pack(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        idf = statistics.value[0]
-        shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-        postings = Postings(*arrays.from_binary(shard["ids"], dtype))
-        index = ShardIndex(postings, postings.weights(idf, mean_length, retrieval), len(idf))
-        order = index.reading_order(window, retrieval.query_terms)
-        return _pieces(key[0].as_py(), shard.take(order), dtype, window)
-
-    routed = corpus.rows.mapInArrow(route, "doc_id bigint, ids binary, shard bigint")
-    return routed.groupBy("shard").applyInArrow(pack, _PIECE)
+    documents, tokens, width = corpus.documents, corpus.tokens, np.dtype(corpus.dtype).itemsize
+    scoring = _Scoring(corpus.dtype, _idf(corpus), tokens / max(documents, 1), retrieval)
+    length = F.expr(f"length(ids) DIV {width}")
+    pool = corpus.rows.withColumns({"start": F.lit(0).cast("long"), "doc_tokens": length})
+    placed, runs = [], 0
+    while tokens > max(retrieval.shard_tokens, window):
+        pool = pool.withColumns({"digest": F.xxhash64("ids"), "length": length})
+        seeds = _draw_seeds(pool, _SEEDS_PER_WINDOW * min(tokens / window / documents, 1), runs)
+        count, size = seeds.agg(F.count("*"), F.sum("length")).first()
+        blocks = ceil(max(count / _BLOCK_SEEDS, size / (_BLOCK_SHARDS * retrieval.shard_tokens)))
+        best = _search(pool, seeds, min(blocks, count), scoring)
+        laid = _lay_out(pool, best, ceil(tokens / retrieval.shard_tokens), window)
+        kept = laid.withColumn("ids", F.expr(f"substr(ids, 1, least(keep, length) * {width})"))
+        placed.append(kept.where("keep > 0").select(*_TEXT, "run", "position"))
+        rest = {"start": F.expr("start + keep"), "ids": F.expr(f"substr(ids, keep * {width} + 1)")}
+        over = laid.where("keep < length").withColumns(rest).select(*_TEXT)
+        pool, left = store_with_totals(over, documents="1", tokens="doc_tokens - start")
+        documents, tokens, runs = left["documents"], left["tokens"], runs + count
+    placed.append(_pack_last_shard(pool, runs, window, scoring))
+    cut = partial(_pieces, corpus.dtype, window)
+    return reduce(DataFrame.unionByName, placed).mapInArrow(cut, _PIECE)

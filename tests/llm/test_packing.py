@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from boutbook.llm import arrays
-from boutbook.llm.packing import Postings, Retrieval, ShardIndex, pack_documents
+from boutbook.llm.packing import Postings, Retrieval, SeedIndex, ShardIndex, pack_documents
 from boutbook.llm.queries import TOKENIZER_FILE
 from boutbook.llm.tokens import Encoder
 from tests.llm.support import ODD_TEXTS, corpus, prose
@@ -57,6 +57,41 @@ def test_the_index_scores_by_bm25():
     assert index.scores(3, query_terms=32) == pytest.approx(list(map(score, docs)), rel=1e-5)
 
 
+def test_each_document_gets_the_best_of_all_seeds():
+    rng = Random(4)
+    texts = [
+        [int(rng.paretovariate(0.4)) % 400 for _ in range(rng.randrange(1, 150))] for _ in range(90)
+    ]
+    seeds, docs = (
+        Postings(arrays.offsets_of(list(map(len, some))), np.concatenate(some))
+        for some in (texts[:50], texts[50:])
+    )
+    idf = np.array([rng.uniform(0.1, 5) for _ in range(400)])
+    weights, table = docs.weights(idf, 75, Retrieval()), np.zeros((40, 400))
+    table[arrays.owners(docs.offsets), docs.terms] = weights
+    queries = np.array([np.isin(range(400), text) for text in texts[:50]])
+    expected = table @ queries.T
+    chosen, scores = SeedIndex(seeds, idf).best(docs, weights)
+    assert chosen.tolist() == (expected / np.sqrt(queries @ idf)).argmax(axis=1).tolist()
+    assert scores == pytest.approx(expected[range(40), chosen])
+
+
+def test_copies_meet_in_a_corpus_of_many_shards(spark):
+    rng, tokenizer = Random(5), Tokenizer.from_file(tokenizer_file())
+    words = sorted(word for word in tokenizer.get_vocab() if word.isascii() and word.isalpha())
+    words = rng.sample(words, 60)
+    texts = [" ".join(rng.sample(words, 15)) for _ in range(300)]
+    docs = corpus(spark, enumerate(texts * 2))
+    pieces = pack_documents(docs, tokenizer_file(), 2, 256, Retrieval(shard_tokens=1000))
+    windows, filled = defaultdict(set), Counter()
+    for doc_id, sequence, length in rows(pieces.select("doc_id", "sequence_id", "length")):
+        windows[doc_id].add(sequence)
+        filled[sequence] += length
+    # Only the end of a window may come between a text and its copy.
+    assert sum(not windows[n] & windows[n + 300] for n in range(300)) < len(filled)
+    assert sum(length < 256 for length in filled.values()) <= 1
+
+
 def test_every_token_is_packed_once_without_gaps_whatever_the_partitioning(spark):
     rng, window = Random(2), 64
     texts = [" ".join(prose(rng, rng.randrange(40))) for _ in range(150)] + ["the " * 63] * 70
