@@ -2,7 +2,8 @@
 
 A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever that hash is lower
 than at the lines around it. Boundaries thus depend on a few nearby lines only: a block is cut alike
-wherever it stands, and an inserted line disturbs only the chunks next to it.
+wherever it stands, and an inserted line disturbs only the chunks next to it. The hash skips blank
+lines, so that spacing between paragraphs leaves no chunk too short to be compared.
 """
 
 from dataclasses import dataclass
@@ -60,10 +61,14 @@ def _chunks_of(batch: pa.RecordBatch, chunking: Chunking) -> pa.RecordBatch:
     offsets = np.searchsorted(line_starts, text_starts)
     hashes = span_hashes(data, line_starts, line_ends)
 
-    firsts = chunking.first_lines(hashes, offsets)
+    written = np.maximum.reduceat(values, line_starts) > SPACE
+    numbers = np.flatnonzero(written)
+    written_offsets = np.searchsorted(numbers, offsets)
+    openers = chunking.first_lines(hashes[numbers], written_offsets)
+    # Blank lines go with the chunk before them, or with the first chunk if they open the text.
+    firsts = np.sort(np.r_[offsets[:-1], numbers[openers[~np.isin(openers, written_offsets)]]])
     sizes = np.diff(firsts, append=len(hashes))
     digests = np.add.reduceat(arrays.mix(hashes + arrays.mix(arrays.ranges(1, sizes))), firsts)
-    written = np.maximum.reduceat(values, line_starts) > SPACE
     several = np.add.reduceat(written.astype(np.int32), firsts) > 1
     firsts, lasts = firsts[several], (firsts + sizes - 1)[several]
     texts = arrays.owners(offsets)[firsts]

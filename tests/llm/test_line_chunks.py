@@ -53,6 +53,19 @@ def test_a_shifted_block_goes_but_for_its_edges_and_its_surroundings_stay(spark)
         assert not set(text.split("\n")) & set(block[9:-9])
 
 
+@pytest.mark.parametrize("gap", ["\n\n", "\r\n \r\n\r\n"])
+def test_a_copy_with_blank_lines_between_its_paragraphs_goes_whole(spark, gap):
+    rng = Random(3)
+    texts = [gap.join(some_lines(rng, count)) for count in (2, 3, 20, 50)]
+    texts.append(gap + gap.join(some_lines(rng, 20)) + gap)
+    found = remove_repeated_chunks(corpus(spark, enumerate(texts * 2))).select("doc_id", "text")
+    assert bag(found) == bag(enumerate(texts + [""] * len(texts)))
+
+
+def test_texts_of_blank_lines_have_no_chunks(spark):
+    assert rows(line_chunks(corpus(spark, [(1, "\n \n\n"), (2, "")]))) == []
+
+
 def test_chunks_with_equal_digests_but_other_bytes_stay(spark):
     docs = corpus(spark, [(1, "a\nb"), (2, "c\nd"), (3, "c\nd"), (4, "a\nB")])
     colliding = line_chunks(docs).withColumn("digest", F.lit(7).cast("long"))
