@@ -24,12 +24,13 @@ from boutbook.llm.words import text_bytes
 
 # A line with this share of its text in links is a menu entry.
 _LINK_SHARE = 0.7
-# The article is the smallest container with this share of the dense text.
+# The search for the article starts at the smallest container with this share of the dense text.
 _REGION_SHARE = 0.75
 # An <article> or <main> without the page's title is believed from this share of the text on.
 _LANDMARK_SHARE = 0.5
 # The ratios of the lines outside it count this much.
 _OUTSIDE_WEIGHT = 0.1
+_WHOLE_PAGE = ("body", "html")
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -115,16 +116,36 @@ def _landmark(page: Page, lines: list[Line]) -> Element | None:
     return None
 
 
+def _is_link(line: Line) -> bool:
+    return line.link_chars >= _LINK_SHARE * len(line.text)
+
+
 def _is_menu_entry(line: Line) -> bool:
-    return line.link_chars >= _LINK_SHARE * len(line.text) and line.element.tag not in HEADINGS
+    return _is_link(line) and line.element.tag not in HEADINGS
+
+
+def _with_sequels(page: Page, lines: list[Line], part: Element) -> set[Element]:
+    """All that lies in an element, or in the sibling articles or sections that go on with it.
+
+    A sibling with a title of its own, or with a heading that leads elsewhere, is another story.
+    """
+    siblings = {e for e in page.elements if e.tag == part.tag and e.parent is part.parent}
+    if part.tag not in ("article", "section") or len(siblings) == 1:
+        return _inside(page, lambda element: element is part)
+    headings = (line for line in lines if line.element.tag in HEADINGS)
+    titled = _chars_within(page, (h for h in headings if h.element.tag == "h1" or _is_link(h)))
+    return _inside(page, lambda e: e is part or (e in siblings and e not in titled))
+
+
+def _ratios(page: Page) -> list[float]:
+    return [max(len(line.text) - line.link_chars, 0) / max(line.tags, 1) for line in page.lines]
 
 
 def _dense_lines(page: Page, weights: dict[Element, float], sigma: float) -> list[int]:
     """The numbers of the lines whose weighted, smoothed ratio is in the upper cluster."""
     weight = np.array([weights.get(line.element, 0.0) for line in page.lines])
-    ratios = [max(len(line.text) - line.link_chars, 0) / max(line.tags, 1) for line in page.lines]
     # Logarithms keep one very long paragraph from making a cluster of its own.
-    density = smooth(np.log1p(ratios * weight), sigma)
+    density = smooth(np.log1p(_ratios(page) * weight), sigma)
     allowed = (weight > 0) & [not _is_menu_entry(line) for line in page.lines]
     dense = allowed & upper_cluster(density)
     return np.flatnonzero(dense if dense.any() else allowed).tolist()
@@ -139,25 +160,47 @@ def _container(page: Page, dense: list[Line]) -> Element:
     return [page.elements[0], *(element for element in fitting if children[element] > 1)][-1]
 
 
+def _undeclared_article(
+    page: Page, lines: list[Line], dense: list[int]
+) -> tuple[Element, list[int]]:
+    """The dense lines that no menu parts from the main container, and their common parent."""
+    region = _container(page, [page.lines[number] for number in dense])
+    inner = _with_sequels(page, lines, region)
+    in_navigation = _inside(page, lambda element: "nav" in element.marks)
+    outer = ({line.element for line in lines} | in_navigation) - inner
+    stretches = np.cumsum([line.element in outer and _is_menu_entry(line) for line in page.lines])
+    reached = {stretches[number] for number in dense if page.lines[number].element in inner}
+    # Smoothing also lifts a stray label next to the container, which must not widen it.
+    solid = upper_cluster(np.log1p(_ratios(page)))
+    solid |= [line.element in inner or line.element.tag in PROSE for line in page.lines]
+    core = [number for number in dense if solid[number] and stretches[number] in reached]
+    chars = _chars_within(page, (page.lines[number] for number in core))
+    while chars[region] < chars[page.elements[0]]:
+        region = region.parent
+    return region, core
+
+
 def content_lines(page: Page, sigma: float = 1.0) -> list[str]:
     """The blocks of a page's article, in order."""
     lines = _without_furniture(page)
     landmark = _landmark(page, lines)
-    declared = _inside(page, lambda element: landmark in (None, element))
+    declared = _with_sequels(page, lines, landmark or page.elements[0])
     eligible = {line.element: 1 if line.element in declared else _OUTSIDE_WEIGHT for line in lines}
     if not (dense := _dense_lines(page, eligible, sigma) if eligible else []):
         return []
-    confirmed = landmark and any(page.lines[number].element in declared for number in dense)
-    region = landmark if confirmed else _container(page, [page.lines[number] for number in dense])
-    in_region = _inside(page, lambda element: element is region)
-    bounded = region.tag not in ("body", "html")
+    region, core = landmark, [number for number in dense if page.lines[number].element in declared]
+    if not (region and core):
+        region, core = _undeclared_article(page, lines, dense)
+    bounded = region.tag not in _WHOLE_PAGE
+    holders = _chars_within(page, (page.lines[number] for number in core))
+    parts = (declared if region is landmark else _with_sequels(page, lines, region)) & set(holders)
+    in_region = _inside(page, lambda element: element in parts and element.tag not in _WHOLE_PAGE)
 
     def continues(line: Line) -> bool:
-        if bounded:
+        if bounded or line.element in in_region:
             return line.element in in_region
         return line.element not in eligible or line.element.tag in PROSE
 
-    core = [number for number in dense if page.lines[number].element in in_region]
     first, last = core[0], core[-1]
     while first and (continues(before := page.lines[first - 1]) or before.element.tag == "h1"):
         first -= 1
@@ -167,7 +210,7 @@ def content_lines(page: Page, sigma: float = 1.0) -> list[str]:
         line.text
         for line in page.lines[first : last + 1]
         if line.element in eligible
-        and (not _is_menu_entry(line) or (bounded and line.element.tag == "p"))
+        and (not _is_menu_entry(line) or (line.element in in_region and line.element.tag == "p"))
     ]
 
 

@@ -69,6 +69,32 @@ def test_an_untitled_article_survives_a_wrapper_that_looks_like_furniture(wrappe
     assert content_lines(Page(html)) == [FIRST, SECOND]
 
 
+@pytest.mark.parametrize("wrapper", ["div", "body"])
+@pytest.mark.parametrize(
+    ("tag", "gap"),
+    [("section", ""), ("section", LINKS), ("div", ""), ("div", '<div class="ad">Buy tar</div>')],
+    ids=["sections", "links between", "divisions", "advert between"],
+)
+def test_an_article_in_unequal_sibling_parts_is_whole(wrapper, tag, gap):
+    parts = (f"<{tag}>{text}</{tag}>" for text in (f"<p>{FIRST}" * 12, f"<p>{SECOND}" * 2))
+    story = f"<h1>Harbour</h1><p>{SECOND}</p>{gap.join(parts)}"
+    html = f"{LINKS}<{wrapper}>{story}</{wrapper}>{LINKS}<div>Imprint</div>"
+    assert content_lines(Page(html)) == ["Harbour", SECOND, *[FIRST] * 12, SECOND, SECOND]
+
+
+def test_a_story_in_sibling_articles_is_whole_and_without_the_next_story():
+    story = f"<article>{BODY}</article><article><h2>Night</h2><p>{FIRST}<p>{SECOND}</article>"
+    teaser = f'<article><h2><a href="/next">Next</a></h2>{CHATTER}</article>'
+    html = f"{LINKS}<div>{story}{teaser}</div>{LINKS}"
+    assert content_lines(Page(html)) == [*ARTICLE, "Night", FIRST, SECOND]
+
+
+def test_a_label_next_to_the_article_does_not_widen_it():
+    story = f"<p>{FIRST}" * 4
+    html = f"<div>{LINKS}<div>{story}</div><div>Back to top</div>{LINKS}<div>Imprint</div></div>"
+    assert content_lines(Page(html)) == [FIRST] * 4
+
+
 def test_a_paid_link_inside_a_sentence_keeps_its_words():
     html = '<article><p>We tried <a rel="sponsored" href="/">this rope</a> for a week.'
     assert content_lines(Page(html)) == ["We tried this rope for a week."]
