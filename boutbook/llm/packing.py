@@ -44,11 +44,10 @@ _COMMON_SHARE = 0.11
 
 @dataclass(frozen=True)
 class Retrieval:
-    """BM25's ``k1`` and ``b``, how many of a seed's terms are sought, and a shard's mean size."""
+    """BM25's ``k1`` and ``b``, and the size of a shard, which one task can pack."""
 
     k1: float = 1.2
     b: float = 0.75
-    query_terms: int = 32
     shard_tokens: int = 1 << 21
 
 
@@ -88,17 +87,13 @@ class ShardIndex:
         self.list_sizes = np.bincount(postings.terms, minlength=vocabulary)
         self.list_starts = arrays.offsets_of(self.list_sizes)
 
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Each document's BM25 score for the weightiest terms of the seed that others have too."""
-        own = slice(*self.postings.offsets[seed : seed + 2])
-        terms = self.postings.terms[own]
-        if len(terms) > query_terms:
-            useful = self.weights[own] * (self.list_sizes[terms] > 1)
-            terms = terms[(useful >= np.sort(useful)[-query_terms]) & (useful > 0)]
+    def scores(self, seed: int) -> np.ndarray:
+        """Each document's BM25 score for all terms of the seed."""
+        terms = self.postings.terms[slice(*self.postings.offsets[seed : seed + 2])]
         found = self.by_term[arrays.ranges(self.list_starts[terms], self.list_sizes[terms])]
         return np.bincount(self.docs[found], self.weights[found], len(self.postings.lengths))
 
-    def reading_order(self, window: int, query_terms: int) -> list[int]:
+    def reading_order(self, window: int) -> list[int]:
         """All documents, such that each window holds its seed and the seed's best neighbours."""
         lengths = self.postings.lengths.tolist()
         order, used, filled, window_end = [], np.zeros(len(lengths), bool), 0, 0
@@ -108,7 +103,7 @@ class ShardIndex:
             else:
                 if filled > window_end:
                     window_end = filled + -filled % window
-                    scores = np.where(used, -1, self.scores(order[-1], query_terms))
+                    scores = np.where(used, -1, self.scores(order[-1]))
                 chosen = scores.argmax()
                 scores[chosen] = -1
             order.append(chosen)
@@ -247,7 +242,7 @@ def _pack_last_shard(pool: DataFrame, run: int, window: int, scoring: _Scoring)
         shard = shard.sort_by([(name, "ascending") for name in _TEXT])
         postings, weights = scoring.weighted(shard["ids"])
         index = ShardIndex(postings, weights, len(scoring.idf))
-        order = index.reading_order(window, scoring.retrieval.query_terms)
+        order = index.reading_order(window)
         positions = arrays.offsets_of(postings.lengths[order])[:-1]
         return shard.take(order).append_column("position", pa.array(positions))
 

@@ -54,7 +54,7 @@ def test_the_index_scores_by_bm25():
         damping = 1.2 * (0.25 + 0.75 * len(doc) / mean)
         return sum(idf[t] * doc.count(t) * 2.2 / (doc.count(t) + damping) for t in set(docs[3]))
 
-    assert index.scores(3, query_terms=32) == pytest.approx(list(map(score, docs)), rel=1e-5)
+    assert index.scores(3) == pytest.approx(list(map(score, docs)), rel=1e-5)
 
 
 def test_each_document_gets_the_best_of_all_seeds():
@@ -76,6 +76,17 @@ def test_each_document_gets_the_best_of_all_seeds():
     assert scores == pytest.approx(expected[range(40), chosen])
 
 
+def test_many_light_terms_outweigh_one_heavy_term(spark):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    words = sorted(word for word in tokenizer.get_vocab() if word.isascii() and word.isalpha())
+    words = [word for word in words if word.islower() and len(tokenizer.encode(word)) == 1]
+    heavy, light = words[:40], words[40:140]
+    assert len(light) == 100
+    texts = [heavy * 5 + light, *([word] for word in heavy), light]
+    pieces = pack_documents(corpus(spark, enumerate(map(" ".join, texts))), tokenizer_file(), 2)
+    assert [n for _, n in sorted(rows(pieces.select("offset", "doc_id")))[:2]] == [0, 41]
+
+
 def test_copies_meet_in_a_corpus_of_many_shards(spark):
     rng, tokenizer = Random(5), Tokenizer.from_file(tokenizer_file())
     words = sorted(word for word in tokenizer.get_vocab() if word.isascii() and word.isalpha())
