@@ -15,6 +15,7 @@ from boutbook.llm.packing import pack_documents
 from boutbook.llm.sharding import assign_shards
 from boutbook.llm.stages import store
 from boutbook.llm.substrings import remove_repeated_passages
+from boutbook.llm.tokens import with_token_counts
 from boutbook.operators.skew import spread
 from boutbook.sources.scratch import scratch_folder
 
@@ -26,6 +27,10 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _tokenizer_file(folder: str | None = None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document (by ``doc_id``) and of every web page (by ``page_id``).
 
@@ -87,8 +92,9 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every document in 16 shards of nearly equal bytes."""
-    manifest = assign_shards(corpus_table(spark, data_dir, "documents"))
+    """The place of every document in 16 shards of nearly equal bytes and tokens."""
+    docs = corpus_table(spark, data_dir, "documents")
+    manifest = assign_shards(with_token_counts(docs, _tokenizer_file(), "tokens"), tokens="tokens")
     place = ["'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"]
     return manifest.selectExpr("doc_id", "size", "text_crc32", *place, "tokens")
 
@@ -107,8 +113,7 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = pack_documents(docs, tokenizer, END_OF_DOCUMENT)
+    pieces = pack_documents(docs, _tokenizer_file(tokenizer_dir), END_OF_DOCUMENT)
     piece = ["start", "length", "crc32(ids) AS ids_crc32"]
     return pieces.selectExpr("doc_id", *piece, "doc_tokens", "sequence_id", "offset")
 

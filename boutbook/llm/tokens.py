@@ -7,7 +7,9 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from boutbook.llm import arrays
@@ -78,6 +80,30 @@ class Encoder:
         return np.asarray(encoded.offsets)[words.offsets], np.asarray(encoded.values)
 
 
+def _worker_encoder(shared: Broadcast) -> Encoder:
+    # A worker keeps a broadcast value from task to task, and with it the words it has seen.
+    state = shared.value
+    if "encoder" not in state:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        state["encoder"] = Encoder(state["definition"])
+    return state["encoder"]
+
+
+def with_token_counts(docs: DataFrame, tokenizer_file: str, name: str) -> DataFrame:
+    """Add how many ids each whole ``text`` (null: empty) has, without special tokens around it."""
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+
+    def count(texts: pa.Array) -> pa.Array:
+        encoder, parts = _worker_encoder(shared), arrays.slices([pa.record_batch({"text": texts})])
+        counts = [np.diff(encoder.encode(part["text"])[0]) for part in parts]
+        pa.default_memory_pool().release_unused()
+        return pa.chunked_array(counts, pa.int64()).combine_chunks()
+
+    return docs.withColumn(name, F.arrow_udf(count, "long")("text"))
+
+
 @dataclass(frozen=True)
 class TokenizedCorpus:
     """Stored ``rows`` of ``doc_id`` and ``ids``, the latter as bytes of the given ``dtype``."""
@@ -100,14 +126,9 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> TokenizedCorp
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Batches) -> Batches:
-        # A worker keeps a broadcast value from task to task, and with it the words it has seen.
-        state = shared.value
-        if "encoder" not in state:
-            # Spark already runs one task per core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state["encoder"] = Encoder(state["definition"])
+        encoder = _worker_encoder(shared)
         for batch in arrays.slices(batches):
-            offsets, ids = state["encoder"].encode(batch["text"])
+            offsets, ids = encoder.encode(batch["text"])
             ended = np.insert(ids.astype(dtype), offsets[1:], end_id)
             ids = arrays.to_binary(offsets + np.arange(len(offsets)), ended)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})

@@ -1,10 +1,13 @@
 """The corpus queries on the sample tables."""
 
+import os
 from zlib import crc32
 
 import pytest
+from tokenizers import Tokenizer
 
 from boutbook.llm import queries, queries_sql
+from boutbook.llm.sharding import assign_shards
 from tests.llm.support import stated_rows
 from tests.support.frames import bag, rows, stated_queries
 
@@ -45,6 +48,22 @@ def test_sixteen_shards_have_nearly_equal_bytes(spark, medium_dir):
     assert set(sizes) == set(range(16)) and max(sizes.values()) <= 1.01 * min(sizes.values())
 
 
+def test_shards_are_balanced_in_the_ids_of_the_tokenizer(spark, medium_dir):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
+    encode = Tokenizer.from_file(path).encode
+    texts = stated_rows(medium_dir, "SELECT doc_id, text FROM documents")[1]
+    manifest = queries.document_shards(spark, medium_dir)
+    assert bag(manifest.select("doc_id", "tokens")) == bag(
+        (doc_id, len(encode(text, add_special_tokens=False))) for doc_id, text in texts
+    )
+    by_words = assign_shards(queries.corpus_table(spark, medium_dir, "documents")).drop("tokens")
+    ours, theirs = (
+        max(load for _, load in rows(placed.groupBy("shard").sum("tokens")))
+        for placed in (manifest, by_words.join(manifest.select("doc_id", "tokens"), "doc_id"))
+    )
+    assert ours < theirs
+
+
 def test_later_copies_of_a_text_with_several_lines_lose_some(spark, small_dir):
     copies = """SELECT doc_id FROM documents WHERE len(string_split(text, chr(10))) > 3
                 QUALIFY doc_id > min(doc_id) OVER (PARTITION BY text)"""
