@@ -77,6 +77,13 @@ def from_binary(column: pa.Array, dtype: np.typing.DTypeLike) -> tuple[np.ndarra
     return offsets_of(np.asarray(pc.binary_length(column))) // values.itemsize, values
 
 
+def joined(offsets: np.ndarray, pieces: pa.BinaryArray) -> pa.Array:
+    """Each row's byte strings as one. Nothing is copied, as they already lie end to end."""
+    _, bounds, content = pieces.buffers()
+    bounds = np.frombuffer(bounds, np.int32)[pieces.offset :][offsets]
+    return to_binary(bounds, np.frombuffer(content or b"", np.uint8))
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 20) -> Batches:
     """Cut batches between rows to about ``size`` bytes of a column, to bound the working memory."""
     for batch in batches:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutbook.llm import neighbours, warc
+from boutbook.llm.alignment import align_tokens
 from boutbook.llm.decontamination import benchmark_overlap
 from boutbook.llm.language import fit_text_model, identify_languages
 from boutbook.llm.line_chunks import remove_repeated_chunks
@@ -15,11 +16,13 @@ from boutbook.llm.packing import pack_documents
 from boutbook.llm.sharding import assign_shards
 from boutbook.llm.stages import store
 from boutbook.llm.substrings import remove_repeated_passages
+from boutbook.llm.suffix_dedup import remove_repeated_bytes
 from boutbook.llm.tokens import with_token_counts
 from boutbook.operators.skew import spread
 from boutbook.sources.scratch import scratch_folder
 
 TOKENIZER_FILE, END_OF_DOCUMENT = "word_bpe_49k.json", 2
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,8 +30,8 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _tokenizer_file(folder: str | None = None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def _tokenizer_file(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +124,24 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packing_manifest(corpus_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 100-byte strings seen earlier, and a digest of the rest."""
+    trimmed = remove_repeated_bytes(spread(corpus_table(spark, data_dir, "documents")))
+    digest = ["bigint(size(removed)) AS n_spans", "sha2(kept, 256) AS kept_sha256"]
+    return store(trimmed.selectExpr("doc_id", "n_bytes", "n_removed", *digest))
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How a byte-level BPE and a SentencePiece model line up on each document.
+
+    The tokenizers' folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    files = (_tokenizer_file(tokenizer_dir, name) for name in ALIGNED_TOKENIZER_FILES)
+    aligned = align_tokens(spread(corpus_table(spark, data_dir, "documents")), *files)
+    measures = {"links": aligned.link_scores(), "groups_sha256": aligned.groups_digest()}
+    described = aligned.rows.withColumns(measures)
+    return store(described.select("doc_id", "n_a", "n_b", "n_groups", "links.*", "groups_sha256"))

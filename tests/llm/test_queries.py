@@ -1,6 +1,7 @@
 """The corpus queries on the sample tables."""
 
 import os
+from hashlib import sha256
 from zlib import crc32
 
 import pytest
@@ -9,6 +10,8 @@ from tokenizers import Tokenizer
 from boutbook.llm import queries, queries_sql
 from boutbook.llm.sharding import assign_shards
 from tests.llm.support import stated_rows
+from tests.llm.test_alignment import summaries_by_hand
+from tests.llm.test_suffix_dedup import by_every_window
 from tests.support.frames import bag, rows, stated_queries
 
 
@@ -77,3 +80,15 @@ def test_all_documents_are_packed_with_little_padding(spark, small_dir):
     filled = pieces.groupby("sequence_id").length.sum()
     assert pieces.doc_id.nunique() == len(stated_rows(small_dir, "FROM documents")[1])
     assert filled.max() == 4096 and (filled < 4096).sum() <= 1
+
+
+def test_repeated_bytes_equal_a_set_of_every_window(spark, medium_dir):
+    expected = by_every_window(stated_rows(medium_dir, "SELECT doc_id, text FROM documents")[1])
+    assert bag(queries.documents_without_repeated_bytes(spark, medium_dir)) == bag(
+        (*counts, len(spans), sha256(kept).hexdigest()) for *counts, spans, kept in expected
+    )
+
+
+def test_token_alignments_equal_a_walk_along_each_text(spark, small_dir):
+    docs = stated_rows(small_dir, "SELECT doc_id, text FROM documents")[1]
+    assert bag(queries.token_alignments(spark, small_dir)) == bag(summaries_by_hand(docs))
