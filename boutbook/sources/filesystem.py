@@ -38,6 +38,9 @@ class FileSystem:
         finally:
             stream.close()
 
+    def create_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
     def create_text(self, path: str, text: str) -> None:
         """Make a file appear with its whole content or not at all; it must not exist yet."""
         draft, final = self._path(f"{path}.{uuid4().hex}.draft"), self._path(path)

@@ -17,36 +17,67 @@ from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boutbook.concurrency import run_together
 from boutbook.errors import BoutbookError, ConcurrentPublish
+from boutbook.sources.buckets import Buckets, sql_string
 from boutbook.sources.filesystem import FileSystem
 from boutbook.sources.scratch import scratch_folder
 from boutbook.tables import TABLE_NAMES, Tables, union_all
 
+FILE_NAME = "_file_name"
+
+
+def in_files(names: Sequence[str]) -> Column:
+    """Whether a row's ``FILE_NAME`` is one of some. A scan applies this before it opens a file."""
+    return F.expr(f"{FILE_NAME} IN ({', '.join(map(sql_string, names))})" if names else "false")
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where the files of a table lie and how to read them."""
+    """Where the files of a table lie, how to read them, and which of them no longer count."""
 
     paths: list[str]
     schema: str
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
     partitioned: bool = False
+    buckets: Buckets | None = None
+    superseded: list[str] = field(default_factory=list)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def _scans(self, spark: SparkSession) -> list[DataFrame]:
+        if self.buckets:
+            return [self.buckets.read(spark, self.paths, self.schema)]
         # Spark discovers partitions under only one root at a time.
         roots = self.paths if self.partitioned else [self.paths]
-        return union_all(
-            spark.read.load(root, self.format, self.schema, **self.options) for root in roots
-        )
+        return [spark.read.load(root, self.format, self.schema, **self.options) for root in roots]
+
+    def read(self, spark: SparkSession, with_file_name: bool = False) -> DataFrame:
+        if not (self.superseded or with_file_name):
+            return union_all(self._scans(spark))
+        named = f"_metadata.file_name AS {FILE_NAME}"
+        rows = union_all(scan.selectExpr("*", named) for scan in self._scans(spark))
+        rows = rows.where(~in_files(self.superseded))
+        return rows if with_file_name else rows.drop(FILE_NAME)
 
     def with_paths(self, paths: list[str]) -> "StoredTable":
         return replace(self, paths=paths)
 
 
+def unread_paths(files: FileSystem, folders: list[str], tables: list[StoredTable]) -> list[str]:
+    """The folders that none of the tables names, and in the others, the files that all skip."""
+    unread = []
+    for folder in folders:
+        skipped = [set(table.superseded) for table in tables if folder in table.paths]
+        if not skipped:
+            unread.append(folder)
+        elif names := set.intersection(*skipped):
+            unread += [f"{folder}/{name}" for name in files.children(folder) if name in names]
+    return unread
+
+
 @dataclass(frozen=True)
 class Version:
     """A consistent set of tables, and what the job that published it noted about them."""
@@ -93,7 +124,8 @@ class TableStore:
 
     def _from_marker(self, entry: dict[str, Any]) -> StoredTable:
         paths = [self.root + path[1:] if path.startswith("./") else path for path in entry["paths"]]
-        return StoredTable(**entry).with_paths(paths)
+        buckets = entry.get("buckets") and Buckets(**entry["buckets"])
+        return StoredTable(**entry | {"paths": paths, "buckets": buckets})
 
     def current(self) -> Version:
         """The version in force; number 0, without tables, if nothing is published yet."""
@@ -105,20 +137,23 @@ class TableStore:
         stored = {name: self._from_marker(table) for name, table in content["tables"].items()}
         return Version(self.spark, content["number"], stored, content["notes"])
 
-    def unreferenced_paths(self, kept_versions: int = 1) -> list[str]:
-        """The table folders that none of the latest versions names, and finished crawls' progress.
-
-        Whoever keeps the store may remove these while no job is writing to it.
-        """
+    def kept_tables(self, kept_versions: int = 1) -> list[StoredTable]:
+        """The tables of the latest versions."""
         if kept_versions < 1:
             raise ValueError("the version in force must be kept")
         markers = [m for m in self._files.children(f"{self.root}/versions") if m.endswith(".json")]
         kept = [self._version(f"{self.root}/versions/{m}") for m in markers[-kept_versions:]]
-        tables = (table for version in kept for table in version.stored.values())
-        used = {self.progress_folder(), *(path for table in tables for path in table.paths)}
+        return [table for version in kept for table in version.stored.values()]
+
+    def unreferenced_paths(self, kept_versions: int = 1) -> list[str]:
+        """The folders and files that none of the latest versions reads, and past crawls' progress.
+
+        Whoever keeps the store may remove these while no job is writing to it.
+        """
         folders = (f"{self.root}/{kind}" for kind in ("crawls", "tables"))
-        paths = (f"{folder}/{name}" for folder in folders for name in self._files.children(folder))
-        return [path for path in paths if path not in used]
+        paths = {f"{folder}/{name}" for folder in folders for name in self._files.children(folder)}
+        paths = sorted(paths - {self.progress_folder()})
+        return unread_paths(self._files, paths, self.kept_tables(kept_versions))
 
     def progress_folder(self) -> str:
         """Where the crawl for the next version keeps its state until that is published."""
@@ -127,12 +162,20 @@ class TableStore:
     def new_path(self, name: str) -> str:
         return f"{self.root}/tables/{name}-{uuid4().hex}"
 
-    def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> StoredTable:
+    def write(
+        self,
+        name: str,
+        frame: DataFrame,
+        partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
+    ) -> StoredTable:
         """Write a table that no reader sees until it is published."""
-        path = self.new_path(name)
-        frame.write.parquet(path, partitionBy=list(partition_by) or None)
-        schema = frame.schema.toNullable().toDDL()
-        return StoredTable([path], schema, partitioned=bool(partition_by))
+        path, schema = self.new_path(name), frame.schema.toNullable().toDDL()
+        if buckets:
+            buckets.write(frame, path, schema)
+        else:
+            frame.write.parquet(path, partitionBy=list(partition_by) or None)
+        return StoredTable([path], schema, partitioned=bool(partition_by), buckets=buckets)
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, StoredTable]:
         writes = {name: partial(self.write, name, frame) for name, frame in frames.items()}

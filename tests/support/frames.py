@@ -1,5 +1,6 @@
 """Building small frames, and comparing results with DuckDB."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
@@ -16,11 +17,14 @@ from boutbook.schemas import INPUT_TABLES, LIVE, SNAPSHOT, column_types
 from boutbook.session import build_session
 from boutbook.tables import Tables
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "double": pa.float64(),
     "boolean": pa.bool_(),
+    "binary": pa.binary(),
     "string": pa.string(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
@@ -49,6 +53,28 @@ def configured(spark: SparkSession, settings: dict[str, str]):
             spark.conf.unset(name)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession):
+    """Gives a list that afterwards holds the formatted plan of everything that ran meanwhile."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest(count: int) -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        found = store.executionsList().takeRight(count)
+        return [found.apply(place) for place in range(found.size())]
+
+    spark.range(1).collect()
+    before = latest(1)[0].executionId()
+    yield plans
+    ran = latest(latest(1)[0].executionId() - before)
+    plans += (run.physicalPlanDescription() for run in ran if run.executionId() > before)
+
+
+def shuffled_columns(*plans: str) -> list[str]:
+    """The input columns of each exchange of some formatted plans, as text."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "\n".join(plans))
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     types = column_types(schema)
     declared = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in types.items()])
