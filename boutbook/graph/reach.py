@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from boutbook.graph.bouts import decided
 from boutbook.graph.components import component_labels, relabel
-from boutbook.operators.levels import Progress, expand_levels
+from boutbook.operators.levels import Progress, expand_levels, visited_buckets
 from boutbook.operators.skew import skew_join
 from boutbook.sources.scratch import materialize
 from boutbook.sources.store import TableStore
@@ -48,7 +48,6 @@ def win_chains(bouts: DataFrame, state: TableStore) -> DataFrame:
             skew_join(wins, winners, "winner_id", "left_semi")
             .groupBy(F.expr("loser_id AS athlete_id"))
             .agg(F.expr(f"{progress.next_level} AS hops"), F.expr("min(winner_id) AS via_id"))
-            .join(progress.reached, "athlete_id", "left_anti")
         )
 
     def prune(reached: DataFrame) -> None:
@@ -56,4 +55,4 @@ def win_chains(bouts: DataFrame, state: TableStore) -> DataFrame:
         known = reached.selectExpr("athlete_id AS loser_id")
         wins = materialize(skew_join(wins, known, "loser_id", "left_anti"))
 
-    return expand_levels(state, source, beaten, prune)
+    return expand_levels(state, source, visited_buckets(["athlete_id"], wins), beaten, prune)

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from boutbook.functions.names import IDENTITY, has_profile, identity
 from boutbook.functions.results import opposite_result
-from boutbook.operators.levels import Links, Progress, expand_levels
+from boutbook.operators.levels import Links, Progress, expand_levels, visited_buckets
 from boutbook.operators.numbering import first_in_order, number_in_order
 from boutbook.operators.skew import skew_join
 from boutbook.schemas import MATCH_FIELDS
+from boutbook.sources.buckets import Buckets, bucket_count
 from boutbook.sources.store import TableStore
 from boutbook.tables import Tables
 
@@ -25,6 +26,8 @@ MentionSupplier = Callable[[DataFrame, int], DataFrame]
 
 # After this many levels, trails are replaced by their rank, which keeps them short.
 LEVELS_PER_TRAIL = 16
+# A capped crawl sizes its visited set for this many newcomers on each page that it may read.
+NEWCOMERS_PER_PAGE = 20
 
 
 @dataclass(frozen=True)
@@ -54,16 +57,16 @@ def reachable_urls(
 
     def follow(progress: Progress) -> DataFrame:
         linked = links.leaving(progress.frontier.selectExpr("url AS page"), progress)
-        unseen = linked.select("url").distinct().join(progress.reached, "url", "left_anti")
-        return unseen.withColumn("crawl_round", F.lit(progress.next_level))
+        return linked.select("url").distinct().withColumn("crawl_round", F.lit(progress.next_level))
 
     def prune(reached: DataFrame) -> None:
         links.keep(skew_join(links.stored, reached, "url", "left_anti"))
 
     seeds = roster.selectExpr("url", "0 AS crawl_round").distinct()
     to_profiles = mentions.where("key_kind = 'url'").selectExpr("page", "key_value AS url")
+    buckets = visited_buckets(["url"], mentions)
     with closing(Links(to_profiles, "page")) as links:
-        return expand_levels(state, seeds, follow, prune, max_rounds)
+        return expand_levels(state, seeds, buckets, follow, prune, max_rounds)
 
 
 def with_opponent_identity(rows: DataFrame) -> DataFrame:
@@ -95,36 +98,31 @@ def _pages_to_read(athletes: DataFrame, progress: Progress) -> DataFrame:
     return pages.groupBy("page").agg(F.min("trail").alias("trail"))
 
 
-def _newcomers(sightings: DataFrame, progress: Progress) -> DataFrame:
-    """The next level of athletes, from the mentions that the last one read, with their trails.
+def _first_sightings(sightings: DataFrame, progress: Progress) -> DataFrame:
+    """Everyone in the mentions that the last level read, as first seen there, with their trails.
 
     A trail is a roster id followed by the row that was taken on each page since. Within a level,
     trails sort in the order of sighting, so no level has to wait for the one before to be numbered.
     """
     first = sightings.groupBy(*IDENTITY).agg(F.expr("min(struct(trail, row_idx, name)) AS first"))
-    # Each identity is here once, so no key is hot and the join can keep the aggregate's partitions.
-    level = first.join(_known_identities(progress.reached), [*IDENTITY], "left_anti").selectExpr(
+    seen = first.selectExpr(
+        *IDENTITY,
         "array_append(first.trail, first.row_idx) AS trail",
         "first.name",
         "'' AS nickname",
         "IF(key_kind = 'url', key_value, '') AS url",
         f"{progress.next_level} AS found_round",
-        "true AS first_holder",
     )
     if progress.next_level % LEVELS_PER_TRAIL:
-        return level
-    return level.orderBy("trail").withColumn("trail", F.array(F.monotonically_increasing_id()))
-
-
-def _known_identities(reached: DataFrame) -> DataFrame:
-    return reached.where("first_holder").withColumns(identity()).select(*IDENTITY)
+        return seen
+    ranked = number_in_order(seen, ["trail"], "rank")
+    return ranked.withColumn("trail", F.array("rank")).drop("rank")
 
 
 def _seeds(roster: DataFrame) -> DataFrame:
-    """The roster as level 0. Of the athletes who share a url, one is its ``first_holder``."""
-    firsts = roster.groupBy("url").agg(F.min("id").alias("first_id"))
-    described = ["name", "nickname", "url", "0 AS found_round", "id = first_id AS first_holder"]
-    return skew_join(roster, firsts, "url").selectExpr("array(id) AS trail", *described)
+    """The roster as level 0."""
+    described = ["array(id) AS trail", "name", "nickname", "url", "0 AS found_round"]
+    return roster.withColumns(identity()).selectExpr(*IDENTITY, *described)
 
 
 def _numbered(roster: DataFrame, met: DataFrame, cap: int | None = None) -> Crawl:
@@ -142,17 +140,18 @@ def crawl_athletes(roster: DataFrame, mentions: DataFrame, state: TableStore) ->
 
     def meet(progress: Progress) -> DataFrame:
         pages = _pages_to_read(progress.frontier, progress)
-        return _newcomers(links.leaving(pages, progress), progress)
+        return _first_sightings(links.leaving(pages, progress), progress)
 
     def prune(reached: DataFrame) -> None:
-        links.keep(skew_join(links.stored, _known_identities(reached), IDENTITY, "left_anti"))
+        links.keep(unknown_identities(links.stored, reached))
 
+    buckets = visited_buckets(IDENTITY, mentions)
     with closing(Links(mentions, "page")) as links:
-        return _numbered(roster, expand_levels(state, _seeds(roster), meet, prune))
+        return _numbered(roster, expand_levels(state, _seeds(roster), buckets, meet, prune))
 
 
 def crawl_within_cap(
-    roster: DataFrame, mentions_on: MentionSupplier, state: TableStore, cap: int
+    roster: DataFrame, mentions_on: MentionSupplier, state: TableStore, cap: int, stored_pages: int
 ) -> Crawl:
     """Like ``crawl_athletes``, but only the first ``cap`` athletes have their page read.
 
@@ -166,9 +165,12 @@ def crawl_within_cap(
         if sum(sizes) > cap:
             readers = first_in_order(readers, ["trail"], cap - sum(sizes[:-1]))
         pages = _pages_to_read(readers, progress)
-        return _newcomers(mentions_on(pages, progress.next_level - 1).join(pages, "page"), progress)
+        mentions = mentions_on(pages, progress.next_level - 1)
+        return _first_sightings(mentions.join(pages, "page"), progress)
 
-    return _numbered(roster, expand_levels(state, _seeds(roster), meet), cap)
+    expected = roster.count() + min(cap, stored_pages) * NEWCOMERS_PER_PAGE
+    buckets = Buckets([*IDENTITY], bucket_count(state.spark, expected))
+    return _numbered(roster, expand_levels(state, _seeds(roster), buckets, meet), cap)
 
 
 def count_sightings(crawl: Crawl, rows: DataFrame) -> DataFrame:

@@ -1,12 +1,17 @@
-"""Breadth-first expansion that stores each level, so that a stopped run can go on."""
+"""Breadth-first expansion that stores each level, so that a stopped run can go on.
 
-from collections.abc import Callable
+The levels together are the visited set. All lie in the same buckets of their key, so a new level's
+candidates are brought to those buckets and checked there, and what was reached never moves again.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from boutbook.errors import NotConverged
+from boutbook.sources.buckets import Buckets, bucket_count
 from boutbook.sources.scratch import materialize
 from boutbook.sources.store import TableStore, Version
 
@@ -17,10 +22,9 @@ MAX_BROADCAST_FRONTIER = 200_000
 
 @dataclass(frozen=True)
 class Progress:
-    """The last level, the reached rows that links can still lead to, and each level's size."""
+    """The last level, and the size of each."""
 
     frontier: DataFrame
-    reached: DataFrame
     level_rows: list[int]
 
     @property
@@ -63,9 +67,14 @@ class Links:
             self._laid_out = None
 
 
-def _add_level(store: TableStore, version: Version, level: DataFrame) -> Version:
+def visited_buckets(key: Sequence[str], links: DataFrame) -> Buckets:
+    """Buckets for the visited set of a search, which cannot outgrow the stored links it follows."""
+    return Buckets(list(key), bucket_count(links.sparkSession, links.count()))
+
+
+def _add_level(store: TableStore, version: Version, level: DataFrame, buckets: Buckets) -> Version:
     size = Observation()
-    written = store.write("level", level.observe(size, F.count("*").alias("rows")))
+    written = store.write("level", level.observe(size, F.count("*").alias("rows")), buckets=buckets)
     notes = {"level_rows": [*version.notes.get("level_rows", []), size.get["rows"]]}
     return store.publish({"reached": version.extended("reached", written)}, notes, version)
 
@@ -78,19 +87,23 @@ def _levels_from(version: Version, first: int) -> DataFrame:
 def expand_levels(
     store: TableStore,
     seeds: DataFrame,
-    newcomers: Callable[[Progress], DataFrame],
+    buckets: Buckets,
+    candidates: Callable[[Progress], DataFrame],
     prune: Callable[[DataFrame], None] | None = None,
     max_level: int | None = None,
 ) -> DataFrame:
     """Start from the seeds, which are level 0, and add levels until one is empty.
 
-    Levels already in the store are not computed again. Now and then ``prune`` is asked to drop the
-    links to rows that are reached, so that a long tail doesn't scan the whole graph at every step.
-    A level beyond ``max_level`` is an error, never a reason to return a part of the result.
+    ``candidates`` gives at most one row for each key, the columns of the ``buckets``; those whose
+    key was not reached before are the next level. Levels already in the store are not computed
+    again, and keep their buckets. Now and then ``prune`` is asked to drop the links to rows that
+    are reached, so that a long tail scans neither the whole graph nor all levels at every step. A
+    level beyond ``max_level`` is an error, never a reason to return a part of the result.
     """
     version, unpruned = store.current(), 0
     if not version.exists:
-        version = _add_level(store, version, seeds)
+        version = _add_level(store, version, buckets.gather(seeds), buckets)
+    buckets = version.stored["reached"].buckets
     while (sizes := version.notes["level_rows"])[-1]:
         last = len(sizes) - 1
         if max_level is not None and last > max_level:
@@ -98,6 +111,7 @@ def expand_levels(
         if prune and last - unpruned >= LEVELS_PER_PRUNING:
             prune(_levels_from(version, unpruned))
             unpruned = last
-        frontier, reached = _levels_from(version, last), _levels_from(version, unpruned)
-        version = _add_level(store, version, newcomers(Progress(frontier, reached, sizes)))
+        offered = buckets.align(candidates(Progress(_levels_from(version, last), sizes)))
+        level = offered.join(_levels_from(version, unpruned).hint("merge"), buckets.columns, "anti")
+        version = _add_level(store, version, level, buckets)
     return version.read("reached")

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from boutbook.operators.skew import skew_join
 
+# Added up over a download log, this changes whenever the set of its fetches does.
+FETCH_HASH = "CAST(xxhash64(fetch_id, url, fetched_at) AS decimal(28))"
+
 
 def current_pages(fetches: DataFrame, columns: tuple[str, ...] = ("html",)) -> DataFrame:
     """``url`` and the given columns of its latest readable fetch; null if none was readable.
@@ -17,11 +20,6 @@ def current_pages(fetches: DataFrame, columns: tuple[str, ...] = ("html",)) -> D
     return latest.select("url", "page.*")
 
 
-def stored_urls(fetches: DataFrame) -> DataFrame:
-    """The urls that have a readable page."""
-    return fetches.where("html IS NOT NULL").select("url").distinct()
-
-
 def mark_found(urls: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``found``: whether the row's url is among the stored ones."""
     marked = skew_join(urls, stored.selectExpr("url", "true AS found"), "url", "left")

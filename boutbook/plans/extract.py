@@ -1,5 +1,6 @@
 """The extract job: crawl the stored pages from the roster and write the three tables."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -18,13 +19,17 @@ from boutbook.operators.crawl import (
 from boutbook.operators.extraction import Site, page_records, roster_entries, sound_rows
 from boutbook.operators.guards import require_no_errors
 from boutbook.operators.page_audits import malformed_rows
-from boutbook.operators.pages import current_pages
-from boutbook.operators.skew import skew_join
+from boutbook.operators.pages import FETCH_HASH, current_pages
+from boutbook.plans.parsed_pages import parse_changed_pages
 from boutbook.sources.csv_tables import write_csv_tables
-from boutbook.sources.snapshots import PlainSnapshots, SnapshotFolder, snapshot_name
+from boutbook.sources.page_shelf import PageShelf
+from boutbook.sources.snapshots import KEPT_PAGES, PlainSnapshots, SnapshotFolder, snapshot_name
 from boutbook.sources.store import StoredTable, TableStore, Version
 from boutbook.tables import Tables, union_all
 
+# How many athletes have their page read: a number, or a function of the roster's size.
+Cap = int | Callable[[int], int]
+
 
 @dataclass(frozen=True)
 class StoredSite:
@@ -34,15 +39,12 @@ class StoredSite:
     fetches: DataFrame
     layout: Site = Site()
 
-    def pages(self, urls: DataFrame | None = None) -> DataFrame:
-        """The current page of every url that has one, or of those among the given ones."""
-        readable = self.fetches.where("html IS NOT NULL")
-        if urls is not None:
-            readable = skew_join(readable, urls.select("url").distinct(), "url", "left_semi")
-        return current_pages(readable)
+    def pages(self) -> DataFrame:
+        """The current page of every url that has one."""
+        return current_pages(self.fetches.where("html IS NOT NULL"))
 
-    def records(self, urls: DataFrame | None = None) -> DataFrame:
-        return page_records(self.pages(urls), self.layout)
+    def records(self) -> DataFrame:
+        return page_records(self.pages(), self.layout)
 
     def rows(self) -> DataFrame:
         return sound_rows(self.records())
@@ -50,28 +52,40 @@ class StoredSite:
     def fingerprint(self) -> str:
         """A text that changes with the layout, the roster or the set of fetches."""
         roster = self.roster_pages.selectExpr("xxhash64(page_no, html) AS hashed")
-        log = self.fetches.selectExpr("xxhash64(fetch_id, fetched_at) AS hashed")
-        total = roster.union(log).selectExpr("sum(CAST(hashed AS decimal(28)))").first()[0]
-        return f"{self.layout} {total}"
+        hashes = roster.union(self.fetches.selectExpr(FETCH_HASH))
+        return f"{self.layout} {hashes.selectExpr('sum(hashed)').first()[0]}"
 
 
 class SiteCrawl:
     """One crawl of a stored site, with its progress kept in a folder.
 
-    The parsed pages are stored first, then each finished step of following links. A crawl that is
-    started again on the same folder goes on from there, unless the site has changed meanwhile. With
-    a cap, each step parses and stores just the pages that it reads.
+    The pages are prepared first, then each finished step of following links is stored. A crawl that
+    is started again on the same folder goes on from there, unless the site has changed meanwhile.
+
+    What is prepared lies in ``kept``, where later crawls find it. A full crawl parses the pages
+    that have changed since the last one. A capped crawl shelves the pages by url if the log has
+    changed; each of its steps then opens and parses just the pages that it reads.
     """
 
-    def __init__(self, site: StoredSite, folder: str, cap: int | None = None):
+    def __init__(
+        self, site: StoredSite, folder: str, cap: Cap | None = None, kept: str | None = None
+    ):
         self._site = site
-        self._cap = cap
+        self._budget = cap
         self._spark = site.fetches.sparkSession
-        self._folder = folder if cap is None else f"{folder}/cap-{cap}"
+        self._folder = folder if cap is None else f"{folder}/capped"
+        self._kept = kept or f"{folder}/{KEPT_PAGES}"
+
+    def _prepare_pages(self) -> dict[str, StoredTable]:
+        if self._budget is None:
+            store = TableStore(self._spark, f"{self._kept}/parsed")
+            return parse_changed_pages(self._site.fetches, store, self._site.layout).stored
+        store = TableStore(self._spark, f"{self._kept}/shelved")
+        return {"pages": PageShelf.stock(self._site.fetches, store).table}
 
     @cached_property
-    def _parsed(self) -> Version:
-        store, site = TableStore(self._spark, f"{self._folder}/parsed"), self._site
+    def _prepared(self) -> Version:
+        store, site = TableStore(self._spark, f"{self._folder}/prepared"), self._site
         version = store.current()
         if version.exists and version.notes["site"] == site.fingerprint():
             return version
@@ -79,38 +93,40 @@ class SiteCrawl:
         def write_roster() -> StoredTable:
             return store.write("roster", roster_entries(site.roster_pages, site.layout))
 
-        def write_pages() -> dict[str, StoredTable]:
-            if self._cap is not None:
-                return {}
-            records = store.write("records", site.records())
-            mentions = first_mentions(sound_rows(records.read(self._spark)))
-            return {"records": records, "mentions": store.write("mentions", mentions)}
-
-        actions = {"site": site.fingerprint, "roster": write_roster, "pages": write_pages}
+        actions = {"site": site.fingerprint, "roster": write_roster, "pages": self._prepare_pages}
         done = run_together(self._spark, actions)
         tables = {"roster": done["roster"], **done["pages"]}
         return store.publish(tables, {"site": done["site"]}, after=version)
 
+    @cached_property
+    def _cap(self) -> int | None:
+        return self._budget(self.roster.count()) if callable(self._budget) else self._budget
+
+    @cached_property
+    def _shelf(self) -> PageShelf:
+        return PageShelf(self._prepared)
+
     def _store(self, name: str) -> TableStore:
-        return TableStore(self._spark, f"{self._folder}/{name}-{self._parsed.number}")
+        name = name if self._cap is None else f"{name}-within-{self._cap}"
+        return TableStore(self._spark, f"{self._folder}/{name}-{self._prepared.number}")
 
     @property
     def roster(self) -> DataFrame:
-        return self._parsed.read("roster").where("error IS NULL")
+        return self._prepared.read("roster").where("error IS NULL")
 
     def _parse_level(self, pages: DataFrame, level: int) -> DataFrame:
         """The mentions on the pages of one level of a capped crawl, whose records are kept."""
         store, name = self._store("pages"), f"level-{level}"
         version = store.current()
         if name not in version.stored:
-            records = self._site.records(pages.selectExpr("page AS url"))
-            version = store.amend(version, {name: records})
+            read = self._shelf.pages(pages.selectExpr("page AS url")).select("url", "html")
+            version = store.amend(version, {name: page_records(read, self._site.layout)})
         return first_mentions(sound_rows(version.read(name)))
 
     def records(self) -> DataFrame:
         """The stored ``page_records``: of all pages, or with a cap of those read so far."""
         if self._cap is None:
-            return self._parsed.read("records")
+            return self._prepared.read("records")
         levels = self._store("pages").current()
         return union_all([self._site.records().limit(0), *map(levels.read, levels.stored)])
 
@@ -119,14 +135,15 @@ class SiteCrawl:
 
     def urls(self, max_rounds: int | None = None) -> DataFrame:
         """Every url that a crawl without a cap can reach, with its ``crawl_round``."""
-        mentions = self._parsed.read("mentions")
+        mentions = self._prepared.read("mentions")
         return reachable_urls(self.roster, mentions, self._store("urls"), max_rounds)
 
     def athletes(self) -> Crawl:
         state = self._store("athletes")
         if self._cap is None:
-            return crawl_athletes(self.roster, self._parsed.read("mentions"), state)
-        return crawl_within_cap(self.roster, self._parse_level, state, self._cap)
+            return crawl_athletes(self.roster, self._prepared.read("mentions"), state)
+        stored_pages = self._shelf.capacity
+        return crawl_within_cap(self.roster, self._parse_level, state, self._cap, stored_pages)
 
     def extract(self, strict: bool = False) -> tuple[Tables, DataFrame]:
         """The three tables, and the malformed rows of the roster and of the pages that were read.
@@ -135,7 +152,7 @@ class SiteCrawl:
         """
         crawl = self.athletes()
         records = self.records()
-        roster = self._parsed.read("roster").withColumnRenamed("id", "row_idx")
+        roster = self._prepared.read("roster").withColumnRenamed("id", "row_idx")
         seen = union_all([roster, crawl.read(records)]).select("url", "row_idx", "error")
         if strict:
             require_no_errors(seen)
@@ -146,13 +163,16 @@ def extract_snapshot(
     site: StoredSite,
     snapshots: SnapshotFolder,
     name: str | None = None,
-    cap: int | None = None,
+    cap: Cap | None = None,
     run_date: date | None = None,
     strict: bool = False,
 ) -> str:
-    """Write the site's tables and a ``quarantine`` as a Parquet snapshot, and return its name."""
-    name = snapshot_name(name, run_date)
-    crawl = SiteCrawl(site, snapshots.store(name).progress_folder(), cap)
+    """Write the site's tables and a ``quarantine`` as a Parquet snapshot, and return its name.
+
+    The extracts of one snapshot folder share their prepared pages, and so must run one at a time.
+    """
+    name, kept = snapshot_name(name, run_date), f"{snapshots.root}/{KEPT_PAGES}"
+    crawl = SiteCrawl(site, snapshots.store(name).progress_folder(), cap, kept)
     tables, quarantine = crawl.extract(strict)
     snapshots.write(name, tables, {"quarantine": quarantine})
     return name
@@ -163,7 +183,7 @@ def extract_plain(
     snapshots: PlainSnapshots | None = None,
     name: str | None = None,
     csv_folder: str | None = None,
-    cap: int | None = None,
+    cap: Cap | None = None,
     strict: bool = False,
 ) -> None:
     """Deliver one crawl at fixed paths: as a plain Parquet snapshot, as CSV, or as both.
@@ -176,7 +196,8 @@ def extract_plain(
     if home is None:
         raise ValueError("name a snapshot folder, a CSV folder or both")
     runs = TableStore(spark, f"{home}/_progress")
-    tables, quarantine = SiteCrawl(site, runs.progress_folder(), cap).extract(strict)
+    kept = f"{snapshots.root if snapshots else csv_folder}/{KEPT_PAGES}"
+    tables, quarantine = SiteCrawl(site, runs.progress_folder(), cap, kept).extract(strict)
     if snapshots:
         snapshots.write(name, tables, {"quarantine": quarantine})
         tables = snapshots.read(name)

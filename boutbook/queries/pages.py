@@ -1,22 +1,26 @@
 """Queries over the stored web pages: extraction, the crawl and its audits."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boutbook.operators import extraction, page_audits, pages
 from boutbook.operators.crawl import count_sightings
 from boutbook.plans import derived
-from boutbook.plans.extract import SiteCrawl, StoredSite, extract_plain, extract_snapshot
+from boutbook.plans.extract import Cap, SiteCrawl, StoredSite, extract_plain, extract_snapshot
+from boutbook.plans.parsed_pages import page_changes, parse_changed_pages
 from boutbook.plans.refresh import refresh
 from boutbook.sources.catalog import read_table
 from boutbook.sources.csv_files import read_csv_records
+from boutbook.sources.page_shelf import PageShelf
 from boutbook.sources.scratch import scratch_folder
 from boutbook.sources.snapshots import scratch_snapshots
 from boutbook.sources.store import scratch_store
 from boutbook.tables import stack
 
 RUN_DATE = date(2025, 7, 8)
+EARLIER_RUN = datetime(2025, 7, 6, tzinfo=UTC)
 
 
 def stored_site(spark: SparkSession, data_dir: str) -> StoredSite:
@@ -32,8 +36,8 @@ def _new_crawl(spark: SparkSession, data_dir: str) -> SiteCrawl:
 def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the download log to one stored page per url, and describe each."""
     fetches = read_table(spark, data_dir, "athlete_pages")
-    corpus = derived.publish_corpus(fetches, scratch_store(spark, "corpus"))
-    return pages.describe_corpus(corpus, fetches)
+    shelf = PageShelf.stock(fetches, scratch_store(spark, "corpus"))
+    return pages.describe_corpus(shelf.all_pages(), fetches)
 
 
 def extract_roster(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -47,6 +51,15 @@ def extract_match_rows(spark: SparkSession, data_dir: str, strict: bool = False)
     return extraction.match_rows(stored_site(spark, data_dir).pages(), strict=strict)
 
 
+def refresh_changed_pages(
+    spark: SparkSession, data_dir: str, since: datetime = EARLIER_RUN
+) -> DataFrame:
+    """Parse the pages as they were at one time, then only what came since, and say what changed."""
+    fetches, store = read_table(spark, data_dir, "athlete_pages"), scratch_store(spark, "parsed")
+    before = parse_changed_pages(fetches.where(F.col("fetched_at") < since), store)
+    return page_changes(before, parse_changed_pages(fetches, store))
+
+
 def extract_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table cell of every profile, for fields that the record leaves out."""
     return extraction.table_cells(stored_site(spark, data_dir).pages())
@@ -95,7 +108,7 @@ def extract_site_snapshot(
     spark: SparkSession,
     data_dir: str,
     name: str | None = None,
-    cap: int | None = None,
+    cap: Cap | None = None,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Crawl the site into a Parquet snapshot, and return its tables stacked."""
@@ -106,8 +119,7 @@ def extract_site_snapshot(
 
 def extract_capped_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trial extract that reads the pages of half as many athletes again as the roster lists."""
-    listed = extract_roster(spark, data_dir).where("error IS NULL").count()
-    return extract_site_snapshot(spark, data_dir, "test", cap=listed * 3 // 2)
+    return extract_site_snapshot(spark, data_dir, "test", cap=lambda listed: listed * 3 // 2)
 
 
 def extract_site_csv(spark: SparkSession, data_dir: str, cap: int | None = None) -> DataFrame:

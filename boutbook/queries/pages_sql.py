@@ -96,3 +96,20 @@ SELECT g.*, url IN (FROM seed) AS on_roster,
            AS linked_from,
        (SELECT count(*) FROM sound s WHERE s.url = g.url) AS own_rows
 FROM gap g"""
+
+_EARLIER = CURRENT.replace("WHERE", "WHERE fetched_at < TIMESTAMPTZ '2025-07-06 00:00:00+00' AND")
+_COMPARED = f"url, match_id, opponent_name, opponent_url, result, {VALUES}"
+
+REFRESH_CHANGED_PAGES = f"""
+WITH later AS MATERIALIZED {page_rows()},
+now AS (SELECT {_COMPARED} FROM later WHERE error IS NULL),
+was AS MATERIALIZED (SELECT {_COMPARED} FROM {page_rows(_EARLIER)} WHERE error IS NULL),
+added AS (FROM now EXCEPT FROM was), removed AS (FROM was EXCEPT FROM now)
+SELECT c.url,
+       CASE WHEN e.html IS NULL THEN 'new' WHEN e.html = c.html THEN 'same' ELSE 'changed' END
+           AS change_type,
+       (SELECT count(*) FROM now WHERE now.url = c.url) AS good_rows,
+       (SELECT count(error) FROM later WHERE later.url = c.url) AS bad_rows,
+       (SELECT count(*) FROM added WHERE added.url = c.url) AS rows_added,
+       (SELECT count(*) FROM removed WHERE removed.url = c.url) AS rows_removed
+FROM {CURRENT} c LEFT JOIN {_EARLIER} e ON e.url = c.url"""

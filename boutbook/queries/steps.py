@@ -8,13 +8,16 @@ from boutbook.operators import crawl
 from boutbook.operators.csv_records import parse_records, split_files
 from boutbook.operators.extraction import numbered_roster_rows
 from boutbook.operators.numbering import first_in_order
-from boutbook.operators.pages import mark_found, stored_urls
+from boutbook.operators.pages import mark_found
 from boutbook.operators.skew import skew_join
+from boutbook.plans.extract import SiteCrawl
 from boutbook.queries.loads import APRIL
 from boutbook.queries.pages import extract_roster, stored_site
 from boutbook.reports.records import profiled_athletes
 from boutbook.sources.catalog import read_table, snapshot_archive
-from boutbook.sources.scratch import materialize
+from boutbook.sources.page_shelf import PageShelf
+from boutbook.sources.scratch import materialize, scratch_folder
+from boutbook.sources.store import scratch_store
 from boutbook.tables import stack
 
 
@@ -59,15 +62,19 @@ def crawl_budget(spark: SparkSession, data_dir: str, cap: int | None = None) ->
 
 def join_frontier_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each roster athlete, whether there is a page to read."""
-    stored = stored_urls(read_table(spark, data_dir, "athlete_pages"))
-    return mark_found(crawl.as_readers(_roster(spark, data_dir)), stored)
+    shelf = PageShelf.stock(stored_site(spark, data_dir).fetches, scratch_store(spark, "corpus"))
+    readers = materialize(crawl.as_readers(_roster(spark, data_dir)))
+    return mark_found(readers, shelf.pages(readers))
 
 
 def split_match_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches of all pages, and the performances of each page's owner, stacked."""
-    rows = materialize(stored_site(spark, data_dir).rows())
-    performances = crawl.page_performances(rows, crawl.as_readers(_roster(spark, data_dir)))
-    return stack({"match": crawl.printed_matches(rows), "performance": performances})
+    """The matches of all pages, and the performances of each page's owner, stacked.
+
+    An owner has the id that the crawl gives them; only one whom no link leads to has none.
+    """
+    site = SiteCrawl(stored_site(spark, data_dir), scratch_folder(spark, "crawl"))
+    performances = crawl.page_performances(site.rows(), site.athletes().readers)
+    return stack({"match": crawl.printed_matches(site.rows()), "performance": performances})
 
 
 def mirror_performances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,12 +23,12 @@ SELECT * FROM {_READERS} QUALIFY row_number() OVER (ORDER BY reader_id) <= count
 
 JOIN_FRONTIER_PAGES = f"SELECT *, url IN (SELECT url FROM {CURRENT}) AS found FROM {_READERS}"
 
-SPLIT_MATCH_PERFORMANCE = f"""
+# SQL cannot number a crawl's athletes, so this leaves their ids out.
+MATCHES_AND_OWNERS_RESULTS = f"""
 WITH {SOUND_ROWS}
 SELECT DISTINCT 'match' AS table_name, match_id, {VALUES} FROM sound
 UNION ALL BY NAME
-SELECT DISTINCT 'performance' AS table_name, match_id, url, reader_id AS athlete_id, result
-FROM sound LEFT JOIN {_READERS} USING (url)"""
+SELECT DISTINCT 'performance' AS table_name, match_id, url, result FROM sound"""
 
 MIRROR_PERFORMANCES = f"""
 WITH {SOUND_ROWS}

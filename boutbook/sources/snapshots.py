@@ -1,11 +1,14 @@
 """Snapshots: the three tables as one crawl wrote them, before any cast or check."""
 
+import json
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from typing import Protocol
 from urllib.parse import quote, unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,24 +19,35 @@ from boutbook.schemas import SNAPSHOT
 from boutbook.sources.filesystem import FileSystem
 from boutbook.sources.plain import deliver
 from boutbook.sources.scratch import scratch_folder
-from boutbook.sources.store import StoredTable, TableStore
+from boutbook.sources.store import StoredTable, TableStore, unread_paths
 from boutbook.tables import Tables, stack
 
+# Where, beside the snapshots, the extracts keep their prepared pages for each other.
+KEPT_PAGES = "_pages"
+
 
 def snapshot_name(name: str | None = None, run_date: date | None = None) -> str:
     """The given name, or else the run date (today by default) as YYYY-MM-DD."""
     return (run_date or date.today()).isoformat() if name is None else name
 
 
+def _finished_now(name: str) -> dict[str, str | int]:
+    """The notes of a finish mark; the time is in microseconds."""
+    return {"snapshot": name, "finished_at": time.time_ns() // 1000}
+
+
 class SnapshotSource(Protocol):
     def read(self, name: str) -> Tables:
         """The tables of one snapshot."""
 
 
 def read_existing(source: SnapshotSource, name: str) -> Tables:
-    """The tables of a snapshot. One without any rows is refused, as its name may be mistyped."""
+    """The tables of a snapshot, whose name must not be mistyped.
+
+    A folder knows which names it has, even of empty snapshots. An archive has only rows to go by.
+    """
     snapshot = source.read(name)
-    if all(table.isEmpty() for table in snapshot):
+    if isinstance(source, SnapshotArchive) and all(table.isEmpty() for table in snapshot):
         raise LoadRefused(name, {"unknown_snapshot": 1})
     return snapshot
 
@@ -56,6 +70,11 @@ class PlainSnapshots:
     spark: SparkSession
     root: str
 
+    @property
+    def finish_marks(self) -> str:
+        """A glob for the small JSON files that appear as snapshots are finished."""
+        return f"{self.root}/_finished/*.json"
+
     def folder(self, name: str) -> str:
         if name in ("", ".", "..") or "/" in name:
             raise ValueError(f"{name!r} cannot be the name of a folder")
@@ -75,6 +94,8 @@ class PlainSnapshots:
         frames = {**tables.by_name(), **(extras or {})}
         writers = {f"{table}.parquet": frame.write.parquet for table, frame in frames.items()}
         deliver(self.spark, self.folder(name), writers)
+        mark, content = f"{self.root}/_finished/{uuid4().hex}.json", {"notes": _finished_now(name)}
+        FileSystem(self.spark, self.root).create_text(mark, json.dumps(content))
 
 
 @dataclass(frozen=True)
@@ -84,6 +105,11 @@ class SnapshotFolder:
     spark: SparkSession
     root: str
 
+    @property
+    def finish_marks(self) -> str:
+        """A glob for the small JSON files that appear as snapshots are finished."""
+        return f"{self.root}/snapshot-*/versions/*.json"
+
     def store(self, name: str) -> TableStore:
         return TableStore(self.spark, f"{self.root}/snapshot-{quote(name, safe='')}")
 
@@ -106,7 +132,24 @@ class SnapshotFolder:
         self, name: str, tables: Tables, extras: Mapping[str, DataFrame] | None = None
     ) -> None:
         """Store a snapshot, replacing all of an earlier one with this name and nothing else."""
-        self.store(name).publish({**tables.by_name(), **(extras or {})}, {"snapshot": name})
+        store = self.store(name)
+        written = store.write_all({**tables.by_name(), **(extras or {})})
+        store.publish(written, _finished_now(name))
+
+    def unreferenced_paths(self, kept_versions: int = 1) -> list[str]:
+        """``TableStore.unreferenced_paths`` for the whole folder, unpacked snapshots included."""
+        files, bulk = FileSystem(self.spark, self.root), f"{self.root}/unpacked/tables"
+        kept = (f"{self.root}/{KEPT_PAGES}/{kind}" for kind in ("parsed", "shelved"))
+        stores = [*map(self.store, self.names()), *(TableStore(self.spark, root) for root in kept)]
+        unread = [path for store in stores for path in store.unreferenced_paths(kept_versions)]
+        parts = [
+            files.uri(f"{bulk}/{table}/{part}")
+            for table in files.children(bulk)
+            for part in files.children(f"{bulk}/{table}")
+            if part.startswith("part=")
+        ]
+        tables = [table for store in stores for table in store.kept_tables(kept_versions)]
+        return sorted(map(files.uri, unread + unread_paths(files, parts, tables)))
 
     def unpack(self, archive: SnapshotArchive) -> list[str]:
         """Store every snapshot of an archive under its own name, and return the names.
@@ -128,7 +171,8 @@ class SnapshotFolder:
             .agg(part.alias("part"), F.collect_set("table_name").alias("filled"))
             .collect
         )
-        done = run_together(self.spark, actions)
+        done, earlier = run_together(self.spark, actions), bulk.current()
+        bulk.amend(earlier, {name: earlier.extended(name, done[name]) for name in tables})
 
         def publish(snapshot: str, part: str, filled: list[str]) -> None:
             content = {
@@ -137,7 +181,7 @@ class SnapshotFolder:
                 else table.drop("snapshot").limit(0)
                 for name, table in tables.items()
             }
-            self.store(snapshot).publish(content, {"snapshot": snapshot})
+            self.store(snapshot).publish(content, _finished_now(snapshot))
 
         publishes = {row.snapshot: partial(publish, *row) for row in done["contents"]}
         return sorted(run_together(self.spark, publishes))

@@ -1,7 +1,5 @@
 """The properties that matter on a cluster, as far as plans and small data can show them."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,9 +8,16 @@ from boutbook.operators import levels, spelling
 from boutbook.operators.numbering import number_in_order, number_rows
 from boutbook.operators.skew import skew_join
 from boutbook.queries import audits, graph, pages, pages_sql, reports, reports_sql
-from tests.support.frames import assert_matches_sql, bag, configured, frame, rows
+from tests.support.frames import (
+    NO_BROADCAST,
+    assert_matches_sql,
+    bag,
+    configured,
+    frame,
+    rows,
+    shuffled_columns,
+)
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_PARTITIONS = NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 TINY_TASKS = NO_BROADCAST | {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
@@ -97,11 +102,6 @@ def test_top_rows_are_cut_before_the_shuffle(spark, small_dir, capsys, query):
     assert plan_of(query(spark, small_dir), capsys).count(") WindowGroupLimit") == 2
 
 
-def shuffled_columns(plan: str) -> list[str]:
-    """The input columns of each exchange of a formatted plan, as text."""
-    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
-
-
 def test_performances_are_paired_before_their_athletes_are_looked_up(spark, small_dir, capsys):
     with configured(spark, NO_BROADCAST):
         shuffles = shuffled_columns(plan_of(graph.head_to_head(spark, small_dir), capsys))
@@ -122,7 +122,7 @@ def test_only_the_frontier_is_shuffled_when_it_is_too_large_to_broadcast(spark,
     links = levels.Links(spark.range(1000).selectExpr("id % 100 AS page", "id AS target"), "page")
     frontier = spark.range(10).toDF("page")
     with configured(spark, NO_BROADCAST):
-        followed = links.leaving(frontier, levels.Progress(frontier, frontier, [10**9]))
+        followed = links.leaving(frontier, levels.Progress(frontier, [10**9]))
         plan = plan_of(followed, capsys)
         assert "InMemoryTableScan" in plan and plan.count("ENSURE_REQUIREMENTS") == 1
         assert followed.count() == 100
