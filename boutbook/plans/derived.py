@@ -28,15 +28,16 @@ def _publish(
     return version.read(name).select(*table.columns)
 
 
-def publish_corpus(fetches: DataFrame, store: TableStore) -> DataFrame:
-    """Compact the download log into ``pages``: each url with its current html and that fetch."""
-    columns = ("html", "fetch_id", "fetched_at", "status")
-    return _publish(store, "pages", current_pages(fetches.where("html IS NOT NULL"), columns))
-
-
-def publish_html_files(folder: str, store: TableStore) -> DataFrame:
-    """Gather a folder of saved pages, which is slow to list and open, into the table ``pages``."""
-    return _publish(store, "pages", read_html_files(store.spark, folder))
+def publish_html_files(folder: str, store: TableStore, encoding: str | None = None) -> Version:
+    """Gather a folder of saved pages, which is slow to list and open, into the table ``pages``.
+
+    Unless the ``encoding`` is given, each file shows its own. Those that cannot be decoded are left
+    out, and named with the reason in ``undecodable``.
+    """
+    files = materialize(read_html_files(store.spark, folder, encoding))
+    pages = files.where("error IS NULL").select("page_no", "html", "n_bytes")
+    failed = files.where("error IS NOT NULL").selectExpr("path", "encoding", "error AS reason")
+    return store.amend(store.current(), {"pages": pages, "undecodable": failed})
 
 
 def publish_parse_report(fetches: DataFrame, store: TableStore, site: Site = Site()) -> Version:

@@ -1,8 +1,10 @@
 """Folders of files that are each read whole."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boutbook.functions.charsets import decode_bodies
+
 
 def listed_paths(scan: DataFrame) -> DataFrame:
     """The ``path`` of every file behind a scan, from the listing that Spark made to plan it.
@@ -17,25 +19,49 @@ def listed_paths(scan: DataFrame) -> DataFrame:
     return paths.selectExpr("replace(value, ':///', ':/') AS path")
 
 
-def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``path`` and ``content`` of each file under a folder whose name matches a glob.
+def _saved_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``stem``, ``modified_at`` and ``body`` of each file ``<stem>.html`` under a folder.
 
-    A file that is not valid UTF-8 fails the read, by name; no character is ever substituted.
+    An empty file is never opened, and so has no time.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    refusal = "raise_error(concat('bad_encoding: ', path, ' is not valid UTF-8'))"
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.html", recursiveFileLookup=True)
     filled = files.selectExpr(
-        "_metadata.file_path AS path",
-        f"coalesce(try_validate_utf8(string(content)), {refusal}) AS content",
+        "_metadata.file_path AS path", "modificationTime AS modified_at", "content AS body"
+    )
+    empty = listed_paths(files).join(filled, "path", "left_anti").withColumn("body", F.lit(b""))
+    stem = _unescaped(F.regexp_extract("path", r"([^/]*)\.html$", 1))
+    return filled.unionByName(empty, allowMissingColumns=True).withColumn("stem", stem)
+
+
+def _unescaped(text: Column) -> Column:
+    """Text with its percent escapes resolved; unchanged if they are malformed."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def read_html_files(spark: SparkSession, folder: str, encoding: str | None = None) -> DataFrame:
+    """Saved pages named ``<page_no>.html``, decoded as ``decode_bodies`` describes.
+
+    Gives ``page_no``, ``html``, its ``n_bytes`` in UTF-8, ``path``, ``encoding`` and ``error``.
+    """
+    return decode_bodies(_saved_pages(spark, folder), encoding).selectExpr(
+        "try_cast(stem AS bigint) AS page_no",
+        "html",
+        "bigint(octet_length(html)) AS n_bytes",
+        "path",
+        "encoding",
+        "error",
     )
-    empty = listed_paths(files).join(filled, "path", "left_anti")
-    return filled.unionByName(empty.withColumn("content", F.lit("")))
 
 
-def read_html_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved pages named ``<page_no>.html`` as ``page_no``, ``html`` and ``n_bytes``."""
-    return read_whole_files(spark, folder, "*.html").selectExpr(
-        r"try_cast(regexp_extract(path, r'([^/]*)\.html$') AS bigint) AS page_no",
-        "content AS html",
-        "bigint(octet_length(content)) AS n_bytes",
+def read_saved_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved pages named ``<percent-encoded url>.html``, as a download log with a binary ``body``.
+
+    A file counts as fetched when it was last modified, and an empty one as older than all others.
+    """
+    return _saved_pages(spark, folder).select(
+        F.xxhash64("path", "modified_at").alias("fetch_id"),
+        _unescaped(F.col("stem")).alias("url"),
+        F.expr("coalesce(modified_at, timestamp_seconds(0)) AS fetched_at"),
+        F.expr("int(NULL) AS status"),
+        "body",
     )

@@ -4,14 +4,14 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from boutbook.errors import LoadRefused, MalformedRows, NotConverged, UnfinishedSnapshot
 from boutbook.operators import crawl, extraction, levels
 from boutbook.plans import extract
 from boutbook.plans.extract import SiteCrawl, StoredSite, extract_plain, extract_snapshot
+from boutbook.plans.load import load_with_quarantine
 from boutbook.plans.refresh import refresh
-from boutbook.queries import graph, graph_sql, pages, pages_sql
+from boutbook.queries import graph, graph_sql, pages, pages_sql, steps, steps_sql
 from boutbook.queries.common_sql import accepted, records
 from boutbook.schemas import INPUT_TABLES
 from boutbook.sources.loose_files import read_html_files
@@ -239,10 +239,23 @@ def test_a_strict_refresh_refuses_malformed_pages_and_keeps_the_live_tables(spar
     assert live.current() == before
 
 
-def test_a_saved_page_in_another_encoding_is_refused(spark, tmp_path):
-    (tmp_path / "1.html").write_bytes("João".encode("latin-1"))
-    with pytest.raises(SparkRuntimeException, match="bad_encoding: .*1.html"):
-        read_html_files(spark, str(tmp_path)).collect()
+def test_page_owners_have_the_ids_of_the_crawl(spark, awkward_dir):
+    split = steps.split_match_performance(spark, awkward_dir)
+    without_ids = split.drop("athlete_id").distinct()
+    assert_matches_sql(without_ids, awkward_dir, steps_sql.MATCHES_AND_OWNERS_RESULTS)
+    crawled = by_hand.crawl(awkward_dir)
+    profiled = {athlete[0] for athlete in crawled.athletes if athlete[3]}
+    owned = split.where("athlete_id IS NOT NULL").select("match_id", "athlete_id", "result")
+    assert bag(owned) == bag(side for side in crawled.performances if side[1] in profiled)
+
+
+def test_an_empty_site_gives_an_empty_report_but_an_unknown_name_is_refused(spark, tmp_path):
+    snapshots, live = SnapshotFolder(spark, f"{tmp_path}/s"), TableStore(spark, f"{tmp_path}/live")
+    live.publish({"athlete": spark.range(3)})
+    assert rows(refresh(site_of(spark, [], {}), snapshots, live, date(2025, 7, 8))) == []
+    assert rows(live.current().read("athlete")) == []
+    with pytest.raises(UnfinishedSnapshot):
+        load_with_quarantine(snapshots, "2025-7-8", live)
 
 
 def test_loose_files_are_read_whole_even_when_empty(spark, tmp_path):
@@ -253,4 +266,5 @@ def test_loose_files_are_read_whole_even_when_empty(spark, tmp_path):
         (folder / f"{page_no}.html").write_bytes(html.encode())
     (folder / "notes.txt").write_text("not a page")
     expected = [(page_no, html, len(html.encode())) for page_no, html in contents.items()]
-    assert bag(read_html_files(spark, str(folder))) == bag(expected)
+    found = read_html_files(spark, str(folder), "utf-8")
+    assert bag(found.select("page_no", "html", "n_bytes")) == bag(expected)
