@@ -7,24 +7,29 @@ from pyspark.sql import functions as F
 
 from boutbook.functions.names import IDENTITY, identity
 from boutbook.functions.numbers import to_integer
+from boutbook.operators.removal import Removal
 from boutbook.operators.skew import skew_join
 from boutbook.sources.scratch import materialize_all
 from boutbook.tables import Tables
 
 
-def delete_with_cascade(live: Tables, requests: DataFrame) -> Tables:
-    """Remove the requested ``athlete_id`` and ``match_id`` rows along with their performances.
+def cascading_removals(live: Tables, requests: DataFrame) -> dict[str, Removal]:
+    """For each table, what goes with the requested ``athlete_id`` and ``match_id`` rows.
 
     As in a database, a request for something that doesn't exist removes nothing, and an athlete's
     matches and opponents stay.
     """
-    parents, performance = {}, live.performance
-    for name, table in (("athlete", live.athlete), ("match", live.match)):
+
+    def existing(name: str, table: DataFrame) -> DataFrame:
         wanted = requests.selectExpr(f"{name}_id AS id").where("id IS NOT NULL").distinct()
-        parents[name] = table.join(wanted, "id", "left_anti")
-        gone = table.join(wanted, "id", "left_semi").selectExpr(f"id AS {name}_id")
-        performance = skew_join(performance, gone, f"{name}_id", "left_anti")
-    return Tables(**parents, performance=performance)
+        return table.select("id").join(wanted, "id", "left_semi")
+
+    athletes, matches = materialize_all(*map(existing, ("athlete", "match"), live))
+    return {
+        "athlete": Removal([athletes]),
+        "match": Removal([matches]),
+        "performance": Removal([athletes.toDF("athlete_id"), matches.toDF("match_id")]),
+    }
 
 
 @dataclass(frozen=True)
@@ -41,30 +46,15 @@ class Erasure:
         match_ids = requests.selectExpr("match_id AS number").dropna()
         return cls(*materialize_all(named.select(*IDENTITY).distinct(), match_ids.distinct()))
 
-    def _athletes(self, athlete: DataFrame, how: str) -> DataFrame:
-        found = skew_join(athlete.withColumns(identity()), self.identities, IDENTITY, how)
-        return found.drop(*IDENTITY)
-
-    def _of_matches(self, rows: DataFrame, column: str, how: str) -> DataFrame:
-        numbered = rows.withColumn("number", to_integer(column))
-        return skew_join(numbered, self.match_ids, "number", how).drop("number")
-
-    def touches(self, snapshot: Tables) -> bool:
-        return not (
-            self._athletes(snapshot.athlete, "left_semi").isEmpty()
-            and self._of_matches(snapshot.match, "id", "left_semi").isEmpty()
-            and self._of_matches(snapshot.performance, "match_id", "left_semi").isEmpty()
-        )
-
-    def apply(self, snapshot: Tables) -> Tables:
-        """The snapshot without those athletes and matches and their performances."""
-        gone = self._athletes(snapshot.athlete, "left_semi").selectExpr("id AS athlete_id")
-        sides = skew_join(snapshot.performance, gone.distinct(), "athlete_id", "left_anti")
-        return Tables(
-            self._athletes(snapshot.athlete, "left_anti"),
-            self._of_matches(snapshot.match, "id", "left_anti"),
-            self._of_matches(sides, "match_id", "left_anti"),
-        )
+    def removals(self, snapshot: Tables) -> dict[str, Removal]:
+        """For each table of a snapshot, what goes with those athletes and matches."""
+        athletes = Removal([self.identities], identity())
+        ids = athletes.hits(snapshot.athlete).selectExpr("id AS athlete_id").distinct()
+        return {
+            "athlete": athletes,
+            "match": Removal([self.match_ids], {"number": to_integer("id")}),
+            "performance": Removal([ids, self.match_ids], {"number": to_integer("match_id")}),
+        }
 
 
 def fold_athletes(live: Tables, mapping: DataFrame) -> Tables:

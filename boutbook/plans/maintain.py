@@ -1,6 +1,6 @@
 """Jobs that change the live tables between two full loads, and the stored snapshots with them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from boutbook.concurrency import run_together
 from boutbook.operators import screening
 from boutbook.operators.changes import merge_matches, merge_performances
+from boutbook.operators.completion import judge_lone_performances, missing_sides
 from boutbook.operators.identities import duplicate_profiles, merge_athletes, with_live_ids
-from boutbook.operators.repairs import Erasure, delete_with_cascade, fold_athletes
+from boutbook.operators.removal import Removal
+from boutbook.operators.repairs import Erasure, cascading_removals, fold_athletes
 from boutbook.schemas import LIVE, column_types
+from boutbook.sources.rewrites import revise_table
 from boutbook.sources.scratch import materialize, materialize_measured
 from boutbook.sources.snapshots import SnapshotFolder, SnapshotSource, read_existing
 from boutbook.sources.store import TableStore, Version
@@ -19,10 +22,24 @@ from boutbook.sources.store import TableStore, Version
 _ATHLETE_COLUMNS = list(column_types(LIVE["athlete"]))
 
 
+def _remove(store: TableStore, version: Version, removals: Mapping[str, Removal]) -> Version:
+    """Publish the tables without some rows. If they hold none of those, the version stays."""
+    revisions = {
+        name: partial(revise_table, store, name, version.stored[name], removal)
+        for name, removal in removals.items()
+    }
+    revised = version.stored | run_together(store.spark, revisions)
+    return version if revised == version.stored else store.amend(version, revised)
+
+
 def apply_deletions(live: TableStore, requests: DataFrame) -> Version:
-    """Publish the live tables without the requested athletes and matches."""
+    """Publish the live tables without the requested athletes and matches.
+
+    Only the files that hold such a row are written again; ``TableStore.unreferenced_paths`` then
+    lists the old ones.
+    """
     version = live.current()
-    return live.amend(version, delete_with_cascade(version.tables(), requests).by_name())
+    return _remove(live, version, cascading_removals(version.tables(), requests))
 
 
 def erase_from_snapshots(
@@ -31,22 +48,38 @@ def erase_from_snapshots(
     """Publish each snapshot that the requests touch without those rows, and return their names.
 
     ``athlete`` is the live table that the requests' ids refer to, so this comes before
-    ``apply_deletions``. The rows stay in the files of earlier versions, which each snapshot's
-    ``TableStore.unreferenced_paths`` lists.
+    ``apply_deletions``. The rows stay in the files of earlier versions, which
+    ``SnapshotFolder.unreferenced_paths`` lists.
     """
     erasure = Erasure.requested(requests, athlete)
 
     def erase(name: str) -> bool:
         store = snapshots.store(name)
         version = store.current()
-        if touched := erasure.touches(version.tables()):
-            store.amend(version, erasure.apply(version.tables()).by_name())
-        return touched
+        return _remove(store, version, erasure.removals(version.tables())) != version
 
     done = run_together(snapshots.spark, {name: partial(erase, name) for name in snapshots.names()})
     return [name for name, touched in done.items() if touched]
 
 
+def complete_matches(live: TableStore, page_rows: DataFrame) -> Version:
+    """Give one-sided matches their second performance, from the sound rows of the stored pages.
+
+    The new rows are appended, so no stored one is written again. Beside the tables, ``completions``
+    has the ``outcome`` for the ``id`` of each lone performance, and 'added' for each new one.
+    """
+    version = live.current()
+    tables = version.tables()
+    judged = materialize(judge_lone_performances(tables, page_rows))
+    added = missing_sides(judged, (tables.performance.agg(F.max("id")).first()[0] or 0) + 1)
+    outcomes = judged.select("id", "outcome").union(added.select("id", F.lit("added")))
+    changes = {"completions": outcomes}
+    if not added.isEmpty():
+        stored = version.stored["performance"]
+        changes["performance"] = revise_table(live, "performance", stored, additions=added)
+    return live.amend(version, changes)
+
+
 def fold_duplicate_profiles(live: TableStore) -> Version:
     """Publish the live tables with one athlete per profile; ``folded_ids`` maps the others."""
     version = live.current()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from boutbook.errors import LoadRefused
 from boutbook.plans import load, maintain
 from boutbook.plans.migrate import FIRST_SCHEMAS, migrate
+from boutbook.queries.pages import stored_site
 from boutbook.schemas import LIVE
 from boutbook.sources.catalog import live_tables, read_table, snapshot_archive, trial_store
 from boutbook.sources.csv_tables import read_csv_tables, write_csv_tables
@@ -129,6 +130,13 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked(maintain.apply_deletions(trial_store(spark, data_dir), requests))
 
 
+def complete_one_sided_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All performances after one-sided matches got the side that a stored page implies."""
+    rows = stored_site(spark, data_dir).rows()
+    version = maintain.complete_matches(trial_store(spark, data_dir), rows)
+    return version.read("performance").join(version.read("completions"), "id", "left")
+
+
 def merge_duplicate_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold athletes who share a profile into one, and repair their performances."""
     return stacked(maintain.fold_duplicate_profiles(trial_store(spark, data_dir)))

@@ -11,6 +11,7 @@ from boutbook.queries.common_sql import (
     VALUES,
     accepted,
     integer,
+    page_rows,
     stacked,
 )
 
@@ -129,3 +130,31 @@ altered AS (
         lag(row({VALUES})) OVER (PARTITION BY id ORDER BY snapshot NULLS FIRST))
 SELECT id, {VALUES}, snapshot AS changed_in FROM altered
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot DESC NULLS LAST) = 1"""
+
+COMPLETE_ONE_SIDED_MATCHES = f"""
+WITH listing AS (
+    SELECT DISTINCT url, {integer("r.match_id")} AS match_id, opponent_url,
+           if(opponent_url IS NULL, opponent_name, NULL) AS opponent_name
+    FROM {page_rows()} r WHERE error IS NULL),
+lone AS (
+    FROM db_performance WHERE match_id IN (SELECT id FROM db_match)
+    QUALIFY count(*) OVER (PARTITION BY match_id) = 1),
+listed AS (
+    SELECT p.id, p.match_id, p.result, a.url AS own_url, count(l.url) AS opponents,
+           max(opponent_url) AS link, max(opponent_name) AS shown
+    FROM lone p LEFT JOIN db_athlete a ON a.id = p.athlete_id AND a.url <> ''
+    LEFT JOIN listing l ON l.url = a.url AND l.match_id = p.match_id GROUP BY ALL),
+fitted AS (
+    SELECT *, coalesce(
+        (SELECT max(a.id) FROM db_athlete a WHERE a.url = link),
+        (SELECT max(a.id) FROM db_athlete a WHERE a.name = shown AND coalesce(a.url, '') = '')
+    ) AS fitting FROM listed),
+judged AS MATERIALIZED (
+    SELECT *, CASE WHEN opponents = 0 THEN 'not_listed' WHEN opponents > 1 THEN 'ambiguous'
+                   WHEN link = own_url THEN 'self' WHEN fitting IS NULL THEN 'no_athlete'
+                   ELSE 'completed' END AS outcome FROM fitted)
+SELECT p.*, outcome FROM db_performance p LEFT JOIN judged USING (id)
+UNION ALL
+SELECT (SELECT max(id) FROM db_performance) + row_number() OVER (ORDER BY match_id), fitting,
+       match_id, CASE result WHEN 'W' THEN 'L' WHEN 'L' THEN 'W' ELSE 'D' END, 'added'
+FROM judged WHERE outcome = 'completed'"""

@@ -23,9 +23,13 @@ FINISH_WIN = "result <=> 'W' AND finish IS NOT FALSE"
 
 
 def with_match(tables: Tables, *columns: str | Column) -> DataFrame:
-    """The performances whose match exists, with the given columns of that match."""
+    """The performances whose match exists, with the given columns of that match.
+
+    Tables that a load has put in buckets are joined in place. For others, adaptive execution splits
+    a hot match id, provided that the next step doesn't group by it.
+    """
     match = tables.match.select(F.col("id").alias("match_id"), *columns)
-    return skew_join(tables.performance, match, "match_id")
+    return tables.performance.join(match, "match_id")
 
 
 def profiled_athletes(athlete: DataFrame) -> DataFrame:

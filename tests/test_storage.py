@@ -19,7 +19,7 @@ from boutbook.sources.catalog import live_tables, read_table, snapshot_archive,
 from boutbook.sources.scratch import CHECKPOINT_SETTING, scratch_folder
 from boutbook.sources.snapshots import SnapshotFolder
 from boutbook.sources.store import TableStore
-from tests.support.frames import assert_matches_sql, bag, frame, rows, snapshot
+from tests.support.frames import assert_matches_sql, bag, frame, live, rows, snapshot
 
 
 @pytest.fixture
@@ -144,6 +144,25 @@ def test_repairs_change_nothing_the_second_time(spark, awkward_dir):
     assert folded and all(removed < surviving for removed, surviving in folded)
 
 
+def test_lone_performances_get_each_outcome_and_a_second_run_adds_nothing(spark, store):
+    athletes = [(1, "Ada", "", "/a"), (2, "Bo", "", "/b"), (3, "Bo", "", "/b"), (4, "Cy", "", None)]
+    sides = [(1, match_id, "W") for match_id in range(1, 7)] + [(1, 0, None), (1, 99, "W")]
+    first = store.publish(live(spark, athletes, [(n,) for n in range(7)], sides).by_name())
+    listed = [("00", "Cy", None), ("1", "Bo", "/b"), (" 1", "B.", "/b"), ("2", "Bo", "/b")]
+    listed += [("2", "Cy", None), ("3", "Ada", "/a"), ("4", "Bo", None), ("99", "Cy", None)]
+    schema = "url string, match_id string, opponent_name string, opponent_url string"
+    page_rows = frame(spark, schema, [("/b", "5", "Ada", "/a"), *(("/a", *row) for row in listed)])
+    version = maintain.complete_matches(store, page_rows)
+    outcomes = "completed ambiguous self no_athlete not_listed not_listed completed".split()
+    expected = [*enumerate(outcomes, 1), (9, "added"), (10, "added")]
+    assert sorted(rows(version.read("completions"))) == expected
+    added = bag(version.read("performance")) - bag(first.read("performance"))
+    assert added == bag([(9, 4, 0, "D"), (10, 3, 1, "L")])
+    assert version.stored["performance"].paths[0] == first.stored["performance"].paths[0]
+    again = maintain.complete_matches(store, page_rows)
+    assert again.stored["performance"] == version.stored["performance"]
+
+
 def test_merging_matches_goes_on_with_the_first_snapshot_not_merged(spark, awkward_dir):
     store, archive = trial_store(spark, awkward_dir), snapshot_archive(spark, awkward_dir)
     maintain.merge_snapshot_matches(archive, [loads.MARCH, loads.MARCH], store)
