@@ -129,6 +129,11 @@ def migrate(
     return version
 
 
+def drop_tables(store: TableStore) -> Version:
+    """Go straight to version 0, without rewriting anything on the way down."""
+    return store.publish({}, {"schema_version": 0})
+
+
 def flag_url_conflicts(version: Version) -> DataFrame:
     """The athletes of an upgraded store with ``url_conflict``: whether their url was left out."""
     conflicts = version.read("url_conflicts").selectExpr("athlete_id AS id", "true AS url_conflict")
