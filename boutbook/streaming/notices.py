@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boutbook.errors import LoadRefused, UnfinishedSnapshot
-from boutbook.plans.load import checked_tables
-from boutbook.sources.snapshots import SnapshotSource
-from boutbook.sources.store import TableStore
+from boutbook.plans.load import checked_tables, write_live_tables, write_sound_part
+from boutbook.sources.snapshots import (
+    PlainSnapshots,
+    SnapshotFolder,
+    SnapshotSource,
+    read_existing,
+)
+from boutbook.sources.store import StoredTable, TableStore, Version
 from boutbook.streaming.job import start_stream
-from boutbook.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -21,15 +25,43 @@ _NAME = "coalesce(snapshot, '')"
 _RECENCY = "array(unix_micros(finished_at), event_id)"
 
 
-def _tables_for(source: SnapshotSource, name: str | None) -> Tables:
+def finish_notices(snapshots: SnapshotFolder | PlainSnapshots) -> DataFrame:
+    """The finish marks that extracts leave in a folder, as a stream of notices.
+
+    A snapshot that is repaired later keeps its time, and so is not announced as a new one.
+    """
+    marks = snapshots.spark.readStream.schema("notes struct<snapshot: string, finished_at: bigint>")
+    notes = marks.json(snapshots.finish_marks).select("notes.*").where("finished_at IS NOT NULL")
+    time = "timestamp_micros(finished_at) AS finished_at"
+    return notes.selectExpr("xxhash64(snapshot, finished_at) AS event_id", "snapshot", time)
+
+
+def loaded_snapshots(version: Version) -> list[str]:
+    """The snapshots that notices have made live, in order, since the last load by hand."""
+    return version.notes.get("loads", [])
+
+
+def _written(
+    source: SnapshotSource, name: str | None, live: TableStore, lenient: bool
+) -> dict[str, StoredTable]:
     if not name:
         raise LoadRefused("", {"missing_name": 1})
     try:
-        return checked_tables(source.read(name), name)
+        if lenient:
+            return write_sound_part(read_existing(source, name), live)
+        return write_live_tables(checked_tables(source.read(name), name), live)
     except UnfinishedSnapshot as error:
         raise LoadRefused(name, {"unfinished_snapshot": 1}) from error
 
 
+def _live_recency(source: SnapshotSource, version: Version) -> list[int] | None:
+    """When the live snapshot was finished. For one that was loaded by hand, its folder knows."""
+    if "notice" in version.notes or not isinstance(source, SnapshotFolder):
+        return version.notes.get("notice")
+    finished_at = source.store(version.notes.get("source", "")).current().notes.get("finished_at")
+    return finished_at and [finished_at, 2**63 - 1]
+
+
 def _newer_than(recency: list[int] | None) -> Column:
     if recency is None:
         return F.lit(True)
@@ -47,21 +79,26 @@ def _newest_first(notices: DataFrame) -> list[Row]:
     return sorted(latest.collect(), key=lambda row: row.recency, reverse=True)
 
 
-def apply_notices(source: SnapshotSource, live: TableStore, notices: DataFrame) -> None:
+def apply_notices(
+    source: SnapshotSource, live: TableStore, notices: DataFrame, lenient: bool = False
+) -> None:
     """Publish the newest acceptable snapshot that some notices name.
 
     Notices are tried from the newest back, so no snapshot is loaded only to be replaced at once.
     Those tried in vain are added to the table ``refused_notices``. The accepted one is noted with
-    the tables, so a notice that comes again, or is replayed after a restart, does nothing.
+    the tables, so a notice that comes again, or is replayed after a restart, does nothing. A
+    ``lenient`` load accepts any finished snapshot, even an empty one, and quarantines its faults.
     """
     version = live.current()
     tables, notes, reasons, refusals = version.stored, version.notes, {}, {}
     if REFUSED in version.stored:
         refusals[REFUSED] = version.stored[REFUSED]
         notices = notices.join(version.read(REFUSED), "event_id", "left_anti")
-    for name, recency in _newest_first(notices.where(_newer_than(notes.get("notice")))):
+    notices = notices.where(_newer_than(_live_recency(source, version)))
+    for name, recency in _newest_first(notices):
         try:
-            tables, notes = _tables_for(source, name).by_name(), {"source": name, "notice": recency}
+            tables = _written(source, name, live, lenient)
+            notes = {"source": name, "notice": recency, "loads": [*loaded_snapshots(version), name]}
             break
         except LoadRefused as refusal:
             log.warning("%s", refusal)
@@ -74,11 +111,25 @@ def apply_notices(source: SnapshotSource, live: TableStore, notices: DataFrame)
 
 
 def follow_notices(
-    notices: DataFrame, source: SnapshotSource, live: TableStore, interval: str | None = None
+    notices: DataFrame,
+    source: SnapshotSource,
+    live: TableStore,
+    interval: str | None = None,
+    lenient: bool = False,
 ) -> StreamingQuery:
     """Keep the newest valid snapshot live, whatever the order in which notices arrive."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_notices(source, live, batch)
+        apply_notices(source, live, batch, lenient)
 
     return start_stream(notices, on_batch, f"{live.root}/checkpoint", interval)
+
+
+def follow_extracts(
+    snapshots: SnapshotFolder | PlainSnapshots,
+    live: TableStore,
+    interval: str | None = None,
+    lenient: bool = True,
+) -> StreamingQuery:
+    """Keep live the newest snapshot that any extract has finished in a folder."""
+    return follow_notices(finish_notices(snapshots), snapshots, live, interval, lenient)
