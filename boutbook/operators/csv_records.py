@@ -29,6 +29,17 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def bind_headers(files: DataFrame) -> DataFrame:
+    """Replace each file's ``header`` by ``positions``: the field that each snapshot column is in.
+
+    That is -1 for a column which the file lacks, and null altogether if the header is unusable.
+    """
+    found = ", ".join(f"int(array_position(header, '{column}')) - 1" for column in _ALL_COLUMNS)
+    positions = F.when(_is_sound_header("header"), F.expr(f"array({found})"))
+    named = files.withColumn("header", _once(split_fields(F.col("header"))))
+    return named.withColumn("positions", positions).drop("header")
+
+
 def split_files(files: DataFrame) -> DataFrame:
     """The records of files that are held in a table, as ``path``, ``table_name`` and ``content``.
 
@@ -36,9 +47,9 @@ def split_files(files: DataFrame) -> DataFrame:
     """
     listed = files.select("path", "table_name", split_records(F.col("content")).alias("records"))
     headed = listed.withColumns({"header": F.get("records", 0), "readable": F.lit(True)})
-    records = "posexplode(IF(header IS NULL, array(''), records)) AS (record_no, record)"
+    records = "posexplode(IF(size(records) = 0, array(''), records)) AS (record_no, record)"
     # Files differ widely in size, so their records are shared out before the costlier work.
-    return headed.selectExpr("* EXCEPT (records)", records).hint("rebalance")
+    return bind_headers(headed).selectExpr("* EXCEPT (records)", records).hint("rebalance")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -47,25 +58,18 @@ def parse_records(records: DataFrame) -> DataFrame:
     A row has its ``record_no`` from 1, a text column for every snapshot column, and a ``reason`` if
     it is faulty. A file with an unusable header or encoding gives the single record 0.
     """
-    headers = (
-        records.where("record_no = 0")
-        .select("path", "table_name", _once(split_fields(F.col("header"))).alias("header"))
-        .select("path", "header", _is_sound_header("header").alias("sound_header"))
-    )
-    records = skew_join(records.drop("header"), headers, "path").where(
-        "(record_no > 0) = (sound_header AND readable)"
-    )
+    records = records.where("(record_no > 0) = (positions IS NOT NULL AND readable)")
     named = records.withColumn("fields", _once(split_fields(F.col("record")))).selectExpr(
-        "*", *(f"get(fields, int(array_position(header, '{c}')) - 1) AS {c}" for c in _ALL_COLUMNS)
+        "*", *(f"get(fields, positions[{n}]) AS {name}" for n, name in enumerate(_ALL_COLUMNS))
     )
     bad_number = is_bad_id("id") | is_bad_id("match_id") | is_bad_id("athlete_id")
     missing = """table_name <> 'performance' AND id IS NULL
                  OR table_name = 'athlete' AND name IS NULL"""
     reason = (
         F.when(~F.col("readable"), "bad_encoding")
-        .when(~F.col("sound_header"), "bad_header")
+        .when(F.isnull("positions"), "bad_header")
         .when(F.col("record") == BROKEN_RECORD, "bad_quoting")
-        .when(F.expr("size(fields) > size(header)"), "extra_fields")
+        .when(F.expr("size(fields) > array_max(positions) + 1"), "extra_fields")
         .when(bad_number | is_bad_year("year"), "bad_number")
         .when(F.expr(missing), "missing_value")
     )

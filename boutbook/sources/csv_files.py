@@ -3,40 +3,73 @@
 A line break inside quotes ends no record, so a task that starts in mid-file cannot tell where
 records begin. It therefore counts them both ways: as if its split began inside quotes, and as if it
 did not. The running total of quotes over a file's splits then says which count holds.
+
+Lines stay where they are read. Only one row of totals per split is shuffled, and the lines of those
+records that have several.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutbook.functions.csv_text import BROKEN_RECORD, is_record
+from boutbook.operators.csv_records import bind_headers
 from boutbook.operators.skew import skew_join
 from boutbook.sources.loose_files import listed_paths
-from boutbook.sources.scratch import materialize
+from boutbook.sources.scratch import materialize, materialize_measured
 from boutbook.tables import TABLE_NAMES, union_all
 
+# Notes on up to this many splits, or 128 TB in splits of the usual size, are sent to the lines.
+MAX_BROADCAST_SPLITS = 1_000_000
+
 _TABLE_OF_PATH = rf"^.*/({'|'.join(TABLE_NAMES)})(?:(?:\.csv)?/[^/]*)?\.csv$"
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    """Each line, with running counts within its ``split``. The scan drops a byte order mark."""
-    so_far = "OVER (PARTITION BY path, split ORDER BY place ROWS UNBOUNDED PRECEDING)"
-    written = r"line NOT IN ('', '\r')"
-    return (
-        files.selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS split",
-            "_metadata.file_size AS file_size",
-            "monotonically_increasing_id() AS place",
-            "value AS line",
-            """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
-        )
-        .selectExpr("*", f"(sum(quotes) {so_far} - quotes) % 2 = 1 AS odd")
-        .selectExpr(
-            "*",
-            f"count_if({written} AND NOT odd) {so_far} AS starts_if_closed",
-            f"count_if({written} AND odd) {so_far} AS starts_if_open",
-        )
+    """Each line, with running counts within its ``split``. The scan drops a byte order mark.
+
+    A split's lines arrive in order, but a window would shuffle and sort them to rely on that.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_split, reached = None, {}
+        for batch in batches:
+            splits = np.asarray(batch["split_key"])
+            opens = np.r_[splits[0] != last_split, splits[1:] != splits[:-1]]
+
+            def running(name: str, values: np.ndarray) -> np.ndarray:
+                totals = reached.get(name, 0) + np.cumsum(values, dtype=np.int64)
+                totals -= np.maximum.accumulate((totals - values) * opens)
+                reached[name] = totals[-1]
+                return totals
+
+            quotes, written = np.asarray(batch["quotes"]), np.asarray(batch["written"])
+            odd = (running("quotes", quotes) - quotes) % 2 == 1
+            counted = {
+                "place": np.ones_like(odd),
+                "starts_if_closed": written & ~odd,
+                "starts_if_open": written & odd,
+            }
+            batch, last_split = batch.append_column("odd", pa.array(odd)), splits[-1]
+            for name, values in counted.items():
+                batch = batch.append_column(name, pa.array(running(name, values)))
+            yield batch
+
+    lines = files.selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split",
+        "_metadata.file_size AS file_size",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split_key",
+        "binary(value) AS line",
+        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
+        r"value NOT IN ('', '\r') AS written",
     )
+    counts = "odd boolean, place bigint, starts_if_closed bigint, starts_if_open bigint"
+    counted = lines.mapInArrow(count, f"{lines.schema.toNullable().toDDL()}, {counts}")
+    return counted.withColumn("line", F.expr("string(line)")).drop("split_key", "written")
 
 
 def _splits(lines: DataFrame) -> DataFrame:
@@ -60,9 +93,9 @@ def _splits(lines: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_lines(lines: DataFrame) -> DataFrame:
+def _numbered_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """The lines of each record, with its ``record_no`` and whether they break its quoting."""
-    placed = skew_join(lines, _splits(lines), ["path", "split"]).selectExpr(
+    placed = skew_join(lines, splits, ["path", "split"]).selectExpr(
         "*",
         "open <> odd AS continues",
         "(open <> odd) <> (quotes % 2 = 1) AS goes_on",
@@ -94,22 +127,28 @@ def _numbered_lines(lines: DataFrame) -> DataFrame:
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the files ``<table>.csv``, ``<table>/*.csv`` and ``<table>.csv/*.csv``.
 
-    Gives ``path``, ``table_name``, the file's ``header``, whether it is ``readable`` as UTF-8, and
-    the ``record_no`` and text of each ``record``. Every file, even an empty one, has a record 0,
-    and an unreadable file has no other. Broken quoting ends a file with ``BROKEN_RECORD``.
+    Gives ``path``, ``table_name``, the ``positions`` of the file's columns, whether it is
+    ``readable`` as UTF-8, and the ``record_no`` and text of each ``record``. Every file, even an
+    empty one, has a record 0, and an unreadable file has no other. Broken quoting ends a file with
+    ``BROKEN_RECORD``.
     """
     files = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    lines = _numbered_lines(materialize(_lines(files)))
+    lines, counted = materialize_measured(_lines(files), splits=F.expr("count_if(place = 1)"))
+
+    def sent(notes: DataFrame) -> DataFrame:
+        notes = materialize(notes)
+        return F.broadcast(notes) if counted["splits"] <= MAX_BROADCAST_SPLITS else notes
+
+    lines = _numbered_lines(lines, sent(_splits(lines)))
     summaries = lines.groupBy("path").agg(
         F.expr("max(IF(record_no = 0 AND whole AND NOT broken, part.line, NULL)) AS header"),
         F.expr("bool_and(readable) AS readable"),
         F.expr("min(IF(broken, record_no, NULL)) AS broken_at"),
     )
     described = listed_paths(files).join(summaries, "path", "left").fillna({"readable": True})
-    described = materialize(
-        described.withColumn("table_name", F.regexp_extract("path", _TABLE_OF_PATH, 1))
-    )
-    key = ["path", "table_name", "header", "readable", "record_no"]
+    table_name = F.regexp_extract("path", _TABLE_OF_PATH, 1)
+    described = sent(bind_headers(described.withColumn("table_name", table_name)))
+    key = ["path", "table_name", "positions", "readable", "record_no"]
     sound = skew_join(lines.drop("readable"), described, "path").where(
         "readable AND record_no > 0 AND coalesce(record_no < broken_at, true)"
     )

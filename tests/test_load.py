@@ -24,12 +24,15 @@ from boutbook.sources.snapshots import PlainSnapshots, SnapshotFolder
 from boutbook.sources.store import TableStore
 from tests.support import by_hand
 from tests.support.frames import (
+    NO_BROADCAST,
     assert_matches_sql,
     bag,
     configured,
+    executed_plans,
     frame,
     live,
     rows,
+    shuffled_columns,
     snapshot,
     sql_rows,
 )
@@ -218,12 +221,20 @@ def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path)
     texts = [*TRICKY_TEXT, *all_texts('a,"\r\n', 3), "\n" * 3000]
     records = ['{},"{}"'.format(n, text.replace('"', '""')) for n, text in enumerate(texts)]
     folder = deliver(tmp_path, {"athlete.csv": "\r\n\n".join(["id,name", *records])})
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "331"}):
+    small = {"files.maxPartitionBytes": "331", "execution.arrow.maxRecordsPerBatch": "7"}
+    with configured(spark, {f"spark.sql.{name}": value for name, value in small.items()}):
         assert spark.read.text(folder).rdd.getNumPartitions() > 20
         found = read_csv_records(spark, folder).where("record_no > 0")
     assert sorted(rows(found.select("record_no", "record"))) == list(enumerate(records, 1))
 
 
+def test_only_the_lines_of_records_with_several_are_shuffled(spark, tmp_path):
+    with configured(spark, NO_BROADCAST), executed_plans(spark) as plans:
+        assert len(rows(parse_records(read_csv_records(spark, deliver(tmp_path, DELIVERY))))) == 7
+    shuffled = " ".join(shuffled_columns(*plans))
+    assert shuffled and not any(f"{text}#" in shuffled for text in ("line", "record", "part"))
+
+
 def test_files_read_in_splits_have_the_faults_found_by_hand(spark, awkward_dir, tmp_path):
     given = sql_rows(awkward_dir, "SELECT table_name, content FROM csv_files")
     given += [("athlete", f"id,name\n{text}") for text in all_texts('1,"\r\n', 3)]
