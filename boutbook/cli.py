@@ -9,14 +9,16 @@ from pyspark.sql import SparkSession
 
 from boutbook.errors import BoutbookError
 from boutbook.operators.extraction import Site
-from boutbook.plans import extract, load, migrate, refresh
+from boutbook.plans import downloads, extract, load, maintain, migrate, refresh
 from boutbook.reports import charts, records, submissions
 from boutbook.session import build_session
 from boutbook.sources.catalog import read_table
 from boutbook.sources.csv_tables import write_csv_tables
 from boutbook.sources.database import Database
+from boutbook.sources.named_tables import NamedTables
 from boutbook.sources.snapshots import PlainSnapshots, SnapshotFolder, snapshot_name
 from boutbook.sources.store import TableStore
+from boutbook.streaming.notices import follow_extracts
 
 _REPORTS = {
     "records": lambda tables, args: records.athlete_records(tables, args.strict),
@@ -27,14 +29,29 @@ _REPORTS = {
 
 
 def _site(spark: SparkSession, args: Namespace) -> extract.StoredSite:
-    tables = (read_table(spark, args.pages, name) for name in ("roster_pages", "athlete_pages"))
-    return extract.StoredSite(*tables, Site(args.base_url))
+    roster_pages = read_table(spark, args.pages, "roster_pages")
+    if args.decoded:
+        fetches = TableStore(spark, args.decoded).current().read("athlete_pages")
+    else:
+        fetches = read_table(spark, args.pages, "athlete_pages")
+    return extract.StoredSite(roster_pages, fetches, Site(args.base_url))
+
+
+def _live(spark: SparkSession, args: Namespace, root: str | None = None) -> TableStore:
+    root = root or args.live
+    return NamedTables(spark, root, args.namespace) if args.namespace else TableStore(spark, root)
 
 
 def _snapshots(spark: SparkSession, args: Namespace) -> PlainSnapshots | SnapshotFolder:
     return (PlainSnapshots if args.plain else SnapshotFolder)(spark, args.snapshots)
 
 
+def _decode(spark: SparkSession, args: Namespace) -> None:
+    """Decode saved pages into a download log, and print how many could not be read."""
+    version = downloads.decode_downloads(args.saved, TableStore(spark, args.decoded))
+    print("undecodable pages:", version.read("undecodable").count())
+
+
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Crawl the stored pages into a Parquet snapshot and print its name."""
     site, snapshots = _site(spark, args), _snapshots(spark, args)
@@ -56,7 +73,7 @@ def _extract_csv(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace the live tables with a snapshot."""
     job = load.load_with_quarantine if args.quarantine else load.load_snapshot
-    job(_snapshots(spark, args), args.snapshot, TableStore(spark, args.live))
+    job(_snapshots(spark, args), args.snapshot, _live(spark, args))
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
@@ -64,7 +81,7 @@ def _load_csv(spark: SparkSession, args: Namespace) -> None:
     if args.tables.startswith("jdbc:"):
         load.load_csv_into_database(args.csv, Database(spark, args.tables))
     else:
-        load.load_csv(args.csv, TableStore(spark, args.tables))
+        load.load_csv(args.csv, _live(spark, args, args.tables))
 
 
 def _load_database(spark: SparkSession, args: Namespace) -> None:
@@ -77,14 +94,40 @@ def _load_database(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Extract, load, and publish the athlete report beside the live tables."""
-    places = (SnapshotFolder(spark, args.snapshots), TableStore(spark, args.live))
+    places = (SnapshotFolder(spark, args.snapshots), _live(spark, args))
     options = (args.run_date or date.today(), args.name, args.cap, args.strict)
     refresh.refresh(_site(spark, args), *places, *options)
 
 
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Make live the newest snapshot that an extract has finished, once or at every interval."""
+    places = (_snapshots(spark, args), _live(spark, args))
+    follow_extracts(*places, args.interval, lenient=not args.strict).awaitTermination()
+
+
+def _complete(spark: SparkSession, args: Namespace) -> None:
+    """Give one-sided live matches the performance that the stored pages imply."""
+    maintain.complete_matches(_live(spark, args), _site(spark, args).rows())
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove athletes and matches everywhere, and print the paths that are then out of use."""
+    snapshots, live = SnapshotFolder(spark, args.snapshots), _live(spark, args)
+    requests = read_table(spark, args.requests, "delete_requests")
+    maintain.erase_from_snapshots(snapshots, requests, live.current().read("athlete"))
+    maintain.apply_deletions(live, requests)
+    print(*snapshots.unreferenced_paths(), *live.unreferenced_paths(), sep="\n")
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Write the result of a query on <namespace>.athlete, .match and .performance."""
+    _live(spark, args)
+    spark.sql(args.query).write.parquet(args.output)
+
+
 def _migrate(spark: SparkSession, args: Namespace) -> None:
     """Move the live tables to another schema version."""
-    migrate.migrate(TableStore(spark, args.live), args.to, args.strict)
+    migrate.migrate(_live(spark, args), args.to, args.strict)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -106,6 +149,14 @@ _ARGUMENTS = {
     "report": {"choices": list(_REPORTS)},
     "tables": {"help": "folder of the live tables, or a JDBC URL"},
     "output": {"help": "new folder for the report, as Parquet"},
+    "saved": {"help": "folder of pages saved as <percent-encoded url>.html"},
+    "decoded": {"help": "folder for the decoded download log"},
+    "requests": {"help": "folder with delete_requests.parquet"},
+    "namespace": {"help": "namespace of the SQL catalog in which the live tables are named"},
+    "query": {"help": "the SQL text"},
+    "--decoded": {"help": "take the download log from this folder, which `decode` has filled"},
+    "--interval": {"help": "keep running, and look this often, such as '10 minutes'"},
+    "--namespace": {"help": "also name the live tables in this namespace of the SQL catalog"},
     "--base-url": {"default": Site.base_url, "help": "address that links are relative to"},
     "--cap": {"type": int, "help": "read the pages of only this many athletes"},
     "--csv": {"help": "also write the tables as CSV into this folder"},
@@ -119,15 +170,20 @@ _ARGUMENTS = {
     "--to": {"type": int, "default": migrate.LATEST, "choices": range(migrate.LATEST + 1)},
 }
 
-_CRAWL = "--base-url --cap --strict"
+_CRAWL = "--decoded --base-url --cap --strict"
 _JOBS = {
+    "decode": (_decode, "saved decoded"),
     "extract": (_extract, f"pages snapshots --name --run-date --plain --csv {_CRAWL}"),
     "extract-csv": (_extract_csv, f"pages csv {_CRAWL}"),
-    "load": (_load, "snapshots snapshot live --plain --quarantine"),
-    "load-csv": (_load_csv, "csv tables"),
+    "load": (_load, "snapshots snapshot live --plain --quarantine --namespace"),
+    "load-csv": (_load_csv, "csv tables --namespace"),
     "load-database": (_load_database, "snapshots snapshot url --plain --rejects"),
-    "refresh": (_refresh, f"pages snapshots live --name --run-date {_CRAWL}"),
-    "migrate": (_migrate, "live --to --strict"),
+    "follow": (_follow, "snapshots live --plain --strict --interval --namespace"),
+    "refresh": (_refresh, f"pages snapshots live --name --run-date --namespace {_CRAWL}"),
+    "complete": (_complete, "pages live --decoded --base-url --namespace"),
+    "erase": (_erase, "requests snapshots live --namespace"),
+    "migrate": (_migrate, "live --to --strict --namespace"),
+    "sql": (_sql, "live namespace query output"),
     "report": (_report, "report tables output --method --strict"),
 }
 

@@ -1,11 +1,14 @@
 """The jobs, driven as an operator would."""
 
+from urllib.parse import quote
+
 from boutbook.cli import main
 from boutbook.plans.refresh import REPORT
 from boutbook.sources.database import embedded_database
 from boutbook.sources.store import TableStore
 from tests.support.frames import rows
 from tests.support.made_up import (
+    SITE,
     START,
     opponent_cell,
     record_page,
@@ -47,6 +50,31 @@ def test_every_route_from_pages_to_the_report_agrees(spark, tmp_path, capsys):
     assert reported == [("First Last", 1, 2, 0, 3, 66.67, 0.0)] * 5
 
 
+def test_saved_bytes_reach_plain_sql_through_separate_jobs(spark, tmp_path, capsys):
+    tables = {
+        "roster_pages": [(1, "/roster", roster_page(roster_row("/a")))],
+        "delete_requests": [(1, START, None, 2)],
+    }
+    data, saved = write_folder(tmp_path, tables), tmp_path / "saved"
+    record = record_page(*(record_row(n, opponent_cell("João", "/unread")) for n in (1, 2)))
+    saved.mkdir()
+    (saved / f"{quote(SITE + '/a', safe='')}.html").write_bytes(record.encode("utf-16"))
+    for command in (
+        "decode ./saved ./log",
+        f"extract {data} ./snapshots --decoded ./log",
+        "follow ./snapshots ./live",
+        f"complete {data} ./live --decoded ./log",
+        f"erase {data} ./snapshots ./live",
+    ):
+        assert main(command.replace("./", f"{tmp_path}/").split()) == 0
+    assert f"{tmp_path}/live/tables/match-" in capsys.readouterr().out
+    query = """SELECT name, match_id, result FROM from_cli.performance
+               JOIN from_cli.athlete a ON a.id = athlete_id"""
+    assert main(["sql", f"{tmp_path}/live", "from_cli", query, f"{tmp_path}/out"]) == 0
+    found = sorted(rows(spark.read.parquet(f"{tmp_path}/out")))
+    assert found == [("First Last", 1, "W"), ("João", 1, "L")]
+
+
 def test_a_job_that_declines_says_why(spark, tmp_path, capsys):
     assert main(["load", str(tmp_path), "absent", str(tmp_path / "live")]) == 1
     assert "no finished snapshot 'absent'" in capsys.readouterr().err
