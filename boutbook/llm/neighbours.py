@@ -2,18 +2,20 @@
 
 A vector is represented by the order in which it ranks a fixed set of pivots, and is posted in the
 inverted files of its first few. Near vectors rank the pivots alike. A query therefore visits the
-files of its own nearest pivots, ranks their entries by Spearman's footrule (how far the pivots have
-moved between the two orders), and computes the true inner product only for the best of them.
+files of its own nearest pivots and ranks their entries by Spearman's footrule: how far the pivots
+have moved between the two orders. The files hold no vectors. Only the query's shortlist, its best
+distinct entries from all files together, is looked up and scored by the true inner product.
 
 Entries are ordered as seen from their common centre. Subtracting it lowers all scores of a query
 alike, so the neighbours stay the same, while vectors that lie in a narrow cone spread out.
 
-How many files a query must visit depends on how clustered the vectors are, so that is measured: a
-sample of the queries is answered by brute force first.
+How many files a query must visit, and how long its shortlist must be, depends on how clustered the
+vectors are, so both are measured: a sample of the queries is answered by brute force first.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 from math import ceil, isqrt
 
 import numpy as np
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from boutbook.llm import arrays
 from boutbook.llm.arrays import Batches
-from boutbook.llm.stages import store
+from boutbook.llm.stages import store, store_measured
 
 # A file's entries, and the queries that visit it, meet in blocks of about this many.
 BLOCK_ROWS = 2048
@@ -31,9 +33,12 @@ BLOCK_ROWS = 2048
 _STRIP = 128
 _REFINEMENTS = 4
 _MIN_PIVOTS, _MAX_PIVOTS = 256, 16_384
-# Entries whose estimate is within this share of the k-th best are too close to call by footrule.
-_NEAR_TIE = 0.03
-_FOUND = "query_id bigint, vec_id bigint, score double"
+# Each wave of a search meets this many times the postings of those before it.
+_WAVE_GROWTH = 16
+# Candidates compare by ``cost``, lower first, and then by id. The ``lot`` tells an entry's block.
+_CANDIDATE = np.dtype([("cost", "<f8"), ("vec_id", "<i8"), ("lot", "<i4")])
+_LISTED = "vec_id bigint, candidates binary"
+_FOUND = "query_id bigint, rank int, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -68,6 +73,14 @@ class PermutationIndex:
     entries: DataFrame
 
 
+@dataclass(frozen=True)
+class Effort:
+    """A query visits ``probes`` files, and scores a ``shortlist`` of their entries exactly."""
+
+    probes: int
+    shortlist: int
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding")
@@ -133,13 +146,16 @@ def _permuted(
 ) -> DataFrame:
     """Add the ``permutation`` of the pivots nearest to each vector's direction from ``origin``.
 
-    The first few are its ``files``: as many as ``file_counts`` says, given the full orders.
+    The first few are its ``files``: as many as ``file_counts`` says, given the full orders. Its
+    ``radius`` is the distance from the origin.
     """
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
 
     def permute(batches: Batches) -> Batches:
         for batch in _in_strips(batches):
-            order = _orders(_matrix(batch["embedding"]) - origin, shared.value).astype(np.int32)
+            centred = _matrix(batch["embedding"]) - origin
+            order = _orders(centred, shared.value).astype(np.int32)
+            batch = batch.append_column("radius", pa.array(np.hypot.reduce(centred, 1, initial=0)))
             first = order[:, :prefix].astype("<u2").ravel()
             permutation = arrays.to_binary(np.arange(len(batch) + 1) * prefix, first)
             counts = np.broadcast_to(file_counts(order), len(batch))
@@ -149,8 +165,8 @@ def _permuted(
 
     comparable = vectors.where(F.size("embedding") == pivots.shape[1])
     comparable = comparable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-    schema = f"{vectors.schema.toDDL()}, permutation binary, files array<int>"
-    return store(comparable.mapInArrow(permute, schema))
+    schema = f"{vectors.schema.toDDL()}, radius double, permutation binary, files array<int>"
+    return store(comparable.mapInArrow(permute, schema).withColumn("lot", F.hash("vec_id")))
 
 
 def build_index(vectors: DataFrame, shape: IndexShape = IndexShape()) -> PermutationIndex:
@@ -181,39 +197,97 @@ def footrule(queries: np.ndarray, nearness: np.ndarray) -> np.ndarray:
     return prefix * (prefix + 1) - 2 * agreement
 
 
-def _search_block(
-    queries: pa.Table, entries: pa.Table, centre: np.ndarray, pivots: int, k: int, share: float
-) -> Batches:
-    """The k best entries of one block for each query, among the ``share`` best by footrule."""
+def _permutations(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return arrays.from_binary(rows["permutation"], "<u2")[1].reshape(len(rows), -1)
 
-    def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        orders = arrays.from_binary(rows["permutation"], "<u2")[1].reshape(len(rows), -1)
-        return np.asarray(rows["vec_id"]), _matrix(rows["embedding"]), orders
 
-    ids, vectors, orders = unpack(entries)
+def _estimator(entries: pa.Table | pa.RecordBatch, pivots: int) -> Callable:
+    """A function from the permutations of queries to each entry's estimated cost for them."""
+    orders, radii = _permutations(entries), np.asarray(entries["radius"])
     prefix = orders.shape[1]
-    nearness = np.zeros((pivots, len(ids)), np.uint8)
-    nearness[orders, np.arange(len(ids))[:, None]] = np.arange(prefix, 0, -1)
+    nearness = np.zeros((pivots, len(orders)), np.uint8)
+    nearness[orders, np.arange(len(orders))[:, None]] = np.arange(prefix, 0, -1)
     unrelated = max(prefix * (prefix + 1) * (1 - (2 * prefix + 1) / (3 * pivots)), 1)
-    centred = vectors - centre
-    norms = np.linalg.norm(centred / (np.abs(centred).max() or 1), axis=1).astype(np.float32)
-    places = np.minimum([k, max(2 * k, ceil(share * len(ids)))], len(ids) - 1)
-
-    for strip in queries.combine_chunks().to_batches(_STRIP):
-        query_ids, query_vectors, query_orders = unpack(strip)
-        # The footrule grows like the distance between directions; longer vectors score higher.
-        distances = footrule(query_orders, nearness) / np.float32(unrelated)
-        remoteness = (distances * distances - 1) * norms
-        kth, quota = np.sort(remoteness)[:, places].T
-        chosen = remoteness <= np.maximum(quota, kth + _NEAR_TIE * np.abs(kth))[:, None]
-        found = []
-        for query_id, query, columns in zip(query_ids, query_vectors, chosen):
-            columns = np.flatnonzero(columns & (ids != query_id))
-            scores = (vectors[columns] * query).sum(axis=1)
-            best = np.lexsort([ids[columns], -scores])[:k]
-            found.append((np.full(len(best), query_id), ids[columns[best]], scores[best]))
-        columns = [np.concatenate(column) for column in zip(*found)]
-        yield pa.record_batch(columns, names=["query_id", "vec_id", "score"])
+    # The footrule grows like the distance between directions; longer vectors score higher.
+    return lambda queries: ((footrule(queries, nearness) / unrelated) ** 2 - 1) * radii
+
+
+def _up_to(costs: np.ndarray, ids: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Which entries come no later than a last candidate."""
+    return (costs < last["cost"]) | (costs == last["cost"]) & (ids <= last["vec_id"])
+
+
+def _best(candidates: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` different candidates, in order."""
+    ordered = candidates.take(np.lexsort([candidates["vec_id"], candidates["cost"]]))
+    return ordered.take(arrays.runs(ordered["vec_id"])[:-1][:count])
+
+
+def _as_candidates(entries: pa.Table) -> np.ndarray:
+    candidates = np.zeros(len(entries), _CANDIDATE)
+    candidates["vec_id"], candidates["lot"] = entries["vec_id"], entries["lot"]
+    return candidates
+
+
+def _listed(queries: pa.Table, lists: Iterable[np.ndarray]) -> pa.Table:
+    packed = pa.array([candidates.tobytes() or None for candidates in lists], pa.binary())
+    return pa.table({"vec_id": queries["vec_id"][: len(packed)], "candidates": packed}).drop_null()
+
+
+def _rank_block(pivots: int, shortlist: int, queries: pa.Table, entries: pa.Table) -> pa.Table:
+    """For each query, the entries of a block whose footrule could get them on its shortlist.
+
+    If that is full already, they must beat its ``last`` candidate.
+    """
+
+    def lists() -> Iterable[np.ndarray]:
+        estimate, known = _estimator(entries, pivots), _as_candidates(entries)
+        ids = known["vec_id"].copy()
+        for strip in queries.combine_chunks().to_batches(_STRIP):
+            rows = zip(strip["vec_id"].to_pylist(), strip["last"].to_pylist())
+            for (query_id, last), costs in zip(rows, estimate(_permutations(strip))):
+                good = _up_to(costs, ids, np.frombuffer(last, _CANDIDATE)) if last else True
+                chosen = np.flatnonzero(good & (ids != query_id))
+                candidates = known.take(chosen)
+                candidates["cost"] = costs[chosen]
+                yield _best(candidates, shortlist) if len(chosen) > shortlist else candidates
+
+    return _listed(queries, lists() if len(queries) and len(entries) else [])
+
+
+def _score_block(k: int, queries: pa.Table, entries: pa.Table) -> pa.Table:
+    """Each query's k best by inner product among its ``candidates`` (null: all) in a block."""
+
+    def lists() -> Iterable[np.ndarray]:
+        vectors, known = _matrix(entries["embedding"]), _as_candidates(entries)
+        ids = known["vec_id"].copy()
+        rows = zip(queries["vec_id"].to_pylist(), queries["candidates"].to_pylist())
+        for (query_id, named), query in zip(rows, _matrix(queries["embedding"])):
+            wanted = np.frombuffer(named, np.int64) if named else ids[ids != query_id]
+            candidates = known.take(chosen := ids.searchsorted(wanted))
+            candidates["cost"] = -(vectors[chosen] * query).sum(axis=1)
+            yield _best(candidates, k)
+
+    entries = entries.sort_by("vec_id")
+    return _listed(queries, lists() if len(queries) and len(entries) else [])
+
+
+def _merged(lists: DataFrame, count: int) -> DataFrame:
+    """Of each query's lists of ``candidates``, one with the best ``count``."""
+
+    def merge(own: pa.Table) -> pa.Table:
+        return _listed(own, [_best(arrays.from_binary(own["candidates"], _CANDIDATE)[1], count)])
+
+    return store(lists.groupBy("vec_id").applyInArrow(merge, _LISTED))
+
+
+def _meet(queries: DataFrame, entries: DataFrame, compare: Callable, *keys: str) -> DataFrame:
+    blocks = (rows.groupBy(*keys, "entry_block", "query_block") for rows in (queries, entries))
+    return next(blocks).cogroup(next(blocks)).applyInArrow(lambda a, b: compare(a, b), _LISTED)
+
+
+def _every(blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), blocks - 1))
 
 
 def _file_sizes(rows: DataFrame, pivots: int) -> np.ndarray:
@@ -228,24 +302,19 @@ def _blocks_per_file(sizes: np.ndarray, block_rows: int) -> Column:
     return F.from_json(F.lit(str(blocks)), "array<int>")[F.col("pivot")]
 
 
-def _best(found: DataFrame, k: int) -> DataFrame:
-    """Each query's first k, with their ``rank``. An entry that is found twice has one rank."""
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.dense_rank().over(nearest_first)).where(F.col("rank") <= k)
-
-
-def probes_for_recall(
-    index: PermutationIndex, queries: DataFrame, k: int, target: float = 0.98, sample: int = 128
-) -> int:
-    """How many of its nearest files hold the ``target`` share of a query's true k neighbours.
+def measure_effort(
+    index: PermutationIndex, queries: DataFrame, k: int, target: float = 0.985, sample: int = 128
+) -> Effort:
+    """The probes, and the shortlist, that each hold the ``target`` share of the true k neighbours.
 
     That is measured on ``sample`` queries, each of which is compared with every entry.
     """
     comparable = _usable(queries).where(F.size("embedding") == index.pivots.shape[1])
     if not (drawn := _sample(comparable, sample)):
-        return 1
+        return Effort(1, k)
     ids, vectors = np.asarray(drawn["vec_id"]), _matrix(drawn["embedding"])
-    visit_numbers = 1 + np.argsort(_orders(vectors, index.pivots)).astype(np.int32)
+    orders, pivots = _orders(vectors, index.pivots), len(index.pivots)
+    prefixes, visit_numbers = orders[:, : index.prefix], 1 + orders.argsort().astype(np.int16)
 
     def compare(batches: Batches) -> Batches:
         for batch in _in_strips(batches):
@@ -254,75 +323,171 @@ def probes_for_recall(
             best = np.argsort(-scores, kind="stable")[:, : k + 1]
             query, entry = np.repeat(np.arange(len(ids)), best.shape[1]), best.ravel()
             files = arrays.from_lists(batch["files"])[1].reshape(len(batch), -1)
+            found = {
+                "query": query,
+                "vec_id": np.asarray(batch["vec_id"])[entry],
+                "score": scores[query, entry],
+                "cost": _estimator(batch, pivots)(prefixes)[query, entry],
+                "probes": visit_numbers[query[:, None], files[entry]].min(axis=1),
+            }
+            yield pa.record_batch(found).filter(found["vec_id"] != ids[query])
+
+    schema = "query bigint, vec_id bigint, score double, cost double, probes short"
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    near = index.entries.mapInArrow(compare, schema).withColumn("rank", rank)
+    near = near.where(F.col("rank") <= k).toArrow().to_pandas().to_records()
+    if not len(near):
+        return Effort(1, k)
+
+    def count_rivals(batches: Batches) -> Batches:
+        """For each true neighbour, the entries that the footrule ranks no later."""
+        rivals = np.zeros(len(near), np.int64)
+        for batch in _in_strips(batches):
+            costs = _estimator(batch, pivots)(prefixes)[near["query"]]
+            rivals += _up_to(costs, np.asarray(batch["vec_id"]), near[:, None]).sum(axis=1)
+        yield pa.record_batch({"pair": np.arange(len(near)), "rivals": rivals})
+
+    counted = index.entries.mapInArrow(count_rivals, "pair bigint, rivals bigint")
+    places = counted.groupBy("pair").sum("rivals").toArrow().column(1)
+    return Effort(*(ceil(np.quantile(needs, target)) for needs in (near["probes"], places)))
+
+
+def _shortlists(
+    index: PermutationIndex, visits: DataFrame, sizes: np.ndarray, length: int, block_rows: int
+) -> DataFrame:
+    """For each query, its best ``length`` different ``candidates`` by footrule in all its files.
+
+    A query meets its postings in waves, nearest files first. The last candidate on its list so far
+    is the bar for the next wave, so only a few lists' worth leave the blocks, however many they
+    are.
+    """
+    visitors = _file_sizes(visits, len(sizes))
+    entry_blocks, query_blocks = (_blocks_per_file(n, block_rows) for n in (sizes, visitors))
+    postings = (
+        index.entries.withColumn("pivot", F.explode("files"))
+        .drop("embedding", "files")
+        .where(query_blocks > 0)
+        .withColumn("entry_block", F.pmod("lot", entry_blocks))
+        .withColumn("query_block", _every(query_blocks))
+    )
+
+    def count_earlier(batches: Batches) -> Batches:
+        for batch in batches:
+            offsets, files = arrays.from_lists(batch["files"])
+            reached = arrays.offsets_of(sizes[files])
+            earlier = reached[:-1] - np.repeat(reached[offsets[:-1]], np.diff(offsets))
+            yield batch.append_column("earlier", arrays.to_lists(offsets, earlier))
+
+    visits = visits.select("vec_id", "lot", "permutation", "files")
+    visits = visits.mapInArrow(count_earlier, f"{visits.schema.toDDL()}, earlier array<bigint>")
+    visits, most = store_measured(visits, earlier="coalesce(max(array_max(earlier)), 0)")
+    rank, lists, start, end = partial(_rank_block, len(sizes), length), None, 0, 3 * length
+    while start <= most["earlier"] + sizes.max() // block_rows * block_rows:
+        barred = visits.withColumn("last", F.lit(b""))
+        if lists:
+            last = f"substr(candidates, {(length - 1) * _CANDIDATE.itemsize + 1}) AS last"
+            barred = visits.join(lists.selectExpr("vec_id", last), "vec_id", "left")
+        wave = (
+            barred.selectExpr("* EXCEPT (files, earlier)", "inline(arrays_zip(files, earlier))")
+            .withColumnRenamed("files", "pivot")
+            .where(entry_blocks > 0)
+            .withColumn("query_block", F.pmod("lot", query_blocks))
+            .withColumn("entry_block", _every(entry_blocks))
+            .where(f"earlier + bigint(entry_block) * {block_rows} BETWEEN {start} AND {end - 1}")
+        )
+        found = _meet(wave, postings, rank, "pivot")
+        lists = _merged(found.union(lists) if lists else found, length)
+        start, end = end, end * _WAVE_GROWTH
+    return lists
+
+
+def _by_entry_block(blocks: int, batches: Batches) -> Batches:
+    """Divide each list of ``candidates`` by the blocks in which their vectors lie, as plain ids."""
+    for batch in arrays.slices(batches, "candidates"):
+        offsets, candidates = arrays.from_binary(batch["candidates"], _CANDIDATE)
+        places = arrays.owners(offsets) * blocks + candidates["lot"] % blocks
+        order = np.argsort(places)
+        cuts = arrays.runs(places[order])
+        queries, numbers = np.divmod(places[order[cuts[:-1]]], blocks)
+        yield pa.record_batch(
+            {
+                "vec_id": batch["vec_id"].take(queries),
+                "candidates": arrays.to_binary(cuts, candidates["vec_id"][order]),
+                **{name: batch[name].take(queries) for name in ("lot", "embedding")},
+                "entry_block": numbers.astype(np.int32),
+            }
+        )
+
+
+def _nearest(
+    entries: DataFrame, queries: DataFrame, lists: DataFrame | None, k: int, block_rows: int
+) -> DataFrame:
+    """Score each query's listed candidates, or without lists all entries, and keep the best k."""
+    entry_blocks, query_blocks = (rows.count() // block_rows + 1 for rows in (entries, queries))
+    entries, queries = (rows.select("vec_id", "lot", "embedding") for rows in (entries, queries))
+    if lists:
+        asked = lists.join(queries, "vec_id")
+        schema = f"{asked.schema.toDDL()}, entry_block int"
+        asked = asked.mapInArrow(partial(_by_entry_block, entry_blocks), schema)
+    else:
+        asked = queries.withColumn("candidates", F.lit(None).cast("binary"))
+        asked = asked.withColumn("entry_block", _every(F.lit(entry_blocks)))
+    held = entries.withColumn("entry_block", F.pmod("lot", F.lit(entry_blocks)))
+    scored = _meet(
+        asked.withColumn("query_block", F.pmod("lot", F.lit(query_blocks))),
+        held.withColumn("query_block", _every(F.lit(query_blocks))),
+        partial(_score_block, k),
+    )
+
+    def as_rows(batches: Batches) -> Batches:
+        for batch in batches:
+            offsets, found = arrays.from_binary(batch["candidates"], _CANDIDATE)
             yield pa.record_batch(
                 {
-                    "query_id": ids[query],
-                    "vec_id": batch["vec_id"].take(entry),
-                    "score": scores[query, entry],
-                    "probes": visit_numbers[query[:, None], files[entry]].min(axis=1),
+                    "query_id": batch["vec_id"].take(arrays.owners(offsets)),
+                    "rank": arrays.ranges(1, np.diff(offsets)).astype(np.int32),
+                    "vec_id": found["vec_id"].copy(),
+                    "score": -found["cost"],
                 }
             )
 
-    near = index.entries.mapInArrow(compare, f"{_FOUND}, probes int").where("vec_id <> query_id")
-    return ceil(_best(near, k).agg(F.coalesce(F.percentile("probes", target), F.lit(1))).first()[0])
+    return _merged(scored, k).mapInArrow(as_rows, _FOUND)
 
 
 def search(
     index: PermutationIndex,
     queries: DataFrame,
     k: int = 20,
-    probes: int | None = None,
-    rerank_share: float = 0.1,
+    effort: Effort | None = None,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """The ``k`` entries found with the largest inner product for each query, its own id excepted.
 
-    A query visits ``probes`` files, by default as many as ``probes_for_recall`` says, and more if
-    those are nearly empty. ``rerank_share`` of their entries are scored exactly. Gives
-    ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id`` and ``score``, in double
-    precision.
+    The ``effort`` is by default what ``measure_effort`` finds; a query whose files are nearly empty
+    visits more. Gives ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id`` and
+    ``score``, in double precision.
 
     A query gets ``k`` rows, or all other entries if there are fewer. Queries that ``build_index``
     would leave out get none.
     """
-    pivots, probes = len(index.pivots), probes or probes_for_recall(index, queries, k)
-    centre, sizes = index.centre, _file_sizes(index.entries, pivots)
+    effort = effort or measure_effort(index, queries, k)
+    sizes = _file_sizes(index.entries, len(index.pivots))
     # So many postings name at least k entries besides the query's own.
     enough = (k + 1) * index.posts
 
     def files_to_visit(orders: np.ndarray) -> np.ndarray:
-        return np.maximum(probes, 1 + (sizes[orders].cumsum(axis=1) < enough).sum(axis=1))
+        return np.maximum(effort.probes, 1 + (sizes[orders].cumsum(axis=1) < enough).sum(axis=1))
 
     visits = _permuted(_usable(queries), 0.0, index.pivots, index.prefix, files_to_visit)
-    entry_blocks = _blocks_per_file(sizes, block_rows)
-    query_blocks = _blocks_per_file(_file_sizes(visits, pivots), block_rows)
-
-    def dealt(rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column):
-        """Put each row in one block of its own side, and copy it to every block of the other."""
-        posted = rows.withColumn("pivot", F.explode("files")).drop("files").where(other_blocks > 0)
-        posted = posted.withColumn(own, F.pmod(F.hash("vec_id", "pivot"), own_blocks))
-        posted = posted.withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
-        return posted.groupBy("pivot", "entry_block", "query_block")
-
-    def best_in_block(visitors: pa.Table, entries: pa.Table) -> pa.Table:
-        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-        if not (len(visitors) and len(entries)):
-            return schema.empty_table()
-        best = _search_block(visitors, entries, centre, pivots, k, rerank_share)
-        return pa.Table.from_batches(best)
-
-    found = (
-        dealt(visits, "query_block", query_blocks, "entry_block", entry_blocks)
-        .cogroup(dealt(index.entries, "entry_block", entry_blocks, "query_block", query_blocks))
-        .applyInArrow(best_in_block, _FOUND)
-    )
-    return _best(found, k).select("query_id", "rank", "vec_id", "score").distinct()
+    lists = _shortlists(index, visits, sizes, max(effort.shortlist, k), block_rows)
+    return _nearest(index.entries, visits, lists, k, 4 * block_rows)
 
 
 def exact_search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
-    """``search`` by brute force, block against block: one file holds all, and all are scored."""
-    everything = build_index(vectors, IndexShape(pivots=1, prefix=1, posts=1))
-    return search(everything, queries, k, probes=1, rerank_share=1.0)
+    """``search`` by brute force, block against block."""
+    index = build_index(vectors, IndexShape(pivots=1, prefix=1, posts=1))
+    asking = _permuted(_usable(queries), 0.0, index.pivots, 1, lambda _: 1)
+    return _nearest(index.entries, asking, None, k, BLOCK_ROWS)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:

@@ -1,7 +1,7 @@
 """Storing the steps of an operator, and bringing its decisions back to the documents."""
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from boutbook.llm.arrays import to_lists
 from boutbook.operators.skew import skew_join
+from boutbook.sources.buckets import Buckets
 from boutbook.sources.scratch import materialize
+from boutbook.sources.store import scratch_store
 
 # The hash of the text tells apart rows that share an id.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -24,21 +26,39 @@ _STEP_SETTINGS = {
 }
 
 
-def store(frame: DataFrame) -> DataFrame:
-    """Write a step to the shared folder, under ``_STEP_SETTINGS``, and read it back."""
+@contextmanager
+def _as_step(frame: DataFrame) -> Iterator[None]:
     settings = frame.sparkSession.conf
     with ExitStack() as afterwards:
         for name, value in _STEP_SETTINGS.items():
             afterwards.callback(settings.set, name, settings.get(name))
             settings.set(name, value)
+        yield
+
+
+def store(frame: DataFrame) -> DataFrame:
+    """Write a step to the shared folder, under ``_STEP_SETTINGS``, and read it back."""
+    with _as_step(frame):
         return materialize(frame)
 
 
+def store_in_buckets(frame: DataFrame, buckets: Buckets) -> DataFrame:
+    """``store`` a step that later ones are joined to, so that it need not be shuffled for that."""
+    spark = frame.sparkSession
+    with _as_step(frame):
+        return scratch_store(spark, "step").write("rows", frame, buckets=buckets).read(spark)
+
+
+def store_measured(frame: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, int | None]]:
+    """``store``, with some aggregates of the whole frame taken in the same pass."""
+    observation = Observation()
+    named = [F.expr(f"{measure} AS {name}") for name, measure in measures.items()]
+    return store(frame.observe(observation, *named)), observation.get
+
+
 def store_with_totals(frame: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, int]]:
     """``store``, with the sums of some expressions taken in the same pass."""
-    observation = Observation()
-    sums = [F.expr(f"coalesce(sum({summand}), 0) AS {name}") for name, summand in totals.items()]
-    return store(frame.observe(observation, *sums)), observation.get
+    return store_measured(frame, **{name: f"coalesce(sum({totals[name]}), 0)" for name in totals})
 
 
 @dataclass(frozen=True)

@@ -3,12 +3,14 @@
 import numpy as np
 import pytest
 
+from boutbook.llm import neighbours
 from boutbook.llm.neighbours import (
+    Effort,
     IndexShape,
     build_index,
     exact_search,
     footrule,
-    probes_for_recall,
+    measure_effort,
     recall,
     search,
 )
@@ -70,7 +72,7 @@ def test_a_query_among_nearly_empty_files_still_gets_all_its_neighbours(spark):
     rng = np.random.default_rng(5)
     matrix = np.vstack([rng.normal(size=(60, 32)), rng.normal(size=(2, 32)).repeat(200, axis=0)])
     vectors = vectors_frame(spark, list(enumerate(matrix.tolist())))
-    found = search(build_index(vectors), vectors, probes=1)
+    found = search(build_index(vectors), vectors, effort=Effort(probes=1, shortlist=1))
     assert sorted(rows(found.groupBy("query_id").count())) == [(n, 20) for n in range(len(matrix))]
 
 
@@ -84,7 +86,23 @@ def test_clustered_vectors_need_few_probes(spark):
     rng = np.random.default_rng(3)
     matrix = rng.normal(size=(61, 24))[np.arange(3000) % 61] + 0.2 * rng.normal(size=(3000, 24))
     vectors = vectors_frame(spark, list(enumerate(matrix.tolist())))
-    assert probes_for_recall(build_index(vectors), vectors, k=20) <= 8
+    assert measure_effort(build_index(vectors), vectors, k=20).probes <= 8
+
+
+def test_the_footrule_chooses_the_few_entries_that_are_scored(spark, monkeypatch):
+    matrix = np.random.default_rng(6).normal(size=(2000, 32)).astype(np.float32).astype(float)
+    vectors = store(vectors_frame(spark, list(enumerate(matrix.tolist()))))
+    index, queries = build_index(vectors), vectors.where("vec_id % 20 = 0")
+    effort = measure_effort(index, queries, 20)
+    exact = {(query, vector) for query, _, vector in by_brute_force(matrix, 20)}
+
+    def share_found() -> float:
+        found = search(index, queries, effort=effort).select("query_id", "vec_id")
+        return len(exact.intersection(rows(found))) / len(exact)
+
+    assert effort.shortlist < len(matrix) / 10 and share_found() >= 0.95
+    monkeypatch.setattr(neighbours, "footrule", lambda *orders: footrule(*orders)[:, ::-1])
+    assert share_found() < 0.6
 
 
 def test_the_footrule_adds_up_how_far_each_pivot_moved():
