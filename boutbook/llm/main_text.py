@@ -1,9 +1,10 @@
 """The main text of web pages, by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-Content has much text per tag, and menus have little. The ratio of each line is smoothed with a
-Gaussian kernel, so that a short line among long ones counts as content, and two-means clustering
-finds the page's own threshold. The lines above it say where the article is. Its edges are then
-moved to those of the element that holds them, so that no heading or short last paragraph is lost.
+Content has much text per tag, and menus and buttons have little; the tags with which running text
+itself is written hardly count. The ratio of each line is smoothed with a Gaussian kernel, so that a
+thin line among full ones counts as content, and two-means clustering finds the page's own
+threshold. The lines above it say where the article is, up to the edges of the element that holds
+them. Within that element, too, a stretch of lines that stays below the threshold is left out.
 
 A ratio cannot tell a long comment or cookie notice from an article, so lines that the markup itself
 declares to be furniture enter with a ratio of zero, and those outside a declared article with a
@@ -18,8 +19,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from boutbook.llm.arrays import Batches, slices
-from boutbook.llm.page_lines import CONTAINERS, HEADINGS, PROSE, Element, Line, Page
+from boutbook.llm.arrays import Batches, runs, slices
+from boutbook.llm.page_lines import (
+    CONTAINERS,
+    FURNITURE_HEADING,
+    HEADINGS,
+    PROSE,
+    Element,
+    Line,
+    Page,
+)
 from boutbook.llm.words import text_bytes
 
 # A line with this share of its text in links is a menu entry.
@@ -30,7 +39,14 @@ _REGION_SHARE = 0.75
 _LANDMARK_SHARE = 0.5
 # The ratios of the lines outside it count this much.
 _OUTSIDE_WEIGHT = 0.1
+# A line has at least this many tags. From this ratio on it is plain text, and can get no fuller.
+_LEAST_TAGS, _FULL_RATIO = 0.02, 50
+# The text of a link counts this much.
+_LINK_WEIGHT = 0.5
+# However its lines cluster, a page's threshold lies no higher than this ratio.
+_THIN_RATIO = 5
 _WHOLE_PAGE = ("body", "html")
+_SUBHEADINGS = HEADINGS - {"h1"}
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -70,12 +86,28 @@ def _inside(page: Page, is_root: Callable[[Element], object]) -> set[Element]:
     return found
 
 
+def _announced(page: Page) -> set[Element]:
+    """What follows a subheading like "Comments" in its parent, up to the next of its rank."""
+    found, ranks = set(), {}
+    lines = (line for line in page.lines if line.element.tag in _SUBHEADINGS)
+    headings = {line.element for line in lines if FURNITURE_HEADING.fullmatch(line.text)}
+    for element in page.elements if headings else ():
+        if element in headings:
+            ranks[element.parent] = element.tag
+        elif element.tag in HEADINGS and element.tag <= ranks.get(element.parent, ""):
+            del ranks[element.parent]
+        if element.parent in ranks or element.parent in found:
+            found.add(element)
+    return found
+
+
 def _without_furniture(page: Page) -> list[Line]:
-    """The lines outside marked elements, and the title in an article's own header.
+    """The lines outside marked elements, and the title and lead in an article's own header.
 
     A marked element is a wrapper around everything, and no furniture, if it holds the page's
     ``main``, or most of its text and its title. On a page without a title, a form or a sidebar
-    layout must hold every ``article`` instead.
+    layout must hold every ``article`` instead. A suspect element counts as marked, unless it lies
+    in an article or beside the title.
     """
     chars = _chars_within(page, page.lines)
     titles = _chars_within(page, (line for line in page.lines if line.element.tag == "h1"))
@@ -83,9 +115,12 @@ def _without_furniture(page: Page) -> list[Line]:
     mains = _chars_within(page, (line for line in page.lines if line.element in in_main))
     in_article = in_main | _inside(page, lambda element: element.tag == "article")
     articles = _chars_within(page, (line for line in page.lines if line.element in in_article))
+    titled = {e.parent for e in titles if e.tag == "h1" and e.parent.tag not in _WHOLE_PAGE}
+    trusted = in_article | _inside(page, titled.__contains__)
 
     def is_furniture(element: Element) -> bool:
-        if not element.marks or (element in mains and element not in in_main):
+        is_marked = element.marks or (element.suspect and element not in trusted)
+        if not is_marked or (element in mains and element not in in_main):
             return False
         if element.marks == {"header"}:
             return element not in in_article
@@ -94,13 +129,13 @@ def _without_furniture(page: Page) -> list[Line]:
         wraps = (element in titles or laid_out) and 2 * chars[element] > chars[page.elements[0]]
         return not wraps
 
-    furniture = _inside(page, is_furniture)
+    furniture = _inside(page, is_furniture) | _announced(page)
     headers = _inside(page, lambda element: "header" in element.marks and element in in_article)
     return [
         line
         for line in page.lines
         if line.element not in furniture
-        and (line.element not in headers or line.element.tag in HEADINGS)
+        and (line.element not in headers or line.element.tag in PROSE)
     ]
 
 
@@ -137,18 +172,47 @@ def _with_sequels(page: Page, lines: list[Line], part: Element) -> set[Element]:
     return _inside(page, lambda e: e is part or (e in siblings and e not in titled))
 
 
-def _ratios(page: Page) -> list[float]:
-    return [max(len(line.text) - line.link_chars, 0) / max(line.tags, 1) for line in page.lines]
+def _from_the_title_on(lines: list[Line]) -> set[Element]:
+    """Where a page declares no article, it is expected to start with the title, if there is one."""
+    title = next((n for n, line in enumerate(lines) if line.element.tag == "h1"), 0)
+    return {line.element for line in lines[title:]}
+
+
+def _ratios(lines: list[Line]) -> np.ndarray:
+    chars = (len(line.text) - (1 - _LINK_WEIGHT) * line.link_chars for line in lines)
+    return np.fromiter(chars, float).clip(0) / [line.tags or _LEAST_TAGS for line in lines]
+
 
+def _fullness(lines: list[Line], weights: np.ndarray | float = 1) -> np.ndarray:
+    """The ratios on the scale on which they are smoothed and clustered."""
+    return np.log1p(_ratios(lines).clip(max=_FULL_RATIO) * weights)
 
-def _dense_lines(page: Page, weights: dict[Element, float], sigma: float) -> list[int]:
-    """The numbers of the lines whose weighted, smoothed ratio is in the upper cluster."""
+
+def _dense_lines(
+    page: Page, weights: dict[Element, float], sigma: float
+) -> tuple[list[int], float]:
+    """The numbers of the lines in the upper cluster, and the threshold between the two clusters."""
     weight = np.array([weights.get(line.element, 0.0) for line in page.lines])
-    # Logarithms keep one very long paragraph from making a cluster of its own.
-    density = smooth(np.log1p(_ratios(page) * weight), sigma)
+    density = smooth(_fullness(page.lines, weight), sigma)
     allowed = (weight > 0) & [not _is_menu_entry(line) for line in page.lines]
-    dense = allowed & upper_cluster(density)
-    return np.flatnonzero(dense if dense.any() else allowed).tolist()
+    upper = upper_cluster(density)
+    threshold = 0 if upper.all() else (density[upper].mean() + density[~upper].mean()) / 2
+    dense = allowed & upper
+    return np.flatnonzero(dense if dense.any() else allowed).tolist(), threshold
+
+
+def _without_thin_stretches(lines: list[Line], threshold: float, sigma: float) -> list[Line]:
+    """Leave out each stretch of lines below the threshold that smoothing doesn't lift above it.
+
+    Inside an article, the kernel is twice as wide, so that it bridges a short list or a table row.
+    """
+    fullness, threshold = _fullness(lines), min(threshold, np.log1p(_THIN_RATIO))
+    thin = fullness < threshold
+    # All the tags that lead into an article fall to its first line.
+    thin[0] &= lines[0].element.tag not in HEADINGS | {"p"}
+    stretches = runs(thin)
+    sunk = np.logical_or.reduceat(thin & (smooth(fullness, 2 * sigma) < threshold), stretches[:-1])
+    return [line for line, gone in zip(lines, sunk.repeat(np.diff(stretches))) if not gone]
 
 
 def _container(page: Page, dense: list[Line]) -> Element:
@@ -171,7 +235,7 @@ def _undeclared_article(
     stretches = np.cumsum([line.element in outer and _is_menu_entry(line) for line in page.lines])
     reached = {stretches[number] for number in dense if page.lines[number].element in inner}
     # Smoothing also lifts a stray label next to the container, which must not widen it.
-    solid = upper_cluster(np.log1p(_ratios(page)))
+    solid = upper_cluster(np.log1p(_ratios(page.lines)))
     solid |= [line.element in inner or line.element.tag in PROSE for line in page.lines]
     core = [number for number in dense if solid[number] and stretches[number] in reached]
     chars = _chars_within(page, (page.lines[number] for number in core))
@@ -184,13 +248,14 @@ def content_lines(page: Page, sigma: float = 1.0) -> list[str]:
     """The blocks of a page's article, in order."""
     lines = _without_furniture(page)
     landmark = _landmark(page, lines)
-    declared = _with_sequels(page, lines, landmark or page.elements[0])
+    declared = _with_sequels(page, lines, landmark) if landmark else _from_the_title_on(lines)
     eligible = {line.element: 1 if line.element in declared else _OUTSIDE_WEIGHT for line in lines}
-    if not (dense := _dense_lines(page, eligible, sigma) if eligible else []):
+    dense, threshold = _dense_lines(page, eligible, sigma) if eligible else ([], 0)
+    if not dense:
         return []
     region, core = landmark, [number for number in dense if page.lines[number].element in declared]
     if not (region and core):
-        region, core = _undeclared_article(page, lines, dense)
+        region, core = _undeclared_article(page, lines, core or dense)
     bounded = region.tag not in _WHOLE_PAGE
     holders = _chars_within(page, (page.lines[number] for number in core))
     parts = (declared if region is landmark else _with_sequels(page, lines, region)) & set(holders)
@@ -206,12 +271,8 @@ def content_lines(page: Page, sigma: float = 1.0) -> list[str]:
         first -= 1
     while last + 1 < len(page.lines) and continues(page.lines[last + 1]):
         last += 1
-    return [
-        line.text
-        for line in page.lines[first : last + 1]
-        if line.element in eligible
-        and (not _is_menu_entry(line) or (line.element in in_region and line.element.tag == "p"))
-    ]
+    within = [line for line in page.lines[first : last + 1] if line.element in eligible]
+    return [line.text for line in _without_thin_stretches(within, threshold, sigma)]
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import chain
 
 
 def _names(text: str) -> frozenset[str]:
@@ -20,6 +21,10 @@ _BLOCKS = (
     | _names("address aside br details dialog dl fieldset figure footer header hgroup hr legend")
     | _names("menu nav ol summary table tbody tfoot th thead tr ul")
 )
+# The tags with which running text is written; all others lay a page out.
+_TEXT_TAGS = PROSE | _names(
+    "abbr b br cite code dl em i mark ol q s strong sub sup table tbody td th thead tr u ul"
+)
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _UNSEEN = _names(
     """audio button canvas iframe noscript object script select style svg template textarea title
@@ -38,12 +43,19 @@ _FURNITURE_WORDS = _ADVERT_WORDS | _names(
     newsletter notice pagination popup related replies share sidebar signup social subscribe toolbar
     widget"""
 )
+# Words that only say where a box stands or what shape it has.
+_BOX_WORDS = _names(
+    """area article articles bar block body bottom box button buttons col container content entry
+    form global icons inner item items left link links list main media outer page panel post posts
+    primary reader right secondary section site slot stories thread top unit user wrap wrapper"""
+)
 # Headings with which a box announces that it is furniture, with or without a count.
-_FURNITURE_HEADING = re.compile(
+FURNITURE_HEADING = re.compile(
     r"[\W\d]*(?:(?:reader )?comments?|comentarios?|commentaires?|kommentare?|replies"
     r"|leave a (?:comment|reply)|related (?:articles|posts|stories)|advertisement)[\W\d]*",
     re.IGNORECASE,
 )
+_TABLE_PARTS = _names("tbody td tfoot th thead tr")
 _NEVER_FURNITURE = _names("body html main")
 # Class names like these describe an element instead of saying what it is.
 _DESCRIPTIVE = re.compile(
@@ -59,18 +71,20 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Element:
     """A block element, which starts after ``lines_before`` lines of its page.
 
-    ``marks`` are the signs that it is furniture rather than content.
+    ``marks`` are the signs that it is furniture rather than content. It is ``suspect`` if such a
+    word is only a part of some other name, as in "related-work".
     """
 
     tag: str
     parent: "Element | None"
     marks: frozenset[str] = frozenset()
     lines_before: int = 0
+    suspect: bool = False
 
 
 @dataclass
 class Line:
-    """The text between two block boundaries, and the tags met since the line before."""
+    """The text between two block boundaries, and the layout tags met since the line before."""
 
     text: str
     link_chars: int
@@ -78,25 +92,28 @@ class Line:
     element: Element
 
 
-def _words_in(attributes: dict[str, str | None], *sources: str) -> list[str]:
-    names = " ".join(filter(None, map(attributes.get, sources)))
-    return [word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE.sub("", names))]
+def _names_in(attributes: dict[str, str | None], *sources: str) -> list[set[str]]:
+    """The words of each name in some attributes."""
+    names = _DESCRIPTIVE.sub("", " ".join(filter(None, map(attributes.get, sources))))
+    return [set(map(str.lower, _NAME_WORD.findall(name))) for name in names.split()]
 
 
-def _marks(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
-    """The signs of furniture on an element. A name with a hyphen is a page's own element."""
+def _signs(tag: str, attributes: dict[str, str | None]) -> tuple[frozenset[str], bool]:
+    """An element's marks, and whether it is suspect. A tag with a hyphen is a page's own."""
     if tag in _NEVER_FURNITURE or not (attributes or "-" in tag):
-        return _FURNITURE_TAGS & {tag}
+        return _FURNITURE_TAGS & {tag}, False
     if tag not in _BLOCKS and "-" not in tag:
         # Within a line, words like "comment" or "notice" usually style a part of the content.
-        return _ADVERT_WORDS.intersection(_words_in(attributes, "class"))
+        return _ADVERT_WORDS.intersection(chain(*_names_in(attributes, "class"))), False
     # A heading's id and label are usually made from its own words.
     labels = () if tag in HEADINGS else ("id", "itemprop")
-    words = [*tag.split("-"), *_words_in(attributes, "class", "role", *labels)]
+    names = [set(tag.split("-")), *_names_in(attributes, "class", "role", *labels)]
     # A label is free text, such as a title, so it counts only if it says nothing else.
-    if labels and _FURNITURE_WORDS.issuperset(spoken := _words_in(attributes, "aria-label")):
-        words += spoken
-    return _FURNITURE_WORDS.intersection(words) | (_FURNITURE_TAGS & {tag})
+    if labels and (spoken := set(chain(*_names_in(attributes, "aria-label")))) <= _FURNITURE_WORDS:
+        names.append(spoken)
+    telling = _FURNITURE_WORDS - {"header", "footer"} if tag in _TABLE_PARTS else _FURNITURE_WORDS
+    plain = (name for name in names if name - _BOX_WORDS <= telling or len(name & telling) > 1)
+    return telling.intersection(chain(*plain)), not _FURNITURE_WORDS.isdisjoint(chain(*names))
 
 
 class Page(HTMLParser):
@@ -119,7 +136,7 @@ class Page(HTMLParser):
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 element = self._open[-1][1]
-                if self._heads_a_box(element) and _FURNITURE_HEADING.fullmatch(text):
+                if self._heads_a_box(element) and FURNITURE_HEADING.fullmatch(text):
                     element.parent.marks |= {"announced"}
                 self.lines.append(Line(text, self._link_chars, self._tags, element))
                 self._tags = 0
@@ -144,7 +161,7 @@ class Page(HTMLParser):
             self._end_line()
             while tag != "br" and self._open[-1][1].tag in ("p", *_ENDS.get(tag, ())):
                 self._close_to(self._open[-1][2])
-        self._tags += 1
+        self._tags += tag not in _TEXT_TAGS
         if tag == "html":
             self.language = attributes.get("lang") or attributes.get("xml:lang") or self.language
         elif tag == "meta" and (attributes.get("http-equiv") or "").lower() == "content-language":
@@ -152,11 +169,11 @@ class Page(HTMLParser):
         if tag in _VOID or (tag == "a" and "href" not in attributes):
             return
         _, block, depth, shown = self._open[-1]
-        marks = _marks(tag, attributes)
+        marks, suspect = _signs(tag, attributes)
         hidden = "hidden" in attributes or _NOT_SHOWN.search(attributes.get("style") or "")
         if tag in _BLOCKS or (marks and "-" in tag):
             self._end_line()
-            block, depth = Element(tag, block, marks, len(self.lines)), len(self._open)
+            block, depth = Element(tag, block, marks, len(self.lines), suspect), len(self._open)
             self.elements.append(block)
         elif marks:
             hidden = True
@@ -164,7 +181,7 @@ class Page(HTMLParser):
         self._open.append((tag, block, depth, shown and not hidden and tag not in _UNSEEN))
 
     def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
+        self._tags += tag not in _TEXT_TAGS
         depths = self._depths[tag]
         is_block = tag in _BLOCKS or (depths and self._open[depths[-1]][2] == depths[-1])
         if is_block:

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from boutbook.llm import main_text
 from boutbook.llm.main_text import content_lines, extract_main_text, smooth, upper_cluster
 from boutbook.llm.page_lines import Page
 from boutbook.llm.queries import page_articles
@@ -20,8 +21,11 @@ BODY = f"<h1>Harbour</h1><p>{FIRST}</p><h2>Later</h2><ul><li>Rope<li>Tar</ul><p>
 ARTICLE = ["Harbour", FIRST, "Later", "Rope", "Tar", SECOND, "End."]
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6)) + "</ul>"
 CHATTER = "<p>" + "I have a great deal to say about this. " * 30 + "</p>"
+BUTTONS = '<div><span><img src="a.png"></span><span>Tell a friend</span></div>' * 8
 
 LAYOUTS = {
+    "buttons inside": f"{LINKS}<article>{BODY.replace('<h2>', BUTTONS + '<h2>')}{BUTTONS}",
+    "comments under a bare heading": f"{LINKS}<main>{BODY}<h2>Comments</h2>{CHATTER * 2}</main>",
     "elements": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article>
         <section id="comments"><article>{CHATTER}</article></section></main>
         <aside>{CHATTER}</aside><footer>{CHATTER}</footer>""",
@@ -63,6 +67,29 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert content_lines(page) == ARTICLE
 
 
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize(
+    ("part", "blocks"),
+    [
+        (f'<section id="related-work"><p>{SECOND}</section>', [SECOND]),
+        (f'<section id="social-impact"><h2>Impact</h2><p>{SECOND}</section>', ["Impact", SECOND]),
+        (f'<div class="cookie-recipe"><p>{SECOND}</div>', [SECOND]),
+        ('<table><tr class="header"><th>Boat<tr><td><a href=/>Gull</a></table>', ["Boat", "Gull"]),
+        ("<ul>" + '<li><a href="/">Tide table</a>' * 3 + "</ul>", ["Tide table"] * 3),
+    ],
+    ids=["related", "social", "cookie", "table", "linked items"],
+)
+def test_parts_of_an_article_that_only_resemble_furniture_stay(wrapper, part, blocks):
+    story = f"<h1>Harbour</h1><p>{FIRST}</p>{part}<p>{FIRST}<p>End.</p>"
+    page = Page(f"{LINKS}<{wrapper}>{story}</{wrapper}>{LINKS}")
+    assert content_lines(page) == ["Harbour", FIRST, *blocks, FIRST, "End."]
+
+
+def test_the_lead_in_an_articles_header_stays():
+    html = f"<article><header><h1>Harbour</h1><p>{SECOND}</header><p>{FIRST}</article>"
+    assert content_lines(Page(html)) == ["Harbour", SECOND, FIRST]
+
+
 @pytest.mark.parametrize("wrapper", ["form", 'div class="content-sidebar-wrap"'])
 def test_an_untitled_article_survives_a_wrapper_that_looks_like_furniture(wrapper):
     html = f"<{wrapper}><nav>{LINKS}</nav><article><p>{FIRST}<p>{SECOND}</article><aside>Tides"
@@ -121,14 +148,29 @@ def test_no_markup_is_too_broken(pieces):
     assert all(line == line.strip() != "" for line in content_lines(Page("".join(pieces))))
 
 
+def stated_article(html: str) -> list[str]:
+    article = re.search("<article>(.*)</article>", html, re.DOTALL)[1].replace("<b>", "")
+    blocks = (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", article))
+    return list(filter(None, blocks))
+
+
 def test_sample_pages_give_exactly_their_article(spark, medium_dir):
-    expected = []
-    for page_id, url, html in stated_rows(medium_dir, "FROM pages")[1]:
-        article = re.search("<article>(.*)</article>", html, re.DOTALL)[1].replace("<b>", "")
-        blocks = (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", article))
-        text = "\n".join(filter(None, blocks))
-        expected.append((page_id, url, text, len(text)))
-    assert bag(page_articles(spark, medium_dir)) == bag(expected)
+    pages = stated_rows(medium_dir, "FROM pages")[1]
+    texts = ((page_id, url, "\n".join(stated_article(html))) for page_id, url, html in pages)
+    assert bag(page_articles(spark, medium_dir)) == bag((*page, len(page[2])) for page in texts)
+
+
+def test_sample_pages_need_no_declared_article_and_no_class_names(large_dir):
+    for (html,) in stated_rows(large_dir, "SELECT html FROM pages")[1]:
+        neutral = re.sub(r"<(/?)article>", r"<\1div>", html).replace(' class="ad"', "")
+        assert content_lines(Page(neutral)) == stated_article(html)
+
+
+def test_sample_pages_do_need_their_ratios(small_dir, monkeypatch):
+    rng, pages = np.random.default_rng(0), stated_rows(small_dir, "SELECT html FROM pages")[1]
+    monkeypatch.setattr(main_text, "_ratios", lambda lines: rng.lognormal(0, 2, len(lines)))
+    exact = sum(content_lines(Page(html)) == stated_article(html) for (html,) in pages)
+    assert exact < 0.8 * len(pages)
 
 
 def test_odd_pages(spark):
