@@ -26,7 +26,8 @@ _CHUNK = "doc_id bigint, text_hash int, start int, end int, digest bigint"
 class Chunking:
     """The rolling hash covers ``rolling_lines`` lines, and is compared ``radius`` lines each way.
 
-    Chunks then have more than ``radius`` lines, and ``2 * radius + 1`` on average.
+    Chunks then have more than ``radius`` lines, and ``2 * radius + 1`` on average. A run of equal
+    lines, where all hashes are tied, is cut into chunks of just that many.
     """
 
     rolling_lines: int = 2
@@ -47,8 +48,12 @@ class Chunking:
         before, after = lines - offsets[texts], offsets[texts + 1] - lines - 1
         ends = (before >= self.radius) & (after > self.radius)
         for shift in range(1, self.radius + 1):
-            ends &= (rolling < np.roll(rolling, shift)) & (rolling < np.roll(rolling, -shift))
-        return np.flatnonzero((before == 0) | np.roll(ends, 1))
+            ends &= (rolling <= np.roll(rolling, shift)) & (rolling <= np.roll(rolling, -shift))
+        # Lows within a radius of each other are tied, and are thinned out from the first one on.
+        lows = np.flatnonzero(ends)
+        ties = arrays.runs(np.cumsum(np.diff(lows, prepend=0) > self.radius))
+        lows = lows[arrays.ranges(0, np.diff(ties)) % (2 * self.radius + 1) == 0]
+        return np.sort(np.r_[np.flatnonzero(before == 0), lows + 1])
 
 
 def _chunks_of(batch: pa.RecordBatch, chunking: Chunking) -> pa.RecordBatch:

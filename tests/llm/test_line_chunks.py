@@ -1,5 +1,6 @@
 """Repeated blocks of lines."""
 
+from operator import mul
 from random import Random
 
 import pytest
@@ -17,27 +18,54 @@ def some_lines(rng: Random, count: int) -> list[str]:
 def overlapping_docs() -> list[tuple[int, str]]:
     rng = Random(1)
     blocks = [some_lines(rng, size) for size in (1, 2, 9, 14, 30)] + [["", " ", "", ""]]
+    blocks += [["again"] * 25, ["tick", "tock"] * 20]
     texts = [
         sum((rng.choice([*blocks, some_lines(rng, 3)]) for _ in range(3)), []) for _ in range(40)
     ]
     return list(enumerate(map("\n".join, [*texts, texts[0], some_lines(rng, 20_000) + blocks[4]])))
 
 
+def scrambled(value: int) -> int:
+    """The finaliser of SplitMix64."""
+    value %= 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def line_hash(line: bytes) -> int:
+    head, *tail = (int.from_bytes(line[at : at + 8], "little") for at in range(0, len(line), 8))
+    later = sum(scrambled(word ^ scrambled(8 * place)) for place, word in enumerate(tail, 1))
+    return scrambled(head + len(line) * 0x9E3779B97F4A7C15) + later
+
+
+def chunks_by_hand(text: str, chunking: Chunking) -> list[list[str]]:
+    lines, width, radius = text.split("\n"), chunking.rolling_lines, chunking.radius
+    written = [number for number, line in enumerate(lines) if line.strip()]
+    hashes = [0] * (width - 1) + [line_hash(lines[number].encode()) for number in written]
+    factors = [scrambled(2**32 + place) | 1 for place in range(width)]
+    rolling = [
+        scrambled(sum(map(mul, hashes[at : at + width], factors))) for at in range(len(written))
+    ]
+    cuts, tied = [0], []
+    for at in range(radius, len(written) - radius - 1):
+        if rolling[at] == min(rolling[at - radius : at + radius + 1]):
+            tied = [*tied, at] if tied and at - tied[-1] <= radius else [at]
+            if len(tied) % (2 * radius + 1) == 1:
+                cuts.append(written[at + 1])
+    return [lines[start:end] for start, end in zip(cuts, [*cuts[1:], None])]
+
+
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(rolling_lines=3, radius=2)])
 def test_only_the_first_occurrence_of_each_chunk_stays(spark, chunking):
-    docs = overlapping_docs()
-    contents = {doc_id: f"{text}\n".encode() for doc_id, text in docs}
-    seen, gone = set(), {doc_id: set() for doc_id in contents}
-    chunks = line_chunks(corpus(spark, docs, 1), chunking).select("doc_id", "start", "end")
-    for doc_id, start, end in sorted(rows(chunks)):
-        chunk = contents[doc_id][start : end + 1]
-        assert chunk.endswith(b"\n") and sum(bool(line.strip()) for line in chunk.split(b"\n")) > 1
-        gone[doc_id].update(range(start, end + 1) if chunk in seen else ())
-        seen.add(chunk)
-    expected = [
-        (doc_id, bytes(b for at, b in enumerate(content) if at not in gone[doc_id])[:-1].decode())
-        for doc_id, content in contents.items()
-    ]
+    docs, seen, expected = overlapping_docs(), set(), []
+    for doc_id, text in docs:
+        kept = []
+        for chunk in map(tuple, chunks_by_hand(text, chunking)):
+            if chunk not in seen or sum(bool(line.strip()) for line in chunk) < 2:
+                kept += chunk
+            seen.add(chunk)
+        expected.append((doc_id, "\n".join(kept)))
     found = remove_repeated_chunks(corpus(spark, docs), chunking).select("doc_id", "text")
     assert bag(found) == bag(expected) != bag(docs)
 
@@ -62,6 +90,12 @@ def test_a_copy_with_blank_lines_between_its_paragraphs_goes_whole(spark, gap):
     assert bag(found) == bag(enumerate(texts + [""] * len(texts)))
 
 
+def test_a_shared_run_of_equal_lines_goes_but_for_its_edges(spark):
+    docs = [(n, "\n".join([f"from {n}", *["same"] * 500, f"to {n}"])) for n in range(3)]
+    for n, text in rows(remove_repeated_chunks(corpus(spark, docs)).select("doc_id", "text")):
+        assert text.startswith(f"from {n}") and text.endswith(f"to {n}") and text.count("same") < 12
+
+
 def test_texts_of_blank_lines_have_no_chunks(spark):
     assert rows(line_chunks(corpus(spark, [(1, "\n \n\n"), (2, "")]))) == []
 
