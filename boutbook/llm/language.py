@@ -99,10 +99,12 @@ class Fusion:
 def _training_sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     """The distinct texts of each language with the lowest hashes.
 
-    Only about twice as many as are needed leave the scan, however large a language is.
+    Only about twice as many as are needed leave the scan, however large a language is. Copies draw
+    one lot between them, so a language's size is counted in distinct texts.
     """
     labelled = labelled.select("lang", "text").where(f"lang NOT IN ('', '{UNDETERMINED}')")
-    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    sizes = labelled.where("text <> ''").groupBy("lang").agg(F.approx_count_distinct("text", 0.2))
+    sizes = sizes.limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     rates = json.dumps({lang: 2 * texts_per_language / size for lang, size in sizes})

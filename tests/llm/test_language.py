@@ -1,5 +1,10 @@
 """Language identification: held-out accuracy, and the weight of each kind of evidence."""
 
+import re
+from collections import Counter
+from math import prod
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +69,52 @@ def test_the_posterior_is_that_of_the_smoothed_hierarchy_without_the_own_vote(sp
     assert (found.language, found.confidence) == ("fr", pytest.approx(prior[1] / sum(prior)))
 
 
+def posteriors_by_hand(docs: list[tuple]) -> list[dict[str, float]]:
+    """For (id, text, host, declared language), by the formula and with the default trusts."""
+
+    def trigrams(text: str) -> list[str]:
+        return re.findall("(?=(.[a-z].))", f" {text} ")
+
+    def normalised(odds: dict[str, float]) -> dict[str, float]:
+        return {lang: value / sum(odds.values()) for lang, value in odds.items()}
+
+    def evidence(lang: str, text: str, host: str, declared: str | None) -> float:
+        known = Counter(trigrams({"de": GERMAN, "fr": FRENCH}.get(lang, "") + f" {EITHER}"))
+        noise = 1 if lang == "und" else 0.02
+        chances = ((1 - noise) * known[t] / known.total() + noise / 65536 for t in trigrams(text))
+        by_tag = 2 * 0.9 / 0.1 if declared == lang else 1
+        by_suffix = 2 * 0.7 / 0.3 if host.endswith(lang) else 1
+        return prod(chances) ** (1 / 3) * by_tag * by_suffix
+
+    weighed = [{lang: evidence(lang, *doc[1:]) for lang in ("de", "fr", "und")} for doc in docs]
+    labels, found = [doc[2].split(".")[::-1] for doc in docs], []
+    for own, odds in enumerate(weighed):
+        prior = dict.fromkeys(odds, 1 / 3)
+        for depth in range(4):
+            peers = [n for n in range(len(docs)) if labels[n][:depth] == labels[own][:depth]]
+            votes = [normalised(weighed[n]) for n in peers if n != own]
+            counted = {lang: sum(vote[lang] for vote in votes) for lang in odds}
+            prior = normalised({lang: counted[lang] + 8 * prior[lang] for lang in odds})
+        found.append(normalised({lang: odds[lang] * prior[lang] for lang in odds}))
+    return found
+
+
+def test_every_posterior_equals_the_formula(spark, model):
+    pick, words = Random(1).choice, [EITHER] * 6 + ["brum", "zolo", "brum zilo", "qwx"]
+    hosts = [f"{pick('ab')}.{pick(['one', 'two'])}.{pick(['de', 'fr', 'test'])}" for _ in range(60)]
+    docs = [(n, pick(words), host, pick([None, None, "de", "fr"])) for n, host in enumerate(hosts)]
+    found = sorted(rows(identify(spark, model, docs).select("doc_id", "language", "confidence")))
+    assert found == [
+        (n, max(chances, key=chances.get), pytest.approx(max(chances.values()), abs=1e-5))
+        for n, chances in enumerate(posteriors_by_hand(docs))
+    ]
+
+
+def test_a_language_of_nothing_but_copies_is_learnt(spark):
+    labelled = frame(spark, "lang string, text string", [("de", GERMAN), ("fr", FRENCH)] * 5000)
+    assert fit_text_model(labelled, texts_per_language=2).languages == ["de", "fr", "und"]
+
+
 def test_odd_rows_are_undetermined_and_a_tie_is_not_kept(spark, model):
     docs = [(1, None, "x.fr", "fr"), (2, ""), (None, "12 ?"), (4, "qwxj 李明 hgfd " * 9, "://", "xx")]
     found = identify(spark, model, docs * 2).select("doc_id", "language", "kept")
