@@ -1,8 +1,12 @@
 """Archives: exact round trips, and records made up and deliberately damaged for the tests."""
 
 import gzip
+from collections import defaultdict
 from datetime import UTC, datetime
+from http.client import HTTPResponse, parse_headers
+from io import BytesIO
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
@@ -62,6 +66,28 @@ def test_pages_come_back_exactly_and_large_copies_are_revisits(spark, tmp_path,
     assert b"WARC-Segment-Total-Length" in b"".join(files)
 
 
+def test_the_standard_library_reads_the_pages_out_of_the_archives(spark, tmp_path):
+    pages = [(n, f"https://example.org/{n}", f"é{n}\r\n" * 40 * n) for n in range(9)]
+    write_warc(pages_frame(spark, pages), f"{tmp_path}/archive", layout=Layout(300, chunk_bytes=41))
+    archives = (gzip.decompress(file.read_bytes()) for file in tmp_path.glob("archive/*.warc.gz"))
+    stream, parts, found = BytesIO(b"".join(archives)), defaultdict(dict), []
+    while stream.readline():
+        head = parse_headers(stream)
+        origin, number = head["WARC-Segment-Origin-ID"], int(head["WARC-Segment-Number"] or 1)
+        block = stream.read(int(head["Content-Length"]))
+        parts[origin or head["WARC-Record-ID"]][number] = head, block
+        assert stream.read(4) == b"\r\n\r\n"
+    for numbered in parts.values():
+        heads, blocks = zip(*(numbered[number + 1] for number in range(len(numbered))))
+        message = BytesIO(b"".join(blocks))
+        total = heads[-1]["WARC-Segment-Total-Length" if blocks[1:] else "Content-Length"]
+        assert int(total) == sum(map(len, blocks))
+        response = HTTPResponse(SimpleNamespace(makefile=lambda _, body=message: body))
+        response.begin()
+        found.append((heads[0]["WARC-Target-URI"], response.read().decode()))
+    assert bag(found) == bag(page[1:] for page in pages) and max(map(len, parts.values())) > 5
+
+
 def test_segments_are_put_together_across_files_and_damage_is_reported(spark, tmp_path):
     gap, other = segments("gap"), record(b"?", Segment_Origin_ID="twice", Segment_Number=2)
     records = [*segments("whole"), segments("whole")[3], *gap[:4], *gap[5:], *segments("long", 999)]
