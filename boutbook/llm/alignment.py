@@ -223,7 +223,7 @@ class AlignedCorpus:
         return self._column(lambda a, b: pa.array(_digests(labels, a, b), pa.string()), "string")
 
     def link_counts(self) -> DataFrame:
-        """How often each ``a_id`` is linked with each ``b_id`` in the whole corpus, as ``count``."""
+        """The ``count`` of links between each ``a_id`` and each ``b_id`` in the whole corpus."""
         schema = "a_id bigint, b_id bigint, count bigint"
         counts = self.rows.select(*_PACKED).mapInArrow(partial(_count_links, self.dtype), schema)
         return counts.groupBy("a_id", "b_id").agg(F.sum("count").alias("count"))
@@ -231,8 +231,8 @@ class AlignedCorpus:
     def link_scores(self) -> Column:
         """A struct that tells how usual a document's links are in the whole corpus.
 
-        Of its ``n_links``, ``n_best`` have the highest count that their B id has with any A id, ties
-        included, and ``count_sum`` adds up the counts of them all.
+        Of its ``n_links``, ``n_best`` have the highest count that their B id has with any A id,
+        ties included, and ``count_sum`` adds up the counts of them all.
 
         Of two linked tokens, one spells the end of the other. So however large the corpus is, there
         are no more pairs than twice the bytes of the vocabularies, and they are safe to broadcast.

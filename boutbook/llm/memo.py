@@ -40,10 +40,9 @@ class Memo:
         first, self._entries = self._entries, self._entries + len(keys)
         self._slots[keys & (len(self._slots) - 1)] = np.arange(first, self._entries)
         self._keys = _appended(self._keys, first, keys)
-        self._lists = [
-            (_appended(ends, first + 1, ends[first] + offsets[1:]), _appended(old, ends[first], new))
-            for (ends, old), (offsets, new) in zip(self._lists, lists)
-        ]
+        for place, ((ends, values), (offsets, new)) in enumerate(zip(self._lists, lists)):
+            ends = _appended(ends, first + 1, ends[first] + offsets[1:])
+            self._lists[place] = ends, _appended(values, ends[first], new)
 
     def get(
         self, keys: np.ndarray, compute: Callable[[np.ndarray], Sequence[Ragged]]

@@ -57,9 +57,9 @@ def _euler_tour(children: list[dict[int, int]]) -> list[int]:
 class SuffixTree:
     """The suffix tree of non-negative symbols, closed by an end mark that sorts before them all.
 
-    ``visits[i]`` is when the Euler tour reaches the suffix from ``i`` on, so it orders the suffixes.
-    The lowest common ancestor of two leaves is the shallowest node that the tour passes between
-    them, and a sparse table of minima gives its depth in constant time.
+    ``visits[i]`` is when the Euler tour reaches the suffix from ``i`` on, so it orders the
+    suffixes. The lowest common ancestor of two leaves is the shallowest node that the tour passes
+    between them, and a sparse table of minima gives its depth in constant time.
     """
 
     def __init__(self, symbols: np.ndarray):

@@ -80,10 +80,10 @@ def test_odd_rows_and_nested_runs_equal_trying_every_period(spark, repetition):
 
 def test_very_long_loops_take_no_quadratic_time(spark):
     turn = " ".join(prose(Random(6), 20_000))
-    docs = [(1, "ha " * 150_000), (2, f"once {turn} {turn} {turn} {turn} more")]
+    docs = [(1, "ha " * 150_000), (2, f"once {turn} {turn} {turn} {turn} up")]
     assert sorted(rows(collapse_periodic_runs(corpus(spark, docs)))) == [
         (1, 150_000, 149_999, [{"start": 0, "period": 1, "length": 150_000}], "ha"),
-        (2, 80_002, 60_000, [{"start": 1, "period": 20_000, "length": 80_000}], f"once {turn} more"),
+        (2, 80_002, 60_000, [{"start": 1, "period": 20_000, "length": 80_000}], f"once {turn} up"),
     ]
 
 
