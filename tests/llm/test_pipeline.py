@@ -52,6 +52,15 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, tmp_pa
     assert {n for (n,) in rows(pieces.select("doc_id"))} == {1, 2, 3, 21, None}
 
 
+def test_the_first_stages_need_no_other_columns_and_change_none(spark, tmp_path):
+    text = "tari mone\nluta rimo"
+    data_dir, bare = data_folder(tmp_path, {1: text}, []), corpus(spark, [(1, text)])
+    foreign = bare.selectExpr("*", "'many' AS n_chars")
+    assert bag(corpus_pipeline.keep_known_languages(spark, bare, data_dir)) == bag(bare)
+    for docs in (bare, foreign):
+        assert bag(corpus_pipeline.trim_repeated_lines(spark, docs, data_dir)) == bag(docs)
+
+
 def test_a_repeated_row_is_kept_once_or_not_at_all(spark):
     staying = [(1, "a"), (1, "b"), (3, None), (None, "a"), (None, "a")]
     docs = corpus(spark, [*staying, (1, "a"), (2, "a"), (2, "a"), (3, None)])
