@@ -1,172 +1,73 @@
 """Packing documents into training sequences next to their lexical neighbours.
 
-Token ids are the terms, and BM25 weighs them by counts over the whole corpus. Every seed is scored
-against every document that is not placed yet, so the work grows with seeds times documents.
-
-While more than a shard is left, many seeds search at once. A document goes to the seed that it fits
-best, and each seed is followed by its documents, best first. The full windows of such a run are
-final, and what is over searches again in the next turn. The last shard is packed by one seed after
-the other: its best unused neighbours fill its window, the one that overflows is cut, and the rest
-of that is the next seed. Only the very last window has any padding.
+A document first fills as many windows as it can alone. What is over is packed by one rule: the
+first unused document is the seed of the next window, and the unused documents with the highest BM25
+score for its terms follow it until the window is full. The one that overflows is cut, and stays
+unused with the rest of its tokens. So only the very last window has any padding.
+
+The corpus is indexed once, in shards that never move again. In each turn the next seeds travel to
+all shards, and every shard answers with each seed's best unused documents. Windows are filled from
+these answers for as long as they are certain: up to the first seed that finds so many of them taken
+that a shard might know a better one. The result is exactly that of going seed by seed, whatever the
+shards and turns.
+
+Every seed is scored against every unused document, so the work grows with the square of the corpus.
+Pack a very large one in parts, such as by language and topic.
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
-from math import ceil
+from functools import partial
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boutbook.llm import arrays
 from boutbook.llm.arrays import Batches
-from boutbook.llm.stages import store, store_with_totals
+from boutbook.llm.lexical_index import DOCUMENT_BITS, LAST_DOCUMENT, Bm25, Postings, ShardIndex
+from boutbook.llm.stages import store, store_in_buckets, store_measured
 from boutbook.llm.tokens import TokenizedCorpus, tokenize
 from boutbook.operators.numbering import number_in_order
+from boutbook.sources.buckets import MAX_BUCKETS, Buckets
+from boutbook.tables import union_all
 
 _PIECE = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
 )
-# A document's tokens from ``start`` on, and where they stand in a run of windows.
-_TEXT = ["doc_id", "start", "doc_tokens", "ids"]
-_PLACED = "doc_id bigint, start bigint, doc_tokens bigint, ids binary, run bigint, position bigint"
-# A run leaves less than a window over, so with this many seeds a turn places about half or more.
-_SEEDS_PER_WINDOW = 0.5
-# Seeds are sent out in blocks of about this many seeds, or shards of text, at most.
-_BLOCK_SEEDS, _BLOCK_SHARDS = 8192, 4
-_DOCUMENTS_AT_ONCE = 192
-# From this share of the seeds on, a term is cheaper as a row of a matrix than as a list.
-_COMMON_SHARE = 0.11
+_LISTS = ("sizes", "holders", "impacts")
+_UNUSED = "array<struct<number: bigint, remaining: bigint>>"
+_ANSWER = f"seeds {_UNUSED}, documents {_UNUSED}, matches binary, has_more boolean"
+# A piece takes ``length`` of a document's ``remaining`` tokens to a ``position`` among all tokens.
+_PLACED = ("number", "remaining", "length", "position", "seed", "seeds_seen")
+
+_FIRST_SEEDS, _MAX_SEEDS = 2048, 16_384
+_MIN_DEPTH, _MIN_SHARD_DOCUMENTS = 4, 512
 
 
 @dataclass(frozen=True)
 class Retrieval:
-    """BM25's ``k1`` and ``b``, and the size of a shard, which one task can pack."""
+    """BM25's ``k1`` and ``b``, and sizes that bound the memory but never change the result.
+
+    A shard indexes up to about ``shard_documents`` and ``shard_tokens``, and the answers of one
+    turn hold about ``turn_matches`` matches.
+    """
 
     k1: float = 1.2
     b: float = 0.75
-    shard_tokens: int = 1 << 21
-
-
-class Postings:
-    """The distinct ``terms`` of some documents, in order, with their ``counts``."""
-
-    def __init__(self, offsets: np.ndarray, ids: np.ndarray):
-        self.lengths = np.diff(offsets)
-        ordered = ids.astype(np.uint32)
-        for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
-            ordered[start:end].sort()
-        changes = np.r_[True, ordered[1:] != ordered[:-1], True]
-        changes[offsets] = True
-        firsts = np.flatnonzero(changes)
-        self.terms, self.counts = ordered[firsts[:-1]].astype(ids.dtype), np.diff(firsts)
-        self.offsets = np.searchsorted(firsts, offsets)
-
-    def spread(self, per_document: np.ndarray) -> np.ndarray:
-        """One value per posting from one value per document."""
-        return np.repeat(per_document, np.diff(self.offsets))
-
-    def weights(self, idf: np.ndarray, mean_length: float, retrieval: Retrieval) -> np.ndarray:
-        """What each posting adds to its document's BM25 score for a query with that term."""
-        damping = retrieval.k1 * (1 - retrieval.b + retrieval.b * self.lengths / mean_length)
-        counts = self.counts.astype(np.float32)
-        saturated = counts / (counts + self.spread(damping.astype(np.float32)))
-        return idf.take(self.terms) * saturated * (retrieval.k1 + 1)
-
-
-class ShardIndex:
-    """The inverted index of one shard."""
-
-    def __init__(self, postings: Postings, weights: np.ndarray, vocabulary: int):
-        self.postings, self.weights = postings, weights
-        self.by_term = np.argsort(postings.terms, kind="stable")
-        self.docs = arrays.owners(postings.offsets)
-        self.list_sizes = np.bincount(postings.terms, minlength=vocabulary)
-        self.list_starts = arrays.offsets_of(self.list_sizes)
-
-    def scores(self, seed: int) -> np.ndarray:
-        """Each document's BM25 score for all terms of the seed."""
-        terms = self.postings.terms[slice(*self.postings.offsets[seed : seed + 2])]
-        found = self.by_term[arrays.ranges(self.list_starts[terms], self.list_sizes[terms])]
-        return np.bincount(self.docs[found], self.weights[found], len(self.postings.lengths))
-
-    def reading_order(self, window: int) -> list[int]:
-        """All documents, such that each window holds its seed and the seed's best neighbours."""
-        lengths = self.postings.lengths.tolist()
-        order, used, filled, window_end = [], np.zeros(len(lengths), bool), 0, 0
-        for _ in lengths:
-            if filled % window == 0:
-                chosen = used.argmin()
-            else:
-                if filled > window_end:
-                    window_end = filled + -filled % window
-                    scores = np.where(used, -1, self.scores(order[-1]))
-                chosen = scores.argmax()
-                scores[chosen] = -1
-            order.append(chosen)
-            used[chosen] = True
-            filled += lengths[chosen]
-        return order
-
-
-class SeedIndex:
-    """An inverted index of all terms of some seeds, which scores a document for each of them."""
-
-    def __init__(self, seeds: Postings, idf: np.ndarray):
-        owners, count = arrays.owners(seeds.offsets), len(seeds.lengths)
-        self.norms = np.sqrt(np.bincount(owners, idf[seeds.terms], count))
-        sizes = np.bincount(seeds.terms, minlength=len(idf))
-        common = sizes > max(_COMMON_SHARE * count, 1)
-        self.rows = np.where(common, np.cumsum(common) - 1, -1)
-        listed = ~common[seeds.terms]
-        self.matrix = np.zeros((common.sum(), count))
-        self.matrix[self.rows[seeds.terms[~listed]], owners[~listed]] = 1
-        self.list_sizes = sizes * ~common
-        holders = owners[listed][np.argsort(seeds.terms[listed], kind="stable")]
-        self.holders = holders.astype(np.min_scalar_type(count))
-
-    def best(self, docs: Postings, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each document, the seed that it fits best, and its BM25 score for that seed.
-
-        The fit is the score over the seed's norm, or the longest seed would win every document.
-        """
-        # Multiples of a power of two add up exactly, in whatever order a matrix product takes them.
-        weights, rows = np.ceil(weights.astype(float) * 2**28) / 2**28, self.rows[docs.terms]
-        common = rows >= 0
-        dense = np.zeros((len(docs.lengths), len(self.matrix)))
-        dense[arrays.owners(docs.offsets)[common], rows[common]] = weights[common]
-        scores = dense @ self.matrix
-        lists = arrays.to_lists(arrays.offsets_of(self.list_sizes), self.holders)
-        sizes = self.list_sizes[docs.terms]
-        for row, own in zip(scores, map(slice, docs.offsets, docs.offsets[1:])):
-            holders = lists.take(docs.terms[own]).values.to_numpy()
-            np.add.at(row, holders.astype(np.intp), np.repeat(weights[own], sizes[own]))
-        chosen = (scores / self.norms).argmax(axis=1)
-        return chosen, scores[np.arange(len(chosen)), chosen]
-
-
-@dataclass(frozen=True)
-class _Scoring:
-    """What a task needs to read token ids and weigh them; ``idf`` has one entry per id."""
-
-    dtype: str
-    idf: np.ndarray
-    mean_length: float
-    retrieval: Retrieval
-
-    def postings(self, ids: pa.Array) -> Postings:
-        return Postings(*arrays.from_binary(ids, self.dtype))
+    shard_documents: int = 4096
+    shard_tokens: int = 1 << 23
+    turn_matches: int = 6_000_000
 
-    def weighted(self, ids: pa.Array) -> tuple[Postings, np.ndarray]:
-        postings = self.postings(ids)
-        return postings, postings.weights(self.idf, self.mean_length, self.retrieval)
+    def __post_init__(self):
+        if not 1 <= self.shard_documents <= LAST_DOCUMENT // 2:
+            raise ValueError(f"a shard holds from 1 to {LAST_DOCUMENT // 2} documents")
 
 
-def _idf(corpus: TokenizedCorpus) -> np.ndarray:
-    """The inverse document frequency of each id of the vocabulary."""
+def _weighting(corpus: TokenizedCorpus, retrieval: Retrieval) -> Bm25:
+    """BM25 with the counts of the whole corpus. One row per id of the vocabulary is collected."""
     dtype, vocabulary = corpus.dtype, corpus.vocabulary
 
     def count(batches: Batches) -> Batches:
@@ -178,96 +79,183 @@ def _idf(corpus: TokenizedCorpus) -> np.ndarray:
         yield pa.record_batch({"term": terms, "docs": documents[terms]})
 
     counted = corpus.rows.select("ids").mapInArrow(count, "term bigint, docs double")
-    terms, sums = map(np.asarray, counted.groupBy("term").sum("docs").toArrow().columns)
+    terms, sums = map(np.asarray, store(counted.groupBy("term").sum("docs")).toArrow().columns)
     holders = np.zeros(vocabulary)
     holders[terms] = sums
-    return np.log1p((corpus.documents - holders + 0.5) / (holders + 0.5)).astype(np.float32)
-
-
-def _draw_seeds(pool: DataFrame, share: float, first_run: int) -> DataFrame:
-    """About ``share`` of the different texts, and one at least, each with its ``run`` number."""
-    lot = F.pmod(F.xxhash64("digest", F.lit(first_run)), F.lit(1 << 40)) / (1 << 40)
-    drawn = pool.where(lot <= max(share, pool.agg(F.min(lot)).first()[0]))
-    texts = drawn.select("digest", "length", "ids").distinct()
-    return number_in_order(texts, ["digest", "ids"], "run", first_run)
+    idf = np.log1p((corpus.documents - holders + 0.5) / (holders + 0.5))
+    return Bm25(idf, corpus.tokens / max(corpus.documents, 1), retrieval.k1, retrieval.b)
+
+
+def _answer(dtype: str, depth: int, batches: Batches) -> Batches:
+    """For each shard, the seeds' best matches, and the documents that those name."""
+    for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        seeds, unused = shard["seeds"].flatten(), shard["unused"].flatten()
+        wanted = np.isin(shard["numbers"].flatten(), unused.field("number"))
+        index = ShardIndex.from_bytes(*(shard[name][0].as_buffer() for name in _LISTS))
+        matches = index.search(*arrays.from_binary(seeds.field("terms"), dtype), wanted, depth)
+        holders, named = ~matches & LAST_DOCUMENT, np.zeros(len(wanted), bool)
+        named[holders] = True
+        # From here on, the low bits count only the documents that are sent along.
+        matches += np.cumsum(~named)[holders]
+        asking = pa.RecordBatch.from_struct_array(seeds).drop_columns("terms").to_struct_array()
+        yield pa.record_batch(
+            {
+                "seeds": arrays.to_lists([0, len(seeds)], asking),
+                "documents": arrays.to_lists([0, named.sum()], unused.filter(named[wanted])),
+                "matches": [matches.tobytes()],
+                "has_more": [len(unused) > depth],
+            }
+        )
 
 
-def _offers(block: Broadcast, batches: Batches) -> Batches:
-    scoring, index, runs = block.value
-    for batch in arrays.slices(batches, "ids"):
-        for start in range(0, len(batch), _DOCUMENTS_AT_ONCE):
-            some = batch.slice(start, _DOCUMENTS_AT_ONCE)
-            seeds, scores = index.best(*scoring.weighted(some["ids"]))
-            offer = {"fit": scores / index.norms[seeds], "run": runs[seeds], "score": scores}
-            yield pa.record_batch({"digest": some["digest"], **offer})
-
-
-def _search(pool: DataFrame, seeds: DataFrame, blocks: int, scoring: _Scoring) -> DataFrame:
-    """For each ``digest``, the ``run`` of the best of all seeds, and the ``score`` for it."""
-    own = F.lit(float("inf"))
-    best = seeds.select("digest", own.alias("fit"), "run", own.alias("score"))
-    for number in range(blocks):
-        some = seeds.where(F.col("run") % blocks == number).toArrow().sort_by("run")
-        index = SeedIndex(scoring.postings(some["ids"]), scoring.idf)
-        block = pool.sparkSession.sparkContext.broadcast((scoring, index, np.asarray(some["run"])))
-        offers = pool.select("digest", "ids").mapInArrow(
-            partial(_offers, block), "digest bigint, fit double, run bigint, score double"
+def _fill_windows(position: int, window: int, batches: Batches) -> Batches:
+    """Go on packing from a position, seed by seed, for as long as the shards' answers suffice."""
+    answers = pa.Table.from_batches(batches)
+    lists = [answers["seeds"][0].values, *(named.values for named in answers["documents"])]
+    numbers, remaining = map(np.asarray, pa.concat_arrays(lists).flatten())
+    numbers, firsts, ranks = np.unique(numbers, return_index=True, return_inverse=True)
+    seeds, remaining, total = ranks[: len(lists[0])], remaining[firsts], len(numbers)
+    tables = [np.frombuffer(found.as_buffer(), np.int64) for found in answers["matches"]]
+    tables = [table.reshape(len(seeds), -1) for table in tables]
+    widths = [table.shape[1] for table in tables]
+    bases = np.repeat(arrays.offsets_of(list(map(len, lists)))[1:-1], widths)
+    worst = arrays.offsets_of(widths)[:-1][np.asarray(answers["has_more"])]
+
+    def certain_neighbours(row: int) -> list[int]:
+        """A seed's unused neighbours, best first, down to where a shard might have another."""
+        matches = np.concatenate([table[row] for table in tables])
+        documents = ranks[bases + (~matches & LAST_DOCUMENT)]
+        order = documents - (matches >> DOCUMENT_BITS) * total
+        usable = (order <= order[worst].min(initial=total)) & (remaining[documents] > 0)
+        return (np.sort(order[usable])[:window] % total).tolist()
+
+    placed = []
+    for row, seed in enumerate(seeds):
+        if not (remaining[seed] or position % window):
+            continue
+        end = position - position % window + window
+        for document in (seed, *certain_neighbours(row)):
+            if length := min(remaining[document], end - position):
+                piece = (numbers[document], remaining[document], length, position)
+                placed.append((*piece, numbers[seed], row + 1))
+                remaining[document] -= length
+                position += length
+            if position == end:
+                break
+        if position < end:
+            break
+    yield pa.record_batch(list(np.array(placed, np.int64).T.copy()), _PLACED)
+
+
+class _ShardedIndex:
+    """A corpus's index, one row per ``shard``, in buckets so that requests go to it."""
+
+    def __init__(self, corpus: TokenizedCorpus, retrieval: Retrieval):
+        cores = corpus.rows.sparkSession.sparkContext.defaultParallelism
+        self._count = max(
+            ceil(corpus.documents / retrieval.shard_documents),
+            ceil(corpus.tokens / retrieval.shard_tokens),
+            min(2 * cores, corpus.documents // _MIN_SHARD_DOCUMENTS + 1),
+        )
+        self._corpus, self._buckets = corpus, Buckets(["shard"], min(self._count, MAX_BUCKETS))
+        self._shard = F.expr(f"int(pmod(xxhash64(number), {self._count}))")
+        dtype, bm25 = corpus.dtype, _weighting(corpus, retrieval)
+
+        def invert(docs: pa.Table) -> pa.Table:
+            docs = docs.sort_by("number")
+            index = ShardIndex.of(Postings(*arrays.from_binary(docs["ids"], dtype)), bm25)
+            lists = {name: [getattr(index, name).tobytes()] for name in _LISTS}
+            members = {"shard": docs["shard"][:1], "numbers": [docs["number"].to_numpy()]}
+            return pa.table(members | lists)
+
+        dealt = self._buckets.align(corpus.rows.select(self._shard.alias("shard"), "number", "ids"))
+        schema = "shard int, numbers array<bigint>, sizes binary, holders binary, impacts binary"
+        inverted = dealt.groupBy("shard").applyInArrow(invert, schema)
+        self._rows = store_in_buckets(inverted, self._buckets)
+
+    def _queries(self, pool: DataFrame, count: int) -> DataFrame:
+        """For each shard, the first ``count`` rows of the pool with their terms, as ``seeds``."""
+        dtype = self._corpus.dtype
+
+        def list_terms(batches: Batches) -> Batches:
+            for batch in arrays.slices(batches, "ids"):
+                postings = Postings(*arrays.from_binary(batch["ids"], dtype))
+                terms = arrays.to_binary(postings.offsets, postings.terms)
+                yield batch.drop_columns("ids").append_column("terms", terms)
+
+        # Tokens are stored in the order of their numbers, so a range opens only a few files.
+        span = pool.orderBy("number").limit(count).agg(F.min("number"), F.max("number")).first()
+        within = F.col("number").between(*span)
+        texts = self._corpus.rows.where(within).select("number", "ids")
+        seeds = texts.join(F.broadcast(pool.where(within)), "number")
+        seeds = seeds.mapInArrow(list_terms, "number bigint, remaining bigint, terms binary")
+        parcel = seeds.agg(F.expr("sort_array(collect_list(struct(*))) AS seeds"))
+        return parcel.withColumn("shard", F.expr(f"explode(sequence(0, {self._count - 1}))"))
+
+    def search(self, pool: DataFrame, seeds: int, matches: int) -> DataFrame:
+        """Every shard's answer to the first ``seeds`` of a stored pool of unused documents."""
+        depth = max(matches // (seeds * self._count), _MIN_DEPTH)
+        unused = self._buckets.align(pool.where("remaining > 0").withColumn("shard", self._shard))
+        listed = F.expr("sort_array(collect_list(struct(number, remaining))) AS unused")
+        asked = self._rows.hint("merge").join(unused.groupBy("shard").agg(listed), "shard")
+        asked = asked.join(self._buckets.align(self._queries(pool, seeds)).hint("merge"), "shard")
+        return asked.mapInArrow(partial(_answer, self._corpus.dtype, depth), _ANSWER)
+
+    def most_seeds(self, matches: int) -> int:
+        """How many seeds can be answered with so many matches."""
+        return min(max(matches // (self._count * _MIN_DEPTH), 1), _MAX_SEEDS)
+
+
+def _own_windows(corpus: TokenizedCorpus, window: int) -> DataFrame:
+    """The pieces that fill a window alone. They come first, in the order of their documents."""
+    starts = f"explode(sequence(0, doc_tokens - {window}, {window})) AS start"
+    pieces = corpus.rows.where(f"doc_tokens >= {window}").selectExpr("number", starts)
+    numbered = number_in_order(pieces, ["number", "start"], "place", start=0)
+    return numbered.selectExpr("number", f"{window}L AS length", f"place * {window} AS position")
+
+
+def _shared_windows(corpus: TokenizedCorpus, window: int, retrieval: Retrieval) -> list[DataFrame]:
+    """The pieces of all other windows, as one stored table per turn."""
+    pool = corpus.rows.selectExpr("number", f"doc_tokens % {window} AS remaining")
+    pool, over = store_measured(pool.where("remaining > 0"), tokens="sum(remaining)")
+    if not over["tokens"]:
+        return []
+    index, position = _ShardedIndex(corpus, retrieval), corpus.tokens - over["tokens"]
+    turns, seeds = [], _FIRST_SEEDS
+    while True:
+        seeds = min(seeds, index.most_seeds(retrieval.turn_matches))
+        answers = index.search(pool, seeds, retrieval.turn_matches).repartition(1)
+        fill = partial(_fill_windows, position, window)
+        pieces = answers.mapInArrow(fill, ", ".join(f"{name} bigint" for name in _PLACED))
+        pieces, reached = store_measured(
+            pieces, position="max(position + length)", seed="max(seed)", seeds="max(seeds_seen)"
         )
-        winner = F.max(F.struct("fit", "run", "score")).alias("winner")
-        best = store(best.union(offers).groupBy("digest").agg(winner).select("digest", "winner.*"))
-        block.destroy()
-    return best
-
-
-def _lay_out(pool: DataFrame, best: DataFrame, shards: int, window: int) -> DataFrame:
-    """Add each row's ``run``, its ``position`` there, and how many tokens full windows ``keep``."""
-    # Equal texts stand side by side, but are counted in lots, so that no task gets all of them.
-    pool = pool.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-    lots = pool.groupBy("digest", "lot").agg(F.sum("length").alias("size")).join(best, "digest")
-    run = Window.partitionBy("run")
-    end = F.sum("size").over(run.orderBy(F.desc("score"), "digest", "lot"))
-    lots = store(lots.withColumns({"first": end - F.col("size"), "total": F.sum("size").over(run)}))
-    lot = Window.partitionBy("digest", "lot").orderBy(*_TEXT)
-    reached = F.sum("length").over(lot.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (
-        pool.withColumn("reached", reached)
-        .join(lots, ["digest", "lot"])
-        .withColumn("position", F.expr("first + reached - length"))
-        .withColumn("keep", F.expr(f"greatest(total - total % {window} - position, 0)"))
-    )
-
-
-def _pack_last_shard(pool: DataFrame, run: int, window: int, scoring: _Scoring) -> DataFrame:
-    def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([(name, "ascending") for name in _TEXT])
-        postings, weights = scoring.weighted(shard["ids"])
-        index = ShardIndex(postings, weights, len(scoring.idf))
-        order = index.reading_order(window)
-        positions = arrays.offsets_of(postings.lengths[order])[:-1]
-        return shard.take(order).append_column("position", pa.array(positions))
-
-    shard = pool.select(*_TEXT, F.lit(run).cast("long").alias("run"))
-    return shard.groupBy("run").applyInArrow(pack, _PLACED)
-
-
-def _pieces(dtype: str, window: int, batches: Batches) -> Batches:
-    """Cut placed documents wherever a window ends."""
+        turns.append(pieces.select("number", "length", "position"))
+        if (position := reached["position"]) == corpus.tokens:
+            return turns
+        # Fewer seeds get deeper answers, so the two numbers meet at their geometric mean.
+        is_open = position % window > 0
+        seeds = isqrt(seeds * reached["seeds"]) if is_open else ceil(1.25 * seeds)
+        taken = pool.union(pieces.selectExpr("number", "-length"))
+        left = taken.groupBy("number").agg(F.sum("remaining").alias("remaining"))
+        pool = store(left.where(f"remaining > 0 OR number = {reached['seed'] if is_open else -1}"))
+
+
+def _cut(dtype: str, window: int, batches: Batches) -> Batches:
+    """Cut documents into their ``pieces``, which are listed in order."""
     for batch in arrays.slices(batches, "ids"):
         offsets, ids = arrays.from_binary(batch["ids"], dtype)
-        positions = np.asarray(batch["position"])
-        counts = (positions + np.diff(offsets) - 1) // window - positions // window + 1
-        owners = arrays.owners(arrays.offsets_of(counts))
-        places = np.maximum(arrays.ranges(positions // window, counts) * window, positions[owners])
-        skipped = places - positions[owners]
-        cuts = np.r_[offsets[owners] + skipped, len(ids)]
+        owners = batch["pieces"].value_parent_indices()
+        positions, lengths = map(np.asarray, batch["pieces"].flatten().flatten())
+        cuts = arrays.offsets_of(lengths)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(owners),
-                "start": np.asarray(batch["start"])[owners] + skipped,
-                "length": np.diff(cuts),
+                "start": cuts[:-1] - offsets[owners],
+                "length": lengths,
                 "doc_tokens": batch["doc_tokens"].take(owners),
-                "sequence_id": (np.asarray(batch["run"])[owners] << 32) + places // window,
-                "offset": places % window,
+                "sequence_id": positions // window,
+                "offset": positions % window,
                 "ids": arrays.to_binary(cuts, ids.astype("<u4")),
             }
         )
@@ -283,35 +271,18 @@ def pack_documents(
     """Cut the documents' tokens, each followed by ``end_id``, into sequences of ``window`` tokens.
 
     Gives one row per piece of a document: ``doc_id``, ``start`` (the document's tokens before it),
-    ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (in the sequence) and ``ids`` (as
-    little-endian unsigned 32-bit integers). Every token is in exactly one piece.
+    ``length``, ``doc_tokens``, ``sequence_id`` (from 0), ``offset`` (in the sequence) and ``ids``
+    (as little-endian unsigned 32-bit integers). Every token is in exactly one piece.
 
     A null or empty text is just the ``end_id``, and a text of any length is packed whole. Rows
-    without an id and repeated rows are packed like any other. Hashes and ids draw seeds and break
-    ties, so the result does not depend on the partitioning. Other columns are ignored, and an empty
-    table gives an empty result.
+    without an id come first, and repeated rows are each packed. Seeds are taken, and ties broken,
+    in the order of the ids, so the result does not depend on the partitioning. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     if window < 1:
         raise ValueError("the window must hold at least one token")
     corpus = tokenize(docs, tokenizer_file, end_id)
-    documents, tokens, width = corpus.documents, corpus.tokens, np.dtype(corpus.dtype).itemsize
-    scoring = _Scoring(corpus.dtype, _idf(corpus), tokens / max(documents, 1), retrieval)
-    length = F.expr(f"length(ids) DIV {width}")
-    pool = corpus.rows.withColumns({"start": F.lit(0).cast("long"), "doc_tokens": length})
-    placed, runs = [], 0
-    while tokens > max(retrieval.shard_tokens, window):
-        pool = pool.withColumns({"digest": F.xxhash64("ids"), "length": length})
-        seeds = _draw_seeds(pool, _SEEDS_PER_WINDOW * min(tokens / window / documents, 1), runs)
-        count, size = seeds.agg(F.count("*"), F.sum("length")).first()
-        blocks = ceil(max(count / _BLOCK_SEEDS, size / (_BLOCK_SHARDS * retrieval.shard_tokens)))
-        best = _search(pool, seeds, min(blocks, count), scoring)
-        laid = _lay_out(pool, best, ceil(tokens / retrieval.shard_tokens), window)
-        kept = laid.withColumn("ids", F.expr(f"substr(ids, 1, least(keep, length) * {width})"))
-        placed.append(kept.where("keep > 0").select(*_TEXT, "run", "position"))
-        rest = {"start": F.expr("start + keep"), "ids": F.expr(f"substr(ids, keep * {width} + 1)")}
-        over = laid.where("keep < length").withColumns(rest).select(*_TEXT)
-        pool, left = store_with_totals(over, documents="1", tokens="doc_tokens - start")
-        documents, tokens, runs = left["documents"], left["tokens"], runs + count
-    placed.append(_pack_last_shard(pool, runs, window, scoring))
-    cut = partial(_pieces, corpus.dtype, window)
-    return reduce(DataFrame.unionByName, placed).mapInArrow(cut, _PIECE)
+    pieces = union_all([_own_windows(corpus, window), *_shared_windows(corpus, window, retrieval)])
+    listed = F.expr("sort_array(collect_list(struct(position, length))) AS pieces")
+    placed = corpus.rows.join(pieces.groupBy("number").agg(listed), "number")
+    return placed.mapInArrow(partial(_cut, corpus.dtype, window), _PIECE)

@@ -106,7 +106,10 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, name: str) -> DataFr
 
 @dataclass(frozen=True)
 class TokenizedCorpus:
-    """Stored ``rows`` of ``doc_id`` and ``ids``, the latter as bytes of the given ``dtype``."""
+    """Stored ``rows`` of ``doc_id``, ``doc_tokens`` and ``ids``, as bytes of the given ``dtype``.
+
+    They lie in the order of their ids, and their ``number`` rises along it, with gaps.
+    """
 
     rows: DataFrame
     dtype: str
@@ -121,23 +124,30 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> TokenizedCorp
     The file is read where this is called; executors get its content by broadcast.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    vocabulary = max(*Tokenizer.from_str(definition).get_vocab().values(), end_id) + 1
-    dtype = "<u2" if vocabulary <= 1 << 16 else "<u4"
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
+    def greatest_id(_: Batches) -> Batches:
+        yield pa.record_batch({"id": [max(_worker_encoder(shared).tokenizer.get_vocab().values())]})
+
+    # Only the workers need to load the tokenizer, so one of them is asked for its size.
+    asked = docs.sparkSession.range(1, numPartitions=1).mapInArrow(greatest_id, "id bigint")
+    vocabulary = max(asked.first().id, end_id) + 1
+    dtype = "<u2" if vocabulary <= 1 << 16 else "<u4"
+
     def encode(batches: Batches) -> Batches:
         encoder = _worker_encoder(shared)
         for batch in arrays.slices(batches):
             offsets, ids = encoder.encode(batch["text"])
             ended = np.insert(ids.astype(dtype), offsets[1:], end_id)
             ids = arrays.to_binary(offsets + np.arange(len(offsets)), ended)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            counted = {"doc_id": batch["doc_id"], "doc_tokens": np.diff(offsets) + 1}
+            yield pa.record_batch({**counted, "ids": ids})
             pa.default_memory_pool().release_unused()
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    rows, totals = store_with_totals(
-        texts.mapInArrow(encode, "doc_id bigint, ids binary"),
-        documents="1",
-        tokens=f"length(ids) DIV {np.dtype(dtype).itemsize}",
-    )
+    texts = texts.orderBy("doc_id", F.xxhash64("text"))
+    encoded = texts.mapInArrow(encode, "doc_id bigint, doc_tokens bigint, ids binary")
+    numbered = encoded.withColumn("number", F.monotonically_increasing_id())
+    rows, totals = store_with_totals(numbered, documents="1", tokens="doc_tokens")
+    shared.destroy()
     return TokenizedCorpus(rows, dtype, vocabulary, **totals)

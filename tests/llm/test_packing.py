@@ -1,8 +1,8 @@
-"""Packing: an exact round trip of the tokens, and neighbours that share their windows."""
+"""Packing: an exact round trip of the tokens, in the order of a plain sequential greedy."""
 
 import os
 from collections import Counter, defaultdict
-from math import log
+from math import ceil, log1p
 from pathlib import Path
 from random import Random
 
@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from boutbook.llm import arrays
-from boutbook.llm.packing import Postings, Retrieval, SeedIndex, ShardIndex, pack_documents
+from boutbook.llm.lexical_index import Bm25, Postings, ShardIndex
+from boutbook.llm.packing import Retrieval, pack_documents
 from boutbook.llm.queries import TOKENIZER_FILE
 from boutbook.llm.tokens import Encoder
 from tests.llm.support import ODD_TEXTS, corpus, prose
@@ -42,38 +43,64 @@ def test_remembering_words_changes_no_id(encoder, texts):
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == expected
 
 
-def test_the_index_scores_by_bm25():
-    rng = Random(1)
-    docs = [rng.choices(range(12), k=rng.randrange(1, 15)) for _ in range(20)]
-    holders, mean = Counter(t for doc in docs for t in set(doc)), np.mean(list(map(len, docs)))
-    idf = np.array([log(1 + (20 - holders[t] + 0.5) / (holders[t] + 0.5)) for t in range(12)])
-    postings = Postings(arrays.offsets_of(list(map(len, docs))), np.concatenate(docs))
-    index = ShardIndex(postings, postings.weights(idf, mean, Retrieval()), 12)
+def impacts_by_hand(docs: list[list[int]]) -> tuple[dict[int, float], list[dict[int, int]]]:
+    """Each term's idf, and what it adds to each document's BM25 score, in steps of 1/2048."""
+    holders, mean = Counter(t for doc in docs for t in set(doc)), sum(map(len, docs)) / len(docs)
+    idf = {term: log1p((len(docs) - n + 0.5) / (n + 0.5)) for term, n in holders.items()}
 
-    def score(doc: list[int]) -> float:
+    def impacts(doc: list[int]) -> dict[int, int]:
         damping = 1.2 * (0.25 + 0.75 * len(doc) / mean)
-        return sum(idf[t] * doc.count(t) * 2.2 / (doc.count(t) + damping) for t in set(docs[3]))
+        return {t: ceil(2048 * idf[t] * (n / (n + damping))) for t, n in Counter(doc).items()}
+
+    return idf, list(map(impacts, docs))
+
 
-    assert index.scores(3) == pytest.approx(list(map(score, docs)), rel=1e-5)
+def by_one_seed_after_another(docs: list[list[int]], window: int) -> list[tuple]:
+    """The (document, start, length, sequence, offset) of every piece."""
+    impacts, done, pieces = impacts_by_hand(docs)[1], [0] * len(docs), []
 
+    def fill(candidates: list[int]) -> None:
+        sequence, offset = pieces[-1][3] + 1 if pieces else 0, 0
+        for n in candidates:
+            if length := min(len(docs[n]) - done[n], window - offset):
+                pieces.append((n, done[n], length, sequence, offset))
+                done[n], offset = done[n] + length, offset + length
 
-def test_each_document_gets_the_best_of_all_seeds():
+    for n, doc in enumerate(docs):
+        for _ in range(len(doc) // window):
+            fill([n])
+    for seed, doc in enumerate(docs):
+        if done[seed] < len(doc):
+            scores = [sum(weights.get(term, 0) for term in set(doc)) for weights in impacts]
+            fill([seed, *sorted(range(len(docs)), key=lambda n: -scores[n])])
+    return pieces
+
+
+def test_a_shard_scores_the_wanted_documents_by_bm25():
     rng = Random(4)
-    texts = [
-        [int(rng.paretovariate(0.4)) % 400 for _ in range(rng.randrange(1, 150))] for _ in range(90)
-    ]
-    seeds, docs = (
-        Postings(arrays.offsets_of(list(map(len, some))), np.concatenate(some))
-        for some in (texts[:50], texts[50:])
-    )
-    idf = np.array([rng.uniform(0.1, 5) for _ in range(400)])
-    weights, table = docs.weights(idf, 75, Retrieval()), np.zeros((40, 400))
-    table[arrays.owners(docs.offsets), docs.terms] = weights
-    queries = np.array([np.isin(range(400), text) for text in texts[:50]])
-    expected = table @ queries.T
-    chosen, scores = SeedIndex(seeds, idf).best(docs, weights)
-    assert chosen.tolist() == (expected / np.sqrt(queries @ idf)).argmax(axis=1).tolist()
-    assert scores == pytest.approx(expected[range(40), chosen])
+    lengths = [rng.randrange(1, 150) for _ in range(200)]
+    docs = [[int(rng.paretovariate(0.4)) % 400 for _ in range(length)] for length in lengths]
+    (idf, impacts), wanted = impacts_by_hand(docs), np.arange(200) % 3 == 0
+    postings = Postings(arrays.offsets_of(list(map(len, docs))), np.concatenate(docs))
+    bm25 = Bm25(np.array([idf.get(term, 0) for term in range(400)]), postings.lengths.mean())
+    found = ShardIndex.of(postings, bm25).scores(postings.offsets, postings.terms, wanted)
+    expected = [[sum(own.get(t, 0) for t in set(query)) for own in impacts[::3]] for query in docs]
+    assert np.concatenate(list(found)).tolist() == expected
+
+
+@pytest.mark.parametrize(
+    "retrieval", [Retrieval(), Retrieval(shard_documents=50, turn_matches=1500)]
+)
+def test_any_shards_and_turns_give_the_order_of_one_seed_after_another(spark, retrieval):
+    rng, tokenizer = Random(7), Tokenizer.from_file(tokenizer_file())
+    words = sorted(word for word in tokenizer.get_vocab() if word.isascii() and word.isalpha())
+    common = [words[int(50 * rng.paretovariate(0.5)) % len(words)] for _ in range(900)]
+    texts = [" ".join(rng.choices(common, k=int(rng.lognormvariate(2, 1.2)))) for _ in range(200)]
+    texts += [texts[3]] * 30 + [""] * 5
+    rng.shuffle(texts)
+    pieces = pack_documents(corpus(spark, enumerate(texts)), tokenizer_file(), 2, 64, retrieval)
+    expected = by_one_seed_after_another([[*tokenizer.encode(text).ids, 2] for text in texts], 64)
+    assert bag(pieces.drop("doc_tokens", "ids")) == bag(expected)
 
 
 def test_many_light_terms_outweigh_one_heavy_term(spark):
