@@ -99,7 +99,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus_table(spark, data_dir, "documents")
     manifest = assign_shards(with_token_counts(docs, _tokenizer_file(), "tokens"), tokens="tokens")
     place = ["'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"]
-    return manifest.selectExpr("doc_id", "size", "text_crc32", *place, "tokens")
+    return manifest.selectExpr("doc_id", "size", "text_crc32", *place, "tokens", "group_split")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     """
     pieces = pack_documents(docs, _tokenizer_file(tokenizer_dir), END_OF_DOCUMENT)
     piece = ["start", "length", "crc32(ids) AS ids_crc32"]
-    return pieces.selectExpr("doc_id", *piece, "doc_tokens", "sequence_id", "offset")
+    return store(pieces.selectExpr("doc_id", *piece, "doc_tokens", "sequence_id", "offset"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

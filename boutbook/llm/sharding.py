@@ -78,6 +78,22 @@ def _pack(groups: DataFrame, totals: np.ndarray, shards: int, lane_groups: int)
     return heavy.union(store(rest))
 
 
+def _cut_oversized(measured: DataFrame, total_size: int, shards: int) -> DataFrame:
+    """Cut each group that is larger than a shard into whole shards and a rest, and mark it so."""
+    sizes = measured.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    # Fewer than ``shards`` groups can be that large.
+    oversized = sorted(sizes.where(f"rows > 1 AND size * {shards} > {total_size}").collect())
+    marked = measured.withColumn("group_split", F.col("group").isin([g for g, *_ in oversized]))
+    if not oversized:
+        return marked
+    ranked = number_in_order(marked.where("group_split"), ["group", "doc_id", "tokens"], "rank", 0)
+    earlier = sum(F.when(F.col("group") > group, rows).otherwise(0) for group, _, rows in oversized)
+    part = F.expr(f"rank * size * {shards} DIV {total_size}")
+    parts = ranked.withColumn("rank", F.col("rank") - earlier)
+    parts = parts.withColumn("group", F.xxhash64("group", part)).drop("rank")
+    return marked.where("NOT group_split").unionByName(parts)
+
+
 def _word_counts(texts: pa.Array) -> pa.Array:
     counts = [Words(part["text"]).counts for part in slices([pa.record_batch({"text": texts})])]
     return pa.chunked_array(counts, pa.int64()).combine_chunks()
@@ -89,9 +105,10 @@ def assign_shards(
     """A manifest that puts each document in a ``shard`` from 0, at a ``slot`` gapless from 0.
 
     Every row of ``docs`` gives one of ``doc_id``, ``size`` (UTF-8 bytes, plus 1 for a separator),
-    ``tokens``, ``text_crc32``, ``shard`` and ``slot``. ``tokens`` names a column of token counts;
-    without it, words are counted. Slots follow a hash of the id, which shuffles each shard. Equal
-    texts share a shard, unless together they have more bytes than a shard: those are placed singly.
+    ``tokens``, ``text_crc32``, ``group_split``, ``shard`` and ``slot``. ``tokens`` names a column
+    of token counts; without it, words are counted. Slots follow a hash of the id, which shuffles
+    each shard. Equal texts share a shard. If together they have more bytes than one, they take as
+    few as they can, and have ``group_split`` set.
 
     A null text counts as empty, and null tokens as 0. One text larger than a shard overfills it.
     Rows without an id and repeated rows each get a slot of their own. Ties are broken by hashes, so
@@ -114,11 +131,7 @@ def assign_shards(
     measured, sums = store_with_totals(measured, size="size", tokens="tokens", n_rows="1")
     totals = np.array([max(sums[name], 1) for name in _LOADS], float)
 
-    # Fewer than ``shards`` groups can be larger than a shard.
-    sizes = measured.groupBy("group").agg(F.sum("size").alias("size"))
-    oversized = [row.group for row in sizes.where(F.col("size") * shards > sums["size"]).collect()]
-    singly = F.when(F.col("group").isin(oversized), F.xxhash64("group", "doc_id"))
-    measured = measured.withColumn("group", F.coalesce(singly, "group"))
+    measured = _cut_oversized(measured, sums["size"], shards)
     loads = [F.sum(name).alias(name) for name in _LOADS]
     groups = store(measured.withColumn("n_rows", F.lit(1)).groupBy("group").agg(*loads))
     placed = _pack(groups, totals, shards, lane_groups).select("group", "shard")

@@ -1,5 +1,6 @@
 """Balanced shards."""
 
+from math import ceil
 from random import Random
 
 import numpy as np
@@ -34,6 +35,23 @@ def test_a_group_goes_where_the_residual_capacity_suits_it():
     assert place(np.array([[1.0, 0, 3], [1, 3, 0]]), capacity).tolist() == [1, 0]
 
 
+def test_placing_equals_trying_every_shard_for_every_group():
+    rng = Random(2)
+    loads = [[rng.paretovariate(2) for _ in range(3)] for _ in range(300)]
+    room = [[sum(kind) * share for kind in zip(*loads)] for share in (0.1, 0.2, 0.3, 0.4)]
+    found, waiting = place(np.array(loads), np.array(room)), sorted(loads, key=sum)
+    while waiting:
+        to_come, load = [sum(kind) for kind in zip(*waiting)], waiting.pop()
+        suits = [
+            sum(max(left, 0) * need / total**2 for left, need, total in zip(shard, load, to_come))
+            if shard[0] >= load[0]
+            else shard[0] - load[0]
+            for shard in room
+        ]
+        assert found[loads.index(load)] == (best := suits.index(max(suits)))
+        room[best] = [left - need for left, need in zip(room[best], load)]
+
+
 @pytest.mark.parametrize("lane_groups", [1, 100_000])
 def test_bytes_tokens_and_rows_are_all_balanced_and_copies_stay_together(spark, lane_groups):
     docs = uneven_docs(4000)
@@ -46,12 +64,15 @@ def test_bytes_tokens_and_rows_are_all_balanced_and_copies_stay_together(spark,
     assert_slots_are_gapless(manifest)
 
 
-def test_copies_too_many_for_a_shard_are_spread_whatever_the_partitioning(spark):
+def test_copies_too_many_for_a_shard_take_as_few_as_they_can_whatever_the_partitioning(spark):
     docs = uneven_docs(600) + [(-n, "hot " * 100) for n in range(1, 400)]
     one, other = (assign_shards(corpus(spark, docs, parts), 8) for parts in (1, 5))
     sizes = one.toPandas().groupby("shard")["size"].sum()
     assert sizes.max() <= 1.01 * sizes.mean()
     assert bag(one) == bag(other)
+    split = one.where("group_split").toPandas()
+    assert sorted(split.doc_id) == list(range(-399, 0))
+    assert split.shard.nunique() == ceil(split["size"].sum() / sizes.mean()) < 8
 
 
 def test_odd_rows_each_get_a_slot_and_are_written_to_it(spark, tmp_path):
