@@ -5,7 +5,7 @@ candidates are brought to those buckets and checked there, and what was reached
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -79,9 +79,16 @@ def _add_level(store: TableStore, version: Version, level: DataFrame, buckets: B
     return store.publish({"reached": version.extended("reached", written)}, notes, version)
 
 
-def _levels_from(version: Version, first: int) -> DataFrame:
+def _levels_from(version: Version, first: int, buckets: Buckets | None = None) -> DataFrame:
     levels = version.stored["reached"]
-    return levels.with_paths(levels.paths[first:]).read(version.spark)
+    return replace(levels, paths=levels.paths[first:], buckets=buckets).read(version.spark)
+
+
+def _unvisited(candidates: DataFrame, visited: DataFrame, buckets: Buckets) -> DataFrame:
+    # Spark would move an anti join ahead of the alignment, and then shuffle the visited set for it.
+    marked = visited.selectExpr(*buckets.columns, "true AS visited").hint("merge")
+    probed = buckets.align(candidates).join(marked, buckets.columns, "left")
+    return probed.where("visited IS NULL").drop("visited")
 
 
 def expand_levels(
@@ -111,7 +118,7 @@ def expand_levels(
         if prune and last - unpruned >= LEVELS_PER_PRUNING:
             prune(_levels_from(version, unpruned))
             unpruned = last
-        offered = buckets.align(candidates(Progress(_levels_from(version, last), sizes)))
-        level = offered.join(_levels_from(version, unpruned).hint("merge"), buckets.columns, "anti")
+        offered = candidates(Progress(_levels_from(version, last), sizes))
+        level = _unvisited(offered, _levels_from(version, unpruned, buckets), buckets)
         version = _add_level(store, version, level, buckets)
-    return version.read("reached")
+    return _levels_from(version, 0)

@@ -15,6 +15,7 @@ from boutbook.operators.extraction import Site, one_row_per_page, page_records,
 from boutbook.operators.pages import current_pages
 from boutbook.operators.removal import Removal
 from boutbook.operators.skew import skew_join
+from boutbook.sources.page_shelf import MAX_BROADCAST_URLS
 from boutbook.sources.rewrites import revise_table
 from boutbook.sources.scratch import materialize, materialize_measured
 from boutbook.sources.store import TableStore, Version
@@ -23,8 +24,8 @@ _DIGEST = "unhex(sha2(html, 256)) AS digest"
 _OF_THE_PAGE = ("digest", "has_table")
 
 
-def _parse(readable: DataFrame, layout: Site) -> DataFrame:
-    return page_records(current_pages(readable).selectExpr("*", _DIGEST), layout)
+def _parse(pages: DataFrame, layout: Site) -> DataFrame:
+    return page_records(pages.selectExpr("*", _DIGEST), layout)
 
 
 def _digests(version: Version) -> DataFrame:
@@ -49,7 +50,7 @@ def parse_changed_pages(fetches: DataFrame, store: TableStore, layout: Site = Si
     """
     version, readable = store.current(), fetches.where("html IS NOT NULL")
     if version.notes.get("layout") != repr(layout):
-        records = store.write("records", _parse(readable, layout))
+        records = store.write("records", _parse(current_pages(readable), layout))
         mentions = first_mentions(sound_rows(records.read(store.spark)))
         tables = {"records": records, "mentions": mentions}
         return store.publish(tables, {"layout": repr(layout)}, version)
@@ -61,7 +62,11 @@ def parse_changed_pages(fetches: DataFrame, store: TableStore, layout: Site = Si
     differing, counted = materialize_measured(differing, urls=F.count("*"))
     if not counted["urls"]:
         return version
-    records = materialize(_parse(skew_join(readable, differing, "url", "left_semi"), layout))
+    if counted["urls"] <= MAX_BROADCAST_URLS:
+        pages = current_pages(readable.join(F.broadcast(differing), "url", "left_semi"))
+    else:
+        pages = current_pages(readable).join(differing, "url", "left_semi")
+    records = materialize(_parse(pages, layout))
     stale = differing.where("change_type <> 'new'").select("url")
     revisions = {
         "records": (Removal([stale]), records),

@@ -18,6 +18,16 @@ PAGES_PER_BUCKET = 1024
 MAX_BROADCAST_URLS = 200_000
 
 
+def _buckets_for(urls: int, partitions: int) -> Buckets:
+    """Buckets whose number divides, or is a multiple of, the partitions of a shuffle by url.
+
+    Both use the same hash, so the pages can be written as they come out of that shuffle.
+    """
+    needed = min(max(ceil(urls / PAGES_PER_BUCKET), 2), MAX_BUCKETS)
+    fitting = (n for n in range(needed, MAX_BUCKETS) if partitions % n == 0 or n % partitions == 0)
+    return Buckets(["url"], next(fitting, MAX_BUCKETS - MAX_BUCKETS % partitions or MAX_BUCKETS))
+
+
 class PageShelf:
     """The table ``pages``: ``url``, ``html``, and the fetch that brought it."""
 
@@ -34,9 +44,9 @@ class PageShelf:
         summary = [f"string(sum({FETCH_HASH}))", "approx_count_distinct(url)"]
         (log, urls), version = fetches.selectExpr(*summary).first(), store.current()
         if "pages" not in version.stored or version.notes.get("log") != log:
-            buckets = Buckets(["url"], min(max(ceil(urls / PAGES_PER_BUCKET), 2), MAX_BUCKETS))
+            buckets = _buckets_for(urls, int(store.spark.conf.get("spark.sql.shuffle.partitions")))
             columns = ("html", "fetch_id", "fetched_at", "status")
-            pages = buckets.align(current_pages(fetches.where("html IS NOT NULL"), columns))
+            pages = current_pages(fetches.where("html IS NOT NULL"), columns)
             written = store.write("pages", pages, buckets=buckets)
             version = store.amend(version, {"pages": written}, {"log": log})
         return cls(version)

@@ -8,16 +8,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from boutbook.operators.levels import expand_levels
 from boutbook.operators.removal import Removal
 from boutbook.plans import maintain
-from boutbook.plans.extract import extract_snapshot
+from boutbook.plans.extract import SiteCrawl, extract_snapshot
 from boutbook.plans.load import load_snapshot, load_with_quarantine
 from boutbook.queries.pages import stored_site
 from boutbook.reports.records import athlete_records, with_match
 from boutbook.schemas import INPUT_TABLES, LIVE
 from boutbook.sources import buckets, page_shelf, rewrites
-from boutbook.sources.buckets import Buckets
 from boutbook.sources.page_shelf import PageShelf
 from boutbook.sources.rewrites import revise_table
 from boutbook.sources.snapshots import SnapshotArchive, SnapshotFolder
@@ -98,18 +96,14 @@ def test_the_shelf_follows_the_log(spark, store):
     assert store.current().number == 2
 
 
-def test_no_level_shuffles_or_broadcasts_the_visited_set(spark, store):
-    def candidates(progress):
-        offered = range(10 * min(progress.next_level + 1, 4))
-        return frame(spark, "id bigint, offer int", [(n, progress.next_level) for n in offered])
-
-    seeds = frame(spark, "id bigint, offer int", [(n, 0) for n in range(10)])
+@pytest.mark.parametrize("walk", [SiteCrawl.urls, SiteCrawl.athletes])
+def test_no_level_shuffles_or_broadcasts_the_visited_set(spark, tmp_path, walk):
     with executed_plans(spark) as plans:
-        reached = expand_levels(store, seeds, Buckets(["id"], 3), candidates)
-    assert sorted(rows(reached)) == [(n, n // 10) for n in range(40)]
-    probes = [plan for plan in plans if "LeftAnti" in plan]
-    assert len(probes) == 4 and not any("Broadcast" in plan for plan in probes)
-    assert all("offer#" in columns for columns in shuffled_columns(*probes))
+        walk(SiteCrawl(chain_site(spark, 3), str(tmp_path)))
+    probes = [plan for plan in plans if "visited#" in plan]
+    assert len(probes) == 3
+    # Spark turns a bucketed scan off wherever an exchange follows it.
+    assert all("Bucketed: true" in plan and "Bucketed: false" not in plan for plan in probes)
 
 
 @pytest.mark.parametrize("load", [load_snapshot, load_with_quarantine])

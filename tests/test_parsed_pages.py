@@ -41,7 +41,9 @@ def parsed_urls(monkeypatch) -> list[str]:
     return urls
 
 
-def test_only_new_and_changed_pages_are_parsed(spark, tmp_path, parsed_urls):
+@pytest.mark.parametrize("limit", [0, 100])
+def test_only_new_and_changed_pages_are_parsed(spark, tmp_path, parsed_urls, monkeypatch, limit):
+    monkeypatch.setattr(parsed_pages, "MAX_BROADCAST_URLS", limit)
     store, site = TableStore(spark, str(tmp_path)), site_of(spark, [], AFTER)
     before = parse_changed_pages(site_of(spark, [], BEFORE).fetches, store)
     parsed_urls.clear()
