@@ -16,6 +16,7 @@ from boutbook.sources.catalog import read_table
 from boutbook.sources.csv_tables import write_csv_tables
 from boutbook.sources.database import Database
 from boutbook.sources.named_tables import NamedTables
+from boutbook.sources.plain import finish_delivery
 from boutbook.sources.snapshots import PlainSnapshots, SnapshotFolder, snapshot_name
 from boutbook.sources.store import TableStore
 from boutbook.streaming.notices import follow_extracts
@@ -70,6 +71,11 @@ def _extract_csv(spark: SparkSession, args: Namespace) -> None:
     extract.extract_plain(_site(spark, args), csv_folder=args.csv, cap=args.cap, strict=args.strict)
 
 
+def _finish_delivery(spark: SparkSession, args: Namespace) -> None:
+    """Put in place the tables of a plain or CSV extract that stopped while moving them."""
+    print(*finish_delivery(spark, args.delivery), sep="\n")
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace the live tables with a snapshot."""
     job = load.load_with_quarantine if args.quarantine else load.load_snapshot
@@ -149,6 +155,7 @@ _ARGUMENTS = {
     "report": {"choices": list(_REPORTS)},
     "tables": {"help": "folder of the live tables, or a JDBC URL"},
     "output": {"help": "new folder for the report, as Parquet"},
+    "delivery": {"help": "folder of CSV files, or of one plain snapshot"},
     "saved": {"help": "folder of pages saved as <percent-encoded url>.html"},
     "decoded": {"help": "folder for the decoded download log"},
     "requests": {"help": "folder with delete_requests.parquet"},
@@ -175,6 +182,7 @@ _JOBS = {
     "decode": (_decode, "saved decoded"),
     "extract": (_extract, f"pages snapshots --name --run-date --plain --csv {_CRAWL}"),
     "extract-csv": (_extract_csv, f"pages csv {_CRAWL}"),
+    "finish-delivery": (_finish_delivery, "delivery"),
     "load": (_load, "snapshots snapshot live --plain --quarantine --namespace"),
     "load-csv": (_load_csv, "csv tables --namespace"),
     "load-database": (_load_database, "snapshots snapshot url --plain --rejects"),

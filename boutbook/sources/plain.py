@@ -8,6 +8,7 @@ A delivery is written beside its destinations and takes their place only once it
 Spark, Arrow and Hive skip folders that start with an underscore.
 """
 
+import json
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from functools import partial
@@ -21,18 +22,33 @@ from boutbook.sources.filesystem import FileSystem
 Writer = Callable[[str], None]
 
 
+def finish_delivery(spark: SparkSession, folder: str) -> list[str]:
+    """Put in place what is left of the last complete delivery, and return those tables' names.
+
+    After a stop between the moves, this restores the folder without computing anything again.
+    """
+    files = FileSystem(spark, folder)
+    notes = [name for name in files.children(f"{folder}/_incoming") if name.endswith(".json")]
+    if not notes:
+        return []
+    run, names = notes[-1].removesuffix(".json"), files.read_text(f"{folder}/_incoming/{notes[-1]}")
+    drafts = {name: f"{folder}/_incoming/{run}-{name}" for name in json.loads(names)}
+    waiting = [name for name, draft in drafts.items() if files.exists(draft)]
+    for name in waiting:
+        if files.exists(f"{folder}/{name}"):
+            files.move(f"{folder}/{name}", f"{folder}/_earlier/{run}/{name}")
+    for name in waiting:
+        files.move(drafts[name], f"{folder}/{name}")
+    return waiting
+
+
 def deliver(spark: SparkSession, folder: str, writers: Mapping[str, Writer]) -> None:
     """Have each writer fill a new path, and then make that ``<folder>/<name>``.
 
     A failed write changes no destination. All earlier tables step aside before the first new one
     arrives, so a reader may briefly miss a table but never finds old and new ones side by side.
     """
-    files = FileSystem(spark, folder)
-    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-    drafts = {name: f"{folder}/_incoming/{run}-{name}" for name in writers}
-    run_together(spark, {name: partial(write, drafts[name]) for name, write in writers.items()})
-    for name in writers:
-        if files.exists(f"{folder}/{name}"):
-            files.move(f"{folder}/{name}", f"{folder}/_earlier/{run}/{name}")
-    for name, draft in drafts.items():
-        files.move(draft, f"{folder}/{name}")
+    run = f"{folder}/_incoming/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+    run_together(spark, {name: partial(write, f"{run}-{name}") for name, write in writers.items()})
+    FileSystem(spark, folder).create_text(f"{run}.json", json.dumps(list(writers)))
+    finish_delivery(spark, folder)

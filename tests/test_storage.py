@@ -16,6 +16,8 @@ from boutbook.queries import loads, loads_sql
 from boutbook.reports.submissions import specialists
 from boutbook.schemas import LIVE, column_types
 from boutbook.sources.catalog import live_tables, read_table, snapshot_archive, trial_store
+from boutbook.sources.filesystem import FileSystem
+from boutbook.sources.plain import deliver, finish_delivery
 from boutbook.sources.scratch import CHECKPOINT_SETTING, scratch_folder
 from boutbook.sources.snapshots import SnapshotFolder
 from boutbook.sources.store import TableStore
@@ -81,6 +83,24 @@ def test_reusing_a_snapshot_name_replaces_only_that_snapshot(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["snapshots"]
 
 
+@pytest.mark.parametrize("moves", range(4))
+def test_a_delivery_stopped_between_its_moves_can_be_finished(spark, tmp_path, monkeypatch, moves):
+    def tables(content: str) -> dict:
+        return dict.fromkeys("ab", lambda path: FileSystem(spark, path).create_text(path, content))
+
+    def delivered() -> list[str]:
+        return [path.read_text() for path in tmp_path.glob("[ab]")]
+
+    deliver(spark, str(tmp_path), tables("old"))
+    allowed = [FileSystem.move] * moves
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(FileSystem, "move", lambda *paths: allowed.pop()(*paths))
+        deliver(spark, str(tmp_path), tables("new"))
+    assert len(set(delivered())) <= 1
+    assert finish_delivery(spark, str(tmp_path)) and not finish_delivery(spark, str(tmp_path))
+    assert delivered() == ["new", "new"]
+
+
 def test_a_strict_upgrade_stops_before_a_conflict_and_a_restart_goes_on(spark, store):
     ownerless = [(4, "/x", None), (5, "/x", 9), (6, "/y", 9)]
     given = {
