@@ -29,10 +29,15 @@ MARCH, APRIL, MAY = FULL_CRAWLS = ("2025-03-01", "2025-04-01", "2025-05-01")
 
 @contextmanager
 def _refusal_logged() -> Iterator[None]:
-    """Report a refused load and go on, since it has changed nothing."""
+    """Report a refused load and go on, since it has changed nothing.
+
+    A data folder need not hold the usual snapshots, but any other name must not be mistyped.
+    """
     try:
         yield
     except LoadRefused as refusal:
+        if "unknown_snapshot" in refusal.faults and refusal.source not in FULL_CRAWLS:
+            raise
         log.warning("%s", refusal)
 
 

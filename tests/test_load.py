@@ -255,6 +255,9 @@ def test_a_mistyped_snapshot_name_is_refused_by_the_lenient_loads(spark, awkward
     with pytest.raises(LoadRefused, match="unknown_snapshot"):
         load_with_quarantine(archive, "2025-5-01", store)
     assert store.current() == before
+    for query in (loads.load_snapshot_with_quarantine, loads.merge_snapshot_into_live):
+        with pytest.raises(LoadRefused, match="unknown_snapshot"):
+            query(spark, awkward_dir, "2025-5-01")
     with embedded_database(spark) as database:
         rejected = load_database(OneSnapshot(spark, matches=[*MATCHES, ("TBD",)]), "may", database)
         assert rows(rejected.read(spark).select("match_id", "reason")) == [("TBD", "bad_id")]
