@@ -3,8 +3,10 @@
 One hash function maps a document's shingles to numbers, and its sketch keeps the k smallest.
 
 1. Documents with the same set of shingles become one node.
-2. Each node is posted in the inverted lists of its rarest sketch values: as many as it takes for
-   any two sketches with enough in common to meet in some list.
+2. The inverted list of a retained value is divided by the two values that follow it in a sketch.
+   Unrelated texts share single values more and more often as a corpus grows, but hardly ever such
+   a streak, while near copies share many. Each node is posted under its rarest streaks: as many as
+   it takes for any two sketches with enough in common to meet in some list.
 3. Of the nodes that meet, bit outlines rule out those that cannot overlap enough.
 4. The others are filtered by the similarity that their union's sketch estimates, and what passes is
    verified on the full sets.
@@ -17,9 +19,9 @@ lost.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from hashlib import blake2b
-from itertools import accumulate, compress
-from math import comb
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,7 @@ _TILE = 128
 _BLOCK = 256
 # A node is tried against the leaders of this many of its lists.
 _LEADERS = 4
+_LONGEST_STREAK = 3
 _PAIRS_AT_ONCE = 1 << 17
 # An outline has one bit for each class of values, set if there is an odd number of them. Two sets
 # differ in at least as many values as their outlines do in bits. These are its sizes in 64-bit
@@ -68,21 +71,42 @@ class Similarity:
         if not self.least_overlap:
             raise ValueError("this threshold and miss rate need a larger sketch")
 
-    @property
-    def least_overlap(self) -> int:
-        """How many of their union's k smallest values linked sets share, but for ``miss_rate``."""
+    def _least_streaks(self, length: int) -> int:
+        """How often ``length`` shared values stand in a row among the k smallest of a linked union.
+
+        This is wrong with a chance of half the ``miss_rate`` at most, as two steps rely on it.
+        """
         k, p = self.sketch_size, self.percent / 100
-        chances = (comb(k, count) * p**count * (1 - p) ** (k - count) for count in range(k))
-        return sum(tail <= self.miss_rate for tail in accumulate(chances))
+        # The chance of each number of shared values at the end, and each count of streaks so far.
+        chances = np.zeros((length, k + 1))
+        chances[0, 0] = 1
+        for _ in range(k):
+            completed = p * np.roll(chances[-1], 1)
+            chances = np.vstack([(1 - p) * chances.sum(axis=0), p * chances[:-1]])
+            chances[-1] += completed
+        return int(np.sum(np.cumsum(chances.sum(axis=0)) <= self.miss_rate / 2))
+
+    @cached_property
+    def least_overlap(self) -> int:
+        """How many of their union's k smallest values linked sets share."""
+        return self._least_streaks(1)
 
-    def overlap_sql(self, size: str) -> str:
-        """The sketch values that a set of ``size`` shingles shares with any set linked to it.
+    @cached_property
+    def streak(self) -> int:
+        """How many consecutive values name a list: as many as linked sets are sure to share."""
+        lengths = range(1, _LONGEST_STREAK + 1)
+        return max(n for n in lengths if n * (100 - self.percent) < 100 and self._least_streaks(n))
 
-        Small sets have a stricter, certain bound, as only so many shingles can differ.
+    def streaks_sql(self, size: str) -> str:
+        """The streaks that the sketch of ``size`` shingles shares with that of any linked set.
+
+        Small sets have a certain bound: only so many shingles can differ, and each breaks only the
+        streaks that would pass it. The streaks at the end of a sketch are shorter.
         """
-        common = f"({size} * {self.percent} + 99) DIV 100"
+        unbroken = f"({size} * {100 - self.streak * (100 - self.percent)} + 99) DIV 100"
         differing = f"{size} * {100 - self.percent} DIV {self.percent}"
-        return f"least({common}, greatest({self.least_overlap}, {self.sketch_size} - {differing}))"
+        certain = f"{self.sketch_size + 1} - {self.streak} * ({differing} + 1)"
+        return f"least({unbroken}, greatest({self._least_streaks(self.streak)}, {certain}))"
 
     def leave_room(self, sizes: np.ndarray, outlines: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """The pairs of row numbers, one per column, whose sizes and outlines allow a link."""
@@ -133,9 +157,19 @@ def _outlines(sets: list[np.ndarray], words: int) -> np.ndarray:
     return np.packbits(np.bincount(classes, minlength=len(sets) * bits) & 1).reshape(len(sets), -1)
 
 
+def _streaks(sketches: list[np.ndarray], length: int) -> pa.ListArray:
+    """For each value of each sketch, a hash of the ``length`` values from there on."""
+    offsets = arrays.offsets_of(list(map(len, sketches)))
+    # Zeros between the sketches keep a streak from reaching into the next one.
+    places = np.arange(offsets[-1]) + length * arrays.owners(offsets)
+    spaced = np.zeros(offsets[-1] + length * len(sketches), np.uint64)
+    spaced[places] = np.concatenate(sketches).view(np.uint64)
+    return arrays.to_lists(offsets, sequence_hashes(spaced, length)[places].view(np.int64))
+
+
 def sketches(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Each document's ``n_shingles``, its ``sketch``, the ``outline`` of that and of its whole set,
-    and a 128-bit ``fingerprint`` of the set."""
+    """Each document's ``n_shingles``, the ``streaks`` of its sketch, the ``outline`` of the sketch
+    and of the whole set, and a 128-bit ``fingerprint`` of the set."""
 
     def sketch(batches: Batches) -> Batches:
         for batch in arrays.slices(batches):
@@ -146,13 +180,13 @@ def sketches(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFram
                 {
                     **{name: batch[name] for name in DOCUMENT_KEY},
                     "n_shingles": [len(values) for values in sets],
-                    "sketch": pa.array(smallest, pa.list_(pa.int64())),
+                    "streaks": _streaks(smallest, similarity.streak),
                     "outline": list(map(bytes, outlines)),
                     "fingerprint": [blake2b(values, digest_size=16).hexdigest() for values in sets],
                 }
             )
 
-    described = "n_shingles long, sketch array<long>, outline binary, fingerprint string"
+    described = "n_shingles long, streaks array<long>, outline binary, fingerprint string"
     return keyed_texts(docs).mapInArrow(sketch, f"doc_id long, text_hash int, {described}")
 
 
@@ -166,18 +200,19 @@ def _nodes(sketched: DataFrame, *columns: str) -> DataFrame:
 def _postings(sketched: DataFrame, similarity: Similarity) -> DataFrame:
     """The inverted lists: each ``value`` of a ``node``, its ``place`` there, and the ``tile``.
 
-    Two sketches that share t values share one among the rarest k - t + 1 of each, so only those are
-    posted. The ``private`` values, which no other sketch holds, are the rarest and need no list.
+    A list's value is a streak. Two sketches that share t of those share one among the rarest
+    k - t + 1 of each, so only these are posted. The ``private`` ones, which no other sketch holds,
+    are the rarest and need no list.
     ``earlier`` has hashes of the two values that the node is posted under before this one.
     """
-    retained = _nodes(sketched, "sketch").select("node", F.explode("sketch").alias("value"))
+    retained = _nodes(sketched, "streaks").select("node", F.explode("streaks").alias("value"))
     shared = retained.groupBy("value").count().where("count > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "value"))).alias("by_rarity")
     smallest = F.min(F.struct("value", "count")).alias("smallest")
     # A node's at most k values lie scattered, so partial lists would only bloat the shuffle.
     counted = skew_join(retained, shared, "value").repartition("node")
     ranked = counted.groupBy("node").agg(by_rarity, smallest)
-    posted = f"int(greatest(0, size(by_rarity) - {similarity.overlap_sql('n_shingles')} + 1))"
+    posted = f"int(greatest(0, size(by_rarity) - {similarity.streaks_sql('n_shingles')} + 1))"
     nodes = ranked.join(sketched, "node").selectExpr(
         f"sort_array(slice(by_rarity.value, 1, {posted})) AS posted",
         "node",

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from boutbook.llm import near_duplicates
-from boutbook.llm.near_duplicates import Similarity, near_duplicate_groups
+from boutbook.llm.near_duplicates import Similarity, near_duplicate_groups, sketches
+from boutbook.llm.stages import store
 from tests.llm.support import ODD_TEXTS, corpus, prose, words_of
 from tests.support.frames import bag, configured, rows
 
@@ -99,6 +100,26 @@ def test_sketches_pass_pairs_at_the_threshold_and_stop_distant_ones():
     assert np.sum(passes, axis=0).tolist() == [500, 0]
 
 
+def test_similar_but_unlinked_texts_hardly_ever_meet_in_a_list(spark):
+    # Any two of these texts share about a tenth of their shingles, and none has one of its own.
+    rng, similarity = Random(3), Similarity(shingle_words=2)
+    docs = [(n, " ".join(prose(rng, 300, 55))) for n in range(4000)]
+    sketched = store(sketches(corpus(spark, docs), similarity).selectExpr("*", "doc_id AS node"))
+    lists = near_duplicates._postings(sketched, similarity).groupBy("value").count()
+    pairs = sum(size * (size - 1) // 2 for _, size in rows(lists))
+    assert pairs < 0.06 * len(docs) ** 2 / 2
+
+
+def test_pairs_at_the_threshold_share_the_streaks_that_are_relied_on(spark):
+    similarity, rng, sizes = Similarity(), np.random.default_rng(2), (4, 8, 40, 52, 64, 72, 800)
+    relied_on = spark.range(1).selectExpr(*(similarity.streaks_sql(str(size)) for size in sizes))
+    for size, least in zip(sizes, relied_on.first()):
+        for values in rng.integers(-(2**63), 2**63, (200, size * 5 // 4)):
+            pair = [np.sort(values[:size])[:64], np.sort(values)[:64]]
+            one, other = near_duplicates._streaks(pair, similarity.streak).to_pylist()
+            assert len(set(one) & set(other)) >= least >= 1
+
+
 def test_a_threshold_that_the_sketch_cannot_serve_is_refused():
     with pytest.raises(ValueError, match="larger sketch"):
         Similarity(percent=10)
