@@ -41,8 +41,8 @@ _LANDMARK_SHARE = 0.5
 _OUTSIDE_WEIGHT = 0.1
 # A line has at least this many tags. From this ratio on it is plain text, and can get no fuller.
 _LEAST_TAGS, _FULL_RATIO = 0.02, 50
-# The text of a link counts this much.
-_LINK_WEIGHT = 0.5
+# The text of links counts this much, and in one line for no more than so many characters.
+_LINK_WEIGHT, _MOST_LINK_CHARS = 0.5, 8
 # However its lines cluster, a page's threshold lies no higher than this ratio.
 _THIN_RATIO = 5
 _WHOLE_PAGE = ("body", "html")
@@ -179,8 +179,9 @@ def _from_the_title_on(lines: list[Line]) -> set[Element]:
 
 
 def _ratios(lines: list[Line]) -> np.ndarray:
-    chars = (len(line.text) - (1 - _LINK_WEIGHT) * line.link_chars for line in lines)
-    return np.fromiter(chars, float).clip(0) / [line.tags or _LEAST_TAGS for line in lines]
+    chars, linked, tags = np.array([(len(n.text), n.link_chars, n.tags) for n in lines]).T
+    counted = (chars - linked).clip(min=0) + (_LINK_WEIGHT * linked).clip(max=_MOST_LINK_CHARS)
+    return counted / np.maximum(tags, _LEAST_TAGS)
 
 
 def _fullness(lines: list[Line], weights: np.ndarray | float = 1) -> np.ndarray:

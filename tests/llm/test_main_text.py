@@ -25,6 +25,7 @@ BUTTONS = '<div><span><img src="a.png"></span><span>Tell a friend</span></div>'
 
 LAYOUTS = {
     "buttons inside": f"{LINKS}<article>{BODY.replace('<h2>', BUTTONS + '<h2>')}{BUTTONS}",
+    "headlines at the end": f"<main>{BODY}{LINKS.replace('Section', SECOND[:70])}</main>",
     "comments under a bare heading": f"{LINKS}<main>{BODY}<h2>Comments</h2>{CHATTER * 2}</main>",
     "elements": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article>
         <section id="comments"><article>{CHATTER}</article></section></main>
