@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -14,70 +13,53 @@ from tokenizers import Tokenizer
 
 from boutbook.llm import arrays
 from boutbook.llm.arrays import Batches
+from boutbook.llm.memo import Memo, Ragged
 from boutbook.llm.stages import store_with_totals
 from boutbook.llm.words import Words, text_bytes
 
 # If this text encodes like its words one by one, the tokenizer drops white space between words.
 _PROBE = " One two,  three's\n\n4\tfünf.\r\nsix\vseven\feight "
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
 
 
 class Encoder:
     """Encodes batches of texts, each distinct word only once if the tokenizer allows that.
 
-    Words are remembered by their 64-bit hash. Beyond ``max_words``, the memory starts afresh.
+    Words are remembered by their 64-bit hash. Beyond ``max_ids`` ids, the memory starts afresh.
     """
 
-    def __init__(self, definition: str, max_words: int = 3_000_000):
-        self.tokenizer, self.max_words = Tokenizer.from_str(definition), max_words
+    def __init__(self, definition: str, max_ids: int = 12_000_000):
+        self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = np.array_equal(self._direct([_PROBE])[1], self._direct(_PROBE.split())[1])
-        self._forget()
-
-    def _forget(self) -> None:
-        # The hashes are sorted; ``_entries`` says which run of ``_ids`` belongs to each.
-        self._hashes, self._entries = np.empty(0, np.uint64), np.empty(0, np.int32)
-        self._offsets, self._ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
-
-    def _direct(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        parts = []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[start : start + _WORDS_PER_CALL]
-            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
-        return arrays.from_lists(pa.chunked_array(parts, pa.list_(pa.uint32())))
-
-    def _entries_of(self, words: Words) -> np.ndarray:
-        """The entry of each word in the memory, to which the new ones are added first."""
-        if len(self._hashes) > self.max_words:
-            self._forget()
-        codes, hashes = pd.factorize(words.hashes, sort=True)
-        examples = np.empty(len(hashes), np.int64)
-        examples[codes] = np.arange(len(codes))
-        places = np.searchsorted(self._hashes, hashes)
-        known = places < len(self._hashes)
-        known[known] = self._hashes[places[known]] == hashes[known]
-        new = np.flatnonzero(~known)
-        offsets, ids = self._direct(words.passages(examples[new], examples[new]))
-
-        entries = np.empty(len(hashes), np.int32)
-        entries[known] = self._entries[places[known]]
-        entries[new] = len(self._hashes) + np.arange(len(new))
-        self._hashes = np.insert(self._hashes, places[new], hashes[new])
-        self._entries = np.insert(self._entries, places[new], entries[new])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
-        self._ids = np.concatenate([self._ids, ids])
-        return entries[codes]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        self.greatest_id = max(self.tokenizer.get_vocab().values())
+        self._words = Memo([np.min_scalar_type(self.greatest_id)], max_ids)
+
+    def _direct(self, texts: list[str]) -> Ragged:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return arrays.from_lists(pa.array((each.ids for each in encodings), pa.list_(pa.uint32())))
+
+    def _of_words(self, words: list[str]) -> Ragged:
+        """Encode many words as one text, which is faster, and tell them apart by the offsets."""
+        counts, ids = [], []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            encoded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            word_starts = arrays.offsets_of([len(word) + 1 for word in some])
+            counts.append(np.diff(np.searchsorted([at for at, _ in encoded.offsets], word_starts)))
+            ids.append(np.array(encoded.ids, np.uint32))
+        return arrays.offsets_of(np.concatenate(counts)), np.concatenate(ids)
+
+    def encode(self, texts: pa.Array) -> Ragged:
         """The offsets and ids of the texts' tokens, without special tokens around them."""
         if not self.by_word:
             return self._direct([text.decode(errors="replace") for text in text_bytes(texts)])
         words = Words(texts)
-        entries = self._entries_of(words)
-        encoded = pa.LargeListArray.from_arrays(self._offsets, self._ids).take(entries)
-        return np.asarray(encoded.offsets)[words.offsets], np.asarray(encoded.values)
+        ((offsets, ids),) = self._words.get(
+            words.hashes, lambda new: [self._of_words(words.passages(new, new))]
+        )
+        return offsets[words.offsets].astype(np.int64), ids
 
 
 def _worker_encoder(shared: Broadcast) -> Encoder:
@@ -127,7 +109,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> TokenizedCorp
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def greatest_id(_: Batches) -> Batches:
-        yield pa.record_batch({"id": [max(_worker_encoder(shared).tokenizer.get_vocab().values())]})
+        yield pa.record_batch({"id": [_worker_encoder(shared).greatest_id]})
 
     # Only the workers need to load the tokenizer, so one of them is asked for its size.
     asked = docs.sparkSession.range(1, numPartitions=1).mapInArrow(greatest_id, "id bigint")

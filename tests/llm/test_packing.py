@@ -30,7 +30,7 @@ def tokenizer_file(name: str = TOKENIZER_FILE) -> str:
 
 @pytest.fixture(scope="module", params=[TOKENIZER_FILE, "byte_bpe_50k.json"])
 def encoder(request) -> Encoder:
-    found = Encoder(Path(tokenizer_file(request.param)).read_text(), max_words=200)
+    found = Encoder(Path(tokenizer_file(request.param)).read_text(), max_ids=200)
     assert found.by_word == (request.param == TOKENIZER_FILE)
     return found
 
