@@ -2,7 +2,7 @@
 
 A bucket is a stretch of the suffix array whose suffixes agree as far as they are sorted, and a
 suffix's pointer is where its bucket starts. Only the first buckets look at the text, at one q-gram.
-After that, a bucket is sorted by the pointers found at a later offset of its suffixes. Those are
+After that, a bucket is sorted by the pointers found at later offsets of its suffixes. Those are
 updated as buckets split, so each level of the recursion reuses all that the last one has learnt.
 """
 
@@ -10,15 +10,15 @@ import numpy as np
 
 from boutbook.llm import arrays
 
-# A sort key is two pointers, or one q-gram, above the suffix's own position, all in 63 bits.
-_BITS, _GRAM = 21, 5
-MAX_BYTES = 1 << _BITS
+# A sort key holds a q-gram, or at least two pointers, above the suffix's own position.
+MAX_BYTES = 1 << 21
 
 
-def _split(pointers: np.ndarray, suffixes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def _split(pointers: np.ndarray, suffixes: np.ndarray, keys: np.ndarray, bits: int) -> np.ndarray:
     """Sort buckets by keys that keep them in order, and return the suffixes that are not alone."""
-    ordered = np.sort(keys << _BITS | suffixes)
-    suffixes, parts = ordered & (MAX_BYTES - 1), arrays.runs(ordered >> _BITS)
+    ordered = keys << bits | suffixes
+    ordered.view(np.uint64).sort()
+    suffixes, parts = ordered & ((1 << bits) - 1), arrays.runs(ordered >> bits)
     heads, sizes = parts[:-1], np.diff(parts)
     former = pointers[suffixes[heads]]
     buckets = arrays.runs(former)
@@ -36,19 +36,21 @@ def bucket_pointers(data: np.ndarray, room: np.ndarray, depth: int) -> np.ndarra
     """
     if len(data) > MAX_BYTES:
         raise ValueError(f"at most {MAX_BYTES} bytes are sorted at once")
-    pointers = np.zeros(len(data), np.int64)
+    pointers, bits = np.zeros(len(data), np.int64), max((len(data) - 1).bit_length(), 12)
 
     def refine(suffixes: np.ndarray, reached: int) -> None:
-        offset = min(reached, depth - reached)
-        suffixes = suffixes.compress(room[suffixes] >= reached + offset)
-        if offset and len(suffixes):
-            keys = pointers[suffixes] << _BITS | pointers[offset:][suffixes]
-            refine(_split(pointers, suffixes, keys), reached + offset)
-
-    gram = min(_GRAM, depth)
+        target = min(reached * (64 // bits - 1), depth)
+        suffixes = suffixes.compress(room[suffixes] >= target)
+        if target > reached and len(suffixes):
+            keys = pointers[suffixes]
+            for offset in range(reached, target, reached):
+                keys = keys << bits | pointers[min(offset, target - reached) :][suffixes]
+            refine(_split(pointers, suffixes, keys, bits), target)
+
+    gram = min((64 - bits) // 8, depth)
     suffixes = np.flatnonzero(room >= gram)
     if len(suffixes):
         eights = np.ndarray(len(data), ">u8", data.tobytes() + bytes(8), strides=(1,))
         grams = (eights >> 8 * (8 - gram)).view(np.int64)
-        refine(_split(pointers, suffixes, grams[suffixes]), gram)
+        refine(_split(pointers, suffixes, grams[suffixes], bits), gram)
     return pointers

@@ -11,11 +11,11 @@ the text.
 3. The repeated spans return to their documents.
 
 Hashes only decide where suffixes meet; whether they are equal is decided on their bytes. The
-segments of a very common anchor never meet in one task: partial aggregation finds their earliest
-copies instead, with the same result.
+segments of a very common anchor are sorted in parts of bounded size. The suffixes that are the
+earliest in their part then go through the same steps again, under longer anchors.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,42 +28,44 @@ from pyspark.sql import functions as F
 from boutbook.llm import arrays
 from boutbook.llm.arrays import Batches
 from boutbook.llm.bucket_refinement import MAX_BYTES, bucket_pointers
-from boutbook.llm.stages import DOCUMENT_KEY, keyed_texts, sparse_join, store
+from boutbook.llm.stages import DOCUMENT_KEY, keyed_texts, sparse_join, store, store_measured
 from boutbook.llm.words import text_bytes
-from boutbook.operators.skew import skew_join
+from boutbook.tables import union_all
 
-_PLACE = (*DOCUMENT_KEY, "start")
-_KEY_TYPES = "doc_id bigint, text_hash int"
+# Where a ``text`` stands, be it a whole document or a piece of one.
+_PLACE, _PLACE_TYPES = (*DOCUMENT_KEY, "start"), "doc_id bigint, text_hash int, start int"
 # Texts are hashed and suffixes sorted in pieces that stay in the processor's cache.
-_BLOCK_BYTES = 1 << 16
+_BLOCK_BYTES = 56 << 10
 
 
 @dataclass(frozen=True)
 class Windows:
-    """Repeats count from ``length`` bytes on. A task sorts up to ``crowd`` segments per anchor."""
+    """Repeats count from ``length`` bytes on. About ``crowd`` segments are sorted together."""
 
     length: int = 100
     crowd: int = 1024
 
     def __post_init__(self):
-        if min(self.length, self.crowd) < 1:
-            raise ValueError("the length and the crowd must be positive")
-        if 2 * self.length * self.crowd + _BLOCK_BYTES > MAX_BYTES:
+        if self.length < 1 or self.crowd < 2:
+            raise ValueError("the length must be at least 1, and the crowd at least 2")
+        if 4 * self.length * self.crowd + _BLOCK_BYTES > MAX_BYTES:
             raise ValueError(f"windows of {self.length} bytes need a smaller crowd")
 
-    @property
-    def gram(self) -> int:
-        """The length of an anchor: long enough to be rare, short enough to serve many windows."""
-        return 1 << max(self.length // 3, 1).bit_length() - 1
+    def grams(self) -> Iterator[int]:
+        """Ever longer anchors. The first is long enough to be rare, yet serves many windows."""
+        spare = self.length - (1 << max(self.length // 3, 1).bit_length() - 1)
+        while True:
+            yield self.length - spare
+            spare //= 9
 
 
 def _gram_hashes(data: bytes, gram: int) -> np.ndarray:
-    """A hash of the ``gram`` bytes from each position on, for a power of two."""
-    width = min(gram, 8)
+    """A hash of the ``gram`` bytes from each position on."""
+    width = 1 << min(gram, 8).bit_length() - 1
     hashes = arrays.mix(np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=(1,)))
-    while width < gram:
-        hashes = hashes[:-width] * (0x9E3779B97F4A7C15 + 2 * width) + hashes[width:]
-        width *= 2
+    while step := min(width, gram - width):
+        hashes = hashes[:-step] * (0x9E3779B97F4A7C15 + 2 * width) + hashes[step:]
+        width += step
     return hashes.view(np.int64)
 
 
@@ -82,14 +84,14 @@ class _Segments:
     Segment ``i`` holds the ``counts[i]`` windows from ``data[starts[i]]`` on.
     """
 
-    def __init__(self, texts: pa.Array, windows: Windows):
+    def __init__(self, texts: pa.Array, length: int, gram: int):
         contents = text_bytes(texts)
-        self.data = b"".join([*contents, bytes(windows.length)])
+        self.data = b"".join([*contents, bytes(length)])
         self.bounds = arrays.offsets_of([len(content) for content in contents])
-        self._reach = windows.length - windows.gram + 1
-        self._hashes = _gram_hashes(self.data, windows.gram)
+        self._reach = length - gram + 1
+        self._hashes = _gram_hashes(self.data, gram)
         self._least = _sliding(np.minimum, self._hashes, self._reach)
-        limits = np.maximum(self.bounds[1:] - windows.length + 1, self.bounds[:-1])
+        limits = np.maximum(self.bounds[1:] - length + 1, self.bounds[:-1])
         cuts = arrays.distinct(np.concatenate([arrays.runs(self._least), self.bounds, limits]))
         # In periodic text one anchor would go on for ever.
         pieces = -(-np.diff(cuts) // self._reach)
@@ -106,100 +108,108 @@ class _Segments:
         return chosen.searchsorted(self.anchors, "right") > chosen.searchsorted(self.anchors) + 1
 
 
-def _list_anchors(windows: Windows, batches: Batches) -> Batches:
+def _list_anchors(length: int, gram: int, batches: Batches) -> Batches:
     for batch in arrays.slices(batches, size=_BLOCK_BYTES):
-        segments = _Segments(batch["text"], windows)
+        segments = _Segments(batch["text"], length, gram)
         found = pa.record_batch({"anchor": segments.anchors, "echo": segments.echoing()})
         listed = arrays.to_lists(segments.offsets, found.to_struct_array())
-        yield batch.select(DOCUMENT_KEY).append_column("segments", listed)
+        yield batch.select(_PLACE).append_column("segments", listed)
 
 
-def _cut_segments(windows: Windows, batches: Batches) -> Batches:
+def _cut_segments(length: int, gram: int, batches: Batches) -> Batches:
     for batch in arrays.slices(batches, size=_BLOCK_BYTES):
-        segments, texts = _Segments(batch["text"], windows), batch["shared"].value_parent_indices()
-        numbers, crowded = batch["shared"].flatten().flatten()
+        segments, shared = _Segments(batch["text"], length, gram), batch["shared"]
+        texts, (numbers, parts) = shared.value_parent_indices(), shared.flatten().flatten()
         chosen = segments.offsets[texts] + numbers
-        starts, sizes = segments.starts[chosen], segments.counts[chosen] + windows.length - 1
+        starts, sizes = segments.starts[chosen], segments.counts[chosen] + length - 1
         spans = zip(starts.tolist(), (starts + sizes).tolist())
+        skipped = (starts - segments.bounds[texts]).astype(np.int32)
         yield pa.record_batch(
             {
                 **{name: batch[name].take(texts) for name in DOCUMENT_KEY},
-                "start": (starts - segments.bounds[texts]).astype(np.int32),
+                "start": skipped + batch["start"].take(texts),
                 "anchor": segments.anchors[chosen],
-                "crowded": crowded,
-                "bytes": pa.array([segments.data[start:end] for start, end in spans], pa.binary()),
+                "parts": parts,
+                "text": pa.array([segments.data[start:end] for start, end in spans], pa.binary()),
             }
         )
 
 
-def _shared_segments(docs: DataFrame, windows: Windows) -> DataFrame:
-    """The place, ``anchor`` and ``bytes`` of each segment whose anchor occurs more than once."""
-    schema = f"{_KEY_TYPES}, segments array<struct<anchor: bigint, echo: boolean>>"
-    listed = store(docs.mapInArrow(partial(_list_anchors, windows), schema))
-    anchors = listed.select(*DOCUMENT_KEY, F.posexplode("segments").alias("number", "segment"))
-    anchors = anchors.select(*DOCUMENT_KEY, "number", "segment.*")
+def _shared_segments(texts: DataFrame, windows: Windows, gram: int) -> DataFrame:
+    """Each segment with a repeated ``anchor``, and in how many ``parts`` that anchor is sorted."""
+    schema = f"{_PLACE_TYPES}, segments array<struct<anchor: bigint, echo: boolean>>"
+    listed = store(texts.mapInArrow(partial(_list_anchors, windows.length, gram), schema))
+    anchors = listed.select(*_PLACE, F.posexplode("segments").alias("number", "segment"))
+    anchors = anchors.select(*_PLACE, "number", "segment.*")
     counted = anchors.groupBy("anchor").agg(F.count("*").alias("size"), F.max("echo").alias("echo"))
-    crowded = f"size > {windows.crowd} AS crowded"
-    shared = store(counted.where("size > 1 OR echo").selectExpr("anchor", crowded))
-    numbers = F.sort_array(F.collect_list(F.struct("number", "crowded"))).alias("shared")
-    noted = store(sparse_join(anchors, shared, ["anchor"]).groupBy(*DOCUMENT_KEY).agg(numbers))
-    schema = f"{_KEY_TYPES}, start int, anchor bigint, crowded boolean, bytes binary"
-    return store(sparse_join(docs, noted).mapInArrow(partial(_cut_segments, windows), schema))
+    parts = f"int(ceil(size / {windows.crowd})) AS parts"
+    shared = store(counted.where("size > 1 OR echo").selectExpr("anchor", parts))
+    numbers = F.sort_array(F.collect_list(F.struct("number", "parts"))).alias("shared")
+    noted = sparse_join(anchors, shared, ["anchor"]).repartition(*_PLACE)
+    noted = sparse_join(texts, store(noted.groupBy(*_PLACE).agg(numbers)), _PLACE)
+    schema = f"{_PLACE_TYPES}, anchor bigint, parts int, text binary"
+    return store(noted.mapInArrow(partial(_cut_segments, windows.length, gram), schema))
 
 
 def _blocks(batches: Batches) -> Batches:
-    """Cut segments that arrive ordered by anchor into blocks, but only between two anchors."""
+    """Cut segments that arrive ordered by bucket and place into blocks of whole buckets."""
     rest = []
     for batch in batches:
         batch = pa.concat_batches([*rest, batch])
-        firsts = arrays.runs(np.asarray(batch["anchor"]))[:-1]
-        offsets = arrays.offsets_of(np.asarray(pc.binary_length(batch["bytes"])))
+        # A repeated row brings each segment again, and neither is the earlier one.
+        batch = batch.take(arrays.runs(*(np.asarray(batch[name]) for name in _PLACE))[:-1])
+        firsts = arrays.runs(np.asarray(batch["bucket"]))[:-1]
+        offsets = arrays.offsets_of(np.asarray(pc.binary_length(batch["text"])))
         cuts = firsts[arrays.runs(offsets[firsts] // _BLOCK_BYTES)[:-1]]
         yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
         rest = [batch.slice(start) for start in cuts[-1:]]
     yield from rest
 
 
-def _repeats_by_sorting(length: int, batches: Batches) -> Batches:
-    """The repeated spans among segments that arrive ordered by anchor and place."""
-    for block in _blocks(batches):
-        # A repeated row brings each segment twice, and neither is the earlier one.
-        block = block.take(arrays.runs(*(np.asarray(block[name]) for name in _PLACE))[:-1])
-        offsets, data = arrays.from_binary(block["bytes"], np.uint8)
-        room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-        suffixes = np.flatnonzero(room >= length)
-        buckets = bucket_pointers(data, room, length)[suffixes]
-        earliest = np.full(len(data), len(data))
-        np.minimum.at(earliest, buckets, suffixes)
-        later = suffixes[earliest[buckets] < suffixes]
-        segments = np.searchsorted(offsets, later, "right") - 1
-        spans = arrays.runs(later - np.arange(len(later)), segments)
-        firsts, rows = later[spans[:-1]], segments[spans[:-1]]
-        starts = np.asarray(block["start"])[rows] + firsts - offsets[rows]
-        yield pa.record_batch(
-            {
-                **{name: block[name].take(rows) for name in DOCUMENT_KEY},
-                "start": starts.astype(np.int32),
-                "end": (starts + np.diff(spans) + length - 1).astype(np.int32),
-            }
-        )
+def _sort_block(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The spans of a block that are repeats, and with their ``text`` those that may yet be."""
+    block = block.take(np.lexsort([block[name] for name in reversed(_PLACE)]))
+    offsets, data = arrays.from_binary(block["text"], np.uint8)
+    room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
+    suffixes = np.flatnonzero(room >= length)
+    buckets, earliest = bucket_pointers(data, room, length)[suffixes], np.full(len(data), len(data))
+    np.minimum.at(earliest, buckets, suffixes)
+    later = earliest[buckets] < suffixes
+
+    segments = arrays.owners(arrays.offsets_of(np.diff(offsets) - length + 1))
+    spans = arrays.runs(later, segments)
+    reported = later[spans[:-1]] | (np.asarray(block["parts"])[segments[spans[:-1]]] > 1)
+    firsts, sizes = spans[:-1][reported], np.diff(spans)[reported] + length - 1
+    rows, unsettled = segments[firsts], sizes * ~later[firsts]
+    starts = np.asarray(block["start"])[rows] + suffixes[firsts] - offsets[rows]
+    content = data[arrays.ranges(suffixes[firsts], unsettled)]
+    return pa.record_batch(
+        {
+            **{name: block[name].take(rows) for name in DOCUMENT_KEY},
+            "start": starts.astype(np.int32),
+            "end": (starts + sizes).astype(np.int32),
+            "text": arrays.to_binary(arrays.offsets_of(unsettled), content),
+        }
+    )
 
 
-def _settle_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Of pieces of text with equal ``bytes``: the earliest ones, and the spans of all others."""
-    place = F.struct(*_PLACE)
-    earliest = store(pieces.groupBy("bytes").agg(F.min(place).alias("first")))
-    earliest = earliest.select("first.*", "bytes")
-    spans = pieces.selectExpr(*_PLACE, "start + length(bytes) AS end")
-    return earliest, skew_join(spans, earliest.select(*_PLACE), _PLACE, "left_anti")
+def _repeated_spans(docs: DataFrame, windows: Windows) -> Iterator[DataFrame]:
+    """For one length of anchors after another, the stretches whose windows start earlier too."""
 
+    def sort(batches: Batches) -> Batches:
+        return (_sort_block(block, windows.length) for block in _blocks(batches))
 
-def _repeats_in_crowds(segments: DataFrame, length: int) -> DataFrame:
-    """The repeated spans among segments of any number: whole copies first, then single windows."""
-    different, copies = _settle_copies(segments)
-    skips = different.withColumn("skip", F.expr(f"explode(sequence(0, length(bytes) - {length}))"))
-    window = ["start + skip AS start", f"substr(bytes, skip + 1, {length}) AS bytes"]
-    return copies.unionByName(_settle_copies(skips.selectExpr(*DOCUMENT_KEY, *window))[1])
+    texts = docs.selectExpr(*DOCUMENT_KEY, "0 AS start", "binary(text) AS text")
+    bucket = F.xxhash64("anchor", F.pmod(F.hash(*_PLACE), "parts"))
+    for gram in windows.grams():
+        dealt = _shared_segments(texts, windows, gram).withColumn("bucket", bucket).drop("anchor")
+        ordered = dealt.repartition("bucket").sortWithinPartitions("bucket", *_PLACE)
+        spans = ordered.mapInArrow(sort, f"{_PLACE_TYPES}, end int, text binary")
+        spans, left = store_measured(spans, unsettled="count_if(length(text) > 0)")
+        yield spans.where("length(text) = 0").drop("text")
+        if not left["unsettled"]:
+            break
+        texts = spans.where("length(text) > 0").drop("end")
 
 
 def _cut_out(batches: Batches) -> Batches:
@@ -243,14 +253,9 @@ def remove_repeated_bytes(docs: DataFrame, windows: Windows = Windows()) -> Data
     table gives an empty result.
     """
     docs = keyed_texts(docs)
-    segments = _shared_segments(docs.where("doc_id IS NOT NULL"), windows)
-    dealt = segments.where("NOT crowded").drop("crowded").repartition("anchor")
-    repeats = dealt.sortWithinPartitions("anchor", *_PLACE).mapInArrow(
-        partial(_repeats_by_sorting, windows.length), f"{_KEY_TYPES}, start int, end int"
-    )
-    repeats = repeats.unionByName(_repeats_in_crowds(segments.where("crowded"), windows.length))
+    repeats = union_all(_repeated_spans(docs.where("doc_id IS NOT NULL"), windows))
     spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-    noted = store(repeats.groupBy(*DOCUMENT_KEY).agg(spans))
+    noted = store(repeats.repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY).agg(spans))
     return sparse_join(docs, noted, how="left").mapInArrow(
         _cut_out,
         "doc_id bigint, n_bytes bigint, n_removed bigint, "

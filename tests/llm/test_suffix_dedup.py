@@ -44,11 +44,13 @@ def letters(rng: Random, count: int, alphabet: str = "abcdefghijklmnopqrstuvwxyz
 @given(
     st.lists(st.lists(st.sampled_from([b"\0" * 7, b"\0", b"\xff"]), max_size=20), max_size=5),
     st.integers(1, 45),
+    st.sampled_from([0, 60_000, 70_000]),
 )
-def test_pointers_order_suffixes_by_their_first_bytes(pieces, depth):
+def test_pointers_order_suffixes_by_their_first_bytes(pieces, depth, padding):
     strings = [b"".join(string) for string in pieces]
     data, room = b"".join(strings), [left for s in strings for left in range(len(s), 0, -1)]
-    pointers = bucket_pointers(np.frombuffer(data, np.uint8), np.array(room), depth)
+    padded = np.frombuffer(data + bytes(padding), np.uint8), np.pad(room, (0, padding))
+    pointers = bucket_pointers(*padded, depth)
     found = {(data[at : at + depth], pointers[at]) for at in range(len(data)) if room[at] >= depth}
     in_order = sorted(found)
     assert all(a < b and p < q for (a, p), (b, q) in zip(in_order, in_order[1:]))
@@ -89,7 +91,7 @@ def test_matches_do_not_cross_documents_and_are_judged_on_the_input(spark):
     assert found[4][-1] == found[5][-1] == three.encode()
 
 
-@pytest.mark.parametrize("crowd", [1, 1024])
+@pytest.mark.parametrize("crowd", [2, 1024])
 def test_repeated_rows_are_one_document_and_rows_without_an_id_stand_apart(spark, crowd):
     text = letters(Random(4), 120)
     whole, nothing = (120, 0, (), text.encode()), (120, 120, ((0, 120),), b"")
