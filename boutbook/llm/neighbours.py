@@ -234,21 +234,27 @@ def _listed(queries: pa.Table, lists: Iterable[np.ndarray]) -> pa.Table:
     return pa.table({"vec_id": queries["vec_id"][: len(packed)], "candidates": packed}).drop_null()
 
 
-def _rank_block(pivots: int, shortlist: int, queries: pa.Table, entries: pa.Table) -> pa.Table:
+def _rank_block(
+    pivots: int, posts: int, shortlist: int, queries: pa.Table, entries: pa.Table
+) -> pa.Table:
     """For each query, the entries of a block whose footrule could get them on its shortlist.
 
-    If that is full already, they must beat its ``last`` candidate.
+    If that is full already, they must beat its ``last`` candidate. An entry that is also in one of
+    the query's nearer files is left to that one.
     """
 
     def lists() -> Iterable[np.ndarray]:
         estimate, known = _estimator(entries, pivots), _as_candidates(entries)
-        ids = known["vec_id"].copy()
+        ids, files = known["vec_id"].copy(), _permutations(entries)[:, :posts]
         for strip in queries.combine_chunks().to_batches(_STRIP):
-            rows = zip(strip["vec_id"].to_pylist(), strip["last"].to_pylist())
-            for (query_id, last), costs in zip(rows, estimate(_permutations(strip))):
-                good = _up_to(costs, ids, np.frombuffer(last, _CANDIDATE)) if last else True
-                chosen = np.flatnonzero(good & (ids != query_id))
-                candidates = known.take(chosen)
+            orders, nearer = _permutations(strip), np.zeros((len(strip), pivots), bool)
+            before = np.cumsum(orders == entries["pivot"][0].as_py(), axis=1) == 0
+            np.put_along_axis(nearer, orders, before, axis=1)
+            unmet = ~nearer.T[files].any(axis=1).T & (ids != np.asarray(strip["vec_id"])[:, None])
+            for last, costs, good in zip(strip["last"].to_pylist(), estimate(orders), unmet):
+                if last:
+                    good &= _up_to(costs, ids, np.frombuffer(last, _CANDIDATE))
+                candidates = known.take(chosen := np.flatnonzero(good))
                 candidates["cost"] = costs[chosen]
                 yield _best(candidates, shortlist) if len(chosen) > shortlist else candidates
 
@@ -381,7 +387,8 @@ def _shortlists(
     visits = visits.select("vec_id", "lot", "permutation", "files")
     visits = visits.mapInArrow(count_earlier, f"{visits.schema.toDDL()}, earlier array<bigint>")
     visits, most = store_measured(visits, earlier="coalesce(max(array_max(earlier)), 0)")
-    rank, lists, start, end = partial(_rank_block, len(sizes), length), None, 0, 3 * length
+    rank = partial(_rank_block, len(sizes), index.posts, length)
+    lists, start, end = None, 0, 3 * length
     while start <= most["earlier"] + sizes.max() // block_rows * block_rows:
         barred = visits.withColumn("last", F.lit(b""))
         if lists:
