@@ -2,20 +2,27 @@
 
 Pages lie in buckets by a hash of their url. A request opens only the files of the buckets that its
 urls fall into, and the urls travel to the pages, so html is never shuffled again.
+
+When the log grows, its new fetches become another layer in the same buckets. A url's pages of all
+layers lie in one bucket, so a reader picks the latest of them where they are.
 """
 
 from functools import cached_property
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from boutbook.operators.pages import FETCH_HASH, current_pages
 from boutbook.sources.buckets import MAX_BUCKETS, Buckets, in_buckets
-from boutbook.sources.store import FILE_NAME, TableStore, Version
+from boutbook.sources.store import FILE_NAME, StoredTable, TableStore, Version
 
 PAGES_PER_BUCKET = 1024
 MAX_BROADCAST_URLS = 200_000
+# A request opens one file per bucket and layer, so beyond this the pages are shelved anew.
+MAX_LAYERS = 8
+
+_OF_A_PAGE = ("html", "fetch_id", "fetched_at", "status")
 
 
 def _buckets_for(urls: int, partitions: int) -> Buckets:
@@ -28,6 +35,31 @@ def _buckets_for(urls: int, partitions: int) -> Buckets:
     return Buckets(["url"], next(fitting, MAX_BUCKETS - MAX_BUCKETS % partitions or MAX_BUCKETS))
 
 
+def _has_room(shelved: StoredTable, urls: int) -> bool:
+    """Whether another layer leaves the layers few, and the buckets within twice their size."""
+    return len(shelved.paths) < MAX_LAYERS and urls <= 2 * shelved.buckets.count * PAGES_PER_BUCKET
+
+
+def _read_log(fetches: DataFrame, version: Version) -> tuple[Row, str | None]:
+    """A summary of the log, and if it has only grown since a version, a filter for what is new.
+
+    New fetches are looked for beyond the last id, and beyond the last time. A filter is taken only
+    if the fetches that it leaves out have the very ``digest`` that was shelved.
+    """
+    filters = []
+    if version.notes.get("log") and "last_fetch" in version.notes:
+        last_id, last_time = version.notes["last_fetch"]
+        filters = [f"fetch_id > {last_id:d}L", f"fetched_at > timestamp_micros({last_time:d}L)"]
+    log = fetches.selectExpr(
+        *(f"string(sum(IF({new}, NULL, {FETCH_HASH})))" for new in filters),
+        f"string(sum({FETCH_HASH})) AS digest",
+        "array(max(fetch_id), unix_micros(max(fetched_at))) AS last_fetch",
+        "approx_count_distinct(url) AS urls",
+    ).first()
+    fitting = (new for new, left_out in zip(filters, log) if left_out == version.notes["log"])
+    return log, next(fitting, None)
+
+
 class PageShelf:
     """The table ``pages``: ``url``, ``html``, and the fetch that brought it."""
 
@@ -39,17 +71,23 @@ class PageShelf:
     def stock(cls, fetches: DataFrame, store: TableStore) -> "PageShelf":
         """Shelve the current pages of a download log, unless the store already has just those.
 
-        A fetch is known by its id, url and time, so finding that out reads no html.
+        A fetch is known by its id, url and time, so finding that out reads no html. Of a log that
+        has only grown, just the new fetches are shelved; after any other change, all are.
         """
-        summary = [f"string(sum({FETCH_HASH}))", "approx_count_distinct(url)"]
-        (log, urls), version = fetches.selectExpr(*summary).first(), store.current()
-        if "pages" not in version.stored or version.notes.get("log") != log:
-            buckets = _buckets_for(urls, int(store.spark.conf.get("spark.sql.shuffle.partitions")))
-            columns = ("html", "fetch_id", "fetched_at", "status")
-            pages = current_pages(fetches.where("html IS NOT NULL"), columns)
-            written = store.write("pages", pages, buckets=buckets)
-            version = store.amend(version, {"pages": written}, {"log": log})
-        return cls(version)
+        version = store.current()
+        shelved, (log, new) = version.stored.get("pages"), _read_log(fetches, version)
+        if shelved and version.notes.get("log") == log.digest:
+            return cls(version)
+        readable = fetches.where("html IS NOT NULL")
+        if new and _has_room(shelved, log.urls):
+            layer = current_pages(readable.where(new), _OF_A_PAGE)
+            pages = version.extended("pages", store.write("pages", layer, buckets=shelved.buckets))
+        else:
+            partitions = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+            buckets = _buckets_for(log.urls, partitions)
+            pages = store.write("pages", current_pages(readable, _OF_A_PAGE), buckets=buckets)
+        notes = {"log": log.digest, "last_fetch": log.last_fetch}
+        return cls(store.amend(version, {"pages": pages}, notes))
 
     @cached_property
     def _rows(self) -> DataFrame:
@@ -60,8 +98,11 @@ class PageShelf:
         """About how many pages the buckets were made for."""
         return self.table.buckets.count * PAGES_PER_BUCKET
 
+    def _latest(self, pages: DataFrame) -> DataFrame:
+        return current_pages(pages, _OF_A_PAGE) if len(self.table.paths) > 1 else pages
+
     def all_pages(self) -> DataFrame:
-        return self._rows.drop(FILE_NAME)
+        return self._latest(self._rows.drop(FILE_NAME))
 
     def pages(self, urls: DataFrame) -> DataFrame:
         """The pages that there are for some urls, each once."""
@@ -72,4 +113,4 @@ class PageShelf:
         else:
             urls = buckets.align(urls.distinct()).hint("shuffle_hash")
         opened = self._rows.where(in_buckets(FILE_NAME, wanted)).drop(FILE_NAME)
-        return opened.join(urls, "url", "left_semi")
+        return self._latest(opened.join(urls, "url", "left_semi"))

@@ -3,6 +3,8 @@
 Files are corrupted on purpose here, to show that a job does not open them.
 """
 
+import re
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -24,6 +26,7 @@ from boutbook.tables import Tables
 from tests.support import by_hand
 from tests.support.frames import (
     NO_BROADCAST,
+    arrow_table,
     bag,
     configured,
     executed_plans,
@@ -96,6 +99,73 @@ def test_the_shelf_follows_the_log(spark, store):
     assert store.current().number == 2
 
 
+def fetch_rows(fetches: list[tuple]) -> list[tuple]:
+    """Rows of a download log from (id, url, day of the month, html)."""
+    return [(n, url, datetime(2025, 7, day), 200, html) for n, url, day, html in fetches]
+
+
+def latest_by_hand(fetches: list[tuple]) -> list[tuple]:
+    in_order = sorted(fetches, key=lambda fetch: (fetch[2], fetch[0]))
+    return list({url: html for _, url, _, html in in_order if html is not None}.items())
+
+
+FIRST_FETCHES = [(n, f"/{n}", 10, f"first {n}") for n in range(10, 20)]
+LATER_FETCHES = {
+    "greater ids": [
+        (20, "/10", 11, "newer"),
+        (21, "/11", 9, "came late"),
+        (22, "/12", 11, None),
+        (23, "/13", 10, "tied in time"),
+        *[(24, "/new", 1, "")] * 2,
+    ],
+    "later times": [(3, "/10", 11, "newer"), (30, "/new", 12, "new")],
+}
+
+
+@pytest.mark.parametrize("broadcast_urls", [0, 100])
+@pytest.mark.parametrize("later", LATER_FETCHES.values(), ids=LATER_FETCHES)
+def test_a_grown_log_shelves_only_its_new_fetches(
+    spark, store, tmp_path, monkeypatch, later, broadcast_urls
+):
+    monkeypatch.setattr(page_shelf, "MAX_BROADCAST_URLS", broadcast_urls)
+    schema, log = INPUT_TABLES["athlete_pages"], tmp_path / "log"
+    log.mkdir()
+    for part, fetches in enumerate((FIRST_FETCHES, later)):
+        pq.write_table(arrow_table(schema, fetch_rows(fetches)), log / f"{part}.parquet")
+        before = data_files(store.root)
+        with executed_plans(spark) as plans:
+            shelf = PageShelf.stock(spark.read.schema(schema).parquet(str(log)), store)
+    added = data_files(store.root) - before
+    assert added and not holders(added, "fetch_id", {n for n, *_ in FIRST_FETCHES})
+    assert any("GreaterThan(fetch" in plan for plan in plans)
+
+    expected = latest_by_hand(FIRST_FETCHES + later)
+    wanted = frame(spark, "url string", expected)
+    with configured(spark, NO_BROADCAST), executed_plans(spark) as plans:
+        for pages in (shelf.all_pages(), shelf.pages(wanted)):
+            assert bag(pages.select("url", "html")) == bag(expected)
+    moved = set(re.findall(r"(\w+)#", " ".join(shuffled_columns(*plans))))
+    assert moved <= {"url", "_groupingexpression", "count"}
+
+
+def test_the_shelf_starts_anew_when_old_fetches_change_or_layers_pile_up(spark, store, monkeypatch):
+    monkeypatch.setattr(page_shelf, "MAX_LAYERS", 2)
+    shrunk, (one, two, *_) = FIRST_FETCHES[1:], LATER_FETCHES["greater ids"]
+    steps = [
+        ([], 1),
+        (FIRST_FETCHES, 1),
+        ([*FIRST_FETCHES, one], 2),
+        ([*FIRST_FETCHES, one, two], 1),
+        ([*shrunk, two, (40, "/late", 20, "x")], 1),
+        ([*shrunk, two, (40, "/late", 20, "x"), (1, "/filled in", 2, "y")], 1),
+    ]
+    for fetches, layers in steps:
+        log = frame(spark, INPUT_TABLES["athlete_pages"], fetch_rows(fetches))
+        shelf = PageShelf.stock(log, store)
+        assert len(shelf.table.paths) == layers
+        assert bag(shelf.all_pages().select("url", "html")) == bag(latest_by_hand(fetches))
+
+
 @pytest.mark.parametrize("walk", [SiteCrawl.urls, SiteCrawl.athletes])
 def test_no_level_shuffles_or_broadcasts_the_visited_set(spark, tmp_path, walk):
     with executed_plans(spark) as plans:
@@ -127,6 +197,13 @@ def test_a_hot_match_is_left_for_adaptive_execution_to_split(spark, store, monke
     assert athlete_records(version.tables()).first().wins == 21
 
 
+@pytest.mark.parametrize("load", [load_snapshot, load_with_quarantine])
+def test_many_performances_without_a_match_are_a_hot_key_too(spark, store, monkeypatch, load):
+    monkeypatch.setattr(buckets, "MAX_BUCKET_ROWS", 20)
+    loose = OneSnapshot(spark, performances=[(None, 1, str(n)) for n in range(21)])
+    assert load(loose, "loose", store).stored["performance"].buckets is None
+
+
 def test_a_deletion_rewrites_only_the_files_that_hold_its_rows(spark, store, monkeypatch):
     monkeypatch.setattr(buckets, "MAX_BUCKET_ROWS", 20)
     loaded = load_snapshot(season(spark), "july", store)
