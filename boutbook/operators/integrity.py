@@ -5,7 +5,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from boutbook.operators.casting import cast_matches, cast_performances
@@ -73,6 +73,8 @@ def dangling_references(snapshot: Tables, scope: Sequence[str] = ()) -> DataFram
 def fault_counts(snapshot: Tables, scope: Sequence[str] = ()) -> DataFrame:
     """One row per snapshot with ``<table>_rows`` and how often each of ``FAULTS`` occurs.
 
+    ``most_sides`` is the greatest number of performances under one match id, null included.
+
     Parents and references meet by id in a single shuffle, which is all that a load needs in order
     to decide. ``key_violations`` and ``dangling_references`` tell where the faults are.
     """
@@ -92,6 +94,7 @@ def fault_counts(snapshot: Tables, scope: Sequence[str] = ()) -> DataFrame:
         "athlete_rows": "sum(holders) FILTER (WHERE NOT of_match)",
         "match_rows": "sum(holders) FILTER (WHERE of_match)",
         "performance_rows": "sum(referrers) FILTER (WHERE of_match)",
+        "most_sides": "max(referrers) FILTER (WHERE of_match)",
         "bad_casts": "sum(uncastable)",
         "null_ids": "sum(holders) FILTER (WHERE id IS NULL)",
         "duplicate_ids": "sum(holders) FILTER (WHERE id IS NOT NULL AND holders > 1)",
@@ -103,9 +106,8 @@ def fault_counts(snapshot: Tables, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def reasons_to_refuse(snapshot: Tables) -> dict[str, int]:
-    """Why one snapshot cannot be loaded as it is; empty if it can."""
-    counts = fault_counts(snapshot).first()
+def reasons_to_refuse(counts: Row) -> dict[str, int]:
+    """Why a snapshot with these ``fault_counts`` cannot be loaded as it is; empty if it can."""
     empty = {f"empty_{name}_table": 1 for name in TABLE_NAMES if not counts[f"{name}_rows"]}
     return empty | {fault: counts[fault] for fault in FAULTS if counts[fault]}
 

@@ -26,21 +26,32 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def as_one_path(siblings: Sequence[str]) -> str:
+    """A glob for some paths in one folder."""
+    (parent,), names = set(map(posixpath.dirname, siblings)), map(posixpath.basename, siblings)
+    return f"{parent}/{{{','.join(names)}}}" if len(siblings) > 1 else siblings[0]
+
+
 def bucket_count(spark: SparkSession, rows: int) -> int:
     """How many buckets suit a table of narrow rows."""
     for_all_cores = min(spark.sparkContext.defaultParallelism, rows // MIN_BUCKET_ROWS)
     return min(max(2, for_all_cores, ceil(rows / MAX_BUCKET_ROWS)), MAX_BUCKETS)
 
 
-def even_bucket_count(rows: DataFrame, key: str) -> int | None:
+def even_bucket_count(spark: SparkSession, rows: int, of_one_key: int) -> int | None:
     """``bucket_count``, or None if some key is so hot that its bucket would hold up every join.
 
     Adaptive execution can split the partition of a shuffle, but not a bucket.
     """
+    is_hot = of_one_key > max(MAX_BUCKET_ROWS, 2 * rows / MAX_BUCKETS)
+    return None if is_hot else bucket_count(spark, rows)
+
+
+def crowding(rows: DataFrame, key: str) -> tuple[int, int]:
+    """The number of rows, and a close upper bound on those of any one key."""
     finest = rows.groupBy(Buckets([key], MAX_BUCKETS).number()).count()
-    total, most = (size or 0 for size in finest.agg(F.sum("count"), F.max("count")).first())
-    is_hot = most > max(MAX_BUCKET_ROWS, 2 * total / MAX_BUCKETS)
-    return None if is_hot else bucket_count(rows.sparkSession, total)
+    total, most = finest.agg(F.sum("count"), F.max("count")).first()
+    return total or 0, most or 0
 
 
 @dataclass(frozen=True)
@@ -83,8 +94,7 @@ class Buckets:
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
         """Sibling folders as one scan, since a union of several would lose the buckets."""
-        (parent,), names = set(map(posixpath.dirname, paths)), map(posixpath.basename, paths)
-        with self._entered(spark, f"{parent}/{{{','.join(names)}}}", schema) as name:
+        with self._entered(spark, as_one_path(paths), schema) as name:
             return spark.table(name)
 
 

@@ -105,6 +105,7 @@ def _numbered_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
     ends_in_crlf = r"endswith(line, '\r') AND NOT goes_on AND NOT (is_last AND unended)"
     text = f"IF({ends_in_crlf}, string(substr(binary(line), 1, octet_length(line) - 1)), line)"
     closed = F.expr("""concat(IF(continues, '"', ''), line, IF(goes_on, '"', ''))""")
+    misquoted = F.expr("quotes > 0") & ~is_record(closed)
     return (
         placed.withColumn("line", F.expr(text))
         # A last line of just a CR was counted as blank, but no LF makes a line end of it.
@@ -118,7 +119,7 @@ def _numbered_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
             ),
             F.expr("struct(split, place, line) AS part"),
             F.expr("NOT (continues OR goes_on) AS whole"),
-            (~is_record(closed) | F.expr("is_last AND goes_on")).alias("broken"),
+            (misquoted | F.expr("is_last AND goes_on")).alias("broken"),
             "readable",
         )
     )
