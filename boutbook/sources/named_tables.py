@@ -1,18 +1,25 @@
 """Live tables under names in the SQL catalog, so that a report needs no path and no marker."""
 
 from collections.abc import Mapping
+from posixpath import dirname
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boutbook.errors import BoutbookError
-from boutbook.sources.buckets import sql_string
+from boutbook.sources.buckets import as_one_path, sql_string
 from boutbook.sources.store import StoredTable, TableStore, Version
 
 # The tables of any schema version.
 NAMED = ("athlete", "url", "match", "performance")
 
 _OWN = "Kept by boutbook as"
+_OWN_VIEW = f"{_OWN} a view of"
+
+
+def _backings(name: str) -> list[str]:
+    """The tables behind a view. They take turns, so that one statement switches the view."""
+    return [f"_{name}_files_a", f"_{name}_files_b"]
 
 
 class NamedTables(TableStore):
@@ -22,6 +29,9 @@ class NamedTables(TableStore):
     they show the old rows, and dropping one deletes no file. The catalog changes one table at a
     time, so only a reader of ``current()`` is sure never to see two versions side by side.
 
+    A deletion or an addition costs no more here than in any other store: a table's location names
+    all its folders, and while some of its files are superseded, its name is a view that skips them.
+
     Opening the store brings the names up to date, whether after a stop or in a session whose
     catalog is not persistent. Other tables of the namespace are never touched; if one has a name
     that is needed here, the store refuses to open.
@@ -35,48 +45,78 @@ class NamedTables(TableStore):
         if (version := self.current()).exists:
             self._show(version)
 
+    def _definition(self, name: str) -> str:
+        """The comment that says what a name stands for; empty if there is no such name."""
+        catalog, full_name = self.spark.catalog, f"{self.namespace}.{name}"
+        if not catalog.tableExists(full_name):
+            return ""
+        table = catalog.getTable(full_name)
+        comment = table.description or ""
+        if table.tableType not in ("EXTERNAL", "VIEW") or not comment.startswith(_OWN):
+            raise BoutbookError(f"{full_name} exists, and is not a table of this library")
+        return comment
+
     def _definitions(self) -> dict[str, str]:
-        """For each of the names that exists, the comment that states its columns and buckets."""
-        catalog, found = self.spark.catalog, {}
-        for name in NAMED:
-            if catalog.tableExists(full_name := f"{self.namespace}.{name}"):
-                table = catalog.getTable(full_name)
-                found[name] = table.description or ""
-                if table.tableType != "EXTERNAL" or not found[name].startswith(_OWN):
-                    raise BoutbookError(f"{full_name} exists, and is not a table of this library")
-        return found
+        return {own: self._definition(own) for name in NAMED for own in (name, *_backings(name))}
 
     def names(self) -> list[str]:
         """The names that resolve at present."""
-        return list(self._definitions())
+        return list(filter(self._definition, NAMED))
 
-    def _point(self, name: str, table: StoredTable | None, definition: str | None) -> None:
-        full_name, statements = f"{self.namespace}.{name}", []
+    def _drop(self, name: str, definition: str) -> None:
         if definition:
-            statements = [f"DROP TABLE {full_name}"]
-        if table:
-            buckets = table.buckets.clause() if table.buckets else ""
-            layout = f"({table.schema}) USING parquet {buckets}"
-            comment, location = f"{_OWN} {layout}", sql_string(self._files.uri(table.paths[0]))
-            create = f"CREATE TABLE {full_name} {layout} COMMENT {sql_string(comment)}"
-            statements.append(f"{create} LOCATION {location}")
-            if comment == definition:
-                statements = [f"ALTER TABLE {full_name} SET LOCATION {location}"]
-        for statement in statements:
-            self.spark.sql(statement)
+            kind = "VIEW" if definition.startswith(_OWN_VIEW) else "TABLE"
+            self.spark.sql(f"DROP {kind} {self.namespace}.{name}")
+
+    def _as_table(self, name: str, table: StoredTable, definition: str) -> None:
+        full_name, uri = f"{self.namespace}.{name}", self._files.uri(as_one_path(table.paths))
+        layout = f"({table.schema}) USING parquet {table.buckets.clause() if table.buckets else ''}"
+        comment, location = f"{_OWN} {layout}", f"LOCATION {sql_string(uri)}"
+        if comment == definition:
+            self.spark.sql(f"ALTER TABLE {full_name} SET {location}")
+        else:
+            self._drop(name, definition)
+            create = f"CREATE TABLE {full_name} {layout}"
+            self.spark.sql(f"{create} COMMENT {sql_string(comment)} {location}")
+
+    def _as_view(self, name: str, backing: str, skipped: list[str], definition: str) -> None:
+        if not definition.startswith(_OWN_VIEW):
+            self._drop(name, definition)
+        self.spark.sql(
+            f"""CREATE OR REPLACE VIEW {self.namespace}.{name} COMMENT '{_OWN_VIEW} {backing}' AS
+                SELECT * FROM {self.namespace}.{backing}
+                WHERE _metadata.file_name NOT IN ({", ".join(map(sql_string, skipped))})"""
+        )
+
+    def _point(self, name: str, table: StoredTable | None, definitions: Mapping[str, str]) -> None:
+        definition, unused = definitions[name], _backings(name)
+        if table is None:
+            self._drop(name, definition)
+        elif table.superseded:
+            backing = next(spare for spare in unused if not definition.endswith(spare))
+            unused.remove(backing)
+            self._as_table(backing, table, definitions[backing])
+            self._as_view(name, backing, table.superseded, definition)
+        else:
+            self._as_table(name, table, definition)
+        for spare in unused:
+            self._drop(spare, definitions[spare])
 
     def _show(self, version: Version) -> None:
         definitions = self._definitions()
-        for name, table in self._whole(version.stored).items():
-            self._point(name, table, definitions.get(name))
+        for name, table in self._gathered(version.stored).items():
+            self._point(name, table, definitions)
+
+    def _gathered(self, tables: Mapping[str, Any]) -> dict[str, Any]:
+        """The ``NAMED`` tables, each under a single folder, so that one location can name it.
 
-    def _whole(self, tables: Mapping[str, Any]) -> dict[str, Any]:
-        """The ``NAMED`` tables, each as a single folder, which is all that the catalog can name."""
-        whole = {name: tables.get(name) for name in NAMED}
-        for name, table in whole.items():
-            if isinstance(table, StoredTable) and (len(table.paths) != 1 or table.superseded):
-                whole[name] = self.write(name, table.read(self.spark), buckets=table.buckets)
-        return whole
+        Only a table that was adopted from elsewhere and has changed since is written for that.
+        """
+        gathered = {name: tables.get(name) for name in NAMED}
+        for name, table in gathered.items():
+            if isinstance(table, StoredTable) and len(set(map(dirname, table.paths))) != 1:
+                gathered[name] = self.write(name, table.read(self.spark), buckets=table.buckets)
+        return gathered
 
     def publish(
         self,
@@ -86,8 +126,8 @@ class NamedTables(TableStore):
     ) -> Version:
         """Publish and name the tables. If naming them fails midway, all names return to the old."""
         before = after or self.current()
-        whole = {name: table for name, table in self._whole(tables).items() if table is not None}
-        version = super().publish({**tables, **whole}, notes, before)
+        named = {name: table for name, table in self._gathered(tables).items() if table is not None}
+        version = super().publish({**tables, **named}, notes, before)
         try:
             self._show(version)
         except BaseException:

@@ -9,10 +9,12 @@ from boutbook.plans.load import load_snapshot
 from boutbook.plans.maintain import apply_deletions
 from boutbook.plans.migrate import FIRST_SCHEMAS, drop_tables, migrate
 from boutbook.schemas import LIVE, column_types
+from boutbook.sources import buckets
 from boutbook.sources.named_tables import NAMED, NamedTables
+from boutbook.sources.rewrites import revise_table
 from boutbook.sources.store import TableStore
-from tests.support.frames import NO_BROADCAST, configured, executed_plans, frame, rows
-from tests.test_layouts import REQUESTS, season
+from tests.support.frames import NO_BROADCAST, bag, configured, executed_plans, frame, rows
+from tests.test_layouts import REQUESTS, corrupt, data_files, season
 from tests.test_load import OneSnapshot
 
 
@@ -78,6 +80,36 @@ def test_a_refused_or_stopped_load_leaves_the_old_rows_and_a_rerun_adds_none(
     assert sizes_in(spark, club) == [2, 3, 6]
 
 
+def test_deletions_under_the_names_rewrite_only_their_own_files(spark, tmp_path, club, monkeypatch):
+    monkeypatch.setattr(buckets, "MAX_BUCKET_ROWS", 20)
+    store = NamedTables(spark, f"{tmp_path}/it's 100% live", club)
+    load_snapshot(season(spark), "july", store)
+    for gone in (1, 2, 3):
+        before = data_files(store.root)
+        version = apply_deletions(store, frame(spark, REQUESTS, [(None, gone)]))
+        assert len(data_files(store.root) - before) == 2
+        # The superseded files are damaged on purpose, to show that no name reads them.
+        corrupt(store.unreferenced_paths())
+        assert sizes_in(spark, club) == [2, 40 - gone, 80 - 2 * gone]
+    assert bag(spark.table(f"{club}.performance")) == bag(version.read("performance"))
+
+    before, elsewhere = data_files(store.root), f"{club}_again"
+    NamedTables(spark, store.root, elsewhere)
+    assert sizes_in(spark.newSession(), elsewhere) == [2, 37, 74]
+    assert data_files(store.root) == before
+    load_snapshot(season(spark, 5), "august", store)
+    assert set(columns_in(spark, club)) == set(LIVE) and sizes_in(spark, club) == [2, 5, 10]
+
+
+def test_added_rows_are_named_without_a_copy_of_the_others(spark, tmp_path, club):
+    store = NamedTables(spark, str(tmp_path), club)
+    loaded = load_snapshot(season(spark, 2), "july", store)
+    newcomer = frame(spark, LIVE["athlete"], [(3, "Cy")])
+    grown = revise_table(store, "athlete", loaded.stored["athlete"], additions=newcomer)
+    assert store.amend(loaded, {"athlete": grown}).stored["athlete"] == grown
+    assert sizes_in(spark, club) == [3, 2, 4]
+
+
 def test_opening_a_store_names_what_it_already_holds(spark, tmp_path, club):
     load_snapshot(season(spark, 2), "july", TableStore(spark, str(tmp_path)))
     NamedTables(spark, str(tmp_path), club)
