@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from boutbook.llm import arrays
 from boutbook.llm.arrays import Batches
 from boutbook.llm.stages import store, store_measured
+from boutbook.tables import union_all
 
 # A file's entries, and the queries that visit it, meet in blocks of about this many.
 BLOCK_ROWS = 2048
@@ -490,6 +491,22 @@ def search(
     return _nearest(index.entries, visits, lists, k, 4 * block_rows)
 
 
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 20, shape: IndexShape = IndexShape()
+) -> DataFrame:
+    """Index ``vectors`` and ``search`` them, each query among the vectors of its own length.
+
+    A table that mixes the output of several models thus gets one index per length, and no row is
+    left out for its length. One row per length is collected.
+    """
+    length = F.size("embedding")
+    asked = sorted(size for (size,) in _usable(queries).select(length).distinct().collect())
+    return union_all(
+        search(build_index(vectors.where(length == size), shape), queries.where(length == size), k)
+        for size in asked or [0]
+    )
+
+
 def exact_search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """``search`` by brute force, block against block."""
     index = build_index(vectors, IndexShape(pivots=1, prefix=1, posts=1))

@@ -65,7 +65,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest rows, by inner product, to every row whose id is divisible by 20."""
     vectors = corpus_table(spark, data_dir, "embeddings")
-    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"))
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from boutbook.llm.neighbours import (
     exact_search,
     footrule,
     measure_effort,
+    nearest_neighbours,
     recall,
     search,
 )
@@ -124,6 +125,15 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     assert sorted(rows(found)) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]
 
 
+def test_vectors_of_a_less_common_length_are_searched_among_themselves(spark):
+    pairs = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, [3.0, 1.0])]
+    others = [(20, [1.0, 1.0, 1.0]), (21, [1.0, 2.0, 3.0]), (40, [9.0]), (60, None)]
+    vectors = vectors_frame(spark, pairs + others)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+    assert sorted(rows(found)) == [(0, 1, 2, 3.0), (0, 2, 1, 2.0), (20, 1, 21, 6.0)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     nothing = vectors_frame(spark, [])
+    assert rows(nearest_neighbours(nothing, nothing)) == []
     assert rows(search(build_index(nothing), nothing)) == []
