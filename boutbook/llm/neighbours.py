@@ -36,8 +36,10 @@ _REFINEMENTS = 4
 _MIN_PIVOTS, _MAX_PIVOTS = 256, 16_384
 # Each wave of a search meets this many times the postings of those before it.
 _WAVE_GROWTH = 16
-# Candidates compare by ``cost``, lower first, and then by id. The ``lot`` tells an entry's block.
-_CANDIDATE = np.dtype([("cost", "<f8"), ("vec_id", "<i8"), ("lot", "<i4")])
+# Candidates compare by ``cost``, lower first, and then by id. An estimate needs few digits.
+_CANDIDATE = np.dtype([("cost", "<f4"), ("vec_id", "<i8")])
+_SCORED = np.dtype([("cost", "<f8"), ("vec_id", "<i8")])
+_MAX_RADIUS = 1e30
 _LISTED = "vec_id bigint, candidates binary"
 _FOUND = "query_id bigint, rank int, vec_id bigint, score double"
 
@@ -99,6 +101,11 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1)
 
 
+def _lots(ids: np.ndarray) -> np.ndarray:
+    """A hash of each id, which tells the vector's block."""
+    return (arrays.mix(ids) >> 33).astype(np.int32)
+
+
 def _in_strips(batches: Batches, rows: int = 1024) -> Batches:
     return (strip for batch in batches for strip in pa.table(batch).to_batches(rows))
 
@@ -162,12 +169,13 @@ def _permuted(
             counts = np.broadcast_to(file_counts(order), len(batch))
             posted = np.arange(order.shape[1]) < counts[:, None]
             files = arrays.to_lists(arrays.offsets_of(posted.sum(axis=1)), order[posted])
-            yield batch.append_column("permutation", permutation).append_column("files", files)
+            batch = batch.append_column("permutation", permutation).append_column("files", files)
+            yield batch.append_column("lot", pa.array(_lots(np.asarray(batch["vec_id"]))))
 
     comparable = vectors.where(F.size("embedding") == pivots.shape[1])
     comparable = comparable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-    schema = f"{vectors.schema.toDDL()}, radius double, permutation binary, files array<int>"
-    return store(comparable.mapInArrow(permute, schema).withColumn("lot", F.hash("vec_id")))
+    added = "radius double, permutation binary, files array<int>, lot int"
+    return store(comparable.mapInArrow(permute, f"{vectors.schema.toDDL()}, {added}"))
 
 
 def build_index(vectors: DataFrame, shape: IndexShape = IndexShape()) -> PermutationIndex:
@@ -189,12 +197,18 @@ def footrule(queries: np.ndarray, nearness: np.ndarray) -> np.ndarray:
 
     ``nearness[pivot, entry]`` counts down from the prefix length to 1, and is 0 for the pivots
     beyond the prefix, which all share the next rank. As |a - b| = a + b - 2 min(a, b), only the
-    query's own pivots need to be read.
+    query's own pivots need to be read. Their terms are added in bytes for as long as those suffice.
     """
-    prefix = queries.shape[1]
-    agreement = np.zeros((len(queries), nearness.shape[1]), np.uint16)
-    for rank, pivots in enumerate(queries.T):
-        agreement += np.minimum(nearness[pivots], np.full_like(nearness[0], prefix - rank))
+    prefix, shape = queries.shape[1], (len(queries), nearness.shape[1])
+    agreement, subtotal, room = np.zeros(shape, np.uint16), np.zeros(shape, np.uint8), 255
+    for own, pivots in zip(range(prefix, 0, -1), queries.T):
+        if own > room:
+            agreement += subtotal
+            subtotal[:], room = 0, 255
+        terms = nearness.take(pivots, axis=0)
+        subtotal += np.minimum(terms, np.full_like(nearness[0], own), out=terms)
+        room -= own
+    agreement += subtotal
     return prefix * (prefix + 1) - 2 * agreement
 
 
@@ -204,11 +218,11 @@ def _permutations(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 def _estimator(entries: pa.Table | pa.RecordBatch, pivots: int) -> Callable:
     """A function from the permutations of queries to each entry's estimated cost for them."""
-    orders, radii = _permutations(entries), np.asarray(entries["radius"])
+    orders, radii = _permutations(entries), np.minimum(entries["radius"], _MAX_RADIUS).astype("<f4")
     prefix = orders.shape[1]
     nearness = np.zeros((pivots, len(orders)), np.uint8)
     nearness[orders, np.arange(len(orders))[:, None]] = np.arange(prefix, 0, -1)
-    unrelated = max(prefix * (prefix + 1) * (1 - (2 * prefix + 1) / (3 * pivots)), 1)
+    unrelated = np.float32(max(prefix * (prefix + 1) * (1 - (2 * prefix + 1) / (3 * pivots)), 1))
     # The footrule grows like the distance between directions; longer vectors score higher.
     return lambda queries: ((footrule(queries, nearness) / unrelated) ** 2 - 1) * radii
 
@@ -220,13 +234,17 @@ def _up_to(costs: np.ndarray, ids: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 def _best(candidates: np.ndarray, count: int) -> np.ndarray:
     """The first ``count`` different candidates, in order."""
-    ordered = candidates.take(np.lexsort([candidates["vec_id"], candidates["cost"]]))
-    return ordered.take(arrays.runs(ordered["vec_id"])[:-1][:count])
+    by_id = candidates["vec_id"].argsort()
+    by_id = by_id[arrays.runs(candidates["vec_id"][by_id])[:-1]]
+    if len(by_id) > count:
+        costs = candidates["cost"][by_id]
+        by_id = by_id.compress(~(costs > np.partition(costs, count - 1)[count - 1]))
+    return candidates.take(by_id[candidates["cost"][by_id].argsort(kind="stable")[:count]])
 
 
-def _as_candidates(entries: pa.Table) -> np.ndarray:
-    candidates = np.zeros(len(entries), _CANDIDATE)
-    candidates["vec_id"], candidates["lot"] = entries["vec_id"], entries["lot"]
+def _paired(costs: np.ndarray, ids: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    candidates = np.empty(len(ids), dtype)
+    candidates["cost"], candidates["vec_id"] = costs, ids
     return candidates
 
 
@@ -245,19 +263,20 @@ def _rank_block(
     """
 
     def lists() -> Iterable[np.ndarray]:
-        estimate, known = _estimator(entries, pivots), _as_candidates(entries)
-        ids, files = known["vec_id"].copy(), _permutations(entries)[:, :posts]
+        estimate, no_bar = _estimator(entries, pivots), _paired([np.inf], [0], _CANDIDATE).tobytes()
+        ids, files = np.asarray(entries["vec_id"]), _permutations(entries)[:, :posts]
         for strip in queries.combine_chunks().to_batches(_STRIP):
             orders, nearer = _permutations(strip), np.zeros((len(strip), pivots), bool)
             before = np.cumsum(orders == entries["pivot"][0].as_py(), axis=1) == 0
             np.put_along_axis(nearer, orders, before, axis=1)
             unmet = ~nearer.T[files].any(axis=1).T & (ids != np.asarray(strip["vec_id"])[:, None])
-            for last, costs, good in zip(strip["last"].to_pylist(), estimate(orders), unmet):
-                if last:
-                    good &= _up_to(costs, ids, np.frombuffer(last, _CANDIDATE))
-                candidates = known.take(chosen := np.flatnonzero(good))
-                candidates["cost"] = costs[chosen]
-                yield _best(candidates, shortlist) if len(chosen) > shortlist else candidates
+            bars = b"".join(last or no_bar for last in strip["last"].to_pylist())
+            costs = estimate(orders)
+            good = unmet & _up_to(costs, ids, np.frombuffer(bars, _CANDIDATE)[:, None])
+            cells = np.flatnonzero(good)
+            candidates = _paired(costs.take(cells), ids[cells % len(ids)], _CANDIDATE)
+            for own in np.split(candidates, np.count_nonzero(good, axis=1).cumsum()[:-1]):
+                yield _best(own, shortlist) if len(own) > shortlist else own
 
     return _listed(queries, lists() if len(queries) and len(entries) else [])
 
@@ -266,24 +285,23 @@ def _score_block(k: int, queries: pa.Table, entries: pa.Table) -> pa.Table:
     """Each query's k best by inner product among its ``candidates`` (null: all) in a block."""
 
     def lists() -> Iterable[np.ndarray]:
-        vectors, known = _matrix(entries["embedding"]), _as_candidates(entries)
-        ids = known["vec_id"].copy()
+        vectors, ids = _matrix(entries["embedding"]), np.asarray(entries["vec_id"])
         rows = zip(queries["vec_id"].to_pylist(), queries["candidates"].to_pylist())
         for (query_id, named), query in zip(rows, _matrix(queries["embedding"])):
             wanted = np.frombuffer(named, np.int64) if named else ids[ids != query_id]
-            candidates = known.take(chosen := ids.searchsorted(wanted))
-            candidates["cost"] = -(vectors[chosen] * query).sum(axis=1)
-            yield _best(candidates, k)
+            products = vectors.take(chosen := ids.searchsorted(np.sort(wanted)), axis=0)
+            products *= query
+            yield _best(_paired(-products.sum(axis=1), ids[chosen], _SCORED), k)
 
     entries = entries.sort_by("vec_id")
     return _listed(queries, lists() if len(queries) and len(entries) else [])
 
 
-def _merged(lists: DataFrame, count: int) -> DataFrame:
+def _merged(lists: DataFrame, count: int, dtype: np.dtype = _CANDIDATE) -> DataFrame:
     """Of each query's lists of ``candidates``, one with the best ``count``."""
 
     def merge(own: pa.Table) -> pa.Table:
-        return _listed(own, [_best(arrays.from_binary(own["candidates"], _CANDIDATE)[1], count)])
+        return _listed(own, [_best(arrays.from_binary(own["candidates"], dtype)[1], count)])
 
     return store(lists.groupBy("vec_id").applyInArrow(merge, _LISTED))
 
@@ -339,7 +357,7 @@ def measure_effort(
             }
             yield pa.record_batch(found).filter(found["vec_id"] != ids[query])
 
-    schema = "query bigint, vec_id bigint, score double, cost double, probes short"
+    schema = "query bigint, vec_id bigint, score double, cost float, probes short"
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     near = index.entries.mapInArrow(compare, schema).withColumn("rank", rank)
     near = near.where(F.col("rank") <= k).toArrow().to_pandas().to_records()
@@ -413,7 +431,7 @@ def _by_entry_block(blocks: int, batches: Batches) -> Batches:
     """Divide each list of ``candidates`` by the blocks in which their vectors lie, as plain ids."""
     for batch in arrays.slices(batches, "candidates"):
         offsets, candidates = arrays.from_binary(batch["candidates"], _CANDIDATE)
-        places = arrays.owners(offsets) * blocks + candidates["lot"] % blocks
+        places = arrays.owners(offsets) * blocks + _lots(candidates["vec_id"]) % blocks
         order = np.argsort(places)
         cuts = arrays.runs(places[order])
         queries, numbers = np.divmod(places[order[cuts[:-1]]], blocks)
@@ -449,7 +467,7 @@ def _nearest(
 
     def as_rows(batches: Batches) -> Batches:
         for batch in batches:
-            offsets, found = arrays.from_binary(batch["candidates"], _CANDIDATE)
+            offsets, found = arrays.from_binary(batch["candidates"], _SCORED)
             yield pa.record_batch(
                 {
                     "query_id": batch["vec_id"].take(arrays.owners(offsets)),
@@ -459,7 +477,7 @@ def _nearest(
                 }
             )
 
-    return _merged(scored, k).mapInArrow(as_rows, _FOUND)
+    return _merged(scored, k, _SCORED).mapInArrow(as_rows, _FOUND)
 
 
 def search(

@@ -106,9 +106,10 @@ def test_the_footrule_chooses_the_few_entries_that_are_scored(spark, monkeypatch
     assert share_found() < 0.6
 
 
-def test_the_footrule_adds_up_how_far_each_pivot_moved():
-    rng, prefix = np.random.default_rng(2), 5
-    orders = np.array([rng.permutation(9) for _ in range(30)])
+@pytest.mark.parametrize(("pivots", "prefix"), [(9, 5), (256, 96), (600, 255)])
+def test_the_footrule_adds_up_how_far_each_pivot_moved(pivots, prefix):
+    rng = np.random.default_rng(2)
+    orders = np.array([rng.permutation(pivots) for _ in range(30)])
     ranks = np.minimum(np.argsort(orders), prefix)
     found = footrule(orders[:, :prefix], (prefix - ranks).T.astype(np.uint8))
     assert (found == np.abs(ranks[:, None] - ranks).sum(axis=2)).all()
