@@ -58,18 +58,34 @@ def _lyndon_ends(ranks: np.ndarray) -> list[int]:
     return ends
 
 
+def _extended_roots(symbols: np.ndarray, repetition: Repetition) -> np.ndarray:
+    """The place and period of each Lyndon root, and where it ends when extended to the right.
+
+    A run's first root lies within a period of its start. So a root that would stay too short even
+    with a whole period on its left is no run's first, and is left out.
+    """
+    tree, found = SuffixTree(symbols), []
+    for ranks in (tree.visits, -tree.visits):
+        ends = np.array(_lyndon_ends(ranks))
+        roots = np.flatnonzero(ends <= len(symbols))
+        periods, ends = ends[roots] - roots, ends[roots] + tree.common_prefix(roots, ends[roots])
+        hopeful = ends - roots + periods >= repetition.least_length(periods)
+        found.append([roots[hopeful], periods[hopeful], ends[hopeful]])
+    return np.hstack(found)
+
+
 def runs_of(symbols: np.ndarray, repetition: Repetition) -> np.ndarray:
-    """One row of start, period and length for each run of a sequence, in that order."""
-    size = len(symbols)
-    forward, backward = SuffixTree(symbols), SuffixTree(symbols[::-1])
-    ends = np.array(_lyndon_ends(forward.visits) + _lyndon_ends(-forward.visits))
-    inside = np.flatnonzero(ends <= size)
-    roots, ends = inside % (size + 1), ends[inside]
-    starts, periods = roots - backward.common_prefix(size - roots, size - ends), ends - roots
-    lengths = ends + forward.common_prefix(roots, ends) - starts
-    found = np.flatnonzero(lengths >= repetition.least_length(periods))
+    """One row of start, period and length for each run of a sequence, in that order.
+
+    Only one of the two trees exists at a time.
+    """
+    size, (roots, periods, ends) = len(symbols), _extended_roots(symbols, repetition)
+    if not len(roots):
+        return np.empty((0, len(_RUN_FIELDS)), np.int64)
+    starts = roots - SuffixTree(symbols[::-1]).common_prefix(size - roots, size - roots - periods)
+    found = np.flatnonzero(ends - starts >= repetition.least_length(periods))
     once = found[np.unique(starts[found] * size + periods[found], return_index=True)[1]]
-    return np.column_stack([starts[once], periods[once], lengths[once]])
+    return np.column_stack([starts[once], periods[once], ends[once] - starts[once]])
 
 
 def _repeating_texts(words: Words, width: int) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Longest common extensions of one sequence, from its suffix tree."""
 
+from array import array
+
 import numpy as np
 
 
@@ -40,42 +42,47 @@ def _ukkonen(symbols: list[int]) -> tuple[list[dict[int, int]], list[int]]:
     return children, depths
 
 
-def _euler_tour(children: list[dict[int, int]]) -> list[int]:
-    """The nodes in the order of a walk that takes smaller symbols first and notes every return."""
-    tour, ahead = [], [0]
-    entered = [False] * len(children)
+def _euler_tour(children: list[dict[int, int] | None]) -> np.ndarray:
+    """The nodes in the order of a walk that takes smaller symbols first and notes every return.
+
+    The walk uses up ``children``, which hold most of a tree's memory.
+    """
+    tour, ahead = array("i"), [0]
     while ahead:
         node = ahead.pop()
         tour.append(node)
-        if node >= 0 and not entered[node]:
-            entered[node], edges = True, children[node]
+        if node >= 0 and (edges := children[node]):
+            children[node] = None
             for symbol in sorted(edges, reverse=True):
                 ahead += (node, edges[symbol])
-    return tour
+    return np.asarray(tour)
 
 
 class SuffixTree:
     """The suffix tree of non-negative symbols, closed by an end mark that sorts before them all.
 
-    ``visits[i]`` is when the Euler tour reaches the suffix from ``i`` on, so it orders the
-    suffixes. The lowest common ancestor of two leaves is the shallowest node that the tour passes
-    between them, and a sparse table of minima gives its depth in constant time.
+    ``visits[i]`` is how many leaves the Euler tour passes before the suffix from ``i`` on, so it
+    orders the suffixes. The lowest common ancestor of two leaves is the shallowest node that the
+    tour passes between them, and a sparse table of minima gives its depth in constant time. As only
+    leaves are asked for, the table has one column for each leg of the tour from a leaf to the next.
     """
 
     def __init__(self, symbols: np.ndarray):
         children, depths = _ukkonen([*symbols.tolist(), -1])
-        tour = np.array(_euler_tour(children))
-        leaves = np.flatnonzero(tour < 0)
-        self.visits = np.empty(len(leaves), np.int64)
-        self.visits[~tour[leaves]] = leaves
-        self._minima = np.empty((len(tour).bit_length(), len(tour)), np.int32)
-        self._minima[0] = np.where(tour < 0, len(symbols) - ~tour, np.take(depths, tour.clip(0)))
+        tour, depths = _euler_tour(children), np.array(depths, np.int32)
+        leaves, self._size = np.flatnonzero(tour < 0), len(symbols)
+        self.visits = np.empty(len(leaves), np.int32)
+        self.visits[~tour[leaves]] = np.arange(len(leaves))
+        passed = np.where(tour < 0, self._size, depths[tour.clip(0)])
+        self._minima = np.empty((len(leaves).bit_length(), len(leaves)), np.int32)
+        self._minima[0] = np.minimum.reduceat(passed, leaves)
         for level, (below, row) in enumerate(zip(self._minima, self._minima[1:])):
             np.minimum(below[: -(1 << level)], below[1 << level :], out=row[: -(1 << level)])
 
     def common_prefix(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """For each two positions, the number of symbols for which the suffixes there agree."""
         one, other = self.visits[first], self.visits[second]
-        start, end = np.minimum(one, other), np.maximum(one, other) + 1
-        level = np.frexp(end - start)[1] - 1
-        return np.minimum(self._minima[level, start], self._minima[level, end - (1 << level)])
+        start, legs = np.minimum(one, other), np.abs(one - other).clip(1)
+        level = np.frexp(legs)[1] - 1
+        halves = (self._minima[level, leg] for leg in (start, start + legs - (1 << level)))
+        return np.where(one == other, self._size - first, np.minimum(*halves))

@@ -1,5 +1,6 @@
 """Periodic runs, against trying every period at every place."""
 
+import tracemalloc
 from itertools import product
 from os.path import commonprefix
 from random import Random
@@ -56,6 +57,28 @@ def test_all_runs_of_all_short_binary_sequences_are_found():
         assert list(map(tuple, found)) == by_every_period(symbols, 1, 2)
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.tuples(st.lists(st.integers(0, 3), min_size=1, max_size=5), st.integers(1, 24))),
+    st.integers(1, 9),
+    st.integers(2, 5),
+)
+def test_loops_that_are_barely_long_enough_are_found_in_any_rotation(loops, min_words, min_turns):
+    symbols = [symbol for turn, length in loops for symbol in (turn * length)[:length]]
+    found = runs_of(np.array(symbols, int), Repetition(min_words, min_turns))
+    assert list(map(tuple, found)) == by_every_period(symbols, min_words, min_turns)
+
+
+def test_the_trees_of_a_long_text_take_a_few_hundred_bytes_per_word():
+    symbols = np.array(fibonacci_word(20_000) + [2] * 6)
+    tracemalloc.start()
+    try:
+        assert runs_of(symbols, Repetition()).tolist() == [[20_000, 1, 6]]
+        assert tracemalloc.get_traced_memory()[1] < 500 * len(symbols)
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("repetition", [Repetition(), Repetition(12, 2), Repetition(1, 3)])
 def test_odd_rows_and_nested_runs_equal_trying_every_period(spark, repetition):
     rng = Random(5)
