@@ -11,7 +11,7 @@ from boutbook.functions.methods import FinishRule, is_finish
 from boutbook.functions.names import has_profile
 from boutbook.functions.numbers import percent
 from boutbook.operators.guards import require_rows
-from boutbook.operators.skew import skew_join
+from boutbook.operators.skew import shuffled, skew_join
 from boutbook.schemas import MATCH_FIELDS
 from boutbook.tables import Tables
 
@@ -29,7 +29,7 @@ def with_match(tables: Tables, *columns: str | Column) -> DataFrame:
     a hot match id, provided that the next step doesn't group by it.
     """
     match = tables.match.select(F.col("id").alias("match_id"), *columns)
-    return tables.performance.join(match, "match_id")
+    return tables.performance.join(shuffled(match), "match_id")
 
 
 def profiled_athletes(athlete: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def profile_records(tables: Tables, finish_rule: FinishRule = is_finish) -> Data
         .groupBy(F.col("athlete_id").alias("id"))
         .agg(*record_counts(), F.min("year").alias("debut_year"))
     )
-    return with_rates(totals.join(profiled_athletes(tables.athlete), "id"))
+    return with_rates(totals.join(shuffled(profiled_athletes(tables.athlete)), "id"))
 
 
 def athlete_records(

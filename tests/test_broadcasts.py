@@ -2,7 +2,7 @@
 
 import pytest
 
-from boutbook.queries import loads
+from boutbook.queries import audits, loads
 from tests.support.frames import executed_plans, rows
 
 
@@ -15,6 +15,7 @@ def broadcasting(plans: list[str]) -> list[str]:
     "query",
     [
         loads.load_snapshot_with_quarantine,
+        audits.record_changes,
     ],
 )
 def test_a_job_broadcasts_no_table(spark, awkward_dir, query):
