@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boutbook.functions.names import PLACEHOLDER_NAME, fold_text, has_profile
-from boutbook.operators.skew import skew_join
+from boutbook.operators.skew import shuffled, skew_join
 from boutbook.sources.scratch import materialize
 
 
@@ -42,8 +42,9 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
         texts.distinct().withColumn(f"{column}_digest", F.sha1(column))
         for texts, column in ((left, one), (right, other))
     )
-    pairs = _gap_keys(left, one).join(_gap_keys(right, other), "gap_key").drop("gap_key").distinct()
-    pairs = skew_join(skew_join(pairs, left, f"{one}_digest"), right, f"{other}_digest")
+    met = _gap_keys(left, one).join(shuffled(_gap_keys(right, other)), "gap_key")
+    pairs = skew_join(met.drop("gap_key").distinct(), shuffled(left), f"{one}_digest")
+    pairs = skew_join(pairs, shuffled(right), f"{other}_digest")
     # A pair that only shares a hash by accident exceeds the threshold, which gives -1.
     distance = F.levenshtein(one, other, threshold=1).alias("distance")
     return pairs.select(one, other, distance).where("distance >= 0")
@@ -64,8 +65,9 @@ def name_candidates(athlete: DataFrame) -> DataFrame:
         "id AS profile_id", "name AS profile_name", "folded AS profile_text"
     )
     close = within_one_edit(unlinked.select("unlinked_text"), profiles.select("profile_text"))
-    offers = materialize(skew_join(profiles, close, "profile_text"))
+    offers = materialize(skew_join(profiles, shuffled(close), "profile_text"))
     counts = offers.groupBy("unlinked_text").agg(F.count("*").alias("candidates"))
-    return skew_join(skew_join(unlinked, counts, "unlinked_text"), offers, "unlinked_text").select(
+    counted = skew_join(unlinked, shuffled(counts), "unlinked_text")
+    return skew_join(counted, shuffled(offers), "unlinked_text").select(
         "unlinked_id", "profile_id", "unlinked_name", "profile_name", "distance", "candidates"
     )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from boutbook.queries import audits, loads
+from boutbook.queries import audits, loads, models
 from tests.support.frames import executed_plans, rows
 
 
@@ -16,6 +16,7 @@ def broadcasting(plans: list[str]) -> list[str]:
     [
         loads.load_snapshot_with_quarantine,
         audits.record_changes,
+        models.unlinked_name_candidates,
     ],
 )
 def test_a_job_broadcasts_no_table(spark, awkward_dir, query):
