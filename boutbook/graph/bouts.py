@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boutbook.functions.names import PLACEHOLDER_NAME
-from boutbook.operators.skew import skew_join
+from boutbook.operators.skew import shuffled, skew_join
 from boutbook.tables import Tables
 
 
@@ -35,9 +35,9 @@ def two_sided_matches(tables: Tables) -> DataFrame:
             "drawn",
         )
     )
-    bouts = paired.join(tables.match.withColumnRenamed("id", "match_id"), "match_id")
+    bouts = paired.join(shuffled(tables.match.withColumnRenamed("id", "match_id")), "match_id")
     for side in ("a_id", "b_id"):
-        bouts = skew_join(bouts, tables.athlete.selectExpr(f"id AS {side}"), side)
+        bouts = skew_join(bouts, shuffled(tables.athlete.selectExpr(f"id AS {side}")), side)
     return bouts
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boutbook.graph.bouts import find_bouts, from_both_sides
-from boutbook.operators.skew import skew_join
+from boutbook.operators.skew import shuffled, skew_join
 from boutbook.operators.spelling import name_candidates
 from boutbook.reports.records import with_match
 from boutbook.sources.scratch import materialize
@@ -28,9 +28,13 @@ _PAIR = ["unlinked_id", "profile_id"]
 _WEIGHT = "IF(weight RLIKE '[0-9]', upper(replace(weight, ' ')), NULL) AS weight_class"
 
 
+def _of_involved(rows: DataFrame, involved: DataFrame) -> DataFrame:
+    return skew_join(rows, shuffled(involved), "athlete_id", "left_semi")
+
+
 def _traits(tables: Tables, appearances: DataFrame, involved: DataFrame) -> DataFrame:
     """The distinct weight classes and opponents of the athletes, as ``kind`` and ``trait``."""
-    faced = skew_join(from_both_sides(find_bouts(tables)), involved, "athlete_id", "left_semi")
+    faced = _of_involved(from_both_sides(find_bouts(tables)), involved)
     traits = [
         appearances.selectExpr("athlete_id", "'weight' AS kind", "weight_class AS trait"),
         faced.selectExpr("athlete_id", "'opponent' AS kind", "string(opponent_id) AS trait"),
@@ -42,9 +46,9 @@ def _shared_traits(pairs: DataFrame, traits: DataFrame) -> DataFrame:
     """How many traits each pair shares, and whether the two have fought each other."""
     of_unlinked = traits.withColumnRenamed("athlete_id", "unlinked_id")
     of_profile = traits.selectExpr("athlete_id AS profile_id", "kind", "trait", "true AS shared")
-    tested = skew_join(pairs, of_unlinked, "unlinked_id")
+    tested = skew_join(pairs, shuffled(of_unlinked), "unlinked_id")
     return (
-        skew_join(tested, of_profile, ["profile_id", "kind", "trait"], "left")
+        skew_join(tested, shuffled(of_profile), ["profile_id", "kind", "trait"], "left")
         .groupBy(*_PAIR)
         .agg(
             F.expr("count_if(shared AND kind = 'weight') AS shared_weights"),
@@ -59,7 +63,7 @@ def alias_evidence(tables: Tables) -> DataFrame:
     pairs = materialize(name_candidates(tables.athlete).drop("candidates"))
     involved = pairs.select(F.explode(F.array(*_PAIR)).alias("athlete_id")).distinct()
     appearances = materialize(
-        skew_join(with_match(tables, "year", F.expr(_WEIGHT)), involved, "athlete_id", "left_semi")
+        _of_involved(with_match(tables, "year", F.expr(_WEIGHT)), involved)
         .select("athlete_id", "year", "weight_class")
         .distinct()
     )
@@ -68,11 +72,11 @@ def alias_evidence(tables: Tables) -> DataFrame:
     )
     traits = materialize(_traits(tables, appearances, involved))
     shared = _shared_traits(pairs.select(*_PAIR), traits)
-    compared = pairs.join(shared, _PAIR, "left").fillna(
+    compared = pairs.join(shuffled(shared), _PAIR, "left").fillna(
         {"shared_weights": 0, "shared_opponents": 0, "have_met": False}
     )
     for key, side in zip(_PAIR, ("one", "other")):
-        compared = skew_join(compared, careers.toDF(key, side), key, "left")
+        compared = skew_join(compared, shuffled(careers.toDF(key, side)), key, "left")
     apart = "greatest(bigint(one.debut) - other.last, bigint(other.debut) - one.last)"
     return (
         compared.withColumn("year_gap", F.expr(f"IF({apart} < 0, 0, {apart})"))
@@ -97,6 +101,6 @@ def resolve_aliases(tables: Tables) -> DataFrame:
                         WHEN score >= {SAME_PERSON} AND close_rivals = 0 THEN 'same'
                         ELSE 'uncertain' END AS decision"""
     standings = contenders.selectExpr("unlinked_id", "score", close_rivals)
-    return skew_join(scored, standings, ["unlinked_id", "score"], "left").selectExpr(
+    return skew_join(scored, shuffled(standings), ["unlinked_id", "score"], "left").selectExpr(
         *scored.columns, decision
     )

@@ -17,6 +17,7 @@ def broadcasting(plans: list[str]) -> list[str]:
         loads.load_snapshot_with_quarantine,
         audits.record_changes,
         models.unlinked_name_candidates,
+        models.resolve_athlete_aliases,
     ],
 )
 def test_a_job_broadcasts_no_table(spark, awkward_dir, query):
