@@ -15,7 +15,7 @@ from boutbook.functions.names import IDENTITY, has_profile, identity
 from boutbook.functions.results import opposite_result
 from boutbook.operators.levels import Links, Progress, expand_levels, visited_buckets
 from boutbook.operators.numbering import first_in_order, number_in_order
-from boutbook.operators.skew import skew_join
+from boutbook.operators.skew import shuffled, skew_join
 from boutbook.schemas import MATCH_FIELDS
 from boutbook.sources.buckets import Buckets, bucket_count
 from boutbook.sources.store import TableStore
@@ -39,7 +39,7 @@ class Crawl:
 
     def read(self, rows: DataFrame) -> DataFrame:
         """The rows that stand on the readers' pages."""
-        return skew_join(rows, self.readers.select("url").distinct(), "url", "left_semi")
+        return skew_join(rows, shuffled(self.readers.select("url").distinct()), "url", "left_semi")
 
 
 def first_mentions(rows: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def identity_index(athletes: DataFrame) -> DataFrame:
 def unknown_identities(sighted: DataFrame, athletes: DataFrame) -> DataFrame:
     """The sighted identities that none of the athletes has."""
     known = athletes.withColumns(identity()).select(*IDENTITY).distinct()
-    return skew_join(sighted, known, IDENTITY, "left_anti")
+    return skew_join(sighted, shuffled(known), IDENTITY, "left_anti")
 
 
 def as_readers(athletes: DataFrame) -> DataFrame:
@@ -194,7 +194,7 @@ def printed_matches(rows: DataFrame) -> DataFrame:
 def own_performances(rows: DataFrame, readers: DataFrame) -> DataFrame:
     """Each reader's side of the matches on their page."""
     results = rows.select("url", "match_id", "result").distinct()
-    return skew_join(readers, results, "url").selectExpr(
+    return skew_join(readers, shuffled(results), "url").selectExpr(
         "match_id", "reader_id AS athlete_id", "result"
     )
 
@@ -217,7 +217,7 @@ def site_tables(crawl: Crawl, rows: DataFrame) -> Tables:
     """The three snapshot tables that a crawl yields."""
     read = crawl.read(rows)
     name_only = crawl.athletes.where(~has_profile()).selectExpr("name", "id AS athlete_id")
-    mirrored = skew_join(mirrored_results(read), name_only, "name").drop("name")
+    mirrored = skew_join(mirrored_results(read), shuffled(name_only), "name").drop("name")
     return Tables(
         athlete=crawl.athletes.drop("found_round"),
         match=printed_matches(read),

@@ -2,7 +2,10 @@
 
 import pytest
 
-from boutbook.queries import audits, loads, models
+from boutbook.operators import crawl
+from boutbook.queries import audits, loads, models, pages
+from boutbook.sources.catalog import read_table
+from boutbook.tables import stack
 from tests.support.frames import executed_plans, rows
 
 
@@ -24,3 +27,12 @@ def test_a_job_broadcasts_no_table(spark, awkward_dir, query):
     with executed_plans(spark) as plans:
         rows(query(spark, awkward_dir))
     assert not broadcasting(plans)
+
+
+def test_the_tables_of_a_crawl_are_made_without_broadcasting_its_athletes(spark, awkward_dir):
+    athletes = read_table(spark, awkward_dir, "db_athlete")
+    met = crawl.Crawl(athletes, crawl.as_readers(athletes))
+    tables = crawl.site_tables(met, pages.stored_site(spark, awkward_dir).rows())
+    with executed_plans(spark) as plans:
+        assert rows(stack(tables.by_name()))
+    assert not broadcasting(plans)
