@@ -14,7 +14,7 @@ from boutbook.operators.crawl import first_mentions
 from boutbook.operators.extraction import Site, one_row_per_page, page_records, sound_rows
 from boutbook.operators.pages import current_pages
 from boutbook.operators.removal import Removal
-from boutbook.operators.skew import skew_join
+from boutbook.operators.skew import shuffled, skew_join
 from boutbook.sources.page_shelf import MAX_BROADCAST_URLS
 from boutbook.sources.rewrites import revise_table
 from boutbook.sources.scratch import materialize, materialize_measured
@@ -65,6 +65,7 @@ def parse_changed_pages(fetches: DataFrame, store: TableStore, layout: Site = Si
     if counted["urls"] <= MAX_BROADCAST_URLS:
         pages = current_pages(readable.join(F.broadcast(differing), "url", "left_semi"))
     else:
+        differing = shuffled(differing)
         pages = current_pages(readable).join(differing, "url", "left_semi")
     records = materialize(_parse(pages, layout))
     stale = differing.where("change_type <> 'new'").select("url")

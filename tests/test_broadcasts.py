@@ -3,8 +3,10 @@
 import pytest
 
 from boutbook.operators import crawl
+from boutbook.plans import parsed_pages
 from boutbook.queries import audits, loads, models, pages
 from boutbook.sources.catalog import read_table
+from boutbook.sources.store import scratch_store
 from boutbook.tables import stack
 from tests.support.frames import executed_plans, rows
 
@@ -36,3 +38,13 @@ def test_the_tables_of_a_crawl_are_made_without_broadcasting_its_athletes(spark,
     with executed_plans(spark) as plans:
         assert rows(stack(tables.by_name()))
     assert not broadcasting(plans)
+
+
+def test_the_urls_of_very_many_changed_pages_are_not_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(parsed_pages, "MAX_BROADCAST_URLS", 0)
+    fetches, store = read_table(spark, awkward_dir, "athlete_pages"), scratch_store(spark, "parsed")
+    before = parsed_pages.parse_changed_pages(fetches, store)
+    changed = fetches.selectExpr("* EXCEPT (html)", "html || ' ' AS html")
+    with executed_plans(spark) as plans:
+        assert parsed_pages.parse_changed_pages(changed, store).number > before.number
+    assert not broadcasting(plans)
